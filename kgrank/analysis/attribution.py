@@ -1,0 +1,49 @@
+"""Who carries a graph's importance: its predicates, its datasets, or its facts by stored scores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kgrank.functions.numeric import double, exceeds
+from kgrank.functions.terms import POSITIONS
+from kgrank.operators.graph import TripleGraph
+from kgrank.operators.scores import with_mean
+from kgrank.plans.checkpoints import materialize
+
+
+def by_predicate(scored: DataFrame) -> DataFrame:
+    """Total each predicate's triple scores, and count its triples above the graph's mean."""
+    rows, mean = with_mean(scored.select("p", "score"))
+    return rows.groupBy("p").agg(
+        F.expr("count(*) AS n_triples"),
+        F.expr("sum(score) AS total_score"),
+        F.expr("max(score) AS max_score"),
+        F.expr(f"count_if({exceeds('score', double(mean))}) AS n_salient"),
+    )
+
+
+def by_dataset(scored: DataFrame, supply: DataFrame) -> DataFrame:
+    """Split each triple's score among the datasets that supplied its copies.
+
+    ``supply`` is ``(dataset, s, p, o, copies)``. ``sole_credit`` is what a dataset earns from
+    triples that no other has.
+    """
+    supplied = supply.withColumnRenamed("copies", "supplied").join(scored, list(POSITIONS))
+    credits = materialize(
+        supplied.groupBy("dataset").agg(
+            F.expr("sum(supplied) AS n_rows"),
+            F.expr("sum(score * supplied / copies) AS credit"),
+            F.expr("sum(if(supplied = copies, score, 0)) AS sole_credit"),
+        ),
+        total="coalesce(sum(credit), 1)",
+    )
+    fraction = f"credit / {double(credits.metrics['total'])} AS fraction"
+    return credits.rows.selectExpr("dataset", "n_rows", "credit", fraction, "sole_credit")
+
+
+def spread_stored_scores(graph: TripleGraph, scores: DataFrame) -> DataFrame:
+    """Score triples from given ``(term, score)`` without iterating; other terms score 0."""
+    known = graph.terms.rows.join(scores, "term", "left")
+    state = materialize(known.selectExpr("id", "degree AS out_weight", "coalesce(score, 0) AS score"))
+    return graph.label_triples(graph.spread(state, score="score")).select(*POSITIONS, "score")

@@ -1,0 +1,38 @@
+"""Checking another system's prepared graph before its scores are trusted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kgrank.functions.numeric import double
+from kgrank.sources.exports import TextExport
+
+
+def faulty_ids(export: TextExport, tolerance: float = 1e-6) -> DataFrame:
+    """Return ``(kind, id, row_sum, n_unmirrored, n_labels)`` for every unsound triple or term.
+
+    An id is sound if its matrix row sums to one, the other matrix mirrors each cell of that row,
+    and it has exactly one label.
+    """
+    forward = export.w.selectExpr("i AS triple", "j AS term", "val AS w", "double(NULL) AS f")
+    backward = export.f.selectExpr("j AS triple", "i AS term", "double(NULL) AS w", "val AS f")
+    cells = (
+        forward.union(backward)
+        .groupBy("triple", "term")
+        .agg(F.expr("sum(w) AS w"), F.expr("sum(f) AS f"))
+        .selectExpr("stack(2, 'triple', triple, w, f, 'term', term, f, w) AS (kind, id, val, mirror)")
+    )
+    labels = export.triples.selectExpr("'triple' AS kind", "id", "label").union(
+        export.terms.selectExpr("'term' AS kind", "id", "label")
+    )
+    return (
+        cells.unionByName(labels.distinct(), allowMissingColumns=True)
+        .groupBy("kind", "id")
+        .agg(
+            F.expr("coalesce(sum(val), 0) AS row_sum"),
+            F.expr("count_if(val IS NOT NULL AND mirror IS NULL) AS n_unmirrored"),
+            F.expr("count(label) AS n_labels"),
+        )
+        .where(f"abs(row_sum - 1) > {double(tolerance)} OR n_unmirrored > 0 OR n_labels != 1")
+    )

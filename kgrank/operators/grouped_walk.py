@@ -1,0 +1,72 @@
+"""Ranking many graphs in one run, such as every dataset of a table on its own.
+
+The graphs are laid out as one, so a large graph uses all tasks and a small one adds no job. Each
+keeps its own size and its own stop, and leaves the run once it has settled.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kgrank.functions.numeric import double
+from kgrank.operators.graph import TripleGraph, build_graph
+from kgrank.operators.propagation import Message, Propagation, Transition, propagating
+from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
+from kgrank.plans.checkpoints import Measured, materialize
+from kgrank.plans.joins import lookup
+from kgrank.plans.ordering import number_rows
+
+
+def rank_each(triples: DataFrame, by: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Return ``(by, term, score, iterations)`` for each value of a text column, null included."""
+    # The prefix turns null into a key that joins like any other.
+    keyed = triples.selectExpr("*", f"coalesce(concat('=', {by}), '') AS graph_key")
+    graph = build_graph(keyed, by=["graph_key"])
+    sizes = _graph_sizes(graph)
+    scores = _settle_each(graph.transition(), sizes, settings)
+    return graph.label_terms(scores).selectExpr(
+        f"if(graph_key = '', NULL, substring(graph_key, 2)) AS {by}", "term", "score", "iterations"
+    )
+
+
+def _graph_sizes(graph: TripleGraph) -> Measured:
+    tally = graph.triples.selectExpr("graph_key", "1D AS t", "0D AS n").union(
+        graph.terms.rows.selectExpr("graph_key", "0D AS t", "1D AS n")
+    )
+    sizes = tally.groupBy("graph_key").agg(F.expr("sum(t) AS t"), F.expr("sum(n) AS n"))
+    return materialize(number_rows(sizes, "graph_no").rows)
+
+
+def _settle_each(transition: Transition, sizes: Measured, settings: RankSettings) -> Measured:
+    nodes = lookup(transition.nodes, sizes, ["graph_key"])
+    start = ["t / (n * (t + n)) AS score", f"{double(1 - settings.damping)} / n AS restart"]
+    results, n_running = [], sizes.count
+    with propagating(Transition(nodes, transition.links, transition.max_links), "graph_no", *start) as flow:
+        for number in count(1):
+            settled = _take_step(flow, settings, is_last=number >= settings.max_steps)
+            n_running -= settled.count
+            if settled.count or not n_running:
+                final = lookup(flow.state, settled, ["graph_no"], "semi")
+                results.append(materialize(final.selectExpr("id", "score", f"{number} AS iterations")))
+                flow.state = lookup(flow.state, settled, ["graph_no"], "anti")
+            if not n_running:
+                break
+    rows = reduce(DataFrame.union, (result.rows for result in results))
+    return Measured(rows, sum(r.count for r in results), sum(r.size_bytes for r in results))
+
+
+def _take_step(flow: Propagation, settings: RankSettings, is_last: bool) -> Measured:
+    """Move all running graphs on, and return the numbers of those that end with this step."""
+    score = f"restart + {double(settings.damping)} * received"
+    flow.advance(
+        flow.receive({"received": Message("score")}).selectExpr(
+            *flow.carried, "graph_no", "restart", f"{score} - score AS change", f"{score} AS score"
+        )
+    )
+    deltas = flow.state.groupBy("graph_no").agg(F.expr("sqrt(sum(change * change)) AS delta"))
+    ending = deltas if is_last else deltas.where(f"delta <= {double(settings.tolerance)}")
+    return materialize(ending.select("graph_no"))

@@ -1,0 +1,52 @@
+"""The inputs that several queries derive from a data folder in the same way."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kgrank.operators.changes import deciding_changes
+from kgrank.operators.graph import build_graph
+from kgrank.operators.scores import latest_scores, named_scores
+from kgrank.operators.walk import rank_by_walk
+from kgrank.plans.checkpoints import Measured, materialize
+from kgrank.session import scratch_folder
+from kgrank.sources.archives import restore_dump, restore_export
+from kgrank.sources.exports import ALL_FOLDERS
+from kgrank.sources.tables import read_table
+
+
+def dump_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the N-Triples files that ``nt_lines`` holds, and return their folder."""
+    return restore_dump(read_table(spark, data_dir, "nt_lines"), scratch_folder(spark, "dump"))
+
+
+def export_folder(
+    spark: SparkSession, data_dir: str, parts: Sequence[str] = ALL_FOLDERS
+) -> str:
+    """Restore the text export that ``export_lines`` holds, and return its folder."""
+    lines = read_table(spark, data_dir, "export_lines")
+    return restore_export(lines, scratch_folder(spark, "export"), parts)
+
+
+def scored_facts(triples: DataFrame) -> DataFrame:
+    """Return ``(s, p, o, copies, score)`` from the standard walk over a triple table."""
+    return rank_by_walk(build_graph(triples, keep_text=True)).triples()
+
+
+def feed_decisions(spark: SparkSession, data_dir: str) -> Measured:
+    """Return the deciding change of every triple in ``triple_changes``."""
+    return materialize(deciding_changes(read_table(spark, data_dir, "triple_changes")))
+
+
+def all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return ``(run_no, term, score)`` for all stored score vectors."""
+    scores = read_table(spark, data_dir, "term_scores")
+    return named_scores(scores, read_table(spark, data_dir, "term_dictionary"))
+
+
+def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return ``(term, score)`` for the newest stored score vector."""
+    scores = read_table(spark, data_dir, "term_scores")
+    return latest_scores(scores, read_table(spark, data_dir, "term_dictionary"))

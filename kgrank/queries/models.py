@@ -1,0 +1,34 @@
+"""Queries that train a model on the graph and return its predictions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kgrank.learning import embeddings, grades, links, types
+from kgrank.operators.graph import build_graph
+from kgrank.session import scratch_folder
+from kgrank.sources.tables import VOCABULARY, read_table
+
+
+def learn_fact_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from people's ratings how important facts are, and predict a grade for every fact."""
+    triples = read_table(spark, data_dir, "triples")
+    ratings = read_table(spark, data_dir, "fact_ratings")
+    return grades.learn_grades(triples, ratings, scratch_folder(spark, "grade-model"))
+
+
+def predict_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict a class for the subjects that lack one, and for a held-out fifth of the others."""
+    triples = read_table(spark, data_dir, "triples")
+    return types.predict_missing_types(triples, scratch_folder(spark, "type-model"), VOCABULARY)
+
+
+def term_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a unit vector of 16 numbers for every term; related terms have a high cosine."""
+    return embeddings.embed_terms(build_graph(read_table(spark, data_dir, "triples")))
+
+
+def predict_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the five likeliest missing facts for every subject of above-average importance."""
+    triples = read_table(spark, data_dir, "triples")
+    return links.propose_links(triples, links.important_subjects(triples), vocabulary=VOCABULARY)

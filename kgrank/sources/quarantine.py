@@ -1,0 +1,23 @@
+"""What happens to input that cannot be used: set it aside, or fail on it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from kgrank.sources.files import require_absent
+
+
+class InvalidInputError(ValueError):
+    """Raised in strict mode for input that would otherwise be left out."""
+
+
+def set_aside(rejects: DataFrame, quarantine: str | None = None, strict: bool = False) -> None:
+    """Fail on any rejected row if ``strict``, and write the rows unchanged to ``quarantine``."""
+    if strict:
+        example = rejects.first()
+        if example is not None:
+            raise InvalidInputError(f"Invalid input: {str(example.asDict()):.500}")
+        rejects = rejects.where("false")
+    if quarantine:
+        require_absent(rejects.sparkSession, quarantine)
+        rejects.write.parquet(quarantine)

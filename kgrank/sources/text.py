@@ -1,0 +1,30 @@
+"""Plain UTF-8 text files, one row per line."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kgrank.sources.files import require_absent, write_text
+
+
+def write_lines(rows: DataFrame, line: str, path: str, single_file: bool = False) -> None:
+    """Write the SQL expression ``line`` of every row to a new folder of text files.
+
+    ``single_file`` sends all lines through one task, so it suits short lists only.
+    """
+    require_absent(rows.sparkSession, path)
+    lines = rows.selectExpr(f"{line} AS value")
+    (lines.coalesce(1) if single_file else lines).write.text(path, lineSep="\n")
+
+
+def on_one_line(text: str) -> str:
+    """Escape the line breaks of a broken term, so that it cannot spill into the next record."""
+    return rf"replace(replace({text}, '\n', '\\n'), '\r', '\\r')"
+
+
+def write_report(spark: SparkSession, folder: str, figures: Mapping[str, object]) -> None:
+    """Write ``report.txt`` in a folder, with one ``Label: value`` line per figure."""
+    lines = "".join(f"{label}: {value}\n" for label, value in figures.items())
+    write_text(spark, f"{folder}/report.txt", lines)
