@@ -45,5 +45,5 @@ def by_dataset(scored: DataFrame, supply: DataFrame) -> DataFrame:
 def spread_stored_scores(graph: TripleGraph, scores: DataFrame) -> DataFrame:
     """Score triples from given ``(term, score)`` without iterating; other terms score 0."""
     known = graph.terms.rows.join(scores, "term", "left")
-    state = materialize(known.selectExpr("id", "degree AS out_weight", "coalesce(score, 0) AS score"))
+    state = materialize(known.selectExpr("id", "degree", "coalesce(score, 0) AS score"))
     return graph.label_triples(graph.spread(state, score="score")).select(*POSITIONS, "score")

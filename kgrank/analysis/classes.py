@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kgrank.functions.terms import STANDARD_VOCABULARY, Vocabulary
 from kgrank.operators.triples import pairs_of
-from kgrank.plans.checkpoints import Measured, materialize, release
+from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import balanced_join, lookup
 from kgrank.plans.ordering import running_totals, top_per_group
 
@@ -84,5 +84,5 @@ def ancestors(classes: DataFrame, parents: Measured) -> Measured:
             .agg(F.expr("bool_and(is_new) AS is_new"))
         )
         superseded, pairs = pairs, materialize(merged, found=found)
-        release(superseded)
+        superseded.release()
     return pairs.project("stated", "class_term")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from kgrank.functions.terms import (
     is_literal,
 )
 from kgrank.operators.term_ids import identify
-from kgrank.plans.checkpoints import Measured, materialize, release
+from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.plans.joins import broadcast_if_small, lookup, lookup_each
 
 _JOINS_RESOURCES = f"NOT {is_literal('s')} AND NOT {is_literal('o')}"
@@ -72,13 +70,13 @@ def connected_components(edges: DataFrame) -> Measured:
     component analysis, 2020). Each pass shrinks it by a constant factor, so even a long chain takes
     only logarithmically many passes.
     """
-    remaining = materialize(_undirected(edges, "a", "b"))
+    remaining = stage(_undirected(edges, "a", "b"))
     levels = []
     while remaining.count:
         levels.append(_pick_roots(remaining.rows, seed=len(levels)))
         moved = lookup_each(remaining.rows, ["a", "b"], levels[-1], "id", keys_from=remaining.rows)
-        superseded, remaining = remaining, materialize(_undirected(moved, "a_root", "b_root"))
-        release(superseded)
+        superseded, remaining = remaining, stage(_undirected(moved, "a_root", "b_root"))
+        superseded.release()
 
     roots = levels.pop() if levels else remaining.project("a AS id", "b AS root")
     for level in reversed(levels):
@@ -103,4 +101,4 @@ def _pick_roots(edges: DataFrame, seed: int) -> Measured:
 def _follow(first: Measured, second: Measured) -> Measured:
     """Compose two maps ``(id, root)``; a root that the second lacks stays."""
     joined = lookup(first.rows, second.project("id AS root", "root AS onward"), ["root"], "left")
-    return replace(first, rows=joined.selectExpr("id", "coalesce(onward, root) AS root"))
+    return first.with_rows(joined.selectExpr("id", "coalesce(onward, root) AS root"))

@@ -7,7 +7,8 @@ occurrences, and a triple passes what it gets evenly to its three positions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import combinations
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.propagation import Transition
 from kgrank.operators.term_ids import HASH_BITS, identify
-from kgrank.operators.triples import occurrences, with_copies
+from kgrank.operators.triples import degrees, incidence, occurrences, with_copies
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import broadcast_if_small, lookup_each
 
@@ -30,7 +31,7 @@ class Graph(Protocol):
     n_terms: int
 
     def transition(self) -> Transition:
-        """Return the moves from term to term by way of one triple. Nodes have their ``degree``."""
+        """Return the moves from term to term by way of one triple."""
 
     def inflow(self) -> DataFrame:
         """Return ``(id, inflow)``: what each term gets if every distinct triple passes on 1."""
@@ -60,33 +61,18 @@ class TripleGraph:
         """The number of distinct terms."""
         return self.terms.count
 
+    @property
+    def n_occurrences(self) -> int:
+        """The number of positions in all copies of all triples: the sum of the degrees."""
+        return self.terms.metrics["n_occurrences"] or 0
+
+    def with_terms(self, terms: DataFrame) -> TripleGraph:
+        """Return the graph with other columns on the same terms, for a ranker to start from."""
+        return replace(self, terms=self.terms.with_rows(terms))
+
     def transition(self) -> Transition:
-        """Link the terms of each triple. Weights are symmetric, so each pair is summed once."""
-        copies = {"weight": "copies"} | {name: name for name in self.variants}
-        degree = {"weight": "degree"} | {name: name for name in self.variants}
-        ends = "stack(3, s_id, p_id, s_id, o_id, p_id, o_id) AS (a, b)"
-        between = self.triples.selectExpr(ends, *copies.values()).selectExpr(
-            "least(a, b) AS low",
-            "greatest(a, b) AS high",
-            *(f"{column} * if(a = b, 2, 1) AS {name}" for name, column in copies.items()),
-        )
-        staying = self.terms.rows.selectExpr("id AS low", "id AS high", *degree.values())
-        links = (
-            between.union(staying)
-            .groupBy("low", "high")
-            .agg(*(F.expr(f"sum({name}) / 3 AS {name}") for name in copies))
-            .selectExpr("stack(2, low, high, true, high, low, low != high) AS (src, dst, kept)", *copies)
-            .where("kept")
-            .drop("kept")
-        )
-        nodes = self.terms.rows.selectExpr(
-            "id",
-            "degree",
-            f"least(2 * degree + 1, {self.n_terms}) AS fanout",
-            *(f"{column} AS out_{name}" for name, column in degree.items()),
-            *self.by,
-        )
-        return Transition(nodes, links, max_links=6 * self.n_triples + self.n_terms)
+        """Link the terms of each triple."""
+        return link_terms(self.terms.rows.drop("term"), self.triples, self.n_triples, self.variants)
 
     def inflow(self) -> DataFrame:
         """Credit each term with a third for every position that it fills in a distinct triple."""
@@ -95,7 +81,7 @@ class TripleGraph:
 
     def spread(self, state: Measured, **values: str) -> DataFrame:
         """Give each triple its copies times the per-occurrence shares of its three terms."""
-        shares = state.project("id", *(f"({v}) / out_weight AS {n}" for n, v in values.items()))
+        shares = state.project("id", *(f"({v}) / degree AS {n}" for n, v in values.items()))
         joined = lookup_each(
             self.triples, _IDS, shares, "id", repetitive=["p_id"], keys_from=self.triples
         )
@@ -135,7 +121,7 @@ def build_graph(
         rows = distinct.rows
 
     terms = occurrences(rows).groupBy(*by, "term").agg(*sums).withColumnRenamed("copies", "degree")
-    ids = identify(terms, by, hash_bits)
+    ids = identify(terms, by, hash_bits, n_occurrences="sum(degree)")
     encoded = ids.encode(rows, POSITIONS)
     if not keep_text:
         distinct = materialize(encoded.groupBy(*by, *_IDS).agg(*sums))
@@ -143,10 +129,49 @@ def build_graph(
     return TripleGraph(ids.terms, encoded, distinct.count, tuple(by), tuple(variants))
 
 
+def link_terms(
+    terms: DataFrame, triples: DataFrame, n_triples: int, variants: Sequence[str] = ()
+) -> Transition:
+    """Link ``terms (id, degree)`` by the ``triples (s_id, p_id, o_id, copies)`` that they share.
+
+    A third of what a term passes to an occurrence comes straight back, so only the other two
+    positions need links.
+    """
+    counts = {"weight": ("copies", "degree")} | {name: (name, name) for name in variants}
+    links = triples.selectExpr(
+        "stack(3, s_id, p_id, o_id, p_id, s_id, o_id, o_id, s_id, p_id) AS (id, a, b)",
+        *(f"double({copies}) AS {name}" for name, (copies, _) in counts.items()),
+    )
+    nodes = terms.selectExpr("*", *(f"3D * {d} AS out_{name}" for name, (_, d) in counts.items()))
+    return Transition(nodes, links, 6 * n_triples, ("a", "b"), tuple(counts), stay=1 / 3)
+
+
 def term_transitions(triples: DataFrame) -> DataFrame:
-    """Return ``(from_term, to_term, probability)`` for one move through a shared triple."""
-    graph = build_graph(triples)
-    terms = graph.terms.project("id", "term", "degree")
-    return lookup_each(graph.transition().links, ["src", "dst"], terms, "id").selectExpr(
-        "src_term AS from_term", "dst_term AS to_term", "weight / src_degree AS probability"
+    """Return ``(from_term, to_term, probability)`` for one move through a shared triple.
+
+    Two terms meet equally often seen from either side, so each pair is summed only once.
+    """
+    rows = with_copies(triples).select(*POSITIONS, "copies")
+    terms = materialize(degrees(rows))
+    weighed = lookup_each(rows, POSITIONS, terms, "term", repetitive=["p"], keys_from=rows)
+    ends = ", ".join(f"{a}, {a}_degree, {b}, {b}_degree" for a, b in combinations(POSITIONS, 2))
+    pairs = (
+        weighed.selectExpr(f"stack(3, {ends}) AS (a, a_degree, b, b_degree)", "copies")
+        .where("a != b")
+        .groupBy(
+            F.expr("least(a, b) AS low"),
+            F.expr("greatest(a, b) AS high"),
+        )
+        .agg(
+            F.expr("sum(copies) / (3 * max(if(a < b, a_degree, b_degree))) AS up"),
+            F.expr("sum(copies) / (3 * max(if(a < b, b_degree, a_degree))) AS down"),
+        )
+    )
+    moves = pairs.selectExpr("stack(2, low, high, up, high, low, down)")
+
+    repeated = incidence(rows.where("s IN (p, o) OR p = o")).groupBy("term")
+    returns = materialize(repeated.agg(F.expr("sum(copies * positions * (positions - 1)) AS n")))
+    stays = terms.rows.join(broadcast_if_small(returns), "term", "left").selectExpr(
+        "term AS from_term", "term AS to_term", "(degree + nvl(n, 0)) / (3 * degree) AS probability"
     )
+    return stays.union(moves)

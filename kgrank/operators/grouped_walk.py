@@ -6,6 +6,7 @@ keeps its own size and its own stop, and leaves the run once it has settled.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
@@ -45,7 +46,7 @@ def _settle_each(transition: Transition, sizes: Measured, settings: RankSettings
     nodes = lookup(transition.nodes, sizes, ["graph_key"])
     start = ["t / (n * (t + n)) AS score", f"{double(1 - settings.damping)} / n AS restart"]
     results, n_running = [], sizes.count
-    with propagating(Transition(nodes, transition.links, transition.max_links), "graph_no", *start) as flow:
+    with propagating(replace(transition, nodes=nodes), "graph_no", *start) as flow:
         for number in count(1):
             settled = _take_step(flow, settings, is_last=number >= settings.max_steps)
             n_running -= settled.count
@@ -56,7 +57,7 @@ def _settle_each(transition: Transition, sizes: Measured, settings: RankSettings
             if not n_running:
                 break
     rows = reduce(DataFrame.union, (result.rows for result in results))
-    return Measured(rows, sum(r.count for r in results), sum(r.size_bytes for r in results))
+    return Measured(rows, sum(r.count for r in results), sum(r.size_bytes for r in results), {})
 
 
 def _take_step(flow: Propagation, settings: RankSettings, is_last: bool) -> Measured:

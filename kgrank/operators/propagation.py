@@ -1,8 +1,9 @@
 """Repeated products of one sparse matrix with changing vectors: the inner loop of every ranker.
 
-The matrix is shuffled once, into cached rows that each hold a bounded piece of one node's links.
-A hub has many pieces, spread over all tasks. A step then moves only the vector: each node's value
-is copied to its pieces, multiplied out, and summed by target, first within each task.
+The links are shuffled once, into cached neighbour lists that are partitioned like the scores.
+Hubs, which hold most of a knowledge graph's links, are handled from the other end: an ordinary
+node sends to all its neighbours, and fetches what hubs owe it from a broadcast of their scores.
+No task therefore sees all links of a hub, and a step's only shuffle is that of its partial sums.
 """
 
 from __future__ import annotations
@@ -16,35 +17,40 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.plans.checkpoints import Measured, materialize, release
-from kgrank.plans.joins import lookup
-from kgrank.session import overriding
-
-LINKS_PER_PIECE = "spark.kgrank.linksPerPiece"
-DEFAULT_LINKS_PER_PIECE = 8192
+from kgrank.functions.numeric import double
+from kgrank.plans.checkpoints import Checkpoint, materialize
+from kgrank.session import MAX_HUBS, MIN_HUB_DEGREE, overriding
 
 _MIN_LINKS_PER_TASK = 100_000
 _MAX_LINKS_PER_TASK = 8_000_000
+_LIST_LENGTH_BITS = 14
 
 
 @dataclass(frozen=True)
 class Transition:
     """Weighted links along which scores move.
 
-    ``links`` has ``src``, ``dst`` and one or more weight columns, with one row per pair. ``nodes``
-    has each node's ``id``; its ``fanout``, roughly the most links that can leave it; and for each
-    weight column ``w`` the number ``out_w`` by which the node's weights are to be divided.
-    ``max_links`` is an upper bound on the number of links, used to size tasks.
+    Attributes:
+        nodes: Each node's ``id``, its ``degree``, which is at least its number of rows in
+            ``links``, and per weight column ``w`` the divisor ``out_w`` of its outgoing weights.
+        links: Rows that link node ``id`` to each of the ``targets`` by each of the ``weights``.
+            Every link is listed at both of its ends, and repeats add up.
+        n_links: An upper bound on the links, by which tasks are sized.
+        symmetric: If false, column ``back_w`` holds the weight of the opposite direction.
+        stay: The share of its score that every node keeps, besides what its links carry.
     """
 
     nodes: DataFrame
     links: DataFrame
-    max_links: int
+    n_links: int
+    targets: Sequence[str] = ("other",)
+    weights: Sequence[str] = ("weight",)
+    symmetric: bool = True
+    stay: float = 0.0
 
-    @property
-    def weights(self) -> list[str]:
-        """The names of the weight columns."""
-        return [name for name in self.links.columns if name not in ("src", "dst")]
+    def back(self, weight: str) -> str:
+        """Name the column that weighs a link from its target back to its ``id``."""
+        return weight if self.symmetric else f"back_{weight}"
 
     def with_values(self, values: DataFrame) -> Transition:
         """Add the columns of a table keyed by ``id`` to the nodes, null where it lacks one."""
@@ -64,26 +70,42 @@ class Propagation:
     Every state must keep the ``carried`` columns.
     """
 
-    def __init__(self, pieces: DataFrame, state: DataFrame) -> None:
-        self._pieces = pieces
-        self.state = state
-        self.carried = [c for c in state.columns if c in ("id", "_pieces") or c.startswith("out_")]
-        self.checkpoint: Measured | None = None
+    def __init__(
+        self, transition: Transition, lists: DataFrame, hub_degree: int, start: Checkpoint
+    ) -> None:
+        self._transition = transition
+        self._lists = lists
+        self._hub_degree = hub_degree
+        self.carried = _carried(transition)
+        self.checkpoint = start
+        self.state = start.rows
 
     def receive(self, messages: Mapping[str, Message]) -> DataFrame:
         """Return the state with one more column per message: the total that reaches the node."""
-        shares = [f"try_divide({m.value}, out_{m.weight}) AS {name}" for name, m in messages.items()]
-        copies = self.state.selectExpr("id", "explode(sequence(0, _pieces - 1)) AS _piece", *shares)
-        products = [F.expr(f"sum({name} * {m.weight}[_k]) AS {name}") for name, m in messages.items()]
+        own, of_hub, sums, totals = [], [], [], []
+        for name, (value, weight) in messages.items():
+            own.append(f"try_divide({value}, out_{weight}) AS {name}")
+            of_hub.append(f"max(try_divide({value}, out_{weight})) AS hub_{name}")
+            back = self._transition.back(weight)
+            sums.append(f"sum(if(is_sent, {name} * {weight}[k], hub_{name} * {back}[k])) AS {name}")
+            kept = f"{double(self._transition.stay)} * ({value})"
+            totals.append(f"{kept} + nvl({name}, 0D) AS {name}")
+
+        shares = self.state.selectExpr("id", *own)
+        # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
+        # size estimate that a checkpoint inherits would be squared in every step.
+        hubs = self.state.where(f"degree > {self._hub_degree}").groupBy(F.expr("id AS other"))
+        hub_shares = F.broadcast(hubs.agg(*map(F.expr, ["true AS is_hub", *of_hub])))
         received = (
-            self._pieces.join(copies.hint("shuffle_hash"), ["id", "_piece"])
-            .selectExpr("* EXCEPT (id)", "posexplode(dst) AS (_k, id)")
-            .groupBy("id")
-            .agg(*products)
-        )
-        return self.state.join(received.hint("shuffle_hash"), "id", "left").selectExpr(
-            *self.state.columns, *(f"coalesce({name}, 0D) AS {name}" for name in messages)
+            self._lists.join(shares.hint("merge"), "id")
+            .selectExpr("*", "posexplode(others) AS (k, other)")
+            .join(hub_shares, "other", "left")
+            .selectExpr("*", "explode(if(is_hub, array(true, false), array(true))) AS is_sent")
+            .groupBy(F.expr("if(is_sent, other, id) AS id"))
+            .agg(*map(F.expr, sums))
         )
+        joined = self.state.join(received.hint("shuffle_hash"), "id", "left")
+        return joined.selectExpr(f"* EXCEPT ({', '.join(messages)})", *totals)
 
     def advance(
         self, state: DataFrame, drop: Sequence[str] = (), **metrics: str
@@ -91,8 +113,7 @@ class Propagation:
         """Checkpoint the next state in place of the current one, and return its metrics."""
         superseded, self.checkpoint = self.checkpoint, materialize(state, drop, **metrics)
         self.state = self.checkpoint.rows
-        if superseded is not None:
-            release(superseded)
+        superseded.release()
         return self.checkpoint.metrics
 
 
@@ -104,30 +125,73 @@ def propagating(transition: Transition, *columns: str) -> Iterator[Propagation]:
     the links would then be shuffled again in every step. The last checkpoint outlives the block.
     """
     spark = transition.nodes.sparkSession
-    piece_size = int(spark.conf.get(LINKS_PER_PIECE, str(DEFAULT_LINKS_PER_PIECE)))
-    pieces = f"int(greatest(1, ceil(fanout / {piece_size}))) AS _pieces"
-    hubs = materialize(transition.nodes.selectExpr("id AS src", pieces).where("_pieces > 1"))
-    link_columns = ["dst", *transition.weights]
-    assigned = lookup(transition.links, hubs, ["src"], "left").selectExpr(
-        "src AS id", "pmod(hash(dst), coalesce(_pieces, 1)) AS _piece", *link_columns
-    )
-
-    tasks = _task_count(spark, transition.max_links)
+    tasks = _task_count(spark, transition.n_links)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     with overriding(spark, settings):
-        layout = materialize(
-            assigned.repartition("id", "_piece")
-            .groupBy("id", "_piece")
-            .agg(F.expr(f"collect_list(struct({', '.join(link_columns)})) AS links"))
-            .selectExpr("id", "_piece", *(f"links.{name} AS {name}" for name in link_columns))
+        nodes = transition.nodes.selectExpr(*_carried(transition), *columns)
+        start = materialize(
+            nodes.repartition("id").sortWithinPartitions("id"),
+            n_hubs=f"count_if(degree > {MIN_HUB_DEGREE.get(spark)})",
         )
-        divisors = [f"out_{name}" for name in transition.weights]
-        start = transition.nodes.selectExpr("id", pieces, *divisors, *columns)
+        hub_degree = _hub_degree(start)
+        hubs = F.broadcast(start.rows.where(f"degree > {hub_degree}").select("id"))
+        lists = materialize(_neighbour_lists(transition, hubs).sortWithinPartitions("id"))
         try:
-            yield Propagation(layout.rows.persist(), start)
+            yield Propagation(transition, lists.rows.persist(), hub_degree, start)
         finally:
-            layout.rows.unpersist()
-            release(layout)
+            lists.rows.unpersist()
+            lists.release()
+
+
+def _carried(transition: Transition) -> list[str]:
+    return ["id", "degree", *(f"out_{name}" for name in transition.weights)]
+
+
+def _hub_degree(nodes: Checkpoint) -> int:
+    """Return the degree above which a node is a hub, raised until few enough are to broadcast."""
+    spark = nodes.rows.sparkSession
+    degree, n_hubs = MIN_HUB_DEGREE.get(spark), nodes.metrics["n_hubs"]
+    while n_hubs > MAX_HUBS.get(spark):
+        degree = 4 * degree + 1
+        n_hubs = nodes.rows.where(f"degree > {degree}").count()
+    return degree
+
+
+def _neighbour_lists(transition: Transition, hubs: DataFrame) -> DataFrame:
+    """Gather the links into rows of ``id``, ``others`` and one array per weight column.
+
+    Hubs list only each other. Such a link is both sent along and fetched, so it weighs half.
+    """
+    links, targets = transition.links, transition.targets
+    weights = [name for name in links.columns if name not in ("id", *targets)]
+    among_hubs = (
+        links.join(hubs, "id", "semi")
+        .selectExpr("id", f"explode(array({', '.join(targets)})) AS {targets[0]}", *weights)
+        .join(hubs.toDF(targets[0]), targets[0], "semi")
+        .groupBy("id", targets[0])
+        .agg(*(F.expr(f"sum({name}) / 2 AS {name}") for name in weights))
+    )
+    listed = links.join(hubs, "id", "anti").unionByName(among_hubs, allowMissingColumns=True)
+    # Cutting each sorted partition into runs bounds a list's length, whatever the degrees.
+    run = f"shiftright(monotonically_increasing_id(), {_LIST_LENGTH_BITS}) AS run"
+    gathered = (
+        listed.repartition("id")
+        .sortWithinPartitions("id")
+        .selectExpr("*", run)
+        .groupBy("id", "run")
+        .agg(F.collect_list(F.struct(*targets, *weights)).alias("links"))
+    )
+
+    def joined(names: Sequence[str]) -> str:
+        """Concatenate one array per target; the rows of a hub fill only the first."""
+        arrays = [f"links.{name}" for name in names]
+        return f"if(links[0].{targets[-1]} IS NULL, {arrays[0]}, concat({', '.join(arrays)}))"
+
+    return gathered.selectExpr(
+        "id",
+        f"{joined(targets)} AS others",
+        *(f"{joined([name] * len(targets))} AS {name}" for name in weights),
+    )
 
 
 def _task_count(spark: SparkSession, links: int) -> int:

@@ -46,8 +46,10 @@ class TermIds:
         return encoded
 
 
-def identify(terms: DataFrame, by: Sequence[str] = (), hash_bits: int = HASH_BITS) -> TermIds:
-    """Give an id to every row of a table that holds each ``(*by, term)`` once."""
+def identify(
+    terms: DataFrame, by: Sequence[str] = (), hash_bits: int = HASH_BITS, **metrics: str
+) -> TermIds:
+    """Give an id to every row of a table that holds each ``(*by, term)`` once, and measure it."""
     key = [*by, "term"]
     serial = f"row_number() OVER (PARTITION BY _hash ORDER BY {', '.join(key)}) - 1L"
     identified = materialize(
@@ -56,6 +58,7 @@ def identify(terms: DataFrame, by: Sequence[str] = (), hash_bits: int = HASH_BIT
         .selectExpr("*", f"shiftleft(_serial, {hash_bits}) | _hash AS id"),
         drop=["_hash", "_serial"],
         last_serial="max(_serial)",
+        **metrics,
     )
     if (identified.metrics["last_serial"] or 0) >= 2 ** (64 - hash_bits):
         raise ValueError("Too many terms share one hash; lower hash_bits to make room for them")

@@ -89,7 +89,7 @@ def rank_topics(
     graph count, and a topic without any is left out. A bounded number of topics share each run.
     """
     listed = materialize(topic_terms.where(f"weight > 0 AND {is_finite('weight')}"))
-    wanted = replace(listed, rows=listed.rows.select("term").distinct())
+    wanted = listed.with_rows(listed.rows.select("term").distinct())
     known = materialize(graph.terms.rows.join(broadcast_if_small(wanted), "term", "semi"))
     weights = lookup(listed.rows, known, ["term"])
     topics = number_rows(weights.groupBy("topic").agg(F.expr("sum(weight) AS total")), "topic_no")

@@ -104,13 +104,15 @@ def matrix_transition(cells: DataFrame, normalize: bool) -> tuple[Transition, in
 
     With ``normalize``, each row is divided by its total.
     """
-    links = materialize(cells.selectExpr("i AS src", "j AS dst", "val AS weight"))
-    ends = links.rows.selectExpr("stack(2, src, weight, dst, NULL) AS (id, weight)")
-    total = "sum(weight)" if normalize else "max(1D)"
+    saved = materialize(cells)
+    links = saved.rows.selectExpr(
+        "stack(2, i, j, val, 0D, j, i, 0D, val) AS (id, other, weight, back_weight)"
+    )
+    total = F.sum("weight") if normalize else F.lit(1.0)
     nodes = materialize(
-        ends.groupBy("id").agg(F.expr("count(weight) AS fanout"), F.expr(f"{total} AS out_weight"))
+        links.groupBy("id").agg(F.count("*").alias("degree"), total.alias("out_weight"))
     )
-    return Transition(nodes.rows, links.rows, links.count), nodes.count
+    return Transition(nodes.rows, links, 2 * saved.count, symmetric=False), nodes.count
 
 
 def power_iteration(cells: DataFrame, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:

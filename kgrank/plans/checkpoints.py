@@ -1,17 +1,17 @@
-"""Durable checkpoints that measure their rows in the same pass that writes them."""
+"""Cutting lineage durably, and measuring the rows in the same pass that writes them."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kgrank.session import shared_folder
+from kgrank.session import hadoop_path, scratch_folder, shared_folder
 
 _FIELD_BYTES = 8
 
@@ -23,7 +23,7 @@ class Measured:
     rows: DataFrame
     count: int
     size_bytes: float
-    metrics: Mapping[str, Any] = field(default_factory=dict)
+    metrics: Mapping[str, Any]
 
     def project(self, *expressions: str) -> Measured:
         """Rename, drop or compute columns, carrying the size over as an upper bound.
@@ -34,32 +34,57 @@ class Measured:
         text_bytes = self.size_bytes - _fixed_bytes(self.rows, self.count)
         keeps_text = bool(_text_columns(rows)) or _is_nested(rows)
         size = _fixed_bytes(rows, self.count) + (text_bytes if keeps_text else 0)
-        return replace(self, rows=rows, size_bytes=size)
+        return Measured(rows, self.count, size, self.metrics)
 
+    def with_rows(self, rows: DataFrame) -> Measured:
+        """Carry the measurements over to derived rows that are neither more nor larger."""
+        return Measured(rows, self.count, self.size_bytes, self.metrics)
 
-def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Measured:
-    """Write rows to the shared checkpoint folder, cutting their lineage.
 
-    The result survives the loss of any executor. ``metrics`` are SQL aggregates, evaluated while
-    the rows are written; ``drop`` names columns that only they need.
+@dataclass(frozen=True)
+class Checkpoint(Measured):
+    """Rows in a folder that ``materialize`` or ``stage`` has just created for them."""
+
+    _own_folder: str
+
+    def release(self) -> None:
+        """Remove the folder, so that a loop does not leave a copy of its state in every pass."""
+        file_system, folder = hadoop_path(self.rows.sparkSession, self._own_folder)
+        file_system.delete(folder, True)
+
+
+def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Checkpoint:
+    """Checkpoint rows in the shared folder, where they survive the loss of any executor.
+
+    ``metrics`` are SQL aggregates; ``drop`` names columns that only they need. They are evaluated
+    in the job's last stage, in which Spark counts a retried task only once.
     """
     shared_folder(rows.sparkSession)
     observation = Observation()
-    saved = rows.observe(observation, *_aggregates(rows, metrics)).drop(*drop).checkpoint()
-    return _measured(saved, observation.get)
+    observed = rows.observe(observation, *_aggregates(rows, metrics))
+    saved = (observed.drop(*drop) if drop else observed).checkpoint()
+    # PySpark does not tell where a DataFrame's checkpoint went.
+    folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return Checkpoint(saved, *_measurements(rows, observation.get), folder)
 
 
-def measure(rows: DataFrame, **metrics: str) -> Measured:
-    """Measure rows that are cheap to read again, such as a stored table, without copying them."""
-    return _measured(rows, rows.agg(*_aggregates(rows, metrics)).first().asDict())
+def stage(rows: DataFrame, **metrics: str) -> Checkpoint:
+    """Do the same through a Parquet table, from which single columns can be read cheaply.
+
+    Spark also learns its true size. A checkpoint only inherits an estimate, and in a loop that
+    joins a table with itself that number soon has too many digits to multiply.
+    """
+    spark = rows.sparkSession
+    folder, observation = scratch_folder(spark, "staged"), Observation()
+    rows.observe(observation, *_aggregates(rows, metrics)).write.parquet(folder)
+    saved = spark.read.schema(rows.schema).parquet(folder)
+    return Checkpoint(saved, *_measurements(rows, observation.get), folder)
 
 
-def release(checkpoint: Measured) -> None:
-    """Remove the files that ``materialize`` wrote, once nothing will read them again."""
-    spark = checkpoint.rows.sparkSession
-    folder = checkpoint.rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+def measure(rows: DataFrame, **metrics: str) -> Measured:
+    """Measure rows that are cheap to read again, such as a stored table, without copying them."""
+    values = rows.agg(*_aggregates(rows, metrics)).first().asDict()
+    return Measured(rows, *_measurements(rows, values))
 
 
 def _aggregates(rows: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
@@ -68,11 +93,11 @@ def _aggregates(rows: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in named.items()]
 
 
-def _measured(rows: DataFrame, values: Mapping[str, Any]) -> Measured:
+def _measurements(rows: DataFrame, values: Mapping[str, Any]) -> tuple[int, float, dict[str, Any]]:
     metrics = dict(values)
     count, text_bytes = metrics.pop("_count"), metrics.pop("_text") or 0
     size = math.inf if _is_nested(rows) else _fixed_bytes(rows, count) + text_bytes
-    return Measured(rows, count, size, metrics)
+    return count, size, metrics
 
 
 def _fixed_bytes(rows: DataFrame, count: int) -> int:

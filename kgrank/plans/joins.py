@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.session import shuffle_partitions
-
-BROADCAST_LIMIT = "spark.kgrank.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+from kgrank.session import BROADCAST_LIMIT, shuffle_partitions
 
 _PIECES_PER_TASK = 4
 _SAMPLED_ROWS_PER_PIECE = 200
@@ -24,10 +21,9 @@ _SAMPLED_ROWS_PER_PIECE = 200
 
 def fits_broadcast(table: Measured) -> bool:
     """Tell whether a table may be broadcast. Turning Spark's own broadcasts off stops ours too."""
-    settings = table.rows.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return table.size_bytes <= int(settings.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+    spark = table.rows.sparkSession
+    is_disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not is_disabled and table.size_bytes <= BROADCAST_LIMIT.get(spark)
 
 
 def broadcast_if_small(table: Measured) -> DataFrame:

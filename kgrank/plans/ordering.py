@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import accumulate
 
 import pyarrow as pa
@@ -42,7 +41,7 @@ def number_rows(
     )
     offsets = F.broadcast(rows.sparkSession.createDataFrame(one_row_per_partition))
     number = f"_first + (_slot & {2**_POSITION_BITS - 1}) AS {name}"
-    return replace(placed, rows=located.join(offsets, "_part").selectExpr(*columns, number))
+    return placed.with_rows(located.join(offsets, "_part").selectExpr(*columns, number))
 
 
 def running_totals(

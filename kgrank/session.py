@@ -1,4 +1,4 @@
-"""Session defaults, and the shared folder that holds checkpoints and intermediate files."""
+"""Session defaults, tuning settings, and the shared folder for checkpoints and scratch files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,25 @@ SESSION_DEFAULTS = {
 }
 
 
+class Setting(NamedTuple):
+    """A number that can be tuned through the Spark configuration. None of them alters results."""
+
+    key: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        """Return the session's value."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A table is broadcast only if it has been measured and is no larger than this.
+BROADCAST_LIMIT = Setting("spark.kgrank.broadcastLimitBytes", 32 * 2**20)
+# Terms of a higher degree are hubs, whose scores are broadcast in every step of a ranking ...
+MIN_HUB_DEGREE = Setting("spark.kgrank.minHubDegree", 256)
+# ... but never more than this many; the degree is raised until they are so few.
+MAX_HUBS = Setting("spark.kgrank.maxHubs", 500_000)
+
+
 def build_session(
     app_name: str = "kgrank", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -49,6 +69,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return the Hadoop ``FileSystem`` that holds a path, and its Hadoop ``Path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

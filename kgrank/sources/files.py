@@ -16,10 +16,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from kgrank.session import hadoop_path
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
@@ -31,7 +33,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; a missing folder has none."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -39,14 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """Count the paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = hadoop_path(spark, pattern)
     return len(file_system.globStatus(location) or ())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, such as a report."""
     require_absent(spark, path)
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -56,7 +58,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -81,13 +83,13 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     A published folder is therefore complete, and its existence marks the work as finished.
     """
     require_absent(spark, folder)
-    file_system, target = _locate(spark, folder)
+    file_system, target = hadoop_path(spark, folder)
     parent = file_system.makeQualified(target).getParent().toString()
     draft_name = f"_draft-{uuid.uuid4().hex}"
     yield f"{parent}/{draft_name}"
 
     require_absent(spark, folder)
-    _, draft = _locate(spark, f"{parent}/{draft_name}")
+    _, draft = hadoop_path(spark, f"{parent}/{draft_name}")
     # Hadoop moves the draft into the target if another writer has just created it.
     if not file_system.rename(draft, target) or exists(spark, f"{folder}/{draft_name}"):
         raise OSError(f"Could not publish {folder}")
@@ -124,8 +126,3 @@ class Versions:
         """Return the folder in which to publish a replacement for the current version."""
         number = self.latest()
         return self.path(0 if number is None else number + 1)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
