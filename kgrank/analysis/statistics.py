@@ -94,9 +94,12 @@ def estimate_hubs(triples: DataFrame, share: float = 1e-3, error: float = 2e-4)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.expr("count(*) AS n"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
+    # Sketches cannot be combined from nothing; grouping by a constant yields no row instead.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n")
+    )
     frequent = f"inline(approx_top_k_estimate(sketch, {reported})) AS (term, est_degree)"
-    hubs = merged.where("n > 0").selectExpr(frequent, "n")
+    hubs = merged.selectExpr(frequent, "n")
     return hubs.where(f"est_degree >= {double(share - error)} * n").drop("n")
 
 

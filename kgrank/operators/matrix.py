@@ -88,8 +88,18 @@ def add(
     return (sums.where("is_common") if common_only else sums).drop("is_common")
 
 
-def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Multiply two matrices. Shapes are not checked: an index without a partner adds nothing."""
+def multiply(
+    left: DataFrame,
+    right: DataFrame,
+    left_shape: Shape | None = None,
+    right_shape: Shape | None = None,
+) -> DataFrame:
+    """Multiply two matrices; an inner index without a partner adds nothing.
+
+    Shapes are checked only if both are declared, since empty last rows cannot be inferred.
+    """
+    if left_shape and right_shape and left_shape.n_cols != right_shape.n_rows:
+        raise ValueError(f"Cannot multiply matrices of shapes {left_shape} and {right_shape}")
     return _sum_of_products(merge_cells(left), merge_cells(right))
 
 

@@ -63,6 +63,11 @@ class Message(NamedTuple):
     value: str
     weight: str = "weight"
 
+    @property
+    def share(self) -> str:
+        """What the node passes on per unit of weight."""
+        return f"try_divide({self.value}, out_{self.weight})"
+
 
 class Propagation:
     """The current ``state`` of all nodes, and the means to move it on by one step.
@@ -71,7 +76,7 @@ class Propagation:
     """
 
     def __init__(
-        self, transition: Transition, lists: DataFrame, hub_degree: int, start: Checkpoint
+        self, transition: Transition, lists: DataFrame, hub_degree: int | None, start: Checkpoint
     ) -> None:
         self._transition = transition
         self._lists = lists
@@ -82,30 +87,26 @@ class Propagation:
 
     def receive(self, messages: Mapping[str, Message]) -> DataFrame:
         """Return the state with one more column per message: the total that reaches the node."""
-        own, of_hub, sums, totals = [], [], [], []
-        for name, (value, weight) in messages.items():
-            own.append(f"try_divide({value}, out_{weight}) AS {name}")
-            of_hub.append(f"max(try_divide({value}, out_{weight})) AS hub_{name}")
-            back = self._transition.back(weight)
-            sums.append(f"sum(if(is_sent, {name} * {weight}[k], hub_{name} * {back}[k])) AS {name}")
-            kept = f"{double(self._transition.stay)} * ({value})"
-            totals.append(f"{kept} + nvl({name}, 0D) AS {name}")
-
-        shares = self.state.selectExpr("id", *own)
-        # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
-        # size estimate that a checkpoint inherits would be squared in every step.
-        hubs = self.state.where(f"degree > {self._hub_degree}").groupBy(F.expr("id AS other"))
-        hub_shares = F.broadcast(hubs.agg(*map(F.expr, ["true AS is_hub", *of_hub])))
-        received = (
-            self._lists.join(shares.hint("merge"), "id")
-            .selectExpr("*", "posexplode(others) AS (k, other)")
-            .join(hub_shares, "other", "left")
-            .selectExpr("*", "explode(if(is_hub, array(true, false), array(true))) AS is_sent")
-            .groupBy(F.expr("if(is_sent, other, id) AS id"))
-            .agg(*map(F.expr, sums))
+        shares = self.state.selectExpr("id", *(f"{m.share} AS {n}" for n, m in messages.items()))
+        joined = self._lists.join(shares.hint("merge"), "id")
+        links = joined.selectExpr("*", "posexplode(others) AS (k, other)")
+        target, amounts = "other", {n: f"{n} * {m.weight}[k]" for n, m in messages.items()}
+        if self._hub_degree is not None:
+            links = links.join(self._hub_shares(messages), "other", "left").selectExpr(
+                "*", "explode(if(is_hub, array(true, false), array(true))) AS is_sent"
+            )
+            target = "if(is_sent, other, id)"
+            for name, message in messages.items():
+                fetched = f"hub_{name} * {self._transition.back(message.weight)}[k]"
+                amounts[name] = f"if(is_sent, {amounts[name]}, {fetched})"
+
+        sums = [F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()]
+        received = links.groupBy(F.expr(f"{target} AS id")).agg(*sums)
+        stay = double(self._transition.stay)
+        return self.state.join(received.hint("shuffle_hash"), "id", "left").selectExpr(
+            f"* EXCEPT ({', '.join(messages)})",
+            *(f"{stay} * ({m.value}) + nvl({n}, 0D) AS {n}" for n, m in messages.items()),
         )
-        joined = self.state.join(received.hint("shuffle_hash"), "id", "left")
-        return joined.selectExpr(f"* EXCEPT ({', '.join(messages)})", *totals)
 
     def advance(
         self, state: DataFrame, drop: Sequence[str] = (), **metrics: str
@@ -116,6 +117,13 @@ class Propagation:
         superseded.release()
         return self.checkpoint.metrics
 
+    def _hub_shares(self, messages: Mapping[str, Message]) -> DataFrame:
+        # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
+        # size estimate that a checkpoint inherits would be squared in every step.
+        hubs = self.state.where(f"degree > {self._hub_degree}").groupBy(F.expr("id AS other"))
+        shares = [F.expr(f"max({m.share}) AS hub_{name}") for name, m in messages.items()]
+        return F.broadcast(hubs.agg(F.expr("true AS is_hub"), *shares))
+
 
 @contextmanager
 def propagating(transition: Transition, *columns: str) -> Iterator[Propagation]:
@@ -134,8 +142,11 @@ def propagating(transition: Transition, *columns: str) -> Iterator[Propagation]:
             n_hubs=f"count_if(degree > {MIN_HUB_DEGREE.get(spark)})",
         )
         hub_degree = _hub_degree(start)
-        hubs = F.broadcast(start.rows.where(f"degree > {hub_degree}").select("id"))
-        lists = materialize(_neighbour_lists(transition, hubs).sortWithinPartitions("id"))
+        links = transition.links
+        if hub_degree is not None:
+            hubs = start.rows.where(f"degree > {hub_degree}").select("id")
+            links = _without_spokes(transition, F.broadcast(hubs))
+        lists = materialize(_neighbour_lists(links, transition.targets))
         try:
             yield Propagation(transition, lists.rows.persist(), hub_degree, start)
         finally:
@@ -147,23 +158,23 @@ def _carried(transition: Transition) -> list[str]:
     return ["id", "degree", *(f"out_{name}" for name in transition.weights)]
 
 
-def _hub_degree(nodes: Checkpoint) -> int:
-    """Return the degree above which a node is a hub, raised until few enough are to broadcast."""
+def _hub_degree(nodes: Checkpoint) -> int | None:
+    """Return the degree above which nodes are hubs, few enough to broadcast; None if none is."""
     spark = nodes.rows.sparkSession
     degree, n_hubs = MIN_HUB_DEGREE.get(spark), nodes.metrics["n_hubs"]
     while n_hubs > MAX_HUBS.get(spark):
-        degree = 4 * degree + 1
+        degree = 2 * degree + 1
         n_hubs = nodes.rows.where(f"degree > {degree}").count()
-    return degree
+    return degree if n_hubs else None
 
 
-def _neighbour_lists(transition: Transition, hubs: DataFrame) -> DataFrame:
-    """Gather the links into rows of ``id``, ``others`` and one array per weight column.
+def _without_spokes(transition: Transition, hubs: DataFrame) -> DataFrame:
+    """Reduce each hub's rows to one per other hub, which it holds as its first target.
 
-    Hubs list only each other. Such a link is both sent along and fetched, so it weighs half.
+    Such a link is both sent along and fetched, so it weighs half.
     """
     links, targets = transition.links, transition.targets
-    weights = [name for name in links.columns if name not in ("id", *targets)]
+    weights = _weight_columns(links, targets)
     among_hubs = (
         links.join(hubs, "id", "semi")
         .selectExpr("id", f"explode(array({', '.join(targets)})) AS {targets[0]}", *weights)
@@ -171,27 +182,36 @@ def _neighbour_lists(transition: Transition, hubs: DataFrame) -> DataFrame:
         .groupBy("id", targets[0])
         .agg(*(F.expr(f"sum({name}) / 2 AS {name}") for name in weights))
     )
-    listed = links.join(hubs, "id", "anti").unionByName(among_hubs, allowMissingColumns=True)
+    return links.join(hubs, "id", "anti").unionByName(among_hubs, allowMissingColumns=True)
+
+
+def _neighbour_lists(links: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Gather links into rows of ``id``, ``others`` and one array per weight column."""
+    weights = _weight_columns(links, targets)
     # Cutting each sorted partition into runs bounds a list's length, whatever the degrees.
     run = f"shiftright(monotonically_increasing_id(), {_LIST_LENGTH_BITS}) AS run"
     gathered = (
-        listed.repartition("id")
+        links.repartition("id")
         .sortWithinPartitions("id")
         .selectExpr("*", run)
         .groupBy("id", "run")
         .agg(F.collect_list(F.struct(*targets, *weights)).alias("links"))
     )
 
-    def joined(names: Sequence[str]) -> str:
-        """Concatenate one array per target; the rows of a hub fill only the first."""
+    def per_target(names: Sequence[str]) -> str:
         arrays = [f"links.{name}" for name in names]
         return f"if(links[0].{targets[-1]} IS NULL, {arrays[0]}, concat({', '.join(arrays)}))"
 
-    return gathered.selectExpr(
+    lists = gathered.selectExpr(
         "id",
-        f"{joined(targets)} AS others",
-        *(f"{joined([name] * len(targets))} AS {name}" for name in weights),
+        f"{per_target(targets)} AS others",
+        *(f"{per_target([name] * len(targets))} AS {name}" for name in weights),
     )
+    return lists.sortWithinPartitions("id")
+
+
+def _weight_columns(links: DataFrame, targets: Sequence[str]) -> list[str]:
+    return [name for name in links.columns if name not in ("id", *targets)]
 
 
 def _task_count(spark: SparkSession, links: int) -> int:

@@ -129,9 +129,11 @@ def _join_in_pieces(
 
     def cut(side: DataFrame, own: str, other: str) -> DataFrame:
         marked = side.selectExpr("*", f"{_hash(on)} AS _key").join(hot, "_key", "left")
+        # The partition parts equal rows. Unlike a random salt, it is the same in a retried task.
+        salt = f"bigint(hash({', '.join(side.columns)})) + spark_partition_id()"
         return marked.selectExpr(
             *side.columns,
-            f"if({own} > 1, pmod(hash({', '.join(side.columns)}), {own}), 0) AS {own}_piece",
+            f"if({own} > 1, int(pmod({salt}, {own})), 0) AS {own}_piece",
             f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}_piece",
         )
 

@@ -52,8 +52,9 @@ class LiveTriples:
 
     def read(self) -> DataFrame:
         """Return ``(s, p, o, copies, change_id)`` for the triples that are present now."""
+        stored = [path for path in [f"{self._folder}/initial"] if exists(self._spark, path)]
         reader = self._spark.read.schema("s string, p string, o string, copies bigint")
-        initial = reader.parquet(f"{self._folder}/initial")
+        initial = reader.parquet(*stored)
         return apply_changes(initial, materialize(self.decisions.read()))
 
 
@@ -74,6 +75,10 @@ class LiveRanking:
         self._lists = Versions(spark, f"{folder}/top_terms")
         self.triples = LiveTriples(spark, f"{folder}/graph")
 
+    def initialize(self, triples: DataFrame) -> None:
+        """Store the table that the feed starts from, unless one is stored already."""
+        self.triples.initialize(triples)
+
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or restart, following a stream of changes."""
         return consume(changes, self.apply, self._folder, interval)

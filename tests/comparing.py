@@ -41,6 +41,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def text_lines(folder: str | Path) -> list[str]:
+    """Return the lines of a folder's part files, in the order of their names."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
+
+
+def read_report(folder: str | Path) -> dict[str, str]:
+    """Return the figures of the report in a folder."""
+    return dict(line.split(": ") for line in Path(folder, "report.txt").read_text().splitlines())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     doubles = [(math.isnan(v), 0 if math.isnan(v) else v) for v in row if isinstance(v, float)]
