@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kgrank.functions.numeric import double, exceeds
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.graph import TripleGraph
-from kgrank.operators.scores import with_mean
+from kgrank.operators.scores import best_first, with_mean
 from kgrank.plans.checkpoints import materialize
+from kgrank.plans.ordering import top_per_group
 
 
 def by_predicate(scored: DataFrame) -> DataFrame:
@@ -42,6 +43,17 @@ def by_dataset(scored: DataFrame, supply: DataFrame) -> DataFrame:
     return credits.rows.selectExpr("dataset", "n_rows", "credit", fraction, "sole_credit")
 
 
+def explain_terms(scored: DataFrame, k: int = 3) -> DataFrame:
+    """Return ``(term, place, p, received)``: the ``k`` predicates that bring each term most.
+
+    A triple passes a third of its score to each of its positions.
+    """
+    thirds = scored.selectExpr("explode(array(s, p, o)) AS term", "p", "score")
+    received = thirds.groupBy("term", "p").agg(F.expr("sum(score) / 3 AS score"))
+    best = top_per_group(received, ["term"], best_first("p"), k)
+    return best.selectExpr("term", "place", "p", "score AS received")
+
+
 def spread_stored_scores(graph: TripleGraph, scores: DataFrame) -> DataFrame:
     """Score triples from given ``(term, score)`` without iterating; other terms score 0."""
     known = graph.terms.rows.join(scores, "term", "left")

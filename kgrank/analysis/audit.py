@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double
+from kgrank.operators.matrix_graph import paired_cells
 from kgrank.sources.exports import TextExport
 
 
@@ -15,13 +16,8 @@ def faulty_ids(export: TextExport, tolerance: float = 1e-6) -> DataFrame:
     An id is sound if its matrix row sums to one, the other matrix mirrors each cell of that row,
     and it has exactly one label.
     """
-    forward = export.w.selectExpr("i AS triple", "j AS term", "val AS w", "double(NULL) AS f")
-    backward = export.f.selectExpr("j AS triple", "i AS term", "double(NULL) AS w", "val AS f")
-    cells = (
-        forward.union(backward)
-        .groupBy("triple", "term")
-        .agg(F.expr("sum(w) AS w"), F.expr("sum(f) AS f"))
-        .selectExpr("stack(2, 'triple', triple, w, f, 'term', term, f, w) AS (kind, id, val, mirror)")
+    cells = paired_cells(export.w, export.f).selectExpr(
+        "stack(2, 'triple', triple_id, w, f, 'term', term_id, f, w) AS (kind, id, val, mirror)"
     )
     labels = export.triples.selectExpr("'triple' AS kind", "id", "label").union(
         export.terms.selectExpr("'term' AS kind", "id", "label")

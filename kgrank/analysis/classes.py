@@ -15,7 +15,7 @@ from kgrank.plans.ordering import running_totals, top_per_group
 def top_members(
     triples: DataFrame, scores: DataFrame, k: int = 10, vocabulary: Vocabulary = STANDARD_VOCABULARY
 ) -> DataFrame:
-    """Return ``(class_term, term, place, score)`` for the ``k`` best stated members of each class."""
+    """Return ``(class_term, term, place, score)`` for each class's ``k`` best stated members."""
     members = pairs_of(triples, vocabulary.type, "term", "class_term")
     scored = lookup(members, materialize(scores), ["term"])
     best = top_per_group(scored, ["class_term"], [F.desc("score"), "term"], k)

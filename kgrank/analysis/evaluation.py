@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from kgrank.functions.numeric import tie_key
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.ranking import TOP_K
+from kgrank.operators.scores import top
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.concurrency import run_together
-from kgrank.plans.joins import broadcast_if_small, lookup
+from kgrank.plans.joins import join_side, lookup
 from kgrank.plans.ordering import number_rows, running_totals
 
 
@@ -20,11 +21,10 @@ def compare_rankings(first: DataFrame, second: DataFrame, k: int = TOP_K) -> Dat
     Returns one row: ``n_terms``; ``spearman``, the rank correlation with ties at their average
     rank, null if either side has no spread; and ``n_common_top``, the terms in both top ``k``.
     """
-    key = tie_key("score")
-    keys = materialize(
-        first.selectExpr("term", f"{key} AS a").join(second.selectExpr("term", f"{key} AS b"), "term")
-    ).rows
-    best_a, best_b = (keys.orderBy(F.desc(side), "term").limit(k) for side in "ab")
+    left, right = first.selectExpr("term", "score AS x"), second.selectExpr("term", "score AS y")
+    paired = left.join(right, "term")
+    keys = materialize(paired.selectExpr("*", f"{tie_key('x')} AS a", f"{tie_key('y')} AS b")).rows
+    best_a, best_b = (top(keys.selectExpr("term", f"{c} AS score"), ["term"], k) for c in "xy")
     ranks_a, ranks_b, n_common_top = run_together(
         keys.sparkSession,
         lambda: _average_ranks(keys, "a"),
@@ -53,7 +53,7 @@ def rating_agreement(scored: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     graded = ratings.where("grade IS NOT NULL").groupBy(*POSITIONS)
     grades = materialize(graded.agg(F.expr("sum(grade) / count(*) AS grade")))
-    facts = scored.join(broadcast_if_small(grades), list(POSITIONS))
+    facts = scored.join(join_side(grades), list(POSITIONS))
     return count_pairs(facts.selectExpr("s", "grade", f"{tie_key('score')} AS score"), "s")
 
 
@@ -68,11 +68,11 @@ def count_pairs(items: DataFrame, group: str) -> DataFrame:
     grades = number_rows(alike.select("grade").distinct(), "number", order_by=["grade"])
     top_bit = max(1, grades.count - 1).bit_length() - 1
 
-    contest = [group, "bit", "higher_bits"]
+    contest = [group, "bit", "prefix"]
     sides = (
         lookup(alike, grades, ["grade"], keys_from=alike)
         .selectExpr("*", f"explode(sequence(0, {top_bit})) AS bit")
-        .selectExpr("*", "shiftright(number, bit + 1) AS higher_bits", "getbit(number, bit) AS side")
+        .selectExpr("*", "shiftright(number, bit + 1) AS prefix", "getbit(number, bit) AS side")
         .groupBy(*contest, "score")
         .agg(F.expr("sum(n * side) AS better"), F.expr("sum(n * (1 - side)) AS worse"))
     )

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double
-from kgrank.functions.terms import IS_COMPLETE
-from kgrank.operators.triples import count_copies, occurrences
+from kgrank.functions.terms import IS_COMPLETE, POSITIONS
+from kgrank.operators.term_ids import identify
+from kgrank.operators.triples import count_copies, occurrences, with_copies
 from kgrank.plans.checkpoints import materialize
 
 # The figures of a graph, with their labels in a report.
@@ -29,12 +30,17 @@ _SKETCH_MERGERS = 256
 
 def graph_statistics(triples: DataFrame) -> DataFrame:
     """Return the ``FIGURES`` of each dataset and of the whole graph, told apart by ``scope``."""
-    supplied = materialize(count_copies(triples, by=["dataset"])).rows
+    rows = with_copies(triples)
     degree = F.expr("sum(copies) AS copies")
-    degrees = materialize(occurrences(supplied).groupBy("dataset", "term").agg(degree)).rows
+    degrees = materialize(occurrences(rows).groupBy("dataset", "term").agg(degree)).rows
+    ids = identify(degrees.groupBy("term").agg(degree))
+    encoded = ids.encode(rows, POSITIONS).selectExpr(
+        "dataset", "copies", *(f"{position}_id AS {position}" for position in POSITIONS)
+    )
+    supplied = count_copies(encoded, by=["dataset"])
 
     per_dataset = _figures(supplied, degrees, ["dataset"])
-    whole = _figures(count_copies(supplied), degrees.groupBy("term").agg(degree), [])
+    whole = _figures(count_copies(supplied), ids.terms.rows, [])
     return per_dataset.selectExpr(*_PER_DATASET, *FIGURES).union(
         whole.selectExpr(*_WHOLE_GRAPH, *FIGURES)
     )

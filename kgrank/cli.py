@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from kgrank.jobs import prepare, rank, update
+from kgrank.jobs import check, prepare, rank, update
 from kgrank.jobs.resume import ResumableWalk
 from kgrank.operators.fixed_point import PRECISE
 from kgrank.operators.ranking import DEFAULT_SETTINGS, TOP_K, RankSettings
 from kgrank.queries.catalog import all_queries
 from kgrank.session import build_session
 from kgrank.sources.files import publishing
+from kgrank.sources.ntriples import read_numbered_lines
 from kgrank.sources.quarantine import InvalidInputError
 from kgrank.streaming.changes import HourlyActivity, LiveRanking, LiveTriples
 from kgrank.streaming.dumps import TermDegrees, TripleCounts
@@ -24,6 +25,7 @@ from kgrank.streaming.feeds import stream_changes, stream_dump
 Command = Callable[[SparkSession, Namespace], None]
 
 _BASE = "folder of the prepared graph and its results"
+_DUMP = "N-Triples file, folder or glob"
 _TABLE = "Parquet table with the columns s, p and o"
 _STRICT = "fail on invalid input instead of quarantining it"
 
@@ -39,6 +41,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _validate(spark: SparkSession, options: Namespace) -> None:
+    """Count the good and bad lines of each N-Triples file, and set the bad ones aside."""
+    counts = check.validate_dump(read_numbered_lines(spark, options.source), options.output)
+    counts.orderBy(counts["n_malformed"].desc(), "file_name").show(truncate=False)
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """List the ids of a text export whose matrix rows or labels are unsound."""
+    print(f"{check.audit_export(spark, options.export, options.output).count()} faulty ids")
+
+
 def _prepare(spark: SparkSession, options: Namespace) -> None:
     """Store a graph's dictionaries and matrices, with their text export and a report."""
     choices = {"strict": options.strict, "export": not options.no_export}
@@ -132,7 +145,10 @@ def _parser() -> ArgumentParser:
 
 
 def _add_graph_commands(add: Callable[..., ArgumentParser]) -> None:
-    command = add("prepare", _prepare, source="N-Triples file, folder or glob", base=_BASE)
+    add("validate", _validate, source=_DUMP, output="new folder for the findings")
+    add("audit", _audit, export="folder of a text export", output="new folder for the findings")
+
+    command = add("prepare", _prepare, source=_DUMP, base=_BASE)
     command.add_argument("--parquet", action="store_true", help=f"the source is a {_TABLE}")
     command.add_argument("--no-export", action="store_true", help="skip the text export")
     command.add_argument("--strict", action="store_true", help=_STRICT)

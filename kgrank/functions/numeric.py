@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 MEAN_MARGIN = 1e-12
 TIE_DIGITS = 9
 
@@ -11,6 +13,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def dot(weights: Mapping[str, float]) -> str:
+    """Sum columns, each times its weight."""
+    return "({})".format(" + ".join(f"{double(w)} * {column}" for column, w in weights.items()))
+
+
 def is_finite(value: str) -> str:
     """Test for a number other than NaN or an infinity. Spark sorts NaN above infinity."""
     return f"(abs({value}) < double('inf'))"

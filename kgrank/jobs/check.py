@@ -1,0 +1,35 @@
+"""Checking input files before a long run is spent on them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kgrank.analysis.audit import faulty_ids
+from kgrank.plans.concurrency import run_together
+from kgrank.sources.exports import read_export
+from kgrank.sources.files import publishing
+from kgrank.sources.ntriples import malformed_lines, validate_lines
+from kgrank.sources.quarantine import set_aside
+
+
+def validate_dump(lines: DataFrame, output: str) -> DataFrame:
+    """Publish the line counts of a dump's ``files``, and a ``quarantine`` of its malformed lines.
+
+    ``lines`` is ``(file_name, line_no, line)``. Returns the counts.
+    """
+    spark, counts = lines.sparkSession, validate_lines(lines)
+    with publishing(spark, output) as draft:
+        run_together(
+            spark,
+            lambda: counts.write.parquet(f"{draft}/files"),
+            lambda: set_aside(malformed_lines(lines), f"{draft}/quarantine"),
+        )
+    return spark.read.schema(counts.schema).parquet(f"{output}/files")
+
+
+def audit_export(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Publish the ``faults`` of a text export, and a ``quarantine`` of its invalid lines."""
+    with publishing(spark, output) as draft:
+        faults = faulty_ids(read_export(spark, export, f"{draft}/quarantine"))
+        faults.write.parquet(f"{draft}/faults")
+    return spark.read.schema(faults.schema).parquet(f"{output}/faults")

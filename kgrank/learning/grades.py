@@ -13,12 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
+from kgrank.functions.numeric import dot, double
 from kgrank.functions.terms import POSITIONS, is_literal
 from kgrank.operators.graph import build_graph
 from kgrank.operators.triples import with_copies
-from kgrank.plans.checkpoints import Measured, materialize, measure
-from kgrank.plans.joins import lookup, lookup_each
+from kgrank.plans.checkpoints import Measured, materialize, measure, stage
+from kgrank.plans.joins import join_side, lookup, lookup_each
 from kgrank.sources.files import publishing, read_manifest, write_manifest
 from kgrank.sources.text import write_report
 
@@ -46,7 +46,7 @@ class GradeModel:
 
     def predict(self, facts: DataFrame) -> DataFrame:
         """Add ``predicted_grade`` to rows from ``fact_features``."""
-        grade = f"{double(self.mean_grade)} + {_dot(self.weights)} + coalesce(p_offset, 0)"
+        grade = f"{double(self.mean_grade)} + {dot(self.weights)} + coalesce(p_offset, 0)"
         clamped = f"greatest({LOWEST_GRADE}, least({HIGHEST_GRADE}, {grade})) AS predicted_grade"
         joined = lookup(facts, self.offsets, ["p"], "left", keys_from=facts)
         return joined.selectExpr(*facts.columns, clamped)
@@ -72,7 +72,8 @@ def learn_grades(triples: DataFrame, ratings: DataFrame, folder: str) -> DataFra
     """
     facts = fact_features(triples, ratings)
     tallies = ratings.where("grade IS NOT NULL").groupBy(*POSITIONS, "held_out", "grade").count()
-    rated = materialize(tallies.join(facts, list(POSITIONS)).drop("s", "o")).rows
+    rated = facts.join(join_side(materialize(tallies)), list(POSITIONS))
+    rated = materialize(rated.drop("s", "o")).rows
     model = train(rated.where("NOT held_out"))
     errors = model.predict(rated.where("held_out")).selectExpr(
         "coalesce(sum(count), 0) AS `Test ratings`",
@@ -91,9 +92,9 @@ def fact_features(triples: DataFrame, other_facts: DataFrame) -> DataFrame:
     graph = build_graph(stated.union(other_facts.selectExpr(*POSITIONS, "0L")), keep_text=True)
     ids = [f"{position}_id" for position in POSITIONS]
     degrees = graph.terms.project("id", "degree")
-    joined = lookup_each(graph.triples, ids, degrees, "id", "inner", ["p_id"], graph.triples)
+    joined = lookup_each(graph.triples, ids, degrees, repetitive=["p_id"], degrees=degrees.rows)
     features = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
-    return materialize(joined.selectExpr(*POSITIONS, *features)).rows
+    return stage(joined.selectExpr(*POSITIONS, *features)).rows
 
 
 def train(rated: DataFrame, shrinkage: float = 2.0, ridge: float = 1.0) -> GradeModel:
@@ -123,13 +124,9 @@ def train(rated: DataFrame, shrinkage: float = 2.0, ridge: float = 1.0) -> Grade
     solution = np.linalg.solve(moments[:-1, :-1] + ridge * np.eye(len(FEATURES)), moments[:-1, -1])
 
     weights = dict(zip(FEATURES, solution.tolist()))
-    offsets = sums.selectExpr("p", f"(target - {_dot(weights)}) / mass AS p_offset")
+    offsets = sums.selectExpr("p", f"(target - {dot(weights)}) / mass AS p_offset")
     return GradeModel(weights, materialize(offsets), mean)
 
 
-def _dot(weights: dict[str, float]) -> str:
-    return "({})".format(" + ".join(f"{double(weights[name])} * {name}" for name in FEATURES))
-
-
 def _rmse(prediction: str) -> str:
     return f"sqrt(sum(count * pow(grade - {prediction}, 2)) / sum(count))"

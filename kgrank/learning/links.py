@@ -43,7 +43,10 @@ def important_subjects(triples: DataFrame) -> DataFrame:
 
 
 def propose_links(
-    triples: DataFrame, subjects: DataFrame, k: int = 5, vocabulary: Vocabulary = STANDARD_VOCABULARY
+    triples: DataFrame,
+    subjects: DataFrame,
+    k: int = 5,
+    vocabulary: Vocabulary = STANDARD_VOCABULARY,
 ) -> DataFrame:
     """Return ``(s, p, o, confidence, rule, place)``: each subject's ``k`` likeliest new facts."""
     spark = triples.sparkSession
@@ -57,9 +60,14 @@ def propose_links(
         lambda: _by_neighbour(facts, classes, vocabulary),
         lambda: _by_mutuality(facts),
     )
-    candidates = by_class.unionByName(lookup(by_neighbour.unionByName(mutual), wanted, ["s"], "semi"))
-    best = candidates.groupBy(*POSITIONS).agg(F.expr("max(struct(confidence, rule)) AS best"))
-    return top_per_group(best.select(*POSITIONS, "best.*"), ["s"], [F.desc("confidence"), "p", "o"], k)
+    by_link = lookup(by_neighbour.unionByName(mutual), wanted, ["s"], "semi")
+    candidates = (
+        by_class.unionByName(by_link)
+        .groupBy(*POSITIONS)
+        .agg(F.expr("max(struct(confidence, rule)) AS best"))
+        .select(*POSITIONS, "best.*")
+    )
+    return top_per_group(candidates, ["s"], [F.desc("confidence"), "p", "o"], k)
 
 
 def _narrowest_classes(facts: DataFrame, vocabulary: Vocabulary) -> Measured:
@@ -109,7 +117,9 @@ def _by_rule(cases: DataFrame, rule_key: list[str], facts: DataFrame, name: str)
     """Score rules by how many of their conclusions are facts, and propose the other conclusions."""
     known = facts.selectExpr(*POSITIONS, "true AS holds")
     checked = materialize(cases.join(known, list(POSITIONS), "left")).rows
-    tally = checked.groupBy(*rule_key).agg(F.expr("count(holds) AS support"), F.expr("count(*) AS cases"))
+    tally = checked.groupBy(*rule_key).agg(
+        F.expr("count(holds) AS support"), F.expr("count(*) AS cases")
+    )
     missing = checked.where("holds IS NULL")
     proposed = lookup(missing, materialize(_confident(tally, name)), rule_key, keys_from=missing)
     return proposed.select(*POSITIONS, "confidence", "rule")

@@ -1,7 +1,8 @@
 """Predicting a subject's class from the predicates that it uses and that point at it.
 
-The model is naive Bayes, kept sparse: only pairs of a feature and a class that were seen together
-are stored and joined, so neither side of the model has to fit in memory.
+The model is naive Bayes, kept as tables so that neither its features nor its classes have to fit
+in memory. Classes are numbered from the largest down and scored side by side in blocks; a subject
+meets only the blocks in which one of its features has been seen.
 """
 
 from __future__ import annotations
@@ -16,39 +17,53 @@ from kgrank.functions.terms import IS_COMPLETE, STANDARD_VOCABULARY, Vocabulary,
 from kgrank.operators.triples import pairs_of
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.concurrency import run_together
-from kgrank.plans.joins import balanced_join, broadcast_if_small, lookup
+from kgrank.plans.joins import balanced_join, lookup
 from kgrank.plans.ordering import number_rows
 from kgrank.sources.files import publishing
 from kgrank.sources.text import write_report
 
+CLASSES_PER_BLOCK = 40
+
 # A fifth of the classified subjects is held out, the same ones in every run.
 _IS_HELD_OUT = "(crc32(binary(s)) % 5 = 0)"
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    """``classes (class_id, class_term, prior, unseen)`` and ``evidence (feature, class_id, gain)``.
+    """Class ``block * width + k`` scores ``prior[k]``, and per feature ``unseen[k] + gain[k]``.
 
-    A class scores its log ``prior``, plus ``unseen`` per feature of the subject, plus the ``gain``
-    of each feature that was seen with it.
+    Attributes:
+        classes: ``(class_id, class_term)``, where class 0 is the commonest.
+        blocks: ``(block, prior, unseen)``.
+        evidence: ``(feature, block, gain)``, where a feature was seen with a class of the block.
     """
 
     classes: Measured
+    blocks: Measured
     evidence: Measured
-    commonest: str | None
-
-    def predict(self, subjects: DataFrame, features: DataFrame) -> DataFrame:
-        """Add ``predicted_class`` to distinct subjects; without evidence it is the commonest."""
-        wanted = materialize(lookup(features, materialize(subjects.select("s")), ["s"], "semi", features))
-        sizes = materialize(wanted.rows.groupBy("s").agg(F.expr("count(*) AS n_features")))
-        gains = balanced_join(wanted.rows, self.evidence, ["feature"]).groupBy("s", "class_id")
-        gains = gains.agg(F.expr("sum(gain) AS gain"))
-        scored = lookup(lookup(gains, sizes, ["s"]), self.classes, ["class_id"])
+    width: int
+
+    def predict(self, subjects: Measured, features: DataFrame) -> DataFrame:
+        """Add ``predicted_class`` to distinct subjects ``s``; without evidence, the commonest."""
+        wanted = lookup(features, subjects.project("s"), ["s"], "semi", keys_from=features)
+        wanted = materialize(wanted).rows
+        sizes = materialize(wanted.groupBy("s").agg(F.expr("count(*) AS n_features")))
+        sums = ", ".join(f"sum(gain[{k}])" for k in range(self.width))
+        gains = balanced_join(wanted, self.evidence, ["feature"]).groupBy("s", "block")
+        gains = gains.agg(F.expr(f"array({sums}) AS gain"))
+
         # Rounding keeps the order of summation from deciding between equal classes.
-        cost = "-round(prior + n_features * unseen + gain, 9)"
-        best = scored.groupBy("s").agg(F.expr(f"min(struct({cost}, class_term)).class_term AS best"))
-        prediction = F.coalesce("best", F.lit(self.commonest)).alias("predicted_class")
-        return subjects.join(best, "s", "left").select(*subjects.columns, prediction)
+        scores = "transform(gain, (g, k) -> rint(1e9 * (prior[k] + n_features * unseen[k] + g)))"
+        winner = f"block * {self.width} + array_position(scores, array_max(scores)) - 1"
+        best = (
+            lookup(lookup(gains, sizes, ["s"], keys_from=wanted), self.blocks, ["block"])
+            .selectExpr("s", "block", f"{scores} AS scores")
+            .groupBy("s")
+            .agg(F.expr(f"min(struct(-array_max(scores), {winner} AS id)).id AS class_id"))
+        )
+        chosen = subjects.rows.join(best, "s", "left").fillna({"class_id": 0})
+        named = lookup(chosen, self.classes, ["class_id"], "left")
+        return named.selectExpr(*subjects.rows.columns, "class_term AS predicted_class")
 
 
 def predict_missing_types(
@@ -59,22 +74,25 @@ def predict_missing_types(
     A report in ``folder`` gives the accuracy on the latter, beside that of the commonest class.
     """
     spark = triples.sparkSession
-    stated, features = run_together(
+    has_class = F.bool_or(F.col("p") == vocabulary.type).alias("is_test")
+    everyone = triples.where(IS_COMPLETE).groupBy("s").agg(has_class)
+    stated, features, subjects = run_together(
         spark,
-        lambda: materialize(pairs_of(triples, vocabulary.type, "s", "class_term")),
+        lambda: materialize(pairs_of(triples, vocabulary.type, "s", "class_term")).rows,
         lambda: materialize(subject_features(triples, vocabulary)).rows,
+        lambda: materialize(everyone.where(f"NOT is_test OR {_IS_HELD_OUT}")),
     )
-    model = train(stated.rows.where(f"NOT {_IS_HELD_OUT}"), features)
+    model = train(stated.where(f"NOT {_IS_HELD_OUT}"), features)
+    predictions = materialize(model.predict(subjects, features), n_test="count_if(is_test)")
 
-    has_class = F.bool_or(F.col("p") == vocabulary.type).alias("is_test")
-    subjects = triples.where(IS_COMPLETE).groupBy("s").agg(has_class)
-    subjects = materialize(subjects.where(f"NOT is_test OR {_IS_HELD_OUT}"), n="count_if(is_test)")
-    predictions = materialize(model.predict(subjects.rows, features)).rows
-
-    guesses = predictions.where("is_test").selectExpr("s", "predicted_class AS class_term")
-    n_right = guesses.join(broadcast_if_small(stated), ["s", "class_term"]).count()
-    n_common = stated.rows.where(_IS_HELD_OUT).where(F.col("class_term") == model.commonest).count()
-    n_test = subjects.metrics["n"]
+    truth, n_test = stated.where(_IS_HELD_OUT), predictions.metrics["n_test"]
+    guesses = predictions.rows.where("is_test").selectExpr("s", "predicted_class AS class_term")
+    commonest = F.broadcast(model.classes.rows.where("class_id = 0"))
+    n_right, n_common = run_together(
+        spark,
+        truth.join(guesses, ["s", "class_term"]).count,
+        truth.join(commonest, "class_term").count,
+    )
     figures = {
         "Test subjects": n_test,
         "Test accuracy": n_right / n_test if n_test else None,
@@ -82,7 +100,7 @@ def predict_missing_types(
     }
     with publishing(spark, folder) as draft:
         write_report(spark, draft, figures)
-    return predictions
+    return predictions.rows
 
 
 def subject_features(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
@@ -93,21 +111,32 @@ def subject_features(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCAB
     return facts.selectExpr(both_ends).where("s IS NOT NULL").distinct()
 
 
-def train(members: DataFrame, features: DataFrame, smoothing: float = 0.05) -> TypeModel:
+def train(
+    members: DataFrame, features: DataFrame, smoothing: float = 0.05, width: int = CLASSES_PER_BLOCK
+) -> TypeModel:
     """Count features per class from distinct ``(s, class_term)``, with additive smoothing."""
-    sizes = number_rows(members.groupBy("class_term").agg(F.expr("count(*) AS n_members")), "class_id")
-    labels = materialize(lookup(members, sizes, ["class_term"]).select("s", "class_id"))
-    counts = materialize(balanced_join(features, labels, ["s"]).groupBy("feature", "class_id").count())
-    n_features = counts.rows.select("feature").distinct().count()
-
-    alpha = double(smoothing)
-    totals = counts.rows.groupBy("class_id").agg(F.expr("sum(count) AS total"))
-    classes = sizes.rows.join(totals, "class_id").selectExpr(
-        "class_id",
-        "class_term",
-        "ln(n_members) AS prior",
-        f"ln({alpha} / (total + {alpha} * {n_features})) AS unseen",
+    sizes = members.groupBy("class_term").agg(F.expr("count(*) AS n_members"))
+    classes = number_rows(sizes, "class_id", order_by=[F.desc("n_members"), "class_term"])
+    labels = lookup(members, classes, ["class_term"], keys_from=members).select("s", "class_id")
+    seen = balanced_join(features, materialize(labels), ["s"])
+    counts = materialize(seen.groupBy("feature", "class_id").count()).rows
+    n_features = counts.select("feature").distinct().count()
+    width, alpha = max(1, min(width, classes.count)), double(smoothing)
+
+    def in_blocks(rows: DataFrame, keys: list[str], missing: str, **values: str) -> Measured:
+        arrays = []
+        for name, value in values.items():
+            slots = [f"max(if(class_id % {width} = {k}, {value}, {missing}))" for k in range(width)]
+            arrays.append(F.expr(f"array({', '.join(slots)}) AS {name}"))
+        block = F.expr(f"class_id div {width} AS block")
+        return materialize(rows.groupBy(*keys, block).agg(*arrays))
+
+    totals = counts.groupBy("class_id").agg(F.expr("sum(count) AS total"))
+    unseen = f"ln({alpha} / (total + {alpha} * {n_features}))"
+    described = classes.rows.join(totals, "class_id")
+    return TypeModel(
+        classes=classes.project("class_id", "class_term"),
+        blocks=in_blocks(described, [], "NULL", prior="ln(n_members)", unseen=unseen),
+        evidence=in_blocks(counts, ["feature"], "0D", gain=f"log1p(count / {alpha})"),
+        width=width,
     )
-    largest = sizes.rows.orderBy(F.desc("n_members"), "class_term").first()
-    evidence = counts.project("feature", "class_id", f"log1p(count / {alpha}) AS gain")
-    return TypeModel(materialize(classes), evidence, largest and largest["class_term"])

@@ -14,7 +14,7 @@ from kgrank.functions.terms import (
 )
 from kgrank.operators.term_ids import identify
 from kgrank.plans.checkpoints import Measured, materialize, stage
-from kgrank.plans.joins import broadcast_if_small, lookup, lookup_each
+from kgrank.plans.joins import fits_broadcast, join_side, lookup, lookup_each
 
 _JOINS_RESOURCES = f"NOT {is_literal('s')} AND NOT {is_literal('o')}"
 
@@ -26,7 +26,8 @@ def link_components(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABU
     """
     complete = triples.where(IS_COMPLETE)
     nodes = complete.selectExpr("explode(array(s, o)) AS term").where(f"NOT {is_literal('term')}")
-    return term_components(nodes, complete.where(_JOINS_RESOURCES).where(F.col("p") != vocabulary.type))
+    links = complete.where(_JOINS_RESOURCES).where(F.col("p") != vocabulary.type)
+    return term_components(nodes, links)
 
 
 def alias_groups(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
@@ -43,7 +44,7 @@ def merge_aliases(
     """Drop the alias statements, and replace every alias in the others by its group's term."""
     facts = triples.where(IS_COMPLETE).where(F.col("p") != vocabulary.same_as)
     names = aliases.project("alias", "term")
-    joined = lookup_each(facts, POSITIONS, names, "alias", "left", ["p"], keys_from=facts)
+    joined = lookup_each(facts, POSITIONS, names, "left", repetitive=["p"])
     return joined.selectExpr(
         *(f"coalesce({c}_term, {c}) AS {c}" if c in POSITIONS else c for c in triples.columns)
     )
@@ -53,12 +54,12 @@ def term_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Name each node ``term`` by the smallest term that links ``(s, o)`` connect it to."""
     ids = identify(nodes.distinct())
     roots = connected_components(ids.encode(links, ["s", "o"]).selectExpr("s_id AS a", "o_id AS b"))
-    placed = ids.terms.rows.join(broadcast_if_small(roots), "id", "left")
+    placed = ids.terms.rows.join(join_side(roots), "id", "left")
     members = materialize(placed.selectExpr("term", "coalesce(root, id) AS root")).rows
-    components = materialize(
-        members.groupBy("root").agg(F.expr("min(term) AS component"), F.expr("count(*) AS n_members"))
+    components = members.groupBy("root").agg(
+        F.expr("min(term) AS component"), F.expr("count(*) AS n_members")
     )
-    named = lookup(members, components, ["root"], keys_from=members)
+    named = lookup(members, materialize(components), ["root"], keys_from=members)
     return named.select("term", "component", "n_members")
 
 
@@ -74,7 +75,7 @@ def connected_components(edges: DataFrame) -> Measured:
     levels = []
     while remaining.count:
         levels.append(_pick_roots(remaining.rows, seed=len(levels)))
-        moved = lookup_each(remaining.rows, ["a", "b"], levels[-1], "id", keys_from=remaining.rows)
+        moved = lookup_each(remaining.rows, ["a", "b"], levels[-1])
         superseded, remaining = remaining, stage(_undirected(moved, "a_root", "b_root"))
         superseded.release()
 
@@ -100,5 +101,7 @@ def _pick_roots(edges: DataFrame, seed: int) -> Measured:
 
 def _follow(first: Measured, second: Measured) -> Measured:
     """Compose two maps ``(id, root)``; a root that the second lacks stays."""
-    joined = lookup(first.rows, second.project("id AS root", "root AS onward"), ["root"], "left")
-    return first.with_rows(joined.selectExpr("id", "coalesce(onward, root) AS root"))
+    onward = second.project("id AS root", "root AS onward")
+    joined = lookup(first.rows, onward, ["root"], "left", keys_from=first.rows)
+    composed = joined.selectExpr("id", "coalesce(onward, root) AS root")
+    return first.with_rows(composed) if fits_broadcast(onward) else materialize(composed)

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double
-from kgrank.operators.matrix import stored_cells
+from kgrank.operators.matrix import Shape, stored_cells
 
 MAX_ROW_LENGTH = 2**26
 
 _BLOCK_BITS = 12
 
 
+def infer_shape(rows: DataFrame) -> Shape:
+    """Return the number of rows and the length of the longest."""
+    return Shape(*rows.selectExpr("count(*)", "coalesce(max(array_size(vals)), 0)").first())
+
+
 def scale(rows: DataFrame, factor: float) -> DataFrame:
     """Multiply every element by a number; null rows and elements stay null."""
     return rows.selectExpr("i", f"transform(vals, x -> x * {double(factor)}) AS vals")
@@ -58,7 +63,7 @@ def transpose(rows: DataFrame, max_row_length: int = MAX_ROW_LENGTH) -> DataFram
     An output row is a single value and has to fit in one task, so the height is checked first.
     Taller matrices can be kept as ``transpose_in_blocks`` returns them.
     """
-    height, width = rows.selectExpr("count(*)", "coalesce(max(array_size(vals)), 0)").first()
+    height, width = infer_shape(rows)
     if height > max_row_length:
         raise ValueError(f"{height} rows do not fit in one array; use transpose_in_blocks")
     joined = "flatten(sort_array(collect_list(struct(block, vals))).vals) AS vals"

@@ -18,8 +18,8 @@ from kgrank.functions.terms import POSITIONS
 from kgrank.operators.propagation import Transition
 from kgrank.operators.term_ids import HASH_BITS, identify
 from kgrank.operators.triples import degrees, incidence, occurrences, with_copies
-from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.joins import broadcast_if_small, lookup_each
+from kgrank.plans.checkpoints import Measured, materialize, stage
+from kgrank.plans.joins import join_side, lookup_each
 
 _IDS = [f"{position}_id" for position in POSITIONS]
 
@@ -82,16 +82,15 @@ class TripleGraph:
     def spread(self, state: Measured, **values: str) -> DataFrame:
         """Give each triple its copies times the per-occurrence shares of its three terms."""
         shares = state.project("id", *(f"({v}) / degree AS {n}" for n, v in values.items()))
-        joined = lookup_each(
-            self.triples, _IDS, shares, "id", repetitive=["p_id"], keys_from=self.triples
-        )
+        known = state.rows.select("id", "degree")
+        joined = lookup_each(self.triples, _IDS, shares, repetitive=["p_id"], degrees=known)
         totals = [f"copies * ({' + '.join(f'{i}_{n}' for i in _IDS)}) AS {n}" for n in values]
         return joined.selectExpr(*(c for c in self.triples.columns if c not in _IDS), *totals)
 
     def label_terms(self, values: Measured) -> DataFrame:
         """Replace ``id`` by the ``by`` columns and ``term``."""
         labels = self.terms.rows.select("id", *self.by, "term")
-        return labels.join(broadcast_if_small(values), "id").drop("id")
+        return labels.join(join_side(values), "id").drop("id")
 
     def label_triples(self, values: DataFrame) -> DataFrame:
         """Return the rows as they are: their text travelled with them."""
@@ -117,7 +116,7 @@ def build_graph(
     sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
     rows = with_copies(triples).select(*by, *POSITIONS, *counts)
     if keep_text:
-        distinct = materialize(rows.groupBy(*by, *POSITIONS).agg(*sums))
+        distinct = stage(rows.groupBy(*by, *POSITIONS).agg(*sums))
         rows = distinct.rows
 
     terms = occurrences(rows).groupBy(*by, "term").agg(*sums).withColumnRenamed("copies", "degree")
@@ -153,15 +152,12 @@ def term_transitions(triples: DataFrame) -> DataFrame:
     """
     rows = with_copies(triples).select(*POSITIONS, "copies")
     terms = materialize(degrees(rows))
-    weighed = lookup_each(rows, POSITIONS, terms, "term", repetitive=["p"], keys_from=rows)
+    weighed = lookup_each(rows, POSITIONS, terms, repetitive=["p"], degrees=terms.rows)
     ends = ", ".join(f"{a}, {a}_degree, {b}, {b}_degree" for a, b in combinations(POSITIONS, 2))
     pairs = (
         weighed.selectExpr(f"stack(3, {ends}) AS (a, a_degree, b, b_degree)", "copies")
         .where("a != b")
-        .groupBy(
-            F.expr("least(a, b) AS low"),
-            F.expr("greatest(a, b) AS high"),
-        )
+        .groupBy(F.expr("least(a, b) AS low"), F.expr("greatest(a, b) AS high"))
         .agg(
             F.expr("sum(copies) / (3 * max(if(a < b, a_degree, b_degree))) AS up"),
             F.expr("sum(copies) / (3 * max(if(a < b, b_degree, a_degree))) AS down"),
@@ -171,7 +167,7 @@ def term_transitions(triples: DataFrame) -> DataFrame:
 
     repeated = incidence(rows.where("s IN (p, o) OR p = o")).groupBy("term")
     returns = materialize(repeated.agg(F.expr("sum(copies * positions * (positions - 1)) AS n")))
-    stays = terms.rows.join(broadcast_if_small(returns), "term", "left").selectExpr(
+    stays = terms.rows.join(join_side(returns), "term", "left").selectExpr(
         "term AS from_term", "term AS to_term", "(degree + nvl(n, 0)) / (3 * degree) AS probability"
     )
     return stays.union(moves)

@@ -51,8 +51,9 @@ def _settle_each(transition: Transition, sizes: Measured, settings: RankSettings
             settled = _take_step(flow, settings, is_last=number >= settings.max_steps)
             n_running -= settled.count
             if settled.count or not n_running:
-                final = lookup(flow.state, settled, ["graph_no"], "semi")
-                results.append(materialize(final.selectExpr("id", "score", f"{number} AS iterations")))
+                scores = flow.state.selectExpr("graph_no", "id", "score", f"{number} AS iterations")
+                final = lookup(scores, settled, ["graph_no"], "semi", keys_from=scores)
+                results.append(materialize(final.drop("graph_no")))
                 flow.state = lookup(flow.state, settled, ["graph_no"], "anti")
             if not n_running:
                 break

@@ -25,7 +25,8 @@ class Shape(NamedTuple):
 
 def stored_cells(matrix: DataFrame) -> DataFrame:
     """Keep the rows that have both indices and a value."""
-    return matrix.select("i", "j", "val").where("i IS NOT NULL AND j IS NOT NULL AND val IS NOT NULL")
+    complete = matrix.where("i IS NOT NULL AND j IS NOT NULL AND val IS NOT NULL")
+    return complete.select("i", "j", "val")
 
 
 def merge_cells(matrix: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def merge_bipartite(upper: DataFrame, lower: DataFrame, offset: int | None = Non
 
 
 def _merge_by_sign(matrix: DataFrame) -> DataFrame:
-    """Shrink a cell's rows to at most four, whose products still give the same infinities and NaN."""
+    """Shrink a cell's rows to at most four, whose products give the same infinities and NaN."""
     by_sign = stored_cells(matrix).groupBy("i", "j", F.expr("signum(val) AS sign"))
     return by_sign.agg(F.expr("sum(val) AS val")).drop("sign")
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from kgrank.functions.numeric import double
 from kgrank.operators.graph import Graph
 from kgrank.plans.checkpoints import Measured
 
@@ -59,7 +60,7 @@ DEFAULT_SETTINGS = RankSettings()
 
 @dataclass(frozen=True)
 class Ranking:
-    """The final ``state`` of a graph's terms, with their ``score``, and the steps that led there."""
+    """The final ``state`` of a graph's terms, with their ``score``, and the steps taken."""
 
     graph: Graph
     state: Measured
@@ -79,7 +80,8 @@ class Ranking:
         """Return every term with its ``score`` and, on request, its share of all scores."""
         columns = ["id", "score"]
         if normalized:
-            columns.append(f"score / {self.trace[-1].total if self.trace else 1.0!r}D AS normalized")
+            total = self.trace[-1].total if self.trace else 1.0
+            columns.append(f"score / {double(total)} AS normalized")
         return self.graph.label_terms(self.state.project(*columns))
 
     def triples(self) -> DataFrame:

@@ -16,6 +16,8 @@ from kgrank.plans.ordering import top_per_group
 # Summing many equal doubles can give a mean just below all of them, hence the lower limit.
 MEAN_SCORE = "greatest(avg(score), min(score))"
 
+_MAX_SHORTLISTS = 1024
+
 
 def usable_scores(term_scores: DataFrame) -> DataFrame:
     """Reduce stored cells to one finite ``score`` per ``(run_no, term_id)``; repeats add up."""
@@ -31,7 +33,8 @@ def score_matrix(term_scores: DataFrame) -> DataFrame:
 
 def named_scores(term_scores: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Return ``(run_no, term, score)``, dropping ids that the dictionary lacks."""
-    named = lookup(usable_scores(term_scores), measure(dictionary), ["term_id"], keys_from=term_scores)
+    scores = usable_scores(term_scores)
+    named = lookup(scores, measure(dictionary), ["term_id"], keys_from=term_scores)
     return named.select("run_no", "term", "score")
 
 
@@ -67,8 +70,8 @@ def best_first(*tie_breakers: str) -> list[Column | str]:
 
 
 def top(scores: DataFrame, tie_breakers: Sequence[str], k: int = TOP_K) -> DataFrame:
-    """Return the ``k`` best rows in order. Each task keeps only its own best ``k`` on the way."""
-    keyed = scores.selectExpr("*", f"{tie_key('score')} AS _key")
+    """Return the ``k`` best rows in order, merged from a bounded number of shortlists."""
+    keyed = scores.selectExpr("*", f"{tie_key('score')} AS _key").coalesce(_MAX_SHORTLISTS)
     return keyed.orderBy(F.desc("_key"), *tie_breakers).limit(k).drop("_key")
 
 

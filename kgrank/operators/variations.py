@@ -16,7 +16,7 @@ from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings, restart_sco
 from kgrank.operators.triples import count_copies
 from kgrank.operators.walk import Walk, run_walks
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.joins import broadcast_if_small, lookup
+from kgrank.plans.joins import join_side, lookup
 from kgrank.plans.ordering import number_rows
 
 TOPICS_PER_RUN = 16
@@ -31,7 +31,7 @@ def sweep_damping(
         for k, damping in enumerate(dampings)
     }
     state, traces = run_walks(graph.transition(), walks)
-    rows = [f"{double(w.settings.damping)}, {name}, {len(traces[name])}" for name, w in walks.items()]
+    rows = [f"{double(d)}, {name}, {len(traces[name])}" for d, name in zip(dampings, walks)]
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (damping, score, iterations)"
     labelled = graph.label_terms(state.project("id", *walks))
     return labelled.selectExpr("term", stacked).select("damping", "term", "score", "iterations")
@@ -90,13 +90,14 @@ def rank_topics(
     """
     listed = materialize(topic_terms.where(f"weight > 0 AND {is_finite('weight')}"))
     wanted = listed.with_rows(listed.rows.select("term").distinct())
-    known = materialize(graph.terms.rows.join(broadcast_if_small(wanted), "term", "semi"))
+    known = materialize(graph.terms.rows.join(join_side(wanted), "term", "semi"))
     weights = lookup(listed.rows, known, ["term"])
     topics = number_rows(weights.groupBy("topic").agg(F.expr("sum(weight) AS total")), "topic_no")
-    seeds = lookup(weights, topics, ["topic"]).selectExpr("topic_no", "id", "weight / total AS share")
     if not topics.count:
         return weights.selectExpr("topic", "term", "weight AS score")
 
+    numbered = lookup(weights, topics, ["topic"])
+    seeds = numbered.selectExpr("topic_no", "id", "weight / total AS share")
     runs = [
         _rank_seeds(graph, seeds, range(first, min(first + topics_per_run, topics.count)), settings)
         for first in range(0, topics.count, topics_per_run)
@@ -109,7 +110,7 @@ def _rank_seeds(
     graph: TripleGraph, seeds: DataFrame, numbers: range, settings: RankSettings
 ) -> DataFrame:
     shares = [F.expr(f"sum(if(topic_no = {n}, share, 0)) AS share{n}") for n in numbers]
-    restarts = broadcast_if_small(materialize(seeds.groupBy("id").agg(*shares)))
+    restarts = join_side(materialize(seeds.groupBy("id").agg(*shares)))
     starts = {f"topic{n}": f"coalesce(share{n}, 0)" for n in numbers}
     chance = double(1 - settings.damping)
     walks = {name: Walk(start, f"{chance} * {start}", settings) for name, start in starts.items()}

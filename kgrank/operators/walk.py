@@ -30,7 +30,7 @@ Traces = dict[str, list[Step]]
 
 @dataclass(frozen=True)
 class Walk:
-    """One walk. ``start`` and ``restart`` are SQL over the nodes; ``weight`` names a link column."""
+    """One walk. ``start`` and ``restart`` are SQL over the nodes; ``weight`` is a link column."""
 
     start: str
     restart: str

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -28,12 +27,11 @@ class Measured:
     def project(self, *expressions: str) -> Measured:
         """Rename, drop or compute columns, carrying the size over as an upper bound.
 
-        The expressions must keep the number of rows, and must not repeat or lengthen text.
+        The expressions must keep the number of rows, and must not add or lengthen text or arrays.
         """
         rows = self.rows.selectExpr(*expressions)
-        text_bytes = self.size_bytes - _fixed_bytes(self.rows, self.count)
-        keeps_text = bool(_text_columns(rows)) or _is_nested(rows)
-        size = _fixed_bytes(rows, self.count) + (text_bytes if keeps_text else 0)
+        variable_bytes = self.size_bytes - _fixed_bytes(self.rows, self.count)
+        size = _fixed_bytes(rows, self.count) + (variable_bytes if _lengths(rows) else 0)
         return Measured(rows, self.count, size, self.metrics)
 
     def with_rows(self, rows: DataFrame) -> Measured:
@@ -69,7 +67,7 @@ def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Ch
 
 
 def stage(rows: DataFrame, **metrics: str) -> Checkpoint:
-    """Do the same through a Parquet table, from which single columns can be read cheaply.
+    """Materialize rows as a Parquet table, from which single columns can be read cheaply.
 
     Spark also learns its true size. A checkpoint only inherits an estimate, and in a loop that
     joins a table with itself that number soon has too many digits to multiply.
@@ -87,27 +85,38 @@ def measure(rows: DataFrame, **metrics: str) -> Measured:
     return Measured(rows, *_measurements(rows, values))
 
 
+def bounded(rows: DataFrame, max_count: int) -> Measured:
+    """Size a table of numbers without reading it, from a known limit on its rows."""
+    if _lengths(rows):
+        raise TypeError("Only columns of a fixed width can be sized by their number of rows")
+    return Measured(rows, max_count, _fixed_bytes(rows, max_count), {})
+
+
 def _aggregates(rows: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in _text_columns(rows)]
-    named = {"_count": "count(*)", "_text": f"sum({' + '.join(['0L', *lengths])})", **metrics}
+    length = " + ".join(["0D", *_lengths(rows)])
+    named = {"_count": "count(*)", "_bytes": f"coalesce(sum({length}), 0)", **metrics}
     return [F.expr(f"{expression} AS `{name}`") for name, expression in named.items()]
 
 
 def _measurements(rows: DataFrame, values: Mapping[str, Any]) -> tuple[int, float, dict[str, Any]]:
     metrics = dict(values)
-    count, text_bytes = metrics.pop("_count"), metrics.pop("_text") or 0
-    size = math.inf if _is_nested(rows) else _fixed_bytes(rows, count) + text_bytes
-    return count, size, metrics
+    count, variable_bytes = metrics.pop("_count"), metrics.pop("_bytes")
+    return count, _fixed_bytes(rows, count) + variable_bytes, metrics
 
 
 def _fixed_bytes(rows: DataFrame, count: int) -> int:
     return count * _FIELD_BYTES * (len(rows.columns) + 1)
 
 
-def _text_columns(rows: DataFrame) -> list[str]:
-    return [f.name for f in rows.schema if isinstance(f.dataType, (T.StringType, T.BinaryType))]
-
-
-def _is_nested(rows: DataFrame) -> bool:
-    """Nested values are not measured, so tables that hold them count as unbounded."""
-    return any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in rows.schema)
+def _lengths(rows: DataFrame) -> list[str]:
+    """Give SQL for the bytes of each column of varying width. Deeper nesting counts as endless."""
+    lengths = []
+    for column in rows.schema:
+        kind = column.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            lengths.append(f"coalesce(octet_length(`{column.name}`), 0)")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            lengths.append(f"coalesce({_FIELD_BYTES}D * (array_size(`{column.name}`) + 2), 0)")
+        elif not isinstance(kind, T.AtomicType):
+            lengths.append("double('inf')")
+    return lengths

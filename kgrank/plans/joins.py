@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.plans.checkpoints import Measured, materialize
+from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.session import BROADCAST_LIMIT, shuffle_partitions
 
 _PIECES_PER_TASK = 4
@@ -26,9 +26,17 @@ def fits_broadcast(table: Measured) -> bool:
     return not is_disabled and table.size_bytes <= BROADCAST_LIMIT.get(spark)
 
 
-def broadcast_if_small(table: Measured) -> DataFrame:
-    """Prepare one side of a one-to-one join, which has no hot keys to care for."""
-    return F.broadcast(table.rows) if fits_broadcast(table) else table.rows
+def join_side(table: Measured) -> DataFrame:
+    """Hint the cheapest join that the size of a table with unique keys allows.
+
+    That is a broadcast if all of it fits in memory, and a hash join if each partition does.
+    """
+    spark = table.rows.sparkSession
+    if fits_broadcast(table):
+        return F.broadcast(table.rows)
+    if table.size_bytes <= BROADCAST_LIMIT.get(spark) * shuffle_partitions(spark):
+        return table.rows.hint("shuffle_hash")
+    return table.rows
 
 
 def lookup(
@@ -36,48 +44,60 @@ def lookup(
     table: Measured,
     on: Sequence[str],
     how: str = "inner",
+    *,
     keys_from: DataFrame | None = None,
+    degrees: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table that holds each key at most once.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. If the table is too large to broadcast,
-    hot keys are found in a sample of ``keys_from``: a stored table or checkpoint whose keys are
-    distributed like those of ``rows``. Without one, ``rows`` are checkpointed for the purpose. The
-    sample only steers the partitioning, never the result.
+    If the table is too large to broadcast, the hot keys have to be found first. They only steer
+    the partitioning, never the result. By default ``rows`` are staged and sampled for the purpose.
+
+    Args:
+        how: One of ``inner``, ``left``, ``semi`` and ``anti``.
+        keys_from: A stored table to sample instead, whose keys are spread like those of ``rows``.
+        degrees: Two columns, a key and about how many rows have it, which make sampling needless.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), list(on), how)
-    if keys_from is None:
-        rows = keys_from = materialize(rows).rows
-    return _join_in_pieces(rows, table.rows, on, _hot_keys_in_sample(keys_from, on), how)
+    if degrees is None and keys_from is None:
+        # A staged row has a fixed position, which tells it from its copies when it is salted.
+        keys_from = stage(rows).rows
+        rows = keys_from.selectExpr("*", "monotonically_increasing_id() AS _position")
+    hot = _hot_in_sample(keys_from, [on]) if degrees is None else _hot_by_degree(degrees)
+    return _look_up_in_pieces(rows, table, on, how, hot).drop("_position")
 
 
 def lookup_each(
     rows: DataFrame,
     columns: Sequence[str],
     table: Measured,
-    key: str,
     how: str = "inner",
+    *,
     repetitive: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
+    degrees: DataFrame | None = None,
 ) -> DataFrame:
-    """Look several columns up in one table; its column ``v`` arrives as ``<column>_v``.
+    """Look several columns of stored rows up in a table whose first column is its key.
 
-    ``repetitive`` names columns with few distinct values, such as predicates. The part of a large
-    table that they use is measured on its own, and usually spares them a shuffle.
+    The table's column ``v`` arrives as ``<column>_v``. ``repetitive`` names columns with few
+    distinct values, such as predicates: the part of a large table that they use is measured on its
+    own, which usually spares them a shuffle.
     """
-    values = [name for name in table.rows.columns if name != key]
-    is_large = not fits_broadcast(table)
-    if is_large and keys_from is None:
-        rows = keys_from = materialize(rows).rows
-    for column in columns:
+    key, *values = table.rows.columns
+    hot = None
+    if not fits_broadcast(table):
+        keys = [[column] for column in columns]
+        hot = _hot_in_sample(rows, keys) if degrees is None else _hot_by_degree(degrees, len(keys))
+
+    joined = rows
+    for column in sorted(columns, key=lambda name: name in repetitive):
         part = table
-        if is_large and column in repetitive:
-            used = keys_from.selectExpr(f"{column} AS {key}").distinct()
-            part = materialize(table.rows.join(used, key, "semi"))
+        if hot is not None and column in repetitive:
+            used = rows.selectExpr(f"{column} AS {key}").distinct()
+            part = materialize(table.rows.join(join_side(materialize(used)), key, "semi"))
         renamed = part.project(f"{key} AS {column}", *(f"{v} AS {column}_{v}" for v in values))
-        rows = lookup(rows, renamed, [column], how, keys_from)
-    return rows
+        joined = _look_up_in_pieces(joined, renamed, [column], how, hot)
+    return joined
 
 
 def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFrame:
@@ -101,45 +121,55 @@ def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFr
         .selectExpr("*", "least(pieces, ceil(sqrt(pieces * (l + 1) / (r + 1)))) AS across")
         .selectExpr("_key", "int(across) AS _left", "int(ceil(pieces / across)) AS _right")
     )
-    return _join_in_pieces(left, right.rows, on, hot, "inner")
+    partners = _cut(right.rows, on, hot, "_right", "_left")
+    joined = _cut(left, on, hot, "_left", "_right").join(partners, [*on, "_left", "_right"])
+    return joined.drop("_left", "_right")
 
 
-def _hot_keys_in_sample(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    pieces = _pieces(rows.sparkSession)
-    total = max(1, rows.count())
-    fraction = min(1.0, pieces * _SAMPLED_ROWS_PER_PIECE / total)
-    piece_rows = max(1.0, total * fraction / pieces)
-    sample = rows.sample(fraction=fraction, seed=0).selectExpr(f"{_hash(on)} AS _key")
-    hot = sample.groupBy("_key").count().where(f"count > {piece_rows}")
-    # Both sides of the join must see the very same sample, also when a task is retried.
-    return materialize(
-        hot.selectExpr("_key", f"int(ceil(count / {piece_rows})) AS _left", "1 AS _right")
-    ).rows
+def _look_up_in_pieces(
+    rows: DataFrame, table: Measured, on: Sequence[str], how: str, hot: Measured | None
+) -> DataFrame:
+    if hot is None or not hot.count or fits_broadcast(table):
+        return rows.join(join_side(table), list(on), how)
+    copied = join_side(table.with_rows(_cut(table.rows, on, hot.rows, "_right", "_left")))
+    pieces = _cut(rows, on, hot.rows, "_left", "_right")
+    return pieces.join(copied, [*on, "_left"], how).drop("_left", "_right")
 
 
-def _join_in_pieces(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot: DataFrame, how: str
-) -> DataFrame:
-    """Join with each hot key cut into ``_left`` by ``_right`` pieces.
+def _cut(side: DataFrame, on: Sequence[str], hot: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one of its key's ``own`` pieces, and copy it to all the ``other`` ones.
 
     A hot key holds more than one piece's share of the load, so there are fewer hot keys than
     pieces: their list is bounded by the number of partitions, whatever the size of the data.
     """
-    hot = F.broadcast(hot)
-
-    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        marked = side.selectExpr("*", f"{_hash(on)} AS _key").join(hot, "_key", "left")
-        # The partition parts equal rows. Unlike a random salt, it is the same in a retried task.
-        salt = f"bigint(hash({', '.join(side.columns)})) + spark_partition_id()"
-        return marked.selectExpr(
-            *side.columns,
-            f"if({own} > 1, int(pmod({salt}, {own})), 0) AS {own}_piece",
-            f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}_piece",
-        )
-
-    pieces = ["_left_piece", "_right_piece"]
-    joined = cut(left, "_left", "_right").join(cut(right, "_right", "_left"), [*on, *pieces], how)
-    return joined.drop(*pieces)
+    marked = side.selectExpr("*", f"{_hash(on)} AS _key").join(F.broadcast(hot), "_key", "left")
+    # The partition parts equal rows. Unlike a random salt, it is the same in a retried task.
+    salt = f"bigint(hash({', '.join(side.columns)})) + spark_partition_id()"
+    return marked.selectExpr(
+        *side.columns,
+        f"if({own} > 1, int(pmod({salt}, {own})), 0) AS {own}",
+        f"explode(if({other} > 1, sequence(0, {other} - 1), array(0))) AS _copy",
+    ).withColumnRenamed("_copy", other)
+
+
+def _hot_in_sample(rows: DataFrame, keys: Sequence[Sequence[str]]) -> Measured:
+    pieces, total = _pieces(rows.sparkSession), max(1, rows.count())
+    fraction = min(1.0, pieces * _SAMPLED_ROWS_PER_PIECE / total)
+    hashes = f"explode(array({', '.join(map(_hash, keys))})) AS _key"
+    counts = rows.sample(fraction=fraction, seed=0).selectExpr(hashes).groupBy("_key").count()
+    return _hot_keys(counts, total * fraction / pieces)
+
+
+def _hot_by_degree(degrees: DataFrame, n_joins: int = 1) -> Measured:
+    counts = degrees.toDF("key", "count").selectExpr(f"{_hash(['key'])} AS _key", "count")
+    total = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
+    return _hot_keys(counts, total / n_joins / _pieces(degrees.sparkSession))
+
+
+def _hot_keys(counts: DataFrame, rows_per_piece: float) -> Measured:
+    """Checkpoint the list, since both sides of a join must see the same, also after a retry."""
+    pieces = f"int(ceil(count / {max(1.0, rows_per_piece)})) AS _left"
+    return materialize(counts.selectExpr("_key", pieces, "1 AS _right").where("_left > 1"))
 
 
 def _pieces(spark: SparkSession) -> int:

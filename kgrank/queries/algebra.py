@@ -26,7 +26,8 @@ def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_SQL = f"""
 WITH {_OPERANDS}
-SELECT l.i, r.j, sum(l.val * r.val) AS val FROM merged_a l JOIN merged_b r ON l.j = r.i GROUP BY ALL"""
+SELECT l.i, r.j, sum(l.val * r.val) AS val
+FROM merged_a l JOIN merged_b r ON l.j = r.i GROUP BY ALL"""
 
 
 def matrix_vector_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
     return _add_in_common_shape(spark, data_dir, common_only=False)
 
 
-SUM_SQL = f"WITH {_OPERANDS} SELECT i, j, sum(val) AS val FROM (FROM a UNION ALL FROM b) GROUP BY ALL"
+SUM_SQL = f"""
+WITH {_OPERANDS} SELECT i, j, sum(val) AS val FROM (FROM a UNION ALL FROM b) GROUP BY ALL"""
 
 
 def matrix_add_common(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,18 @@ FROM (SELECT *, unnest(range((SELECT max(len(vals)) FROM dense_rows))) AS j FROM
 GROUP BY j"""
 
 
+def dense_transpose_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transpose the dense matrix into bounded blocks, for heights that no single array can hold."""
+    rows = read_table(spark, data_dir, "dense_rows")
+    return dense.transpose_in_blocks(rows, dense.infer_shape(rows).n_cols)
+
+
+DENSE_BLOCKS_SQL = """
+SELECT j, i >> 12 AS block, list(coalesce(vals[j + 1], 0) ORDER BY i) AS vals
+FROM (SELECT *, unnest(range((SELECT max(len(vals)) FROM dense_rows))) AS j FROM dense_rows)
+GROUP BY j, block"""
+
+
 def dense_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the dense matrix into cells, for use with the sparse operators."""
     return dense.to_cells(read_table(spark, data_dir, "dense_rows"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.analysis.audit import faulty_ids
+from kgrank.jobs.check import validate_dump
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import all_runs, dump_folder, export_folder
 from kgrank.session import scratch_folder
 from kgrank.sources import exports, ntriples
-from kgrank.sources.quarantine import set_aside
 from kgrank.sources.scores import write_sorted_runs
 from kgrank.sources.tables import read_table
 
@@ -28,8 +28,7 @@ CANONICAL_TRIPLES_SQL = f"WITH {sql.DUMP} SELECT * FROM dump"
 def validate_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each dump file's good and bad lines, and set the bad ones aside."""
     lines = read_table(spark, data_dir, "nt_lines")
-    set_aside(ntriples.malformed_lines(lines), scratch_folder(spark, "quarantine"))
-    return ntriples.validate_lines(lines)
+    return validate_dump(lines, scratch_folder(spark, "validation"))
 
 
 LINE_COUNTS_SQL = f"""

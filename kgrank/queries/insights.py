@@ -73,6 +73,21 @@ SELECT p, count(*) AS n_triples, sum(score) AS total_score, max(score) AS max_sc
 FROM walk_facts GROUP BY p"""
 
 
+def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every term's score by the three predicates through which most of it arrives."""
+    return attribution.explain_terms(scored_facts(read_table(spark, data_dir, "triples")))
+
+
+SCORE_SOURCES_SQL = f"""
+WITH RECURSIVE {sql.WALK},
+sources AS (
+    SELECT term, p, sum(score) / 3 AS received
+    FROM (SELECT unnest([s, p, o]) AS term, p, score FROM walk_facts) GROUP BY ALL)
+SELECT term, row_number() OVER best_first::INT AS place, p, received FROM sources
+WINDOW best_first AS (PARTITION BY term ORDER BY {sql.rounded("received")} DESC, p)
+QUALIFY place <= 3"""
+
+
 def dataset_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit the merged graph's importance to the datasets that supplied its facts."""
     supply = _supply(spark, data_dir)

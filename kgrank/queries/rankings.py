@@ -9,13 +9,15 @@ from kgrank.operators.components import alias_groups, merge_aliases
 from kgrank.operators.fixed_point import rank_to_limit
 from kgrank.operators.graph import build_graph
 from kgrank.operators.grouped_walk import rank_each
-from kgrank.operators.pagerank import rank_by_pagerank
+from kgrank.operators.matrix_graph import import_graph
+from kgrank.operators.pagerank import rank_by_pagerank, rank_nodes
 from kgrank.operators.ranking import trace_table
 from kgrank.operators.scores import above_mean
 from kgrank.plans.checkpoints import measure
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import feed_decisions, scored_facts
 from kgrank.session import scratch_folder
+from kgrank.sources.exports import parse_export
 from kgrank.sources.tables import VOCABULARY, read_table
 
 
@@ -74,11 +76,25 @@ def pagerank_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGERANK_TRIPLES_SQL = f"""
 WITH RECURSIVE {sql.GRAPH}, {sql.PAGERANK},
-spread AS (SELECT fact, sum(share * score) AS score FROM slots JOIN pagerank USING (node) GROUP BY 1)
+spread AS (
+    SELECT fact, sum(share * score) AS score FROM slots JOIN pagerank USING (node) GROUP BY 1)
 SELECT s, p, o, pagerank.score AS node_score, spread.score
 FROM facts JOIN spread USING (fact) JOIN pagerank ON node = -fact"""
 
 
+def pagerank_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every triple and term of the text export as a node of the merged matrix."""
+    text = parse_export(read_table(spark, data_dir, "export_lines"))
+    nodes, _ = rank_nodes(import_graph(text.w, text.f, text.terms, text.triples))
+    return nodes.drop("degree")
+
+
+NODE_SCORES_SQL = f"""
+WITH RECURSIVE {sql.RANKED_EXPORT}
+SELECT if(node < 0, 'triple', 'term') AS kind, if(node < 0, -1 - node, node) AS id, score
+FROM pagerank"""
+
+
 def power_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the damped iteration on the weighted links of ``matrix_a``."""
     return walk.power_iteration(read_table(spark, data_dir, "matrix_a"))
@@ -93,7 +109,8 @@ _MATRIX_WALK = sql.iteration(
 
 LINK_MATRIX_SCORES_SQL = f"""
 WITH RECURSIVE kept AS (
-    SELECT i, j, sum(val) AS val FROM matrix_a WHERE i IS NOT NULL AND j IS NOT NULL AND isfinite(val)
+    SELECT i, j, sum(val) AS val FROM matrix_a
+    WHERE i IS NOT NULL AND j IS NOT NULL AND isfinite(val)
     GROUP BY ALL HAVING sum(val) > 0), {_MATRIX_WALK}
 SELECT node AS i, score, k AS iterations FROM walk"""
 
@@ -107,7 +124,7 @@ def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the graph under four damping factors, to see how much the choice matters."""
     graph = build_graph(read_table(spark, data_dir, "triples"))
     scores = variations.sweep_damping(graph, [0.5, 0.7, 0.85, 0.95])
-    return scores.selectExpr("int(rint(damping * 100)) AS damping_pct", "term", "score", "iterations")
+    return scores.selectExpr("int(rint(damping * 100)) AS damping_pct", "* EXCEPT (damping)")
 
 
 SCORES_PER_DAMPING_SQL = f"""

@@ -191,8 +191,22 @@ WALK = f"{GRAPH}, {walk()}"
 PAGERANK = iteration(
     "pagerank",
     """SELECT g, node, t / (n * (t + n)), 0.15 / n, 0.85::DOUBLE
-       FROM (SELECT g, node FROM terms UNION ALL SELECT g, -fact FROM facts) JOIN sizes USING (g)""",
+       FROM (SELECT g, node FROM terms UNION ALL SELECT g, -fact FROM facts)
+       JOIN sizes USING (g)""",
     "SELECT node, -fact, share FROM slots UNION ALL SELECT -fact, node, 1 / 3 FROM slots",
 )
 
+_EXPORT_PAGERANK = iteration(
+    "pagerank",
+    """SELECT 0, node, (SELECT t / (n * (t + n)) FROM sizes), (SELECT 0.15 / n FROM sizes),
+              0.85::DOUBLE
+       FROM (SELECT DISTINCT unnest([src, dst]) AS node FROM hops)""",
+    "SELECT * FROM hops",
+)
+
+RANKED_EXPORT = f"""{EXPORT},
+sizes AS (SELECT (SELECT max(i) + 1 FROM w)::DOUBLE AS t, (SELECT max(i) + 1 FROM f)::DOUBLE AS n),
+hops (src, dst, val) AS (SELECT -1 - i, j, val FROM w UNION ALL SELECT i, -1 - j, val FROM f),
+{_EXPORT_PAGERANK}"""
+
 IS_SALIENT = "score > (SELECT favg(score) FROM walk_facts) * (1 + 1e-12)"

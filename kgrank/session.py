@@ -14,6 +14,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -30,8 +31,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A table is broadcast only if it has been measured and is no larger than this.
-BROADCAST_LIMIT = Setting("spark.kgrank.broadcastLimitBytes", 32 * 2**20)
+# A join holds a table, or one partition of it, in memory only if it measures no more than this.
+BROADCAST_LIMIT = Setting("spark.kgrank.broadcastLimitBytes", 64 * 2**20)
 # Terms of a higher degree are hubs, whose scores are broadcast in every step of a ranking ...
 MIN_HUB_DEGREE = Setting("spark.kgrank.minHubDegree", 256)
 # ... but never more than this many; the degree is raised until they are so few.

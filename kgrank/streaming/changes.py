@@ -92,7 +92,8 @@ class LiveRanking:
         """Return the current ``(term, score)``. Before any batch, the initial graph is ranked."""
         if self._lists.latest() is None:
             self._publish(0)
-        return self._spark.read.schema("term string, score double").parquet(self._lists.current_path())
+        reader = self._spark.read.schema("term string, score double")
+        return reader.parquet(self._lists.current_path())
 
     def _publish(self, version: int) -> None:
         if not exists(self._spark, self._lists.path(version)):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.triples import degrees
 from kgrank.plans.checkpoints import materialize
-from kgrank.plans.joins import broadcast_if_small
+from kgrank.plans.joins import join_side
 from kgrank.plans.ordering import number_rows
 from kgrank.sources.ntriples import malformed_lines, parse_lines
 from kgrank.streaming.feeds import consume
@@ -56,7 +56,7 @@ class TermDegrees:
         seen = materialize(terms)
         stored = self.table.read_unmerged().select("term", "term_id")
         next_id = stored.selectExpr("coalesce(max(term_id) + 1, 0)").first()[0]
-        known = materialize(broadcast_if_small(seen).join(stored, "term").distinct()).rows
+        known = materialize(join_side(seen).join(stored, "term").distinct()).rows
         new = number_rows(seen.rows.join(known, "term", "anti"), "term_id", next_id)
         return known.unionByName(new.rows)
 

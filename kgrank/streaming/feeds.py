@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from kgrank.session import shuffle_partitions
 from kgrank.sources.files import count_matches, require_absent
 from kgrank.sources.ntriples import scan_dump
 from kgrank.sources.tables import SCHEMAS
@@ -21,7 +20,9 @@ def stream_dump(
     return scan_dump(_reader(spark, files_per_batch), folder, in_parts)
 
 
-def stream_changes(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_changes(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read Parquet files of changes as they arrive in a folder."""
     return _reader(spark, files_per_batch).schema(SCHEMAS["triple_changes"]).parquet(folder)
 
@@ -29,17 +30,15 @@ def stream_changes(spark: SparkSession, folder: str, files_per_batch: int | None
 def replay_dump(spark: SparkSession, folder: str, batches: int) -> DataFrame:
     """Stream a restored dump in about the given number of batches, to backfill a job."""
     n_files = count_matches(spark, f"{folder}/file_name=*/part-*")
-    return stream_dump(spark, folder, max(1, math.ceil(n_files / batches)), in_parts=n_files > 0)
+    return stream_dump(spark, folder, _share(n_files, batches), in_parts=n_files > 0)
 
 
 def replay_changes(changes: DataFrame, folder: str, batches: int) -> DataFrame:
     """Stream an archived feed in about the given number of batches, by way of a new folder."""
     spark = changes.sparkSession
     require_absent(spark, folder)
-    files_per_batch = min(shuffle_partitions(spark), max(1, len(changes.inputFiles())))
-    periods = changes.repartitionByRange(batches * files_per_batch, "published_at", "change_id")
-    periods.write.parquet(folder)
-    return stream_changes(spark, folder, files_per_batch)
+    changes.write.option("maxRecordsPerFile", _share(changes.count(), batches)).parquet(folder)
+    return stream_changes(spark, folder, _share(count_matches(spark, f"{folder}/part-*"), batches))
 
 
 def consume(
@@ -56,8 +55,12 @@ def consume(
     without one it ends when it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{folder}/progress")
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
+
+
+def _share(total: int, batches: int) -> int:
+    return max(1, math.ceil(total / batches))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

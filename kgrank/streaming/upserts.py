@@ -64,7 +64,8 @@ class UpsertTable:
         return self.spark.read.schema(self.schema).parquet(*map(self._path, spans))
 
     def _spans(self) -> list[range]:
-        matches = (re.fullmatch(r"batches-(\d+)-(\d+)", n) for n in list_names(self.spark, self.folder))
+        names = list_names(self.spark, self.folder)
+        matches = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names)
         return [range(int(match[1]), int(match[2]) + 1) for match in matches if match]
 
     def _live_spans(self) -> list[range]:

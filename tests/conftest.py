@@ -28,7 +28,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

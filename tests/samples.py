@@ -122,7 +122,7 @@ ODD_TABLES = {
     "triples": _TRIPLES,
     "nt_lines": [(f"{n % 3:03d} é.nt", n // 3 + 1, line) for n, line in enumerate(_LINES)],
     "triple_changes": _CHANGES,
-    "export_lines": [(part, line) for part, text in _EXPORT.items() for line in ["", *text.split()]],
+    "export_lines": [(part, line) for part in _EXPORT for line in ["", *_EXPORT[part].split()]],
     "term_dictionary": [(1, "<a>"), (2, "<b>"), (5, "<c>"), (7, '"line\nfeed"'), (40, "<gone>")],
     "term_scores": [
         *[(1, 0, 0.1), (2, 0, 0.1), (5, 0, 0.1), (99, 0, 7.0)],

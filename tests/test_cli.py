@@ -32,7 +32,9 @@ def inputs(table, tmp_path):
 
 def test_prepare_rank_merge_and_rank_again(run, inputs, capsys):
     base = inputs / "base"
+    assert "friends.nt" in run("validate", inputs / "dump", inputs / "validation")
     run("prepare", inputs / "dump", base)
+    assert run("audit", base / "graph/v00000000/export", inputs / "audit") == "0 faulty ids"
     assert read_report(run("walk", base, "--max-steps", 2))["Iterations"] == "2"
     assert main(["walk", str(base)]) == 1
     assert "will not be overwritten" in capsys.readouterr().err

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kgrank.functions.terms import IS_COMPLETE, POSITIONS
 from kgrank.learning import embeddings, grades, links, types
 from kgrank.operators.graph import build_graph
+from kgrank.plans.checkpoints import measure
 from kgrank.queries import models
 from kgrank.sources.tables import VOCABULARY, read_table
 from tests.comparing import assert_rows, read_report
@@ -68,8 +69,18 @@ def test_types_beat_the_commonest_class_without_seeing_test_classes(triples, tmp
     assert float(read_report(f"{tmp_path}/model")["Test accuracy"]) == pytest.approx(accuracy)
 
     hidden = F.expr(f"if(p = '{TYPE}' AND crc32(binary(s)) % 5 = 0, '<hidden>', o)")
-    blind = types.predict_missing_types(triples.withColumn("o", hidden), f"{tmp_path}/b", VOCABULARY)
-    assert_rows(blind, predicted)
+    blind = triples.withColumn("o", hidden)
+    assert_rows(types.predict_missing_types(blind, f"{tmp_path}/other", VOCABULARY), predicted)
+
+
+def test_classes_may_span_several_blocks(table, either_size):
+    facts = table([(f"<s{c}-{n}>", f"<p{c}>", '"x"') for c in range(7) for n in range(c + 2)])
+    members = [(f"<s{c}-{n}>", f"<C{c}>") for c in range(7) for n in range(1, c + 2)]
+    features = types.subject_features(facts)
+    model = types.train(table(members, "s string, class_term string"), features, width=3)
+    expected = [*((f"<s{c}-0>", f"<C{c}>") for c in range(7)), ("<featureless>", "<C6>")]
+    subjects = measure(table([row[:1] for row in expected], "s string"))
+    assert_rows(model.predict(subjects, features), expected)
 
 
 def test_every_odd_subject_without_a_known_class_gets_one(spark, odd_tables, as_if_huge):

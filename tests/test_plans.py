@@ -64,7 +64,9 @@ def test_only_measured_small_tables_are_broadcast(spark):
         long_text = measure(spark.range(2).selectExpr("id", "repeat('x', 600) AS text"))
         assert not fits_broadcast(long_text)
         assert fits_broadcast(long_text.project("id"))
-        assert not fits_broadcast(measure(spark.range(1).selectExpr("array(id)")))
+        assert fits_broadcast(measure(spark.range(1).selectExpr("array(id)")))
+        assert not fits_broadcast(measure(spark.range(1).selectExpr("array_repeat(id, 200)")))
+        assert not fits_broadcast(measure(spark.range(1).selectExpr("array(array(id))")))
 
 
 def test_row_numbers_have_no_gaps(skewed):

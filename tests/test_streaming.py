@@ -109,7 +109,8 @@ def test_older_change_never_undoes_a_newer(spark, table, inbox, folder, deliver,
 
 def test_late_changes_update_their_hour_once(spark, inbox, folder, deliver, crash_and_restart):
     job, changes = HourlyActivity(spark, folder), stream_changes(spark, str(inbox))
-    first, late = (1, "add", *FRIENDS[0], at(0), at(1)), (3, "delete", *FRIENDS[0], at(0.9), at(500))
+    first = (1, "add", *FRIENDS[0], at(0), at(1))
+    late = (3, "delete", *FRIENDS[0], at(0.9), at(500))
     deliver(first, (2, "add", *FRIENDS[0], at(400), at(400)))
     job.start(changes).awaitTermination()
     deliver(first, late)
