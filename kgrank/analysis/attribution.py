@@ -6,31 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double, exceeds
-from kgrank.functions.terms import POSITIONS
+from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
+from kgrank.operators.ranking import Ranking
 from kgrank.operators.scores import best_first, with_mean
-from kgrank.plans.checkpoints import materialize
+from kgrank.plans.checkpoints import bounded, materialize
+from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import top_per_group
 
 
-def by_predicate(scored: DataFrame) -> DataFrame:
+def by_predicate(ranking: Ranking[TripleGraph]) -> DataFrame:
     """Total each predicate's triple scores, and count its triples above the graph's mean."""
-    rows, mean = with_mean(scored.select("p", "score"))
-    return rows.groupBy("p").agg(
+    rows, mean = with_mean(ranking.encoded_triples().selectExpr("p_id AS id", "score"))
+    totals = rows.groupBy("id").agg(
         F.expr("count(*) AS n_triples"),
         F.expr("sum(score) AS total_score"),
         F.expr("max(score) AS max_score"),
         F.expr(f"count_if({exceeds('score', double(mean))}) AS n_salient"),
     )
+    return ranking.graph.label_terms(materialize(totals)).withColumnRenamed("term", "p")
 
 
-def by_dataset(scored: DataFrame, supply: DataFrame) -> DataFrame:
-    """Split each triple's score among the datasets that supplied its copies.
+def by_dataset(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFrame:
+    """Split each score among the datasets that supplied the triple's rows in the ranked table.
 
-    ``supply`` is ``(dataset, s, p, o, copies)``. ``sole_credit`` is what a dataset earns from
-    triples that no other has.
+    ``sole_credit`` is what a dataset earns from triples that no other has.
     """
-    supplied = supply.withColumnRenamed("copies", "supplied").join(scored, list(POSITIONS))
+    supply = ranking.graph.encode(triples).groupBy("dataset", *POSITION_IDS)
+    supply = supply.agg(F.expr("sum(copies) AS supplied"))
+    scored = ranking.encoded_triples().select(*POSITION_IDS, "copies", "score")
+    supplied = lookup(supply, bounded(scored, ranking.graph.n_triples), POSITION_IDS)
     credits = materialize(
         supplied.groupBy("dataset").agg(
             F.expr("sum(supplied) AS n_rows"),

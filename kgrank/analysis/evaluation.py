@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import tie_key
-from kgrank.functions.terms import POSITIONS
-from kgrank.operators.ranking import TOP_K
-from kgrank.operators.scores import top
+from kgrank.functions.terms import POSITION_IDS, POSITIONS
+from kgrank.operators.graph import TripleGraph
+from kgrank.operators.ranking import Ranking
+from kgrank.operators.scores import TOP_K, top
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import join_side, lookup
@@ -46,14 +47,16 @@ def _average_ranks(keys: DataFrame, column: str) -> Measured:
     return materialize(counted.selectExpr(column, f"last - (n - 1) / 2 AS {column}_rank"))
 
 
-def rating_agreement(scored: DataFrame, ratings: DataFrame) -> DataFrame:
+def rating_agreement(ranking: Ranking[TripleGraph], ratings: DataFrame) -> DataFrame:
     """Count, per subject, the differently graded pairs of facts that the scores order alike.
 
     A fact's grade is the mean of its ratings. Returns ``(s, n_agree, n_disagree, n_tied)``.
     """
     graded = ratings.where("grade IS NOT NULL").groupBy(*POSITIONS)
     grades = materialize(graded.agg(F.expr("sum(grade) / count(*) AS grade")))
-    facts = scored.join(join_side(grades), list(POSITIONS))
+    known = ranking.graph.encode_known(grades.rows).select("s", "grade", *POSITION_IDS)
+    scored = ranking.encoded_triples().select(*POSITION_IDS, "score")
+    facts = scored.join(join_side(materialize(known)), list(POSITION_IDS))
     return count_pairs(facts.selectExpr("s", "grade", f"{tie_key('score')} AS score"), "s")
 
 

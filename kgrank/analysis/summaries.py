@@ -1,19 +1,25 @@
-"""Smaller graphs that keep what matters, chosen from scored triples ``(s, p, o, score)``."""
+"""Smaller graphs that keep what matters. Scored triples are ``(s, p, o, score)``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from kgrank.functions.numeric import double, uniform_draw
-from kgrank.functions.terms import POSITIONS
-from kgrank.operators.scores import above_mean, best_first, with_mean
+from kgrank.functions.terms import POSITION_IDS, POSITIONS
+from kgrank.operators.graph import TripleGraph
+from kgrank.operators.ranking import Ranking
+from kgrank.operators.scores import above_mean, best_first
+from kgrank.plans.checkpoints import measure
+from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import running_totals, top_per_group
 
 
-def salient_supply(scored: DataFrame, supply: DataFrame) -> DataFrame:
-    """Keep the distinct ``(s, p, o, dataset)`` rows of ``supply`` that score above the mean."""
-    salient, _ = above_mean(scored)
-    return supply.join(salient, list(POSITIONS), "semi").select(*POSITIONS, "dataset")
+def salient_supply(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFrame:
+    """Keep the ranked table's distinct ``(s, p, o, dataset)`` that score above the mean."""
+    salient, _ = above_mean(ranking.encoded_triples().select(*POSITION_IDS, "score"))
+    rows = ranking.graph.encode(triples)
+    kept = lookup(rows, measure(salient.drop("score")), POSITION_IDS, "semi", keys_from=rows)
+    return kept.select(*POSITIONS, "dataset").distinct()
 
 
 def best_facts_per_subject(scored: DataFrame, k: int = 5) -> DataFrame:
@@ -33,12 +39,13 @@ def covering_facts(scored: DataFrame, share: float = 0.5) -> DataFrame:
     return needed.selectExpr(*POSITIONS, "score", "held / held_total AS covered")
 
 
-def sample_by_score(scored: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Keep each triple with a ``probability`` in proportion to its score, ``fraction`` on average.
+def sample_by_score(
+    scored: DataFrame, mean: float, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """Keep each triple with a ``probability`` that is ``fraction`` times its score over the mean.
 
     The draw is a hash of the triple, so reruns and retried tasks give the same sample.
     """
-    rows, mean = with_mean(scored)
-    probability = f"least(1D, {double(fraction)} * score / {double(mean or 1)}) AS probability"
-    chances = rows.selectExpr(*POSITIONS, probability)
+    probability = f"least(1D, {double(fraction)} * score / {double(mean)}) AS probability"
+    chances = scored.selectExpr(*POSITIONS, probability)
     return chances.where(f"{uniform_draw(*POSITIONS, seed=seed)} < probability")

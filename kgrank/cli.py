@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from kgrank.jobs import check, prepare, rank, update
 from kgrank.jobs.resume import ResumableWalk
 from kgrank.operators.fixed_point import PRECISE
-from kgrank.operators.ranking import DEFAULT_SETTINGS, TOP_K, RankSettings
+from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
+from kgrank.operators.scores import TOP_K
 from kgrank.queries.catalog import all_queries
 from kgrank.session import build_session
 from kgrank.sources.files import publishing

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 POSITIONS = ("s", "p", "o")
+POSITION_IDS = ("s_id", "p_id", "o_id")
 
 IS_COMPLETE = "(s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL)"
 TRIPLE_LABEL = "concat(s, ' ', p, ' ', o)"

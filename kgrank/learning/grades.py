@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import dot, double
-from kgrank.functions.terms import POSITIONS, is_literal
+from kgrank.functions.terms import POSITION_IDS, POSITIONS, is_literal
 from kgrank.operators.graph import build_graph
 from kgrank.operators.triples import with_copies
 from kgrank.plans.checkpoints import Measured, materialize, measure, stage
@@ -90,9 +90,10 @@ def fact_features(triples: DataFrame, other_facts: DataFrame) -> DataFrame:
     """Describe the distinct facts of both tables by the ``FEATURES`` of the first one's graph."""
     stated = with_copies(triples).select(*POSITIONS, "copies")
     graph = build_graph(stated.union(other_facts.selectExpr(*POSITIONS, "0L")), keep_text=True)
-    ids = [f"{position}_id" for position in POSITIONS]
     degrees = graph.terms.project("id", "degree")
-    joined = lookup_each(graph.triples, ids, degrees, repetitive=["p_id"], degrees=degrees.rows)
+    joined = lookup_each(
+        graph.triples, POSITION_IDS, degrees, repetitive=["p_id"], degrees=degrees.rows
+    )
     features = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
     return stage(joined.selectExpr(*POSITIONS, *features)).rows
 

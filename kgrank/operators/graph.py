@@ -7,22 +7,20 @@ occurrences, and a triple passes what it gets evenly to its three positions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.terms import POSITIONS
+from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.propagation import Transition
-from kgrank.operators.term_ids import HASH_BITS, identify
+from kgrank.operators.term_ids import HASH_BITS, TermIds, identify
 from kgrank.operators.triples import degrees, incidence, occurrences, with_copies
 from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.plans.joins import join_side, lookup_each
 
-_IDS = [f"{position}_id" for position in POSITIONS]
-
 
 class Graph(Protocol):
     """What a ranker asks of a graph, whether it is built from triples or loaded as matrices."""
@@ -48,14 +46,18 @@ class Graph(Protocol):
 
 @dataclass(frozen=True)
 class TripleGraph:
-    """A graph held as ``terms (id, term, degree)`` and ``triples (s_id, p_id, o_id, copies)``."""
+    """A graph held as its distinct ``triples (s_id, p_id, o_id, copies)`` and their terms' ids."""
 
-    terms: Measured
+    ids: TermIds
     triples: DataFrame
     n_triples: int
-    by: tuple[str, ...] = ()
     variants: tuple[str, ...] = ()
 
+    @property
+    def terms(self) -> Measured:
+        """The table ``(id, term, degree)``."""
+        return self.ids.terms
+
     @property
     def n_terms(self) -> int:
         """The number of distinct terms."""
@@ -66,9 +68,13 @@ class TripleGraph:
         """The number of positions in all copies of all triples: the sum of the degrees."""
         return self.terms.metrics["n_occurrences"] or 0
 
-    def with_terms(self, terms: DataFrame) -> TripleGraph:
-        """Return the graph with other columns on the same terms, for a ranker to start from."""
-        return replace(self, terms=self.terms.with_rows(terms))
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the three ids to rows of the table that the graph was built from."""
+        return self.ids.encode(with_copies(rows), POSITIONS)
+
+    def encode_known(self, facts: DataFrame) -> DataFrame:
+        """Add the three ids to stored facts from elsewhere, dropping those with an unknown term."""
+        return lookup_each(facts, POSITIONS, self.terms.project("term", "id"), repetitive=["p"])
 
     def transition(self) -> Transition:
         """Link the terms of each triple."""
@@ -76,27 +82,25 @@ class TripleGraph:
 
     def inflow(self) -> DataFrame:
         """Credit each term with a third for every position that it fills in a distinct triple."""
-        positions = self.triples.selectExpr(f"explode(array({', '.join(_IDS)})) AS id")
+        positions = self.triples.selectExpr(f"explode(array({', '.join(POSITION_IDS)})) AS id")
         return positions.groupBy("id").agg(F.expr("count(*) / 3 AS inflow"))
 
     def spread(self, state: Measured, **values: str) -> DataFrame:
         """Give each triple its copies times the per-occurrence shares of its three terms."""
         shares = state.project("id", *(f"({v}) / degree AS {n}" for n, v in values.items()))
         known = state.rows.select("id", "degree")
-        joined = lookup_each(self.triples, _IDS, shares, repetitive=["p_id"], degrees=known)
-        totals = [f"copies * ({' + '.join(f'{i}_{n}' for i in _IDS)}) AS {n}" for n in values]
-        return joined.selectExpr(*(c for c in self.triples.columns if c not in _IDS), *totals)
+        joined = lookup_each(self.triples, POSITION_IDS, shares, repetitive=["p_id"], degrees=known)
+        totals = [f"copies * (s_id_{n} + p_id_{n} + o_id_{n}) AS {n}" for n in values]
+        return joined.selectExpr(*self.triples.columns, *totals)
 
     def label_terms(self, values: Measured) -> DataFrame:
-        """Replace ``id`` by the ``by`` columns and ``term``."""
-        labels = self.terms.rows.select("id", *self.by, "term")
+        """Replace ``id`` by the columns that split the graph, if any, and ``term``."""
+        labels = self.terms.rows.select("id", *self.ids.by, "term")
         return labels.join(join_side(values), "id").drop("id")
 
     def label_triples(self, values: DataFrame) -> DataFrame:
-        """Return the rows as they are: their text travelled with them."""
-        if "s" not in values.columns:
-            raise ValueError("Triple scores need a graph that was built with keep_text=True")
-        return values
+        """Leave the triples their text if it was kept, and otherwise their three ids."""
+        return values.drop(*POSITION_IDS) if "s" in values.columns else values
 
 
 def build_graph(
@@ -108,7 +112,7 @@ def build_graph(
 ) -> TripleGraph:
     """Build the graph of a table of ``s``, ``p``, ``o`` and, optionally, ``copies``.
 
-    Without ``keep_text`` triples are shuffled as three integers, which suffices to score terms.
+    Without ``keep_text`` triples are shuffled as three integers, and are scored without text.
     ``by`` splits the table into separate graphs, one per value. ``variants`` names further columns
     of copies, each of which weighs the same triples differently.
     """
@@ -123,9 +127,9 @@ def build_graph(
     ids = identify(terms, by, hash_bits, n_occurrences="sum(degree)")
     encoded = ids.encode(rows, POSITIONS)
     if not keep_text:
-        distinct = materialize(encoded.groupBy(*by, *_IDS).agg(*sums))
+        distinct = materialize(encoded.groupBy(*by, *POSITION_IDS).agg(*sums))
         encoded = distinct.rows
-    return TripleGraph(ids.terms, encoded, distinct.count, tuple(by), tuple(variants))
+    return TripleGraph(ids, encoded, distinct.count, tuple(variants))
 
 
 def link_terms(
@@ -134,9 +138,10 @@ def link_terms(
     """Link ``terms (id, degree)`` by the ``triples (s_id, p_id, o_id, copies)`` that they share.
 
     A third of what a term passes to an occurrence comes straight back, so only the other two
-    positions need links.
+    positions need links. Each of the ``variants`` is a column of both tables, and takes the place
+    of ``copies`` and ``degree`` in a weight column of its own.
     """
-    counts = {"weight": ("copies", "degree")} | {name: (name, name) for name in variants}
+    counts = {name: (name, name) for name in variants} or {"weight": ("copies", "degree")}
     links = triples.selectExpr(
         "stack(3, s_id, p_id, o_id, p_id, s_id, o_id, o_id, s_id, p_id) AS (id, a, b)",
         *(f"double({copies}) AS {name}" for name, (copies, _) in counts.items()),

@@ -31,7 +31,7 @@ class Transition:
     """Weighted links along which scores move.
 
     Attributes:
-        nodes: Each node's ``id``, its ``degree``, which is at least its number of rows in
+        nodes: Each node's ``id``, its ``degree``, which is about its number of rows in
             ``links``, and per weight column ``w`` the divisor ``out_w`` of its outgoing weights.
         links: Rows that link node ``id`` to each of the ``targets`` by each of the ``weights``.
             Every link is listed at both of its ends, and repeats add up.
@@ -137,9 +137,11 @@ def propagating(transition: Transition, *columns: str) -> Iterator[Propagation]:
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     with overriding(spark, settings):
         nodes = transition.nodes.selectExpr(*_carried(transition), *columns)
+        is_hub = f"degree > {MIN_HUB_DEGREE.get(spark)}"
         start = materialize(
             nodes.repartition("id").sortWithinPartitions("id"),
-            n_hubs=f"count_if(degree > {MIN_HUB_DEGREE.get(spark)})",
+            n_hubs=f"count_if({is_hub})",
+            hub_rows=f"sum(if({is_hub}, degree, 0))",
         )
         hub_degree = _hub_degree(start)
         links = transition.links
@@ -159,9 +161,14 @@ def _carried(transition: Transition) -> list[str]:
 
 
 def _hub_degree(nodes: Checkpoint) -> int | None:
-    """Return the degree above which nodes are hubs, few enough to broadcast; None if none is."""
+    """Return the degree above which nodes are hubs, raised until they are few enough to broadcast.
+
+    Returns None if hubs hold too few links to repay a broadcast in every step.
+    """
     spark = nodes.rows.sparkSession
     degree, n_hubs = MIN_HUB_DEGREE.get(spark), nodes.metrics["n_hubs"]
+    if not n_hubs or nodes.metrics["hub_rows"] <= degree**2:
+        return None
     while n_hubs > MAX_HUBS.get(spark):
         degree = 2 * degree + 1
         n_hubs = nodes.rows.where(f"degree > {degree}").count()

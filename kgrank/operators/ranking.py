@@ -5,19 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Generic, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kgrank.functions.numeric import double
 from kgrank.operators.graph import Graph
-from kgrank.plans.checkpoints import Measured
+from kgrank.operators.scores import above_mean
+from kgrank.plans.checkpoints import Measured, measure
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
 MAX_STEPS = 1000
-TOP_K = 10_000
+
+AnyGraph = TypeVar("AnyGraph", bound=Graph)
 
 
 class Step(NamedTuple):
@@ -59,10 +61,10 @@ DEFAULT_SETTINGS = RankSettings()
 
 
 @dataclass(frozen=True)
-class Ranking:
+class Ranking(Generic[AnyGraph]):
     """The final ``state`` of a graph's terms, with their ``score``, and the steps taken."""
 
-    graph: Graph
+    graph: AnyGraph
     state: Measured
     trace: Sequence[Step]
 
@@ -76,17 +78,35 @@ class Ranking:
         """False if the run was ended by the step limit."""
         return not self.trace or self.trace[-1].converged
 
+    @property
+    def total(self) -> float:
+        """The sum of all term scores."""
+        return self.trace[-1].total if self.trace else 0.0
+
     def terms(self, normalized: bool = False) -> DataFrame:
         """Return every term with its ``score`` and, on request, its share of all scores."""
         columns = ["id", "score"]
         if normalized:
-            total = self.trace[-1].total if self.trace else 1.0
-            columns.append(f"score / {double(total)} AS normalized")
+            columns.append(f"score / {double(self.total)} AS normalized")
         return self.graph.label_terms(self.state.project(*columns))
 
     def triples(self) -> DataFrame:
         """Return every distinct triple with the ``score`` that its terms pass on to it."""
-        return self.graph.label_triples(self.graph.spread(self.state, score="score"))
+        return self.graph.label_triples(self.encoded_triples())
+
+    def encoded_triples(self) -> DataFrame:
+        """Return the same scores by the graph's ids, which are far cheaper to shuffle than text."""
+        return self.graph.spread(self.state, score="score")
+
+    def salient_terms(self) -> tuple[DataFrame, float]:
+        """Return the terms that score above the mean, and that mean. Only they are labelled."""
+        kept, mean = above_mean(self.state.rows.select("id", "score"))
+        return self.graph.label_terms(measure(kept)), mean
+
+    def salient_triples(self) -> tuple[DataFrame, float]:
+        """Return the triples that score above the mean, and that mean. Only they are labelled."""
+        kept, mean = above_mean(self.encoded_triples())
+        return self.graph.label_triples(kept), mean
 
 
 def start_score(n_triples: int, n_terms: int) -> float:

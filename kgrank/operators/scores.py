@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double, exceeds, is_finite, tie_key
-from kgrank.operators.ranking import TOP_K
 from kgrank.plans.checkpoints import materialize, measure
 from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import top_per_group
 
+TOP_K = 10_000
+
 # Summing many equal doubles can give a mean just below all of them, hence the lower limit.
 MEAN_SCORE = "greatest(avg(score), min(score))"
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double, is_finite
 from kgrank.operators.changes import before_and_after
-from kgrank.operators.graph import TripleGraph, build_graph
+from kgrank.operators.graph import TripleGraph, build_graph, link_terms
 from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings, restart_score, start_score
-from kgrank.operators.triples import count_copies
 from kgrank.operators.walk import Walk, run_walks
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import join_side, lookup
@@ -59,12 +58,22 @@ def rank_variants(graph: TripleGraph, settings: RankSettings = DEFAULT_SETTINGS)
 
 def duplicate_effect(triples: DataFrame, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score every term with repeated statements counted and with each counted once."""
-    weighed = materialize(count_copies(triples)).rows
-    weighed = weighed.selectExpr("*", "copies AS repeated", "1L AS once")
-    scores = rank_variants(build_graph(weighed, variants=["repeated", "once"]), settings)
-    return scores.selectExpr(
-        "term", "repeated AS score_all", "once AS score_distinct", "repeated / once AS ratio"
+    graph = build_graph(triples)
+    degrees = graph.terms.rows.select("id", "degree").join(graph.inflow(), "id")
+    transition = link_terms(
+        degrees.selectExpr("id", "degree", "degree AS repeated", "rint(3 * inflow) AS once"),
+        graph.triples.selectExpr("*", "copies AS repeated", "1L AS once"),
+        graph.n_triples,
+        variants=["repeated", "once"],
     )
+    walk = Walk.uniform(graph, settings)
+    walks = {
+        "score_all": replace(walk, weight="repeated"),
+        "score_distinct": replace(walk, weight="once"),
+    }
+    state, _ = run_walks(transition, walks)
+    scores = graph.label_terms(state.project("id", *walks))
+    return scores.selectExpr("*", "score_all / score_distinct AS ratio")
 
 
 def rank_drift(

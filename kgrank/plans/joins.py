@@ -12,11 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kgrank.functions.numeric import double
 from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.session import BROADCAST_LIMIT, shuffle_partitions
 
+# monotonically_increasing_id() holds a row's position in its partition in this many low bits.
+POSITION_BITS = 33
+
 _PIECES_PER_TASK = 4
-_SAMPLED_ROWS_PER_PIECE = 200
+_UNSAMPLED_ROWS = 2000
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -27,7 +31,7 @@ def fits_broadcast(table: Measured) -> bool:
 
 
 def join_side(table: Measured) -> DataFrame:
-    """Hint the cheapest join that the size of a table with unique keys allows.
+    """Hint the cheapest join that the size of a table without hot keys allows.
 
     That is a broadcast if all of it fits in memory, and a hash join if each partition does.
     """
@@ -114,7 +118,7 @@ def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFr
     )
     counts = tally.groupBy("_key").agg(F.expr("sum(l) AS l"), F.expr("sum(r) AS r"))
     loads = materialize(counts.selectExpr("*", "l * r + l + r AS load"), total="sum(load)")
-    piece_load = max(1.0, (loads.metrics["total"] or 0) / _pieces(left.sparkSession))
+    piece_load = double(max(1, (loads.metrics["total"] or 0) / _pieces(left.sparkSession)))
     hot = (
         loads.rows.where(f"load > {piece_load}")
         .selectExpr("*", f"ceil(load / {piece_load}) AS pieces")
@@ -126,6 +130,15 @@ def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFr
     return joined.drop("_left", "_right")
 
 
+def row_hash(rows: DataFrame) -> str:
+    """Return SQL for a hash by which to scatter rows, the same in every attempt of a task.
+
+    Doubles are left out: the last bits of a sum depend on the order in which its terms arrive.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return f"bigint(hash({', '.join(['0', *exact])}))"
+
+
 def _look_up_in_pieces(
     rows: DataFrame, table: Measured, on: Sequence[str], how: str, hot: Measured | None
 ) -> DataFrame:
@@ -144,7 +157,7 @@ def _cut(side: DataFrame, on: Sequence[str], hot: DataFrame, own: str, other: st
     """
     marked = side.selectExpr("*", f"{_hash(on)} AS _key").join(F.broadcast(hot), "_key", "left")
     # The partition parts equal rows. Unlike a random salt, it is the same in a retried task.
-    salt = f"bigint(hash({', '.join(side.columns)})) + spark_partition_id()"
+    salt = f"{row_hash(side)} + spark_partition_id()"
     return marked.selectExpr(
         *side.columns,
         f"if({own} > 1, int(pmod({salt}, {own})), 0) AS {own}",
@@ -153,22 +166,27 @@ def _cut(side: DataFrame, on: Sequence[str], hot: DataFrame, own: str, other: st
 
 
 def _hot_in_sample(rows: DataFrame, keys: Sequence[Sequence[str]]) -> Measured:
-    pieces, total = _pieces(rows.sparkSession), max(1, rows.count())
-    fraction = min(1.0, pieces * _SAMPLED_ROWS_PER_PIECE / total)
-    hashes = f"explode(array({', '.join(map(_hash, keys))})) AS _key"
-    counts = rows.sample(fraction=fraction, seed=0).selectExpr(hashes).groupBy("_key").count()
-    return _hot_keys(counts, total * fraction / pieces)
+    """Sample in one pass: the deeper a row lies in its partition, the more rows it stands for."""
+    position = f"(monotonically_increasing_id() % {2**POSITION_BITS})"
+    stride = f"1 + {position} div {_UNSAMPLED_ROWS} AS _stride"
+    sample = rows.selectExpr("*", stride).where("rand(0) * _stride < 1")
+    hashed = sample.selectExpr(f"explode(array({', '.join(map(_hash, keys))})) AS _key", "_stride")
+    counts = materialize(
+        hashed.groupBy("_key").agg(F.expr("sum(_stride) AS count")), total="nvl(sum(count), 0)"
+    )
+    return _hot_keys(counts.rows, counts.metrics["total"] / len(keys))
 
 
 def _hot_by_degree(degrees: DataFrame, n_joins: int = 1) -> Measured:
     counts = degrees.toDF("key", "count").selectExpr(f"{_hash(['key'])} AS _key", "count")
     total = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
-    return _hot_keys(counts, total / n_joins / _pieces(degrees.sparkSession))
+    return _hot_keys(counts, total / n_joins)
 
 
-def _hot_keys(counts: DataFrame, rows_per_piece: float) -> Measured:
+def _hot_keys(counts: DataFrame, n_rows: float) -> Measured:
     """Checkpoint the list, since both sides of a join must see the same, also after a retry."""
-    pieces = f"int(ceil(count / {max(1.0, rows_per_piece)})) AS _left"
+    rows_per_piece = max(1.0, n_rows / _pieces(counts.sparkSession))
+    pieces = f"int(ceil(count / {double(rows_per_piece)})) AS _left"
     return materialize(counts.selectExpr("_key", pieces, "1 AS _right").where("_left > 1"))
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgrank.plans.checkpoints import Measured, materialize
+from kgrank.plans.joins import POSITION_BITS, row_hash
 from kgrank.session import shuffle_partitions
 
 Ordering = Sequence[Column | str]
 
-# monotonically_increasing_id() holds a row's position in its partition in this many low bits.
-_POSITION_BITS = 33
 _LISTS_PER_MERGE = 64
 
 
@@ -31,7 +30,7 @@ def number_rows(
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     placed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _slot"))
-    located = placed.rows.selectExpr("*", f"shiftright(_slot, {_POSITION_BITS}) AS _part")
+    located = placed.rows.selectExpr("*", f"shiftright(_slot, {POSITION_BITS}) AS _part")
 
     sizes = sorted(located.groupBy("_part").count().collect())
     firsts = list(accumulate((size for _, size in sizes), initial=start))[:-1]
@@ -40,7 +39,7 @@ def number_rows(
         schema=pa.schema({"_part": pa.int64(), "_first": pa.int64()}),
     )
     offsets = F.broadcast(rows.sparkSession.createDataFrame(one_row_per_partition))
-    number = f"_first + (_slot & {2**_POSITION_BITS - 1}) AS {name}"
+    number = f"_first + (_slot & {2**POSITION_BITS - 1}) AS {name}"
     return placed.with_rows(located.join(offsets, "_part").selectExpr(*columns, number))
 
 
@@ -72,6 +71,10 @@ def running_totals(
         for name, amount in amounts.items()
     ]
     totals = [f"{name}_total" for name in amounts]
+    if not group_by:
+        # Hashing would give some tasks several whole slices. There is one carried row per slice.
+        sliced = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        carried = F.broadcast(carried)
     return sliced.join(carried, keys).select(*rows.columns, *sums, *totals)
 
 
@@ -81,7 +84,8 @@ def top_per_group(
     """Keep the first ``k`` rows of each group and add their ``place``, from 1.
 
     For a small ``k`` Spark cuts every group down before the shuffle by itself. For a larger one,
-    groups are scattered into shortlists, which are merged a bounded number at a time.
+    the rows, which must be distinct, are scattered into shortlists, and those are merged a bounded
+    number at a time.
     """
 
     def best(candidates: DataFrame, *keys: Column | str) -> DataFrame:
@@ -90,7 +94,7 @@ def top_per_group(
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        scatter = f"xxhash64({', '.join(rows.columns)})"
+        scatter = row_hash(rows)
         lists = shuffle_partitions(spark)
         while lists > 1:
             rows = best(rows, *group_by, F.expr(f"pmod({scatter}, {lists})")).drop("place")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kgrank.operators.changes import deciding_changes
-from kgrank.operators.graph import build_graph
+from kgrank.operators.graph import TripleGraph, build_graph
+from kgrank.operators.ranking import Ranking
 from kgrank.operators.scores import latest_scores, named_scores
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import Measured, materialize
@@ -30,9 +31,16 @@ def export_folder(
     return restore_export(lines, scratch_folder(spark, "export"), parts)
 
 
-def scored_facts(triples: DataFrame) -> DataFrame:
-    """Return ``(s, p, o, copies, score)`` from the standard walk over a triple table."""
-    return rank_by_walk(build_graph(triples, keep_text=True)).triples()
+def walk_of_triples(
+    spark: SparkSession, data_dir: str, keep_text: bool = False
+) -> Ranking[TripleGraph]:
+    """Rank the ``triples`` table by the standard walk."""
+    return rank_by_walk(build_graph(read_table(spark, data_dir, "triples"), keep_text))
+
+
+def scored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return ``(s, p, o, copies, score)`` from that walk."""
+    return walk_of_triples(spark, data_dir, keep_text=True).triples()
 
 
 def feed_decisions(spark: SparkSession, data_dir: str) -> Measured:

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kgrank.analysis import attribution, evaluation, summaries
 from kgrank.operators.graph import build_graph
 from kgrank.operators.pagerank import rank_by_pagerank
-from kgrank.operators.triples import count_copies
 from kgrank.operators.walk import rank_by_walk
-from kgrank.plans.checkpoints import materialize
 from kgrank.queries import shared_sql as sql
-from kgrank.queries.inputs import scored_facts
+from kgrank.queries.inputs import scored_facts, walk_of_triples
 from kgrank.session import scratch_folder
 from kgrank.sources.scores import read_per_dataset, write_per_dataset
 from kgrank.sources.tables import read_table
@@ -19,8 +17,8 @@ from kgrank.sources.tables import read_table
 
 def salient_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the above-average facts in one folder per supplying dataset, and read them back."""
-    supply, folder = _supply(spark, data_dir), scratch_folder(spark, "salient")
-    write_per_dataset(summaries.salient_supply(scored_facts(supply), supply), folder)
+    triples, folder = read_table(spark, data_dir, "triples"), scratch_folder(spark, "salient")
+    write_per_dataset(summaries.salient_supply(walk_of_triples(spark, data_dir), triples), folder)
     return read_per_dataset(spark, folder)
 
 
@@ -32,7 +30,7 @@ WHERE {sql.IS_SALIENT}"""
 
 def entity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every subject by its five most important facts."""
-    return summaries.best_facts_per_subject(scored_facts(read_table(spark, data_dir, "triples")))
+    return summaries.best_facts_per_subject(scored_facts(spark, data_dir))
 
 
 BEST_FACTS_PER_SUBJECT_SQL = f"""
@@ -45,7 +43,7 @@ FROM walk_facts QUALIFY place <= 5"""
 
 def coverage_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the graph by the fewest facts that carry half of its importance."""
-    return summaries.covering_facts(scored_facts(read_table(spark, data_dir, "triples")))
+    return summaries.covering_facts(scored_facts(spark, data_dir))
 
 
 COVERING_FACTS_SQL = f"""
@@ -58,12 +56,14 @@ WHERE held - score < total / 2"""
 
 def sample_triples_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of about a tenth of the graph that favours important facts."""
-    return summaries.sample_by_score(scored_facts(read_table(spark, data_dir, "triples")))
+    ranking = walk_of_triples(spark, data_dir, keep_text=True)
+    mean = ranking.total / max(1, ranking.graph.n_triples)
+    return summaries.sample_by_score(ranking.triples(), mean)
 
 
 def predicate_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which predicates carry the importance, and how many of their facts are salient."""
-    return attribution.by_predicate(scored_facts(read_table(spark, data_dir, "triples")))
+    return attribution.by_predicate(walk_of_triples(spark, data_dir))
 
 
 PREDICATE_IMPORTANCE_SQL = f"""
@@ -75,7 +75,7 @@ FROM walk_facts GROUP BY p"""
 
 def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every term's score by the three predicates through which most of it arrives."""
-    return attribution.explain_terms(scored_facts(read_table(spark, data_dir, "triples")))
+    return attribution.explain_terms(scored_facts(spark, data_dir))
 
 
 SCORE_SOURCES_SQL = f"""
@@ -90,8 +90,8 @@ QUALIFY place <= 3"""
 
 def dataset_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit the merged graph's importance to the datasets that supplied its facts."""
-    supply = _supply(spark, data_dir)
-    return attribution.by_dataset(scored_facts(supply), supply)
+    triples = read_table(spark, data_dir, "triples")
+    return attribution.by_dataset(walk_of_triples(spark, data_dir), triples)
 
 
 DATASET_CREDIT_SQL = f"""
@@ -127,8 +127,8 @@ FROM ranked"""
 
 def rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the ranking of facts against people's judgments, subject by subject."""
-    scored = scored_facts(read_table(spark, data_dir, "triples"))
-    return evaluation.rating_agreement(scored, read_table(spark, data_dir, "fact_ratings"))
+    ratings = read_table(spark, data_dir, "fact_ratings")
+    return evaluation.rating_agreement(walk_of_triples(spark, data_dir), ratings)
 
 
 RATING_AGREEMENT_SQL = f"""
@@ -140,7 +140,3 @@ SELECT a.s, count(*) FILTER (a.rank_key > b.rank_key) AS n_agree,
        count(*) FILTER (a.rank_key < b.rank_key) AS n_disagree,
        count(*) FILTER (a.rank_key = b.rank_key) AS n_tied
 FROM graded a JOIN graded b ON a.s = b.s AND a.grade > b.grade GROUP BY a.s"""
-
-
-def _supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(count_copies(read_table(spark, data_dir, "triples"), by=["dataset"])).rows

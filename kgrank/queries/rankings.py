@@ -12,10 +12,9 @@ from kgrank.operators.grouped_walk import rank_each
 from kgrank.operators.matrix_graph import import_graph
 from kgrank.operators.pagerank import rank_by_pagerank, rank_nodes
 from kgrank.operators.ranking import trace_table
-from kgrank.operators.scores import above_mean
 from kgrank.plans.checkpoints import measure
 from kgrank.queries import shared_sql as sql
-from kgrank.queries.inputs import feed_decisions, scored_facts
+from kgrank.queries.inputs import feed_decisions, scored_facts, walk_of_triples
 from kgrank.session import scratch_folder
 from kgrank.sources.exports import parse_export
 from kgrank.sources.tables import VOCABULARY, read_table
@@ -23,8 +22,7 @@ from kgrank.sources.tables import VOCABULARY, read_table
 
 def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every term, predicates and literals included, by the damped walk."""
-    graph = build_graph(read_table(spark, data_dir, "triples"))
-    return walk.rank_by_walk(graph).terms(normalized=True)
+    return walk_of_triples(spark, data_dir).terms(normalized=True)
 
 
 TERM_SCORES_SQL = f"""
@@ -34,8 +32,7 @@ SELECT term, score, score / sum(score) OVER () AS normalized FROM walk_terms"""
 
 def important_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer which terms matter most: those that the walk scores above the mean."""
-    graph = build_graph(read_table(spark, data_dir, "triples"))
-    important, _ = above_mean(walk.rank_by_walk(graph).terms())
+    important, _ = walk_of_triples(spark, data_dir).salient_terms()
     return important
 
 
@@ -46,7 +43,7 @@ SELECT term, score FROM walk_terms WHERE score > (SELECT favg(score) FROM walk)
 
 def rank_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fact by passing the walk's term scores on to the triples."""
-    return scored_facts(read_table(spark, data_dir, "triples")).select("s", "p", "o", "score")
+    return scored_facts(spark, data_dir).select("s", "p", "o", "score")
 
 
 TRIPLE_SCORES_SQL = f"WITH RECURSIVE {sql.WALK} SELECT s, p, o, score FROM walk_facts"
@@ -54,8 +51,7 @@ TRIPLE_SCORES_SQL = f"WITH RECURSIVE {sql.WALK} SELECT s, p, o, score FROM walk_
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each step of the walk, to choose a tolerance and to see what a step costs."""
-    graph = build_graph(read_table(spark, data_dir, "triples"))
-    return trace_table(spark, walk.rank_by_walk(graph).trace)
+    return trace_table(spark, walk_of_triples(spark, data_dir).trace)
 
 
 def pagerank_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from kgrank.operators.changes import (
     deciding_changes,
     hourly_activity,
     invalid_changes,
+    valid_changes,
 )
 from kgrank.operators.graph import build_graph
-from kgrank.operators.ranking import DEFAULT_SETTINGS, TOP_K, RankSettings
-from kgrank.operators.scores import top
+from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
+from kgrank.operators.scores import TOP_K, top
 from kgrank.operators.triples import count_copies
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import materialize
@@ -112,18 +113,33 @@ class HourlyActivity:
         self._folder = folder
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         schema = f"hour_start timestamp, p string, {counts}"
-        self.table = UpsertTable(spark, f"{folder}/counts", schema, _latest_counts)
+        self.table = UpsertTable(spark, f"{folder}/counts", schema, _added_counts)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or restart, counting a stream of changes."""
-        return consume(hourly_activity(changes), self._store, self._folder, interval, "update")
+        return consume(_first_deliveries(changes), self._store, self._folder, interval, "update")
 
-    def _store(self, updated: DataFrame, batch_id: int) -> None:
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
         # Spark commits a batch's state only if the batch is read, also when it is a repeat.
-        counts = materialize(updated).rows
-        self.table.upsert(batch_id, lambda: counts)
+        counts = materialize(hourly_activity(changes))
+        self.table.upsert(batch_id, lambda: counts.rows)
+        counts.release()
 
 
-def _latest_counts(rows: DataFrame) -> DataFrame:
-    """Counts only ever grow, so the largest is the latest."""
-    return rows.groupBy("hour_start", "p").agg(*(F.expr(f"max({c}) AS {c}") for c in _COUNTS))
+def _first_deliveries(changes: DataFrame) -> DataFrame:
+    """Keep each valid change of a stream only in the batch that first holds it.
+
+    Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle. In a
+    stream, the current time is that of the batch, and stays the same when the batch is repeated.
+    """
+    return (
+        valid_changes(changes)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("change_id", "op", "p", "changed_at", "published_at")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+        .where("is_first")
+    )
+
+
+def _added_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_start", "p").agg(*(F.expr(f"sum({c}) AS {c}") for c in _COUNTS))

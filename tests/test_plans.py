@@ -15,12 +15,13 @@ from kgrank.operators.graph import build_graph
 from kgrank.operators.propagation import Message, propagating
 from kgrank.operators.ranking import RankSettings
 from kgrank.operators.scores import above_mean, top_per_run
-from kgrank.operators.walk import rank_by_walk
+from kgrank.operators.walk import Walk, rank_by_walk, run_walks
 from kgrank.plans.checkpoints import materialize, measure, stage
 from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
 from kgrank.plans.ordering import number_rows, running_totals, top_per_group
 from kgrank.session import BROADCAST_LIMIT, overriding, scratch_folder
 from tests.comparing import assert_rows
+from tests.model import DenseGraph
 from tests.samples import random_triples
 
 MANY_TASKS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}
@@ -129,6 +130,20 @@ def test_measurements_ignore_failed_attempts(spark, save):
     assert (saved.count, saved.metrics["total"], saved.rows.count()) == (100, 4950, 100)
 
 
+def test_a_run_needs_nothing_that_executors_held(spark, table, as_if_huge, tmp_path_factory):
+    def lose_caches_and_shuffles(*progress):
+        spark.catalog.clearCache()
+        for file in tmp_path_factory.getbasetemp().glob("executor*/blockmgr-*/*/shuffle_*"):
+            file.unlink(missing_ok=True)
+
+    rows = random_triples(seed=0)
+    graph = build_graph(table(rows))
+    walks = {"score": Walk.uniform(graph, RankSettings(max_steps=3))}
+    state, _ = run_walks(graph.transition(), walks, after_step=lose_caches_and_shuffles)
+    scores = graph.label_terms(state.project("id", "score"))
+    assert_rows(scores, DenseGraph(rows).walk(max_steps=3).terms.items())
+
+
 def test_a_step_shuffles_only_partial_sums(table, as_if_huge, capsys):
     transition = build_graph(table(random_triples(seed=0))).transition()
     with propagating(transition, "1D AS score") as flow:
