@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -34,6 +35,8 @@ _STRICT = "fail on invalid input instead of quarantining it"
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("kgrank").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(build_session(f"kgrank {options.command}"), options)
     except (FileExistsError, FileNotFoundError, InvalidInputError) as error:
@@ -129,6 +132,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kgrank", description=__doc__)
+    parser.add_argument("--quiet", action="store_true", help="do not log progress")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Command, **paths: str) -> ArgumentParser:

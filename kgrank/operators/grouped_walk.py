@@ -20,6 +20,7 @@ from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import number_rows
+from kgrank.session import adopt
 
 
 def rank_each(triples: DataFrame, by: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -57,7 +58,7 @@ def _settle_each(transition: Transition, sizes: Measured, settings: RankSettings
                 flow.state = lookup(flow.state, settled, ["graph_no"], "anti")
             if not n_running:
                 break
-    rows = reduce(DataFrame.union, (result.rows for result in results))
+    rows = adopt(nodes.sparkSession, reduce(DataFrame.union, (result.rows for result in results)))
     return Measured(rows, sum(r.count for r in results), sum(r.size_bytes for r in results), {})
 
 

@@ -18,13 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double
-from kgrank.plans.checkpoints import Checkpoint, materialize
-from kgrank.session import MAX_HUBS, MIN_HUB_DEGREE, overriding
+from kgrank.plans.checkpoints import Checkpoint, Measured, materialize
+from kgrank.session import MAX_HUBS, MIN_HUB_DEGREE, adopt, sibling_session
 
 _MIN_LINKS_PER_TASK = 100_000
 _MAX_LINKS_PER_TASK = 8_000_000
 _LIST_LENGTH_BITS = 14
 
+_LOOP_SETTINGS = {
+    # Adaptive execution hides a checkpoint's partitioning, so every step would shuffle the links.
+    "spark.sql.adaptive.enabled": "false",
+    # Every step ends in a checkpoint, after which its shuffle files only fill the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Transition:
@@ -72,7 +79,8 @@ class Message(NamedTuple):
 class Propagation:
     """The current ``state`` of all nodes, and the means to move it on by one step.
 
-    Every state must keep the ``carried`` columns.
+    Every state must keep the ``carried`` columns. States belong to the loop's own session;
+    ``result`` hands one back to the caller's.
     """
 
     def __init__(
@@ -117,6 +125,11 @@ class Propagation:
         superseded.release()
         return self.checkpoint.metrics
 
+    def result(self) -> Measured:
+        """Return the last checkpointed state, which is readable until the next ``advance``."""
+        home = self._transition.nodes.sparkSession
+        return self.checkpoint.with_rows(adopt(home, self.checkpoint.rows))
+
     def _hub_shares(self, messages: Mapping[str, Message]) -> DataFrame:
         # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
         # size estimate that a checkpoint inherits would be squared in every step.
@@ -129,31 +142,30 @@ class Propagation:
 def propagating(transition: Transition, *columns: str) -> Iterator[Propagation]:
     """Lay the links out for iteration, starting from the given SQL columns over the nodes.
 
-    Adaptive execution is off inside the block, because it hides a checkpoint's partitioning and
-    the links would then be shuffled again in every step. The last checkpoint outlives the block.
+    The last checkpoint outlives the block.
     """
-    spark = transition.nodes.sparkSession
-    tasks = _task_count(spark, transition.n_links)
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with overriding(spark, settings):
-        nodes = transition.nodes.selectExpr(*_carried(transition), *columns)
-        is_hub = f"degree > {MIN_HUB_DEGREE.get(spark)}"
-        start = materialize(
-            nodes.repartition("id").sortWithinPartitions("id"),
-            n_hubs=f"count_if({is_hub})",
-            hub_rows=f"sum(if({is_hub}, degree, 0))",
-        )
-        hub_degree = _hub_degree(start)
-        links = transition.links
-        if hub_degree is not None:
-            hubs = start.rows.where(f"degree > {hub_degree}").select("id")
-            links = _without_spokes(transition, F.broadcast(hubs))
-        lists = materialize(_neighbour_lists(links, transition.targets))
-        try:
-            yield Propagation(transition, lists.rows.persist(), hub_degree, start)
-        finally:
-            lists.rows.unpersist()
-            lists.release()
+    home = transition.nodes.sparkSession
+    tasks = _task_count(home, transition.n_links)
+    spark = sibling_session(home, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+    nodes = adopt(spark, transition.nodes.selectExpr(*_carried(transition), *columns))
+    links = adopt(spark, transition.links)
+
+    is_hub = f"degree > {MIN_HUB_DEGREE.get(spark)}"
+    start = materialize(
+        nodes.repartition("id").sortWithinPartitions("id"),
+        n_hubs=f"count_if({is_hub})",
+        hub_rows=f"sum(if({is_hub}, degree, 0))",
+    )
+    hub_degree = _hub_degree(start)
+    if hub_degree is not None:
+        hubs = start.rows.where(f"degree > {hub_degree}").select("id")
+        links = _without_spokes(links, transition.targets, F.broadcast(hubs))
+    lists = materialize(_neighbour_lists(links, transition.targets))
+    try:
+        yield Propagation(transition, lists.rows.persist(), hub_degree, start)
+    finally:
+        lists.rows.unpersist()
+        lists.release()
 
 
 def _carried(transition: Transition) -> list[str]:
@@ -175,12 +187,11 @@ def _hub_degree(nodes: Checkpoint) -> int | None:
     return degree if n_hubs else None
 
 
-def _without_spokes(transition: Transition, hubs: DataFrame) -> DataFrame:
+def _without_spokes(links: DataFrame, targets: Sequence[str], hubs: DataFrame) -> DataFrame:
     """Reduce each hub's rows to one per other hub, which it holds as its first target.
 
     Such a link is both sent along and fetched, so it weighs half.
     """
-    links, targets = transition.links, transition.targets
     weights = _weight_columns(links, targets)
     among_hubs = (
         links.join(hubs, "id", "semi")

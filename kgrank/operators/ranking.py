@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ MAX_STEPS = 1000
 
 AnyGraph = TypeVar("AnyGraph", bound=Graph)
 
+_LOG = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """One step of a run: how far the scores moved, and what they sum to afterwards."""
@@ -50,6 +53,7 @@ class RankSettings:
         """Judge a finished step against the tolerance."""
         if not math.isfinite(total) or math.isnan(delta):
             raise ArithmeticError(f"Scores are no longer finite after step {number}")
+        _LOG.info("Step %d: delta %.3g, total %.9g, %.1f s", number, delta, total, seconds)
         return Step(number, delta, total, delta <= self.tolerance, seconds)
 
     def ends_with(self, step: Step) -> bool:

@@ -74,20 +74,21 @@ def run_walks(
                 after_step(flow.state, traces)
             running = {n: walks[n] for n, s in steps.items() if not walks[n].settings.ends_with(s)}
             if not running:
-                return flow.checkpoint, traces
+                return flow.result(), traces
 
 
 def _take_step(flow: Propagation, walks: Mapping[str, Walk], number: int) -> dict[str, Step]:
     began = time.perf_counter()
     received = flow.receive({f"{name}_in": Message(name, w.weight) for name, w in walks.items()})
-    columns = [name for name in flow.state.columns if name not in walks]
+    columns = {name: name for name in flow.state.columns}
     metrics = {}
     for name, walk in walks.items():
-        columns.append(f"{name} AS {name}_before")
-        columns.append(f"{name}_restart + {double(walk.settings.damping)} * {name}_in AS {name}")
+        columns[name] = f"{name}_restart + {double(walk.settings.damping)} * {name}_in"
+        columns[f"{name}_before"] = name
         metrics[f"{name}_squares"] = f"sum(pow({name} - {name}_before, 2))"
         metrics[f"{name}_total"] = f"sum({name})"
-    sums = flow.advance(received.selectExpr(*columns), [f"{n}_before" for n in walks], **metrics)
+    stepped = received.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    sums = flow.advance(stepped, drop=[f"{name}_before" for name in walks], **metrics)
     if not flow.checkpoint.count:
         return {}
     seconds = time.perf_counter() - began

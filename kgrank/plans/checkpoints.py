@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +16,8 @@ from kgrank.session import hadoop_path, scratch_folder, shared_folder
 
 _FIELD_BYTES = 8
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -41,14 +45,23 @@ class Measured:
 
 @dataclass(frozen=True)
 class Checkpoint(Measured):
-    """Rows in a folder that ``materialize`` or ``stage`` has just created for them."""
+    """Rows in a folder that ``materialize`` or ``stage`` has just created for them.
+
+    ``release`` removes that folder, so that a loop need not leave its state behind in every pass.
+    """
+
+    release: Callable[[], None]
+
 
-    _own_folder: str
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Release all checkpoints that a block, or a decorated function, has made when it ends.
 
-    def release(self) -> None:
-        """Remove the folder, so that a loop does not leave a copy of its state in every pass."""
-        file_system, folder = hadoop_path(self.rows.sparkSession, self._own_folder)
-        file_system.delete(folder, True)
+    This suits jobs and stream batches, whose results are published elsewhere by then.
+    """
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
 
 
 def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Checkpoint:
@@ -63,7 +76,8 @@ def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Ch
     saved = (observed.drop(*drop) if drop else observed).checkpoint()
     # PySpark does not tell where a DataFrame's checkpoint went.
     folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    return Checkpoint(saved, *_measurements(rows, observation.get), folder)
+    release = _release_of(rows.sparkSession, folder)
+    return Checkpoint(saved, *_measurements(rows, observation.get), release)
 
 
 def stage(rows: DataFrame, **metrics: str) -> Checkpoint:
@@ -76,7 +90,7 @@ def stage(rows: DataFrame, **metrics: str) -> Checkpoint:
     folder, observation = scratch_folder(spark, "staged"), Observation()
     rows.observe(observation, *_aggregates(rows, metrics)).write.parquet(folder)
     saved = spark.read.schema(rows.schema).parquet(folder)
-    return Checkpoint(saved, *_measurements(rows, observation.get), folder)
+    return Checkpoint(saved, *_measurements(rows, observation.get), _release_of(spark, folder))
 
 
 def measure(rows: DataFrame, **metrics: str) -> Measured:
@@ -92,6 +106,18 @@ def bounded(rows: DataFrame, max_count: int) -> Measured:
     return Measured(rows, max_count, _fixed_bytes(rows, max_count), {})
 
 
+def _release_of(spark: SparkSession, own_folder: str) -> Callable[[], None]:
+    """Return the means to remove a checkpoint that this module has just written."""
+
+    def release() -> None:
+        file_system, location = hadoop_path(spark, own_folder)
+        file_system.delete(location, True)
+
+    if releases := _RELEASES.get():
+        releases.callback(release)
+    return release
+
+
 def _aggregates(rows: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
     length = " + ".join(["0D", *_lengths(rows)])
     named = {"_count": "count(*)", "_bytes": f"coalesce(sum({length}), 0)", **metrics}

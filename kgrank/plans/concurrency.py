@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions concurrently and return their results in order.
 
     All of them end before the first failure is raised. They inherit the caller's job group, so
-    cancelling it cancels them.
+    cancelling it cancels them, and the caller's ``temporary_checkpoints`` block.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

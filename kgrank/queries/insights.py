@@ -8,6 +8,7 @@ from kgrank.analysis import attribution, evaluation, summaries
 from kgrank.operators.graph import build_graph
 from kgrank.operators.pagerank import rank_by_pagerank
 from kgrank.operators.walk import rank_by_walk
+from kgrank.plans.concurrency import run_together
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import scored_facts, walk_of_triples
 from kgrank.session import scratch_folder
@@ -106,7 +107,8 @@ FROM statements JOIN walk_facts USING (s, p, o) JOIN suppliers USING (s, p, o) G
 def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely the cheaper walk agrees with PageRank."""
     graph = build_graph(read_table(spark, data_dir, "triples"))
-    return evaluation.compare_rankings(rank_by_walk(graph).terms(), rank_by_pagerank(graph).terms())
+    rankings = run_together(spark, lambda: rank_by_walk(graph), lambda: rank_by_pagerank(graph))
+    return evaluation.compare_rankings(*(ranking.terms() for ranking in rankings))
 
 
 RANKER_AGREEMENT_SQL = f"""

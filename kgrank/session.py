@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import suppress
+from functools import lru_cache
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -19,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Isolated sessions would each compile and warm up the same generated code again.
+_SHARING_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 class Setting(NamedTuple):
     """A number that can be tuned through the Spark configuration. None of them alters results."""
@@ -81,17 +86,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session that is like ``spark`` but for some SQL settings.
+
+    Work that needs settings of its own runs there, and so disturbs nothing else that the caller
+    runs at the same time. Siblings are shared, and must not be configured further.
+    """
+    wanted = {**spark.conf.getAll, **_SHARING_GENERATED_CODE, **settings}
+    return _new_session(spark, frozenset(wanted.items()))
+
+
+def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Move a sibling's DataFrame to ``spark``, by a union that the optimizer takes out again."""
+    nothing = spark.range(0).limit(0).select()
+    return nothing.unionByName(rows, allowMissingColumns=True)
+
+
+@lru_cache(maxsize=32)
+def _new_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.difference(session.conf.getAll.items()):
+        # Settings of the whole application are refused, and hold for every session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    return session

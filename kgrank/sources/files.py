@@ -7,6 +7,7 @@ here overwrites or deletes: a stopped job leaves only a hidden draft that reader
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -14,10 +15,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kgrank.session import hadoop_path
 
+_LOG = logging.getLogger(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -45,6 +48,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def read_if_stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read a Parquet table that counts as empty until it has been written."""
+    folders = [folder] if exists(spark, folder) else []
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, such as a report."""
     require_absent(spark, path)
@@ -93,6 +102,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     # Hadoop moves the draft into the target if another writer has just created it.
     if not file_system.rename(draft, target) or exists(spark, f"{folder}/{draft_name}"):
         raise OSError(f"Could not publish {folder}")
+    _LOG.info("Published %s", folder)
 
 
 @dataclass(frozen=True)

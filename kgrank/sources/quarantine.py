@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from kgrank.sources.files import require_absent
 
+_LOG = logging.getLogger(__name__)
+
 
 class InvalidInputError(ValueError):
     """Raised in strict mode for input that would otherwise be left out."""
@@ -20,4 +25,6 @@ def set_aside(rejects: DataFrame, quarantine: str | None = None, strict: bool =
         rejects = rejects.where("false")
     if quarantine:
         require_absent(rejects.sparkSession, quarantine)
-        rejects.write.parquet(quarantine)
+        written = Observation()
+        rejects.observe(written, F.count("*").alias("rows")).write.parquet(quarantine)
+        _LOG.info("Set %d invalid rows aside in %s", written.get["rows"], quarantine)

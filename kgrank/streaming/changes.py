@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kgrank.operators.changes import (
+    DECISIONS_SCHEMA,
     apply_changes,
     deciding_changes,
     hourly_activity,
@@ -19,10 +20,11 @@ from kgrank.operators.scores import TOP_K, top
 from kgrank.operators.triples import count_copies
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import materialize
-from kgrank.sources.files import Versions, exists
+from kgrank.sources.files import Versions, exists, read_if_stored
 from kgrank.streaming.feeds import consume
 from kgrank.streaming.upserts import UpsertTable, write_once
 
+_COUNTED_TRIPLES_SCHEMA = "s string, p string, o string, copies bigint"
 _COUNTS = ("n_adds", "n_deletes", "n_late")
 
 
@@ -35,8 +37,9 @@ class LiveTriples:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        schema = "s string, p string, o string, changed_at timestamp, change_id bigint, op string"
-        self.decisions = UpsertTable(spark, f"{folder}/decisions", schema, deciding_changes)
+        self.decisions = UpsertTable(
+            spark, f"{folder}/decisions", DECISIONS_SCHEMA, merge=deciding_changes
+        )
 
     def initialize(self, triples: DataFrame) -> None:
         """Store the table that the feed starts from, unless one is stored already."""
@@ -53,9 +56,7 @@ class LiveTriples:
 
     def read(self) -> DataFrame:
         """Return ``(s, p, o, copies, change_id)`` for the triples that are present now."""
-        stored = [path for path in [f"{self._folder}/initial"] if exists(self._spark, path)]
-        reader = self._spark.read.schema("s string, p string, o string, copies bigint")
-        initial = reader.parquet(*stored)
+        initial = read_if_stored(self._spark, f"{self._folder}/initial", _COUNTED_TRIPLES_SCHEMA)
         return apply_changes(initial, materialize(self.decisions.read()))
 
 

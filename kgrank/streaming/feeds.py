@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from kgrank.plans.checkpoints import temporary_checkpoints
 from kgrank.sources.files import count_matches, require_absent
 from kgrank.sources.ntriples import scan_dump
 from kgrank.sources.tables import SCHEMAS
@@ -52,10 +53,11 @@ def consume(
 
     Progress is recorded there too, so a restart repeats at most the last batch, with the same rows
     and number. With an ``interval`` such as ``1 minute`` the query runs until it is stopped;
-    without one it ends when it has caught up.
+    without one it ends when it has caught up. A batch's checkpoints end with the batch.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    handle_and_release = temporary_checkpoints()(handle_batch)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_release)
     return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
 
 

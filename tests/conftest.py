@@ -8,28 +8,23 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from kgrank.session import BROADCAST_LIMIT, MIN_HUB_DEGREE, build_session, overriding
+from kgrank.session import build_session
 from tests import samples
+from tests.settings import AS_IF_HUGE, overriding
 
 Table = Callable[..., DataFrame]
 
-# Nothing counts as small, so tiny tables take the same paths as huge ones.
-AS_IF_HUGE = {
-    BROADCAST_LIMIT.key: "0",
-    MIN_HUB_DEGREE.key: "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[4, 2]",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.master": "local[8, 2]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -49,6 +44,13 @@ def table(spark: SparkSession) -> Table:
     return make
 
 
+@pytest.fixture(scope="session")
+def shared_files(spark: SparkSession) -> Callable[[], set[str]]:
+    """List the files that the session's checkpoint folder holds at the moment."""
+    root = spark.conf.get("spark.checkpoint.dir")
+    return lambda: {f"{folder}/{name}" for folder, _, names in os.walk(root) for name in names}
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with overriding(spark, AS_IF_HUGE):

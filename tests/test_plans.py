@@ -19,10 +19,11 @@ from kgrank.operators.walk import Walk, rank_by_walk, run_walks
 from kgrank.plans.checkpoints import materialize, measure, stage
 from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
 from kgrank.plans.ordering import number_rows, running_totals, top_per_group
-from kgrank.session import BROADCAST_LIMIT, overriding, scratch_folder
+from kgrank.session import BROADCAST_LIMIT, scratch_folder
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
 from tests.samples import random_triples
+from tests.settings import overriding
 
 MANY_TASKS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}
 
@@ -163,5 +164,13 @@ def test_a_long_run_leaves_one_state_and_the_session_as_it_was(spark, table, as_
     assert spark.conf.getAll == settings
 
 
+def test_a_loop_inherits_settings_and_leaves_the_callers_alone(spark, table, as_if_huge):
+    settings = spark.conf.getAll
+    with propagating(build_graph(table(random_triples(seed=0))).transition(), "1D AS x") as flow:
+        assert spark.conf.getAll == settings
+        assert BROADCAST_LIMIT.get(flow.state.sparkSession) == 0
+    assert flow.result().rows.sparkSession is spark
+
+
 def test_scratch_files_go_to_the_configured_folder(spark):
     assert str(Path(scratch_folder(spark, "test")).parent) == spark.conf.get("spark.checkpoint.dir")

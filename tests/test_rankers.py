@@ -12,11 +12,12 @@ from kgrank.operators.prepared import prepare
 from kgrank.operators.ranking import RankSettings
 from kgrank.operators.walk import rank_by_walk
 from kgrank.queries import estimates, rankings
-from kgrank.session import MAX_HUBS, MIN_HUB_DEGREE, overriding
+from kgrank.session import MAX_HUBS, MIN_HUB_DEGREE
 from kgrank.sources.tables import MATRIX_SCHEMA, read_table
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
 from tests.samples import FRIENDS, ODD_TABLES, TWO_FACTS, random_triples
+from tests.settings import overriding
 
 THREE_STEPS = RankSettings(max_steps=3)
 
