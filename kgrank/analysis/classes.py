@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.terms import STANDARD_VOCABULARY, Vocabulary
+from kgrank.functions.terms import IS_COMPLETE, STANDARD_VOCABULARY, Vocabulary, is_literal
+from kgrank.operators.scores import above_mean
 from kgrank.operators.triples import pairs_of
-from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.joins import balanced_join, lookup
+from kgrank.plans.checkpoints import Measured, materialize, measure
+from kgrank.plans.joins import balanced_join, join_side, lookup
 from kgrank.plans.ordering import running_totals, top_per_group
 
 
+def narrowest_classes(
+    triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY
+) -> DataFrame:
+    """Give each subject its smallest class, which says most about it, as ``(s, class_term)``."""
+    members = materialize(pairs_of(triples, vocabulary.type, "s", "class_term")).rows
+    sizes = materialize(members.groupBy("class_term").count())
+    sized = lookup(members, sizes, ["class_term"], keys_from=members)
+    return sized.groupBy("s").agg(F.expr("min(struct(count, class_term)).class_term AS class_term"))
+
+
 def top_members(
     triples: DataFrame, scores: DataFrame, k: int = 10, vocabulary: Vocabulary = STANDARD_VOCABULARY
 ) -> DataFrame:
@@ -33,6 +44,29 @@ def label_priors(
     return ranked.selectExpr("label", "term", "score", prior, "place")
 
 
+def curation_gaps(
+    triples: DataFrame, scores: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY
+) -> DataFrame:
+    """List the subjects and objects, literals aside, that score above the mean but lack basics.
+
+    Returns ``(term, score, n_statements, has_class, has_label)`` where either flag is false.
+    ``n_statements`` counts the rows about the term; it is 0 for a term that is only pointed at.
+    """
+    ends = triples.where(IS_COMPLETE).selectExpr("stack(2, s, p, o, NULL) AS (term, says)")
+    described = (
+        ends.where(f"NOT {is_literal('term')}")
+        .groupBy("term")
+        .agg(
+            F.count("says").alias("n_statements"),
+            F.bool_or(F.col("says").eqNullSafe(vocabulary.type)).alias("has_class"),
+            F.bool_or(F.col("says").eqNullSafe(vocabulary.label)).alias("has_label"),
+        )
+    )
+    important, _ = above_mean(scores)
+    lacking = described.where("NOT (has_class AND has_label)")
+    return join_side(measure(important)).join(lacking, "term")
+
+
 def roll_up(
     triples: DataFrame, scores: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY
 ) -> DataFrame:

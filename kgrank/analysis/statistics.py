@@ -1,4 +1,4 @@
-"""Exact and estimated sizes of a graph, for planning a ranking run."""
+"""Exact and estimated figures of graphs and score vectors, for planning runs and cuts."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from kgrank.functions.terms import IS_COMPLETE, POSITIONS
 from kgrank.operators.term_ids import identify
 from kgrank.operators.triples import count_copies, occurrences, with_copies
 from kgrank.plans.checkpoints import materialize
+from kgrank.plans.ordering import running_totals
 
 # The figures of a graph, with their labels in a report.
 FIGURES = {
@@ -121,3 +122,22 @@ def estimate_percentiles(
     pairs = f"inline(arrays_zip(array({', '.join(map(str, percents))}), estimates))"
     rows = per_run.selectExpr("run_no", "n_terms", f"{pairs} AS (pct, est_score)")
     return rows.select("run_no", "pct", "n_terms", "est_score")
+
+
+def concentration(scores: DataFrame) -> DataFrame:
+    """Return ``(run_no, n_terms, mean_score, gini, top_share)`` over each run's positive scores.
+
+    ``gini`` is 0 if all scores are equal and nears 1 if one term holds everything. ``top_share``
+    is the part of the total held by the best hundredth of the terms, rounded up.
+    """
+    ties = scores.where("score > 0").groupBy("run_no", "score").agg(F.expr("count(*) AS n"))
+    placed = running_totals(ties, ["run_no"], [F.desc("score")], place="n").selectExpr(
+        "run_no", "score", "n", "place - n AS n_better", "place_total AS n_terms"
+    )
+    lead = "n_terms - n - 2 * n_better"
+    in_top = "greatest(0, least(n, (n_terms + 99) div 100 - n_better))"
+    return placed.groupBy("run_no", "n_terms").agg(
+        F.expr("sum(score * n) / n_terms AS mean_score"),
+        F.expr(f"sum(score * n * ({lead})) / sum(score * n) / n_terms AS gini"),
+        F.expr(f"sum(score * {in_top}) / sum(score * n) AS top_share"),
+    )

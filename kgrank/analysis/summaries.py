@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double, uniform_draw
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
 from kgrank.operators.ranking import Ranking
 from kgrank.operators.scores import above_mean, best_first
-from kgrank.plans.checkpoints import measure
-from kgrank.plans.joins import lookup
+from kgrank.plans.checkpoints import materialize, measure
+from kgrank.plans.joins import lookup, lookup_each
 from kgrank.plans.ordering import running_totals, top_per_group
 
 
@@ -39,6 +40,24 @@ def covering_facts(scored: DataFrame, share: float = 0.5) -> DataFrame:
     return needed.selectExpr(*POSITIONS, "score", "held / held_total AS covered")
 
 
+def schema_summary(ranking: Ranking[TripleGraph], classes: DataFrame) -> DataFrame:
+    """Collapse a graph to ``(subject_class, p, object_class, n_triples, total_score)``.
+
+    ``classes`` is ``(s, class_term)``, with one class per term of the graph at most. The class of
+    any other term, such as a literal, is null.
+    """
+    terms = ranking.graph.terms
+    by_id = ranking.graph.ids.encode(classes, ["s"]).selectExpr("s_id AS id", "class_term AS class")
+    scored = ranking.encoded_triples().select(*POSITION_IDS, "score")
+    degrees = terms.rows.select("id", "degree")
+    classed = lookup_each(scored, ["s_id", "o_id"], materialize(by_id), "left", degrees=degrees)
+    edges = classed.groupBy(
+        F.expr("s_id_class AS subject_class"), "p_id", F.expr("o_id_class AS object_class")
+    ).agg(F.expr("count(*) AS n_triples"), F.expr("sum(score) AS total_score"))
+    named = lookup(edges, terms.project("id AS p_id", "term AS p"), ["p_id"])
+    return named.select("subject_class", "p", "object_class", "n_triples", "total_score")
+
+
 def sample_by_score(
     scored: DataFrame, mean: float, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:

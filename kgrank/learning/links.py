@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgrank.analysis.classes import narrowest_classes
 from kgrank.functions.terms import (
     IS_COMPLETE,
     POSITIONS,
@@ -53,7 +54,7 @@ def propose_links(
     links = triples.where(f"{IS_COMPLETE} AND NOT {is_literal('o')}").select(*POSITIONS)
     facts = materialize(links.distinct()).rows
     wanted = materialize(subjects.select("s").distinct())
-    classes = _narrowest_classes(facts, vocabulary)
+    classes = materialize(narrowest_classes(facts, vocabulary))
     by_class, by_neighbour, mutual = run_together(
         spark,
         lambda: _by_class(facts, classes, wanted, k),
@@ -70,15 +71,6 @@ def propose_links(
     return top_per_group(candidates, ["s"], [F.desc("confidence"), "p", "o"], k)
 
 
-def _narrowest_classes(facts: DataFrame, vocabulary: Vocabulary) -> Measured:
-    """Give each subject its smallest class, which says most about it, as ``(s, class_term)``."""
-    members = facts.where(F.col("p") == vocabulary.type).selectExpr("s", "o AS class_term")
-    sizes = materialize(members.groupBy("class_term").count())
-    smallest = F.expr("min(struct(count, class_term)).class_term AS class_term")
-    sized = lookup(members, sizes, ["class_term"], keys_from=members)
-    return materialize(sized.groupBy("s").agg(smallest))
-
-
 def _by_class(facts: DataFrame, classes: Measured, wanted: Measured, k: int) -> DataFrame:
     """Offer each subject the ``k`` best rules of its class that it does not meet already.
 

@@ -46,7 +46,8 @@ class TypeModel:
     def predict(self, subjects: Measured, features: DataFrame) -> DataFrame:
         """Add ``predicted_class`` to distinct subjects ``s``; without evidence, the commonest."""
         wanted = lookup(features, subjects.project("s"), ["s"], "semi", keys_from=features)
-        wanted = materialize(wanted).rows
+        # With a subject's features side by side, its wide rows are summed before their shuffle.
+        wanted = materialize(wanted.repartitionByRange(F.xxhash64("s"), "feature")).rows
         sizes = materialize(wanted.groupBy("s").agg(F.expr("count(*) AS n_features")))
         sums = ", ".join(f"sum(gain[{k}])" for k in range(self.width))
         gains = balanced_join(wanted, self.evidence, ["feature"]).groupBy("s", "block")

@@ -20,7 +20,11 @@ merged_b AS (SELECT i, j, sum(val) AS val FROM b GROUP BY ALL)"""
 
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multiply the two sparse matrices."""
+    """Multiply the two sparse matrices.
+
+    Returns ``(i, j, val)``: every cell that some pair of stored cells adds to, even if it comes to
+    zero.
+    """
     return matrix.multiply(*_operands(spark, data_dir))
 
 
@@ -31,7 +35,10 @@ FROM merged_a l JOIN merged_b r ON l.j = r.i GROUP BY ALL"""
 
 
 def matrix_vector_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply ``matrix_a`` to every stored score vector."""
+    """Apply ``matrix_a`` to every stored score vector.
+
+    Returns ``(run_no, i, val)``: rows that meet none of a run's scores are left out.
+    """
     runs = score_matrix(read_table(spark, data_dir, "term_scores"))
     product = matrix.multiply(read_table(spark, data_dir, "matrix_a"), runs)
     return product.selectExpr("j AS run_no", "i", "val")
@@ -43,7 +50,10 @@ SELECT run_no, i, sum(val * score) AS val FROM merged_a JOIN vectors ON j = term
 
 
 def matrix_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply ``matrix_a`` to a vector of ones, which shows how far it is from row-stochastic."""
+    """Apply ``matrix_a`` to a vector of ones, which shows how far it is from row-stochastic.
+
+    Returns ``(i, val)``: the sum of each row that stores a cell.
+    """
     cells = read_table(spark, data_dir, "matrix_a")
     ones = vectors.constant_vector(matrix.transpose(cells), 1.0)
     return matrix.multiply(cells, ones.selectExpr("i", "0L AS j", "val")).drop("j")
@@ -53,7 +63,10 @@ ROW_SUMS_SQL = f"WITH {_OPERANDS} SELECT i, sum(val) AS val FROM a GROUP BY i"
 
 
 def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the two matrices cell by cell, treating missing cells as zero."""
+    """Add the two matrices cell by cell, treating missing cells as zero.
+
+    Returns ``(i, j, val)``: every cell that either matrix stores.
+    """
     return _add_in_common_shape(spark, data_dir, common_only=False)
 
 
@@ -62,7 +75,10 @@ WITH {_OPERANDS} SELECT i, j, sum(val) AS val FROM (FROM a UNION ALL FROM b) GRO
 
 
 def matrix_add_common(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the two matrices only where both store a cell."""
+    """Add the two matrices only where both store a cell.
+
+    Returns ``(i, j, val)``: a stored zero counts as stored.
+    """
     return _add_in_common_shape(spark, data_dir, common_only=True)
 
 
@@ -71,7 +87,10 @@ WITH {_OPERANDS} SELECT i, j, l.val + r.val AS val FROM merged_a l JOIN merged_b
 
 
 def matrix_divide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multiply ``matrix_a`` by the reciprocals of the values that ``matrix_b`` stores."""
+    """Multiply ``matrix_a`` by the reciprocals of the values that ``matrix_b`` stores.
+
+    Returns ``(i, j, val)``: a stored zero divisor gives an infinity or NaN.
+    """
     return matrix.divide(*_operands(spark, data_dir))
 
 
@@ -83,7 +102,10 @@ FROM a JOIN b ON a.j = b.i GROUP BY ALL"""
 
 
 def matrix_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multiply every stored cell of ``matrix_a`` by the damping factor."""
+    """Multiply every stored cell of ``matrix_a`` by the damping factor.
+
+    Returns ``(i, j, val)``: repeated cells stay separate rows.
+    """
     return matrix.scale(read_table(spark, data_dir, "matrix_a"), DAMPING)
 
 
@@ -91,7 +113,10 @@ SCALED_SQL = f"WITH {_OPERANDS} SELECT i, j, val * 0.85::DOUBLE AS val FROM a"
 
 
 def matrix_divide_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide every stored cell of ``matrix_b`` by the matrix's row count."""
+    """Divide every stored cell of ``matrix_b`` by the matrix's row count.
+
+    Returns ``(i, j, val)``: repeated cells stay separate rows.
+    """
     cells = read_table(spark, data_dir, "matrix_b")
     return matrix.divide_by_scalar(cells, matrix.infer_shape(cells).n_rows)
 
@@ -100,7 +125,10 @@ DIVIDED_SQL = f"WITH {_OPERANDS} SELECT i, j, val / (SELECT max(i) + 1 FROM b) A
 
 
 def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transpose ``matrix_a``."""
+    """Transpose ``matrix_a``.
+
+    Returns ``(i, j, val)``: repeated cells stay separate rows.
+    """
     return matrix.transpose(read_table(spark, data_dir, "matrix_a"))
 
 
@@ -108,7 +136,11 @@ TRANSPOSED_SQL = f"WITH {_OPERANDS} SELECT a.j AS i, a.i AS j, val FROM a"
 
 
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the dimensions and fill of both sparse matrices."""
+    """Infer the dimensions and fill of both sparse matrices.
+
+    Returns ``(matrix, n_rows, n_cols, n_entries, n_cells)``: entries count repeats, and cells do
+    not.
+    """
     first, second = (
         matrix.describe(read_table(spark, data_dir, name)).selectExpr(f"'{name}' AS matrix", "*")
         for name in ("matrix_a", "matrix_b")
@@ -125,7 +157,10 @@ SELECT 'matrix_a' AS matrix, {_FILL} FROM a UNION ALL SELECT 'matrix_b', {_FILL}
 
 
 def dense_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multiply every element of the dense matrix by the damping factor."""
+    """Multiply every element of the dense matrix by the damping factor.
+
+    Returns ``(i, vals)``: null rows and elements stay null.
+    """
     return dense.scale(read_table(spark, data_dir, "dense_rows"), DAMPING)
 
 
@@ -134,7 +169,10 @@ SELECT i, list_transform(vals, lambda x: x * 0.85::DOUBLE) AS vals FROM dense_ro
 
 
 def dense_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transpose the dense matrix, keeping the order of rows and columns."""
+    """Transpose the dense matrix, keeping the order of rows and columns.
+
+    Returns ``(j, vals)``: one row per column, in which missing and null elements are 0.
+    """
     return dense.transpose(read_table(spark, data_dir, "dense_rows"))
 
 
@@ -145,7 +183,10 @@ GROUP BY j"""
 
 
 def dense_transpose_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transpose the dense matrix into bounded blocks, for heights that no single array can hold."""
+    """Transpose the dense matrix into bounded blocks, for heights that no single array can hold.
+
+    Returns ``(j, block, vals)``: a column is its blocks in ascending order.
+    """
     rows = read_table(spark, data_dir, "dense_rows")
     return dense.transpose_in_blocks(rows, dense.infer_shape(rows).n_cols)
 
@@ -157,7 +198,10 @@ GROUP BY j, block"""
 
 
 def dense_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the dense matrix into cells, for use with the sparse operators."""
+    """Turn the dense matrix into cells, for use with the sparse operators.
+
+    Returns ``(i, j, val)``: every element that is not null, zeros included.
+    """
     return dense.to_cells(read_table(spark, data_dir, "dense_rows"))
 
 
@@ -167,7 +211,10 @@ WHERE val IS NOT NULL"""
 
 
 def cells_to_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather each term's scores in the first four runs into one dense row."""
+    """Gather each term's scores in the first four runs into one dense row.
+
+    Returns ``(term_id, vals)``: a run without a score for the term gives 0.
+    """
     cells = score_matrix(read_table(spark, data_dir, "term_scores"))
     return dense.from_cells(cells, _RUNS_PER_ROW).toDF("term_id", "vals")
 
@@ -180,7 +227,10 @@ FROM vectors WHERE run_no BETWEEN 0 AND 3 GROUP BY term_id"""
 
 
 def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the Euclidean distance between every two stored score vectors."""
+    """Measure the Euclidean distance between every two stored score vectors.
+
+    Returns ``(run_a, run_b, n_common, distance)``: over the ids that both runs score.
+    """
     distances = vectors.column_distances(score_matrix(read_table(spark, data_dir, "term_scores")))
     return distances.selectExpr("int(a) AS run_a", "int(b) AS run_b", "n_common", "distance")
 

@@ -18,7 +18,10 @@ from kgrank.sources.tables import read_table
 
 
 def read_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump files as a triple table in which each term has one spelling."""
+    """Load the dump files as a triple table in which each term has one spelling.
+
+    Returns ``(file_name, s, p, o)``: one row per valid line, repeats included.
+    """
     return ntriples.read_ntriples(spark, dump_folder(spark, data_dir))
 
 
@@ -26,7 +29,11 @@ CANONICAL_TRIPLES_SQL = f"WITH {sql.DUMP} SELECT * FROM dump"
 
 
 def validate_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dump file's good and bad lines, and set the bad ones aside."""
+    """Count each dump file's good and bad lines, and set the bad ones aside.
+
+    Returns ``(file_name, n_lines, n_skipped, n_valid, n_malformed, n_distinct, first_bad_line)``:
+    blank lines and comments count as skipped.
+    """
     lines = read_table(spark, data_dir, "nt_lines")
     return validate_dump(lines, scratch_folder(spark, "validation"))
 
@@ -43,7 +50,11 @@ FROM parsed GROUP BY file_name"""
 
 
 def write_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the triple table as N-Triples, and count the lines that the files hold."""
+    """Export the triple table as N-Triples, and count the lines that the files hold.
+
+    Returns ``(line, copies)``: rows that would not read back as themselves are quarantined, not
+    repaired.
+    """
     folder = scratch_folder(spark, "ntriples")
     triples = read_table(spark, data_dir, "triples")
     ntriples.write_ntriples(triples, f"{folder}/dump", quarantine=f"{folder}/quarantine")
@@ -60,7 +71,10 @@ GROUP BY line"""
 
 
 def read_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both exported matrices from their text files, adding up repeated cells."""
+    """Load both exported matrices from their text files, adding up repeated cells.
+
+    Returns ``(folder, i, j, val, n_lines)``: invalid lines are quarantined.
+    """
     cells = _read_export_parts(spark, data_dir, exports.MATRIX_FOLDERS).groupBy("folder", "i", "j")
     return cells.agg(F.expr("sum(val) AS val"), F.expr("count(*) AS n_lines"))
 
@@ -69,7 +83,11 @@ EXPORTED_CELLS_SQL = f"WITH {sql.EXPORT} SELECT * FROM export_cells"
 
 
 def read_dictionary_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both exported dictionaries from their text files, keeping labels whole."""
+    """Load both exported dictionaries from their text files, keeping labels whole.
+
+    Returns ``(folder, id, label, n_lines)``: an id with two labels gives two rows, and invalid
+    lines are quarantined.
+    """
     labels = _read_export_parts(spark, data_dir, exports.DICTIONARY_FOLDERS)
     return labels.groupBy("folder", "id", "label").agg(F.expr("count(*) AS n_lines"))
 
@@ -78,7 +96,10 @@ EXPORTED_LABELS_SQL = f"WITH {sql.EXPORT} SELECT folder, id, label, n_lines FROM
 
 
 def write_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export ``matrix_a`` as ``i,j,value`` lines, and read them back."""
+    """Export ``matrix_a`` as ``i,j,value`` lines, and read them back.
+
+    Returns ``(i, j, val)``: exactly the matrix's complete rows, since no digit is lost on the way.
+    """
     folder = scratch_folder(spark, "matrix")
     exports.write_matrix(read_table(spark, data_dir, "matrix_a"), folder)
     return exports.read_matrix(spark, folder, any_number=True)
@@ -89,7 +110,10 @@ SELECT i, j, val FROM matrix_a WHERE i IS NOT NULL AND j IS NOT NULL AND val IS
 
 
 def audit_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the export's ids whose row is unsound or unmirrored, or whose label is not unique."""
+    """List the export's ids whose row is unsound or unmirrored, or whose label is not unique.
+
+    Returns ``(kind, id, row_sum, n_unmirrored, n_labels)``: a sound export gives no rows.
+    """
     return faulty_ids(exports.parse_export(read_table(spark, data_dir, "export_lines")))
 
 
@@ -111,7 +135,10 @@ WHERE abs(row_sum - 1) > 1e-6 OR n_unmirrored <> 0 OR n_labels <> 1"""
 
 
 def export_sorted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each stored score vector as a complete ranking, and return its numbered lines."""
+    """Write each stored score vector as a complete ranking, and return its numbered lines.
+
+    Returns ``(run_no, line_no, term, score)``: lines count from 1 in each run, best score first.
+    """
     return write_sorted_runs(all_runs(spark, data_dir), scratch_folder(spark, "rankings"))
 
 

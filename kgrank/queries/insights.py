@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgrank.analysis import attribution, evaluation, summaries
+from kgrank.analysis import attribution, classes, evaluation, summaries
 from kgrank.operators.graph import build_graph
 from kgrank.operators.pagerank import rank_by_pagerank
 from kgrank.operators.walk import rank_by_walk
@@ -13,11 +13,14 @@ from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import scored_facts, walk_of_triples
 from kgrank.session import scratch_folder
 from kgrank.sources.scores import read_per_dataset, write_per_dataset
-from kgrank.sources.tables import read_table
+from kgrank.sources.tables import VOCABULARY, read_table
 
 
 def salient_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the above-average facts in one folder per supplying dataset, and read them back."""
+    """Publish the above-average facts in one folder per supplying dataset, and read them back.
+
+    Returns ``(s, p, o, dataset)``: one row per kept triple and dataset that supplied it.
+    """
     triples, folder = read_table(spark, data_dir, "triples"), scratch_folder(spark, "salient")
     write_per_dataset(summaries.salient_supply(walk_of_triples(spark, data_dir), triples), folder)
     return read_per_dataset(spark, folder)
@@ -30,7 +33,10 @@ WHERE {sql.IS_SALIENT}"""
 
 
 def entity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every subject by its five most important facts."""
+    """Summarise every subject by its five most important facts.
+
+    Returns ``(s, p, o, place, score)``: places count from 1 for each subject.
+    """
     return summaries.best_facts_per_subject(scored_facts(spark, data_dir))
 
 
@@ -43,7 +49,11 @@ FROM walk_facts QUALIFY place <= 5"""
 
 
 def coverage_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the graph by the fewest facts that carry half of its importance."""
+    """Summarise the graph by the fewest facts that carry half of its importance.
+
+    Returns ``(s, p, o, score, covered)``: ``covered`` is the share held by a fact and all better
+    ones.
+    """
     return summaries.covering_facts(scored_facts(spark, data_dir))
 
 
@@ -55,15 +65,45 @@ FROM (SELECT *, sum(score) OVER (ORDER BY {sql.rounded("score")} DESC, s, p, o)
 WHERE held - score < total / 2"""
 
 
+def schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which classes the predicates connect, and how much importance each such link holds.
+
+    Returns ``(subject_class, p, object_class, n_triples, total_score)``: a term counts under its
+    smallest class, or under null if it has none.
+    """
+    narrowest = classes.narrowest_classes(read_table(spark, data_dir, "triples"), VOCABULARY)
+    return summaries.schema_summary(walk_of_triples(spark, data_dir), narrowest)
+
+
+CLASS_LINKS_SQL = f"""
+WITH RECURSIVE {sql.WALK},
+narrowest AS (
+    SELECT s AS term, o AS class_term
+    FROM (SELECT *, count(*) OVER (PARTITION BY o) AS n FROM facts WHERE p = '{VOCABULARY.type}')
+    QUALIFY row_number() OVER (PARTITION BY s ORDER BY n, o) = 1)
+SELECT a.class_term AS subject_class, p, b.class_term AS object_class, count(*) AS n_triples,
+       sum(score) AS total_score
+FROM walk_facts LEFT JOIN narrowest a ON a.term = s LEFT JOIN narrowest b ON b.term = o
+GROUP BY ALL"""
+
+
 def sample_triples_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of about a tenth of the graph that favours important facts."""
+    """Draw a repeatable sample of about a tenth of the graph that favours important facts.
+
+    Returns ``(s, p, o, probability)``: weighing a kept fact by one over its probability gives
+    unbiased totals.
+    """
     ranking = walk_of_triples(spark, data_dir, keep_text=True)
     mean = ranking.total / max(1, ranking.graph.n_triples)
     return summaries.sample_by_score(ranking.triples(), mean)
 
 
 def predicate_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which predicates carry the importance, and how many of their facts are salient."""
+    """Show which predicates carry the importance, and how many of their facts are salient.
+
+    Returns ``(p, n_triples, total_score, max_score, n_salient)``: salient facts score above the
+    graph's mean.
+    """
     return attribution.by_predicate(walk_of_triples(spark, data_dir))
 
 
@@ -75,7 +115,11 @@ FROM walk_facts GROUP BY p"""
 
 
 def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain every term's score by the three predicates through which most of it arrives."""
+    """Explain every term's score by the three predicates through which most of it arrives.
+
+    Returns ``(term, place, p, received)``: ``received`` is what the predicate's facts pass to the
+    term.
+    """
     return attribution.explain_terms(scored_facts(spark, data_dir))
 
 
@@ -90,7 +134,11 @@ QUALIFY place <= 3"""
 
 
 def dataset_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit the merged graph's importance to the datasets that supplied its facts."""
+    """Credit the merged graph's importance to the datasets that supplied its facts.
+
+    Returns ``(dataset, n_rows, credit, fraction, sole_credit)``: ``sole_credit`` comes from facts
+    that no other dataset has.
+    """
     triples = read_table(spark, data_dir, "triples")
     return attribution.by_dataset(walk_of_triples(spark, data_dir), triples)
 
@@ -105,7 +153,11 @@ FROM statements JOIN walk_facts USING (s, p, o) JOIN suppliers USING (s, p, o) G
 
 
 def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely the cheaper walk agrees with PageRank."""
+    """Measure how closely the cheaper walk agrees with PageRank.
+
+    Returns ``(n_terms, spearman, n_common_top)``: the rank correlation, and the terms among the
+    10,000 best of both.
+    """
     graph = build_graph(read_table(spark, data_dir, "triples"))
     rankings = run_together(spark, lambda: rank_by_walk(graph), lambda: rank_by_pagerank(graph))
     return evaluation.compare_rankings(*(ranking.terms() for ranking in rankings))
@@ -128,7 +180,11 @@ FROM ranked"""
 
 
 def rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the ranking of facts against people's judgments, subject by subject."""
+    """Evaluate the ranking of facts against people's judgments, subject by subject.
+
+    Returns ``(s, n_agree, n_disagree, n_tied)``: counts of the subject's pairs of differently
+    graded facts.
+    """
     ratings = read_table(spark, data_dir, "fact_ratings")
     return evaluation.rating_agreement(walk_of_triples(spark, data_dir), ratings)
 

@@ -11,24 +11,38 @@ from kgrank.sources.tables import VOCABULARY, read_table
 
 
 def learn_fact_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from people's ratings how important facts are, and predict a grade for every fact."""
+    """Learn from people's ratings how important facts are, and predict a grade for every fact.
+
+    Returns ``(s, p, o, predicted_grade)``: grades run from 0 to 3. The model is saved with its
+    error on held-out ratings.
+    """
     triples = read_table(spark, data_dir, "triples")
     ratings = read_table(spark, data_dir, "fact_ratings")
     return grades.learn_grades(triples, ratings, scratch_folder(spark, "grade-model"))
 
 
 def predict_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a class for the subjects that lack one, and for a held-out fifth of the others."""
+    """Predict a class for the subjects that lack one, and for a held-out fifth of the others.
+
+    Returns ``(s, is_test, predicted_class)``: a report gives the accuracy on the held-out subjects.
+    """
     triples = read_table(spark, data_dir, "triples")
     return types.predict_missing_types(triples, scratch_folder(spark, "type-model"), VOCABULARY)
 
 
 def term_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a unit vector of 16 numbers for every term; related terms have a high cosine."""
+    """Learn a unit vector of 16 numbers for every term; related terms have a high cosine.
+
+    Returns ``(term, vector)``: ``embeddings.related_terms`` searches them.
+    """
     return embeddings.embed_terms(build_graph(read_table(spark, data_dir, "triples")))
 
 
 def predict_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the five likeliest missing facts for every subject of above-average importance."""
+    """Propose the five likeliest missing facts for every subject of above-average importance.
+
+    Returns ``(s, p, o, confidence, rule, place)``: ``rule`` names the kind of evidence behind a
+    proposal.
+    """
     triples = read_table(spark, data_dir, "triples")
     return links.propose_links(triples, links.important_subjects(triples), vocabulary=VOCABULARY)

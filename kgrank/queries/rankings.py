@@ -21,7 +21,10 @@ from kgrank.sources.tables import VOCABULARY, read_table
 
 
 def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every term, predicates and literals included, by the damped walk."""
+    """Score every term, predicates and literals included, by the damped walk.
+
+    Returns ``(term, score, normalized)``: the last column is the term's share of all scores.
+    """
     return walk_of_triples(spark, data_dir).terms(normalized=True)
 
 
@@ -31,7 +34,10 @@ SELECT term, score, score / sum(score) OVER () AS normalized FROM walk_terms"""
 
 
 def important_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer which terms matter most: those that the walk scores above the mean."""
+    """Answer which terms matter most: those that the walk scores above the mean.
+
+    Returns ``(term, score)``: if all terms tie, there are no rows.
+    """
     important, _ = walk_of_triples(spark, data_dir).salient_terms()
     return important
 
@@ -42,7 +48,11 @@ SELECT term, score FROM walk_terms WHERE score > (SELECT favg(score) FROM walk)
 
 
 def rank_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every fact by passing the walk's term scores on to the triples."""
+    """Score every fact by passing the walk's term scores on to the triples.
+
+    Returns ``(s, p, o, score)``: one row per distinct triple. The scores have the same total as the
+    terms'.
+    """
     return scored_facts(spark, data_dir).select("s", "p", "o", "score")
 
 
@@ -50,12 +60,19 @@ TRIPLE_SCORES_SQL = f"WITH RECURSIVE {sql.WALK} SELECT s, p, o, score FROM walk_
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record each step of the walk, to choose a tolerance and to see what a step costs."""
+    """Record each step of the walk, to choose a tolerance and to see what a step costs.
+
+    Returns ``(step, delta, total, converged, seconds)``: ``delta`` is the Euclidean distance that
+    the scores moved.
+    """
     return trace_table(spark, walk_of_triples(spark, data_dir).trace)
 
 
 def pagerank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every term by PageRank over triples and terms together."""
+    """Score every term by PageRank over triples and terms together.
+
+    Returns ``(term, score)``: scores are not normalised.
+    """
     return rank_by_pagerank(build_graph(read_table(spark, data_dir, "triples"))).terms()
 
 
@@ -65,7 +82,10 @@ SELECT term, score FROM pagerank JOIN terms USING (node)"""
 
 
 def pagerank_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every fact by PageRank, as a node of its own and from its terms' final scores."""
+    """Score every fact by PageRank, as a node of its own and from its terms' final scores.
+
+    Returns ``(s, p, o, node_score, score)``: one row per distinct triple.
+    """
     graph = build_graph(read_table(spark, data_dir, "triples"), keep_text=True)
     return rank_by_pagerank(graph).triple_nodes().select("s", "p", "o", "node_score", "score")
 
@@ -79,7 +99,10 @@ FROM facts JOIN spread USING (fact) JOIN pagerank ON node = -fact"""
 
 
 def pagerank_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every triple and term of the text export as a node of the merged matrix."""
+    """Score every triple and term of the text export as a node of the merged matrix.
+
+    Returns ``(kind, id, score)``: every id that occurs in a cell, labelled or not.
+    """
     text = parse_export(read_table(spark, data_dir, "export_lines"))
     nodes, _ = rank_nodes(import_graph(text.w, text.f, text.terms, text.triples))
     return nodes.drop("degree")
@@ -92,7 +115,11 @@ FROM pagerank"""
 
 
 def power_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the damped iteration on the weighted links of ``matrix_a``."""
+    """Run the damped iteration on the weighted links of ``matrix_a``.
+
+    Returns ``(i, score, iterations)``: one row per index of a positive cell. Rows are first scaled
+    to sum to 1.
+    """
     return walk.power_iteration(read_table(spark, data_dir, "matrix_a"))
 
 
@@ -112,12 +139,18 @@ SELECT node AS i, score, k AS iterations FROM walk"""
 
 
 def rank_terms_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the walk's limiting scores, each to within a relative 1e-5."""
+    """Compute the walk's limiting scores, each to within a relative 1e-5.
+
+    Returns ``(term, score)``: scores sum to 1, and do not depend on a start value.
+    """
     return rank_to_limit(build_graph(read_table(spark, data_dir, "triples"))).terms()
 
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the graph under four damping factors, to see how much the choice matters."""
+    """Rank the graph under four damping factors, to see how much the choice matters.
+
+    Returns ``(damping_pct, term, score, iterations)``: each factor stops on its own.
+    """
     graph = build_graph(read_table(spark, data_dir, "triples"))
     scores = variations.sweep_damping(graph, [0.5, 0.7, 0.85, 0.95])
     return scores.selectExpr("int(rint(damping * 100)) AS damping_pct", "* EXCEPT (damping)")
@@ -130,7 +163,10 @@ SELECT g AS damping_pct, term, score, k AS iterations FROM walk_terms"""
 
 
 def rank_each_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every dataset as a graph of its own, all in one run."""
+    """Rank every dataset as a graph of its own, all in one run.
+
+    Returns ``(dataset, term, score, iterations)``: rows without a dataset form a graph too.
+    """
     return rank_each(read_table(spark, data_dir, "triples"), "dataset")
 
 
@@ -143,7 +179,11 @@ FROM walk_terms JOIN (SELECT DISTINCT g, dataset FROM numbered) USING (g)"""
 
 
 def topic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all terms for each topic, with a walk that restarts at the topic's terms."""
+    """Score all terms for each topic, with a walk that restarts at the topic's terms.
+
+    Returns ``(topic, term, score)``: each topic's scores sum to 1, and terms that it never reaches
+    score 0.
+    """
     graph = build_graph(read_table(spark, data_dir, "triples"))
     return variations.rank_topics(graph, read_table(spark, data_dir, "topic_terms"))
 
@@ -168,7 +208,11 @@ SELECT g AS topic, term, score FROM walk JOIN terms USING (g, node)"""
 
 
 def duplicate_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much repeated statements inflate or depress each term's score."""
+    """Show how much repeated statements inflate or depress each term's score.
+
+    Returns ``(term, score_all, score_distinct, ratio)``: a ratio above 1 marks a term that repeats
+    favour.
+    """
     return variations.duplicate_effect(read_table(spark, data_dir, "triples"))
 
 
@@ -183,7 +227,11 @@ FROM walk_terms GROUP BY term"""
 
 
 def rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which terms gained or lost importance through the feed's edits."""
+    """Show which terms gained or lost importance through the feed's edits.
+
+    Returns ``(term, old_score, new_score, ratio)``: a score is null where that graph lacks the
+    term.
+    """
     triples = read_table(spark, data_dir, "triples")
     return variations.rank_drift(triples, feed_decisions(spark, data_dir))
 
@@ -198,7 +246,10 @@ FROM walk_terms GROUP BY term"""
 
 
 def merge_aliases_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of aliases, merge them and rank, so that no thing's score is split."""
+    """Write the table of aliases, merge them and rank, so that no thing's score is split.
+
+    Returns ``(term, score, n_names)``: a group of aliases goes by its smallest term.
+    """
     triples, folder = read_table(spark, data_dir, "triples"), scratch_folder(spark, "aliases")
     groups = alias_groups(triples, VOCABULARY)
     groups.write.parquet(folder)

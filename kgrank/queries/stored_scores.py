@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgrank.analysis import attribution, classes
+from kgrank.analysis import attribution, classes, statistics
 from kgrank.operators.graph import build_graph
-from kgrank.operators.scores import above_group_mean, top_per_run
+from kgrank.operators.scores import above_group_mean, top_per_run, usable_scores
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import all_runs, latest_run
 from kgrank.sources.tables import VOCABULARY, read_table
 
 
 def scores_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the terms that score above their run's average."""
+    """Keep the terms that score above their run's average.
+
+    Returns ``(run_no, term, score, mean_score)``: the mean is over the terms that the dictionary
+    names.
+    """
     return above_group_mean(all_runs(spark, data_dir), ["run_no"])
 
 
@@ -24,7 +28,10 @@ QUALIFY score - mean_score > 1e-12 * abs(mean_score)"""
 
 
 def top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 10,000 best terms of each run."""
+    """List the 10,000 best terms of each run.
+
+    Returns ``(run_no, place, term, score)``: ties go to the smaller term.
+    """
     return top_per_run(all_runs(spark, data_dir))
 
 
@@ -35,8 +42,31 @@ SELECT run_no, row_number() OVER (PARTITION BY run_no ORDER BY score DESC, term)
 FROM named QUALIFY place <= 10000"""
 
 
+def score_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how unevenly each run spreads its scores, to judge what a short top list covers.
+
+    Returns ``(run_no, n_terms, mean_score, gini, top_share)``: only positive scores count, and
+    ``top_share`` is that of the best hundredth.
+    """
+    return statistics.concentration(usable_scores(read_table(spark, data_dir, "term_scores")))
+
+
+CONCENTRATION_SQL = f"""
+WITH {sql.STORED_SCORES}
+SELECT run_no, n AS n_terms, avg(score) AS mean_score,
+       sum((2 * k - n - 1) * score) / sum(score) / n AS gini,
+       sum(score) FILTER (100 * (n - k) < n) / sum(score) AS top_share
+FROM (SELECT *, row_number() OVER (PARTITION BY run_no ORDER BY score) AS k,
+             count(*) OVER (PARTITION BY run_no) AS n FROM vectors WHERE score > 0)
+GROUP BY run_no, n"""
+
+
 def spread_scores_to_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score facts from the latest run's term scores, without iterating."""
+    """Score facts from the latest run's term scores, without iterating.
+
+    Returns ``(s, p, o, score)``: one row per distinct triple. Terms without a score pass on
+    nothing.
+    """
     graph = build_graph(read_table(spark, data_dir, "triples"), keep_text=True)
     return attribution.spread_stored_scores(graph, latest_run(spark, data_dir))
 
@@ -48,7 +78,11 @@ GROUP BY s, p, o"""
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most important members of each class."""
+    """List the ten most important members of each class.
+
+    Returns ``(class_term, term, place, score)``: stated members only, by the scores of the latest
+    run.
+    """
     triples = read_table(spark, data_dir, "triples")
     return classes.top_members(triples, latest_run(spark, data_dir), vocabulary=VOCABULARY)
 
@@ -62,7 +96,11 @@ JOIN latest USING (term) QUALIFY place <= 10"""
 
 
 def label_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the candidates for each name by importance, as priors for entity linking."""
+    """Order the candidates for each name by importance, as priors for entity linking.
+
+    Returns ``(label, term, score, prior, place)``: ``prior`` is the candidate's share of the
+    label's total score.
+    """
     triples = read_table(spark, data_dir, "triples")
     return classes.label_priors(triples, latest_run(spark, data_dir), VOCABULARY)
 
@@ -77,8 +115,33 @@ SELECT *, score / nullif(sum(score) OVER (PARTITION BY label), 0) AS prior,
 FROM candidates"""
 
 
+def curation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the important resources that lack a class or a name, for curators to mend first.
+
+    Returns ``(term, score, n_statements, has_class, has_label)``: important means above the mean of
+    the latest run.
+    """
+    triples = read_table(spark, data_dir, "triples")
+    return classes.curation_gaps(triples, latest_run(spark, data_dir), VOCABULARY)
+
+
+CURATION_GAPS_SQL = f"""
+WITH {sql.STATEMENTS}, {sql.STORED_SCORES}
+SELECT term, score, count(s) AS n_statements,
+       count(*) FILTER (p = '{VOCABULARY.type}') > 0 AS has_class,
+       count(*) FILTER (p = '{VOCABULARY.label}') > 0 AS has_label
+FROM latest LEFT JOIN statements ON s = term
+WHERE term IN (SELECT unnest([s, o]) FROM statements) AND term[1] <> '"'
+  AND score > (SELECT favg(score) + 1e-12 * abs(favg(score)) FROM latest)
+GROUP BY term, score HAVING NOT (has_class AND has_label)"""
+
+
 def class_importance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the importance of each class's members up the class hierarchy."""
+    """Total the importance of each class's members up the class hierarchy.
+
+    Returns ``(class_term, n_direct, n_members, total_score)``: a member counts once per class,
+    however many paths lead there.
+    """
     triples = read_table(spark, data_dir, "triples")
     return classes.roll_up(triples, latest_run(spark, data_dir), VOCABULARY)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import dump_folder
-from kgrank.session import scratch_folder
+from kgrank.session import STATE_ON_DISK, scratch_folder, sibling_session
 from kgrank.sources.tables import read_table
 from kgrank.streaming.changes import HourlyActivity, LiveRanking, LiveTriples
 from kgrank.streaming.dumps import TermDegrees, TripleCounts
@@ -16,7 +16,10 @@ _BATCHES = 3
 
 
 def stream_ingest_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump files as they arrive into a table of counted triples, exactly once."""
+    """Load the dump files as they arrive into a table of counted triples, exactly once.
+
+    Returns ``(s, p, o, copies, first_file)``: the stored table once the stream has caught up.
+    """
     job = TripleCounts(spark, scratch_folder(spark, "ingest"))
     job.start(replay_dump(spark, dump_folder(spark, data_dir), _BATCHES)).awaitTermination()
     return job.table.read()
@@ -28,14 +31,21 @@ SELECT s, p, o, count(*) AS copies, min(file_name) AS first_file FROM dump GROUP
 
 
 def stream_term_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the term dictionary and each term's degree current while dump lines stream in."""
+    """Keep the term dictionary and each term's degree current while dump lines stream in.
+
+    Returns ``(term, term_id, degree)``: ids run from 0 without gaps, and never change.
+    """
     job = TermDegrees(spark, scratch_folder(spark, "degrees"))
     job.start(replay_dump(spark, dump_folder(spark, data_dir), _BATCHES)).awaitTermination()
     return job.table.read()
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored triple table in step with adds and deletes that come late or twice."""
+    """Keep a stored triple table in step with adds and deletes that come late or twice.
+
+    Returns ``(s, p, o, copies, change_id)``: the triples present at the end, with their deciding
+    change if any.
+    """
     job = LiveTriples(spark, scratch_folder(spark, "live-triples"))
     job.initialize(read_table(spark, data_dir, "triples"))
     job.start(_feed(spark, data_dir)).awaitTermination()
@@ -47,9 +57,13 @@ WITH {sql.CHANGED} SELECT s, p, o, count(*) AS copies, change_id FROM changed GR
 
 
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch hourly edit activity per predicate, to see when a new ranking is due."""
+    """Watch hourly edit activity per predicate, to see when a new ranking is due.
+
+    Returns ``(hour_start, p, n_adds, n_deletes, n_late)``: late changes were published over an hour
+    after they were made.
+    """
     job = HourlyActivity(spark, scratch_folder(spark, "activity"))
-    job.start(_feed(spark, data_dir)).awaitTermination()
+    job.start(_feed(sibling_session(spark, STATE_ON_DISK), data_dir)).awaitTermination()
     return job.table.read()
 
 
@@ -62,7 +76,10 @@ FROM valid_changes GROUP BY ALL"""
 
 
 def stream_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a published list of the 10,000 most important terms current as edits stream in."""
+    """Keep a published list of the 10,000 most important terms current as edits stream in.
+
+    Returns ``(term, score)``: the list that was published last.
+    """
     job = LiveRanking(spark, scratch_folder(spark, "live-ranking"))
     job.initialize(read_table(spark, data_dir, "triples"))
     job.start(_feed(spark, data_dir)).awaitTermination()

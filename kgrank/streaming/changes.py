@@ -20,9 +20,10 @@ from kgrank.operators.scores import TOP_K, top
 from kgrank.operators.triples import count_copies
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import materialize
+from kgrank.plans.concurrency import run_together
 from kgrank.sources.files import Versions, exists, read_if_stored
 from kgrank.streaming.feeds import consume
-from kgrank.streaming.upserts import UpsertTable, write_once
+from kgrank.streaming.upserts import UpsertTable, quarantine_once, write_once
 
 _COUNTED_TRIPLES_SCHEMA = "s string, p string, o string, copies bigint"
 _COUNTS = ("n_adds", "n_deletes", "n_late")
@@ -51,8 +52,11 @@ class LiveTriples:
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's upserts and deletes, and quarantine its invalid changes."""
-        write_once(invalid_changes(changes), f"{self._folder}/quarantine/batch={batch_id}")
-        self.decisions.upsert(batch_id, lambda: deciding_changes(changes))
+        run_together(
+            self._spark,
+            lambda: quarantine_once(invalid_changes(changes), self._folder, batch_id),
+            lambda: self.decisions.upsert(batch_id, lambda: deciding_changes(changes)),
+        )
 
     def read(self) -> DataFrame:
         """Return ``(s, p, o, copies, change_id)`` for the triples that are present now."""
@@ -107,7 +111,7 @@ class HourlyActivity:
     """Adds, deletes and late changes per hour and predicate.
 
     No change is too late to count, so there is no watermark and the state keeps every change id.
-    For a long-lived feed, configure Spark's RocksDB state store.
+    Read the feed in a session with ``STATE_ON_DISK``, as those from ``build_session`` are.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -124,7 +128,6 @@ class HourlyActivity:
         # Spark commits a batch's state only if the batch is read, also when it is a repeat.
         counts = materialize(hourly_activity(changes))
         self.table.upsert(batch_id, lambda: counts.rows)
-        counts.release()
 
 
 def _first_deliveries(changes: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.triples import degrees
 from kgrank.plans.checkpoints import materialize
+from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import join_side
 from kgrank.plans.ordering import number_rows
 from kgrank.sources.ntriples import malformed_lines, parse_lines
 from kgrank.streaming.feeds import consume
-from kgrank.streaming.upserts import UpsertTable, write_once
+from kgrank.streaming.upserts import UpsertTable, quarantine_once
 
 
 class TripleCounts:
@@ -30,9 +31,12 @@ class TripleCounts:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Count one batch's triples, and quarantine its malformed lines."""
-        _quarantine(lines, self._folder, batch_id)
         rows = parse_lines(lines).selectExpr(*POSITIONS, "1L AS copies", "file_name AS first_file")
-        self.table.upsert(batch_id, lambda: _merge_triples(rows))
+        run_together(
+            lines.sparkSession,
+            lambda: quarantine_once(malformed_lines(lines), self._folder, batch_id),
+            lambda: self.table.upsert(batch_id, lambda: _merge_triples(rows)),
+        )
 
 
 class TermDegrees:
@@ -49,8 +53,12 @@ class TermDegrees:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Add one batch's degrees, number its new terms, and quarantine its malformed lines."""
-        _quarantine(lines, self._folder, batch_id)
-        self.table.upsert(batch_id, lambda: self._with_ids(degrees(parse_lines(lines))))
+        terms = degrees(parse_lines(lines))
+        run_together(
+            lines.sparkSession,
+            lambda: quarantine_once(malformed_lines(lines), self._folder, batch_id),
+            lambda: self.table.upsert(batch_id, lambda: self._with_ids(terms)),
+        )
 
     def _with_ids(self, terms: DataFrame) -> DataFrame:
         seen = materialize(terms)
@@ -61,10 +69,6 @@ class TermDegrees:
         return known.unionByName(new.rows)
 
 
-def _quarantine(lines: DataFrame, folder: str, batch_id: int) -> None:
-    write_once(malformed_lines(lines), f"{folder}/quarantine/batch={batch_id}")
-
-
 def _merge_triples(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*POSITIONS).agg(
         F.expr("sum(copies) AS copies"), F.expr("min(first_file) AS first_file")

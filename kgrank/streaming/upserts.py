@@ -18,6 +18,11 @@ def write_once(rows: DataFrame, folder: str) -> None:
             rows.write.parquet(draft)
 
 
+def quarantine_once(rejects: DataFrame, job_folder: str, batch_id: int) -> None:
+    """Set a batch's invalid rows aside, in one partition of the job's ``quarantine`` table."""
+    write_once(rejects, f"{job_folder}/quarantine/batch={batch_id}")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table to which each batch adds a segment, instead of rewriting all of it.
