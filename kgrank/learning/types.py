@@ -49,16 +49,16 @@ class TypeModel:
         # With a subject's features side by side, its wide rows are summed before their shuffle.
         wanted = materialize(wanted.repartitionByRange(F.xxhash64("s"), "feature")).rows
         sizes = materialize(wanted.groupBy("s").agg(F.expr("count(*) AS n_features")))
-        sums = ", ".join(f"sum(gain[{k}])" for k in range(self.width))
+        slots = range(self.width)
         gains = balanced_join(wanted, self.evidence, ["feature"]).groupBy("s", "block")
-        gains = gains.agg(F.expr(f"array({sums}) AS gain"))
+        gains = gains.agg(*(F.expr(f"sum(gain[{k}]) AS gain{k}") for k in slots))
 
         # Rounding keeps the order of summation from deciding between equal classes.
-        scores = "transform(gain, (g, k) -> rint(1e9 * (prior[k] + n_features * unseen[k] + g)))"
+        scores = [f"rint(1e9 * (prior[{k}] + n_features * unseen[{k}] + gain{k}))" for k in slots]
         winner = f"block * {self.width} + array_position(scores, array_max(scores)) - 1"
         best = (
             lookup(lookup(gains, sizes, ["s"], keys_from=wanted), self.blocks, ["block"])
-            .selectExpr("s", "block", f"{scores} AS scores")
+            .selectExpr("s", "block", f"array({', '.join(scores)}) AS scores")
             .groupBy("s")
             .agg(F.expr(f"min(struct(-array_max(scores), {winner} AS id)).id AS class_id"))
         )

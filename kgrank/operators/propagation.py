@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double
 from kgrank.plans.checkpoints import Checkpoint, Measured, materialize
-from kgrank.session import MAX_HUBS, MIN_HUB_DEGREE, adopt, sibling_session
+from kgrank.session import MAX_HUBS, MAX_LINKS_PER_TASK, MIN_HUB_DEGREE, adopt, sibling_session
 
 _MIN_LINKS_PER_TASK = 100_000
-_MAX_LINKS_PER_TASK = 8_000_000
 _LIST_LENGTH_BITS = 14
 
 _LOOP_SETTINGS = {
@@ -235,4 +234,4 @@ def _weight_columns(links: DataFrame, targets: Sequence[str]) -> list[str]:
 def _task_count(spark: SparkSession, links: int) -> int:
     """Use every core that has enough work to repay a task, and more tasks where memory needs it."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(links / _MIN_LINKS_PER_TASK))
-    return max(2, worthwhile, math.ceil(links / _MAX_LINKS_PER_TASK))
+    return max(2, worthwhile, math.ceil(links / MAX_LINKS_PER_TASK.get(spark)))

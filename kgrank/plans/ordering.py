@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kgrank.plans.checkpoints import Measured, materialize
+from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.plans.joins import POSITION_BITS, row_hash
 from kgrank.session import shuffle_partitions
 
@@ -23,13 +23,13 @@ def number_rows(
 ) -> Measured:
     """Add consecutive numbers from ``start``, in the given order or else in any order.
 
-    Rows are numbered within their partitions and checkpointed, which fixes the numbers for good.
+    Rows are numbered within their partitions and stored, which fixes the numbers for good.
     Each partition is then shifted by the sizes of those before it.
     """
     columns = rows.columns
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _slot"))
+    placed = stage(rows.selectExpr("*", "monotonically_increasing_id() AS _slot"))
     located = placed.rows.selectExpr("*", f"shiftright(_slot, {POSITION_BITS}) AS _part")
 
     sizes = sorted(located.groupBy("_part").count().collect())

@@ -54,6 +54,8 @@ BROADCAST_LIMIT = Setting("spark.kgrank.broadcastLimitBytes", 64 * 2**20)
 MIN_HUB_DEGREE = Setting("spark.kgrank.minHubDegree", 256)
 # ... but never more than this many; the degree is raised until they are so few.
 MAX_HUBS = Setting("spark.kgrank.maxHubs", 500_000)
+# A ranking uses as many tasks as it takes to give none of them more links than this.
+MAX_LINKS_PER_TASK = Setting("spark.kgrank.maxLinksPerTask", 8_000_000)
 
 
 def build_session(
