@@ -10,16 +10,18 @@ from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
 from kgrank.operators.ranking import Ranking
 from kgrank.operators.scores import above_mean, best_first
+from kgrank.operators.triples import count_copies
 from kgrank.plans.checkpoints import materialize, measure
-from kgrank.plans.joins import lookup, lookup_each
+from kgrank.plans.joins import fits_broadcast, lookup, lookup_each
 from kgrank.plans.ordering import running_totals, top_per_group
 
 
 def salient_supply(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFrame:
     """Keep the ranked table's distinct ``(s, p, o, dataset)`` that score above the mean."""
     salient, _ = above_mean(ranking.encoded_triples().select(*POSITION_IDS, "score"))
-    rows = ranking.graph.encode(triples)
-    kept = lookup(rows, measure(salient.drop("score")), POSITION_IDS, "semi", keys_from=rows)
+    wanted = measure(salient.drop("score"))
+    rows = triples if fits_broadcast(wanted) else count_copies(triples, by=["dataset"])
+    kept = lookup(ranking.graph.encode(rows), wanted, POSITION_IDS, "semi")
     return kept.select(*POSITIONS, "dataset").distinct()
 
 

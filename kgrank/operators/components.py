@@ -13,6 +13,7 @@ from kgrank.functions.terms import (
     is_literal,
 )
 from kgrank.operators.term_ids import identify
+from kgrank.operators.triples import look_up_terms
 from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.plans.joins import fits_broadcast, join_side, lookup, lookup_each
 
@@ -41,13 +42,10 @@ def alias_groups(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULAR
 def merge_aliases(
     triples: DataFrame, aliases: Measured, vocabulary: Vocabulary = STANDARD_VOCABULARY
 ) -> DataFrame:
-    """Drop the alias statements, and replace every alias in the others by its group's term."""
-    facts = triples.where(IS_COMPLETE).where(F.col("p") != vocabulary.same_as)
-    names = aliases.project("alias", "term")
-    joined = lookup_each(facts, POSITIONS, names, "left", repetitive=["p"])
-    return joined.selectExpr(
-        *(f"coalesce({c}_term, {c}) AS {c}" if c in POSITIONS else c for c in triples.columns)
-    )
+    """Return ``(s, p, o, copies)`` without alias statements, each alias replaced by its term."""
+    facts = triples.where(F.col("p") != vocabulary.same_as)
+    joined = look_up_terms(facts, aliases.project("alias", "term"), "left")
+    return joined.selectExpr(*(f"coalesce({c}_term, {c}) AS {c}" for c in POSITIONS), "copies")
 
 
 def term_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kgrank.functions.terms import POSITIONS
-from kgrank.operators.triples import count_copies, vocabulary
-from kgrank.plans.checkpoints import Measured, measure, stage
-from kgrank.plans.joins import fits_broadcast, lookup_each
+from kgrank.operators.triples import count_copies, look_up_terms, vocabulary
+from kgrank.plans.checkpoints import Measured, measure
 from kgrank.plans.ordering import number_rows
 
 
@@ -25,8 +24,5 @@ def new_entries(dictionary: DataFrame, terms: DataFrame) -> Measured:
 def encode_triples(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Give each distinct triple its ``copies`` and its terms' ids, null for unknown terms."""
     ids = measure(dictionary.selectExpr("term", "term_id AS id"))
-    counted = count_copies(triples)
-    if not fits_broadcast(ids):
-        counted = stage(counted).rows
-    encoded = lookup_each(counted, POSITIONS, ids, "left", repetitive=["p"])
+    encoded = look_up_terms(count_copies(triples), ids, "left")
     return encoded.select(*POSITIONS, "s_id", "p_id", "o_id", "copies")

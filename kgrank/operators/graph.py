@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.propagation import Transition
 from kgrank.operators.term_ids import HASH_BITS, TermIds, identify
-from kgrank.operators.triples import degrees, incidence, occurrences, with_copies
+from kgrank.operators.triples import degrees, incidence, look_up_terms, occurrences, with_copies
 from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.plans.joins import join_side, lookup_each
 
@@ -157,7 +157,7 @@ def term_transitions(triples: DataFrame) -> DataFrame:
     """
     rows = with_copies(triples).select(*POSITIONS, "copies")
     terms = materialize(degrees(rows))
-    weighed = lookup_each(rows, POSITIONS, terms, repetitive=["p"], degrees=terms.rows)
+    weighed = look_up_terms(rows, terms)
     ends = ", ".join(f"{a}, {a}_degree, {b}, {b}_degree" for a, b in combinations(POSITIONS, 2))
     pairs = (
         weighed.selectExpr(f"stack(3, {ends}) AS (a, a_degree, b, b_degree)", "copies")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double, exceeds, is_finite, tie_key
-from kgrank.plans.checkpoints import materialize, measure
+from kgrank.plans.checkpoints import Measured, materialize, measure
 from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import top_per_group
 
@@ -76,6 +76,15 @@ def top(scores: DataFrame, tie_breakers: Sequence[str], k: int = TOP_K) -> DataF
     return keyed.orderBy(F.desc("_key"), *tie_breakers).limit(k).drop("_key")
 
 
+def front_runners(scores: Measured, k: int) -> Measured:
+    """Keep the ``k`` best rows and all that tie with them, which takes no labels to decide."""
+    if scores.count <= k:
+        return scores
+    key = F.expr(tie_key("score"))
+    cut = top(scores.rows.select("score"), [], k).agg(F.min(key)).first()[0]
+    return materialize(scores.rows.where(key >= cut))
+
+
 def top_per_run(scores: DataFrame, k: int = TOP_K, by_label: bool = False) -> DataFrame:
     """Return ``(run_no, place, term, score)`` for the ``k`` best terms of each run.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.terms import IS_COMPLETE, POSITIONS
+from kgrank.plans.checkpoints import Measured, stage
+from kgrank.plans.joins import fits_broadcast, join_side, lookup_each
 
 
 def with_copies(triples: DataFrame) -> DataFrame:
@@ -24,6 +26,25 @@ def count_copies(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_copies(triples).groupBy(*by, *POSITIONS).agg(F.expr("sum(copies) AS copies"))
 
 
+def join_by_triple(triples: DataFrame, table: Measured, how: str) -> DataFrame:
+    """Join rows ``(s, p, o, copies)`` to a table that holds each triple at most once.
+
+    If that takes a shuffle, repeats are merged on the way, so no task gets a flood of copies.
+    """
+    rows = with_copies(triples) if fits_broadcast(table) else count_copies(triples)
+    return rows.select(*POSITIONS, "copies").join(join_side(table), list(POSITIONS), how)
+
+
+def look_up_terms(triples: DataFrame, table: Measured, how: str = "inner") -> DataFrame:
+    """Look the terms of rows ``(s, p, o, copies)`` up in a table whose first column is a term.
+
+    Its column ``v`` arrives as ``s_v``, ``p_v`` and ``o_v``. If that takes shuffles, repeats are
+    merged first, since equal rows would get equal salts.
+    """
+    rows = with_copies(triples) if fits_broadcast(table) else stage(count_copies(triples)).rows
+    return lookup_each(rows.select(*POSITIONS, "copies"), POSITIONS, table, how, repetitive=["p"])
+
+
 def count_sources(triples: DataFrame) -> DataFrame:
     """Give each distinct triple its ``copies`` and the number of named datasets that state it."""
     return (

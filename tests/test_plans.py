@@ -15,6 +15,7 @@ from kgrank.operators.graph import build_graph
 from kgrank.operators.propagation import Message, propagating
 from kgrank.operators.ranking import RankSettings
 from kgrank.operators.scores import above_mean, top_per_run
+from kgrank.operators.triples import degrees, join_by_triple, look_up_terms
 from kgrank.operators.walk import Walk, rank_by_walk, run_walks
 from kgrank.plans.checkpoints import materialize, measure, stage
 from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
@@ -53,6 +54,17 @@ def test_lookup_spreads_a_hot_key_whose_rows_are_all_equal(spark, skewed, as_if_
         assert largest_share(lookup(skewed.drop("id"), values, ["key"])) < 0.15
 
 
+def test_copies_of_one_triple_never_flood_a_task(spark, as_if_huge):
+    s = "if(id % 3 = 0, 'hot', string(id)) AS s"
+    in_one_file = stage(spark.range(6000, numPartitions=1).selectExpr(s, "'p' AS p", "'o' AS o"))
+    triples = in_one_file.rows
+    terms, distinct = measure(degrees(triples)), measure(triples.distinct())
+    with overriding(spark, MANY_TASKS):
+        for joined in (look_up_terms(triples, terms), join_by_triple(triples, distinct, "semi")):
+            assert largest_share(joined) < 0.15
+            assert_rows(joined.agg(F.sum("copies")), [(6000,)])
+
+
 def test_balanced_join_spreads_a_key_that_both_sides_repeat(spark, skewed, as_if_huge):
     partners = spark.range(60).selectExpr("if(id < 20, 0, id) AS key", "id AS partner")
     with overriding(spark, MANY_TASKS):
