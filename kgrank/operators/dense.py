@@ -11,6 +11,7 @@ from kgrank.operators.matrix import Shape, stored_cells
 MAX_ROW_LENGTH = 2**26
 
 _BLOCK_BITS = 12
+_MAX_PIVOT_WIDTH = 32
 
 
 def infer_shape(rows: DataFrame) -> Shape:
@@ -32,9 +33,14 @@ def to_cells(rows: DataFrame) -> DataFrame:
 def from_cells(cells: DataFrame, width: int) -> DataFrame:
     """Gather cells into rows of ``width`` elements, zero where none is stored.
 
-    Cells outside the width are ignored. Repeats are added up first, which bounds a row's group.
+    Cells outside the width are ignored. Narrow rows are summed in place, in one shuffle. For wide
+    ones repeats are added up first, which bounds a row's group by the width.
     """
     inside = stored_cells(cells).where(f"j >= 0 AND j < {width}")
+    if 0 < width <= _MAX_PIVOT_WIDTH:
+        sums = [F.expr(f"sum(if(j = {j}, val, 0D))") for j in range(width)]
+        return inside.groupBy("i").agg(F.array(*sums).alias("vals"))
+
     merged = inside.groupBy("i", F.expr("int(j) AS j")).agg(F.expr("sum(val) AS val"))
     gathered = merged.groupBy("i").agg(F.expr("sort_array(collect_list(struct(j, val))) AS cells"))
     gap = "cell.j - coalesce(get(cells, k - 1).j, -1) - 1"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 from typing import Protocol
 
@@ -19,6 +20,7 @@ from kgrank.operators.propagation import Transition
 from kgrank.operators.term_ids import HASH_BITS, TermIds, identify
 from kgrank.operators.triples import degrees, incidence, look_up_terms, occurrences, with_copies
 from kgrank.plans.checkpoints import Measured, materialize, stage
+from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import join_side, lookup_each
 
 
@@ -114,20 +116,20 @@ def build_graph(
 
     Without ``keep_text`` triples are shuffled as three integers, and are scored without text.
     ``by`` splits the table into separate graphs, one per value. ``variants`` names further columns
-    of copies, each of which weighs the same triples differently.
+    of copies, each of which weighs the same triples differently. The table is read twice.
     """
     counts = ["copies", *variants]
     sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
     rows = with_copies(triples).select(*by, *POSITIONS, *counts)
-    if keep_text:
-        distinct = stage(rows.groupBy(*by, *POSITIONS).agg(*sums))
-        rows = distinct.rows
-
     terms = occurrences(rows).groupBy(*by, "term").agg(*sums).withColumnRenamed("copies", "degree")
-    ids = identify(terms, by, hash_bits, n_occurrences="sum(degree)")
-    encoded = ids.encode(rows, POSITIONS)
-    if not keep_text:
-        distinct = materialize(encoded.groupBy(*by, *POSITION_IDS).agg(*sums))
+    identify_terms = partial(identify, terms, by, hash_bits, n_occurrences="sum(degree)")
+    if keep_text:
+        merge_rows = partial(stage, rows.groupBy(*by, *POSITIONS).agg(*sums))
+        ids, distinct = run_together(triples.sparkSession, identify_terms, merge_rows)
+        encoded = ids.encode(distinct.rows, POSITIONS)
+    else:
+        ids = identify_terms()
+        distinct = materialize(ids.encode(rows, POSITIONS).groupBy(*by, *POSITION_IDS).agg(*sums))
         encoded = distinct.rows
     return TripleGraph(ids, encoded, distinct.count, tuple(variants))
 

@@ -75,10 +75,12 @@ def test_product_with_a_hot_inner_index(sparse, either_size):
     assert_rows(matrix.multiply(sparse(left), sparse(right)), product)
 
 
-def test_dense_rows_survive_the_round_trip_through_cells(table):
+@pytest.mark.parametrize("width", [4, 100])
+def test_dense_rows_survive_the_round_trip_through_cells(table, width):
     rows = [(4, [1.0, None, 0.0, 2.5]), (9, [None, 7.0]), (11, None)]
-    gathered = dense.from_cells(dense.to_cells(table(rows, SCHEMAS["dense_rows"])), width=4)
-    assert_rows(gathered, [(4, [1.0, 0.0, 0.0, 2.5]), (9, [0.0, 7.0, 0.0, 0.0])])
+    gathered = dense.from_cells(dense.to_cells(table(rows, SCHEMAS["dense_rows"])), width)
+    rest = [0.0] * (width - 4)
+    assert_rows(gathered, [(4, [1.0, 0.0, 0.0, 2.5, *rest]), (9, [0.0, 7.0, 0.0, 0.0, *rest])])
 
 
 def test_transpose_keeps_order_across_blocks(table):
