@@ -78,8 +78,8 @@ class Message(NamedTuple):
 class Propagation:
     """The current ``state`` of all nodes, and the means to move it on by one step.
 
-    Every state must keep the ``carried`` columns. States belong to the loop's own session;
-    ``result`` hands one back to the caller's.
+    Every state must keep the ``carried`` columns as they are: even ``id AS id`` makes Spark forget
+    the partitioning. States belong to the loop's own session; ``result`` hands one back.
     """
 
     def __init__(
@@ -232,6 +232,8 @@ def _weight_columns(links: DataFrame, targets: Sequence[str]) -> list[str]:
 
 
 def _task_count(spark: SparkSession, links: int) -> int:
-    """Use every core that has enough work to repay a task, and more tasks where memory needs it."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(links / _MIN_LINKS_PER_TASK))
-    return max(2, worthwhile, math.ceil(links / MAX_LINKS_PER_TASK.get(spark)))
+    """Fill all cores in as few whole waves as memory allows, unless there is too little work."""
+    cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(links / MAX_LINKS_PER_TASK.get(spark))
+    worthwhile = math.ceil(links / _MIN_LINKS_PER_TASK)
+    return max(2, needed, min(worthwhile, cores * math.ceil(needed / cores)))

@@ -83,11 +83,10 @@ def _take_step(flow: Propagation, walks: Mapping[str, Walk], number: int) -> dic
     columns = {name: name for name in flow.state.columns}
     metrics = {}
     for name, walk in walks.items():
-        columns[name] = f"{name}_restart + {double(walk.settings.damping)} * {name}_in"
-        columns[f"{name}_before"] = name
+        columns[name] = f"{name}_restart + {double(walk.settings.damping)} * {name}_in AS {name}"
         metrics[f"{name}_squares"] = f"sum(pow({name} - {name}_before, 2))"
         metrics[f"{name}_total"] = f"sum({name})"
-    stepped = received.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    stepped = received.selectExpr(*columns.values(), *(f"{n} AS {n}_before" for n in walks))
     sums = flow.advance(stepped, drop=[f"{name}_before" for name in walks], **metrics)
     if not flow.checkpoint.count:
         return {}

@@ -11,11 +11,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import exceeds, tie_key
+from kgrank.learning.embeddings import embed_terms
+from kgrank.operators.fixed_point import rank_to_limit
 from kgrank.operators.graph import build_graph
-from kgrank.operators.propagation import Message, propagating
+from kgrank.operators.pagerank import rank_by_pagerank
+from kgrank.operators.propagation import Message, Propagation, propagating
 from kgrank.operators.ranking import RankSettings
 from kgrank.operators.scores import above_mean, top_per_run
 from kgrank.operators.triples import degrees, join_by_triple, look_up_terms
+from kgrank.operators.variations import sweep_damping
 from kgrank.operators.walk import Walk, rank_by_walk, run_walks
 from kgrank.plans.checkpoints import materialize, measure, stage
 from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
@@ -167,6 +171,31 @@ def test_a_step_shuffles_only_partial_sums(table, as_if_huge, capsys):
     assert "InMemoryTableScan" in plan and "Sort [" not in plan
 
 
+@pytest.mark.parametrize(
+    "iterate",
+    [
+        lambda graph: rank_by_walk(graph, RankSettings(max_steps=3)),
+        lambda graph: rank_by_pagerank(graph, RankSettings(max_steps=5)),
+        lambda graph: rank_to_limit(graph, RankSettings(max_steps=3)),
+        lambda graph: sweep_damping(graph, [0.01, 0.9], RankSettings(max_steps=4)),
+        lambda graph: embed_terms(graph, dimensions=2, steps=2),
+    ],
+    ids=["walk", "pagerank", "limit", "sweep", "embeddings"],
+)
+def test_no_ranker_shuffles_its_state_again(table, as_if_huge, monkeypatch, capsys, iterate):
+    advance, plans = Propagation.advance, []
+
+    def explain_and_advance(flow, state, *arguments, **options):
+        state.explain()
+        plans.append(capsys.readouterr().out)
+        return advance(flow, state, *arguments, **options)
+
+    monkeypatch.setattr(Propagation, "advance", explain_and_advance)
+    iterate(build_graph(table(random_triples(seed=0))))
+    assert max(plan.count("Exchange hashpartitioning") for plan in plans) == 1
+    assert not any("Sort [" in plan for plan in plans)
+
+
 def test_a_long_run_leaves_one_state_and_the_session_as_it_was(spark, table, as_if_huge):
     graph = build_graph(table(random_triples(seed=0)))
     folder = urlparse(spark.sparkContext.getCheckpointDir()).path
