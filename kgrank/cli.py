@@ -15,6 +15,7 @@ from kgrank.jobs.resume import ResumableWalk
 from kgrank.operators.fixed_point import PRECISE
 from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
 from kgrank.operators.scores import TOP_K
+from kgrank.plans.checkpoints import temporary_checkpoints
 from kgrank.queries.catalog import all_queries
 from kgrank.session import build_session
 from kgrank.sources.files import publishing
@@ -38,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kgrank").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
-        options.run(build_session(f"kgrank {options.command}"), options)
+        with temporary_checkpoints():
+            options.run(build_session(f"kgrank {options.command}"), options)
     except (FileExistsError, FileNotFoundError, InvalidInputError) as error:
         print(f"kgrank: {error}", file=sys.stderr)
         return 1

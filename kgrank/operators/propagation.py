@@ -29,6 +29,8 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # Every step ends in a checkpoint, after which its shuffle files only fill the executors' disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Links are gathered in sorted order, which a hash table would only undo.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
 }
 
 

@@ -23,8 +23,13 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Isolated sessions would each compile and warm up the same generated code again.
+_SHARING_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SESSION_DEFAULTS = {
     **STATE_ON_DISK,
+    **_SHARING_GENERATED_CODE,
+    # Checkpoints are written row by row with the application's serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryo.classesToRegister": "org.apache.spark.sql.catalyst.expressions.UnsafeRow",
     "spark.sql.session.timeZone": "UTC",
@@ -33,9 +38,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-# Isolated sessions would each compile and warm up the same generated code again.
-_SHARING_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
-
 
 class Setting(NamedTuple):
     """A number that can be tuned through the Spark configuration. None of them alters results."""

@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

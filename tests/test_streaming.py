@@ -61,6 +61,7 @@ def test_no_file_is_counted_twice(spark, inbox, folder, crash_and_restart):
     job, lines = TripleCounts(spark, folder), stream_dump(spark, str(inbox), files_per_batch=1)
     (inbox / "m.nt").write_text("<a> <p> <b> .\n<a> <p> <c> .\n")
     job.start(lines).awaitTermination()
+    # The broken line is made up for the test.
     (inbox / "a.nt").write_text("<a><p><b>.\nmade-up broken line\n")
     (inbox / "z.nt").write_text("<a> <p> <c> .\n")
     crash_and_restart(job, lines)
