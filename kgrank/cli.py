@@ -118,10 +118,12 @@ def _follow_dump(spark: SparkSession, options: Namespace) -> None:
 
 def _follow_changes(spark: SparkSession, options: Namespace) -> None:
     """Keep a triple table, its ranking or its hourly activity current as changes arrive."""
-    jobs = {"triples": LiveTriples, "ranking": LiveRanking, "activity": HourlyActivity}
-    job = jobs[options.keep](spark, options.folder)
-    if options.initial and options.keep != "activity":
-        job.initialize(spark.read.parquet(options.initial))
+    if options.keep == "activity":
+        job = HourlyActivity(spark, options.folder, options.max_delay)
+    else:
+        job = {"triples": LiveTriples, "ranking": LiveRanking}[options.keep](spark, options.folder)
+        if options.initial:
+            job.initialize(spark.read.parquet(options.initial))
     changes = stream_changes(spark, options.source, options.files_per_batch)
     job.start(changes, options.interval).awaitTermination()
 
@@ -194,6 +196,7 @@ def _add_streaming_commands(add: Callable[..., ArgumentParser]) -> None:
     changes = add("follow-changes", _follow_changes, **paths)
     changes.add_argument("--keep", choices=["triples", "ranking", "activity"], default="triples")
     changes.add_argument("--initial", help=f"{_TABLE} that the feed starts from")
+    changes.add_argument("--max-delay", help="let activity ignore changes that are later than this")
 
     for command in (dump, changes):
         command.add_argument("--files-per-batch", type=int, help="by default all that are there")

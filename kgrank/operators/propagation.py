@@ -31,6 +31,8 @@ _LOOP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Links are gathered in sorted order, which a hash table would only undo.
     "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # The JVM only interprets longer methods, which states with many columns would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

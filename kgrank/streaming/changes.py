@@ -110,18 +110,22 @@ class LiveRanking:
 class HourlyActivity:
     """Adds, deletes and late changes per hour and predicate.
 
-    No change is too late to count, so there is no watermark and the state keeps every change id.
-    Read the feed in a session with ``STATE_ON_DISK``, as those from ``build_session`` are.
+    By default no change is too late to count, so the state keeps every change id. Read the feed in
+    a session with ``STATE_ON_DISK``, as those from ``build_session`` are. If the feed promises a
+    ``max_delay``, such as ``30 days``, ids expire after it, and changes later than that are lost.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None) -> None:
         self._folder = folder
+        self._max_delay = max_delay
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         schema = f"hour_start timestamp, p string, {counts}"
         self.table = UpsertTable(spark, f"{folder}/counts", schema, _added_counts)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or restart, counting a stream of changes."""
+        if self._max_delay:
+            changes = valid_changes(changes).withWatermark("changed_at", self._max_delay)
         return consume(_first_deliveries(changes), self._store, self._folder, interval, "update")
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:

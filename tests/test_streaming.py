@@ -124,6 +124,26 @@ def test_late_changes_update_their_hour_once(spark, inbox, folder, deliver, cras
     assert_rows(counts, [(int(hour.timestamp()), *rest) for hour, *rest in expected])
 
 
+def test_a_maximum_delay_lets_change_ids_expire(spark, inbox, folder, deliver):
+    job, changes = HourlyActivity(spark, folder, "2 days"), stream_changes(spark, str(inbox))
+    old, recent = (1, "add", *FRIENDS[0], at(0), at(0)), (2, "add", *FRIENDS[0], at(99), at(99))
+    deliver(old, recent)
+    query = job.start(changes)
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 1
+
+    deliver(old, recent, (3, "delete", *FRIENDS[0], at(60), at(100)))
+    job.start(changes).awaitTermination()
+    assert_rows(job.table.read().selectExpr("sum(n_adds)", "sum(n_deletes)"), [(2, 1)])
+
+
+def test_batches_leave_nothing_in_the_shared_folder(spark, inbox, folder, shared_files):
+    before = shared_files()
+    (inbox / "1.nt").write_text("<a> <p> <b> .\n")
+    TermDegrees(spark, folder).start(stream_dump(spark, str(inbox))).awaitTermination()
+    assert shared_files() <= before
+
+
 def test_ranking_follows_a_feed_from_nothing(spark, inbox, folder, deliver, crash_and_restart):
     job = LiveRanking(spark, folder, RankSettings(max_steps=2))
     changes = stream_changes(spark, str(inbox))
