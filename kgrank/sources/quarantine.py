@@ -16,13 +16,18 @@ class InvalidInputError(ValueError):
     """Raised in strict mode for input that would otherwise be left out."""
 
 
+def require_none(rejects: DataFrame) -> DataFrame:
+    """Fail on any rejected row. Otherwise return an empty table, which needs no second scan."""
+    example = rejects.first()
+    if example is not None:
+        raise InvalidInputError(f"Invalid input: {str(example.asDict()):.500}")
+    return rejects.where("false")
+
+
 def set_aside(rejects: DataFrame, quarantine: str | None = None, strict: bool = False) -> None:
     """Fail on any rejected row if ``strict``, and write the rows unchanged to ``quarantine``."""
     if strict:
-        example = rejects.first()
-        if example is not None:
-            raise InvalidInputError(f"Invalid input: {str(example.asDict()):.500}")
-        rejects = rejects.where("false")
+        rejects = require_none(rejects)
     if quarantine:
         require_absent(rejects.sparkSession, quarantine)
         written = Observation()

@@ -205,6 +205,19 @@ def test_a_long_run_leaves_one_state_and_the_session_as_it_was(spark, table, as_
     assert spark.conf.getAll == settings
 
 
+def test_steps_do_not_pile_up_shuffle_files(table, tmp_path_factory):
+    seen = []
+
+    def list_shuffle_files(*progress):
+        seen.append(set(tmp_path_factory.getbasetemp().glob("executor*/*/*/shuffle_*.data")))
+
+    graph = build_graph(table(random_triples(seed=0)))
+    walks = {"score": Walk.uniform(graph, RankSettings(tolerance=0, max_steps=10))}
+    run_walks(graph.transition(), walks, after_step=list_shuffle_files)
+    assert seen[0]
+    assert len({file.name.split("_")[1] for file in seen[-1] - seen[0]}) <= 2
+
+
 def test_a_loop_inherits_settings_and_leaves_the_callers_alone(spark, table, as_if_huge):
     settings = spark.conf.getAll
     with propagating(build_graph(table(random_triples(seed=0))).transition(), "1D AS x") as flow:
