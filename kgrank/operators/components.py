@@ -66,8 +66,8 @@ def connected_components(edges: DataFrame) -> Measured:
 
     Nodes get the same root, one of their component's ids, exactly if they are connected. The graph
     is contracted at random until no edge is left (Bögeholz, Brand and Todor, In-database connected
-    component analysis, 2020). Each pass shrinks it by a constant factor, so even a long chain takes
-    only logarithmically many passes.
+    component analysis, 2020). A random pass shrinks it by a constant factor, so even a long chain
+    takes only logarithmically many passes.
     """
     remaining = stage(_undirected(edges, "a", "b"))
     levels = []
@@ -89,10 +89,14 @@ def _undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _pick_roots(edges: DataFrame, seed: int) -> Measured:
-    """Send each node to the first of itself and its neighbours in a random order, twice over."""
-    first = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS candidate"
+    """Send each node to the first of itself and its neighbours, twice over.
+
+    Passes take turns: the order of the ids swallows stars whole, and a random one shortens chains.
+    """
+    place = f"xxhash64({seed}, {{}})" if seed % 2 else "{}"
+    first = f"if({place.format('a')} < {place.format('b')}, a, b) AS candidate"
     ends = edges.selectExpr("explode(array(a, b)) AS id", first)
-    choice = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS root")
+    choice = F.expr(f"min_by(candidate, {place.format('candidate')}) AS root")
     parents = materialize(ends.groupBy("id").agg(choice))
     return _follow(parents, parents)
 

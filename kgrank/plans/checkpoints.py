@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kgrank.session import hadoop_path, scratch_folder, shared_folder
+from kgrank.session import hadoop_path, shared_folder
 
 _FIELD_BYTES = 8
 
@@ -87,10 +88,29 @@ def stage(rows: DataFrame, **metrics: str) -> Checkpoint:
     joins a table with itself that number soon has too many digits to multiply.
     """
     spark = rows.sparkSession
-    folder, observation = scratch_folder(spark, "staged"), Observation()
+    folder, observation = _unused_path(spark, "staged"), Observation()
+    release = _release_of(spark, folder)
     rows.observe(observation, *_aggregates(rows, metrics)).write.parquet(folder)
     saved = spark.read.schema(rows.schema).parquet(folder)
-    return Checkpoint(saved, *_measurements(rows, observation.get), _release_of(spark, folder))
+    return Checkpoint(saved, *_measurements(rows, observation.get), release)
+
+
+def stage_result(compute: Callable[..., DataFrame], *arguments: Any) -> Checkpoint:
+    """Stage what a function returns, and then release all checkpoints that it made on the way."""
+    with ExitStack() as releases:
+        outer = _RELEASES.set(releases)
+        try:
+            rows = compute(*arguments)
+        finally:
+            _RELEASES.reset(outer)
+        return stage(rows)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path in the shared folder, to be released like a checkpoint."""
+    folder = _unused_path(spark, purpose)
+    _release_of(spark, folder)
+    return folder
 
 
 def measure(rows: DataFrame, **metrics: str) -> Measured:
@@ -106,8 +126,12 @@ def bounded(rows: DataFrame, max_count: int) -> Measured:
     return Measured(rows, max_count, _fixed_bytes(rows, max_count), {})
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def _release_of(spark: SparkSession, own_folder: str) -> Callable[[], None]:
-    """Return the means to remove a checkpoint that this module has just written."""
+    """Return the means to remove a folder that this module has just named or written."""
 
     def release() -> None:
         file_system, location = hadoop_path(spark, own_folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double
 from kgrank.plans.checkpoints import Measured, materialize, stage
-from kgrank.session import BROADCAST_LIMIT, shuffle_partitions
+from kgrank.session import BROADCAST_LIMIT, broadcast_limit, shuffle_partitions
 
 # monotonically_increasing_id() holds a row's position in its partition in this many low bits.
 POSITION_BITS = 33
@@ -27,7 +27,7 @@ def fits_broadcast(table: Measured) -> bool:
     """Tell whether a table may be broadcast. Turning Spark's own broadcasts off stops ours too."""
     spark = table.rows.sparkSession
     is_disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not is_disabled and table.size_bytes <= BROADCAST_LIMIT.get(spark)
+    return not is_disabled and table.size_bytes <= broadcast_limit(spark)
 
 
 def join_side(table: Measured) -> DataFrame:

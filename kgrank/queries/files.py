@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from kgrank.analysis.audit import faulty_ids
 from kgrank.jobs.check import validate_dump
+from kgrank.plans.checkpoints import scratch_folder
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import all_runs, dump_folder, export_folder
-from kgrank.session import scratch_folder
 from kgrank.sources import exports, ntriples
 from kgrank.sources.scores import write_sorted_runs
 from kgrank.sources.tables import read_table

@@ -11,8 +11,7 @@ from kgrank.operators.graph import TripleGraph, build_graph
 from kgrank.operators.ranking import Ranking
 from kgrank.operators.scores import latest_scores, named_scores
 from kgrank.operators.walk import rank_by_walk
-from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.session import scratch_folder
+from kgrank.plans.checkpoints import Measured, materialize, scratch_folder
 from kgrank.sources.archives import restore_dump, restore_export
 from kgrank.sources.exports import ALL_FOLDERS
 from kgrank.sources.tables import read_table

@@ -8,10 +8,10 @@ from kgrank.analysis import attribution, classes, evaluation, summaries
 from kgrank.operators.graph import build_graph
 from kgrank.operators.pagerank import rank_by_pagerank
 from kgrank.operators.walk import rank_by_walk
+from kgrank.plans.checkpoints import scratch_folder
 from kgrank.plans.concurrency import run_together
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import scored_facts, walk_of_triples
-from kgrank.session import scratch_folder
 from kgrank.sources.scores import read_per_dataset, write_per_dataset
 from kgrank.sources.tables import VOCABULARY, read_table
 

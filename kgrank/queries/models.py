@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kgrank.learning import embeddings, grades, links, types
 from kgrank.operators.graph import build_graph
-from kgrank.session import scratch_folder
+from kgrank.plans.checkpoints import scratch_folder
 from kgrank.sources.tables import VOCABULARY, read_table
 
 

@@ -12,10 +12,9 @@ from kgrank.operators.grouped_walk import rank_each
 from kgrank.operators.matrix_graph import import_graph
 from kgrank.operators.pagerank import rank_by_pagerank, rank_nodes
 from kgrank.operators.ranking import trace_table
-from kgrank.plans.checkpoints import measure
+from kgrank.plans.checkpoints import measure, scratch_folder
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import feed_decisions, scored_facts, walk_of_triples
-from kgrank.session import scratch_folder
 from kgrank.sources.exports import parse_export
 from kgrank.sources.tables import VOCABULARY, read_table
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kgrank.plans.checkpoints import scratch_folder
 from kgrank.queries import shared_sql as sql
 from kgrank.queries.inputs import dump_folder
-from kgrank.session import STATE_ON_DISK, scratch_folder, sibling_session
+from kgrank.session import STATE_ON_DISK, sibling_session
 from kgrank.sources.tables import read_table
 from kgrank.streaming.changes import HourlyActivity, LiveRanking, LiveTriples
 from kgrank.streaming.dumps import TermDegrees, TripleCounts

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+import re
 from collections.abc import Mapping
 from contextlib import suppress
 from functools import lru_cache
 from typing import Any, NamedTuple
 
+from pyspark import SparkContext, SparkFiles
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +59,9 @@ MAX_HUBS = Setting("spark.kgrank.maxHubs", 500_000)
 # A ranking uses as many tasks as it takes to give none of them more links than this.
 MAX_LINKS_PER_TASK = Setting("spark.kgrank.maxLinksPerTask", 8_000_000)
 
+# Building a broadcast takes several times its measured size, and a plan may hold a few at once.
+_HEAP_PER_BROADCAST = 48
+
 
 def build_session(
     app_name: str = "kgrank", settings: Mapping[str, str] | None = None
@@ -71,24 +74,24 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints go there.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local session may leave it unset;
-    it then gets a temporary folder.
+    The cluster names it in ``spark.checkpoint.dir``. Only a session without separate executors
+    may leave it unset. It then works among the application's files, which Spark removes at its end.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="kgrank-")
+        folder = f"file:{SparkFiles.getRootDirectory()}/checkpoints"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes that may be broadcast: the setting, or less if the heap is small."""
+    return min(BROADCAST_LIMIT.get(spark), _heap_bytes(spark.sparkContext) // _HEAP_PER_BROADCAST)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -118,6 +121,11 @@ def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return nothing.unionByName(rows, allowMissingColumns=True)
 
 
+@lru_cache(maxsize=1)
+def _heap_bytes(context: SparkContext) -> int:
+    return context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 @lru_cache(maxsize=32)
 def _new_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     session = spark.newSession()

@@ -21,10 +21,10 @@ from kgrank.operators.scores import above_mean, top_per_run
 from kgrank.operators.triples import degrees, join_by_triple, look_up_terms
 from kgrank.operators.variations import sweep_damping
 from kgrank.operators.walk import Walk, rank_by_walk, run_walks
-from kgrank.plans.checkpoints import materialize, measure, stage
+from kgrank.plans.checkpoints import materialize, measure, scratch_folder, stage
 from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
 from kgrank.plans.ordering import number_rows, running_totals, top_per_group
-from kgrank.session import BROADCAST_LIMIT, scratch_folder
+from kgrank.session import BROADCAST_LIMIT
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
 from tests.samples import random_triples
