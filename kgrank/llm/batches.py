@@ -1,0 +1,80 @@
+"""Running NumPy code over a text column, a bounded number of bytes at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+SLICE_BYTES = 2 * 2**20
+
+Columns = Sequence[pa.Array | np.ndarray | list]
+
+
+def map_texts(
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Columns],
+    added: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Replace the column ``text`` by the ``added`` ones, which ``compute`` derives from it."""
+    kept = rows.drop("text").schema
+    schema = StructType([*kept, *StructType.fromDDL(added)])
+    names, arrow_schema = kept.names, to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, slice_bytes):
+            columns = [*part.select(names).columns, *compute(part["text"])]
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole texts that start within ``slice_bytes`` of each other."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        run = offsets_of(sizes)[:-1] // slice_bytes
+        firsts = np.flatnonzero(np.diff(run, prepend=-1))
+        for first, end in pairwise([*firsts, len(batch)]):
+            yield batch.slice(first, end - first)
+
+
+def offsets_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
+    """Return where each of some consecutive runs starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """View strings or binaries without nulls as one run of bytes, and their offsets in it."""
+    wide = values.cast(pa.large_binary())
+    _, offset_buffer, data = wide.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Undo ``raw_bytes``, without copying."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Cut values into one list per run."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum each run on its own, so that no rounding carries over. Empty runs give zero."""
+    sums = np.zeros(len(offsets) - 1, values.dtype)
+    filled = np.flatnonzero(np.diff(offsets))
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums

@@ -1,0 +1,54 @@
+"""Counts over a whole corpus, and the bounded head of them that tasks may hold in memory."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from kgrank.llm.batches import Columns, slices
+
+_ROWS_PER_MERGE = 1_500_000
+
+
+def count_keys(rows: DataFrame, tally: Callable[[pa.Array], Columns], key: str) -> DataFrame:
+    """Add up the keys and counts that ``tally`` finds in the column ``text``.
+
+    ``key`` declares the first column of the result, such as ``word binary``; the second is ``n``.
+    """
+    schema = StructType.fromDDL(f"{key}, n long")
+    name, arrow_schema = schema.names[0], to_arrow_schema(schema)
+
+    def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(parts, arrow_schema).group_by(name, use_threads=False)
+        return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches(65536)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for part in slices(batches):
+            parts.append(pa.record_batch(list(tally(part["text"])), schema=arrow_schema))
+            if sum(map(len, parts)) >= _ROWS_PER_MERGE:
+                yield from merged(parts)
+                parts = []
+        yield from merged(parts)
+
+    return rows.select("text").mapInArrow(run, schema).groupBy(name).agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counts: DataFrame, max_rows: int) -> pa.Table:
+    """Fetch the rows of a stored table whose positive ``n`` is highest: ``max_rows`` or fewer.
+
+    The cut comes from a histogram with eight levels per doubling, so nothing has to be sorted.
+    """
+    level = F.floor(8 * F.log2("n"))
+    highest_left_out, taken = -1, 0
+    for value, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        taken += size
+        if taken > max_rows:
+            highest_left_out = value
+            break
+    return counts.where(level > highest_left_out).toArrow()

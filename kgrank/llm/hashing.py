@@ -1,0 +1,56 @@
+"""Hashes and hash tables over whole arrays."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from xxhash import xxh3_64_intdigest
+
+# 2^64 divided by the golden ratio: the usual odd multiplier for spreading 64-bit keys.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def hash_values(values: pa.Array) -> np.ndarray:
+    """Hash each string or binary to 64 bits."""
+    items = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
+
+
+def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Combine every ``width`` consecutive hashes, in a way that depends on their order."""
+    count = max(0, len(hashes) - width + 1)
+    combined = hashes[:count].copy()
+    for step in range(1, width):
+        combined *= SPREAD
+        combined += hashes[step : step + count]
+    return combined
+
+
+class KeyTable:
+    """A linear-probing hash table from distinct 64-bit keys to their positions."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        keys = keys.view(np.uint64)
+        bits = max(16, (3 * len(keys)).bit_length())
+        self._shift = np.uint64(64 - bits)
+        self._keys = np.append(keys, np.uint64(0))
+        # Taken in order of their home slots, keys land at home or right after the previous key.
+        homes = self._home(keys)
+        order, rank = np.argsort(homes), np.arange(len(keys))
+        self._slots = np.full(2**bits + len(keys) + 1, -1, np.int32)
+        self._slots[np.maximum.accumulate(homes[order] - rank) + rank] = order
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Return each key's position, or -1 if the table lacks it."""
+        keys = keys.view(np.uint64)
+        slots = self._home(keys)
+        found = self._slots[slots]
+        pending = np.flatnonzero((found >= 0) & (self._keys[found] != keys))
+        while len(pending):
+            slots[pending] += 1
+            found[pending] = probed = self._slots[slots[pending]]
+            pending = pending[(probed >= 0) & (self._keys[probed] != keys[pending])]
+        return found
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * SPREAD) >> self._shift).view(np.int64)

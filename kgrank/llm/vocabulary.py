@@ -1,0 +1,25 @@
+"""Public byte-level vocabularies, stored as lines of a base64 token and its rank."""
+
+from __future__ import annotations
+
+import os
+from base64 import b64decode
+from pathlib import Path
+
+ENCODING_RANKS = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+
+def read_tokens(file_name: str, folder: str | None = None) -> list[bytes]:
+    """Return the tokens of a rank file in order of rank, which is also their id.
+
+    ``folder`` defaults to the environment variable ``TOKENIZER_DIR``. The file is read where the
+    job starts; executors do not need it.
+    """
+    lines = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_bytes().splitlines()
+    by_rank = {int(rank): b64decode(token) for token, rank in map(bytes.split, filter(None, lines))}
+    if sorted(by_rank) != list(range(len(by_rank))):
+        raise ValueError(f"The ranks in {file_name} do not run from 0 without gaps")
+    if len({token for token in by_rank.values() if len(token) == 1}) < 256:
+        raise ValueError(f"{file_name} lacks a token for some byte")
+    return [by_rank[rank] for rank in range(len(by_rank))]

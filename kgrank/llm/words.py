@@ -1,0 +1,77 @@
+"""Splitting many texts into words at once."""
+
+from __future__ import annotations
+
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from kgrank.llm.batches import binaries, raw_bytes
+from kgrank.llm.hashing import hash_values
+
+SPACE = ord(" ")
+
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+
+
+class Words(NamedTuple):
+    """The words of some texts as one run of bytes, in which a single space leads each word.
+
+    Attributes:
+        starts: The offsets of the words in ``data``.
+        bounds: The offsets of the texts, counted in words.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
+    bounds: np.ndarray
+
+    def array(self) -> pa.Array:
+        """Return all words, each with its space."""
+        return binaries(self.data, self.starts)
+
+    def texts(self) -> pa.Array:
+        """Return the words of each text as one value."""
+        return binaries(self.data, self.starts[self.bounds])
+
+    def distinct(self) -> tuple[pa.Array, np.ndarray]:
+        """Return the distinct words, and the position of every word among them."""
+        encoded = self.array().dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
+
+    def hashes(self) -> np.ndarray:
+        """Return a 64-bit hash of every word."""
+        distinct, codes = self.distinct()
+        return hash_values(distinct)[codes]
+
+
+def lower_ascii(text: Column) -> Column:
+    """Lower the letters A to Z of a column, and no others."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Lower the letters A to Z, and split at ASCII white space."""
+    return split_at_spaces(*translated(texts, _FOLDED))
+
+
+def translated(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Put a space before each text and map its bytes; return the bytes and the texts' offsets."""
+    empty, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
+    data, offsets = raw_bytes(pc.binary_join_element_wise(empty, texts, space))
+    return np.frombuffer(bytearray(data).translate(table), np.uint8), offsets
+
+
+def split_at_spaces(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Split texts, each of which starts with a space, at runs of spaces."""
+    kept = data != SPACE
+    leads = np.flatnonzero(kept[1:] & ~kept[:-1])
+    kept[leads] = True
+    packed = data[kept]
+    starts = np.append(np.flatnonzero(packed == SPACE), len(packed))
+    return Words(packed, starts, np.searchsorted(leads, offsets))

@@ -1,0 +1,45 @@
+"""Word splitting, slicing and hash tables over arrays."""
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from kgrank.llm.batches import run_sums, slices
+from kgrank.llm.counting import most_frequent
+from kgrank.llm.hashing import KeyTable
+from kgrank.llm.words import split_words
+from tests.llm.corpus import words_of
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.text(" \t\n\v\f\r\x1c\x85\xa0aZÉ世")))
+def test_words_are_split_as_by_a_pattern(texts):
+    words = split_words(pa.array(["sliced away", *texts], pa.string())[1:])
+    expected = [words_of(text) for text in texts]
+    assert np.diff(words.bounds).tolist() == list(map(len, expected))
+    assert words.array().to_pylist() == [f" {word}".encode() for row in expected for word in row]
+
+
+def test_key_table_finds_its_keys_and_no_others():
+    keys = np.unique(np.random.default_rng(0).integers(-(2**63), 2**63, 200_000))
+    present, absent = keys[::2].copy(), keys[1::2].copy()
+    table = KeyTable(present)
+    assert table.find(present).tolist() == list(range(len(present)))
+    assert set(table.find(absent)) == set(KeyTable(keys[:0]).find(np.arange(9))) == {-1}
+
+
+def test_slices_hold_whole_texts_and_lose_none():
+    texts = ["", "abc", "x" * 50, "", "de", "fghijklmn", "o"]
+    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], 10)]
+    assert parts == [["", "abc", "x" * 50], ["", "de", "fghijklmn"], ["o"]]
+
+
+def test_empty_runs_sum_to_zero():
+    assert run_sums(np.array([1.0, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]
+
+
+def test_the_head_of_some_counts_stays_within_its_bound(table):
+    counts = table([(1, 100), (2, 50), (3, 7), (4, 7), (5, 1)], "key bigint, n bigint")
+    heads = [sorted(most_frequent(counts, bound)["key"].to_pylist()) for bound in (0, 3, 4, 5)]
+    assert heads == [[], [1, 2], [1, 2, 3, 4], [1, 2, 3, 4, 5]]
