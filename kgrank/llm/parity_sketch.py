@@ -1,0 +1,143 @@
+"""Parity sketches of shingle sets, and the two filters of the Jaccard join that rest on them.
+
+A sketch has 2^64 bits, and each shingle flips the one that its hash names. It is stored as the
+sorted positions of its set bits. Shingles that two sets share cancel in the XOR of their sketches,
+so the Hamming distance is at most the size of the symmetric difference. Two things follow:
+
+- Cut into blocks, two sketches differ in no more blocks than that. This is the pigeonhole filter.
+- Folded by XOR into a few bits per shingle, they are no further apart. This is the Hamming filter.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+
+from kgrank.llm.batches import offsets_of
+from kgrank.llm.hashing import SPREAD, KeyTable, hash_windows
+from kgrank.llm.words import Words
+
+_FOLDED_BITS_PER_SHINGLE = 8
+# Extra blocks make it unlikely that the few shingles of a small set all share one.
+_SPARE_BLOCKS = 16
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Two texts link if ``percent`` or more of the distinct word shingles in either are in both."""
+
+    shingle_words: int = 5
+    percent: int = 80
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.percent <= 100:
+            raise ValueError("Shingles need a word, and the percentage must lie between 1 and 100")
+
+    def max_difference(self, size: int, other_size: int | np.ndarray) -> int | np.ndarray:
+        """Return the largest symmetric difference at which sets of two sizes still link."""
+        return (size + other_size) * (100 - self.percent) // (100 + self.percent)
+
+    def bands(self, size: int) -> Iterator[tuple[int, int]]:
+        """Give the size bands in which a set can meet a partner, and their greatest difference.
+
+        Band ``b`` holds the sizes up to ``2**b``. A pair meets in the band of its larger set.
+        """
+        if size:
+            largest = size * 100 // self.percent
+            for band in range((size - 1).bit_length(), (largest - 1).bit_length() + 1):
+                yield band, self.max_difference(size, min(largest, 2**band))
+
+
+class BlockRanking:
+    """One order of all blocks: rare before common, then full before sparse, and empty ones last.
+
+    If two sketches differ in at most ``d`` blocks, the first block on which they agree is among
+    the first ``d + 1`` of both. That holds for any order, so this one affects only the cost.
+    """
+
+    def __init__(self, common: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> None:
+        self._common = KeyTable(common)
+        self._counts = np.append(counts, 0)
+        self._labels = labels
+
+    def choose(self, sketch: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+        """Pick a sketch's first blocks: the signatures of rare ones, and the labels of the rest."""
+        rare, labels = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for band, difference in similarity.bands(len(sketch)):
+            signatures, weights = cut_blocks(sketch, band, similarity)
+            found = self._common.find(signatures)
+            first = np.lexsort((-weights, self._counts[found], weights == 0))[: difference + 1]
+            found = found[first]
+            rare.append(signatures[first[found < 0]])
+            labels.append(self._labels[found[found >= 0]])
+        return np.concatenate(rare), np.unique(np.concatenate(labels))
+
+
+def sketch_texts(words: Words, similarity: Similarity) -> list[np.ndarray]:
+    """Sketch each text. One that is shorter than a shingle has all its words as the only one."""
+    hashes, width = words.hashes(), similarity.shingle_words
+    windows = hash_windows(hashes, width)
+    sketches = []
+    for first, end in pairwise(words.bounds.tolist()):
+        if end - first < width:
+            sketches.append(hash_windows(hashes[first:end], max(1, end - first)))
+        else:
+            bits = np.sort(windows[first : end - width + 1])
+            sketches.append(bits[np.append(True, bits[1:] != bits[:-1])])
+    return sketches
+
+
+def cut_blocks(
+    sketch: np.ndarray, band: int, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return a signature of each block's band, place and bits, and the number of its set bits."""
+    n_blocks = 2 * similarity.max_difference(2**band, 2**band) + _SPARE_BLOCKS
+    blocks = ((sketch >> 32) * np.uint64(n_blocks)) >> 32
+    weights = np.bincount(blocks.view(np.int64), minlength=n_blocks)
+    parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(sketch))[offsets_of(weights)]
+    places = np.arange(band << 40, (band << 40) + n_blocks, dtype=np.uint64)
+    return ((parity[1:] ^ parity[:-1]) + places * SPREAD).view(np.int64), weights
+
+
+def fold(sketches: Sequence[np.ndarray]) -> np.ndarray:
+    """Fold sketches into the rows of one matrix of 64-bit words."""
+    sizes = [len(sketch) for sketch in sketches]
+    width = max(sizes) * _FOLDED_BITS_PER_SHINGLE // 64 + 1
+    bits = ((np.concatenate(sketches) >> 32) * np.uint64(64 * width)) >> 32
+    cells = np.repeat(np.arange(len(sizes)) * width, sizes) + (bits >> 6).view(np.int64)
+    folded = np.zeros(len(sizes) * width, np.uint64)
+    np.bitwise_xor.at(folded, cells, np.uint64(1) << (bits & 63))
+    return folded.reshape(len(sizes), width)
+
+
+def link_texts(words: Words, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Give all texts that links or equal labels connect the smallest label among them.
+
+    Only pairs that are not yet connected are looked at, and only those that pass the Hamming
+    filter are verified, on the text of their shingles.
+    """
+    sketches = sketch_texts(words, similarity)
+    sizes, folded, labels = np.array(list(map(len, sketches))), fold(sketches), labels.copy()
+    for text in range(len(labels) - 1):
+        others = text + 1 + np.flatnonzero(labels[text + 1 :] != labels[text])
+        distances = np.bitwise_count(folded[others] ^ folded[text]).sum(axis=1, dtype=np.int64)
+        close = others[distances <= similarity.max_difference(sizes[text], sizes[others])]
+        own = _shingles(words, text, similarity) if len(close) else set()
+        for other in close:
+            if labels[other] != labels[text]:
+                theirs = _shingles(words, other, similarity)
+                shared = len(own & theirs)
+                if 100 * shared >= similarity.percent * (len(own) + len(theirs) - shared):
+                    smaller, larger = sorted((labels[text], labels[other]))
+                    labels[labels == larger] = smaller
+    return labels
+
+
+def _shingles(words: Words, text: int, similarity: Similarity) -> set[bytes]:
+    starts = words.starts[words.bounds[text] : words.bounds[text + 1] + 1]
+    content, cuts = words.data[starts[0] : starts[-1]].tobytes(), (starts - starts[0]).tolist()
+    width = min(similarity.shingle_words, len(cuts) - 1)
+    return {content[start:end] for start, end in zip(cuts, cuts[width:])}
