@@ -1,0 +1,98 @@
+"""Reducing texts to templates, in which numbers, names and units are typed placeholders."""
+
+from __future__ import annotations
+
+from string import ascii_letters, digits
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from kgrank.llm.hashing import hash_values
+from kgrank.llm.words import SPACE, Words, split_at_spaces, translated
+
+NUMBER, UNIT, NAME = PLACEHOLDERS = ("<number>", "<unit>", "<name>")
+
+# English number words.
+_NUMBERS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen
+""".split()
+# Units of length, mass, volume, time, speed, money and proportion. Plurals in -s count too.
+_UNITS = """
+    mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre
+    inch inches ft foot feet yard mile
+    mg g kg milligram gram kilogram ton tonne oz ounce lb pound
+    ml l milliliter liter millilitre litre cup pint quart gallon
+    sec second min minute h hr hour day week month year
+    mph kph
+    cent dollar euro yen rupee usd eur gbp
+    percent degree
+""".split()
+# Words that often open a sentence, and are no names although they then have a capital.
+_OPENERS = """
+    a an the this that these those each every all some there it i you he she we they his her their
+    and but or so if then after before in on at by for from of to with as
+    how what when where which who why is are was were do does did can will find calculate
+""".split()
+
+_KEPT_ASCII = f"{ascii_letters}{digits}.,".encode()
+_WITHOUT_SYMBOLS = bytes(b if b >= 0x80 or b in _KEPT_ASCII else SPACE for b in range(256))
+
+
+class Canonical(NamedTuple):
+    """Some texts as positions in one list of spellings, which starts with the placeholders.
+
+    Attributes:
+        words: Every word in lower case.
+        template: The same, but with a placeholder for each number, unit and name.
+        bounds: The offsets of the texts in both.
+    """
+
+    spellings: pa.Array
+    hashes: np.ndarray
+    words: np.ndarray
+    template: np.ndarray
+    bounds: np.ndarray
+
+
+def canonicalize(texts: pa.Array) -> Canonical:
+    """Split texts into words, without their punctuation, and find the slots among those.
+
+    A number starts with a digit or is a number word. A unit is a known one right after a number.
+    A name is any other word that starts with a capital, unless it is a common sentence opener.
+    """
+    split = _split(texts)
+    distinct, codes = split.distinct()
+    written = pc.ascii_ltrim(distinct.cast(pa.string()), " ")
+    lowered, initials = pc.utf8_lower(written), pc.utf8_slice_codeunits(written, 0, 1)
+
+    def among(listed: list[str]) -> np.ndarray:
+        return np.asarray(pc.is_in(lowered, pa.array(listed)))
+
+    is_number = (np.asarray(pc.utf8_is_digit(initials)) | among(_NUMBERS))[codes]
+    is_name = (np.asarray(pc.utf8_is_upper(initials)) & ~among(_OPENERS))[codes]
+    after_number = np.append(False, is_number)
+    after_number[split.bounds] = False
+    is_unit = among([*_UNITS, *(f"{unit}s" for unit in _UNITS)])[codes] & after_number[:-1]
+
+    words = codes + len(PLACEHOLDERS)
+    template = np.select([is_number, is_unit, is_name], range(len(PLACEHOLDERS)), words)
+    spellings = pa.concat_arrays([pa.array(PLACEHOLDERS), lowered])
+    return Canonical(spellings, hash_values(spellings), words, template, split.bounds)
+
+
+def _split(texts: pa.Array) -> Words:
+    data, offsets = translated(texts, _WITHOUT_SYMBOLS)
+
+    def is_digit(positions: np.ndarray) -> np.ndarray:
+        return data.take(positions, mode="clip") - np.uint8(ord("0")) < 10
+
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    data[marks[~(is_digit(marks - 1) & is_digit(marks + 1))]] = SPACE
+    # In UTF-8 these bytes lead U+0080 to U+00BF and U+2000 to U+2FFF: spaces, quotes and symbols.
+    for lead, length in ((0xC2, 2), (0xE2, 3)):
+        data[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = SPACE
+    return split_at_spaces(data, offsets)
