@@ -1,0 +1,161 @@
+"""Language-model scores by prediction by partial matching, with a pretrained byte-context trie.
+
+A byte is predicted from the longest context seen in training. If it never followed that context,
+the model escapes to the next shorter one, where the bytes that the longer one offered are
+excluded. Escapes weigh as much as a context has distinct bytes left: method C of Moffat,
+Implementing the PPM data compression scheme, 1990. Below the empty context all unseen bytes are
+equally likely.
+
+The modelled text is a document's words, with A to Z lowered and a space before each, and an end
+mark. A *gram* is a byte with its full context, packed into one integer.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kgrank.llm.batches import Columns, lists, map_texts, raw_bytes, run_sums
+from kgrank.llm.counting import count_keys, most_frequent
+from kgrank.llm.documents import keyed_texts, texts
+from kgrank.llm.hashing import KeyTable
+from kgrank.llm.words import split_words
+from kgrank.plans.checkpoints import Measured, stage
+from kgrank.plans.joins import lookup
+
+MAX_ORDER = 6
+
+# UTF-8 never uses this byte. It pads the first contexts of a text, and marks its end.
+_BOUNDARY = b"\xff"
+_SCORED_SLICE_BYTES = 2**19
+
+
+@dataclass(frozen=True)
+class PpmModel:
+    """A trained model, held in two distributed tables.
+
+    Attributes:
+        order: The number of bytes in the longest contexts.
+        grams: ``(gram, n, score)``, the count and log10 probability of each gram that was seen.
+        trie: A row per ``context`` of any length, with the ``symbols`` that followed it and their
+            ``counts`` and ``total``. ``excluded`` is what those symbols count in its parent, the
+            context without the oldest byte.
+    """
+
+    order: int
+    grams: Measured
+    trie: Measured
+
+
+def train_ppm(docs: DataFrame, order: int = 4) -> PpmModel:
+    """Count every byte of all documents in its contexts. Nothing is pruned."""
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
+
+    def tally(strings: pa.Array) -> Columns:
+        return np.unique(_grams(strings, order)[0], return_counts=True)
+
+    counts = count_keys(texts(docs), tally, "gram long")
+    score = "log10(n / sum(n + 1) OVER (PARTITION BY shiftright(gram, 8))) AS score"
+    grams = stage(counts.selectExpr("*", score))
+
+    edges = _in_each_context(grams.rows, order).groupBy("depth", "context", "symbol")
+    counted = edges.agg(F.sum("n").alias("n")).selectExpr(
+        "*", f"if(depth = 0, 0, {_context_id('context', 'depth - 1')}) AS parent"
+    )
+    in_parent = counted.selectExpr("*", "sum(n) OVER (PARTITION BY parent, symbol) AS parent_n")
+    nodes = in_parent.groupBy("context").agg(
+        F.expr("collect_list((symbol, n)) AS edges"),
+        F.expr("sum(n) AS total"),
+        F.expr("sum(parent_n) AS excluded"),
+    )
+    columns = ("context", "edges.symbol AS symbols", "edges.n AS counts", "total", "excluded")
+    return PpmModel(order, grams, stage(nodes.selectExpr(*columns)))
+
+
+def score_ppm(docs: DataFrame, model: PpmModel, cached_grams: int = 1_000_000) -> DataFrame:
+    """Return ``(doc_id, text_hash, score, bits_per_byte)`` for every row.
+
+    ``score`` is the log10 probability of the text; a null or empty one has only its end mark. An
+    untrained model spends eight bits on each byte. Tasks hold the ``cached_grams`` most frequent
+    grams, and all others are joined to the trie; the result is the same.
+    """
+    head, order = most_frequent(model.grams.rows, cached_grams), model.order
+    head_grams = KeyTable(head["gram"].to_numpy())
+    head_scores = np.append(head["score"].to_numpy(), 0.0)
+
+    def score_cached(strings: pa.Array) -> Columns:
+        grams, bounds = _grams(strings, order)
+        found = head_grams.find(grams)
+        missed = np.flatnonzero(found < 0)
+        rest = lists(grams[missed], np.searchsorted(missed, bounds))
+        return np.diff(bounds), run_sums(head_scores[found], bounds), rest
+
+    added = "n_bytes long, cached double, rest array<long>"
+    partial = stage(map_texts(keyed_texts(docs), score_cached, added, _SCORED_SLICE_BYTES)).rows
+    rest = partial.selectExpr("row_key", "explode(rest) AS gram")
+    scores = stage(score_grams(stage(rest.select("gram").distinct()).rows, model))
+    joined = lookup(rest, scores, ["gram"], keys_from=rest)
+    sums = joined.groupBy("row_key").agg(F.sum("score").alias("joined"))
+    score = F.expr("cached + nvl(joined, 0)")
+    return partial.join(sums, "row_key", "left").select(
+        "doc_id",
+        "text_hash",
+        score.alias("score"),
+        (-score * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
+    )
+
+
+def score_grams(grams: DataFrame, model: PpmModel) -> DataFrame:
+    """Walk each distinct ``gram`` from its longest context down, and add its log10 ``score``."""
+    wanted = _in_each_context(grams, model.order)
+    nodes = lookup(wanted, model.trie, ["context"], "left", keys_from=wanted).selectExpr(
+        "gram",
+        "depth",
+        "get(counts, int(array_position(symbols, symbol)) - 1) AS n",
+        "nvl(array_size(symbols), 0) AS kinds",
+        "total",
+        "excluded",
+    )
+    # Whatever followed a context also followed its parent, so only the next longer one excludes.
+    longer = Window.partitionBy("gram").orderBy(F.desc("depth"))
+    visits = nodes.withColumns(
+        {
+            "is_reached": F.lag("n").over(longer).isNull(),
+            "escapes": F.col("kinds") - F.lag("kinds", default=0).over(longer),
+            "offered": F.col("total") - F.nvl(F.lag("excluded").over(longer), F.lit(0)),
+        }
+    ).where("is_reached")
+    step = "if(escapes > 0, log10(nvl(n, escapes) / (offered + escapes)), 0)"
+    unseen = "if(depth = 0 AND n IS NULL, -log10(256 - kinds), 0)"
+    return visits.groupBy("gram").agg(F.expr(f"sum({step} + {unseen}) AS score"))
+
+
+def _in_each_context(grams: DataFrame, order: int) -> DataFrame:
+    """Repeat each gram for every ``depth`` of context, with that ``context`` and its ``symbol``."""
+    depths = grams.selectExpr("*", f"explode(sequence(0, {order})) AS depth")
+    context = _context_id("shiftright(gram, 8)", "depth")
+    return depths.selectExpr("*", f"{context} AS context", "int(gram & 255) AS symbol")
+
+
+def _context_id(packed: str, depth: str) -> str:
+    """Give SQL for the newest ``depth`` packed bytes, under a leading bit that tells how many."""
+    marker = f"shiftleft(1L, 8 * ({depth}))"
+    return f"({marker} | ({packed} & ({marker} - 1)))"
+
+
+def _grams(strings: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the gram of every modelled byte, and the offsets of the texts among them."""
+    words = split_words(strings).texts()
+    before, after, nothing = (pa.scalar(_BOUNDARY * n, words.type) for n in (order, 1, 0))
+    data, offsets = raw_bytes(pc.binary_join_element_wise(before, words, after, nothing))
+    eight_from_each_byte = np.ndarray(len(data), ">u8", np.pad(data, (0, 7)), strides=1)
+    packed = (eight_from_each_byte >> np.uint64(8 * (7 - order))).view(np.int64)
+    overhanging = (offsets[1:, None] - 1 - np.arange(order)).ravel()
+    return np.delete(packed, overhanging), offsets - order * np.arange(len(offsets))

@@ -1,0 +1,91 @@
+"""A smoothed word-frequency model, the yardstick for scores from better language models."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kgrank.llm.batches import Columns, lists, map_texts, run_sums
+from kgrank.llm.counting import count_keys, most_frequent
+from kgrank.llm.documents import keyed_texts, texts
+from kgrank.llm.words import split_words
+from kgrank.plans.checkpoints import Measured, stage
+from kgrank.plans.joins import lookup
+
+_LONGEST_CACHED_WORD = 64
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """How often each token occurs, as rows ``(word, n)``, and the sum of those counts.
+
+    The tokens of a text are its words, with A to Z lowered, and one end, which is the empty word.
+    """
+
+    table: Measured
+    n_tokens: int
+
+
+def count_words(docs: DataFrame) -> WordCounts:
+    """Count the tokens of all documents."""
+
+    def tally(strings: pa.Array) -> Columns:
+        distinct, codes, _ = _tokens(strings)
+        return distinct, np.bincount(codes)
+
+    table = stage(count_keys(texts(docs), tally, "word binary"), total="nvl(sum(n), 0)")
+    return WordCounts(table, table.metrics["total"])
+
+
+def score_words(
+    docs: DataFrame, counts: WordCounts, smoothing: float = 0.1, cached_words: int = 250_000
+) -> DataFrame:
+    """Return ``(doc_id, text_hash, n_tokens, n_known, score)`` for every row.
+
+    The score sums ``log10((n + smoothing) / (N + smoothing * (V + 1)))`` over the tokens, for N
+    counted tokens of which V are distinct. A null or empty text has only its end. Tasks hold the
+    ``cached_words`` most frequent words, and the others are joined; the result is the same.
+    """
+    short = counts.table.rows.where(F.length("word") <= _LONGEST_CACHED_WORD)
+    head = most_frequent(short, cached_words)
+    head_words = head["word"].combine_chunks().cast(pa.large_binary())
+    head_logs = np.append(np.log10(head["n"].to_numpy() + smoothing), 0.0)
+
+    def score_cached(strings: pa.Array) -> Columns:
+        distinct, codes, bounds = _tokens(strings)
+        found = pc.index_in(distinct, head_words).fill_null(-1).to_numpy()[codes]
+        missed = np.flatnonzero(found < 0)
+        rest = lists(distinct.take(codes[missed]), np.searchsorted(missed, bounds))
+        return np.diff(bounds), run_sums(head_logs[found], bounds), rest.value_lengths(), rest
+
+    added = "n_tokens long, logs double, n_rest long, rest array<binary>"
+    partial = stage(map_texts(keyed_texts(docs), score_cached, added)).rows
+    rest = partial.selectExpr("row_key", "explode(rest) AS word")
+    joined = lookup(rest, counts.table, ["word"], "left", keys_from=rest)
+    sums = joined.groupBy("row_key").agg(
+        F.count("n").alias("rest_known"),
+        F.sum(F.log10(F.expr("nvl(n, 0)") + smoothing)).alias("rest_logs"),
+    )
+    log_total = math.log10(counts.n_tokens + smoothing * (counts.table.count + 1))
+    return partial.join(sums, "row_key", "left").select(
+        "doc_id",
+        "text_hash",
+        "n_tokens",
+        F.expr("n_tokens - n_rest + nvl(rest_known, 0) AS n_known"),
+        (F.expr("logs + nvl(rest_logs, 0)") - F.col("n_tokens") * log_total).alias("score"),
+    )
+
+
+def _tokens(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Return the distinct tokens, each token's position among them, and the texts' offsets."""
+    words = split_words(strings)
+    distinct, codes = words.distinct()
+    with_end = pa.concat_arrays([distinct, pa.array([b""], distinct.type)])
+    ended = np.insert(codes, words.bounds[1:], len(distinct))
+    return with_end, ended, words.bounds + np.arange(len(words.bounds))
