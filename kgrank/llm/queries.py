@@ -1,0 +1,157 @@
+"""Ready-made queries: each applies one operator to a whole table of a data folder."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kgrank.llm import bpe
+from kgrank.llm.decontamination import find_contamination
+from kgrank.llm.documents import is_held_out, same_document
+from kgrank.llm.exact_dedup import find_copies
+from kgrank.llm.jaccard_join import similarity_components
+from kgrank.llm.language_id import identify_languages, train_language_model
+from kgrank.llm.licenses import find_license_spans, summarize_licenses
+from kgrank.llm.ppm import score_ppm, train_ppm
+from kgrank.llm.sharding import write_shards
+from kgrank.llm.tables import read_table
+from kgrank.llm.unigram import count_words, score_words
+from kgrank.llm.url_filter import filter_urls
+from kgrank.llm.vocabulary import ENCODING_RANKS, MULTILINGUAL_RANKS, read_tokens
+from kgrank.plans.checkpoints import scratch_folder
+
+N_SHARDS = 8
+
+# The host, path and verdict of each URL rule.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+COPY_GROUPS_SQL = r"""
+WITH compared AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY content ORDER BY n_chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       doc_id = keep_id AS kept,
+       sha256(content) AS text_sha256
+FROM compared
+"""
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are equal but for white space, and pick the one that stays.
+
+    Returns ``(doc_id, keep_id, group_size, kept, text_sha256)``.
+    """
+    return find_copies(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, to check a tokenizer against another.
+
+    Returns ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``; ids are digested as decimals with
+    spaces between them.
+    """
+    codec = bpe.BytePairCodec(read_tokens(ENCODING_RANKS))
+    return bpe.encode(read_table(spark, data_dir, "documents"), codec, round_trip=True).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by the verdicts on its aliases.
+
+    Returns ``(page_id, host, path, rule, verdict, blocked_alias)``.
+    """
+    rules = pa.table(list(map(list, zip(*URL_RULES))), names=["host", "path", "verdict"])
+    return filter_urls(read_table(spark, data_dir, "pages"), spark.createDataFrame(rules))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by PPM and by word frequencies, learned from nine tenths of them.
+
+    Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score,
+    bits_per_byte)``. ``base_score`` is the word model's log10 probability, and ``score`` PPM's.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    training = docs.where(~is_held_out(10))
+    counts = count_words(training)
+    by_words = score_words(docs, counts).withColumn("held_out", is_held_out(10))
+    by_bytes = score_ppm(docs, train_ppm(training)).dropDuplicates(["doc_id", "text_hash"])
+    return by_words.join(by_bytes, same_document(by_words, by_bytes)).select(
+        by_words["doc_id"],
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
+        by_words["score"].alias("base_score"),
+        by_bytes["score"],
+        "bits_per_byte",
+    )
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as eight shuffled shards of equal length, and list what the files hold.
+
+    Returns ``(doc_id, size, text_crc32, law, shard, slot, grown_shard)``. ``size`` is the text's
+    bytes plus a separator. ``law`` is ``rows``, since row counts are what is balanced; adding a
+    shard would deal all rows anew, so ``grown_shard`` is null.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return write_shards(docs, scratch_folder(spark, "shards"), N_SHARDS).selectExpr(
+        "doc_id",
+        "octet_length(nvl(text, '')) + 1L AS size",
+        "crc32(nvl(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 80% similar five-word shingle sets connect.
+
+    Returns ``(doc_id, n_shingles, component_id, component_size, kept)``.
+    """
+    return similarity_components(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or quotes.
+
+    Returns ``(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score)``.
+    """
+    return summarize_licenses(find_license_spans(read_table(spark, data_dir, "documents")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, as it is or with other values.
+
+    Returns ``(doc_id, contaminated, n_items, item_id, matched_words, coverage, reparameterised)``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text_hash")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a model that has never seen a fifth of them.
+
+    Returns ``(doc_id, held_out, lang_pred, score)``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out(5)), read_tokens(MULTILINGUAL_RANKS))
+    predicted = identify_languages(docs, model)
+    return predicted.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score")
