@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kgrank.functions.terms import IS_COMPLETE, STANDARD_VOCABULARY, Vocabulary, is_literal
 from kgrank.operators.scores import above_mean
 from kgrank.operators.triples import pairs_of
-from kgrank.plans.checkpoints import Measured, materialize, measure
+from kgrank.plans.checkpoints import Measured, materialize, measure, stage
 from kgrank.plans.joins import balanced_join, join_side, lookup
 from kgrank.plans.ordering import running_totals, top_per_group
 
@@ -104,19 +104,20 @@ def roll_up(
 def ancestors(classes: DataFrame, parents: Measured) -> Measured:
     """Pair each class ``stated`` with itself and every ``class_term`` above it.
 
-    Each pass extends only the pairs that the last one found, so cycles end by themselves.
+    Each pass leaps twice as far as the one before, so even a deep hierarchy takes few. The first
+    pass that finds nothing new is the last, which also ends cycles.
     """
-    found = "count_if(is_new)"
-    start = classes.selectExpr("stated", "stated AS class_term", "true AS is_new")
-    pairs = materialize(start, found=found)
-    while pairs.metrics["found"]:
-        extended = balanced_join(pairs.rows.where("is_new"), parents, ["class_term"])
-        merged = (
-            extended.selectExpr("stated", "parent AS class_term", "is_new")
-            .union(pairs.rows.selectExpr("stated", "class_term", "false"))
-            .groupBy("stated", "class_term")
-            .agg(F.expr("bool_and(is_new) AS is_new"))
-        )
-        superseded, pairs = pairs, materialize(merged, found=found)
+    pairs = stage(classes.selectExpr("stated AS low", "stated AS high"))
+    leaps = parents.project("class_term AS low", "parent AS high")
+    while leaps.count:
+        superseded, pairs = pairs, stage(_chained(pairs, leaps).union(pairs.rows).distinct())
         superseded.release()
-    return pairs.project("stated", "class_term")
+        if pairs.count == superseded.count:
+            break
+        leaps = stage(_chained(leaps, leaps).distinct())
+    return pairs.project("low AS stated", "high AS class_term")
+
+
+def _chained(first: Measured, second: Measured) -> DataFrame:
+    onward = second.project("low AS via", "high")
+    return balanced_join(first.rows.toDF("low", "via"), onward, ["via"]).select("low", "high")

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from kgrank.functions.numeric import double
 from kgrank.operators.matrix import Shape, stored_cells
 
-MAX_ROW_LENGTH = 2**26
-
 _BLOCK_BITS = 12
 _MAX_PIVOT_WIDTH = 32
 
@@ -63,14 +61,11 @@ def transpose_in_blocks(rows: DataFrame, width: int) -> DataFrame:
     return elements.groupBy(F.expr("bigint(j) AS j"), "block").agg(F.expr(in_order))
 
 
-def transpose(rows: DataFrame, max_row_length: int = MAX_ROW_LENGTH) -> DataFrame:
+def transpose(rows: DataFrame) -> DataFrame:
     """Transpose into ``(j, vals)``, with one element per input row in the order of ``i``.
 
-    An output row is a single value and has to fit in one task, so the height is checked first.
-    Taller matrices can be kept as ``transpose_in_blocks`` returns them.
+    An output row is a single value, which one task puts together from finished blocks. A matrix
+    whose columns outgrow a task is better kept as ``transpose_in_blocks`` returns it.
     """
-    height, width = infer_shape(rows)
-    if height > max_row_length:
-        raise ValueError(f"{height} rows do not fit in one array; use transpose_in_blocks")
     joined = "flatten(sort_array(collect_list(struct(block, vals))).vals) AS vals"
-    return transpose_in_blocks(rows, width).groupBy("j").agg(F.expr(joined))
+    return transpose_in_blocks(rows, infer_shape(rows).n_cols).groupBy("j").agg(F.expr(joined))

@@ -101,16 +101,30 @@ def multiply(
     """
     if left_shape and right_shape and left_shape.n_cols != right_shape.n_rows:
         raise ValueError(f"Cannot multiply matrices of shapes {left_shape} and {right_shape}")
-    return _sum_of_products(merge_cells(left), merge_cells(right))
+    pairs = balanced_join(
+        merge_cells(left).toDF("i", "k", "a"),
+        materialize(merge_cells(right).toDF("k", "j", "b")),
+        ["k"],
+    )
+    return pairs.groupBy("i", "j").agg(F.expr("sum(a * b) AS val"))
 
 
 def divide(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Multiply ``left`` by the reciprocals of the rows that ``right`` stores.
+    """Sum quotients where ``multiply`` sums products. Every stored row pairs on its own.
 
-    This is neither an inverse nor a cell-wise quotient. Every stored row pairs on its own.
+    This is neither an inverse nor a cell-wise quotient.
     """
-    reciprocals = stored_cells(right).selectExpr("i", "j", f"{ieee_divide('1D', 'val')} AS val")
-    return _sum_of_products(_merge_by_sign(left), _merge_by_sign(reciprocals))
+    pairs = balanced_join(
+        _count_equal_rows(left).toDF("i", "k", "a", "n_a", "salt_a"),
+        materialize(_count_equal_rows(right).toDF("k", "j", "b", "n_b", "salt_b")),
+        ["k"],
+    )
+    return pairs.groupBy("i", "j").agg(F.expr(f"sum({ieee_divide('a', 'b')} * n_a * n_b) AS val"))
+
+
+def row_sums(matrix: DataFrame) -> DataFrame:
+    """Return ``(i, val)``, the total of each row that stores a cell."""
+    return stored_cells(matrix).groupBy("i").agg(F.expr("sum(val) AS val"))
 
 
 def merge_bipartite(upper: DataFrame, lower: DataFrame, offset: int | None = None) -> DataFrame:
@@ -125,16 +139,6 @@ def merge_bipartite(upper: DataFrame, lower: DataFrame, offset: int | None = Non
     return merge_cells(above.union(below))
 
 
-def _merge_by_sign(matrix: DataFrame) -> DataFrame:
-    """Shrink a cell's rows to at most four, whose products give the same infinities and NaN."""
-    by_sign = stored_cells(matrix).groupBy("i", "j", F.expr("signum(val) AS sign"))
-    return by_sign.agg(F.expr("sum(val) AS val")).drop("sign")
-
-
-def _sum_of_products(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = balanced_join(
-        left.selectExpr("i", "j AS k", "val AS a"),
-        materialize(right.selectExpr("i AS k", "j", "val AS b")),
-        ["k"],
-    )
-    return pairs.groupBy("i", "j").agg(F.expr("sum(a * b) AS val"))
+def _count_equal_rows(matrix: DataFrame) -> DataFrame:
+    """Merge equal rows. The hash lets a join tell the different values of one cell apart."""
+    return stored_cells(matrix).groupBy("i", "j", "val").agg(F.count("*"), F.hash("val"))

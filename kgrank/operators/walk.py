@@ -23,6 +23,7 @@ from kgrank.operators.ranking import (
     restart_score,
     start_score,
 )
+from kgrank.operators.vectors import constant_vector
 from kgrank.plans.checkpoints import Measured, materialize
 
 Traces = dict[str, list[Step]]
@@ -115,14 +116,19 @@ def matrix_transition(cells: DataFrame, normalize: bool) -> tuple[Transition, in
     return Transition(nodes.rows, links, 2 * saved.count, symmetric=False), nodes.count
 
 
-def power_iteration(cells: DataFrame, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
+def power_iteration(
+    cells: DataFrame, settings: RankSettings = DEFAULT_SETTINGS, start: DataFrame | None = None
+) -> DataFrame:
     """Walk the positive cells of a weighted link matrix, giving ``(i, score, iterations)``.
 
-    Rows are scaled to sum to 1. A node without outgoing links passes nothing on.
+    Rows are scaled to sum to 1. A node without outgoing links passes nothing on. ``start`` is a
+    sparse vector ``(i, val)`` with distinct indices; by default all nodes start alike.
     """
     positive = merge_cells(cells.where(is_finite("val"))).where("val > 0")
     transition, n_nodes = matrix_transition(positive, normalize=True)
-    restart = restart_score(settings.damping, n_nodes)
-    walk = Walk(double(1 / max(1, n_nodes)), double(restart), settings)
-    state, traces = run_walks(transition, {"score": walk})
+    if start is None:
+        start = constant_vector(transition.nodes.selectExpr("id AS i"), 1 / max(1, n_nodes))
+    walk = Walk("nvl(start, 0D)", double(restart_score(settings.damping, n_nodes)), settings)
+    started = transition.with_values(start.selectExpr("i AS id", "val AS start"))
+    state, traces = run_walks(started, {"score": walk})
     return state.rows.selectExpr("id AS i", "score", f"{len(traces['score'])} AS iterations")

@@ -21,6 +21,8 @@ POSITION_BITS = 33
 
 _PIECES_PER_TASK = 4
 _UNSAMPLED_ROWS = 2000
+# A join that gives a row at most this many partners adds little to the work of the row's task.
+_HARMLESS_FAN_OUT = 8
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -110,8 +112,15 @@ def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFr
     A key's load is the rows it reads plus the rows it produces. A hot key is cut into a grid of
     left pieces by right pieces, so each matching pair still meets exactly once. ``left`` is read
     twice, unless ``right`` is small enough to broadcast.
+
+    Spark merges tasks by the bytes that they read, however many pairs those make. The shuffles
+    here therefore name their number of partitions, which it leaves alone.
     """
+    tasks = shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):
+        fan_out = right.rows.groupBy(*on).count().selectExpr("nvl(max(count), 0)").first()[0]
+        if fan_out > _HARMLESS_FAN_OUT:
+            left = left.repartition(tasks, F.expr(_salt(left)))
         return left.join(F.broadcast(right.rows), list(on))
     tally = left.selectExpr(f"{_hash(on)} AS _key", "1D AS l", "0D AS r").union(
         right.rows.selectExpr(f"{_hash(on)} AS _key", "0D AS l", "1D AS r")
@@ -125,9 +134,10 @@ def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFr
         .selectExpr("*", "least(pieces, ceil(sqrt(pieces * (l + 1) / (r + 1)))) AS across")
         .selectExpr("_key", "int(across) AS _left", "int(ceil(pieces / across)) AS _right")
     )
-    partners = _cut(right.rows, on, hot, "_right", "_left")
-    joined = _cut(left, on, hot, "_left", "_right").join(partners, [*on, "_left", "_right"])
-    return joined.drop("_left", "_right")
+    cell = [*on, "_left", "_right"]
+    pieces = _cut(left, on, hot, "_left", "_right").repartition(tasks, *cell)
+    partners = _cut(right.rows, on, hot, "_right", "_left").repartition(tasks, *cell)
+    return pieces.join(partners, cell).drop("_left", "_right")
 
 
 def row_hash(rows: DataFrame) -> str:
@@ -156,15 +166,18 @@ def _cut(side: DataFrame, on: Sequence[str], hot: DataFrame, own: str, other: st
     pieces: their list is bounded by the number of partitions, whatever the size of the data.
     """
     marked = side.selectExpr("*", f"{_hash(on)} AS _key").join(F.broadcast(hot), "_key", "left")
-    # The partition parts equal rows. Unlike a random salt, it is the same in a retried task.
-    salt = f"{row_hash(side)} + spark_partition_id()"
     return marked.selectExpr(
         *side.columns,
-        f"if({own} > 1, int(pmod({salt}, {own})), 0) AS {own}",
+        f"if({own} > 1, int(pmod({_salt(side)}, {own})), 0) AS {own}",
         f"explode(if({other} > 1, sequence(0, {other} - 1), array(0))) AS _copy",
     ).withColumnRenamed("_copy", other)
 
 
+def _salt(rows: DataFrame) -> str:
+    """The partition parts equal rows. Unlike a random salt, it is the same in a retried task."""
+    return f"{row_hash(rows)} + spark_partition_id()"
+
+
 def _hot_in_sample(rows: DataFrame, keys: Sequence[Sequence[str]]) -> Measured:
     """Sample in one pass: the deeper a row lies in its partition, the more rows it stands for."""
     position = f"(monotonically_increasing_id() % {2**POSITION_BITS})"

@@ -50,13 +50,11 @@ SELECT run_no, i, sum(val * score) AS val FROM merged_a JOIN vectors ON j = term
 
 
 def matrix_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply ``matrix_a`` to a vector of ones, which shows how far it is from row-stochastic.
+    """Total the rows of ``matrix_a``, which shows how far it is from row-stochastic.
 
     Returns ``(i, val)``: the sum of each row that stores a cell.
     """
-    cells = read_table(spark, data_dir, "matrix_a")
-    ones = vectors.constant_vector(matrix.transpose(cells), 1.0)
-    return matrix.multiply(cells, ones.selectExpr("i", "0L AS j", "val")).drop("j")
+    return matrix.row_sums(read_table(spark, data_dir, "matrix_a"))
 
 
 ROW_SUMS_SQL = f"WITH {_OPERANDS} SELECT i, sum(val) AS val FROM a GROUP BY i"

@@ -67,6 +67,15 @@ def test_zero_divisors_follow_ieee(sparse):
     assert_rows(matrix.divide(opposite_signs, sparse([(0, 0, 0.0)])), [(0, 0, math.nan)])
 
 
+@pytest.mark.parametrize(
+    "dividends, divisor, quotient",
+    [([1e-310], 1e-310, 1.0), ([0.0], 1e-310, 0.0), ([1e308, 1e308], 1e10, 2e298)],
+)
+def test_extreme_values_are_divided_pair_by_pair(sparse, dividends, divisor, quotient):
+    left = sparse([(0, 0, value) for value in dividends])
+    assert_rows(matrix.divide(left, sparse([(0, 0, divisor)])), [(0, 0, quotient)])
+
+
 def test_product_with_a_hot_inner_index(sparse, either_size):
     draw = np.random.default_rng(0)
     a, b = (draw.integers(1, 9, (30, 30)) * (draw.random((30, 30)) < 0.05) for _ in range(2))
@@ -88,8 +97,6 @@ def test_transpose_keeps_order_across_blocks(table):
     rows = table([(i, [float(i), -float(i)]) for i in indices], SCHEMAS["dense_rows"])
     column = sorted(map(float, indices))
     assert_rows(dense.transpose(rows), [(0, column), (1, [-value for value in column])])
-    with pytest.raises(ValueError, match="transpose_in_blocks"):
-        dense.transpose(rows, max_row_length=299)
 
 
 def test_distance_pairs_values_by_index(table):
