@@ -1,4 +1,8 @@
-"""Restoring text files that were archived as tables with one row per line."""
+"""Restoring text files that were archived as tables with one row per line.
+
+Readers take a byte order mark at the start of a file for a signature, and drop it. A line that
+starts with one and happens to open a part therefore gets a second, and so reads back unchanged.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgrank.plans.checkpoints import materialize
 from kgrank.plans.concurrency import run_together
+from kgrank.plans.joins import POSITION_BITS, lookup
 from kgrank.sources.exports import ALL_FOLDERS
 from kgrank.sources.files import require_absent
 from kgrank.sources.text import write_lines
 
+_MARK = "'\N{BYTE ORDER MARK}'"
+_OPENS_PARTITION = f"monotonically_increasing_id() % {2**POSITION_BITS} = 0"
+
 
 def restore_dump(lines: DataFrame, folder: str) -> str:
     """Write ``(file_name, line_no, line)`` as an N-Triples dump, and return its folder.
@@ -21,8 +30,10 @@ def restore_dump(lines: DataFrame, folder: str) -> str:
     """
     require_absent(lines.sparkSession, folder)
     order = ["file_name", "line_no"]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("file_name", "line").write.partitionBy("file_name").text(folder, lineSep="\n")
+    ordered = _with_first_numbers(lines).repartitionByRange(*order).sortWithinPartitions(*order)
+    line = _protected_line(f"{_OPENS_PARTITION} OR line_no = first_no")
+    parts = ordered.selectExpr("file_name", f"{line} AS line").write.partitionBy("file_name")
+    parts.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
     return folder
 
 
@@ -32,7 +43,20 @@ def restore_export(
     """Write ``(folder, line)`` as the text export of a prepared graph, and return its folder."""
 
     def restore(part: str) -> None:
-        write_lines(lines.where(F.col("folder") == part), "line", f"{folder}/{part}")
+        own = lines.where(F.col("folder") == part)
+        write_lines(own, _protected_line(_OPENS_PARTITION), f"{folder}/{part}")
 
     run_together(lines.sparkSession, *(partial(restore, part) for part in parts))
     return folder
+
+
+def _with_first_numbers(lines: DataFrame) -> DataFrame:
+    """Add each file's smallest line number, unless no line starts with a mark and needs it."""
+    if lines.where(f"startswith(line, {_MARK})").isEmpty():
+        return lines.withColumn("first_no", F.lit(None).cast("long"))
+    firsts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("first_no")))
+    return lookup(lines, firsts, ["file_name"], "left", keys_from=lines)
+
+
+def _protected_line(opens_part: str) -> str:
+    return f"if(({opens_part}) AND startswith(line, {_MARK}), {_MARK} || line, line)"

@@ -21,6 +21,9 @@ from kgrank.session import hadoop_path
 
 _LOG = logging.getLogger(__name__)
 
+# The markers and checksums that writers leave beside their data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_spark_metadata|\..*\.crc")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -48,6 +51,28 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def depth_of(spark: SparkSession, path: str) -> int:
+    """Count the names between the root of its file system and the end of a path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def hidden_data(spark: SparkSession, pattern: str) -> list[str]:
+    """List what Spark's readers would pass over for its name, at any depth under a path or glob."""
+    file_system, location = hadoop_path(spark, pattern)
+    own = (status for status in file_system.globStatus(location) or () if status.isFile())
+    found = [status for status in own if status.getPath().getName().startswith(("_", "."))]
+    while count_matches(spark, f"{pattern}/*"):
+        found += file_system.globStatus(hadoop_path(spark, f"{pattern}/[_.]*")[1])
+        pattern = f"{pattern}/[^_.]*"
+    return [
+        status.getPath().toString()
+        for status in found
+        if (status.isDirectory() or status.getLen())
+        and not _BOOKKEEPING.fullmatch(status.getPath().getName())
+    ]
+
+
 def read_if_stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a Parquet table that counts as empty until it has been written."""
     folders = [folder] if exists(spark, folder) else []

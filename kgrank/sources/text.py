@@ -16,7 +16,8 @@ def write_lines(rows: DataFrame, line: str, path: str, single_file: bool = False
     """
     require_absent(rows.sparkSession, path)
     lines = rows.selectExpr(f"{line} AS value")
-    (lines.coalesce(1) if single_file else lines).write.text(path, lineSep="\n")
+    writer = (lines.coalesce(1) if single_file else lines).write
+    writer.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
 def on_one_line(text: str) -> str:
