@@ -88,12 +88,8 @@ class TripleGraph:
         return positions.groupBy("id").agg(F.expr("count(*) / 3 AS inflow"))
 
     def spread(self, state: Measured, **values: str) -> DataFrame:
-        """Give each triple its copies times the per-occurrence shares of its three terms."""
-        shares = state.project("id", *(f"({v}) / degree AS {n}" for n, v in values.items()))
-        known = state.rows.select("id", "degree")
-        joined = lookup_each(self.triples, POSITION_IDS, shares, repetitive=["p_id"], degrees=known)
-        totals = [f"copies * (s_id_{n} + p_id_{n} + o_id_{n}) AS {n}" for n in values]
-        return joined.selectExpr(*self.triples.columns, *totals)
+        """Pass values from terms to the triples that they occur in."""
+        return spread_to_triples(self.triples, state, **values)
 
     def label_terms(self, values: Measured) -> DataFrame:
         """Replace ``id`` by the columns that split the graph, if any, and ``term``."""
@@ -152,6 +148,15 @@ def link_terms(
     return Transition(nodes, links, 6 * n_triples, ("a", "b"), tuple(counts), stay=1 / 3)
 
 
+def spread_to_triples(triples: DataFrame, state: Measured, **values: str) -> DataFrame:
+    """Give each of ``triples (s_id, p_id, o_id, copies)`` its occurrences' shares of SQL values."""
+    shares = state.project("id", *(f"({v}) / degree AS {n}" for n, v in values.items()))
+    known = state.rows.select("id", "degree")
+    joined = lookup_each(triples, POSITION_IDS, shares, repetitive=["p_id"], degrees=known)
+    totals = [f"copies * (s_id_{n} + p_id_{n} + o_id_{n}) AS {n}" for n in values]
+    return joined.selectExpr(*triples.columns, *totals)
+
+
 def term_transitions(triples: DataFrame) -> DataFrame:
     """Return ``(from_term, to_term, probability)`` for one move through a shared triple.
 

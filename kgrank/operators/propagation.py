@@ -18,8 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import double
-from kgrank.plans.checkpoints import Checkpoint, Measured, materialize
-from kgrank.session import MAX_HUBS, MAX_LINKS_PER_TASK, MIN_HUB_DEGREE, adopt, sibling_session
+from kgrank.plans.checkpoints import Checkpoint, Measured, bounded, cache, materialize
+from kgrank.plans.joins import lookup
+from kgrank.session import (
+    MAX_HUBS,
+    MAX_LINKS_PER_TASK,
+    MIN_HUB_DEGREE,
+    adopt,
+    broadcast_limit,
+    sibling_session,
+)
 
 _MIN_LINKS_PER_TASK = 100_000
 _LIST_LENGTH_BITS = 14
@@ -33,9 +41,22 @@ _LOOP_SETTINGS = {
     "spark.sql.execution.useObjectHashAggregateExec": "false",
     # The JVM only interprets longer methods, which states with many columns would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The hubs' broadcast is small, but waits for the whole state to be cached.
+    "spark.sql.broadcastTimeout": "-1",
 }
 
 
+class Relays(NamedTuple):
+    """Junctions that link each of their many nodes to all others, without listing those pairs.
+
+    In ``cells (relay, id, inward, outward)``, a relay sums its nodes' shares by the first weight,
+    and hands the sum back out by the second, within the same step.
+    """
+
+    cells: DataFrame
+    count: int
+
+
 @dataclass(frozen=True)
 class Transition:
     """Weighted links along which scores move.
@@ -48,6 +69,7 @@ class Transition:
         n_links: An upper bound on the links, by which tasks are sized.
         symmetric: If false, column ``back_w`` holds the weight of the opposite direction.
         stay: The share of its score that every node keeps, besides what its links carry.
+        relays: Further links, for groups of nodes that are too large to link pairwise.
     """
 
     nodes: DataFrame
@@ -57,6 +79,7 @@ class Transition:
     weights: Sequence[str] = ("weight",)
     symmetric: bool = True
     stay: float = 0.0
+    relays: Relays | None = None
 
     def back(self, weight: str) -> str:
         """Name the column that weighs a link from its target back to its ``id``."""
@@ -83,7 +106,8 @@ class Propagation:
     """The current ``state`` of all nodes, and the means to move it on by one step.
 
     Every state must keep the ``carried`` columns as they are: even ``id AS id`` makes Spark forget
-    the partitioning. States belong to the loop's own session; ``result`` hands one back.
+    the partitioning. States belong to the loop's own session; ``result`` hands one back. Each is
+    cached until the next is written, so a step reads the shared folder only once.
     """
 
     def __init__(
@@ -95,6 +119,7 @@ class Propagation:
         self.carried = _carried(transition)
         self.checkpoint = start
         self.state = start.rows
+        self.drop_cache = cache(start)
 
     def receive(self, messages: Mapping[str, Message]) -> DataFrame:
         """Return the state with one more column per message: the total that reaches the node."""
@@ -111,8 +136,10 @@ class Propagation:
                 fetched = f"hub_{name} * {self._transition.back(message.weight)}[k]"
                 amounts[name] = f"if(is_sent, {amounts[name]}, {fetched})"
 
-        sums = [F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()]
-        received = links.groupBy(F.expr(f"{target} AS id")).agg(*sums)
+        sent = links.selectExpr(f"{target} AS id", *(f"{a} AS {n}" for n, a in amounts.items()))
+        if self._transition.relays:
+            sent = sent.union(self._relayed(bounded(shares, self.checkpoint.count)))
+        received = sent.groupBy("id").agg(*(F.expr(f"sum({n}) AS {n}") for n in messages))
         stay = double(self._transition.stay)
         return self.state.join(received.hint("shuffle_hash"), "id", "left").selectExpr(
             f"* EXCEPT ({', '.join(messages)})",
@@ -124,7 +151,8 @@ class Propagation:
     ) -> Mapping[str, Any]:
         """Checkpoint the next state in place of the current one, and return its metrics."""
         superseded, self.checkpoint = self.checkpoint, materialize(state, drop, **metrics)
-        self.state = self.checkpoint.rows
+        self.drop_cache()
+        self.state, self.drop_cache = self.checkpoint.rows, cache(self.checkpoint)
         superseded.release()
         return self.checkpoint.metrics
 
@@ -133,6 +161,14 @@ class Propagation:
         home = self._transition.nodes.sparkSession
         return self.checkpoint.with_rows(adopt(home, self.checkpoint.rows))
 
+    def _relayed(self, shares: Measured) -> DataFrame:
+        cells, n_relays = self._transition.relays
+        cells, names = adopt(self.state.sparkSession, cells), shares.rows.columns[1:]
+        arriving = lookup(cells, shares, ["id"], keys_from=cells).groupBy("relay")
+        sums = arriving.agg(*(F.expr(f"sum(inward * {name}) AS {name}") for name in names))
+        leaving = lookup(cells, bounded(sums, n_relays), ["relay"], keys_from=cells)
+        return leaving.selectExpr("id", *(f"outward * {name}" for name in names))
+
     def _hub_shares(self, messages: Mapping[str, Message]) -> DataFrame:
         # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
         # size estimate that a checkpoint inherits would be squared in every step.
@@ -164,9 +200,11 @@ def propagating(transition: Transition, *columns: str) -> Iterator[Propagation]:
         hubs = start.rows.where(f"degree > {hub_degree}").select("id")
         links = _without_spokes(links, transition.targets, F.broadcast(hubs))
     lists = materialize(_neighbour_lists(links, transition.targets))
+    flow = Propagation(transition, lists.rows.persist(), hub_degree, start)
     try:
-        yield Propagation(transition, lists.rows.persist(), hub_degree, start)
+        yield flow
     finally:
+        flow.drop_cache()
         lists.rows.unpersist()
         lists.release()
 
@@ -178,13 +216,15 @@ def _carried(transition: Transition) -> list[str]:
 def _hub_degree(nodes: Checkpoint) -> int | None:
     """Return the degree above which nodes are hubs, raised until they are few enough to broadcast.
 
-    Returns None if hubs hold too few links to repay a broadcast in every step.
+    A hub's messages are taken to be as wide as its state. Returns None if hubs hold too few links
+    to repay a broadcast in every step.
     """
     spark = nodes.rows.sparkSession
     degree, n_hubs = MIN_HUB_DEGREE.get(spark), nodes.metrics["n_hubs"]
     if not n_hubs or nodes.metrics["hub_rows"] <= degree**2:
         return None
-    while n_hubs > MAX_HUBS.get(spark):
+    hub_bytes = nodes.size_bytes / nodes.count
+    while n_hubs > MAX_HUBS.get(spark) or n_hubs * hub_bytes > broadcast_limit(spark):
         degree = 2 * degree + 1
         n_hubs = nodes.rows.where(f"degree > {degree}").count()
     return degree if n_hubs else None

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kgrank.functions.numeric import double
 from kgrank.operators.graph import Graph
-from kgrank.operators.scores import above_mean
-from kgrank.plans.checkpoints import Measured, measure
+from kgrank.operators.scores import TOP_K, above_mean, front_runners, top
+from kgrank.plans.checkpoints import Measured, materialize, measure
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -25,6 +25,10 @@ AnyGraph = TypeVar("AnyGraph", bound=Graph)
 _LOG = logging.getLogger(__name__)
 
 
+class NotConvergedError(ArithmeticError):
+    """Raised when the step limit ends a run whose result promises an error bound."""
+
+
 class Step(NamedTuple):
     """One step of a run: how far the scores moved, and what they sum to afterwards."""
 
@@ -87,6 +91,13 @@ class Ranking(Generic[AnyGraph]):
         """The sum of all term scores."""
         return self.trace[-1].total if self.trace else 0.0
 
+    def require_converged(self) -> Ranking[AnyGraph]:
+        """Return this ranking, unless it missed its tolerance."""
+        if not self.converged:
+            last = self.trace[-1]
+            raise NotConvergedError(f"Scores had settled only to {last.delta} by step {last.step}")
+        return self
+
     def terms(self, normalized: bool = False) -> DataFrame:
         """Return every term with its ``score`` and, on request, its share of all scores."""
         columns = ["id", "score"]
@@ -94,6 +105,14 @@ class Ranking(Generic[AnyGraph]):
             columns.append(f"score / {double(self.total)} AS normalized")
         return self.graph.label_terms(self.state.project(*columns))
 
+    def leading_terms(self, k: int) -> DataFrame:
+        """Return the ``k`` best terms and all that tie with them. Only they are labelled."""
+        return self.graph.label_terms(front_runners(self.state.project("id", "score"), k))
+
+    def best_terms(self, k: int = TOP_K) -> DataFrame:
+        """Return the ``k`` best terms in order; of tied ones, the smaller comes first."""
+        return top(materialize(self.leading_terms(k)).rows, ["term"], k)
+
     def triples(self) -> DataFrame:
         """Return every distinct triple with the ``score`` that its terms pass on to it."""
         return self.graph.label_triples(self.encoded_triples())

@@ -75,9 +75,7 @@ def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Ch
     observation = Observation()
     observed = rows.observe(observation, *_aggregates(rows, metrics))
     saved = (observed.drop(*drop) if drop else observed).checkpoint()
-    # PySpark does not tell where a DataFrame's checkpoint went.
-    folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    release = _release_of(rows.sparkSession, folder)
+    release = _release_of(rows.sparkSession, _partitions_of(saved).getCheckpointFile().get())
     return Checkpoint(saved, *_measurements(rows, observation.get), release)
 
 
@@ -113,6 +111,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def cache(checkpoint: Checkpoint) -> Callable[[], None]:
+    """Let executors keep what they read of a ``materialize``, and return the means to end that.
+
+    ``DataFrame.persist`` would not do: Spark looks such a cache up by its plan, and fails to know
+    a partitioned checkpoint again once a self-join has renumbered its columns.
+    """
+    levels = checkpoint.rows.sparkSession._jvm.org.apache.spark.storage.StorageLevel
+    partitions = _partitions_of(checkpoint.rows).persist(levels.MEMORY_AND_DISK())
+    return lambda: partitions.unpersist(False)
+
+
 def measure(rows: DataFrame, **metrics: str) -> Measured:
     """Measure rows that are cheap to read again, such as a stored table, without copying them."""
     values = rows.agg(*_aggregates(rows, metrics)).first().asDict()
@@ -126,6 +135,11 @@ def bounded(rows: DataFrame, max_count: int) -> Measured:
     return Measured(rows, max_count, _fixed_bytes(rows, max_count), {})
 
 
+def _partitions_of(checkpointed: DataFrame) -> Any:
+    """Reach the JVM's handle on a checkpoint, which PySpark does not offer."""
+    return checkpointed._jdf.logicalPlan().rdd()
+
+
 def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 

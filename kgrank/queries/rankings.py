@@ -142,7 +142,8 @@ def rank_terms_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(term, score)``: scores sum to 1, and do not depend on a start value.
     """
-    return rank_to_limit(build_graph(read_table(spark, data_dir, "triples"))).terms()
+    graph = build_graph(read_table(spark, data_dir, "triples"))
+    return rank_to_limit(graph).require_converged().terms()
 
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

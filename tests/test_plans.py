@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import exceeds, tie_key
 from kgrank.learning.embeddings import embed_terms
+from kgrank.operators import propagation
 from kgrank.operators.fixed_point import rank_to_limit
 from kgrank.operators.graph import build_graph
+from kgrank.operators.matrix import merge_cells
 from kgrank.operators.pagerank import rank_by_pagerank
 from kgrank.operators.propagation import Message, Propagation, propagating
 from kgrank.operators.ranking import RankSettings
@@ -21,16 +23,28 @@ from kgrank.operators.scores import above_mean, top_per_run
 from kgrank.operators.triples import degrees, join_by_triple, look_up_terms
 from kgrank.operators.variations import sweep_damping
 from kgrank.operators.walk import Walk, rank_by_walk, run_walks
-from kgrank.plans.checkpoints import materialize, measure, scratch_folder, stage
+from kgrank.plans.checkpoints import (
+    materialize,
+    measure,
+    scratch_folder,
+    stage,
+    temporary_checkpoints,
+)
 from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
 from kgrank.plans.ordering import number_rows, running_totals, top_per_group
-from kgrank.session import BROADCAST_LIMIT
+from kgrank.queries import files
+from kgrank.session import BROADCAST_LIMIT, MIN_HUB_DEGREE
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
 from tests.samples import random_triples
 from tests.settings import overriding
 
-MANY_TASKS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}
+# Adaptive execution stays on. Its sizes shrink with the tables, which would else fit one task.
+MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "24",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b",
+}
 
 
 @pytest.fixture
@@ -45,6 +59,13 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffle_files(spark):
+    """List the shuffle files of this session, wherever its block manager keeps them."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+    return {file for folder in folders for file in folder.glob("*/shuffle_*")}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, either_size, how):
     values = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
@@ -77,6 +98,17 @@ def test_balanced_join_spreads_a_key_that_both_sides_repeat(spark, skewed, as_if
         assert_rows(joined, skewed.join(partners, "key").collect())
 
 
+def test_a_column_times_a_row_is_spread_though_both_are_tiny(spark, either_size):
+    def stored(i, j):
+        cells = spark.range(2000, numPartitions=1).selectExpr(f"{i} AS i", f"{j} AS j", "1D AS val")
+        return merge_cells(stage(cells).rows)
+
+    with overriding(spark, {"spark.sql.shuffle.partitions": "24"}):
+        column, row = stored("id", "0L").toDF("i", "k", "a"), stored("0L", "id").toDF("k", "j", "b")
+        pairs = balanced_join(column, materialize(row), ["k"])
+        assert pairs.count() == 2000**2 and largest_share(pairs) < 0.15
+
+
 def test_only_measured_small_tables_are_broadcast(spark):
     with overriding(spark, {BROADCAST_LIMIT.key: "1000"}):
         long_text = measure(spark.range(2).selectExpr("id", "repeat('x', 600) AS text"))
@@ -147,12 +179,17 @@ def test_measurements_ignore_failed_attempts(spark, save):
     assert (saved.count, saved.metrics["total"], saved.rows.count()) == (100, 4950, 100)
 
 
-def test_a_run_needs_nothing_that_executors_held(spark, table, as_if_huge, tmp_path_factory):
+def test_a_run_needs_nothing_that_executors_held(spark, table, as_if_huge, monkeypatch):
     def lose_caches_and_shuffles(*progress):
         spark.catalog.clearCache()
-        for file in tmp_path_factory.getbasetemp().glob("executor*/blockmgr-*/*/shuffle_*"):
+        lost = shuffle_files(spark)
+        assert lost
+        for file in lost:
             file.unlink(missing_ok=True)
 
+    # Steps must leave their shuffle files behind, for there to be something to lose.
+    clean_up = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    monkeypatch.setitem(propagation._LOOP_SETTINGS, clean_up, "false")
     rows = random_triples(seed=0)
     graph = build_graph(table(rows))
     walks = {"score": Walk.uniform(graph, RankSettings(max_steps=3))}
@@ -171,6 +208,33 @@ def test_a_step_shuffles_only_partial_sums(table, as_if_huge, capsys):
     assert "InMemoryTableScan" in plan and "Sort [" not in plan
 
 
+def test_a_state_is_read_from_the_shared_folder_only_once(spark, table, as_if_huge):
+    def caches():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    graph, before = build_graph(table(random_triples(seed=0))), caches()
+    with propagating(graph.transition(), "1D AS score") as flow:
+        flow.advance(flow.receive({"first": Message("score")}))
+        flow.state.count()
+        flow.checkpoint.release()
+        sums = flow.advance(flow.receive({"second": Message("first")}), total="sum(second)")
+    assert sums["total"] == pytest.approx(graph.n_terms)
+    assert caches() <= before
+
+
+@pytest.mark.parametrize("limit", [0, 1500])
+def test_hubs_of_a_wide_state_fit_the_broadcast_limit(spark, table, limit):
+    transition = build_graph(table(random_triples(seed=0))).transition()
+    messages = {f"sum{k}": Message(f"v{k}") for k in range(16)}
+    with (
+        overriding(spark, {BROADCAST_LIMIT.key: str(limit), MIN_HUB_DEGREE.key: "1"}),
+        propagating(transition, *(f"1D AS v{k}" for k in range(16))) as flow,
+    ):
+        assert (flow._hub_degree is not None) == bool(limit)
+        if limit:
+            assert 0 < measure(flow._hub_shares(messages)).size_bytes <= limit
+
+
 @pytest.mark.parametrize(
     "iterate",
     [
@@ -205,11 +269,11 @@ def test_a_long_run_leaves_one_state_and_the_session_as_it_was(spark, table, as_
     assert spark.conf.getAll == settings
 
 
-def test_steps_do_not_pile_up_shuffle_files(table, tmp_path_factory):
+def test_steps_do_not_pile_up_shuffle_files(spark, table):
     seen = []
 
     def list_shuffle_files(*progress):
-        seen.append(set(tmp_path_factory.getbasetemp().glob("executor*/*/*/shuffle_*.data")))
+        seen.append(shuffle_files(spark))
 
     graph = build_graph(table(random_triples(seed=0)))
     walks = {"score": Walk.uniform(graph, RankSettings(tolerance=0, max_steps=10))}
@@ -222,9 +286,17 @@ def test_a_loop_inherits_settings_and_leaves_the_callers_alone(spark, table, as_
     settings = spark.conf.getAll
     with propagating(build_graph(table(random_triples(seed=0))).transition(), "1D AS x") as flow:
         assert spark.conf.getAll == settings
-        assert BROADCAST_LIMIT.get(flow.state.sparkSession) == 0
+        assert BROADCAST_LIMIT.get(flow.state.sparkSession) == 1024
     assert flow.result().rows.sparkSession is spark
 
 
+def test_scratch_copies_are_released_with_the_checkpoints(spark, odd_tables, shared_files):
+    before = shared_files()
+    with temporary_checkpoints():
+        assert files.read_ntriples(spark, odd_tables).count() > 0
+        assert not shared_files() <= before
+    assert shared_files() <= before
+
+
 def test_scratch_files_go_to_the_configured_folder(spark):
     assert str(Path(scratch_folder(spark, "test")).parent) == spark.conf.get("spark.checkpoint.dir")

@@ -2,12 +2,13 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from kgrank.operators.fixed_point import rank_to_limit
 from kgrank.operators.graph import build_graph
 from kgrank.operators.matrix_graph import import_graph
-from kgrank.operators.pagerank import rank_bipartite, rank_by_pagerank
+from kgrank.operators.pagerank import rank_by_pagerank, rank_nodes
 from kgrank.operators.prepared import prepare
 from kgrank.operators.ranking import RankSettings
 from kgrank.operators.walk import rank_by_walk
@@ -107,17 +108,39 @@ def test_prepared_graph_ranks_like_its_table(table, either_size):
     assert_ranking(rank_by_pagerank(graph, THREE_STEPS), model.pagerank(max_steps=3))
 
 
-@pytest.mark.parametrize("ranker", [rank_by_pagerank, rank_bipartite])
-def test_imported_matrices_rank_like_their_table(table, as_if_huge, ranker):
+def test_imported_matrices_rank_like_their_table(table, as_if_huge):
     rows = random_triples(seed=5)
     stored = prepare(table(rows))
     terms = stored.terms.selectExpr("term_id AS id", "term AS label")
-    ranking = ranker(import_graph(stored.w, stored.f, terms, terms), THREE_STEPS)
+    ranking = rank_by_pagerank(import_graph(stored.w, stored.f, terms, terms), THREE_STEPS)
     expected = DenseGraph(rows).pagerank(max_steps=3)
     assert_rows(ranking.terms().select("label", "score"), expected.terms.items())
     assert ranking.trace[-1].delta == pytest.approx(expected.deltas[-1])
 
 
+def test_a_very_wide_triple_is_ranked_without_linking_its_terms_pairwise(table, either_size):
+    draw, t, n = np.random.default_rng(0), 30, 400
+    is_stored = draw.random((t, n)) < 3 / n
+    is_stored[0], is_stored[1, :50], is_stored[:, 7] = True, True, True
+    w, f = draw.random((t, n)) * is_stored / 20, draw.random((n, t)) * is_stored.T
+    moves = np.block([[np.zeros((t, t)), w], [f, np.zeros((n, n))]])
+    scores = np.full(t + n, t / (n * (t + n)))
+    for _ in range(5):
+        before, scores = scores, 0.15 / n + 0.85 * scores @ moves
+
+    cells = [[(*at, value) for at, value in np.ndenumerate(matrix) if value] for matrix in (w, f)]
+    labels = table([], "id bigint, label string")
+    graph = import_graph(*(table(rows, MATRIX_SCHEMA) for rows in cells), labels, labels)
+    assert graph.transition().links.count() < 1000
+
+    settings = RankSettings(tolerance=0, max_steps=5)
+    ranking, (nodes, trace) = rank_by_pagerank(graph, settings), rank_nodes(graph, settings)
+    for terms in (ranking.state.rows, nodes.where("kind = 'term'")):
+        assert_rows(terms.select("id", "score"), enumerate(scores[t:].tolist()))
+    for last in (ranking.trace[-1], trace[-1]):
+        assert last.delta == pytest.approx(np.linalg.norm(scores - before))
+
+
 def test_scores_that_overflow_fail_the_run(table):
     cells, labels = table([(0, 0, 1e200)], MATRIX_SCHEMA), table([], "id bigint, label string")
     with pytest.raises(ArithmeticError):
