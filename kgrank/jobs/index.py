@@ -1,0 +1,30 @@
+"""Publishing a keyword index, in which each word lists its subjects by importance."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from kgrank.analysis.search import keyword_postings
+from kgrank.operators.graph import build_graph
+from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
+from kgrank.operators.scores import best_first
+from kgrank.operators.walk import rank_by_walk
+from kgrank.plans.checkpoints import stage, temporary_checkpoints
+from kgrank.sources.files import publishing
+
+
+@temporary_checkpoints()
+def index_keywords(
+    triples: DataFrame, output: str, settings: RankSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Rank a triple table, publish ``(word, s, n_facts, score)``, and return it as written.
+
+    The files continue in name order, by word and then best subject first. A search for one word
+    thus reads few row groups, and a very common word is still written by many tasks.
+    """
+    spark = triples.sparkSession
+    with publishing(spark, output) as draft:
+        facts = rank_by_walk(build_graph(triples, keep_text=True), settings).triples()
+        postings, order = stage(keyword_postings(facts)).rows, ["word", *best_first("s")]
+        postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(draft)
+    return spark.read.schema(postings.schema).parquet(output)

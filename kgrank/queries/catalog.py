@@ -16,6 +16,7 @@ from kgrank.queries import (
     jobs,
     models,
     rankings,
+    search,
     stored_scores,
     streams,
 )
@@ -28,6 +29,7 @@ _GROUPS = (
     graph,
     rankings,
     insights,
+    search,
     stored_scores,
     algebra,
     streams,

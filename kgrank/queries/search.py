@@ -1,0 +1,63 @@
+"""Queries that use the ranking to order what a search of the graph finds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kgrank.analysis.search import rank_paths
+from kgrank.jobs.index import index_keywords
+from kgrank.plans.checkpoints import scratch_folder
+from kgrank.queries import shared_sql as sql
+from kgrank.queries.inputs import scored_facts
+from kgrank.sources.tables import read_table
+
+# The predicates that lead from a work to its creator's country of birth.
+_TO_COUNTRY_OF_BIRTH = {
+    "creator": "<http://vocab.example/creator>",
+    "birthplace": "<http://vocab.example/birthPlace>",
+    "country": "<http://vocab.example/country>",
+}
+
+
+def keyword_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a search index of the words in all literals, with the best subjects first.
+
+    Returns ``(word, s, n_facts, score)``: the number and total score of a subject's facts that
+    hold the word.
+    """
+    return index_keywords(read_table(spark, data_dir, "triples"), scratch_folder(spark, "index"))
+
+
+KEYWORD_POSTINGS_SQL = rf"""
+WITH RECURSIVE {sql.WALK},
+literals AS (
+    SELECT *, regexp_replace(regexp_extract(o, '(?s)^"(.*)"', 1), '(?s)\\.', ' ', 'g') AS text
+    FROM walk_facts),
+mentions AS (
+    SELECT DISTINCT s, p, o, score,
+           lower(unnest(regexp_extract_all(text, '[\pL\pM\pN]+'))) AS word
+    FROM literals)
+SELECT word, s, count(*) AS n_facts, sum(score) AS score FROM mentions GROUP BY ALL"""
+
+
+def rank_pattern_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List works by their creator's country of birth, best-supported answers first.
+
+    Returns ``(work, creator, birthplace, country, score, place)``: the score is the geometric mean
+    of the three facts' scores, and places count from 1 in each country.
+    """
+    return rank_paths(scored_facts(spark, data_dir), "work", _TO_COUNTRY_OF_BIRTH)
+
+
+WORKS_BY_COUNTRY_SQL = f"""
+WITH RECURSIVE {sql.WALK},
+answers AS (
+    SELECT a.s AS work, b.s AS creator, c.s AS birthplace, c.o AS country,
+           cbrt(a.score * b.score * c.score) AS score
+    FROM walk_facts a JOIN walk_facts b ON a.o = b.s JOIN walk_facts c ON b.o = c.s
+    WHERE a.p = '{_TO_COUNTRY_OF_BIRTH["creator"]}'
+      AND b.p = '{_TO_COUNTRY_OF_BIRTH["birthplace"]}'
+      AND c.p = '{_TO_COUNTRY_OF_BIRTH["country"]}')
+SELECT *, row_number() OVER (
+    PARTITION BY country ORDER BY {sql.rounded("score")} DESC, work, creator, birthplace) AS place
+FROM answers"""
