@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from kgrank.jobs import check, prepare, rank, update
+from kgrank.jobs import check, index, prepare, rank, update
 from kgrank.jobs.resume import ResumableWalk
 from kgrank.operators.fixed_point import PRECISE
-from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
+from kgrank.operators.ranking import DEFAULT_SETTINGS, NotConvergedError, RankSettings
 from kgrank.operators.scores import TOP_K
 from kgrank.plans.checkpoints import temporary_checkpoints
 from kgrank.queries.catalog import all_queries
@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_checkpoints():
             options.run(build_session(f"kgrank {options.command}"), options)
-    except (FileExistsError, FileNotFoundError, InvalidInputError) as error:
+    except (FileExistsError, FileNotFoundError, InvalidInputError, NotConvergedError) as error:
         print(f"kgrank: {error}", file=sys.stderr)
         return 1
     return 0
@@ -109,6 +109,11 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     update.refresh_scores(spark.read.parquet(options.table), options.folder, _settings(options))
 
 
+def _index(spark: SparkSession, options: Namespace) -> None:
+    """Write a keyword index of a table's literals, with each word's best subjects first."""
+    index.index_keywords(spark.read.parquet(options.table), options.output, _settings(options))
+
+
 def _follow_dump(spark: SparkSession, options: Namespace) -> None:
     """Keep counted triples, or term ids and degrees, current as N-Triples files arrive."""
     job = {"triples": TripleCounts, "degrees": TermDegrees}[options.keep](spark, options.folder)
@@ -119,7 +124,7 @@ def _follow_dump(spark: SparkSession, options: Namespace) -> None:
 def _follow_changes(spark: SparkSession, options: Namespace) -> None:
     """Keep a triple table, its ranking or its hourly activity current as changes arrive."""
     if options.keep == "activity":
-        job = HourlyActivity(spark, options.folder, options.max_delay)
+        job = HourlyActivity(spark, options.folder)
     else:
         job = {"triples": LiveTriples, "ranking": LiveRanking}[options.keep](spark, options.folder)
         if options.initial:
@@ -186,6 +191,7 @@ def _add_ranking_commands(add: Callable[..., ArgumentParser]) -> None:
         _add_settings(command, DEFAULT_SETTINGS)
     _add_settings(add("rank-both", _rank_both, table=_TABLE, base=_BASE), DEFAULT_SETTINGS)
     _add_settings(add("refresh", _refresh, table=_TABLE, folder="folder of the scores"), PRECISE)
+    _add_settings(add("index", _index, table=_TABLE, output="new folder"), DEFAULT_SETTINGS)
 
 
 def _add_streaming_commands(add: Callable[..., ArgumentParser]) -> None:
@@ -196,7 +202,6 @@ def _add_streaming_commands(add: Callable[..., ArgumentParser]) -> None:
     changes = add("follow-changes", _follow_changes, **paths)
     changes.add_argument("--keep", choices=["triples", "ranking", "activity"], default="triples")
     changes.add_argument("--initial", help=f"{_TABLE} that the feed starts from")
-    changes.add_argument("--max-delay", help="let activity ignore changes that are later than this")
 
     for command in (dump, changes):
         command.add_argument("--files-per-batch", type=int, help="by default all that are there")

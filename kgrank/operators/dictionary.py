@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.triples import count_copies, look_up_terms, vocabulary
-from kgrank.plans.checkpoints import Measured, measure
+from kgrank.plans.checkpoints import Measured, materialize, measure
+from kgrank.plans.joins import join_side
 from kgrank.plans.ordering import number_rows
 
 
@@ -21,6 +22,17 @@ def new_entries(dictionary: DataFrame, terms: DataFrame) -> Measured:
     return number_rows(terms.join(dictionary, "term", "anti"), "term_id", next_id)
 
 
+def match_or_number(terms: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a ``term_id`` to a batch of distinct terms; return the known ones and the new ones.
+
+    The dictionary may repeat its entries. It is not shuffled while the batch can be broadcast.
+    """
+    batch = materialize(terms)
+    next_id = dictionary.selectExpr("coalesce(max(term_id) + 1, 0)").first()[0]
+    known = materialize(join_side(batch).join(dictionary, "term").distinct()).rows
+    return known, number_rows(batch.rows.join(known, "term", "anti"), "term_id", next_id).rows
+
+
 def encode_triples(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Give each distinct triple its ``copies`` and its terms' ids, null for unknown terms."""
     ids = measure(dictionary.selectExpr("term", "term_id AS id"))

@@ -14,20 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# A stream's state then lives on the executors' disks, and may outgrow their memory.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # Isolated sessions would each compile and warm up the same generated code again.
 _SHARING_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 SESSION_DEFAULTS = {
-    **STATE_ON_DISK,
     **_SHARING_GENERATED_CODE,
     # Checkpoints are written row by row with the application's serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -54,7 +44,7 @@ class Setting(NamedTuple):
 BROADCAST_LIMIT = Setting("spark.kgrank.broadcastLimitBytes", 64 * 2**20)
 # Terms of a higher degree are hubs, whose scores are broadcast in every step of a ranking ...
 MIN_HUB_DEGREE = Setting("spark.kgrank.minHubDegree", 256)
-# ... but never more than this many; the degree is raised until they are so few.
+# ... but never more than this many, or than fit a broadcast; the degree is raised until they do.
 MAX_HUBS = Setting("spark.kgrank.maxHubs", 500_000)
 # A ranking uses as many tasks as it takes to give none of them more links than this.
 MAX_LINKS_PER_TASK = Setting("spark.kgrank.maxLinksPerTask", 8_000_000)

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kgrank.functions.terms import POSITIONS
 from kgrank.operators.changes import (
-    DECISIONS_SCHEMA,
     apply_changes,
     deciding_changes,
     hourly_activity,
     invalid_changes,
     valid_changes,
 )
+from kgrank.operators.dictionary import match_or_number
 from kgrank.operators.graph import build_graph
 from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
 from kgrank.operators.scores import TOP_K, top
-from kgrank.operators.triples import count_copies
+from kgrank.operators.triples import count_copies, vocabulary
 from kgrank.operators.walk import rank_by_walk
-from kgrank.plans.checkpoints import materialize
+from kgrank.plans.checkpoints import materialize, measure, stage, temporary_checkpoints
 from kgrank.plans.concurrency import run_together
+from kgrank.plans.joins import join_side, lookup_each
 from kgrank.sources.files import Versions, exists, read_if_stored
+from kgrank.sources.tables import SCHEMAS
 from kgrank.streaming.feeds import consume
 from kgrank.streaming.upserts import UpsertTable, quarantine_once, write_once
 
-_COUNTED_TRIPLES_SCHEMA = "s string, p string, o string, copies bigint"
 _COUNTS = ("n_adds", "n_deletes", "n_late")
 
 
@@ -35,12 +39,16 @@ class LiveTriples:
     Deletes are remembered too, so a late, older change never undoes a newer one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, term_type: str = "string") -> None:
         self._spark = spark
         self._folder = folder
-        self.decisions = UpsertTable(
-            spark, f"{folder}/decisions", DECISIONS_SCHEMA, merge=deciding_changes
-        )
+        self._terms = ", ".join(f"{position} {term_type}" for position in POSITIONS)
+        schema = f"{self._terms}, changed_at timestamp, change_id bigint, op string"
+        self.decisions = UpsertTable(spark, f"{folder}/decisions", schema, deciding_changes)
+
+    def is_initialized(self) -> bool:
+        """Tell whether a table to start from has been stored."""
+        return exists(self._spark, f"{self._folder}/initial")
 
     def initialize(self, triples: DataFrame) -> None:
         """Store the table that the feed starts from, unless one is stored already."""
@@ -60,12 +68,17 @@ class LiveTriples:
 
     def read(self) -> DataFrame:
         """Return ``(s, p, o, copies, change_id)`` for the triples that are present now."""
-        initial = read_if_stored(self._spark, f"{self._folder}/initial", _COUNTED_TRIPLES_SCHEMA)
+        schema = f"{self._terms}, copies bigint"
+        initial = read_if_stored(self._spark, f"{self._folder}/initial", schema)
         return apply_changes(initial, materialize(self.decisions.read()))
 
 
 class LiveRanking:
-    """The ``k`` most important terms of a live triple table, published anew after every batch."""
+    """The ``k`` most important terms of a live triple table, published anew after every batch.
+
+    The table is stored as integers, beside a dictionary that only grows. A batch encodes just its
+    own changes, and just the best terms get their text back.
+    """
 
     def __init__(
         self,
@@ -79,11 +92,15 @@ class LiveRanking:
         self._settings = settings
         self._k = k
         self._lists = Versions(spark, f"{folder}/top_terms")
-        self.triples = LiveTriples(spark, f"{folder}/graph")
+        schema = SCHEMAS["term_dictionary"]
+        self._terms = UpsertTable(spark, f"{folder}/terms", schema, _as_they_are)
+        self._graph = LiveTriples(spark, f"{folder}/graph", term_type="bigint")
 
     def initialize(self, triples: DataFrame) -> None:
         """Store the table that the feed starts from, unless one is stored already."""
-        self.triples.initialize(triples)
+        if not self._graph.is_initialized():
+            with temporary_checkpoints():
+                self._graph.initialize(self._encode(count_copies(triples), version=0))
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or restart, following a stream of changes."""
@@ -91,8 +108,14 @@ class LiveRanking:
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch to the stored graph, and replace the published list."""
-        self.triples.apply(changes, batch_id)
-        self._publish(batch_id + 1)
+        version = batch_id + 1
+        encode = partial(self._encode, deciding_changes(changes), version)
+        run_together(
+            self._spark,
+            lambda: quarantine_once(invalid_changes(changes), self._folder, batch_id),
+            lambda: self._graph.decisions.upsert(batch_id, encode),
+        )
+        self._publish(version)
 
     def read(self) -> DataFrame:
         """Return the current ``(term, score)``. Before any batch, the initial graph is ranked."""
@@ -101,52 +124,57 @@ class LiveRanking:
         reader = self._spark.read.schema("term string, score double")
         return reader.parquet(self._lists.current_path())
 
+    def _encode(self, triples: DataFrame, version: int) -> DataFrame:
+        """Replace terms by their ids. New ones are stored first, so a retry finds the same."""
+        rows = stage(triples).rows
+        known, new = match_or_number(vocabulary(rows), self._terms.read())
+        self._terms.upsert(version, lambda: new)
+        ids = measure(known.unionByName(new).selectExpr("term", "term_id AS id"))
+        encoded = lookup_each(rows, POSITIONS, ids, repetitive=["p"])
+        return encoded.withColumns({c: F.col(f"{c}_id") for c in POSITIONS}).select(rows.columns)
+
     def _publish(self, version: int) -> None:
-        if not exists(self._spark, self._lists.path(version)):
-            ranking = rank_by_walk(build_graph(self.triples.read()), self._settings)
-            write_once(top(ranking.terms(), ["term"], self._k), self._lists.path(version))
+        if exists(self._spark, self._lists.path(version)):
+            return
+        present = materialize(self._graph.read().drop("change_id")).rows
+        ranking = rank_by_walk(build_graph(present), self._settings)
+        leading = materialize(ranking.leading_terms(self._k)).project("term AS term_id", "score")
+        named = materialize(self._terms.read().join(join_side(leading), "term_id").drop("term_id"))
+        write_once(top(named.rows, ["term"], self._k), self._lists.path(version))
 
 
 class HourlyActivity:
     """Adds, deletes and late changes per hour and predicate.
 
-    By default no change is too late to count, so the state keeps every change id. Read the feed in
-    a session with ``STATE_ON_DISK``, as those from ``build_session`` are. If the feed promises a
-    ``max_delay``, such as ``30 days``, ids expire after it, and changes later than that are lost.
+    No change is too late to count, and none counts twice: the ids of all counted ones are stored
+    beside the counts, and each batch is held against them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._max_delay = max_delay
+        self._counted = UpsertTable(spark, f"{folder}/change_ids", "change_id bigint", _as_they_are)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         schema = f"hour_start timestamp, p string, {counts}"
         self.table = UpsertTable(spark, f"{folder}/counts", schema, _added_counts)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or restart, counting a stream of changes."""
-        if self._max_delay:
-            changes = valid_changes(changes).withWatermark("changed_at", self._max_delay)
-        return consume(_first_deliveries(changes), self._store, self._folder, interval, "update")
-
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only if the batch is read, also when it is a repeat.
-        counts = materialize(hourly_activity(changes))
-        self.table.upsert(batch_id, lambda: counts.rows)
-
-
-def _first_deliveries(changes: DataFrame) -> DataFrame:
-    """Keep each valid change of a stream only in the batch that first holds it.
+        return consume(changes, self.apply, self._folder, interval)
 
-    Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle. In a
-    stream, the current time is that of the batch, and stays the same when the batch is repeated.
-    """
-    return (
-        valid_changes(changes)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("change_id", "op", "p", "changed_at", "published_at")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
-        .where("is_first")
-    )
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Count the valid changes that no earlier batch held."""
+        delivered = materialize(valid_changes(changes).drop("s", "o").distinct())
+        ids = delivered.project("change_id")
+        repeats = materialize(self._counted.read().join(join_side(ids), "change_id", "semi"))
+        new = delivered.rows.join(join_side(repeats), "change_id", "anti")
+        # In this order, a batch that is run again never takes its own changes for repeats.
+        self.table.upsert(batch_id, lambda: hourly_activity(new))
+        self._counted.upsert(batch_id, lambda: new.select("change_id"))
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    """Merge the segments of a table to which each key is only ever added once."""
+    return rows
 
 
 def _added_counts(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kgrank.functions.terms import POSITIONS
+from kgrank.operators.dictionary import match_or_number
 from kgrank.operators.triples import degrees
-from kgrank.plans.checkpoints import materialize
 from kgrank.plans.concurrency import run_together
-from kgrank.plans.joins import join_side
-from kgrank.plans.ordering import number_rows
 from kgrank.sources.ntriples import malformed_lines, parse_lines
 from kgrank.streaming.feeds import consume
 from kgrank.streaming.upserts import UpsertTable, quarantine_once
@@ -61,12 +59,8 @@ class TermDegrees:
         )
 
     def _with_ids(self, terms: DataFrame) -> DataFrame:
-        seen = materialize(terms)
-        stored = self.table.read_unmerged().select("term", "term_id")
-        next_id = stored.selectExpr("coalesce(max(term_id) + 1, 0)").first()[0]
-        known = materialize(join_side(seen).join(stored, "term").distinct()).rows
-        new = number_rows(seen.rows.join(known, "term", "anti"), "term_id", next_id)
-        return known.unionByName(new.rows)
+        known, new = match_or_number(terms, self.table.read_unmerged().select("term", "term_id"))
+        return known.unionByName(new)
 
 
 def _merge_triples(rows: DataFrame) -> DataFrame:

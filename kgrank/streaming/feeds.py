@@ -17,7 +17,10 @@ from kgrank.sources.tables import SCHEMAS
 def stream_dump(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, in_parts: bool = False
 ) -> DataFrame:
-    """Read N-Triples files as ``(file_name, line)`` as they arrive in a folder."""
+    """Read N-Triples files as ``(file_name, line)`` as they arrive in a folder or below it.
+
+    Names that start with ``_`` or a dot mark uploads in progress; they are read once renamed.
+    """
     return scan_dump(_reader(spark, files_per_batch), folder, in_parts)
 
 
@@ -47,7 +50,6 @@ def consume(
     handle_batch: Callable[[DataFrame, int], None],
     folder: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start handing a stream's batches to a job that keeps its data under ``folder``.
 
@@ -57,7 +59,7 @@ def consume(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     handle_and_release = temporary_checkpoints()(handle_batch)
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_release)
+    writer = stream.writeStream.foreachBatch(handle_and_release)
     return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from kgrank.session import BROADCAST_LIMIT, MIN_HUB_DEGREE
 
-# Nothing counts as small, so tiny tables take the same paths as huge ones.
+# No table counts as small, so tiny ones take the same paths as huge ones. As in a huge graph, the
+# only thing that fits a broadcast is a few hubs.
 AS_IF_HUGE = {
-    BROADCAST_LIMIT.key: "0",
+    BROADCAST_LIMIT.key: "1024",
     MIN_HUB_DEGREE.key: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

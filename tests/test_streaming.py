@@ -124,17 +124,14 @@ def test_late_changes_update_their_hour_once(spark, inbox, folder, deliver, cras
     assert_rows(counts, [(int(hour.timestamp()), *rest) for hour, *rest in expected])
 
 
-def test_a_maximum_delay_lets_change_ids_expire(spark, inbox, folder, deliver):
-    job, changes = HourlyActivity(spark, folder, "2 days"), stream_changes(spark, str(inbox))
-    old, recent = (1, "add", *FRIENDS[0], at(0), at(0)), (2, "add", *FRIENDS[0], at(99), at(99))
-    deliver(old, recent)
-    query = job.start(changes)
-    query.awaitTermination()
-    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 1
-
-    deliver(old, recent, (3, "delete", *FRIENDS[0], at(60), at(100)))
-    job.start(changes).awaitTermination()
+def test_repeats_are_told_by_their_stored_id_alone(spark, table, folder):
+    job = HourlyActivity(spark, folder)
+    old, recent = (1, "add", *FRIENDS[0], at(0), at(0)), (2, "add", *FRIENDS[0], at(1e5), at(1e5))
+    batches = [[recent, recent], [old, recent], [old, (3, "delete", *FRIENDS[0], at(0), at(1e5))]]
+    for batch_id in (0, 1, 1, 2):
+        job.apply(table(batches[batch_id], SCHEMAS["triple_changes"]), batch_id)
     assert_rows(job.table.read().selectExpr("sum(n_adds)", "sum(n_deletes)"), [(2, 1)])
+    assert_rows(spark.read.parquet(f"{folder}/change_ids/*"), [(1,), (2,), (3,)])
 
 
 def test_batches_leave_nothing_in_the_shared_folder(spark, inbox, folder, shared_files):
@@ -154,6 +151,7 @@ def test_ranking_follows_a_feed_from_nothing(spark, inbox, folder, deliver, cras
     deliver((9, "delete", *FRIENDS[4], at(2), at(2)))
     crash_and_restart(job, changes)
     assert_rows(job.read(), DenseGraph(FRIENDS[:4]).walk(max_steps=2).terms.items())
+    assert_rows(spark.read.parquet(f"{folder}/terms/*").select("term_id"), [(n,) for n in range(8)])
 
 
 def test_compaction_keeps_the_table_and_bounds_its_segments(spark, table, folder):
