@@ -23,13 +23,14 @@ from kgrank.llm.lattice import PieceTrie
 from kgrank.llm.words import Words, split_words
 from kgrank.plans.checkpoints import Checkpoint, stage
 from kgrank.plans.joins import join_side
-from kgrank.plans.ordering import top_per_group
 
 UNDETERMINED = "und"
 
 _LATTICE_BYTES = 2**17
-_SCORED_SLICE_BYTES = 8 * 2**20
+_SCORED_SLICE_BYTES = 4 * 2**20
 _SAMPLE_PARTS = 16
+# Each level of the histogram by which a sample is cut adds about a thirty-second to it.
+_SAMPLE_LEVELS = 32
 
 
 class LanguageModel(NamedTuple):
@@ -111,14 +112,20 @@ def _runs(words: pa.Array) -> Iterator[slice]:
 
 
 def _draw_sample(docs: DataFrame, docs_per_language: int) -> Checkpoint:
-    """Store the distinct texts with the smallest hashes. Only hashes are ranked, not texts."""
+    """Store each language's distinct texts with the smallest hashes.
+
+    The cut comes from a histogram of the hashes, so no task sees all of a language's rows.
+    """
     labelled = docs.select(docs["lang"].cast("string").alias("lang"), text_of(docs))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.withColumn("lot", F.xxhash64("text"))
-    lots = drawn.select("lang", "lot").distinct()
-    first = top_per_group(lots, ["lang"], ["lot"], docs_per_language)
-    cutoffs = stage(first.groupBy("lang").agg(F.max("lot").alias("cutoff")))
-    chosen = drawn.join(join_side(cutoffs), "lang").where("lot <= cutoff")
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    drawn = usable.withColumns({"lot": lot, "level": F.floor(_SAMPLE_LEVELS * F.log1p(lot))})
+
+    levels = drawn.drop("text").distinct().groupBy("lang", "level").count()
+    running = levels.selectExpr("*", "sum(count) OVER (PARTITION BY lang ORDER BY level) AS taken")
+    fitting = running.where(f"taken <= {docs_per_language} OR taken = count")
+    cutoffs = stage(fitting.groupBy("lang").agg(F.max("level").alias("cutoff")))
+    chosen = drawn.join(join_side(cutoffs), "lang").where("level <= cutoff")
     sample = chosen.select("lang", "text").distinct().repartition(_SAMPLE_PARTS)
     return stage(sample, languages="collect_set(lang)")
 
