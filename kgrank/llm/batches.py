@@ -32,6 +32,8 @@ def map_texts(
         for part in slices(batches, slice_bytes):
             columns = [*part.select(names).columns, *compute(part["text"])]
             yield pa.record_batch(columns, schema=arrow_schema)
+        # The worker goes on to other tasks, which may need the memory outside Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
