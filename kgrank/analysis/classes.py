@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.terms import IS_COMPLETE, STANDARD_VOCABULARY, Vocabulary, is_literal
+from kgrank.functions.terms import STANDARD_VOCABULARY, Vocabulary, is_complete, is_literal
 from kgrank.operators.scores import above_mean
 from kgrank.operators.triples import pairs_of
 from kgrank.plans.checkpoints import Measured, materialize, measure, stage
@@ -20,7 +20,9 @@ def narrowest_classes(
     members = materialize(pairs_of(triples, vocabulary.type, "s", "class_term")).rows
     sizes = materialize(members.groupBy("class_term").count())
     sized = lookup(members, sizes, ["class_term"], keys_from=members)
-    return sized.groupBy("s").agg(F.expr("min(struct(count, class_term)).class_term AS class_term"))
+    return sized.groupBy("s").agg(
+        F.min(F.struct("count", "class_term"))["class_term"].alias("class_term")
+    )
 
 
 def top_members(
@@ -39,9 +41,11 @@ def label_priors(
     """Order the terms that bear each label by score, with their share of the label's total."""
     candidates = pairs_of(triples, vocabulary.label, "term", "label")
     scored = lookup(candidates, materialize(scores), ["term"], "left").fillna({"score": 0.0})
-    ranked = running_totals(scored, ["label"], [F.desc("score"), "term"], place="1L", mass="score")
-    prior = "try_divide(score, mass_total) AS prior"
-    return ranked.selectExpr("label", "term", "score", prior, "place")
+    ranked = running_totals(
+        scored, ["label"], [F.desc("score"), "term"], place=F.lit(1), mass="score"
+    )
+    prior = F.try_divide("score", "mass_total").alias("prior")
+    return ranked.select("label", "term", "score", prior, "place")
 
 
 def curation_gaps(
@@ -52,9 +56,11 @@ def curation_gaps(
     Returns ``(term, score, n_statements, has_class, has_label)`` where either flag is false.
     ``n_statements`` counts the rows about the term; it is 0 for a term that is only pointed at.
     """
-    ends = triples.where(IS_COMPLETE).selectExpr("stack(2, s, p, o, NULL) AS (term, says)")
+    ends = triples.where(is_complete()).select(
+        F.stack(F.lit(2), "s", "p", "o", F.lit(None)).alias("term", "says")
+    )
     described = (
-        ends.where(f"NOT {is_literal('term')}")
+        ends.where(~is_literal("term"))
         .groupBy("term")
         .agg(
             F.count("says").alias("n_statements"),
@@ -63,7 +69,7 @@ def curation_gaps(
         )
     )
     important, _ = above_mean(scores)
-    lacking = described.where("NOT (has_class AND has_label)")
+    lacking = described.where(~(F.col("has_class") & F.col("has_label")))
     return join_side(measure(important)).join(lacking, "term")
 
 
@@ -76,12 +82,16 @@ def roll_up(
     per class before they climb the hierarchy. Only the others climb one by one.
     """
     stated = materialize(pairs_of(triples, vocabulary.type, "term", "stated")).rows
-    classes = stated.groupBy("term").agg(F.expr("count(*) > 1 AS has_several"))
+    classes = stated.groupBy("term").agg((F.count("*") > 1).alias("has_several"))
     members = materialize(classes.join(scores, "term", "left").fillna({"score": 0.0}))
     bundles = (
         lookup(stated, members, ["term"], keys_from=stated)
-        .groupBy("stated", "has_several", F.expr("if(has_several, term, stated) AS bundle"))
-        .agg(F.expr("count(*) AS n"), F.expr("sum(score) AS score"))
+        .groupBy(
+            "stated",
+            "has_several",
+            F.when(F.col("has_several"), F.col("term")).otherwise(F.col("stated")).alias("bundle"),
+        )
+        .agg(F.count("*").alias("n"), F.sum("score").alias("score"))
     )
     parents = materialize(pairs_of(triples, vocabulary.subclass_of, "class_term", "parent"))
     lineage = ancestors(stated.select("stated").distinct(), parents)
@@ -89,15 +99,15 @@ def roll_up(
         balanced_join(bundles, lineage, ["stated"])
         .groupBy("class_term", "has_several", "bundle")
         .agg(
-            F.expr("bool_or(stated = class_term) AS is_direct"),
-            F.expr("max(n) AS n"),
-            F.expr("max(score) AS score"),
+            F.bool_or(F.col("stated") == F.col("class_term")).alias("is_direct"),
+            F.max("n").alias("n"),
+            F.max("score").alias("score"),
         )
     )
     return reached.groupBy("class_term").agg(
-        F.expr("sum(if(is_direct, n, 0)) AS n_direct"),
-        F.expr("sum(n) AS n_members"),
-        F.expr("sum(score) AS total_score"),
+        F.sum(F.when(F.col("is_direct"), F.col("n")).otherwise(0)).alias("n_direct"),
+        F.sum("n").alias("n_members"),
+        F.sum("score").alias("total_score"),
     )
 
 
@@ -107,17 +117,17 @@ def ancestors(classes: DataFrame, parents: Measured) -> Measured:
     Each pass leaps twice as far as the one before, so even a deep hierarchy takes few. The first
     pass that finds nothing new is the last, which also ends cycles.
     """
-    pairs = stage(classes.selectExpr("stated AS low", "stated AS high"))
-    leaps = parents.project("class_term AS low", "parent AS high")
+    pairs = stage(classes.select(F.col("stated").alias("low"), F.col("stated").alias("high")))
+    leaps = parents.project(F.col("class_term").alias("low"), F.col("parent").alias("high"))
     while leaps.count:
         superseded, pairs = pairs, stage(_chained(pairs, leaps).union(pairs.rows).distinct())
         superseded.release()
         if pairs.count == superseded.count:
             break
         leaps = stage(_chained(leaps, leaps).distinct())
-    return pairs.project("low AS stated", "high AS class_term")
+    return pairs.project(F.col("low").alias("stated"), F.col("high").alias("class_term"))
 
 
 def _chained(first: Measured, second: Measured) -> DataFrame:
-    onward = second.project("low AS via", "high")
+    onward = second.project(F.col("low").alias("via"), "high")
     return balanced_join(first.rows.toDF("low", "via"), onward, ["via"]).select("low", "high")

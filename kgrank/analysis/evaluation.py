@@ -1,4 +1,4 @@
-"""How well a ranking agrees with another ranking, or with people's judgments."""
+"""Judging rankings against each other and against ratings, and checking imported graphs."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from kgrank.functions.numeric import tie_key
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
+from kgrank.operators.matrix_graph import paired_cells
 from kgrank.operators.ranking import Ranking
 from kgrank.operators.scores import TOP_K, top
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import join_side, lookup
 from kgrank.plans.ordering import number_rows, running_totals
+from kgrank.session import run_together
+from kgrank.sources.exports import TextExport
 
 
 def compare_rankings(first: DataFrame, second: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -22,10 +24,13 @@ def compare_rankings(first: DataFrame, second: DataFrame, k: int = TOP_K) -> Dat
     Returns one row: ``n_terms``; ``spearman``, the rank correlation with ties at their average
     rank, null if either side has no spread; and ``n_common_top``, the terms in both top ``k``.
     """
-    left, right = first.selectExpr("term", "score AS x"), second.selectExpr("term", "score AS y")
+    left, right = (
+        first.select("term", F.col("score").alias("x")),
+        second.select("term", F.col("score").alias("y")),
+    )
     paired = left.join(right, "term")
-    keys = materialize(paired.selectExpr("*", f"{tie_key('x')} AS a", f"{tie_key('y')} AS b")).rows
-    best_a, best_b = (top(keys.selectExpr("term", f"{c} AS score"), ["term"], k) for c in "xy")
+    keys = materialize(paired.select("*", tie_key("x").alias("a"), tie_key("y").alias("b"))).rows
+    best_a, best_b = (top(keys.select("term", F.col(c).alias("score")), ["term"], k) for c in "xy")
     ranks_a, ranks_b, n_common_top = run_together(
         keys.sparkSession,
         lambda: _average_ranks(keys, "a"),
@@ -33,18 +38,20 @@ def compare_rankings(first: DataFrame, second: DataFrame, k: int = TOP_K) -> Dat
         best_a.select("term").intersect(best_b.select("term")).count,
     )
     ranked = lookup(lookup(keys, ranks_a, ["a"], keys_from=keys), ranks_b, ["b"], keys_from=keys)
-    spread = "sqrt(var_pop(a_rank) * var_pop(b_rank))"
-    return ranked.selectExpr(
-        "count(*) AS n_terms",
-        f"try_divide(covar_pop(a_rank, b_rank), {spread}) AS spearman",
-        f"{n_common_top}L AS n_common_top",
+    spread = F.sqrt(F.var_pop("a_rank") * F.var_pop("b_rank"))
+    return ranked.select(
+        F.count("*").alias("n_terms"),
+        F.try_divide(F.covar_pop("a_rank", "b_rank"), spread).alias("spearman"),
+        F.lit(n_common_top).cast("long").alias("n_common_top"),
     )
 
 
 def _average_ranks(keys: DataFrame, column: str) -> Measured:
-    ties = keys.groupBy(column).agg(F.expr("count(*) AS n"))
+    ties = keys.groupBy(column).agg(F.count("*").alias("n"))
     counted = running_totals(ties, [], [column], last="n")
-    return materialize(counted.selectExpr(column, f"last - (n - 1) / 2 AS {column}_rank"))
+    return materialize(
+        counted.select(column, (F.col("last") - (F.col("n") - 1) / 2).alias(f"{column}_rank"))
+    )
 
 
 def rating_agreement(ranking: Ranking[TripleGraph], ratings: DataFrame) -> DataFrame:
@@ -52,12 +59,12 @@ def rating_agreement(ranking: Ranking[TripleGraph], ratings: DataFrame) -> DataF
 
     A fact's grade is the mean of its ratings. Returns ``(s, n_agree, n_disagree, n_tied)``.
     """
-    graded = ratings.where("grade IS NOT NULL").groupBy(*POSITIONS)
-    grades = materialize(graded.agg(F.expr("sum(grade) / count(*) AS grade")))
+    graded = ratings.where(F.col("grade").isNotNull()).groupBy(*POSITIONS)
+    grades = materialize(graded.agg((F.sum("grade") / F.count("*")).alias("grade")))
     known = ranking.graph.encode_known(grades.rows).select("s", "grade", *POSITION_IDS)
     scored = ranking.encoded_triples().select(*POSITION_IDS, "score")
     facts = scored.join(join_side(materialize(known)), list(POSITION_IDS))
-    return count_pairs(facts.selectExpr("s", "grade", f"{tie_key('score')} AS score"), "s")
+    return count_pairs(facts.select("s", "grade", tie_key("score").alias("score")), "s")
 
 
 def count_pairs(items: DataFrame, group: str) -> DataFrame:
@@ -67,22 +74,61 @@ def count_pairs(items: DataFrame, group: str) -> DataFrame:
     grade has a 1. So for each bit, items that share the higher bits are counted along the score
     order, and every pair is met once. The work is ``n log g`` for ``n`` items and ``g`` grades.
     """
-    alike = materialize(items.groupBy(group, "grade", "score").agg(F.expr("count(*) AS n"))).rows
+    alike = materialize(items.groupBy(group, "grade", "score").agg(F.count("*").alias("n"))).rows
     grades = number_rows(alike.select("grade").distinct(), "number", order_by=["grade"])
     top_bit = max(1, grades.count - 1).bit_length() - 1
 
     contest = [group, "bit", "prefix"]
     sides = (
         lookup(alike, grades, ["grade"], keys_from=alike)
-        .selectExpr("*", f"explode(sequence(0, {top_bit})) AS bit")
-        .selectExpr("*", "shiftright(number, bit + 1) AS prefix", "getbit(number, bit) AS side")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(top_bit))).alias("bit"))
+        .select(
+            "*",
+            F.call_function("shiftright", F.col("number"), F.col("bit") + 1).alias("prefix"),
+            F.getbit("number", "bit").alias("side"),
+        )
         .groupBy(*contest, "score")
-        .agg(F.expr("sum(n * side) AS better"), F.expr("sum(n * (1 - side)) AS worse"))
+        .agg(
+            F.sum(F.col("n") * F.col("side")).alias("better"),
+            F.sum(F.col("n") * (1 - F.col("side"))).alias("worse"),
+        )
     )
     counted = running_totals(sides, contest, ["score"], worse_so_far="worse")
     pairs = counted.groupBy(group).agg(
-        F.expr("sum(better * (worse_so_far - worse)) AS n_agree"),
-        F.expr("sum(better * (worse_so_far_total - worse_so_far)) AS n_disagree"),
-        F.expr("sum(better * worse) AS n_tied"),
+        F.sum(F.col("better") * (F.col("worse_so_far") - F.col("worse"))).alias("n_agree"),
+        F.sum(
+            F.col("better") * (F.col("worse_so_far_total") - F.col("worse_so_far"))
+        ).alias("n_disagree"),
+        F.sum(F.col("better") * F.col("worse")).alias("n_tied"),
+    )
+    return pairs.where(F.col("n_agree") + F.col("n_disagree") + F.col("n_tied") > 0)
+
+
+def faulty_ids(export: TextExport, tolerance: float = 1e-6) -> DataFrame:
+    """Return ``(kind, id, row_sum, n_unmirrored, n_labels)`` for every unsound triple or term.
+
+    An id is sound if its matrix row sums to one, the other matrix mirrors each cell of that row,
+    and it has exactly one label.
+    """
+    cells = paired_cells(export.w, export.f).select(
+        F.stack(
+            F.lit(2), F.lit("triple"), "triple_id", "w", "f", F.lit("term"), "term_id", "f", "w"
+        ).alias("kind", "id", "val", "mirror")
+    )
+    labels = export.triples.select(F.lit("triple").alias("kind"), "id", "label").union(
+        export.terms.select(F.lit("term").alias("kind"), "id", "label")
+    )
+    return (
+        cells.unionByName(labels.distinct(), allowMissingColumns=True)
+        .groupBy("kind", "id")
+        .agg(
+            F.coalesce(F.sum("val"), F.lit(0)).alias("row_sum"),
+            F.count_if(F.col("val").isNotNull() & F.col("mirror").isNull()).alias("n_unmirrored"),
+            F.count("label").alias("n_labels"),
+        )
+        .where(
+            (F.abs(F.col("row_sum") - 1) > float(tolerance))
+            | (F.col("n_unmirrored") > 0)
+            | (F.col("n_labels") != 1)
+        )
     )
-    return pairs.where("n_agree + n_disagree + n_tied > 0")

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.terms import is_literal
+from kgrank.operators.graph import build_graph
+from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
 from kgrank.operators.scores import best_first
-from kgrank.plans.checkpoints import stage
+from kgrank.operators.walk import rank_by_walk
+from kgrank.plans.checkpoints import stage, temporary_checkpoints
 from kgrank.plans.joins import balanced_join
 from kgrank.plans.ordering import running_totals
+from kgrank.sources.files import publishing
 
 
 def keyword_postings(facts: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def keyword_postings(facts: DataFrame) -> DataFrame:
     written = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     word = F.explode(F.array_distinct(F.transform(written, F.lower))).alias("word")
     mentions = facts.where(is_literal("o")).select(word, "s", "score").groupBy("word", "s")
-    return mentions.agg(F.expr("count(*) AS n_facts"), F.expr("sum(score) AS score"))
+    return mentions.agg(F.count("*").alias("n_facts"), F.sum("score").alias("score"))
 
 
 def rank_paths(facts: DataFrame, start: str, hops: Mapping[str, str]) -> DataFrame:
@@ -42,5 +46,22 @@ def rank_paths(facts: DataFrame, start: str, hops: Mapping[str, str]) -> DataFra
 
     score = F.exp(sum(F.log(f"_{name}") for name in hops) / len(hops)).alias("score")
     order = best_first(*names[:-1])
-    placed = running_totals(chains.select(*names, score), names[-1:], order, place="1L")
+    placed = running_totals(chains.select(*names, score), names[-1:], order, place=F.lit(1))
     return placed.drop("place_total")
+
+
+@temporary_checkpoints()
+def index_keywords(
+    triples: DataFrame, output: str, settings: RankSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Rank a triple table, publish ``(word, s, n_facts, score)``, and return it as written.
+
+    The files continue in name order, by word and then best subject first. A search for one word
+    thus reads few row groups, and a very common word is still written by many tasks.
+    """
+    spark = triples.sparkSession
+    with publishing(spark, output) as draft:
+        facts = rank_by_walk(build_graph(triples, keep_text=True), settings).triples()
+        postings, order = stage(keyword_postings(facts)).rows, ["word", *best_first("s")]
+        postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(draft)
+    return spark.read.schema(postings.schema).parquet(output)

@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
-from kgrank.functions.terms import IS_COMPLETE, POSITIONS
+from kgrank.functions.terms import POSITIONS, is_complete
 from kgrank.operators.term_ids import identify
 from kgrank.operators.triples import count_copies, occurrences, with_copies
 from kgrank.plans.checkpoints import materialize
@@ -24,40 +23,44 @@ FIGURES = {
     "max_degree": "Largest degree",
 }
 
-_PER_DATASET = ("'dataset' AS scope", "dataset")
-_WHOLE_GRAPH = ("'all' AS scope", "string(NULL) AS dataset")
+
 _SKETCH_MERGERS = 256
 
 
 def graph_statistics(triples: DataFrame) -> DataFrame:
     """Return the ``FIGURES`` of each dataset and of the whole graph, told apart by ``scope``."""
     rows = with_copies(triples)
-    degree = F.expr("sum(copies) AS copies")
+    degree = F.sum("copies").alias("copies")
     degrees = materialize(occurrences(rows).groupBy("dataset", "term").agg(degree)).rows
     ids = identify(degrees.groupBy("term").agg(degree))
-    encoded = ids.encode(rows, POSITIONS).selectExpr(
-        "dataset", "copies", *(f"{position}_id AS {position}" for position in POSITIONS)
+    encoded = ids.encode(rows, POSITIONS).select(
+        "dataset", "copies", *(F.col(f"{position}_id").alias(position) for position in POSITIONS)
     )
     supplied = count_copies(encoded, by=["dataset"])
 
     per_dataset = _figures(supplied, degrees, ["dataset"])
     whole = _figures(count_copies(supplied), ids.terms.rows, [])
-    return per_dataset.selectExpr(*_PER_DATASET, *FIGURES).union(
-        whole.selectExpr(*_WHOLE_GRAPH, *FIGURES)
+    scopes = per_dataset.withColumn("scope", F.lit("dataset")).unionByName(
+        whole.withColumn("scope", F.lit("all")), allowMissingColumns=True
     )
+    return scopes.select("scope", "dataset", *FIGURES)
 
 
 def _figures(counted: DataFrame, degrees: DataFrame, by: Sequence[str]) -> DataFrame:
     of_triples = counted.groupBy(*by).agg(
-        F.expr("sum(copies) AS n_rows"),
-        F.expr("count(*) AS n_triples"),
-        F.expr("sum(1 + int(p != s) + int(o != s AND o != p)) AS n_cells"),
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("n_triples"),
+        F.sum(
+            1
+            + (F.col("p") != F.col("s")).cast("int")
+            + ((F.col("o") != F.col("s")) & (F.col("o") != F.col("p"))).cast("int")
+        ).alias("n_cells"),
     )
     of_terms = degrees.groupBy(*by).agg(
-        F.expr("count(*) AS n_terms"), F.expr("max(copies) AS max_degree")
+        F.count("*").alias("n_terms"), F.max("copies").alias("max_degree")
     )
     both = of_triples.unionByName(of_terms, allowMissingColumns=True)
-    return both.groupBy(*by).agg(*(F.expr(f"coalesce(max({f}), 0) AS {f}") for f in FIGURES))
+    return both.groupBy(*by).agg(*(F.coalesce(F.max(f), F.lit(0)).alias(f) for f in FIGURES))
 
 
 def estimate_counts(triples: DataFrame, precision_bits: int = 15) -> DataFrame:
@@ -66,23 +69,27 @@ def estimate_counts(triples: DataFrame, precision_bits: int = 15) -> DataFrame:
     The standard error is about ``2 ** (-precision_bits / 2)``: 0.6% by default.
     """
 
-    def sketch(columns: str) -> str:
-        return f"hll_sketch_agg(xxhash64({columns}), {precision_bits})"
+    def sketch(*columns: str) -> Column:
+        return F.hll_sketch_agg(F.xxhash64(*columns), precision_bits)
 
-    per_dataset = triples.where(IS_COMPLETE).groupBy("dataset")
+    per_dataset = triples.where(is_complete()).groupBy("dataset")
     sketches = materialize(
         per_dataset.agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"{sketch('s, p, o')} AS triples"),
-            F.expr(f"hll_union(hll_union({sketch('s')}, {sketch('p')}), {sketch('o')}) AS terms"),
+            F.count("*").alias("n_rows"),
+            sketch(*POSITIONS).alias("triples"),
+            F.hll_union(F.hll_union(sketch("s"), sketch("p")), sketch("o")).alias("terms"),
         )
     ).rows
-    whole = sketches.selectExpr(
-        *_WHOLE_GRAPH, "coalesce(sum(n_rows), 0)", "hll_union_agg(triples)", "hll_union_agg(terms)"
+    whole = sketches.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.hll_union_agg("triples").alias("triples"),
+        F.hll_union_agg("terms").alias("terms"),
+    )
+    scopes = sketches.withColumn("scope", F.lit("dataset")).unionByName(
+        whole.withColumn("scope", F.lit("all")), allowMissingColumns=True
     )
-    scopes = sketches.selectExpr(*_PER_DATASET, "n_rows", "triples", "terms").union(whole)
-    estimates = [f"hll_sketch_estimate({name}) AS est_{name}" for name in ("triples", "terms")]
-    return scopes.selectExpr("scope", "dataset", "n_rows", *estimates)
+    estimates = [F.hll_sketch_estimate(name).alias(f"est_{name}") for name in ("triples", "terms")]
+    return scopes.select("scope", "dataset", "n_rows", *estimates)
 
 
 def estimate_hubs(triples: DataFrame, share: float = 1e-3, error: float = 2e-4) -> DataFrame:
@@ -97,30 +104,36 @@ def estimate_hubs(triples: DataFrame, share: float = 1e-3, error: float = 2e-4)
     reported = min(tracked, math.ceil(1 / max(error, share - 2 * error)))
     sketches = (
         occurrences(triples)
-        .selectExpr("term", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
+        .select("term", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(
+            F.call_function(
+                "approx_top_k_accumulate", F.col("term"), F.lit(tracked)
+            ).alias("sketch"),
+            F.count("*").alias("n"),
+        )
     )
     # Sketches cannot be combined from nothing; grouping by a constant yields no row instead.
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n")
+        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
+        F.sum("n").alias("n"),
     )
-    frequent = f"inline(approx_top_k_estimate(sketch, {reported})) AS (term, est_degree)"
-    hubs = merged.selectExpr(frequent, "n")
-    return hubs.where(f"est_degree >= {double(share - error)} * n").drop("n")
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
+    hubs = merged.select(F.inline(frequent).alias("term", "est_degree"), "n")
+    return hubs.where(F.col("est_degree") >= float(share - error) * F.col("n")).drop("n")
 
 
 def estimate_percentiles(
     scores: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """Return ``(run_no, pct, n_terms, est_score)``, each within ``1 / accuracy`` of its rank."""
-    fractions = ", ".join(double(percent / 100) for percent in percents)
+    fractions = [percent / 100 for percent in percents]
     per_run = scores.groupBy("run_no").agg(
-        F.expr("count(*) AS n_terms"),
-        F.expr(f"percentile_approx(score, array({fractions}), {accuracy}) AS estimates"),
+        F.count("*").alias("n_terms"),
+        F.percentile_approx("score", fractions, accuracy).alias("estimates"),
     )
-    pairs = f"inline(arrays_zip(array({', '.join(map(str, percents))}), estimates))"
-    rows = per_run.selectExpr("run_no", "n_terms", f"{pairs} AS (pct, est_score)")
+    pairs = F.inline(F.arrays_zip(F.lit(list(percents)), "estimates")).alias("pct", "est_score")
+    rows = per_run.select("run_no", "n_terms", pairs)
     return rows.select("run_no", "pct", "n_terms", "est_score")
 
 
@@ -130,14 +143,25 @@ def concentration(scores: DataFrame) -> DataFrame:
     ``gini`` is 0 if all scores are equal and nears 1 if one term holds everything. ``top_share``
     is the part of the total held by the best hundredth of the terms, rounded up.
     """
-    ties = scores.where("score > 0").groupBy("run_no", "score").agg(F.expr("count(*) AS n"))
-    placed = running_totals(ties, ["run_no"], [F.desc("score")], place="n").selectExpr(
-        "run_no", "score", "n", "place - n AS n_better", "place_total AS n_terms"
+    ties = scores.where(F.col("score") > 0).groupBy("run_no", "score").agg(F.count("*").alias("n"))
+    placed = running_totals(ties, ["run_no"], [F.desc("score")], place="n").select(
+        "run_no",
+        "score",
+        "n",
+        (F.col("place") - F.col("n")).alias("n_better"),
+        F.col("place_total").alias("n_terms"),
+    )
+    lead = F.col("n_terms") - F.col("n") - 2 * F.col("n_better")
+    in_top = F.greatest(
+        F.lit(0),
+        F.least("n", F.call_function("div", F.col("n_terms") + 99, F.lit(100)) - F.col("n_better")),
     )
-    lead = "n_terms - n - 2 * n_better"
-    in_top = "greatest(0, least(n, (n_terms + 99) div 100 - n_better))"
     return placed.groupBy("run_no", "n_terms").agg(
-        F.expr("sum(score * n) / n_terms AS mean_score"),
-        F.expr(f"sum(score * n * ({lead})) / sum(score * n) / n_terms AS gini"),
-        F.expr(f"sum(score * {in_top}) / sum(score * n) AS top_share"),
+        (F.sum(F.col("score") * F.col("n")) / F.col("n_terms")).alias("mean_score"),
+        (
+            F.sum(F.col("score") * F.col("n") * lead)
+            / F.sum(F.col("score") * F.col("n"))
+            / F.col("n_terms")
+        ).alias("gini"),
+        (F.sum(F.col("score") * in_top) / F.sum(F.col("score") * F.col("n"))).alias("top_share"),
     )

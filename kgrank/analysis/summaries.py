@@ -1,17 +1,17 @@
-"""Smaller graphs that keep what matters. Scored triples are ``(s, p, o, score)``."""
+"""What matters in a graph, and who contributes it. Scored triples are ``(s, p, o, score)``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double, uniform_draw
+from kgrank.functions.numeric import exceeds, uniform_draw
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
 from kgrank.operators.ranking import Ranking
-from kgrank.operators.scores import above_mean, best_first
+from kgrank.operators.scores import above_mean, best_first, with_mean
 from kgrank.operators.triples import count_copies
-from kgrank.plans.checkpoints import materialize, measure
+from kgrank.plans.checkpoints import bounded, materialize, measure
 from kgrank.plans.joins import fits_broadcast, lookup, lookup_each
 from kgrank.plans.ordering import running_totals, top_per_group
 
@@ -38,8 +38,10 @@ def covering_facts(scored: DataFrame, share: float = 0.5) -> DataFrame:
     """
     facts = scored.select(*POSITIONS, "score")
     summed = running_totals(facts, [], best_first(*POSITIONS), held="score")
-    needed = summed.where(f"held - score < {double(share)} * held_total")
-    return needed.selectExpr(*POSITIONS, "score", "held / held_total AS covered")
+    needed = summed.where(F.col("held") - F.col("score") < float(share) * F.col("held_total"))
+    return needed.select(
+        *POSITIONS, "score", (F.col("held") / F.col("held_total")).alias("covered")
+    )
 
 
 def schema_summary(ranking: Ranking[TripleGraph], classes: DataFrame) -> DataFrame:
@@ -49,14 +51,20 @@ def schema_summary(ranking: Ranking[TripleGraph], classes: DataFrame) -> DataFra
     any other term, such as a literal, is null.
     """
     terms = ranking.graph.terms
-    by_id = ranking.graph.ids.encode(classes, ["s"]).selectExpr("s_id AS id", "class_term AS class")
+    by_id = ranking.graph.ids.encode(classes, ["s"]).select(
+        F.col("s_id").alias("id"), F.col("class_term").alias("class")
+    )
     scored = ranking.encoded_triples().select(*POSITION_IDS, "score")
     degrees = terms.rows.select("id", "degree")
     classed = lookup_each(scored, ["s_id", "o_id"], materialize(by_id), "left", degrees=degrees)
     edges = classed.groupBy(
-        F.expr("s_id_class AS subject_class"), "p_id", F.expr("o_id_class AS object_class")
-    ).agg(F.expr("count(*) AS n_triples"), F.expr("sum(score) AS total_score"))
-    named = lookup(edges, terms.project("id AS p_id", "term AS p"), ["p_id"])
+        F.col("s_id_class").alias("subject_class"),
+        "p_id",
+        F.col("o_id_class").alias("object_class"),
+    ).agg(F.count("*").alias("n_triples"), F.sum("score").alias("total_score"))
+    named = lookup(
+        edges, terms.project(F.col("id").alias("p_id"), F.col("term").alias("p")), ["p_id"]
+    )
     return named.select("subject_class", "p", "object_class", "n_triples", "total_score")
 
 
@@ -67,6 +75,63 @@ def sample_by_score(
 
     The draw is a hash of the triple, so reruns and retried tasks give the same sample.
     """
-    probability = f"least(1D, {double(fraction)} * score / {double(mean)}) AS probability"
-    chances = scored.selectExpr(*POSITIONS, probability)
-    return chances.where(f"{uniform_draw(*POSITIONS, seed=seed)} < probability")
+    probability = F.least(F.lit(1.0), float(fraction) * F.col("score") / float(mean)).alias(
+        "probability"
+    )
+    chances = scored.select(*POSITIONS, probability)
+    return chances.where(uniform_draw(*POSITIONS, seed=seed) < F.col("probability"))
+
+
+def by_predicate(ranking: Ranking[TripleGraph]) -> DataFrame:
+    """Total each predicate's triple scores, and count its triples above the graph's mean."""
+    rows, mean = with_mean(ranking.encoded_triples().select(F.col("p_id").alias("id"), "score"))
+    totals = rows.groupBy("id").agg(
+        F.count("*").alias("n_triples"),
+        F.sum("score").alias("total_score"),
+        F.max("score").alias("max_score"),
+        F.count_if(exceeds(F.col("score"), F.lit(mean))).alias("n_salient"),
+    )
+    return ranking.graph.label_terms(materialize(totals)).withColumnRenamed("term", "p")
+
+
+def by_dataset(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFrame:
+    """Split each score among the datasets that supplied the triple's rows in the ranked table.
+
+    ``sole_credit`` is what a dataset earns from triples that no other has.
+    """
+    supply = ranking.graph.encode(triples).groupBy("dataset", *POSITION_IDS)
+    supply = supply.agg(F.sum("copies").alias("supplied"))
+    scored = ranking.encoded_triples().select(*POSITION_IDS, "copies", "score")
+    supplied = lookup(supply, bounded(scored, ranking.graph.n_triples), POSITION_IDS)
+    credits = materialize(
+        supplied.groupBy("dataset").agg(
+            F.sum("supplied").alias("n_rows"),
+            F.sum(F.col("score") * F.col("supplied") / F.col("copies")).alias("credit"),
+            F.sum(
+                F.when(F.col("supplied") == F.col("copies"), F.col("score")).otherwise(0)
+            ).alias("sole_credit"),
+        ),
+        total=F.coalesce(F.sum("credit"), F.lit(1)),
+    )
+    fraction = (F.col("credit") / float(credits.metrics["total"])).alias("fraction")
+    return credits.rows.select("dataset", "n_rows", "credit", fraction, "sole_credit")
+
+
+def explain_terms(scored: DataFrame, k: int = 3) -> DataFrame:
+    """Return ``(term, place, p, received)``: the ``k`` predicates that bring each term most.
+
+    A triple passes a third of its score to each of its positions.
+    """
+    thirds = scored.select(F.explode(F.array("s", "p", "o")).alias("term"), "p", "score")
+    received = thirds.groupBy("term", "p").agg((F.sum("score") / 3).alias("score"))
+    best = top_per_group(received, ["term"], best_first("p"), k)
+    return best.select("term", "place", "p", F.col("score").alias("received"))
+
+
+def spread_stored_scores(graph: TripleGraph, scores: DataFrame) -> DataFrame:
+    """Score triples from given ``(term, score)`` without iterating; other terms score 0."""
+    known = graph.terms.rows.join(scores, "term", "left")
+    state = materialize(known.select("id", "degree", F.coalesce("score", F.lit(0)).alias("score")))
+    return graph.label_triples(graph.spread(state, score=F.col("score"))).select(
+        *POSITIONS, "score"
+    )

@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from kgrank.jobs import check, index, prepare, rank, update
+from kgrank.analysis import search
+from kgrank.jobs import prepare, rank, update
 from kgrank.jobs.resume import ResumableWalk
 from kgrank.operators.fixed_point import PRECISE
 from kgrank.operators.ranking import DEFAULT_SETTINGS, NotConvergedError, RankSettings
@@ -18,9 +19,8 @@ from kgrank.operators.scores import TOP_K
 from kgrank.plans.checkpoints import temporary_checkpoints
 from kgrank.queries.catalog import all_queries
 from kgrank.session import build_session
-from kgrank.sources.files import publishing
+from kgrank.sources.files import InvalidInputError, publishing
 from kgrank.sources.ntriples import read_numbered_lines
-from kgrank.sources.quarantine import InvalidInputError
 from kgrank.streaming.changes import HourlyActivity, LiveRanking, LiveTriples
 from kgrank.streaming.dumps import TermDegrees, TripleCounts
 from kgrank.streaming.feeds import stream_changes, stream_dump
@@ -49,13 +49,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Count the good and bad lines of each N-Triples file, and set the bad ones aside."""
-    counts = check.validate_dump(read_numbered_lines(spark, options.source), options.output)
+    counts = prepare.validate_dump(read_numbered_lines(spark, options.source), options.output)
     counts.orderBy(counts["n_malformed"].desc(), "file_name").show(truncate=False)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """List the ids of a text export whose matrix rows or labels are unsound."""
-    print(f"{check.audit_export(spark, options.export, options.output).count()} faulty ids")
+    print(f"{prepare.audit_export(spark, options.export, options.output).count()} faulty ids")
 
 
 def _prepare(spark: SparkSession, options: Namespace) -> None:
@@ -111,7 +111,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _index(spark: SparkSession, options: Namespace) -> None:
     """Write a keyword index of a table's literals, with each word's best subjects first."""
-    index.index_keywords(spark.read.parquet(options.table), options.output, _settings(options))
+    search.index_keywords(spark.read.parquet(options.table), options.output, _settings(options))
 
 
 def _follow_dump(spark: SparkSession, options: Namespace) -> None:

@@ -1,53 +1,53 @@
-"""Floating-point expressions. Each function takes and returns Spark SQL text."""
+"""Floating-point expressions whose results do not depend on the order of summation."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MEAN_MARGIN = 1e-12
 TIE_DIGITS = 9
 
 
-def double(value: float) -> str:
-    """Spell a number as a double constant; a bare ``0.85`` would be a decimal."""
-    return f"double('{float(value)!r}')"
-
-
-def dot(weights: Mapping[str, float]) -> str:
+def dot(weights: Mapping[str, float]) -> Column:
     """Sum columns, each times its weight."""
-    return "({})".format(" + ".join(f"{double(w)} * {column}" for column, w in weights.items()))
+    return reduce(add, (F.col(name) * float(weight) for name, weight in weights.items()))
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: Column | str) -> Column:
     """Test for a number other than NaN or an infinity. Spark sorts NaN above infinity."""
-    return f"(abs({value}) < double('inf'))"
+    return F.abs(value) < float("inf")
 
 
-def ieee_divide(dividend: str, divisor: str) -> str:
+def ieee_divide(dividend: Column, divisor: Column) -> Column:
     """Divide so that a zero divisor gives an infinity or NaN, where ``/`` would fail."""
-    by_zero = f"({dividend}) * pow({divisor}, -1)"
-    return f"if(({divisor}) = 0, {by_zero}, try_divide({dividend}, {divisor}))"
+    by_zero = dividend * F.pow(divisor, F.lit(-1))
+    return F.when(divisor == 0, by_zero).otherwise(F.try_divide(dividend, divisor))
 
 
-def exceeds(score: str, mean: str) -> str:
+def exceeds(score: Column, mean: Column) -> Column:
     """Test for a score above the mean by more than summation noise, so that ties never pass."""
-    return f"(({score}) - ({mean}) > {double(MEAN_MARGIN)} * abs({mean}))"
+    return score - mean > MEAN_MARGIN * F.abs(mean)
 
 
-def tie_key(score: str, digits: int = TIE_DIGITS) -> str:
+def tie_key(score: Column | str, digits: int = TIE_DIGITS) -> Column:
     """Map a finite score to a sortable integer that ignores all but its leading digits.
 
     Sums of doubles depend on the order of their terms, so scores that are equal on paper differ
     in their last bits. Ordering by this key makes such scores tie, whatever the partitioning.
     """
-    exponent = f"floor(log10(abs({score})))"
-    mantissa = f"bigint(rint(abs({score}) / pow(10, {exponent}) * {double(10 ** (digits - 1))}))"
+    size = F.abs(score)
+    exponent = F.floor(F.log10(size))
+    mantissa = F.rint(size / F.pow(F.lit(10), exponent) * 10.0 ** (digits - 1)).cast("long")
     mantissas_per_decade = 9 * 10 ** (digits - 1)
-    magnitude = f"(({exponent} + 324) * {mantissas_per_decade}L + {mantissa})"
-    return f"if(abs({score}) < {double(1e-322)}, 0L, bigint(signum({score})) * {magnitude})"
+    magnitude = (exponent + 324) * mantissas_per_decade + mantissa
+    return F.when(size < 1e-322, 0).otherwise(F.signum(score).cast("long") * magnitude)
 
 
-def uniform_draw(*columns: str, seed: int = 0) -> str:
+def uniform_draw(*columns: Column | str, seed: int = 0) -> Column:
     """Draw a number in [0, 1) that depends only on the columns' values and the seed."""
-    bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(columns)}), 11)"
-    return f"({bits} / {double(2**53)})"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *columns), 11) / 2.0**53

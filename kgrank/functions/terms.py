@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 POSITIONS = ("s", "p", "o")
 POSITION_IDS = ("s_id", "p_id", "o_id")
 
-IS_COMPLETE = "(s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL)"
-TRIPLE_LABEL = "concat(s, ' ', p, ' ', o)"
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -29,6 +29,16 @@ class Vocabulary:
 STANDARD_VOCABULARY = Vocabulary()
 
 
-def is_literal(term: str) -> str:
-    """Test, in Spark SQL, whether a term is a literal rather than an IRI or a blank node."""
-    return f"startswith({term}, '\"')"
+def is_complete() -> Column:
+    """Test whether a row has all three terms of a triple."""
+    return F.col("s").isNotNull() & F.col("p").isNotNull() & F.col("o").isNotNull()
+
+
+def is_literal(term: str) -> Column:
+    """Test whether a column holds a literal rather than an IRI or a blank node."""
+    return F.col(term).startswith('"')
+
+
+def triple_label() -> Column:
+    """Name a triple by its terms, with a space between them."""
+    return F.concat("s", F.lit(" "), "p", F.lit(" "), "o")

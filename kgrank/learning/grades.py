@@ -10,30 +10,29 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import dot, double
+from kgrank.functions.numeric import dot
 from kgrank.functions.terms import POSITION_IDS, POSITIONS, is_literal
 from kgrank.operators.graph import build_graph
 from kgrank.operators.triples import with_copies
 from kgrank.plans.checkpoints import Measured, materialize, measure, stage
 from kgrank.plans.joins import join_side, lookup, lookup_each
-from kgrank.sources.files import publishing, read_manifest, write_manifest
-from kgrank.sources.text import write_report
+from kgrank.sources.files import publishing, read_manifest, write_manifest, write_report
 
 LOWEST_GRADE, HIGHEST_GRADE = 0, 3
 
-FEATURES = {
-    "constant": "1D",
-    "subject_degree": "log1p(s_id_degree)",
-    "predicate_degree": "log1p(p_id_degree)",
-    "object_degree": "log1p(o_id_degree)",
-    "object_degree_squared": "pow(log1p(o_id_degree), 2)",
-    "object_is_literal": f"double({is_literal('o')})",
-    "object_is_blank": "double(startswith(o, '_:'))",
-    "repetition": "log1p(copies)",
-}
+FEATURES = (
+    "constant",
+    "subject_degree",
+    "predicate_degree",
+    "object_degree",
+    "object_degree_squared",
+    "object_is_literal",
+    "object_is_blank",
+    "repetition",
+)
 
 
 @dataclass(frozen=True)
@@ -46,10 +45,10 @@ class GradeModel:
 
     def predict(self, facts: DataFrame) -> DataFrame:
         """Add ``predicted_grade`` to rows from ``fact_features``."""
-        grade = f"{double(self.mean_grade)} + {dot(self.weights)} + coalesce(p_offset, 0)"
-        clamped = f"greatest({LOWEST_GRADE}, least({HIGHEST_GRADE}, {grade})) AS predicted_grade"
+        grade = self.mean_grade + dot(self.weights) + F.coalesce("p_offset", F.lit(0.0))
+        clamped = F.greatest(F.lit(LOWEST_GRADE), F.least(F.lit(HIGHEST_GRADE), grade))
         joined = lookup(facts, self.offsets, ["p"], "left", keys_from=facts)
-        return joined.selectExpr(*facts.columns, clamped)
+        return joined.select(*facts.columns, clamped.alias("predicted_grade"))
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
@@ -71,14 +70,16 @@ def learn_grades(triples: DataFrame, ratings: DataFrame, folder: str) -> DataFra
     that of always predicting the mean.
     """
     facts = fact_features(triples, ratings)
-    tallies = ratings.where("grade IS NOT NULL").groupBy(*POSITIONS, "held_out", "grade").count()
+    tallies = (
+        ratings.where(F.col("grade").isNotNull()).groupBy(*POSITIONS, "held_out", "grade").count()
+    )
     rated = facts.join(join_side(materialize(tallies)), list(POSITIONS))
     rated = materialize(rated.drop("s", "o")).rows
-    model = train(rated.where("NOT held_out"))
-    errors = model.predict(rated.where("held_out")).selectExpr(
-        "coalesce(sum(count), 0) AS `Test ratings`",
-        f"{_rmse('predicted_grade')} AS `Test RMSE`",
-        f"{_rmse(double(model.mean_grade))} AS `Baseline RMSE`",
+    model = train(rated.where(~F.col("held_out")))
+    errors = model.predict(rated.where(F.col("held_out"))).select(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("Test ratings"),
+        _rmse(F.col("predicted_grade")).alias("Test RMSE"),
+        _rmse(F.lit(model.mean_grade)).alias("Baseline RMSE"),
     )
     with publishing(triples.sparkSession, folder) as draft:
         model.save(draft)
@@ -89,13 +90,25 @@ def learn_grades(triples: DataFrame, ratings: DataFrame, folder: str) -> DataFra
 def fact_features(triples: DataFrame, other_facts: DataFrame) -> DataFrame:
     """Describe the distinct facts of both tables by the ``FEATURES`` of the first one's graph."""
     stated = with_copies(triples).select(*POSITIONS, "copies")
-    graph = build_graph(stated.union(other_facts.selectExpr(*POSITIONS, "0L")), keep_text=True)
+    graph = build_graph(
+        stated.union(other_facts.select(*POSITIONS, F.lit(0).cast("long"))), keep_text=True
+    )
     degrees = graph.terms.project("id", "degree")
     joined = lookup_each(
         graph.triples, POSITION_IDS, degrees, repetitive=["p_id"], degrees=degrees.rows
     )
-    features = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
-    return stage(joined.selectExpr(*POSITIONS, *features)).rows
+    features = joined.select(
+        *POSITIONS,
+        F.lit(1.0).alias("constant"),
+        F.log1p("s_id_degree").alias("subject_degree"),
+        F.log1p("p_id_degree").alias("predicate_degree"),
+        F.log1p("o_id_degree").alias("object_degree"),
+        F.pow(F.log1p("o_id_degree"), 2).alias("object_degree_squared"),
+        is_literal("o").cast("double").alias("object_is_literal"),
+        F.col("o").startswith("_:").cast("double").alias("object_is_blank"),
+        F.log1p("copies").alias("repetition"),
+    )
+    return stage(features).rows
 
 
 def train(rated: DataFrame, shrinkage: float = 2.0, ridge: float = 1.0) -> GradeModel:
@@ -105,29 +118,39 @@ def train(rated: DataFrame, shrinkage: float = 2.0, ridge: float = 1.0) -> Grade
     eliminated from the normal equations, which leaves one equation per feature to solve.
     """
     midpoint = (LOWEST_GRADE + HIGHEST_GRADE) / 2
-    mean = rated.selectExpr(f"coalesce(sum(grade * count) / sum(count), {midpoint}D)").first()[0]
+    mean = rated.select(
+        F.coalesce(F.sum(F.col("grade") * F.col("count")) / F.sum("count"), F.lit(midpoint))
+    ).first()[0]
     names = [*FEATURES, "target"]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     sums = materialize(
-        rated.selectExpr("*", f"grade - {double(mean)} AS target")
+        rated.select("*", (F.col("grade") - float(mean)).alias("target"))
         .groupBy("p")
         .agg(
-            F.expr(f"sum(count) + {double(shrinkage)} AS mass"),
-            *(F.expr(f"sum(count * {name}) AS {name}") for name in names),
-            *(F.expr(f"sum(count * {names[a]} * {names[b]}) AS m{a}_{b}") for a, b in pairs),
+            (F.sum("count") + float(shrinkage)).alias("mass"),
+            *(F.sum(F.col("count") * F.col(name)).alias(name) for name in names),
+            *(
+                F.sum(F.col("count") * F.col(names[a]) * F.col(names[b])).alias(f"m{a}_{b}")
+                for a, b in pairs
+            ),
         )
     ).rows
 
-    reduced = [f"coalesce(sum(m{a}_{b} - {names[a]} * {names[b]} / mass), 0)" for a, b in pairs]
+    reduced = [
+        F.coalesce(
+            F.sum(F.col(f"m{a}_{b}") - F.col(names[a]) * F.col(names[b]) / F.col("mass")), F.lit(0)
+        )
+        for a, b in pairs
+    ]
     moments = np.zeros((len(names), len(names)))
-    for (a, b), value in zip(pairs, sums.selectExpr(*reduced).first()):
+    for (a, b), value in zip(pairs, sums.select(*reduced).first()):
         moments[a, b] = moments[b, a] = value
     solution = np.linalg.solve(moments[:-1, :-1] + ridge * np.eye(len(FEATURES)), moments[:-1, -1])
 
     weights = dict(zip(FEATURES, solution.tolist()))
-    offsets = sums.selectExpr("p", f"(target - {dot(weights)}) / mass AS p_offset")
+    offsets = sums.select("p", ((F.col("target") - dot(weights)) / F.col("mass")).alias("p_offset"))
     return GradeModel(weights, materialize(offsets), mean)
 
 
-def _rmse(prediction: str) -> str:
-    return f"sqrt(sum(count * pow(grade - {prediction}, 2)) / sum(count))"
+def _rmse(prediction: Column) -> Column:
+    return F.sqrt(F.sum(F.col("count") * F.pow(F.col("grade") - prediction, 2)) / F.sum("count"))

@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 from kgrank.analysis.classes import narrowest_classes
 from kgrank.functions.terms import (
-    IS_COMPLETE,
     POSITIONS,
     STANDARD_VOCABULARY,
     Vocabulary,
+    is_complete,
     is_literal,
 )
 from kgrank.operators.graph import build_graph
 from kgrank.operators.scores import above_mean
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import running_totals, top_per_group
+from kgrank.session import run_together
 
 MIN_SUPPORT = 2
 # Imagined counter-examples, which keep a rule with few cases from looking certain.
@@ -38,7 +38,7 @@ PESSIMISM = 5
 def important_subjects(triples: DataFrame) -> DataFrame:
     """Return the subjects ``s`` whose walk score is above the mean of all subjects."""
     scores = rank_by_walk(build_graph(triples)).terms().withColumnRenamed("term", "s")
-    subjects = triples.where(IS_COMPLETE).select("s").distinct()
+    subjects = triples.where(is_complete()).select("s").distinct()
     important, _ = above_mean(scores.join(subjects, "s"))
     return important.select("s")
 
@@ -51,7 +51,7 @@ def propose_links(
 ) -> DataFrame:
     """Return ``(s, p, o, confidence, rule, place)``: each subject's ``k`` likeliest new facts."""
     spark = triples.sparkSession
-    links = triples.where(f"{IS_COMPLETE} AND NOT {is_literal('o')}").select(*POSITIONS)
+    links = triples.where(is_complete() & ~is_literal("o")).select(*POSITIONS)
     facts = materialize(links.distinct()).rows
     wanted = materialize(subjects.select("s").distinct())
     classes = materialize(narrowest_classes(facts, vocabulary))
@@ -65,7 +65,7 @@ def propose_links(
     candidates = (
         by_class.unionByName(by_link)
         .groupBy(*POSITIONS)
-        .agg(F.expr("max(struct(confidence, rule)) AS best"))
+        .agg(F.max(F.struct("confidence", "rule")).alias("best"))
         .select(*POSITIONS, "best.*")
     )
     return top_per_group(candidates, ["s"], [F.desc("confidence"), "p", "o"], k)
@@ -78,48 +78,55 @@ def _by_class(facts: DataFrame, classes: Measured, wanted: Measured, k: int) ->
     place ``n`` plus the number of better rules that it meets, and is looked up by that place.
     """
     cases = materialize(lookup(facts, classes, ["s"], keys_from=facts)).rows
-    sizes = materialize(classes.rows.groupBy("class_term").agg(F.expr("count(*) AS cases")))
-    support = cases.groupBy("class_term", "p", "o").agg(F.expr("count(*) AS support"))
+    sizes = materialize(classes.rows.groupBy("class_term").agg(F.count("*").alias("cases")))
+    support = cases.groupBy("class_term", "p", "o").agg(F.count("*").alias("support"))
     rules = _confident(lookup(support, sizes, ["class_term"]), "class")
-    ranked = running_totals(rules, ["class_term"], [F.desc("confidence"), "p", "o"], place="1L")
+    ranked = running_totals(rules, ["class_term"], [F.desc("confidence"), "p", "o"], place=F.lit(1))
     rules = materialize(ranked.drop("place_total"))
 
     own_cases = lookup(cases, wanted, ["s"], "semi", keys_from=cases)
     met = lookup(own_cases, rules, ["class_term", "p", "o"], keys_from=cases).select("s", "place")
-    skips = [F.expr(f"count_if(place - nth < {n}) AS skip{n}") for n in range(1, k + 1)]
-    skipped = running_totals(met, ["s"], ["place"], nth="1L").groupBy("s").agg(*skips)
-    places = ", ".join(f"{n} + coalesce(skip{n}, 0)" for n in range(1, k + 1))
+    skips = [
+        F.count_if(F.col("place") - F.col("nth") < n).alias(f"skip{n}") for n in range(1, k + 1)
+    ]
+    skipped = running_totals(met, ["s"], ["place"], nth=F.lit(1)).groupBy("s").agg(*skips)
+    places = [n + F.coalesce(f"skip{n}", F.lit(0)) for n in range(1, k + 1)]
     offers = classes.rows.join(wanted.rows, "s").join(skipped, "s", "left")
-    offers = offers.selectExpr("s", "class_term", f"explode(array({places})) AS place")
+    offers = offers.select("s", "class_term", F.explode(F.array(*places)).alias("place"))
     return lookup(offers, rules, ["class_term", "place"]).drop("class_term", "place")
 
 
 def _by_neighbour(facts: DataFrame, classes: Measured, vocabulary: Vocabulary) -> DataFrame:
-    linked = lookup(facts, classes.project("s AS o", "class_term"), ["o"], keys_from=facts)
-    cases = linked.selectExpr("s", "p AS via", "class_term AS o").distinct()
+    linked = lookup(
+        facts, classes.project(F.col("s").alias("o"), "class_term"), ["o"], keys_from=facts
+    )
+    cases = linked.select("s", F.col("p").alias("via"), F.col("class_term").alias("o")).distinct()
     return _by_rule(cases.withColumn("p", F.lit(vocabulary.type)), ["via", "o"], facts, "neighbour")
 
 
 def _by_mutuality(facts: DataFrame) -> DataFrame:
-    cases = facts.where(f"s != o AND NOT {is_literal('s')}").selectExpr("o AS s", "p", "s AS o")
+    cases = facts.where((F.col("s") != F.col("o")) & ~is_literal("s")).select(
+        F.col("o").alias("s"), "p", F.col("s").alias("o")
+    )
     return _by_rule(cases, ["p"], facts, "mutual")
 
 
 def _by_rule(cases: DataFrame, rule_key: list[str], facts: DataFrame, name: str) -> DataFrame:
     """Score rules by how many of their conclusions are facts, and propose the other conclusions."""
-    known = facts.selectExpr(*POSITIONS, "true AS holds")
+    known = facts.select(*POSITIONS, F.lit(True).alias("holds"))
     checked = materialize(cases.join(known, list(POSITIONS), "left")).rows
     tally = checked.groupBy(*rule_key).agg(
-        F.expr("count(holds) AS support"), F.expr("count(*) AS cases")
+        F.count("holds").alias("support"), F.count("*").alias("cases")
     )
-    missing = checked.where("holds IS NULL")
+    missing = checked.where(F.col("holds").isNull())
     proposed = lookup(missing, materialize(_confident(tally, name)), rule_key, keys_from=missing)
     return proposed.select(*POSITIONS, "confidence", "rule")
 
 
 def _confident(tally: DataFrame, name: str) -> DataFrame:
-    return tally.where(f"support >= {MIN_SUPPORT}").selectExpr(
-        "* EXCEPT (support, cases)",
-        f"support / (cases + {PESSIMISM}) AS confidence",
-        f"'{name}' AS rule",
+    return (
+        tally.where(F.col("support") >= MIN_SUPPORT)
+        .withColumn("confidence", F.col("support") / (F.col("cases") + PESSIMISM))
+        .withColumn("rule", F.lit(name))
+        .drop("support", "cases")
     )

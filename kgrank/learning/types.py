@@ -9,23 +9,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
-from kgrank.functions.terms import IS_COMPLETE, STANDARD_VOCABULARY, Vocabulary, is_literal
+from kgrank.functions.terms import STANDARD_VOCABULARY, Vocabulary, is_complete, is_literal
 from kgrank.operators.triples import pairs_of
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import balanced_join, lookup
 from kgrank.plans.ordering import number_rows
-from kgrank.sources.files import publishing
-from kgrank.sources.text import write_report
+from kgrank.session import run_together
+from kgrank.sources.files import publishing, write_report
 
 CLASSES_PER_BLOCK = 40
 
 # A fifth of the classified subjects is held out, the same ones in every run.
-_IS_HELD_OUT = "(crc32(binary(s)) % 5 = 0)"
 
 
 @dataclass(frozen=True)
@@ -48,23 +45,30 @@ class TypeModel:
         wanted = lookup(features, subjects.project("s"), ["s"], "semi", keys_from=features)
         # With a subject's features side by side, its wide rows are summed before their shuffle.
         wanted = materialize(wanted.repartitionByRange(F.xxhash64("s"), "feature")).rows
-        sizes = materialize(wanted.groupBy("s").agg(F.expr("count(*) AS n_features")))
+        sizes = materialize(wanted.groupBy("s").agg(F.count("*").alias("n_features")))
         slots = range(self.width)
         gains = balanced_join(wanted, self.evidence, ["feature"]).groupBy("s", "block")
-        gains = gains.agg(*(F.expr(f"sum(gain[{k}]) AS gain{k}") for k in slots))
+        gains = gains.agg(*(F.sum(F.col("gain")[k]).alias(f"gain{k}") for k in slots))
 
         # Rounding keeps the order of summation from deciding between equal classes.
-        scores = [f"rint(1e9 * (prior[{k}] + n_features * unseen[{k}] + gain{k}))" for k in slots]
-        winner = f"block * {self.width} + array_position(scores, array_max(scores)) - 1"
+        scores = [
+            F.rint(
+                1e9
+                * (F.col("prior")[k] + F.col("n_features") * F.col("unseen")[k] + F.col(f"gain{k}"))
+            )
+            for k in slots
+        ]
+        top_score = F.array_max("scores")
+        winner = F.col("block") * self.width + F.array_position("scores", top_score) - 1
         best = (
             lookup(lookup(gains, sizes, ["s"], keys_from=wanted), self.blocks, ["block"])
-            .selectExpr("s", "block", f"array({', '.join(scores)}) AS scores")
+            .select("s", "block", F.array(*scores).alias("scores"))
             .groupBy("s")
-            .agg(F.expr(f"min(struct(-array_max(scores), {winner} AS id)).id AS class_id"))
+            .agg(F.min(F.struct(-top_score, winner.alias("id")))["id"].alias("class_id"))
         )
         chosen = subjects.rows.join(best, "s", "left").fillna({"class_id": 0})
         named = lookup(chosen, self.classes, ["class_id"], "left")
-        return named.selectExpr(*subjects.rows.columns, "class_term AS predicted_class")
+        return named.select(*subjects.rows.columns, F.col("class_term").alias("predicted_class"))
 
 
 def predict_missing_types(
@@ -75,20 +79,23 @@ def predict_missing_types(
     A report in ``folder`` gives the accuracy on the latter, beside that of the commonest class.
     """
     spark = triples.sparkSession
+    is_held_out = F.crc32(F.col("s").cast("binary")) % 5 == 0
     has_class = F.bool_or(F.col("p") == vocabulary.type).alias("is_test")
-    everyone = triples.where(IS_COMPLETE).groupBy("s").agg(has_class)
+    everyone = triples.where(is_complete()).groupBy("s").agg(has_class)
     stated, features, subjects = run_together(
         spark,
         lambda: materialize(pairs_of(triples, vocabulary.type, "s", "class_term")).rows,
         lambda: materialize(subject_features(triples, vocabulary)).rows,
-        lambda: materialize(everyone.where(f"NOT is_test OR {_IS_HELD_OUT}")),
+        lambda: materialize(everyone.where(~F.col("is_test") | is_held_out)),
     )
-    model = train(stated.where(f"NOT {_IS_HELD_OUT}"), features)
-    predictions = materialize(model.predict(subjects, features), n_test="count_if(is_test)")
+    model = train(stated.where(~is_held_out), features)
+    predictions = materialize(model.predict(subjects, features), n_test=F.count_if("is_test"))
 
-    truth, n_test = stated.where(_IS_HELD_OUT), predictions.metrics["n_test"]
-    guesses = predictions.rows.where("is_test").selectExpr("s", "predicted_class AS class_term")
-    commonest = F.broadcast(model.classes.rows.where("class_id = 0"))
+    truth, n_test = stated.where(is_held_out), predictions.metrics["n_test"]
+    guesses = predictions.rows.where(F.col("is_test")).select(
+        "s", F.col("predicted_class").alias("class_term")
+    )
+    commonest = F.broadcast(model.classes.rows.where(F.col("class_id") == 0))
     n_right, n_common = run_together(
         spark,
         truth.join(guesses, ["s", "class_term"]).count,
@@ -106,38 +113,42 @@ def predict_missing_types(
 
 def subject_features(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """Return distinct ``(s, feature)``: hashed predicates, out and in. Classes are never read."""
-    facts = triples.where(IS_COMPLETE).where(F.col("p") != vocabulary.type)
-    resource = f"if({is_literal('o')}, NULL, o)"
-    both_ends = f"stack(2, s, xxhash64('out', p), {resource}, xxhash64('in', p)) AS (s, feature)"
-    return facts.selectExpr(both_ends).where("s IS NOT NULL").distinct()
+    facts = triples.where(is_complete()).where(F.col("p") != vocabulary.type)
+    resource = F.when(is_literal("o"), None).otherwise(F.col("o"))
+    both_ends = F.stack(
+        F.lit(2), "s", F.xxhash64(F.lit("out"), "p"), resource, F.xxhash64(F.lit("in"), "p")
+    ).alias("s", "feature")
+    return facts.select(both_ends).where(F.col("s").isNotNull()).distinct()
 
 
 def train(
     members: DataFrame, features: DataFrame, smoothing: float = 0.05, width: int = CLASSES_PER_BLOCK
 ) -> TypeModel:
     """Count features per class from distinct ``(s, class_term)``, with additive smoothing."""
-    sizes = members.groupBy("class_term").agg(F.expr("count(*) AS n_members"))
+    sizes = members.groupBy("class_term").agg(F.count("*").alias("n_members"))
     classes = number_rows(sizes, "class_id", order_by=[F.desc("n_members"), "class_term"])
     labels = lookup(members, classes, ["class_term"], keys_from=members).select("s", "class_id")
     seen = balanced_join(features, materialize(labels), ["s"])
     counts = materialize(seen.groupBy("feature", "class_id").count()).rows
     n_features = counts.select("feature").distinct().count()
-    width, alpha = max(1, min(width, classes.count)), double(smoothing)
+    width = max(1, min(width, classes.count))
 
-    def in_blocks(rows: DataFrame, keys: list[str], missing: str, **values: str) -> Measured:
-        arrays = []
+    def in_blocks(rows: DataFrame, keys: list[str], missing: Column, **values: Column) -> Measured:
+        slot, arrays = F.col("class_id") % width, []
         for name, value in values.items():
-            slots = [f"max(if(class_id % {width} = {k}, {value}, {missing}))" for k in range(width)]
-            arrays.append(F.expr(f"array({', '.join(slots)}) AS {name}"))
-        block = F.expr(f"class_id div {width} AS block")
+            slots = [F.max(F.when(slot == k, value).otherwise(missing)) for k in range(width)]
+            arrays.append(F.array(*slots).alias(name))
+        block = F.floor(F.col("class_id") / width).alias("block")
         return materialize(rows.groupBy(*keys, block).agg(*arrays))
 
-    totals = counts.groupBy("class_id").agg(F.expr("sum(count) AS total"))
-    unseen = f"ln({alpha} / (total + {alpha} * {n_features}))"
+    totals = counts.groupBy("class_id").agg(F.sum("count").alias("total"))
+    unseen = F.ln(smoothing / (F.col("total") + smoothing * n_features))
     described = classes.rows.join(totals, "class_id")
     return TypeModel(
         classes=classes.project("class_id", "class_term"),
-        blocks=in_blocks(described, [], "NULL", prior="ln(n_members)", unseen=unseen),
-        evidence=in_blocks(counts, ["feature"], "0D", gain=f"log1p(count / {alpha})"),
+        blocks=in_blocks(described, [], F.lit(None), prior=F.ln("n_members"), unseen=unseen),
+        evidence=in_blocks(
+            counts, ["feature"], F.lit(0.0), gain=F.log1p(F.col("count") / smoothing)
+        ),
         width=width,
     )

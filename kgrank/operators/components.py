@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.terms import (
-    IS_COMPLETE,
     POSITIONS,
     STANDARD_VOCABULARY,
     Vocabulary,
+    is_complete,
     is_literal,
 )
 from kgrank.operators.term_ids import identify
@@ -17,25 +17,25 @@ from kgrank.operators.triples import look_up_terms
 from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.plans.joins import fits_broadcast, join_side, lookup, lookup_each
 
-_JOINS_RESOURCES = f"NOT {is_literal('s')} AND NOT {is_literal('o')}"
-
 
 def link_components(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """Return ``(term, component, n_members)`` for all subjects and objects except literals.
 
     Class statements do not link, since they would tie almost everything together.
     """
-    complete = triples.where(IS_COMPLETE)
-    nodes = complete.selectExpr("explode(array(s, o)) AS term").where(f"NOT {is_literal('term')}")
-    links = complete.where(_JOINS_RESOURCES).where(F.col("p") != vocabulary.type)
+    complete = triples.where(is_complete())
+    nodes = complete.select(F.explode(F.array("s", "o")).alias("term")).where(~is_literal("term"))
+    links = complete.where(~is_literal("s") & ~is_literal("o")).where(F.col("p") != vocabulary.type)
     return term_components(nodes, links)
 
 
 def alias_groups(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """Return ``(alias, term, n_names)``: each name's group, led by its smallest term."""
-    stated = triples.where(F.col("p") == vocabulary.same_as).where(_JOINS_RESOURCES)
+    stated = triples.where(F.col("p") == vocabulary.same_as).where(
+        ~is_literal("s") & ~is_literal("o")
+    )
     links = materialize(stated.select("s", "o")).rows
-    groups = term_components(links.selectExpr("explode(array(s, o)) AS term"), links)
+    groups = term_components(links.select(F.explode(F.array("s", "o")).alias("term")), links)
     return groups.toDF("alias", "term", "n_names")
 
 
@@ -45,17 +45,19 @@ def merge_aliases(
     """Return ``(s, p, o, copies)`` without alias statements, each alias replaced by its term."""
     facts = triples.where(F.col("p") != vocabulary.same_as)
     joined = look_up_terms(facts, aliases.project("alias", "term"), "left")
-    return joined.selectExpr(*(f"coalesce({c}_term, {c}) AS {c}" for c in POSITIONS), "copies")
+    return joined.select(*(F.coalesce(f"{c}_term", c).alias(c) for c in POSITIONS), "copies")
 
 
 def term_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Name each node ``term`` by the smallest term that links ``(s, o)`` connect it to."""
     ids = identify(nodes.distinct())
-    roots = connected_components(ids.encode(links, ["s", "o"]).selectExpr("s_id AS a", "o_id AS b"))
+    roots = connected_components(
+        ids.encode(links, ["s", "o"]).select(F.col("s_id").alias("a"), F.col("o_id").alias("b"))
+    )
     placed = ids.terms.rows.join(join_side(roots), "id", "left")
-    members = materialize(placed.selectExpr("term", "coalesce(root, id) AS root")).rows
+    members = materialize(placed.select("term", F.coalesce("root", "id").alias("root"))).rows
     components = members.groupBy("root").agg(
-        F.expr("min(term) AS component"), F.expr("count(*) AS n_members")
+        F.min("term").alias("component"), F.count("*").alias("n_members")
     )
     named = lookup(members, materialize(components), ["root"], keys_from=members)
     return named.select("term", "component", "n_members")
@@ -77,15 +79,15 @@ def connected_components(edges: DataFrame) -> Measured:
         superseded, remaining = remaining, stage(_undirected(moved, "a_root", "b_root"))
         superseded.release()
 
-    roots = levels.pop() if levels else remaining.project("a AS id", "b AS root")
+    roots = levels.pop() if levels else remaining.with_rows(remaining.rows.toDF("id", "root"))
     for level in reversed(levels):
         roots = _follow(level, roots)
     return roots
 
 
 def _undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
-    ordered = edges.selectExpr(f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b")
-    return ordered.where("a != b").distinct()
+    ordered = edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _pick_roots(edges: DataFrame, seed: int) -> Measured:
@@ -93,17 +95,20 @@ def _pick_roots(edges: DataFrame, seed: int) -> Measured:
 
     Passes take turns: the order of the ids swallows stars whole, and a random one shortens chains.
     """
-    place = f"xxhash64({seed}, {{}})" if seed % 2 else "{}"
-    first = f"if({place.format('a')} < {place.format('b')}, a, b) AS candidate"
-    ends = edges.selectExpr("explode(array(a, b)) AS id", first)
-    choice = F.expr(f"min_by(candidate, {place.format('candidate')}) AS root")
+
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed % 2 else F.col(node)
+
+    first = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("id"), first.alias("candidate"))
+    choice = F.min_by("candidate", place("candidate")).alias("root")
     parents = materialize(ends.groupBy("id").agg(choice))
     return _follow(parents, parents)
 
 
 def _follow(first: Measured, second: Measured) -> Measured:
     """Compose two maps ``(id, root)``; a root that the second lacks stays."""
-    onward = second.project("id AS root", "root AS onward")
+    onward = second.project(F.col("id").alias("root"), F.col("root").alias("onward"))
     joined = lookup(first.rows, onward, ["root"], "left", keys_from=first.rows)
-    composed = joined.selectExpr("id", "coalesce(onward, root) AS root")
+    composed = joined.select("id", F.coalesce("onward", "root").alias("root"))
     return first.with_rows(composed) if fits_broadcast(onward) else materialize(composed)

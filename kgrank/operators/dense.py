@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
 from kgrank.operators.matrix import Shape, stored_cells
 
 _BLOCK_BITS = 12
@@ -14,18 +13,22 @@ _MAX_PIVOT_WIDTH = 32
 
 def infer_shape(rows: DataFrame) -> Shape:
     """Return the number of rows and the length of the longest."""
-    return Shape(*rows.selectExpr("count(*)", "coalesce(max(array_size(vals)), 0)").first())
+    return Shape(
+        *rows.select(F.count("*"), F.coalesce(F.max(F.array_size("vals")), F.lit(0))).first()
+    )
 
 
 def scale(rows: DataFrame, factor: float) -> DataFrame:
     """Multiply every element by a number; null rows and elements stay null."""
-    return rows.selectExpr("i", f"transform(vals, x -> x * {double(factor)}) AS vals")
+    return rows.select("i", F.transform("vals", lambda x: x * float(factor)).alias("vals"))
 
 
 def to_cells(rows: DataFrame) -> DataFrame:
     """Return ``(i, j, val)`` for every element that is not null, zeros included."""
-    elements = rows.selectExpr("i", "posexplode(vals) AS (j, val)")
-    return elements.where("val IS NOT NULL").selectExpr("i", "bigint(j) AS j", "val")
+    elements = rows.select("i", F.posexplode("vals").alias("j", "val"))
+    return elements.where(F.col("val").isNotNull()).select(
+        "i", F.col("j").cast("long").alias("j"), "val"
+    )
 
 
 def from_cells(cells: DataFrame, width: int) -> DataFrame:
@@ -34,17 +37,23 @@ def from_cells(cells: DataFrame, width: int) -> DataFrame:
     Cells outside the width are ignored. Narrow rows are summed in place, in one shuffle. For wide
     ones repeats are added up first, which bounds a row's group by the width.
     """
-    inside = stored_cells(cells).where(f"j >= 0 AND j < {width}")
+    inside = stored_cells(cells).where((F.col("j") >= 0) & (F.col("j") < width))
     if 0 < width <= _MAX_PIVOT_WIDTH:
-        sums = [F.expr(f"sum(if(j = {j}, val, 0D))") for j in range(width)]
+        sums = [F.sum(F.when(F.col("j") == j, F.col("val")).otherwise(0.0)) for j in range(width)]
         return inside.groupBy("i").agg(F.array(*sums).alias("vals"))
 
-    merged = inside.groupBy("i", F.expr("int(j) AS j")).agg(F.expr("sum(val) AS val"))
-    gathered = merged.groupBy("i").agg(F.expr("sort_array(collect_list(struct(j, val))) AS cells"))
-    gap = "cell.j - coalesce(get(cells, k - 1).j, -1) - 1"
-    filled = f"flatten(transform(cells, (cell, k) -> array_repeat(0D, {gap}) || array(cell.val)))"
-    rest = f"array_repeat(0D, {width - 1} - element_at(cells, -1).j)"
-    return gathered.selectExpr("i", f"{filled} || {rest} AS vals")
+    merged = inside.groupBy("i", F.col("j").cast("int").alias("j")).agg(F.sum("val").alias("val"))
+    gathered = merged.groupBy("i").agg(
+        F.sort_array(F.collect_list(F.struct("j", "val"))).alias("cells")
+    )
+
+    def with_zeros_before(cell: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("cells", index - 1)["j"], F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(0.0), cell["j"] - previous - 1), F.array(cell["val"]))
+
+    filled = F.flatten(F.transform("cells", with_zeros_before))
+    rest = F.array_repeat(F.lit(0.0), width - 1 - F.element_at("cells", -1)["j"])
+    return gathered.select("i", F.concat(filled, rest).alias("vals"))
 
 
 def transpose_in_blocks(rows: DataFrame, width: int) -> DataFrame:
@@ -53,12 +62,16 @@ def transpose_in_blocks(rows: DataFrame, width: int) -> DataFrame:
     A column is the concatenation of its blocks in ascending order. Each block covers a fixed range
     of row indices, so no task holds more than that. Missing and null elements become zero.
     """
-    padded = f"slice(coalesce(vals, array()) || array_repeat(0D, {width}), 1, {width})"
-    elements = rows.selectExpr(
-        f"shiftright(i, {_BLOCK_BITS}) AS block", "i", f"posexplode({padded}) AS (j, val)"
+    padded = F.slice(
+        F.concat(F.coalesce("vals", F.array()), F.array_repeat(F.lit(0.0), width)), 1, width
+    )
+    elements = rows.select(
+        F.shiftright("i", _BLOCK_BITS).alias("block"), "i", F.posexplode(padded).alias("j", "val")
     )
-    in_order = "sort_array(collect_list(struct(i, coalesce(val, 0D) AS val))).val AS vals"
-    return elements.groupBy(F.expr("bigint(j) AS j"), "block").agg(F.expr(in_order))
+    in_order = F.sort_array(
+        F.collect_list(F.struct("i", F.coalesce("val", F.lit(0.0)).alias("val")))
+    )["val"].alias("vals")
+    return elements.groupBy(F.col("j").cast("long").alias("j"), "block").agg(in_order)
 
 
 def transpose(rows: DataFrame) -> DataFrame:
@@ -67,5 +80,7 @@ def transpose(rows: DataFrame) -> DataFrame:
     An output row is a single value, which one task puts together from finished blocks. A matrix
     whose columns outgrow a task is better kept as ``transpose_in_blocks`` returns it.
     """
-    joined = "flatten(sort_array(collect_list(struct(block, vals))).vals) AS vals"
-    return transpose_in_blocks(rows, infer_shape(rows).n_cols).groupBy("j").agg(F.expr(joined))
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct("block", "vals")))["vals"]).alias(
+        "vals"
+    )
+    return transpose_in_blocks(rows, infer_shape(rows).n_cols).groupBy("j").agg(joined)

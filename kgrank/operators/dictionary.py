@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.triples import count_copies, look_up_terms, vocabulary
@@ -18,7 +19,7 @@ def sorted_dictionary(triples: DataFrame) -> DataFrame:
 
 def new_entries(dictionary: DataFrame, terms: DataFrame) -> Measured:
     """Number the distinct terms that a dictionary lacks, from just above its largest id."""
-    next_id = dictionary.selectExpr("coalesce(max(term_id) + 1, 0)").first()[0]
+    next_id = dictionary.select(F.coalesce(F.max("term_id") + 1, F.lit(0))).first()[0]
     return number_rows(terms.join(dictionary, "term", "anti"), "term_id", next_id)
 
 
@@ -28,13 +29,13 @@ def match_or_number(terms: DataFrame, dictionary: DataFrame) -> tuple[DataFrame,
     The dictionary may repeat its entries. It is not shuffled while the batch can be broadcast.
     """
     batch = materialize(terms)
-    next_id = dictionary.selectExpr("coalesce(max(term_id) + 1, 0)").first()[0]
+    next_id = dictionary.select(F.coalesce(F.max("term_id") + 1, F.lit(0))).first()[0]
     known = materialize(join_side(batch).join(dictionary, "term").distinct()).rows
     return known, number_rows(batch.rows.join(known, "term", "anti"), "term_id", next_id).rows
 
 
 def encode_triples(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Give each distinct triple its ``copies`` and its terms' ids, null for unknown terms."""
-    ids = measure(dictionary.selectExpr("term", "term_id AS id"))
+    ids = measure(dictionary.select("term", F.col("term_id").alias("id")))
     encoded = look_up_terms(count_copies(triples), ids, "left")
     return encoded.select(*POSITIONS, "s_id", "p_id", "o_id", "copies")

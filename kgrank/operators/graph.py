@@ -12,7 +12,7 @@ from functools import partial
 from itertools import combinations
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
@@ -20,8 +20,8 @@ from kgrank.operators.propagation import Transition
 from kgrank.operators.term_ids import HASH_BITS, TermIds, identify
 from kgrank.operators.triples import degrees, incidence, look_up_terms, occurrences, with_copies
 from kgrank.plans.checkpoints import Measured, materialize, stage
-from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import join_side, lookup_each
+from kgrank.session import run_together
 
 
 class Graph(Protocol):
@@ -36,8 +36,8 @@ class Graph(Protocol):
     def inflow(self) -> DataFrame:
         """Return ``(id, inflow)``: what each term gets if every distinct triple passes on 1."""
 
-    def spread(self, state: Measured, **values: str) -> DataFrame:
-        """Pass SQL values over a ranker's state from terms to triples, one row per triple."""
+    def spread(self, state: Measured, **values: Column) -> DataFrame:
+        """Pass values over a ranker's state from terms to triples, one row per triple."""
 
     def label_terms(self, values: Measured) -> DataFrame:
         """Replace the ``id`` of term values by the term's text."""
@@ -84,10 +84,10 @@ class TripleGraph:
 
     def inflow(self) -> DataFrame:
         """Credit each term with a third for every position that it fills in a distinct triple."""
-        positions = self.triples.selectExpr(f"explode(array({', '.join(POSITION_IDS)})) AS id")
-        return positions.groupBy("id").agg(F.expr("count(*) / 3 AS inflow"))
+        positions = self.triples.select(F.explode(F.array(*POSITION_IDS)).alias("id"))
+        return positions.groupBy("id").agg((F.count("*") / 3).alias("inflow"))
 
-    def spread(self, state: Measured, **values: str) -> DataFrame:
+    def spread(self, state: Measured, **values: Column) -> DataFrame:
         """Pass values from terms to the triples that they occur in."""
         return spread_to_triples(self.triples, state, **values)
 
@@ -115,10 +115,10 @@ def build_graph(
     of copies, each of which weighs the same triples differently. The table is read twice.
     """
     counts = ["copies", *variants]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
+    sums = [F.sum(name).alias(name) for name in counts]
     rows = with_copies(triples).select(*by, *POSITIONS, *counts)
     terms = occurrences(rows).groupBy(*by, "term").agg(*sums).withColumnRenamed("copies", "degree")
-    identify_terms = partial(identify, terms, by, hash_bits, n_occurrences="sum(degree)")
+    identify_terms = partial(identify, terms, by, hash_bits, n_occurrences=F.sum("degree"))
     if keep_text:
         merge_rows = partial(stage, rows.groupBy(*by, *POSITIONS).agg(*sums))
         ids, distinct = run_together(triples.sparkSession, identify_terms, merge_rows)
@@ -140,21 +140,27 @@ def link_terms(
     of ``copies`` and ``degree`` in a weight column of its own.
     """
     counts = {name: (name, name) for name in variants} or {"weight": ("copies", "degree")}
-    links = triples.selectExpr(
-        "stack(3, s_id, p_id, o_id, p_id, s_id, o_id, o_id, s_id, p_id) AS (id, a, b)",
-        *(f"double({copies}) AS {name}" for name, (copies, _) in counts.items()),
+    s, p, o = POSITION_IDS
+    links = triples.select(
+        F.stack(F.lit(3), s, p, o, p, s, o, o, s, p).alias("id", "a", "b"),
+        *(F.col(copies).cast("double").alias(name) for name, (copies, _) in counts.items()),
+    )
+    nodes = terms.withColumns(
+        {f"out_{name}": 3.0 * F.col(degree) for name, (_, degree) in counts.items()}
     )
-    nodes = terms.selectExpr("*", *(f"3D * {d} AS out_{name}" for name, (_, d) in counts.items()))
     return Transition(nodes, links, 6 * n_triples, ("a", "b"), tuple(counts), stay=1 / 3)
 
 
-def spread_to_triples(triples: DataFrame, state: Measured, **values: str) -> DataFrame:
-    """Give each of ``triples (s_id, p_id, o_id, copies)`` its occurrences' shares of SQL values."""
-    shares = state.project("id", *(f"({v}) / degree AS {n}" for n, v in values.items()))
+def spread_to_triples(triples: DataFrame, state: Measured, **values: Column) -> DataFrame:
+    """Give each of ``triples (s_id, p_id, o_id, copies)`` its occurrences' shares of values."""
+    shares = state.project("id", *((v / F.col("degree")).alias(n) for n, v in values.items()))
     known = state.rows.select("id", "degree")
     joined = lookup_each(triples, POSITION_IDS, shares, repetitive=["p_id"], degrees=known)
-    totals = [f"copies * (s_id_{n} + p_id_{n} + o_id_{n}) AS {n}" for n in values]
-    return joined.selectExpr(*triples.columns, *totals)
+    totals = [
+        (F.col("copies") * (F.col(f"s_id_{n}") + F.col(f"p_id_{n}") + F.col(f"o_id_{n}"))).alias(n)
+        for n in values
+    ]
+    return joined.select(*triples.columns, *totals)
 
 
 def term_transitions(triples: DataFrame) -> DataFrame:
@@ -165,21 +171,54 @@ def term_transitions(triples: DataFrame) -> DataFrame:
     rows = with_copies(triples).select(*POSITIONS, "copies")
     terms = materialize(degrees(rows))
     weighed = look_up_terms(rows, terms)
-    ends = ", ".join(f"{a}, {a}_degree, {b}, {b}_degree" for a, b in combinations(POSITIONS, 2))
+    ends = [
+        name for pair in combinations(POSITIONS, 2) for p in pair for name in (p, f"{p}_degree")
+    ]
+    stacked = F.stack(F.lit(3), *ends).alias("a", "a_degree", "b", "b_degree")
     pairs = (
-        weighed.selectExpr(f"stack(3, {ends}) AS (a, a_degree, b, b_degree)", "copies")
-        .where("a != b")
-        .groupBy(F.expr("least(a, b) AS low"), F.expr("greatest(a, b) AS high"))
+        weighed.select(stacked, "copies")
+        .where(F.col("a") != F.col("b"))
+        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
         .agg(
-            F.expr("sum(copies) / (3 * max(if(a < b, a_degree, b_degree))) AS up"),
-            F.expr("sum(copies) / (3 * max(if(a < b, b_degree, a_degree))) AS down"),
+            (
+                F.sum("copies")
+                / (
+                    3
+                    * F.max(
+                        F.when(F.col("a") < F.col("b"), F.col("a_degree")).otherwise(
+                            F.col("b_degree")
+                        )
+                    )
+                )
+            ).alias("up"),
+            (
+                F.sum("copies")
+                / (
+                    3
+                    * F.max(
+                        F.when(F.col("a") < F.col("b"), F.col("b_degree")).otherwise(
+                            F.col("a_degree")
+                        )
+                    )
+                )
+            ).alias("down"),
         )
     )
-    moves = pairs.selectExpr("stack(2, low, high, up, high, low, down)")
-
-    repeated = incidence(rows.where("s IN (p, o) OR p = o")).groupBy("term")
-    returns = materialize(repeated.agg(F.expr("sum(copies * positions * (positions - 1)) AS n")))
-    stays = terms.rows.join(join_side(returns), "term", "left").selectExpr(
-        "term AS from_term", "term AS to_term", "(degree + nvl(n, 0)) / (3 * degree) AS probability"
+    moves = pairs.select(F.stack(F.lit(2), "low", "high", "up", "high", "low", "down"))
+
+    repeated = incidence(
+        rows.where(F.col("s").isin(F.col("p"), F.col("o")) | (F.col("p") == F.col("o")))
+    ).groupBy("term")
+    returns = materialize(
+        repeated.agg(
+            F.sum(F.col("copies") * F.col("positions") * (F.col("positions") - 1)).alias("n")
+        )
+    )
+    stays = terms.rows.join(join_side(returns), "term", "left").select(
+        F.col("term").alias("from_term"),
+        F.col("term").alias("to_term"),
+        (
+            (F.col("degree") + F.coalesce("n", F.lit(0))) / (3 * F.col("degree"))
+        ).alias("probability"),
     )
     return stays.union(moves)

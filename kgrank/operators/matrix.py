@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double, ieee_divide
+from kgrank.functions.numeric import ieee_divide
 from kgrank.plans.checkpoints import materialize
 from kgrank.plans.joins import balanced_join
 
@@ -25,46 +25,48 @@ class Shape(NamedTuple):
 
 def stored_cells(matrix: DataFrame) -> DataFrame:
     """Keep the rows that have both indices and a value."""
-    complete = matrix.where("i IS NOT NULL AND j IS NOT NULL AND val IS NOT NULL")
+    complete = matrix.where(
+        F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("val").isNotNull()
+    )
     return complete.select("i", "j", "val")
 
 
 def merge_cells(matrix: DataFrame) -> DataFrame:
     """Add up repeated cells."""
-    return stored_cells(matrix).groupBy("i", "j").agg(F.expr("sum(val) AS val"))
+    return stored_cells(matrix).groupBy("i", "j").agg(F.sum("val").alias("val"))
 
 
 def infer_shape(matrix: DataFrame) -> Shape:
     """Return the smallest shape that holds the largest stored indices."""
-    largest = stored_cells(matrix).selectExpr("max(i)", "max(j)").first()
+    largest = stored_cells(matrix).select(F.max("i"), F.max("j")).first()
     return Shape(*(0 if index is None else index + 1 for index in largest))
 
 
 def describe(matrix: DataFrame) -> DataFrame:
     """Return one row: the inferred shape, the stored rows and the distinct cells."""
     cells = stored_cells(matrix).groupBy("i", "j").count()
-    return cells.selectExpr(
-        "coalesce(max(i) + 1, 0) AS n_rows",
-        "coalesce(max(j) + 1, 0) AS n_cols",
-        "coalesce(sum(count), 0) AS n_entries",
-        "count(*) AS n_cells",
+    return cells.select(
+        F.coalesce(F.max("i") + 1, F.lit(0)).alias("n_rows"),
+        F.coalesce(F.max("j") + 1, F.lit(0)).alias("n_cols"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n_entries"),
+        F.count("*").alias("n_cells"),
     )
 
 
 def transpose(matrix: DataFrame) -> DataFrame:
     """Swap rows and columns."""
-    return stored_cells(matrix).selectExpr("j AS i", "i AS j", "val")
+    return stored_cells(matrix).select(F.col("j").alias("i"), F.col("i").alias("j"), "val")
 
 
 def scale(matrix: DataFrame, factor: float) -> DataFrame:
     """Multiply every stored row by a number."""
-    return stored_cells(matrix).selectExpr("i", "j", f"val * {double(factor)} AS val")
+    return stored_cells(matrix).select("i", "j", (F.col("val") * float(factor)).alias("val"))
 
 
 def divide_by_scalar(matrix: DataFrame, divisor: float) -> DataFrame:
     """Divide every stored row by a number, which may be zero."""
-    quotient = ieee_divide("val", double(divisor))
-    return stored_cells(matrix).selectExpr("i", "j", f"{quotient} AS val")
+    quotient = ieee_divide(F.col("val"), F.lit(float(divisor)))
+    return stored_cells(matrix).select("i", "j", quotient.alias("val"))
 
 
 def add(
@@ -81,12 +83,12 @@ def add(
     shapes = left_shape or infer_shape(left), right_shape or infer_shape(right)
     if shapes[0] != shapes[1]:
         raise ValueError("Cannot add matrices of shapes {} and {}".format(*map(tuple, shapes)))
-    both = stored_cells(left).selectExpr("*", "0 AS side")
-    both = both.union(stored_cells(right).selectExpr("*", "1 AS side"))
+    both = stored_cells(left).select("*", F.lit(0).alias("side"))
+    both = both.union(stored_cells(right).select("*", F.lit(1).alias("side")))
     sums = both.groupBy("i", "j").agg(
-        F.expr("sum(val) AS val"), F.expr("min(side) < max(side) AS is_common")
+        F.sum("val").alias("val"), (F.min("side") < F.max("side")).alias("is_common")
     )
-    return (sums.where("is_common") if common_only else sums).drop("is_common")
+    return (sums.where(F.col("is_common")) if common_only else sums).drop("is_common")
 
 
 def multiply(
@@ -106,7 +108,7 @@ def multiply(
         materialize(merge_cells(right).toDF("k", "j", "b")),
         ["k"],
     )
-    return pairs.groupBy("i", "j").agg(F.expr("sum(a * b) AS val"))
+    return pairs.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("val"))
 
 
 def divide(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -119,12 +121,14 @@ def divide(left: DataFrame, right: DataFrame) -> DataFrame:
         materialize(_count_equal_rows(right).toDF("k", "j", "b", "n_b", "salt_b")),
         ["k"],
     )
-    return pairs.groupBy("i", "j").agg(F.expr(f"sum({ieee_divide('a', 'b')} * n_a * n_b) AS val"))
+    return pairs.groupBy("i", "j").agg(
+        F.sum(ieee_divide(F.col("a"), F.col("b")) * F.col("n_a") * F.col("n_b")).alias("val")
+    )
 
 
 def row_sums(matrix: DataFrame) -> DataFrame:
     """Return ``(i, val)``, the total of each row that stores a cell."""
-    return stored_cells(matrix).groupBy("i").agg(F.expr("sum(val) AS val"))
+    return stored_cells(matrix).groupBy("i").agg(F.sum("val").alias("val"))
 
 
 def merge_bipartite(upper: DataFrame, lower: DataFrame, offset: int | None = None) -> DataFrame:
@@ -134,8 +138,8 @@ def merge_bipartite(upper: DataFrame, lower: DataFrame, offset: int | None = Non
     """
     if offset is None:
         offset = infer_shape(upper).n_rows
-    above = stored_cells(upper).selectExpr("i", f"j + {offset} AS j", "val")
-    below = stored_cells(lower).selectExpr(f"i + {offset} AS i", "j", "val")
+    above = stored_cells(upper).select("i", (F.col("j") + offset).alias("j"), "val")
+    below = stored_cells(lower).select((F.col("i") + offset).alias("i"), "j", "val")
     return merge_cells(above.union(below))
 
 

@@ -14,10 +14,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
 from kgrank.plans.checkpoints import Checkpoint, Measured, bounded, cache, materialize
 from kgrank.plans.joins import lookup
 from kgrank.session import (
@@ -91,15 +90,15 @@ class Transition:
 
 
 class Message(NamedTuple):
-    """A SQL value that every node splits among its links, by the given weight column."""
+    """A value that every node splits among its links, by the given weight column."""
 
-    value: str
+    value: Column
     weight: str = "weight"
 
     @property
-    def share(self) -> str:
+    def share(self) -> Column:
         """What the node passes on per unit of weight."""
-        return f"try_divide({self.value}, out_{self.weight})"
+        return F.try_divide(self.value, f"out_{self.weight}")
 
 
 class Propagation:
@@ -123,31 +122,33 @@ class Propagation:
 
     def receive(self, messages: Mapping[str, Message]) -> DataFrame:
         """Return the state with one more column per message: the total that reaches the node."""
-        shares = self.state.selectExpr("id", *(f"{m.share} AS {n}" for n, m in messages.items()))
+        shares = self.state.select("id", *(m.share.alias(name) for name, m in messages.items()))
         joined = self._lists.join(shares.hint("merge"), "id")
-        links = joined.selectExpr("*", "posexplode(others) AS (k, other)")
-        target, amounts = "other", {n: f"{n} * {m.weight}[k]" for n, m in messages.items()}
+        links = joined.select("*", F.posexplode("others").alias("k", "other"))
+        k, target = F.col("k"), F.col("other")
+        amounts = {name: F.col(name) * F.col(m.weight)[k] for name, m in messages.items()}
         if self._hub_degree is not None:
-            links = links.join(self._hub_shares(messages), "other", "left").selectExpr(
-                "*", "explode(if(is_hub, array(true, false), array(true))) AS is_sent"
-            )
-            target = "if(is_sent, other, id)"
+            directions = F.when(F.col("is_hub"), F.lit([True, False])).otherwise(F.lit([True]))
+            links = links.join(self._hub_shares(messages), "other", "left")
+            links = links.select("*", F.explode(directions).alias("is_sent"))
+            target = F.when(F.col("is_sent"), target).otherwise(F.col("id"))
             for name, message in messages.items():
-                fetched = f"hub_{name} * {self._transition.back(message.weight)}[k]"
-                amounts[name] = f"if(is_sent, {amounts[name]}, {fetched})"
+                fetched = F.col(f"hub_{name}") * F.col(self._transition.back(message.weight))[k]
+                amounts[name] = F.when(F.col("is_sent"), amounts[name]).otherwise(fetched)
 
-        sent = links.selectExpr(f"{target} AS id", *(f"{a} AS {n}" for n, a in amounts.items()))
+        sent = links.select(target.alias("id"), *(amounts[name].alias(name) for name in messages))
         if self._transition.relays:
             sent = sent.union(self._relayed(bounded(shares, self.checkpoint.count)))
-        received = sent.groupBy("id").agg(*(F.expr(f"sum({n}) AS {n}") for n in messages))
-        stay = double(self._transition.stay)
-        return self.state.join(received.hint("shuffle_hash"), "id", "left").selectExpr(
-            f"* EXCEPT ({', '.join(messages)})",
-            *(f"{stay} * ({m.value}) + nvl({n}, 0D) AS {n}" for n, m in messages.items()),
-        )
+        received = sent.groupBy("id").agg(*(F.sum(name).alias(name) for name in messages))
+        totals = [
+            (self._transition.stay * message.value + F.coalesce(name, F.lit(0.0))).alias(name)
+            for name, message in messages.items()
+        ]
+        reached = self.state.join(received.hint("shuffle_hash"), "id", "left")
+        return reached.select(*self.state.columns, *totals)
 
     def advance(
-        self, state: DataFrame, drop: Sequence[str] = (), **metrics: str
+        self, state: DataFrame, drop: Sequence[str] = (), **metrics: Column
     ) -> Mapping[str, Any]:
         """Checkpoint the next state in place of the current one, and return its metrics."""
         superseded, self.checkpoint = self.checkpoint, materialize(state, drop, **metrics)
@@ -165,39 +166,41 @@ class Propagation:
         cells, n_relays = self._transition.relays
         cells, names = adopt(self.state.sparkSession, cells), shares.rows.columns[1:]
         arriving = lookup(cells, shares, ["id"], keys_from=cells).groupBy("relay")
-        sums = arriving.agg(*(F.expr(f"sum(inward * {name}) AS {name}") for name in names))
+        sums = arriving.agg(*(F.sum(F.col("inward") * F.col(name)).alias(name) for name in names))
         leaving = lookup(cells, bounded(sums, n_relays), ["relay"], keys_from=cells)
-        return leaving.selectExpr("id", *(f"outward * {name}" for name in names))
+        return leaving.select("id", *(F.col("outward") * F.col(name) for name in names))
 
     def _hub_shares(self, messages: Mapping[str, Message]) -> DataFrame:
         # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
         # size estimate that a checkpoint inherits would be squared in every step.
-        hubs = self.state.where(f"degree > {self._hub_degree}").groupBy(F.expr("id AS other"))
-        shares = [F.expr(f"max({m.share}) AS hub_{name}") for name, m in messages.items()]
-        return F.broadcast(hubs.agg(F.expr("true AS is_hub"), *shares))
+        hubs = self.state.where(F.col("degree") > self._hub_degree).groupBy(
+            F.col("id").alias("other")
+        )
+        shares = [F.max(m.share).alias(f"hub_{name}") for name, m in messages.items()]
+        return F.broadcast(hubs.agg(F.lit(True).alias("is_hub"), *shares))
 
 
 @contextmanager
-def propagating(transition: Transition, *columns: str) -> Iterator[Propagation]:
-    """Lay the links out for iteration, starting from the given SQL columns over the nodes.
+def propagating(transition: Transition, *columns: Column | str) -> Iterator[Propagation]:
+    """Lay the links out for iteration, starting from the given columns over the nodes.
 
     The last checkpoint outlives the block.
     """
     home = transition.nodes.sparkSession
     tasks = _task_count(home, transition.n_links)
     spark = sibling_session(home, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
-    nodes = adopt(spark, transition.nodes.selectExpr(*_carried(transition), *columns))
+    nodes = adopt(spark, transition.nodes.select(*_carried(transition), *columns))
     links = adopt(spark, transition.links)
 
-    is_hub = f"degree > {MIN_HUB_DEGREE.get(spark)}"
+    is_hub = F.col("degree") > MIN_HUB_DEGREE.get(spark)
     start = materialize(
         nodes.repartition("id").sortWithinPartitions("id"),
-        n_hubs=f"count_if({is_hub})",
-        hub_rows=f"sum(if({is_hub}, degree, 0))",
+        n_hubs=F.count_if(is_hub),
+        hub_rows=F.sum(F.when(is_hub, F.col("degree")).otherwise(0)),
     )
     hub_degree = _hub_degree(start)
     if hub_degree is not None:
-        hubs = start.rows.where(f"degree > {hub_degree}").select("id")
+        hubs = start.rows.where(F.col("degree") > hub_degree).select("id")
         links = _without_spokes(links, transition.targets, F.broadcast(hubs))
     lists = materialize(_neighbour_lists(links, transition.targets))
     flow = Propagation(transition, lists.rows.persist(), hub_degree, start)
@@ -226,7 +229,7 @@ def _hub_degree(nodes: Checkpoint) -> int | None:
     hub_bytes = nodes.size_bytes / nodes.count
     while n_hubs > MAX_HUBS.get(spark) or n_hubs * hub_bytes > broadcast_limit(spark):
         degree = 2 * degree + 1
-        n_hubs = nodes.rows.where(f"degree > {degree}").count()
+        n_hubs = nodes.rows.where(F.col("degree") > degree).count()
     return degree if n_hubs else None
 
 
@@ -238,10 +241,10 @@ def _without_spokes(links: DataFrame, targets: Sequence[str], hubs: DataFrame) -
     weights = _weight_columns(links, targets)
     among_hubs = (
         links.join(hubs, "id", "semi")
-        .selectExpr("id", f"explode(array({', '.join(targets)})) AS {targets[0]}", *weights)
+        .select("id", F.explode(F.array(*targets)).alias(targets[0]), *weights)
         .join(hubs.toDF(targets[0]), targets[0], "semi")
         .groupBy("id", targets[0])
-        .agg(*(F.expr(f"sum({name}) / 2 AS {name}") for name in weights))
+        .agg(*((F.sum(name) / 2).alias(name) for name in weights))
     )
     return links.join(hubs, "id", "anti").unionByName(among_hubs, allowMissingColumns=True)
 
@@ -250,23 +253,24 @@ def _neighbour_lists(links: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Gather links into rows of ``id``, ``others`` and one array per weight column."""
     weights = _weight_columns(links, targets)
     # Cutting each sorted partition into runs bounds a list's length, whatever the degrees.
-    run = f"shiftright(monotonically_increasing_id(), {_LIST_LENGTH_BITS}) AS run"
+    run = F.shiftright(F.monotonically_increasing_id(), _LIST_LENGTH_BITS).alias("run")
     gathered = (
         links.repartition("id")
         .sortWithinPartitions("id")
-        .selectExpr("*", run)
+        .select("*", run)
         .groupBy("id", "run")
         .agg(F.collect_list(F.struct(*targets, *weights)).alias("links"))
     )
 
-    def per_target(names: Sequence[str]) -> str:
-        arrays = [f"links.{name}" for name in names]
-        return f"if(links[0].{targets[-1]} IS NULL, {arrays[0]}, concat({', '.join(arrays)}))"
+    def per_target(names: Sequence[str]) -> Column:
+        arrays = [F.col("links")[name] for name in names]
+        has_one_target = F.col("links")[0][targets[-1]].isNull()
+        return F.when(has_one_target, arrays[0]).otherwise(F.concat(*arrays))
 
-    lists = gathered.selectExpr(
+    lists = gathered.select(
         "id",
-        f"{per_target(targets)} AS others",
-        *(f"{per_target([name] * len(targets))} AS {name}" for name in weights),
+        per_target(targets).alias("others"),
+        *(per_target([name] * len(targets)).alias(name) for name in weights),
     )
     return lists.sortWithinPartitions("id")
 

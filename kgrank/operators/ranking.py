@@ -10,8 +10,8 @@ from typing import Generic, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
 from kgrank.operators.graph import Graph
 from kgrank.operators.scores import TOP_K, above_mean, front_runners, top
 from kgrank.plans.checkpoints import Measured, materialize, measure
@@ -102,7 +102,7 @@ class Ranking(Generic[AnyGraph]):
         """Return every term with its ``score`` and, on request, its share of all scores."""
         columns = ["id", "score"]
         if normalized:
-            columns.append(f"score / {double(self.total)} AS normalized")
+            columns.append((F.col("score") / self.total).alias("normalized"))
         return self.graph.label_terms(self.state.project(*columns))
 
     def leading_terms(self, k: int) -> DataFrame:
@@ -119,7 +119,7 @@ class Ranking(Generic[AnyGraph]):
 
     def encoded_triples(self) -> DataFrame:
         """Return the same scores by the graph's ids, which are far cheaper to shuffle than text."""
-        return self.graph.spread(self.state, score="score")
+        return self.graph.spread(self.state, score=F.col("score"))
 
     def salient_terms(self) -> tuple[DataFrame, float]:
         """Return the terms that score above the mean, and that mean. Only they are labelled."""

@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double, exceeds, is_finite, tie_key
+from kgrank.functions.numeric import exceeds, is_finite, tie_key
 from kgrank.plans.checkpoints import Measured, materialize, measure
 from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import top_per_group
 
 TOP_K = 10_000
 
-# Summing many equal doubles can give a mean just below all of them, hence the lower limit.
-MEAN_SCORE = "greatest(avg(score), min(score))"
 
 _MAX_SHORTLISTS = 1024
 
@@ -23,13 +21,15 @@ _MAX_SHORTLISTS = 1024
 def usable_scores(term_scores: DataFrame) -> DataFrame:
     """Reduce stored cells to one finite ``score`` per ``(run_no, term_id)``; repeats add up."""
     finite = term_scores.where(is_finite("score"))
-    return finite.groupBy("run_no", "term_id").agg(F.expr("sum(score) AS score"))
+    return finite.groupBy("run_no", "term_id").agg(F.sum("score").alias("score"))
 
 
 def score_matrix(term_scores: DataFrame) -> DataFrame:
     """View the finite stored scores as a matrix with a row per term and a column per run."""
     finite = term_scores.where(is_finite("score"))
-    return finite.selectExpr("term_id AS i", "run_no AS j", "score AS val")
+    return finite.select(
+        F.col("term_id").alias("i"), F.col("run_no").alias("j"), F.col("score").alias("val")
+    )
 
 
 def named_scores(term_scores: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -41,38 +41,38 @@ def named_scores(term_scores: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def latest_scores(term_scores: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Return ``(term, score)`` from the run with the highest number."""
-    latest = term_scores.selectExpr("coalesce(max(run_no), 0)").first()[0]
-    scores = usable_scores(term_scores.where(f"run_no = {latest}"))
-    return scores.join(dictionary, "term_id").groupBy("term").agg(F.expr("sum(score) AS score"))
+    latest = term_scores.select(F.coalesce(F.max("run_no"), F.lit(0))).first()[0]
+    scores = usable_scores(term_scores.where(F.col("run_no") == latest))
+    return scores.join(dictionary, "term_id").groupBy("term").agg(F.sum("score").alias("score"))
 
 
 def with_mean(scores: DataFrame) -> tuple[DataFrame, float]:
     """Checkpoint scored rows and return them with their mean ``score``, 0 if there are none."""
-    saved = materialize(scores, mean=MEAN_SCORE)
+    saved = materialize(scores, mean=_mean_score())
     return saved.rows, saved.metrics["mean"] or 0.0
 
 
 def above_mean(scores: DataFrame) -> tuple[DataFrame, float]:
     """Return the rows that score strictly above the mean, and that mean."""
     rows, mean = with_mean(scores)
-    return rows.where(exceeds("score", double(mean))), mean
+    return rows.where(exceeds(F.col("score"), F.lit(mean))), mean
 
 
 def above_group_mean(scores: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Keep the rows that score strictly above their group's ``mean_score``, which is added."""
     rows = materialize(scores).rows
-    means = materialize(rows.groupBy(*group_by).agg(F.expr(f"{MEAN_SCORE} AS mean_score")))
-    return lookup(rows, means, group_by).where(exceeds("score", "mean_score"))
+    means = materialize(rows.groupBy(*group_by).agg(_mean_score().alias("mean_score")))
+    return lookup(rows, means, group_by).where(exceeds(F.col("score"), F.col("mean_score")))
 
 
 def best_first(*tie_breakers: str) -> list[Column | str]:
     """Order computed scores downwards, letting those tie that differ only by summation noise."""
-    return [F.expr(tie_key("score")).desc(), *tie_breakers]
+    return [tie_key("score").desc(), *tie_breakers]
 
 
 def top(scores: DataFrame, tie_breakers: Sequence[str], k: int = TOP_K) -> DataFrame:
     """Return the ``k`` best rows in order, merged from a bounded number of shortlists."""
-    keyed = scores.selectExpr("*", f"{tie_key('score')} AS _key").coalesce(_MAX_SHORTLISTS)
+    keyed = scores.select("*", tie_key("score").alias("_key")).coalesce(_MAX_SHORTLISTS)
     return keyed.orderBy(F.desc("_key"), *tie_breakers).limit(k).drop("_key")
 
 
@@ -80,7 +80,7 @@ def front_runners(scores: Measured, k: int) -> Measured:
     """Keep the ``k`` best rows and all that tie with them, which takes no labels to decide."""
     if scores.count <= k:
         return scores
-    key = F.expr(tie_key("score"))
+    key = tie_key("score")
     cut = top(scores.rows.select("score"), [], k).agg(F.min(key)).first()[0]
     return materialize(scores.rows.where(key >= cut))
 
@@ -92,3 +92,8 @@ def top_per_run(scores: DataFrame, k: int = TOP_K, by_label: bool = False) -> Da
     """
     order = [F.desc("term")] if by_label else [F.desc("score"), "term"]
     return top_per_group(scores, ["run_no"], order, k).select("run_no", "place", "term", "score")
+
+
+def _mean_score() -> Column:
+    """Rounding could put the average of equal scores below them all, so it is held at the least."""
+    return F.greatest(F.avg("score"), F.min("score"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import lookup
@@ -28,36 +29,37 @@ class TermIds:
 
     def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_id`` for each of the columns, which must hold known terms only."""
-        hashes = [f"{_hash([*self.by, name], self.hash_bits)} AS {name}_id" for name in columns]
-        hashed = encoded = rows.selectExpr("*", *hashes)
+        hashes = [_hash([*self.by, name], self.hash_bits).alias(f"{name}_id") for name in columns]
+        hashed = encoded = rows.select("*", *hashes)
         if not self.terms.metrics["last_serial"]:
             return encoded
 
-        displaced = self.terms.rows.where(f"shiftrightunsigned(id, {self.hash_bits}) > 0")
+        displaced = self.terms.rows.where(F.shiftrightunsigned("id", self.hash_bits) > 0)
         exceptions = materialize(displaced.select("term", "id"))
         for name in columns:
             table = exceptions.project(
-                f"term AS {name}", f"id & {2**self.hash_bits - 1} AS {name}_id", "id AS _own_id"
+                F.col("term").alias(name),
+                F.col("id").bitwiseAND(2 ** self.hash_bits - 1).alias(f"{name}_id"),
+                F.col("id").alias("_own_id"),
             )
             encoded = lookup(encoded, table, [name, f"{name}_id"], "left", keys_from=hashed)
-            encoded = encoded.selectExpr(
-                f"* EXCEPT ({name}_id, _own_id)", f"coalesce(_own_id, {name}_id) AS {name}_id"
-            )
+            exact_id = F.coalesce("_own_id", f"{name}_id")
+            encoded = encoded.withColumn(f"{name}_id", exact_id).drop("_own_id")
         return encoded
 
 
 def identify(
-    terms: DataFrame, by: Sequence[str] = (), hash_bits: int = HASH_BITS, **metrics: str
+    terms: DataFrame, by: Sequence[str] = (), hash_bits: int = HASH_BITS, **metrics: Column
 ) -> TermIds:
     """Give an id to every row of a table that holds each ``(*by, term)`` once, and measure it."""
     key = [*by, "term"]
-    serial = f"row_number() OVER (PARTITION BY _hash ORDER BY {', '.join(key)}) - 1L"
+    serial = F.row_number().over(Window.partitionBy("_hash").orderBy(*key)).cast("long") - 1
     identified = materialize(
-        terms.selectExpr("*", f"{_hash(key, hash_bits)} AS _hash")
-        .selectExpr("*", f"{serial} AS _serial")
-        .selectExpr("*", f"shiftleft(_serial, {hash_bits}) | _hash AS id"),
+        terms.withColumn("_hash", _hash(key, hash_bits))
+        .withColumn("_serial", serial)
+        .withColumn("id", F.shiftleft("_serial", hash_bits).bitwiseOR(F.col("_hash"))),
         drop=["_hash", "_serial"],
-        last_serial="max(_serial)",
+        last_serial=F.max("_serial"),
         **metrics,
     )
     if (identified.metrics["last_serial"] or 0) >= 2 ** (64 - hash_bits):
@@ -65,5 +67,5 @@ def identify(
     return TermIds(identified, tuple(by), hash_bits)
 
 
-def _hash(columns: Sequence[str], bits: int) -> str:
-    return f"shiftrightunsigned(xxhash64({', '.join(columns)}), {64 - bits})"
+def _hash(columns: Sequence[str], bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - bits)

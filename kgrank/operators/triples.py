@@ -10,20 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.terms import IS_COMPLETE, POSITIONS
+from kgrank.functions.terms import POSITIONS, is_complete
 from kgrank.plans.checkpoints import Measured, stage
 from kgrank.plans.joins import fits_broadcast, join_side, lookup_each
 
 
 def with_copies(triples: DataFrame) -> DataFrame:
     """Keep the complete rows. Each counts once, unless it already has a number of ``copies``."""
-    complete = triples.where(IS_COMPLETE)
-    return complete if "copies" in triples.columns else complete.selectExpr("*", "1L AS copies")
+    complete = triples.where(is_complete())
+    return (
+        complete
+        if "copies" in triples.columns
+        else complete.select("*", F.lit(1).cast("long").alias("copies"))
+    )
 
 
 def count_copies(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce a table to ``(*by, s, p, o, copies)``, one row per distinct triple."""
-    return with_copies(triples).groupBy(*by, *POSITIONS).agg(F.expr("sum(copies) AS copies"))
+    return with_copies(triples).groupBy(*by, *POSITIONS).agg(F.sum("copies").alias("copies"))
 
 
 def join_by_triple(triples: DataFrame, table: Measured, how: str) -> DataFrame:
@@ -50,32 +54,42 @@ def count_sources(triples: DataFrame) -> DataFrame:
     return (
         count_copies(triples, by=["dataset"])
         .groupBy(*POSITIONS)
-        .agg(F.expr("sum(copies) AS copies"), F.expr("count(dataset) AS n_datasets"))
+        .agg(F.sum("copies").alias("copies"), F.count("dataset").alias("n_datasets"))
     )
 
 
 def pairs_of(triples: DataFrame, predicate: str, subject: str, obj: str) -> DataFrame:
     """Return the distinct subject and object pairs of one predicate, under the given names."""
-    stated = triples.where(IS_COMPLETE).where(F.col("p") == predicate)
-    return stated.selectExpr(f"s AS {subject}", f"o AS {obj}").distinct()
+    stated = triples.where(is_complete()).where(F.col("p") == predicate)
+    return stated.select(F.col("s").alias(subject), F.col("o").alias(obj)).distinct()
 
 
 def occurrences(triples: DataFrame) -> DataFrame:
     """Turn each complete row into three, replacing its terms by ``position`` and ``term``."""
-    return triples.where(IS_COMPLETE).selectExpr(
+    return triples.where(is_complete()).select(
         *(name for name in triples.columns if name not in POSITIONS),
-        "stack(3, 's', s, 'p', p, 'o', o) AS (position, term)",
+        F.stack(
+            F.lit(3), F.lit("s"), "s", F.lit("p"), "p", F.lit("o"), "o"
+        ).alias("position", "term"),
     )
 
 
 def incidence(triples: DataFrame) -> DataFrame:
     """Repeat each row for every distinct ``term`` in it, with the ``positions`` that it fills."""
-    return triples.selectExpr(
+    return triples.select(
         "*",
-        """stack(3, s, 1 + int(s = p) + int(s = o),
-                    p, if(p = s, 0, 1 + int(p = o)),
-                    o, if(o = s OR o = p, 0, 1)) AS (term, positions)""",
-    ).where("positions > 0")
+        F.stack(
+            F.lit(3),
+            "s",
+            1 + (F.col("s") == F.col("p")).cast("int") + (F.col("s") == F.col("o")).cast("int"),
+            "p",
+            F.when(F.col("p") == F.col("s"), 0).otherwise(
+                1 + (F.col("p") == F.col("o")).cast("int")
+            ),
+            "o",
+            F.when((F.col("o") == F.col("s")) | (F.col("o") == F.col("p")), 0).otherwise(1),
+        ).alias("term", "positions"),
+    ).where(F.col("positions") > 0)
 
 
 def vocabulary(triples: DataFrame) -> DataFrame:
@@ -85,34 +99,44 @@ def vocabulary(triples: DataFrame) -> DataFrame:
 
 def degrees(triples: DataFrame) -> DataFrame:
     """Return ``(term, degree)``: the positions that each term fills, over all copies."""
-    return occurrences(with_copies(triples)).groupBy("term").agg(F.expr("sum(copies) AS degree"))
+    return occurrences(with_copies(triples)).groupBy("term").agg(F.sum("copies").alias("degree"))
 
 
 def degrees_by_position(triples: DataFrame) -> DataFrame:
     """Count each term's occurrences per position, and the distinct triples that hold it."""
-    marked = count_copies(triples).selectExpr(
+    marked = count_copies(triples).select(
         "copies",
-        """stack(3, 's', s, true, 'p', p, p != s, 'o', o, o != s AND o != p)
-           AS (position, term, is_first)""",
+        F.stack(
+            F.lit(3),
+            F.lit("s"),
+            "s",
+            F.lit(True),
+            F.lit("p"),
+            "p",
+            F.col("p") != F.col("s"),
+            F.lit("o"),
+            "o",
+            (F.col("o") != F.col("s")) & (F.col("o") != F.col("p")),
+        ).alias("position", "term", "is_first"),
     )
     return marked.groupBy("term").agg(
-        F.expr("sum(if(position = 's', copies, 0)) AS as_subject"),
-        F.expr("sum(if(position = 'p', copies, 0)) AS as_predicate"),
-        F.expr("sum(if(position = 'o', copies, 0)) AS as_object"),
-        F.expr("sum(copies) AS degree"),
-        F.expr("count_if(is_first) AS n_triples"),
+        F.sum(F.when(F.col("position") == "s", F.col("copies")).otherwise(0)).alias("as_subject"),
+        F.sum(F.when(F.col("position") == "p", F.col("copies")).otherwise(0)).alias("as_predicate"),
+        F.sum(F.when(F.col("position") == "o", F.col("copies")).otherwise(0)).alias("as_object"),
+        F.sum("copies").alias("degree"),
+        F.count_if("is_first").alias("n_triples"),
     )
 
 
 def difference(left: DataFrame, right: DataFrame) -> DataFrame:
     """Return the triples that only one of two tables holds, flagged ``in_left``."""
-    sides = left.selectExpr(*POSITIONS, "true AS in_left").union(
-        right.selectExpr(*POSITIONS, "false AS in_left")
+    sides = left.select(*POSITIONS, F.lit(True).alias("in_left")).union(
+        right.select(*POSITIONS, F.lit(False).alias("in_left"))
     )
     return (
-        sides.where(IS_COMPLETE)
+        sides.where(is_complete())
         .groupBy(*POSITIONS)
-        .agg(F.expr("bool_or(in_left) AS in_left"), F.expr("bool_or(NOT in_left) AS in_right"))
-        .where("in_left != in_right")
+        .agg(F.bool_or("in_left").alias("in_left"), F.bool_or(~F.col("in_left")).alias("in_right"))
+        .where(F.col("in_left") != F.col("in_right"))
         .drop("in_right")
     )

@@ -1,22 +1,29 @@
-"""Several rankings of one table in a single run: by damping, by topic and by weighting."""
+"""Several rankings of one table in a single run: by damping, topic, weighting or dataset.
+
+Separate graphs, such as the datasets of a table, are laid out as one, so a large graph uses all
+tasks and a small one adds no job. Each keeps its own size, and leaves the run once it has settled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double, is_finite
+from kgrank.functions.numeric import is_finite
 from kgrank.operators.changes import before_and_after
 from kgrank.operators.graph import TripleGraph, build_graph, link_terms
+from kgrank.operators.propagation import Message, Propagation, Transition, propagating
 from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings, restart_score, start_score
 from kgrank.operators.walk import Walk, run_walks
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import join_side, lookup
 from kgrank.plans.ordering import number_rows
+from kgrank.session import adopt
 
 TOPICS_PER_RUN = 16
 
@@ -30,10 +37,17 @@ def sweep_damping(
         for k, damping in enumerate(dampings)
     }
     state, traces = run_walks(graph.transition(), walks)
-    rows = [f"{double(d)}, {name}, {len(traces[name])}" for d, name in zip(dampings, walks)]
-    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (damping, score, iterations)"
+    rows = [
+        F.struct(
+            F.lit(float(damping)).alias("damping"),
+            F.col(name).alias("score"),
+            F.lit(len(traces[name])).alias("iterations"),
+        )
+        for damping, name in zip(dampings, walks)
+    ]
     labelled = graph.label_terms(state.project("id", *walks))
-    return labelled.selectExpr("term", stacked).select("damping", "term", "score", "iterations")
+    stacked = labelled.select("term", F.inline(F.array(*rows)))
+    return stacked.select("damping", "term", "score", "iterations")
 
 
 def rank_variants(graph: TripleGraph, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -41,18 +55,23 @@ def rank_variants(graph: TripleGraph, settings: RankSettings = DEFAULT_SETTINGS)
 
     Returns ``term`` and one score column per variant, null where the variant lacks the term.
     """
-    sizes = [f"count_if({name} > 0) AS {name}" for name in graph.variants]
-    n_triples = graph.triples.selectExpr(*sizes).first()
-    n_terms = graph.terms.rows.selectExpr(*sizes).first()
+    sizes = [F.count_if(F.col(name) > 0).alias(name) for name in graph.variants]
+    n_triples = graph.triples.select(*sizes).first()
+    n_terms = graph.terms.rows.select(*sizes).first()
 
     def walk(name: str) -> Walk:
         start = start_score(n_triples[name], n_terms[name])
         restart = restart_score(settings.damping, n_terms[name])
-        if_present = [f"if(out_{name} > 0, {double(value)}, 0)" for value in (start, restart)]
+        if_present = [
+            F.when(F.col(f"out_{name}") > 0, value).otherwise(0.0) for value in (start, restart)
+        ]
         return Walk(*if_present, settings, weight=name)
 
     state, _ = run_walks(graph.transition(), {f"{v}_score": walk(v) for v in graph.variants})
-    scores = [f"if(out_{name} > 0, {name}_score, NULL) AS {name}" for name in graph.variants]
+    scores = [
+        F.when(F.col(f"out_{name}") > 0, F.col(f"{name}_score")).alias(name)
+        for name in graph.variants
+    ]
     return graph.label_terms(state.project("id", *scores))
 
 
@@ -61,8 +80,15 @@ def duplicate_effect(triples: DataFrame, settings: RankSettings = DEFAULT_SETTIN
     graph = build_graph(triples)
     degrees = graph.terms.rows.select("id", "degree").join(graph.inflow(), "id")
     transition = link_terms(
-        degrees.selectExpr("id", "degree", "degree AS repeated", "rint(3 * inflow) AS once"),
-        graph.triples.selectExpr("*", "copies AS repeated", "1L AS once"),
+        degrees.select(
+            "id",
+            "degree",
+            F.col("degree").alias("repeated"),
+            F.rint(3 * F.col("inflow")).alias("once"),
+        ),
+        graph.triples.select(
+            "*", F.col("copies").alias("repeated"), F.lit(1).cast("long").alias("once")
+        ),
         graph.n_triples,
         variants=["repeated", "once"],
     )
@@ -73,7 +99,7 @@ def duplicate_effect(triples: DataFrame, settings: RankSettings = DEFAULT_SETTIN
     }
     state, _ = run_walks(transition, walks)
     scores = graph.label_terms(state.project("id", *walks))
-    return scores.selectExpr("*", "score_all / score_distinct AS ratio")
+    return scores.select("*", (F.col("score_all") / F.col("score_distinct")).alias("ratio"))
 
 
 def rank_drift(
@@ -81,8 +107,11 @@ def rank_drift(
 ) -> DataFrame:
     """Score every term before and after the deciding changes of a feed."""
     graph = build_graph(before_and_after(triples, decisions), variants=["old", "new"])
-    return rank_variants(graph, settings).selectExpr(
-        "term", "old AS old_score", "new AS new_score", "new / old AS ratio"
+    return rank_variants(graph, settings).select(
+        "term",
+        F.col("old").alias("old_score"),
+        F.col("new").alias("new_score"),
+        (F.col("new") / F.col("old")).alias("ratio"),
     )
 
 
@@ -97,16 +126,16 @@ def rank_topics(
     ``topic_terms`` is ``(topic, term, weight)``. Only finite, positive weights of terms in the
     graph count, and a topic without any is left out. A bounded number of topics share each run.
     """
-    listed = materialize(topic_terms.where(f"weight > 0 AND {is_finite('weight')}"))
+    listed = materialize(topic_terms.where((F.col("weight") > 0) & is_finite("weight")))
     wanted = listed.with_rows(listed.rows.select("term").distinct())
     known = materialize(graph.terms.rows.join(join_side(wanted), "term", "semi"))
     weights = lookup(listed.rows, known, ["term"])
-    topics = number_rows(weights.groupBy("topic").agg(F.expr("sum(weight) AS total")), "topic_no")
+    topics = number_rows(weights.groupBy("topic").agg(F.sum("weight").alias("total")), "topic_no")
     if not topics.count:
-        return weights.selectExpr("topic", "term", "weight AS score")
+        return weights.select("topic", "term", F.col("weight").alias("score"))
 
     numbered = lookup(weights, topics, ["topic"])
-    seeds = numbered.selectExpr("topic_no", "id", "weight / total AS share")
+    seeds = numbered.select("topic_no", "id", (F.col("weight") / F.col("total")).alias("share"))
     runs = [
         _rank_seeds(graph, seeds, range(first, min(first + topics_per_run, topics.count)), settings)
         for first in range(0, topics.count, topics_per_run)
@@ -118,12 +147,85 @@ def rank_topics(
 def _rank_seeds(
     graph: TripleGraph, seeds: DataFrame, numbers: range, settings: RankSettings
 ) -> DataFrame:
-    shares = [F.expr(f"sum(if(topic_no = {n}, share, 0)) AS share{n}") for n in numbers]
+    shares = [
+        F.sum(F.when(F.col("topic_no") == n, F.col("share")).otherwise(0)).alias(f"share{n}")
+        for n in numbers
+    ]
     restarts = join_side(materialize(seeds.groupBy("id").agg(*shares)))
-    starts = {f"topic{n}": f"coalesce(share{n}, 0)" for n in numbers}
-    chance = double(1 - settings.damping)
-    walks = {name: Walk(start, f"{chance} * {start}", settings) for name, start in starts.items()}
+    starts = {f"topic{n}": F.coalesce(f"share{n}", F.lit(0.0)) for n in numbers}
+    chance = 1 - settings.damping
+    walks = {name: Walk(start, chance * start, settings) for name, start in starts.items()}
     state, _ = run_walks(graph.transition().with_values(restarts), walks)
-    rows = ", ".join(f"{n}L, topic{n}" for n in numbers)
+    rows = [
+        F.struct(F.lit(n).cast("long").alias("topic_no"), F.col(f"topic{n}").alias("score"))
+        for n in numbers
+    ]
     labelled = graph.label_terms(state.project("id", *walks))
-    return labelled.selectExpr("term", f"stack({len(numbers)}, {rows}) AS (topic_no, score)")
+    return labelled.select("term", F.inline(F.array(*rows)))
+
+
+def rank_each(triples: DataFrame, by: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Return ``(by, term, score, iterations)`` for each value of a text column, null included."""
+    # The prefix turns null into a key that joins like any other.
+    keyed = triples.select("*", F.coalesce(F.concat(F.lit("="), by), F.lit("")).alias("graph_key"))
+    graph = build_graph(keyed, by=["graph_key"])
+    sizes = _graph_sizes(graph)
+    scores = _settle_each(graph.transition(), sizes, settings)
+    return graph.label_terms(scores).select(
+        F.when(F.col("graph_key") == "", None).otherwise(F.substr("graph_key", F.lit(2))).alias(by),
+        "term",
+        "score",
+        "iterations",
+    )
+
+
+def _graph_sizes(graph: TripleGraph) -> Measured:
+    tally = graph.triples.select("graph_key", F.lit(1.0).alias("t"), F.lit(0.0).alias("n")).union(
+        graph.terms.rows.select("graph_key", F.lit(0.0).alias("t"), F.lit(1.0).alias("n"))
+    )
+    sizes = tally.groupBy("graph_key").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
+    return materialize(number_rows(sizes, "graph_no").rows)
+
+
+def _settle_each(transition: Transition, sizes: Measured, settings: RankSettings) -> Measured:
+    nodes = lookup(transition.nodes, sizes, ["graph_key"])
+    n_triples, n_terms = F.col("t"), F.col("n")
+    start = [
+        (n_triples / (n_terms * (n_triples + n_terms))).alias("score"),
+        ((1 - settings.damping) / n_terms).alias("restart"),
+    ]
+    results, n_running = [], sizes.count
+    with propagating(replace(transition, nodes=nodes), "graph_no", *start) as flow:
+        for number in count(1):
+            settled = _take_step(flow, settings, is_last=number >= settings.max_steps)
+            n_running -= settled.count
+            if settled.count or not n_running:
+                scores = flow.state.select(
+                    "graph_no", "id", "score", F.lit(number).alias("iterations")
+                )
+                final = lookup(scores, settled, ["graph_no"], "semi", keys_from=scores)
+                results.append(materialize(final.drop("graph_no")))
+                flow.state = lookup(flow.state, settled, ["graph_no"], "anti")
+            if not n_running:
+                break
+    rows = adopt(nodes.sparkSession, reduce(DataFrame.union, (result.rows for result in results)))
+    return Measured(rows, sum(r.count for r in results), sum(r.size_bytes for r in results), {})
+
+
+def _take_step(flow: Propagation, settings: RankSettings, is_last: bool) -> Measured:
+    """Move all running graphs on, and return the numbers of those that end with this step."""
+    score = F.col("restart") + float(settings.damping) * F.col("received")
+    flow.advance(
+        flow.receive({"received": Message(F.col("score"))}).select(
+            *flow.carried,
+            "graph_no",
+            "restart",
+            (score - F.col("score")).alias("change"),
+            score.alias("score"),
+        )
+    )
+    deltas = flow.state.groupBy("graph_no").agg(
+        F.sqrt(F.sum(F.col("change") * F.col("change"))).alias("delta")
+    )
+    ending = deltas if is_last else deltas.where(F.col("delta") <= float(settings.tolerance))
+    return materialize(ending.select("graph_no"))

@@ -8,7 +8,6 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
 from kgrank.operators.matrix import merge_cells, stored_cells
 from kgrank.plans.checkpoints import materialize
 from kgrank.plans.joins import balanced_join
@@ -18,12 +17,14 @@ MAX_PIVOT_COLUMNS = 8
 
 def constant_vector(indices: DataFrame, value: float) -> DataFrame:
     """Return a vector with the same value at every index ``i`` that a table holds."""
-    return indices.select("i").distinct().selectExpr("i", f"{double(value)} AS val")
+    return indices.select("i").distinct().select("i", F.lit(float(value)).alias("val"))
 
 
 def euclidean_distance(left: DataFrame, right: DataFrame) -> float:
     """Measure the distance between two vectors over the indices that both store."""
-    columns = left.selectExpr("i", "0 AS j", "val").union(right.selectExpr("i", "1 AS j", "val"))
+    columns = left.select("i", F.lit(0).alias("j"), "val").union(
+        right.select("i", F.lit(1).alias("j"), "val")
+    )
     pair = _distances_by_pivot(stored_cells(columns), [0, 1]).first()
     return pair["distance"] if pair else math.nan
 
@@ -43,23 +44,36 @@ def column_distances(matrix: DataFrame) -> DataFrame:
 
 def _distances_by_pivot(cells: DataFrame, columns: list[int]) -> DataFrame:
     wide = cells.groupBy("i").agg(
-        *(F.expr(f"sum(if(j = {j}, val, NULL)) AS v{k}") for k, j in enumerate(columns))
+        *(
+            F.sum(F.when(F.col("j") == j, F.col("val"))).alias(f"v{k}")
+            for k, j in enumerate(columns)
+        )
     )
     pairs = [
-        f"struct({a}L, {b}L, count(v{x} - v{y}), sqrt(sum(pow(v{x} - v{y}, 2))))"
+        F.struct(
+            F.lit(a).cast("long"),
+            F.lit(b).cast("long"),
+            F.count(F.col(f"v{x}") - F.col(f"v{y}")),
+            F.sqrt(F.sum(F.pow(F.col(f"v{x}") - F.col(f"v{y}"), 2))),
+        )
         for (x, a), (y, b) in combinations(enumerate(columns), 2)
     ]
-    sums = wide.selectExpr(f"array({', '.join(pairs)}) AS pairs")
-    return sums.selectExpr("inline(pairs) AS (a, b, n_common, distance)").where("n_common > 0")
+    sums = wide.select(F.array(*pairs).alias("pairs"))
+    return sums.select(F.inline("pairs").alias("a", "b", "n_common", "distance")).where(
+        F.col("n_common") > 0
+    )
 
 
 def _distances_by_product(cells: DataFrame) -> DataFrame:
     merged = materialize(merge_cells(cells))
-    left = merged.rows.selectExpr("i", "bigint(j) AS a", "val AS x")
-    right = merged.project("i", "bigint(j) AS b", "val AS y")
+    left = merged.rows.select("i", F.col("j").cast("long").alias("a"), F.col("val").alias("x"))
+    right = merged.project("i", F.col("j").cast("long").alias("b"), F.col("val").alias("y"))
     return (
         balanced_join(left, right, ["i"])
-        .where("a < b")
+        .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
-        .agg(F.expr("count(*) AS n_common"), F.expr("sqrt(sum(pow(x - y, 2))) AS distance"))
+        .agg(
+            F.count("*").alias("n_common"),
+            F.sqrt(F.sum(F.pow(F.col("x") - F.col("y"), 2))).alias("distance"),
+        )
     )

@@ -8,10 +8,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double, is_finite
+from kgrank.functions.numeric import is_finite
 from kgrank.operators.graph import Graph
 from kgrank.operators.matrix import merge_cells
 from kgrank.operators.propagation import Message, Propagation, Transition, propagating
@@ -31,10 +31,10 @@ Traces = dict[str, list[Step]]
 
 @dataclass(frozen=True)
 class Walk:
-    """One walk. ``start`` and ``restart`` are SQL over the nodes; ``weight`` is a link column."""
+    """One walk. ``start`` and ``restart`` are values per node; ``weight`` is a link column."""
 
-    start: str
-    restart: str
+    start: Column
+    restart: Column
     settings: RankSettings = DEFAULT_SETTINGS
     weight: str = "weight"
 
@@ -42,7 +42,7 @@ class Walk:
     def uniform(cls, graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) -> Walk:
         """Return the standard walk, which starts and restarts at all terms alike."""
         start = start_score(graph.n_triples, graph.n_terms)
-        return cls(double(start), double(restart_score(settings.damping, graph.n_terms)), settings)
+        return cls(F.lit(start), F.lit(restart_score(settings.damping, graph.n_terms)), settings)
 
 
 def rank_by_walk(graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) -> Ranking:
@@ -62,8 +62,8 @@ def run_walks(
     They share every scan and shuffle, but each stops by its own Euclidean change and then keeps
     its scores. ``after_step`` sees each state, which is only readable during the call.
     """
-    columns = [f"{walk.start} AS {name}" for name, walk in walks.items()]
-    columns += [f"{walk.restart} AS {name}_restart" for name, walk in walks.items()]
+    columns = [walk.start.alias(name) for name, walk in walks.items()]
+    columns += [walk.restart.alias(f"{name}_restart") for name, walk in walks.items()]
     traces: Traces = {name: [] for name in walks}
     running = dict(walks)
     with propagating(transition, *columns) as flow:
@@ -80,14 +80,18 @@ def run_walks(
 
 def _take_step(flow: Propagation, walks: Mapping[str, Walk], number: int) -> dict[str, Step]:
     began = time.perf_counter()
-    received = flow.receive({f"{name}_in": Message(name, w.weight) for name, w in walks.items()})
+    received = flow.receive(
+        {f"{name}_in": Message(F.col(name), w.weight) for name, w in walks.items()}
+    )
     columns = {name: name for name in flow.state.columns}
     metrics = {}
     for name, walk in walks.items():
-        columns[name] = f"{name}_restart + {double(walk.settings.damping)} * {name}_in AS {name}"
-        metrics[f"{name}_squares"] = f"sum(pow({name} - {name}_before, 2))"
-        metrics[f"{name}_total"] = f"sum({name})"
-    stepped = received.selectExpr(*columns.values(), *(f"{n} AS {n}_before" for n in walks))
+        score = F.col(f"{name}_restart") + walk.settings.damping * F.col(f"{name}_in")
+        columns[name] = score.alias(name)
+        metrics[f"{name}_squares"] = F.sum(F.pow(F.col(name) - F.col(f"{name}_before"), 2))
+        metrics[f"{name}_total"] = F.sum(name)
+    before = [F.col(name).alias(f"{name}_before") for name in walks]
+    stepped = received.select(*columns.values(), *before)
     sums = flow.advance(stepped, drop=[f"{name}_before" for name in walks], **metrics)
     if not flow.checkpoint.count:
         return {}
@@ -106,8 +110,10 @@ def matrix_transition(cells: DataFrame, normalize: bool) -> tuple[Transition, in
     With ``normalize``, each row is divided by its total.
     """
     saved = materialize(cells)
-    links = saved.rows.selectExpr(
-        "stack(2, i, j, val, 0D, j, i, 0D, val) AS (id, other, weight, back_weight)"
+    links = saved.rows.select(
+        F.stack(
+            F.lit(2), "i", "j", "val", F.lit(0.0), "j", "i", F.lit(0.0), "val"
+        ).alias("id", "other", "weight", "back_weight")
     )
     total = F.sum("weight") if normalize else F.lit(1.0)
     nodes = materialize(
@@ -124,11 +130,18 @@ def power_iteration(
     Rows are scaled to sum to 1. A node without outgoing links passes nothing on. ``start`` is a
     sparse vector ``(i, val)`` with distinct indices; by default all nodes start alike.
     """
-    positive = merge_cells(cells.where(is_finite("val"))).where("val > 0")
+    positive = merge_cells(cells.where(is_finite("val"))).where(F.col("val") > 0)
     transition, n_nodes = matrix_transition(positive, normalize=True)
     if start is None:
-        start = constant_vector(transition.nodes.selectExpr("id AS i"), 1 / max(1, n_nodes))
-    walk = Walk("nvl(start, 0D)", double(restart_score(settings.damping, n_nodes)), settings)
-    started = transition.with_values(start.selectExpr("i AS id", "val AS start"))
+        start = constant_vector(
+            transition.nodes.select(F.col("id").alias("i")), 1 / max(1, n_nodes)
+        )
+    restart = F.lit(restart_score(settings.damping, n_nodes))
+    walk = Walk(F.coalesce("start", F.lit(0.0)), restart, settings)
+    started = transition.with_values(
+        start.select(F.col("i").alias("id"), F.col("val").alias("start"))
+    )
     state, traces = run_walks(started, {"score": walk})
-    return state.rows.selectExpr("id AS i", "score", f"{len(traces['score'])} AS iterations")
+    return state.rows.select(
+        F.col("id").alias("i"), "score", F.lit(len(traces["score"])).alias("iterations")
+    )

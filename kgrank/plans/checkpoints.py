@@ -29,12 +29,12 @@ class Measured:
     size_bytes: float
     metrics: Mapping[str, Any]
 
-    def project(self, *expressions: str) -> Measured:
+    def project(self, *expressions: Column | str) -> Measured:
         """Rename, drop or compute columns, carrying the size over as an upper bound.
 
         The expressions must keep the number of rows, and must not add or lengthen text or arrays.
         """
-        rows = self.rows.selectExpr(*expressions)
+        rows = self.rows.select(*expressions)
         variable_bytes = self.size_bytes - _fixed_bytes(self.rows, self.count)
         size = _fixed_bytes(rows, self.count) + (variable_bytes if _lengths(rows) else 0)
         return Measured(rows, self.count, size, self.metrics)
@@ -65,10 +65,10 @@ def temporary_checkpoints() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Checkpoint:
+def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: Column) -> Checkpoint:
     """Checkpoint rows in the shared folder, where they survive the loss of any executor.
 
-    ``metrics`` are SQL aggregates; ``drop`` names columns that only they need. They are evaluated
+    ``metrics`` are aggregates; ``drop`` names columns that only they need. They are evaluated
     in the job's last stage, in which Spark counts a retried task only once.
     """
     shared_folder(rows.sparkSession)
@@ -79,7 +79,7 @@ def materialize(rows: DataFrame, drop: Sequence[str] = (), **metrics: str) -> Ch
     return Checkpoint(saved, *_measurements(rows, observation.get), release)
 
 
-def stage(rows: DataFrame, **metrics: str) -> Checkpoint:
+def stage(rows: DataFrame, **metrics: Column) -> Checkpoint:
     """Materialize rows as a Parquet table, from which single columns can be read cheaply.
 
     Spark also learns its true size. A checkpoint only inherits an estimate, and in a loop that
@@ -122,7 +122,7 @@ def cache(checkpoint: Checkpoint) -> Callable[[], None]:
     return lambda: partitions.unpersist(False)
 
 
-def measure(rows: DataFrame, **metrics: str) -> Measured:
+def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Measure rows that are cheap to read again, such as a stored table, without copying them."""
     values = rows.agg(*_aggregates(rows, metrics)).first().asDict()
     return Measured(rows, *_measurements(rows, values))
@@ -156,10 +156,10 @@ def _release_of(spark: SparkSession, own_folder: str) -> Callable[[], None]:
     return release
 
 
-def _aggregates(rows: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
-    length = " + ".join(["0D", *_lengths(rows)])
-    named = {"_count": "count(*)", "_bytes": f"coalesce(sum({length}), 0)", **metrics}
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in named.items()]
+def _aggregates(rows: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
+    length = sum(_lengths(rows), F.lit(0.0))
+    named = {"_count": F.count("*"), "_bytes": F.coalesce(F.sum(length), F.lit(0.0)), **metrics}
+    return [aggregate.alias(name) for name, aggregate in named.items()]
 
 
 def _measurements(rows: DataFrame, values: Mapping[str, Any]) -> tuple[int, float, dict[str, Any]]:
@@ -172,15 +172,16 @@ def _fixed_bytes(rows: DataFrame, count: int) -> int:
     return count * _FIELD_BYTES * (len(rows.columns) + 1)
 
 
-def _lengths(rows: DataFrame) -> list[str]:
-    """Give SQL for the bytes of each column of varying width. Deeper nesting counts as endless."""
+def _lengths(rows: DataFrame) -> list[Column]:
+    """Give the bytes of each column of varying width. Deeper nesting counts as endless."""
     lengths = []
     for column in rows.schema:
         kind = column.dataType
         if isinstance(kind, (T.StringType, T.BinaryType)):
-            lengths.append(f"coalesce(octet_length(`{column.name}`), 0)")
+            lengths.append(F.coalesce(F.octet_length(f"`{column.name}`"), F.lit(0)))
         elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-            lengths.append(f"coalesce({_FIELD_BYTES}D * (array_size(`{column.name}`) + 2), 0)")
+            fields = F.array_size(f"`{column.name}`") + 2.0
+            lengths.append(F.coalesce(_FIELD_BYTES * fields, F.lit(0.0)))
         elif not isinstance(kind, T.AtomicType):
-            lengths.append("double('inf')")
+            lengths.append(F.lit(float("inf")))
     return lengths

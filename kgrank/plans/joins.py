@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import double
 from kgrank.plans.checkpoints import Measured, materialize, stage
 from kgrank.session import BROADCAST_LIMIT, broadcast_limit, shuffle_partitions
 
@@ -69,7 +68,7 @@ def lookup(
     if degrees is None and keys_from is None:
         # A staged row has a fixed position, which tells it from its copies when it is salted.
         keys_from = stage(rows).rows
-        rows = keys_from.selectExpr("*", "monotonically_increasing_id() AS _position")
+        rows = keys_from.select("*", F.monotonically_increasing_id().alias("_position"))
     hot = _hot_in_sample(keys_from, [on]) if degrees is None else _hot_by_degree(degrees)
     return _look_up_in_pieces(rows, table, on, how, hot).drop("_position")
 
@@ -99,9 +98,10 @@ def lookup_each(
     for column in sorted(columns, key=lambda name: name in repetitive):
         part = table
         if hot is not None and column in repetitive:
-            used = rows.selectExpr(f"{column} AS {key}").distinct()
+            used = rows.select(F.col(column).alias(key)).distinct()
             part = materialize(table.rows.join(join_side(materialize(used)), key, "semi"))
-        renamed = part.project(f"{key} AS {column}", *(f"{v} AS {column}_{v}" for v in values))
+        arriving = [F.col(value).alias(f"{column}_{value}") for value in values]
+        renamed = part.project(F.col(key).alias(column), *arriving)
         joined = _look_up_in_pieces(joined, renamed, [column], how, hot)
     return joined
 
@@ -118,21 +118,34 @@ def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFr
     """
     tasks = shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):
-        fan_out = right.rows.groupBy(*on).count().selectExpr("nvl(max(count), 0)").first()[0]
+        fan_out = right.rows.groupBy(*on).count().agg(F.max("count")).first()[0] or 0
         if fan_out > _HARMLESS_FAN_OUT:
-            left = left.repartition(tasks, F.expr(_salt(left)))
+            left = left.repartition(tasks, _salt(left))
         return left.join(F.broadcast(right.rows), list(on))
-    tally = left.selectExpr(f"{_hash(on)} AS _key", "1D AS l", "0D AS r").union(
-        right.rows.selectExpr(f"{_hash(on)} AS _key", "0D AS l", "1D AS r")
+    key = F.xxhash64(*on).alias("_key")
+    from_left = left.select(key, F.lit(1.0).alias("l"), F.lit(0.0).alias("r"))
+    from_right = right.rows.select(key, F.lit(0.0).alias("l"), F.lit(1.0).alias("r"))
+    tally = from_left.union(from_right)
+    counts = tally.groupBy("_key").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    loads = materialize(
+        counts.select("*", (F.col("l") * F.col("r") + F.col("l") + F.col("r")).alias("load")),
+        total=F.sum("load"),
     )
-    counts = tally.groupBy("_key").agg(F.expr("sum(l) AS l"), F.expr("sum(r) AS r"))
-    loads = materialize(counts.selectExpr("*", "l * r + l + r AS load"), total="sum(load)")
-    piece_load = double(max(1, (loads.metrics["total"] or 0) / _pieces(left.sparkSession)))
+    piece_load = max(1.0, (loads.metrics["total"] or 0) / _pieces(left.sparkSession))
     hot = (
-        loads.rows.where(f"load > {piece_load}")
-        .selectExpr("*", f"ceil(load / {piece_load}) AS pieces")
-        .selectExpr("*", "least(pieces, ceil(sqrt(pieces * (l + 1) / (r + 1)))) AS across")
-        .selectExpr("_key", "int(across) AS _left", "int(ceil(pieces / across)) AS _right")
+        loads.rows.where(F.col("load") > piece_load)
+        .select("*", F.ceil(F.col("load") / piece_load).alias("pieces"))
+        .select(
+            "*",
+            F.least(
+                "pieces", F.ceil(F.sqrt(F.col("pieces") * (F.col("l") + 1) / (F.col("r") + 1)))
+            ).alias("across"),
+        )
+        .select(
+            "_key",
+            F.col("across").cast("int").alias("_left"),
+            F.ceil(F.col("pieces") / F.col("across")).cast("int").alias("_right"),
+        )
     )
     cell = [*on, "_left", "_right"]
     pieces = _cut(left, on, hot, "_left", "_right").repartition(tasks, *cell)
@@ -140,13 +153,13 @@ def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFr
     return pieces.join(partners, cell).drop("_left", "_right")
 
 
-def row_hash(rows: DataFrame) -> str:
-    """Return SQL for a hash by which to scatter rows, the same in every attempt of a task.
+def row_hash(rows: DataFrame) -> Column:
+    """Return a hash by which to scatter rows, the same in every attempt of a task.
 
     Doubles are left out: the last bits of a sum depend on the order in which its terms arrive.
     """
     exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    return f"bigint(hash({', '.join(['0', *exact])}))"
+    return F.hash(F.lit(0), *exact).cast("long")
 
 
 def _look_up_in_pieces(
@@ -165,47 +178,46 @@ def _cut(side: DataFrame, on: Sequence[str], hot: DataFrame, own: str, other: st
     A hot key holds more than one piece's share of the load, so there are fewer hot keys than
     pieces: their list is bounded by the number of partitions, whatever the size of the data.
     """
-    marked = side.selectExpr("*", f"{_hash(on)} AS _key").join(F.broadcast(hot), "_key", "left")
-    return marked.selectExpr(
-        *side.columns,
-        f"if({own} > 1, int(pmod({_salt(side)}, {own})), 0) AS {own}",
-        f"explode(if({other} > 1, sequence(0, {other} - 1), array(0))) AS _copy",
-    ).withColumnRenamed("_copy", other)
+    marked = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
+    piece = F.when(F.col(own) > 1, F.pmod(_salt(side), F.col(own)).cast("int")).otherwise(0)
+    copies = F.sequence(F.lit(0), F.greatest(F.col(other) - 1, F.lit(0)))
+    copied = marked.select(*side.columns, piece.alias(own), F.explode(copies).alias("_copy"))
+    return copied.withColumnRenamed("_copy", other)
 
 
-def _salt(rows: DataFrame) -> str:
+def _salt(rows: DataFrame) -> Column:
     """The partition parts equal rows. Unlike a random salt, it is the same in a retried task."""
-    return f"{row_hash(rows)} + spark_partition_id()"
+    return row_hash(rows) + F.spark_partition_id()
 
 
 def _hot_in_sample(rows: DataFrame, keys: Sequence[Sequence[str]]) -> Measured:
     """Sample in one pass: the deeper a row lies in its partition, the more rows it stands for."""
-    position = f"(monotonically_increasing_id() % {2**POSITION_BITS})"
-    stride = f"1 + {position} div {_UNSAMPLED_ROWS} AS _stride"
-    sample = rows.selectExpr("*", stride).where("rand(0) * _stride < 1")
-    hashed = sample.selectExpr(f"explode(array({', '.join(map(_hash, keys))})) AS _key", "_stride")
+    position = F.monotonically_increasing_id() % 2**POSITION_BITS
+    strided = rows.withColumn("_stride", 1 + F.floor(position / _UNSAMPLED_ROWS))
+    sample = strided.where(F.rand(seed=0) * F.col("_stride") < 1)
+    hashes = F.array(*(F.xxhash64(*key) for key in keys))
+    hashed = sample.select(F.explode(hashes).alias("_key"), "_stride")
     counts = materialize(
-        hashed.groupBy("_key").agg(F.expr("sum(_stride) AS count")), total="nvl(sum(count), 0)"
+        hashed.groupBy("_key").agg(F.sum("_stride").alias("count")),
+        total=F.coalesce(F.sum("count"), F.lit(0)),
     )
     return _hot_keys(counts.rows, counts.metrics["total"] / len(keys))
 
 
 def _hot_by_degree(degrees: DataFrame, n_joins: int = 1) -> Measured:
-    counts = degrees.toDF("key", "count").selectExpr(f"{_hash(['key'])} AS _key", "count")
-    total = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
+    counts = degrees.toDF("key", "count").select(F.xxhash64("key").alias("_key"), "count")
+    total = counts.select(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     return _hot_keys(counts, total / n_joins)
 
 
 def _hot_keys(counts: DataFrame, n_rows: float) -> Measured:
     """Checkpoint the list, since both sides of a join must see the same, also after a retry."""
     rows_per_piece = max(1.0, n_rows / _pieces(counts.sparkSession))
-    pieces = f"int(ceil(count / {double(rows_per_piece)})) AS _left"
-    return materialize(counts.selectExpr("_key", pieces, "1 AS _right").where("_left > 1"))
+    pieces = F.ceil(F.col("count") / float(rows_per_piece)).cast("int").alias("_left")
+    return materialize(
+        counts.select("_key", pieces, F.lit(1).alias("_right")).where(F.col("_left") > 1)
+    )
 
 
 def _pieces(spark: SparkSession) -> int:
     return _PIECES_PER_TASK * shuffle_partitions(spark)
-
-
-def _hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"

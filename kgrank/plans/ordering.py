@@ -29,8 +29,8 @@ def number_rows(
     columns = rows.columns
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = stage(rows.selectExpr("*", "monotonically_increasing_id() AS _slot"))
-    located = placed.rows.selectExpr("*", f"shiftright(_slot, {POSITION_BITS}) AS _part")
+    placed = stage(rows.select("*", F.monotonically_increasing_id().alias("_slot")))
+    located = placed.rows.select("*", F.shiftright("_slot", POSITION_BITS).alias("_part"))
 
     sizes = sorted(located.groupBy("_part").count().collect())
     firsts = list(accumulate((size for _, size in sizes), initial=start))[:-1]
@@ -39,26 +39,26 @@ def number_rows(
         schema=pa.schema({"_part": pa.int64(), "_first": pa.int64()}),
     )
     offsets = F.broadcast(rows.sparkSession.createDataFrame(one_row_per_partition))
-    number = f"_first + (_slot & {2**POSITION_BITS - 1}) AS {name}"
-    return placed.with_rows(located.join(offsets, "_part").selectExpr(*columns, number))
+    number = (F.col("_first") + F.col("_slot").bitwiseAND(2**POSITION_BITS - 1)).alias(name)
+    return placed.with_rows(located.join(offsets, "_part").select(*columns, number))
 
 
 def running_totals(
-    rows: DataFrame, group_by: Sequence[str], order_by: Ordering, **amounts: str
+    rows: DataFrame, group_by: Sequence[str], order_by: Ordering, **amounts: Column | str
 ) -> DataFrame:
-    """Add running sums of SQL amounts within ordered groups, whose keys must not be null.
+    """Add running sums of amounts within ordered groups, whose keys must not be null.
 
     For each ``name=amount``, column ``name`` sums up to and including the row, and ``name_total``
     sums the whole group. The sorted rows are cut into even slices regardless of groups; windows
     run within a slice, and the sums of the group's earlier slices are added.
     """
     ranged = rows.repartitionByRange(*group_by, *order_by)
-    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice")).rows
+    sliced = materialize(ranged.select("*", F.spark_partition_id().alias("_slice"))).rows
     keys = [*group_by, "_slice"]
 
     group = Window.partitionBy(*group_by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = sliced.groupBy(*keys).agg(*(F.expr(f"sum({a}) AS _{n}") for n, a in amounts.items()))
+    slices = sliced.groupBy(*keys).agg(*(F.sum(a).alias(f"_{n}") for n, a in amounts.items()))
     carried = slices.select(
         *keys,
         *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in amounts),
@@ -67,7 +67,7 @@ def running_totals(
 
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     sums = [
-        (F.expr(f"sum({amount})").over(so_far) + F.expr(f"coalesce(_{name}, 0)")).alias(name)
+        (F.sum(amount).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
         for name, amount in amounts.items()
     ]
     totals = [f"{name}_total" for name in amounts]
@@ -90,13 +90,13 @@ def top_per_group(
 
     def best(candidates: DataFrame, *keys: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-        return candidates.withColumn("place", place).where(f"place <= {k}")
+        return candidates.withColumn("place", place).where(F.col("place") <= k)
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         scatter = row_hash(rows)
         lists = shuffle_partitions(spark)
         while lists > 1:
-            rows = best(rows, *group_by, F.expr(f"pmod({scatter}, {lists})")).drop("place")
+            rows = best(rows, *group_by, F.pmod(scatter, F.lit(lists))).drop("place")
             lists //= _LISTS_PER_MERGE
     return best(rows, *group_by)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kgrank.operators import dense, matrix, vectors
 from kgrank.operators.ranking import DAMPING
 from kgrank.operators.scores import score_matrix
 from kgrank.queries import shared_sql as sql
-from kgrank.sources.tables import read_table
+from kgrank.sources.tables import SCHEMAS
 
 _RUNS_PER_ROW = 4
 
@@ -39,9 +40,13 @@ def matrix_vector_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(run_no, i, val)``: rows that meet none of a run's scores are left out.
     """
-    runs = score_matrix(read_table(spark, data_dir, "term_scores"))
-    product = matrix.multiply(read_table(spark, data_dir, "matrix_a"), runs)
-    return product.selectExpr("j AS run_no", "i", "val")
+    term_scores = spark.read.schema(SCHEMAS["term_scores"]).parquet(
+        f"{data_dir}/term_scores.parquet"
+    )
+    runs = score_matrix(term_scores)
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    product = matrix.multiply(matrix_a, runs)
+    return product.select(F.col("j").alias("run_no"), "i", "val")
 
 
 VECTOR_PRODUCTS_SQL = f"""
@@ -54,7 +59,8 @@ def matrix_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(i, val)``: the sum of each row that stores a cell.
     """
-    return matrix.row_sums(read_table(spark, data_dir, "matrix_a"))
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    return matrix.row_sums(matrix_a)
 
 
 ROW_SUMS_SQL = f"WITH {_OPERANDS} SELECT i, sum(val) AS val FROM a GROUP BY i"
@@ -104,7 +110,8 @@ def matrix_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(i, j, val)``: repeated cells stay separate rows.
     """
-    return matrix.scale(read_table(spark, data_dir, "matrix_a"), DAMPING)
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    return matrix.scale(matrix_a, DAMPING)
 
 
 SCALED_SQL = f"WITH {_OPERANDS} SELECT i, j, val * 0.85::DOUBLE AS val FROM a"
@@ -115,7 +122,7 @@ def matrix_divide_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(i, j, val)``: repeated cells stay separate rows.
     """
-    cells = read_table(spark, data_dir, "matrix_b")
+    cells = spark.read.schema(SCHEMAS["matrix_b"]).parquet(f"{data_dir}/matrix_b.parquet")
     return matrix.divide_by_scalar(cells, matrix.infer_shape(cells).n_rows)
 
 
@@ -127,7 +134,8 @@ def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(i, j, val)``: repeated cells stay separate rows.
     """
-    return matrix.transpose(read_table(spark, data_dir, "matrix_a"))
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    return matrix.transpose(matrix_a)
 
 
 TRANSPOSED_SQL = f"WITH {_OPERANDS} SELECT a.j AS i, a.i AS j, val FROM a"
@@ -139,10 +147,10 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(matrix, n_rows, n_cols, n_entries, n_cells)``: entries count repeats, and cells do
     not.
     """
-    first, second = (
-        matrix.describe(read_table(spark, data_dir, name)).selectExpr(f"'{name}' AS matrix", "*")
-        for name in ("matrix_a", "matrix_b")
-    )
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    first = matrix.describe(matrix_a).select(F.lit("matrix_a").alias("matrix"), "*")
+    matrix_b = spark.read.schema(SCHEMAS["matrix_b"]).parquet(f"{data_dir}/matrix_b.parquet")
+    second = matrix.describe(matrix_b).select(F.lit("matrix_b").alias("matrix"), "*")
     return first.union(second)
 
 
@@ -159,7 +167,8 @@ def dense_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(i, vals)``: null rows and elements stay null.
     """
-    return dense.scale(read_table(spark, data_dir, "dense_rows"), DAMPING)
+    rows = spark.read.schema(SCHEMAS["dense_rows"]).parquet(f"{data_dir}/dense_rows.parquet")
+    return dense.scale(rows, DAMPING)
 
 
 DENSE_SCALED_SQL = """
@@ -171,7 +180,8 @@ def dense_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(j, vals)``: one row per column, in which missing and null elements are 0.
     """
-    return dense.transpose(read_table(spark, data_dir, "dense_rows"))
+    rows = spark.read.schema(SCHEMAS["dense_rows"]).parquet(f"{data_dir}/dense_rows.parquet")
+    return dense.transpose(rows)
 
 
 DENSE_TRANSPOSED_SQL = """
@@ -185,7 +195,7 @@ def dense_transpose_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(j, block, vals)``: a column is its blocks in ascending order.
     """
-    rows = read_table(spark, data_dir, "dense_rows")
+    rows = spark.read.schema(SCHEMAS["dense_rows"]).parquet(f"{data_dir}/dense_rows.parquet")
     return dense.transpose_in_blocks(rows, dense.infer_shape(rows).n_cols)
 
 
@@ -200,7 +210,8 @@ def dense_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(i, j, val)``: every element that is not null, zeros included.
     """
-    return dense.to_cells(read_table(spark, data_dir, "dense_rows"))
+    rows = spark.read.schema(SCHEMAS["dense_rows"]).parquet(f"{data_dir}/dense_rows.parquet")
+    return dense.to_cells(rows)
 
 
 DENSE_CELLS_SQL = """
@@ -213,7 +224,8 @@ def cells_to_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(term_id, vals)``: a run without a score for the term gives 0.
     """
-    cells = score_matrix(read_table(spark, data_dir, "term_scores"))
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    cells = score_matrix(runs)
     return dense.from_cells(cells, _RUNS_PER_ROW).toDF("term_id", "vals")
 
 
@@ -229,8 +241,14 @@ def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(run_a, run_b, n_common, distance)``: over the ids that both runs score.
     """
-    distances = vectors.column_distances(score_matrix(read_table(spark, data_dir, "term_scores")))
-    return distances.selectExpr("int(a) AS run_a", "int(b) AS run_b", "n_common", "distance")
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    distances = vectors.column_distances(score_matrix(runs))
+    return distances.select(
+        F.col("a").cast("int").alias("run_a"),
+        F.col("b").cast("int").alias("run_b"),
+        "n_common",
+        "distance",
+    )
 
 
 RUN_DISTANCES_SQL = f"""
@@ -241,7 +259,9 @@ FROM vectors l JOIN vectors r ON l.term_id = r.term_id AND l.run_no < r.run_no G
 
 
 def _operands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "matrix_a"), read_table(spark, data_dir, "matrix_b")
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    matrix_b = spark.read.schema(SCHEMAS["matrix_b"]).parquet(f"{data_dir}/matrix_b.parquet")
+    return matrix_a, matrix_b
 
 
 def _add_in_common_shape(spark: SparkSession, data_dir: str, common_only: bool) -> DataFrame:

@@ -14,28 +14,14 @@ from kgrank.queries import (
     graph,
     insights,
     jobs,
-    models,
     rankings,
-    search,
     stored_scores,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_GROUPS = (
-    jobs,
-    files,
-    graph,
-    rankings,
-    insights,
-    search,
-    stored_scores,
-    algebra,
-    streams,
-    estimates,
-    models,
-)
+_GROUPS = (jobs, files, graph, rankings, insights, stored_scores, algebra, streams, estimates)
 
 
 def all_queries() -> dict[str, Query]:

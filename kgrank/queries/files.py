@@ -7,14 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.analysis.audit import faulty_ids
-from kgrank.jobs.check import validate_dump
+from kgrank.analysis.evaluation import faulty_ids
+from kgrank.jobs.prepare import validate_dump
+from kgrank.operators.scores import named_scores
 from kgrank.plans.checkpoints import scratch_folder
 from kgrank.queries import shared_sql as sql
-from kgrank.queries.inputs import all_runs, dump_folder, export_folder
 from kgrank.sources import exports, ntriples
+from kgrank.sources.archives import restore_dump, restore_export
 from kgrank.sources.scores import write_sorted_runs
-from kgrank.sources.tables import read_table
+from kgrank.sources.tables import SCHEMAS
 
 
 def read_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,9 @@ def read_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(file_name, s, p, o)``: one row per valid line, repeats included.
     """
-    return ntriples.read_ntriples(spark, dump_folder(spark, data_dir))
+    lines = spark.read.schema(SCHEMAS["nt_lines"]).parquet(f"{data_dir}/nt_lines.parquet")
+    dump = restore_dump(lines, scratch_folder(spark, "dump"))
+    return ntriples.read_ntriples(spark, dump)
 
 
 CANONICAL_TRIPLES_SQL = f"WITH {sql.DUMP} SELECT * FROM dump"
@@ -34,7 +37,7 @@ def validate_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(file_name, n_lines, n_skipped, n_valid, n_malformed, n_distinct, first_bad_line)``:
     blank lines and comments count as skipped.
     """
-    lines = read_table(spark, data_dir, "nt_lines")
+    lines = spark.read.schema(SCHEMAS["nt_lines"]).parquet(f"{data_dir}/nt_lines.parquet")
     return validate_dump(lines, scratch_folder(spark, "validation"))
 
 
@@ -56,10 +59,10 @@ def write_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired.
     """
     folder = scratch_folder(spark, "ntriples")
-    triples = read_table(spark, data_dir, "triples")
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
     ntriples.write_ntriples(triples, f"{folder}/dump", quarantine=f"{folder}/quarantine")
     lines = spark.read.text(f"{folder}/dump", lineSep="\n").toDF("line")
-    return lines.groupBy("line").agg(F.expr("count(*) AS copies"))
+    return lines.groupBy("line").agg(F.count("*").alias("copies"))
 
 
 WRITTEN_LINES_SQL = f"""
@@ -76,7 +79,7 @@ def read_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(folder, i, j, val, n_lines)``: invalid lines are quarantined.
     """
     cells = _read_export_parts(spark, data_dir, exports.MATRIX_FOLDERS).groupBy("folder", "i", "j")
-    return cells.agg(F.expr("sum(val) AS val"), F.expr("count(*) AS n_lines"))
+    return cells.agg(F.sum("val").alias("val"), F.count("*").alias("n_lines"))
 
 
 EXPORTED_CELLS_SQL = f"WITH {sql.EXPORT} SELECT * FROM export_cells"
@@ -89,7 +92,7 @@ def read_dictionary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     lines are quarantined.
     """
     labels = _read_export_parts(spark, data_dir, exports.DICTIONARY_FOLDERS)
-    return labels.groupBy("folder", "id", "label").agg(F.expr("count(*) AS n_lines"))
+    return labels.groupBy("folder", "id", "label").agg(F.count("*").alias("n_lines"))
 
 
 EXPORTED_LABELS_SQL = f"WITH {sql.EXPORT} SELECT folder, id, label, n_lines FROM export_labels"
@@ -101,7 +104,8 @@ def write_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(i, j, val)``: exactly the matrix's complete rows, since no digit is lost on the way.
     """
     folder = scratch_folder(spark, "matrix")
-    exports.write_matrix(read_table(spark, data_dir, "matrix_a"), folder)
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    exports.write_matrix(matrix_a, folder)
     return exports.read_matrix(spark, folder, any_number=True)
 
 
@@ -114,7 +118,8 @@ def audit_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(kind, id, row_sum, n_unmirrored, n_labels)``: a sound export gives no rows.
     """
-    return faulty_ids(exports.parse_export(read_table(spark, data_dir, "export_lines")))
+    lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(f"{data_dir}/export_lines.parquet")
+    return faulty_ids(exports.parse_export(lines))
 
 
 FAULTY_IDS_SQL = f"""
@@ -139,7 +144,12 @@ def export_sorted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(run_no, line_no, term, score)``: lines count from 1 in each run, best score first.
     """
-    return write_sorted_runs(all_runs(spark, data_dir), scratch_folder(spark, "rankings"))
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = named_scores(runs, terms)
+    return write_sorted_runs(scores, scratch_folder(spark, "rankings"))
 
 
 SORTED_SCORES_SQL = f"""
@@ -150,7 +160,8 @@ FROM named WHERE NOT contains(term, chr(10)) AND NOT contains(term, chr(13))"""
 
 
 def _read_export_parts(spark: SparkSession, data_dir: str, parts: tuple[str, ...]) -> DataFrame:
-    folder = export_folder(spark, data_dir, parts)
+    lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(f"{data_dir}/export_lines.parquet")
+    folder = restore_export(lines, scratch_folder(spark, "export"), parts)
     tables = exports.read_parts(spark, folder, parts, quarantine=f"{folder}/quarantine")
-    labelled = [rows.selectExpr(f"'{part}' AS folder", "*") for part, rows in tables.items()]
+    labelled = [rows.select(F.lit(part).alias("folder"), "*") for part, rows in tables.items()]
     return reduce(DataFrame.union, labelled)

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgrank.analysis import attribution, classes, evaluation, summaries
+from kgrank.analysis import classes, evaluation, summaries
+from kgrank.analysis.search import index_keywords, rank_paths
 from kgrank.operators.graph import build_graph
 from kgrank.operators.pagerank import rank_by_pagerank
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import scratch_folder
-from kgrank.plans.concurrency import run_together
 from kgrank.queries import shared_sql as sql
-from kgrank.queries.inputs import scored_facts, walk_of_triples
+from kgrank.session import run_together
 from kgrank.sources.scores import read_per_dataset, write_per_dataset
-from kgrank.sources.tables import VOCABULARY, read_table
+from kgrank.sources.tables import SCHEMAS, VOCABULARY
+
+# The predicates that lead from a work to its creator's country of birth.
+_TO_COUNTRY_OF_BIRTH = {
+    "creator": "<http://vocab.example/creator>",
+    "birthplace": "<http://vocab.example/birthPlace>",
+    "country": "<http://vocab.example/country>",
+}
 
 
 def salient_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +28,11 @@ def salient_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(s, p, o, dataset)``: one row per kept triple and dataset that supplied it.
     """
-    triples, folder = read_table(spark, data_dir, "triples"), scratch_folder(spark, "salient")
-    write_per_dataset(summaries.salient_supply(walk_of_triples(spark, data_dir), triples), folder)
+    statements = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    triples, folder = statements, scratch_folder(spark, "salient")
+    stored = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(stored))
+    write_per_dataset(summaries.salient_supply(ranking, triples), folder)
     return read_per_dataset(spark, folder)
 
 
@@ -37,7 +47,9 @@ def entity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(s, p, o, place, score)``: places count from 1 for each subject.
     """
-    return summaries.best_facts_per_subject(scored_facts(spark, data_dir))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(triples, keep_text=True))
+    return summaries.best_facts_per_subject(ranking.triples())
 
 
 BEST_FACTS_PER_SUBJECT_SQL = f"""
@@ -54,7 +66,9 @@ def coverage_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(s, p, o, score, covered)``: ``covered`` is the share held by a fact and all better
     ones.
     """
-    return summaries.covering_facts(scored_facts(spark, data_dir))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(triples, keep_text=True))
+    return summaries.covering_facts(ranking.triples())
 
 
 COVERING_FACTS_SQL = f"""
@@ -71,8 +85,11 @@ def schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(subject_class, p, object_class, n_triples, total_score)``: a term counts under its
     smallest class, or under null if it has none.
     """
-    narrowest = classes.narrowest_classes(read_table(spark, data_dir, "triples"), VOCABULARY)
-    return summaries.schema_summary(walk_of_triples(spark, data_dir), narrowest)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    narrowest = classes.narrowest_classes(triples, VOCABULARY)
+    statements = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(statements))
+    return summaries.schema_summary(ranking, narrowest)
 
 
 CLASS_LINKS_SQL = f"""
@@ -93,7 +110,8 @@ def sample_triples_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(s, p, o, probability)``: weighing a kept fact by one over its probability gives
     unbiased totals.
     """
-    ranking = walk_of_triples(spark, data_dir, keep_text=True)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(triples, keep_text=True))
     mean = ranking.total / max(1, ranking.graph.n_triples)
     return summaries.sample_by_score(ranking.triples(), mean)
 
@@ -104,7 +122,9 @@ def predicate_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(p, n_triples, total_score, max_score, n_salient)``: salient facts score above the
     graph's mean.
     """
-    return attribution.by_predicate(walk_of_triples(spark, data_dir))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(triples))
+    return summaries.by_predicate(ranking)
 
 
 PREDICATE_IMPORTANCE_SQL = f"""
@@ -120,7 +140,9 @@ def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(term, place, p, received)``: ``received`` is what the predicate's facts pass to the
     term.
     """
-    return attribution.explain_terms(scored_facts(spark, data_dir))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(triples, keep_text=True))
+    return summaries.explain_terms(ranking.triples())
 
 
 SCORE_SOURCES_SQL = f"""
@@ -139,8 +161,10 @@ def dataset_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(dataset, n_rows, credit, fraction, sole_credit)``: ``sole_credit`` comes from facts
     that no other dataset has.
     """
-    triples = read_table(spark, data_dir, "triples")
-    return attribution.by_dataset(walk_of_triples(spark, data_dir), triples)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    statements = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(statements))
+    return summaries.by_dataset(ranking, triples)
 
 
 DATASET_CREDIT_SQL = f"""
@@ -158,8 +182,10 @@ def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(n_terms, spearman, n_common_top)``: the rank correlation, and the terms among the
     10,000 best of both.
     """
-    graph = build_graph(read_table(spark, data_dir, "triples"))
-    rankings = run_together(spark, lambda: rank_by_walk(graph), lambda: rank_by_pagerank(graph))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    graph = build_graph(triples)
+    by_walk = rank_by_walk(graph)
+    rankings = run_together(spark, lambda: by_walk, lambda: rank_by_pagerank(graph))
     return evaluation.compare_rankings(*(ranking.terms() for ranking in rankings))
 
 
@@ -185,8 +211,10 @@ def rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(s, n_agree, n_disagree, n_tied)``: counts of the subject's pairs of differently
     graded facts.
     """
-    ratings = read_table(spark, data_dir, "fact_ratings")
-    return evaluation.rating_agreement(walk_of_triples(spark, data_dir), ratings)
+    ratings = spark.read.schema(SCHEMAS["fact_ratings"]).parquet(f"{data_dir}/fact_ratings.parquet")
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(triples))
+    return evaluation.rating_agreement(ranking, ratings)
 
 
 RATING_AGREEMENT_SQL = f"""
@@ -198,3 +226,50 @@ SELECT a.s, count(*) FILTER (a.rank_key > b.rank_key) AS n_agree,
        count(*) FILTER (a.rank_key < b.rank_key) AS n_disagree,
        count(*) FILTER (a.rank_key = b.rank_key) AS n_tied
 FROM graded a JOIN graded b ON a.s = b.s AND a.grade > b.grade GROUP BY a.s"""
+
+
+def keyword_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a search index of the words in all literals, with the best subjects first.
+
+    Returns ``(word, s, n_facts, score)``: the number and total score of a subject's facts that
+    hold the word.
+    """
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    return index_keywords(triples, scratch_folder(spark, "index"))
+
+
+KEYWORD_POSTINGS_SQL = rf"""
+WITH RECURSIVE {sql.WALK},
+literals AS (
+    SELECT *, regexp_replace(regexp_extract(o, '(?s)^"(.*)"', 1), '(?s)\\.', ' ', 'g') AS text
+    FROM walk_facts),
+mentions AS (
+    SELECT DISTINCT s, p, o, score,
+           lower(unnest(regexp_extract_all(text, '[\pL\pM\pN]+'))) AS word
+    FROM literals)
+SELECT word, s, count(*) AS n_facts, sum(score) AS score FROM mentions GROUP BY ALL"""
+
+
+def rank_pattern_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List works by their creator's country of birth, best-supported answers first.
+
+    Returns ``(work, creator, birthplace, country, score, place)``: the score is the geometric mean
+    of the three facts' scores, and places count from 1 in each country.
+    """
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = rank_by_walk(build_graph(triples, keep_text=True))
+    return rank_paths(ranking.triples(), "work", _TO_COUNTRY_OF_BIRTH)
+
+
+WORKS_BY_COUNTRY_SQL = f"""
+WITH RECURSIVE {sql.WALK},
+answers AS (
+    SELECT a.s AS work, b.s AS creator, c.s AS birthplace, c.o AS country,
+           cbrt(a.score * b.score * c.score) AS score
+    FROM walk_facts a JOIN walk_facts b ON a.o = b.s JOIN walk_facts c ON b.o = c.s
+    WHERE a.p = '{_TO_COUNTRY_OF_BIRTH["creator"]}'
+      AND b.p = '{_TO_COUNTRY_OF_BIRTH["birthplace"]}'
+      AND c.p = '{_TO_COUNTRY_OF_BIRTH["country"]}')
+SELECT *, row_number() OVER (
+    PARTITION BY country ORDER BY {sql.rounded("score")} DESC, work, creator, birthplace) AS place
+FROM answers"""

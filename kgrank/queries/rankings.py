@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kgrank.operators import variations, walk
+from kgrank.operators.changes import deciding_changes
 from kgrank.operators.components import alias_groups, merge_aliases
 from kgrank.operators.fixed_point import rank_to_limit
 from kgrank.operators.graph import build_graph
-from kgrank.operators.grouped_walk import rank_each
 from kgrank.operators.matrix_graph import import_graph
 from kgrank.operators.pagerank import rank_by_pagerank, rank_nodes
 from kgrank.operators.ranking import trace_table
-from kgrank.plans.checkpoints import measure, scratch_folder
+from kgrank.operators.variations import rank_each
+from kgrank.plans.checkpoints import materialize, measure, scratch_folder
 from kgrank.queries import shared_sql as sql
-from kgrank.queries.inputs import feed_decisions, scored_facts, walk_of_triples
 from kgrank.sources.exports import parse_export
-from kgrank.sources.tables import VOCABULARY, read_table
+from kgrank.sources.tables import SCHEMAS, VOCABULARY
 
 
 def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,9 @@ def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(term, score, normalized)``: the last column is the term's share of all scores.
     """
-    return walk_of_triples(spark, data_dir).terms(normalized=True)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = walk.rank_by_walk(build_graph(triples))
+    return ranking.terms(normalized=True)
 
 
 TERM_SCORES_SQL = f"""
@@ -37,7 +40,9 @@ def important_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(term, score)``: if all terms tie, there are no rows.
     """
-    important, _ = walk_of_triples(spark, data_dir).salient_terms()
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = walk.rank_by_walk(build_graph(triples))
+    important, _ = ranking.salient_terms()
     return important
 
 
@@ -52,7 +57,9 @@ def rank_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(s, p, o, score)``: one row per distinct triple. The scores have the same total as the
     terms'.
     """
-    return scored_facts(spark, data_dir).select("s", "p", "o", "score")
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = walk.rank_by_walk(build_graph(triples, keep_text=True))
+    return ranking.triples().select("s", "p", "o", "score")
 
 
 TRIPLE_SCORES_SQL = f"WITH RECURSIVE {sql.WALK} SELECT s, p, o, score FROM walk_facts"
@@ -64,7 +71,9 @@ def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(step, delta, total, converged, seconds)``: ``delta`` is the Euclidean distance that
     the scores moved.
     """
-    return trace_table(spark, walk_of_triples(spark, data_dir).trace)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    ranking = walk.rank_by_walk(build_graph(triples))
+    return trace_table(spark, ranking.trace)
 
 
 def pagerank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +81,8 @@ def pagerank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(term, score)``: scores are not normalised.
     """
-    return rank_by_pagerank(build_graph(read_table(spark, data_dir, "triples"))).terms()
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    return rank_by_pagerank(build_graph(triples)).terms()
 
 
 PAGERANK_TERMS_SQL = f"""
@@ -85,7 +95,8 @@ def pagerank_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(s, p, o, node_score, score)``: one row per distinct triple.
     """
-    graph = build_graph(read_table(spark, data_dir, "triples"), keep_text=True)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    graph = build_graph(triples, keep_text=True)
     return rank_by_pagerank(graph).triple_nodes().select("s", "p", "o", "node_score", "score")
 
 
@@ -102,7 +113,8 @@ def pagerank_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(kind, id, score)``: every id that occurs in a cell, labelled or not.
     """
-    text = parse_export(read_table(spark, data_dir, "export_lines"))
+    lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(f"{data_dir}/export_lines.parquet")
+    text = parse_export(lines)
     nodes, _ = rank_nodes(import_graph(text.w, text.f, text.terms, text.triples))
     return nodes.drop("degree")
 
@@ -119,7 +131,8 @@ def power_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(i, score, iterations)``: one row per index of a positive cell. Rows are first scaled
     to sum to 1.
     """
-    return walk.power_iteration(read_table(spark, data_dir, "matrix_a"))
+    matrix_a = spark.read.schema(SCHEMAS["matrix_a"]).parquet(f"{data_dir}/matrix_a.parquet")
+    return walk.power_iteration(matrix_a)
 
 
 _MATRIX_WALK = sql.iteration(
@@ -142,7 +155,8 @@ def rank_terms_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(term, score)``: scores sum to 1, and do not depend on a start value.
     """
-    graph = build_graph(read_table(spark, data_dir, "triples"))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    graph = build_graph(triples)
     return rank_to_limit(graph).require_converged().terms()
 
 
@@ -151,9 +165,11 @@ def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(damping_pct, term, score, iterations)``: each factor stops on its own.
     """
-    graph = build_graph(read_table(spark, data_dir, "triples"))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    graph = build_graph(triples)
     scores = variations.sweep_damping(graph, [0.5, 0.7, 0.85, 0.95])
-    return scores.selectExpr("int(rint(damping * 100)) AS damping_pct", "* EXCEPT (damping)")
+    percent = F.rint(F.col("damping") * 100).cast("int").alias("damping_pct")
+    return scores.select(percent, "term", "score", "iterations")
 
 
 SCORES_PER_DAMPING_SQL = f"""
@@ -167,7 +183,8 @@ def rank_each_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(dataset, term, score, iterations)``: rows without a dataset form a graph too.
     """
-    return rank_each(read_table(spark, data_dir, "triples"), "dataset")
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    return rank_each(triples, "dataset")
 
 
 SCORES_PER_DATASET_SQL = f"""
@@ -184,8 +201,12 @@ def topic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(topic, term, score)``: each topic's scores sum to 1, and terms that it never reaches
     score 0.
     """
-    graph = build_graph(read_table(spark, data_dir, "triples"))
-    return variations.rank_topics(graph, read_table(spark, data_dir, "topic_terms"))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    graph = build_graph(triples)
+    topic_terms = spark.read.schema(SCHEMAS["topic_terms"]).parquet(
+        f"{data_dir}/topic_terms.parquet"
+    )
+    return variations.rank_topics(graph, topic_terms)
 
 
 _TOPIC_WALK = sql.iteration(
@@ -213,7 +234,8 @@ def duplicate_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(term, score_all, score_distinct, ratio)``: a ratio above 1 marks a term that repeats
     favour.
     """
-    return variations.duplicate_effect(read_table(spark, data_dir, "triples"))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    return variations.duplicate_effect(triples)
 
 
 DUPLICATE_EFFECT_SQL = f"""
@@ -232,8 +254,11 @@ def rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(term, old_score, new_score, ratio)``: a score is null where that graph lacks the
     term.
     """
-    triples = read_table(spark, data_dir, "triples")
-    return variations.rank_drift(triples, feed_decisions(spark, data_dir))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    changes = spark.read.schema(SCHEMAS["triple_changes"]).parquet(
+        f"{data_dir}/triple_changes.parquet"
+    )
+    return variations.rank_drift(triples, materialize(deciding_changes(changes)))
 
 
 SCORE_DRIFT_SQL = f"""
@@ -250,10 +275,11 @@ def merge_aliases_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(term, score, n_names)``: a group of aliases goes by its smallest term.
     """
-    triples, folder = read_table(spark, data_dir, "triples"), scratch_folder(spark, "aliases")
+    statements = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    triples, folder = statements, scratch_folder(spark, "aliases")
     groups = alias_groups(triples, VOCABULARY)
     groups.write.parquet(folder)
     aliases = measure(spark.read.schema(groups.schema).parquet(folder))
     scores = walk.rank_by_walk(build_graph(merge_aliases(triples, aliases, VOCABULARY))).terms()
-    sizes = aliases.rows.where("alias = term").drop("alias")
+    sizes = aliases.rows.where(F.col("alias") == F.col("term")).drop("alias")
     return scores.join(sizes, "term", "left").fillna({"n_names": 1})

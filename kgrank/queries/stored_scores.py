@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgrank.analysis import attribution, classes, statistics
+from kgrank.analysis import classes, statistics, summaries
 from kgrank.operators.graph import build_graph
-from kgrank.operators.scores import above_group_mean, top_per_run, usable_scores
+from kgrank.operators.scores import (
+    above_group_mean,
+    latest_scores,
+    named_scores,
+    top_per_run,
+    usable_scores,
+)
 from kgrank.queries import shared_sql as sql
-from kgrank.queries.inputs import all_runs, latest_run
-from kgrank.sources.tables import VOCABULARY, read_table
+from kgrank.sources.tables import SCHEMAS, VOCABULARY
 
 
 def scores_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +23,12 @@ def scores_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(run_no, term, score, mean_score)``: the mean is over the terms that the dictionary
     names.
     """
-    return above_group_mean(all_runs(spark, data_dir), ["run_no"])
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = named_scores(runs, terms)
+    return above_group_mean(scores, ["run_no"])
 
 
 SCORES_ABOVE_MEAN_SQL = f"""
@@ -32,7 +42,12 @@ def top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(run_no, place, term, score)``: ties go to the smaller term.
     """
-    return top_per_run(all_runs(spark, data_dir))
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = named_scores(runs, terms)
+    return top_per_run(scores)
 
 
 TOP_SCORES_SQL = f"""
@@ -48,7 +63,8 @@ def score_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(run_no, n_terms, mean_score, gini, top_share)``: only positive scores count, and
     ``top_share`` is that of the best hundredth.
     """
-    return statistics.concentration(usable_scores(read_table(spark, data_dir, "term_scores")))
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    return statistics.concentration(usable_scores(runs))
 
 
 CONCENTRATION_SQL = f"""
@@ -67,8 +83,14 @@ def spread_scores_to_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(s, p, o, score)``: one row per distinct triple. Terms without a score pass on
     nothing.
     """
-    graph = build_graph(read_table(spark, data_dir, "triples"), keep_text=True)
-    return attribution.spread_stored_scores(graph, latest_run(spark, data_dir))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    graph = build_graph(triples, keep_text=True)
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = latest_scores(runs, terms)
+    return summaries.spread_stored_scores(graph, scores)
 
 
 SPREAD_SCORES_SQL = f"""
@@ -83,8 +105,13 @@ def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(class_term, term, place, score)``: stated members only, by the scores of the latest
     run.
     """
-    triples = read_table(spark, data_dir, "triples")
-    return classes.top_members(triples, latest_run(spark, data_dir), vocabulary=VOCABULARY)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = latest_scores(runs, terms)
+    return classes.top_members(triples, scores, vocabulary=VOCABULARY)
 
 
 TOP_MEMBERS_SQL = f"""
@@ -101,8 +128,13 @@ def label_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(label, term, score, prior, place)``: ``prior`` is the candidate's share of the
     label's total score.
     """
-    triples = read_table(spark, data_dir, "triples")
-    return classes.label_priors(triples, latest_run(spark, data_dir), VOCABULARY)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = latest_scores(runs, terms)
+    return classes.label_priors(triples, scores, VOCABULARY)
 
 
 LABEL_PRIORS_SQL = f"""
@@ -121,8 +153,13 @@ def curation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(term, score, n_statements, has_class, has_label)``: important means above the mean of
     the latest run.
     """
-    triples = read_table(spark, data_dir, "triples")
-    return classes.curation_gaps(triples, latest_run(spark, data_dir), VOCABULARY)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = latest_scores(runs, terms)
+    return classes.curation_gaps(triples, scores, VOCABULARY)
 
 
 CURATION_GAPS_SQL = f"""
@@ -142,8 +179,13 @@ def class_importance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(class_term, n_direct, n_members, total_score)``: a member counts once per class,
     however many paths lead there.
     """
-    triples = read_table(spark, data_dir, "triples")
-    return classes.roll_up(triples, latest_run(spark, data_dir), VOCABULARY)
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    runs = spark.read.schema(SCHEMAS["term_scores"]).parquet(f"{data_dir}/term_scores.parquet")
+    terms = spark.read.schema(SCHEMAS["term_dictionary"]).parquet(
+        f"{data_dir}/term_dictionary.parquet"
+    )
+    scores = latest_scores(runs, terms)
+    return classes.roll_up(triples, scores, VOCABULARY)
 
 
 CLASS_TOTALS_SQL = f"""

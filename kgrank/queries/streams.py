@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kgrank.plans.checkpoints import scratch_folder
 from kgrank.queries import shared_sql as sql
-from kgrank.queries.inputs import dump_folder
-from kgrank.sources.tables import read_table
+from kgrank.sources.archives import restore_dump
+from kgrank.sources.tables import SCHEMAS
 from kgrank.streaming.changes import HourlyActivity, LiveRanking, LiveTriples
 from kgrank.streaming.dumps import TermDegrees, TripleCounts
 from kgrank.streaming.feeds import replay_changes, replay_dump
@@ -21,7 +21,9 @@ def stream_ingest_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(s, p, o, copies, first_file)``: the stored table once the stream has caught up.
     """
     job = TripleCounts(spark, scratch_folder(spark, "ingest"))
-    job.start(replay_dump(spark, dump_folder(spark, data_dir), _BATCHES)).awaitTermination()
+    lines = spark.read.schema(SCHEMAS["nt_lines"]).parquet(f"{data_dir}/nt_lines.parquet")
+    dump = restore_dump(lines, scratch_folder(spark, "dump"))
+    job.start(replay_dump(spark, dump, _BATCHES)).awaitTermination()
     return job.table.read()
 
 
@@ -36,7 +38,9 @@ def stream_term_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(term, term_id, degree)``: ids run from 0 without gaps, and never change.
     """
     job = TermDegrees(spark, scratch_folder(spark, "degrees"))
-    job.start(replay_dump(spark, dump_folder(spark, data_dir), _BATCHES)).awaitTermination()
+    lines = spark.read.schema(SCHEMAS["nt_lines"]).parquet(f"{data_dir}/nt_lines.parquet")
+    dump = restore_dump(lines, scratch_folder(spark, "dump"))
+    job.start(replay_dump(spark, dump, _BATCHES)).awaitTermination()
     return job.table.read()
 
 
@@ -47,7 +51,8 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     change if any.
     """
     job = LiveTriples(spark, scratch_folder(spark, "live-triples"))
-    job.initialize(read_table(spark, data_dir, "triples"))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    job.initialize(triples)
     job.start(_feed(spark, data_dir)).awaitTermination()
     return job.read()
 
@@ -81,7 +86,8 @@ def stream_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(term, score)``: the list that was published last.
     """
     job = LiveRanking(spark, scratch_folder(spark, "live-ranking"))
-    job.initialize(read_table(spark, data_dir, "triples"))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
+    job.initialize(triples)
     job.start(_feed(spark, data_dir)).awaitTermination()
     return job.read()
 
@@ -92,5 +98,7 @@ SELECT term, score FROM walk_terms ORDER BY {sql.rounded("score")} DESC, term LI
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = read_table(spark, data_dir, "triple_changes")
+    changes = spark.read.schema(SCHEMAS["triple_changes"]).parquet(
+        f"{data_dir}/triple_changes.parquet"
+    )
     return replay_changes(changes, scratch_folder(spark, "feed"), _BATCHES)

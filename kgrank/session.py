@@ -1,14 +1,16 @@
-"""Session defaults, tuning settings, and the shared folder for checkpoints and scratch files."""
+"""Session defaults, tuning settings, the shared folder, and actions that run side by side."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import copy_context
 from functools import lru_cache
 from typing import Any, NamedTuple
 
-from pyspark import SparkContext, SparkFiles
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,8 @@ SESSION_DEFAULTS = {
     # Checkpoints are written row by row with the application's serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryo.classesToRegister": "org.apache.spark.sql.catalyst.expressions.UnsafeRow",
+    # Recording where each column expression was written takes a dozen calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -124,3 +128,17 @@ def _new_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> S
         with suppress(AnalysisException):
             session.conf.set(key, value)
     return session
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions concurrently and return their results in order.
+
+    All of them end before the first failure is raised. They inherit the caller's job group, so
+    cancelling it cancels them, and the caller's ``temporary_checkpoints`` block.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]

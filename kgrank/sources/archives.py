@@ -9,18 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.plans.checkpoints import materialize
-from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import POSITION_BITS, lookup
+from kgrank.session import run_together
 from kgrank.sources.exports import ALL_FOLDERS
-from kgrank.sources.files import require_absent
-from kgrank.sources.text import write_lines
+from kgrank.sources.files import require_absent, write_lines
 
-_MARK = "'\N{BYTE ORDER MARK}'"
-_OPENS_PARTITION = f"monotonically_increasing_id() % {2**POSITION_BITS} = 0"
+_MARK = "\N{BYTE ORDER MARK}"
 
 
 def restore_dump(lines: DataFrame, folder: str) -> str:
@@ -31,8 +29,8 @@ def restore_dump(lines: DataFrame, folder: str) -> str:
     require_absent(lines.sparkSession, folder)
     order = ["file_name", "line_no"]
     ordered = _with_first_numbers(lines).repartitionByRange(*order).sortWithinPartitions(*order)
-    line = _protected_line(f"{_OPENS_PARTITION} OR line_no = first_no")
-    parts = ordered.selectExpr("file_name", f"{line} AS line").write.partitionBy("file_name")
+    line = _protected_line(F.col("line_no") == F.col("first_no"))
+    parts = ordered.select("file_name", line.alias("line")).write.partitionBy("file_name")
     parts.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
     return folder
 
@@ -44,7 +42,7 @@ def restore_export(
 
     def restore(part: str) -> None:
         own = lines.where(F.col("folder") == part)
-        write_lines(own, _protected_line(_OPENS_PARTITION), f"{folder}/{part}")
+        write_lines(own, _protected_line(), f"{folder}/{part}")
 
     run_together(lines.sparkSession, *(partial(restore, part) for part in parts))
     return folder
@@ -52,11 +50,13 @@ def restore_export(
 
 def _with_first_numbers(lines: DataFrame) -> DataFrame:
     """Add each file's smallest line number, unless no line starts with a mark and needs it."""
-    if lines.where(f"startswith(line, {_MARK})").isEmpty():
+    if lines.where(F.col("line").startswith(_MARK)).isEmpty():
         return lines.withColumn("first_no", F.lit(None).cast("long"))
     firsts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("first_no")))
     return lookup(lines, firsts, ["file_name"], "left", keys_from=lines)
 
 
-def _protected_line(opens_part: str) -> str:
-    return f"if(({opens_part}) AND startswith(line, {_MARK}), {_MARK} || line, line)"
+def _protected_line(opens_file: Column | bool = False) -> Column:
+    line = F.col("line")
+    opens_part = (F.monotonically_increasing_id() % 2**POSITION_BITS == 0) | opens_file
+    return F.when(opens_part & line.startswith(_MARK), F.concat(F.lit(_MARK), line)).otherwise(line)

@@ -1,4 +1,4 @@
-"""Folders on any Hadoop file system: all-or-nothing publishing and numbered versions.
+"""Folders on any Hadoop file system: publishing, versions, text files and quarantines.
 
 Publishing relies on an atomic folder rename, as Spark's own streaming checkpoints do. Nothing
 here overwrites or deletes: a stopped job leaves only a hidden draft that readers ignore.
@@ -15,7 +15,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kgrank.session import hadoop_path
 
@@ -161,3 +162,49 @@ class Versions:
         """Return the folder in which to publish a replacement for the current version."""
         number = self.latest()
         return self.path(0 if number is None else number + 1)
+
+
+def write_lines(rows: DataFrame, line: Column, path: str, single_file: bool = False) -> None:
+    """Write the ``line`` of every row to a new folder of text files.
+
+    ``single_file`` sends all lines through one task, so it suits short lists only.
+    """
+    require_absent(rows.sparkSession, path)
+    lines = rows.select(line.alias("value"))
+    writer = (lines.coalesce(1) if single_file else lines).write
+    writer.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+
+
+def on_one_line(text: Column | str) -> Column:
+    """Escape the line breaks of a broken term, so that it cannot spill into the next record."""
+    escaped = F.replace(text, F.lit("\n"), F.lit(r"\n"))
+    return F.replace(escaped, F.lit("\r"), F.lit(r"\r"))
+
+
+def write_report(spark: SparkSession, folder: str, figures: Mapping[str, object]) -> None:
+    """Write ``report.txt`` in a folder, with one ``Label: value`` line per figure."""
+    lines = "".join(f"{label}: {value}\n" for label, value in figures.items())
+    write_text(spark, f"{folder}/report.txt", lines)
+
+
+class InvalidInputError(ValueError):
+    """Raised in strict mode for input that would otherwise be left out."""
+
+
+def require_none(rejects: DataFrame) -> DataFrame:
+    """Fail on any rejected row. Otherwise return an empty table, which needs no second scan."""
+    example = rejects.first()
+    if example is not None:
+        raise InvalidInputError(f"Invalid input: {str(example.asDict()):.500}")
+    return rejects.where(F.lit(False))
+
+
+def set_aside(rejects: DataFrame, quarantine: str | None = None, strict: bool = False) -> None:
+    """Fail on any rejected row if ``strict``, and write the rows unchanged to ``quarantine``."""
+    if strict:
+        rejects = require_none(rejects)
+    if quarantine:
+        require_absent(rejects.sparkSession, quarantine)
+        written = Observation()
+        rejects.observe(written, F.count("*").alias("rows")).write.parquet(quarantine)
+        _LOG.info("Set %d invalid rows aside in %s", written.get["rows"], quarantine)

@@ -1,9 +1,7 @@
-"""The Parquet tables of a data folder, read with declared schemas."""
+"""The schemas of the Parquet tables in a data folder, and the vocabulary of their graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 from kgrank.functions.terms import Vocabulary
 
 MATRIX_SCHEMA = "i bigint, j bigint, val double"
@@ -29,8 +27,3 @@ SCHEMAS = {
 }
 
 VOCABULARY = Vocabulary.under("http://vocab.example/")
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -23,12 +23,11 @@ from kgrank.operators.scores import TOP_K, top
 from kgrank.operators.triples import count_copies, vocabulary
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import materialize, measure, stage, temporary_checkpoints
-from kgrank.plans.concurrency import run_together
 from kgrank.plans.joins import join_side, lookup_each
+from kgrank.session import run_together
 from kgrank.sources.files import Versions, exists, read_if_stored
 from kgrank.sources.tables import SCHEMAS
-from kgrank.streaming.feeds import consume
-from kgrank.streaming.upserts import UpsertTable, quarantine_once, write_once
+from kgrank.streaming.feeds import UpsertTable, consume, quarantine_once, write_once
 
 _COUNTS = ("n_adds", "n_deletes", "n_late")
 
@@ -129,7 +128,7 @@ class LiveRanking:
         rows = stage(triples).rows
         known, new = match_or_number(vocabulary(rows), self._terms.read())
         self._terms.upsert(version, lambda: new)
-        ids = measure(known.unionByName(new).selectExpr("term", "term_id AS id"))
+        ids = measure(known.unionByName(new).select("term", F.col("term_id").alias("id")))
         encoded = lookup_each(rows, POSITIONS, ids, repetitive=["p"])
         return encoded.withColumns({c: F.col(f"{c}_id") for c in POSITIONS}).select(rows.columns)
 
@@ -138,7 +137,9 @@ class LiveRanking:
             return
         present = materialize(self._graph.read().drop("change_id")).rows
         ranking = rank_by_walk(build_graph(present), self._settings)
-        leading = materialize(ranking.leading_terms(self._k)).project("term AS term_id", "score")
+        leading = materialize(ranking.leading_terms(self._k)).project(
+            F.col("term").alias("term_id"), "score"
+        )
         named = materialize(self._terms.read().join(join_side(leading), "term_id").drop("term_id"))
         write_once(top(named.rows, ["term"], self._k), self._lists.path(version))
 
@@ -178,4 +179,4 @@ def _as_they_are(rows: DataFrame) -> DataFrame:
 
 
 def _added_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start", "p").agg(*(F.expr(f"sum({c}) AS {c}") for c in _COUNTS))
+    return rows.groupBy("hour_start", "p").agg(*(F.sum(c).alias(c) for c in _COUNTS))

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.dictionary import match_or_number
 from kgrank.operators.triples import degrees
-from kgrank.plans.concurrency import run_together
+from kgrank.session import run_together
 from kgrank.sources.ntriples import malformed_lines, parse_lines
-from kgrank.streaming.feeds import consume
-from kgrank.streaming.upserts import UpsertTable, quarantine_once
+from kgrank.streaming.feeds import UpsertTable, consume, quarantine_once
 
 
 class TripleCounts:
@@ -29,7 +28,11 @@ class TripleCounts:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Count one batch's triples, and quarantine its malformed lines."""
-        rows = parse_lines(lines).selectExpr(*POSITIONS, "1L AS copies", "file_name AS first_file")
+        rows = parse_lines(lines).select(
+            *POSITIONS,
+            F.lit(1).cast("long").alias("copies"),
+            F.col("file_name").alias("first_file"),
+        )
         run_together(
             lines.sparkSession,
             lambda: quarantine_once(malformed_lines(lines), self._folder, batch_id),
@@ -65,9 +68,9 @@ class TermDegrees:
 
 def _merge_triples(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*POSITIONS).agg(
-        F.expr("sum(copies) AS copies"), F.expr("min(first_file) AS first_file")
+        F.sum("copies").alias("copies"), F.min("first_file").alias("first_file")
     )
 
 
 def _merge_terms(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("term", "term_id").agg(F.expr("sum(degree) AS degree"))
+    return rows.groupBy("term", "term_id").agg(F.sum("degree").alias("degree"))

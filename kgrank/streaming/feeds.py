@@ -1,15 +1,17 @@
-"""Folders read as streams, and the loop that hands their batches to a job."""
+"""Folders read as streams, and the tables into which each batch is upserted exactly once."""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from kgrank.plans.checkpoints import temporary_checkpoints
-from kgrank.sources.files import count_matches, require_absent
+from kgrank.sources.files import count_matches, exists, list_names, publishing, require_absent
 from kgrank.sources.ntriples import scan_dump
 from kgrank.sources.tables import SCHEMAS
 
@@ -70,3 +72,76 @@ def _share(total: int, batches: int) -> int:
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Publish a batch's rows, unless an earlier attempt at the same batch already has."""
+    if not exists(rows.sparkSession, folder):
+        with publishing(rows.sparkSession, folder) as draft:
+            rows.write.parquet(draft)
+
+
+def quarantine_once(rejects: DataFrame, job_folder: str, batch_id: int) -> None:
+    """Set a batch's invalid rows aside, in one partition of the job's ``quarantine`` table."""
+    write_once(rejects, f"{job_folder}/quarantine/batch={batch_id}")
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A keyed table to which each batch adds a segment, instead of rewriting all of it.
+
+    ``merge`` reduces rows to one per key, and must not depend on their order or grouping; reading
+    applies it across the segments. Every ``fan_in`` segments of equal span are merged into one, so
+    there are only logarithmically many to read.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    fan_in: int = 8
+
+    def upsert(self, batch_id: int, rows: Callable[[], DataFrame]) -> None:
+        """Store a batch's rows, one per key. For a batch already stored, they are not computed."""
+        if not any(batch_id in span for span in self._live_spans()):
+            write_once(rows(), self._path(range(batch_id, batch_id + 1)))
+        self._compact()
+
+    def read(self) -> DataFrame:
+        """Return the table as of the last stored batch."""
+        return self.merge(self.read_unmerged())
+
+    def read_unmerged(self) -> DataFrame:
+        """Return the segments' rows, in which a key may repeat, without a shuffle."""
+        return self._read(self._live_spans())
+
+    def superseded(self) -> list[str]:
+        """List the folders that have been merged into others, for a retention policy to remove."""
+        live = self._live_spans()
+        return [self._path(span) for span in self._spans() if span not in live]
+
+    def _compact(self) -> None:
+        while True:
+            newest = self._live_spans()[-self.fan_in :]
+            if len(newest) < self.fan_in or len(newest[0]) > len(newest[-1]):
+                return
+            covering = range(newest[0].start, newest[-1].stop)
+            write_once(self.merge(self._read(newest)), self._path(covering))
+
+    def _read(self, spans: list[range]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, spans))
+
+    def _spans(self) -> list[range]:
+        names = list_names(self.spark, self.folder)
+        matches = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names)
+        return [range(int(match[1]), int(match[2]) + 1) for match in matches if match]
+
+    def _live_spans(self) -> list[range]:
+        live: list[range] = []
+        for span in sorted(self._spans(), key=lambda span: (span.start, -span.stop)):
+            if not live or span.start >= live[-1].stop:
+                live.append(span)
+        return live
+
+    def _path(self, span: range) -> str:
+        return f"{self.folder}/batches-{span[0]:08d}-{span[-1]:08d}"

@@ -4,7 +4,7 @@ import random
 
 from kgrank.operators.components import link_components
 from kgrank.queries import graph, rankings
-from kgrank.sources.tables import read_table
+from kgrank.sources.tables import SCHEMAS
 from tests.comparing import assert_rows
 from tests.model import DenseGraph, groups_of
 from tests.samples import ODD_TABLES, SAME_AS, TYPE
@@ -21,7 +21,8 @@ def expected_components(rows):
 
 
 def test_sample_graph(spark, small_tables):
-    rows = complete(read_table(spark, small_tables, "triples").collect())
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{small_tables}/triples.parquet")
+    rows = complete(triples.collect())
     assert_rows(graph.graph_components(spark, small_tables), expected_components(rows))
 
 

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kgrank.functions.terms import IS_COMPLETE, POSITIONS
+from kgrank.functions.terms import POSITIONS, is_complete
 from kgrank.learning import embeddings, grades, links, types
 from kgrank.operators.graph import build_graph
 from kgrank.plans.checkpoints import measure
-from kgrank.queries import models
-from kgrank.sources.tables import VOCABULARY, read_table
+from kgrank.queries import estimates
+from kgrank.sources.tables import SCHEMAS, VOCABULARY
 from tests.comparing import assert_rows, read_report
 from tests.samples import ODD_TABLES, TYPE
 
@@ -25,11 +25,15 @@ def is_held_out(subject):
 
 @pytest.fixture(scope="module")
 def triples(spark, medium_tables):
-    return read_table(spark, medium_tables, "triples").where(IS_COMPLETE)
+    statements = spark.read.schema(SCHEMAS["triples"]).parquet(f"{medium_tables}/triples.parquet")
+    return statements.where(is_complete())
 
 
 def test_grades_beat_the_mean_without_seeing_test_ratings(spark, triples, medium_tables, tmp_path):
-    ratings, folder = read_table(spark, medium_tables, "fact_ratings"), f"{tmp_path}/model"
+    fact_ratings = spark.read.schema(SCHEMAS["fact_ratings"]).parquet(
+        f"{medium_tables}/fact_ratings.parquet"
+    )
+    ratings, folder = fact_ratings, f"{tmp_path}/model"
     predicted = grades.learn_grades(triples, ratings, folder).collect()
     by_fact = {row[:3]: row.predicted_grade for row in predicted}
     graded = ratings.where("grade IS NOT NULL").collect()
@@ -47,7 +51,7 @@ def test_grades_beat_the_mean_without_seeing_test_ratings(spark, triples, medium
 
 
 def test_every_odd_fact_gets_a_grade(spark, odd_tables, as_if_huge):
-    predicted = models.learn_fact_importance(spark, odd_tables).collect()
+    predicted = estimates.learn_fact_importance(spark, odd_tables).collect()
     rated = {row[1:4] for row in ODD_TABLES["fact_ratings"]}
     assert_rows([row[:3] for row in predicted], ODD_FACTS | rated)
     assert all(0 <= row.predicted_grade <= 3 for row in predicted)
@@ -86,7 +90,7 @@ def test_classes_may_span_several_blocks(table, either_size):
 def test_every_odd_subject_without_a_known_class_gets_one(spark, odd_tables, as_if_huge):
     typed = {s for s, p, _ in ODD_FACTS if p == TYPE}
     wanted = {(s, s in typed) for s, _, _ in ODD_FACTS if s not in typed or is_held_out(s)}
-    predicted = models.predict_missing_types(spark, odd_tables).collect()
+    predicted = estimates.predict_missing_types(spark, odd_tables).collect()
     assert_rows([row[:2] for row in predicted], wanted)
     assert {row.predicted_class for row in predicted} <= {"<Cat>", "<Pet>", "<Animal>"}
 
@@ -129,8 +133,8 @@ def test_proposals_recover_hidden_facts_better_than_popularity(triples):
 
 
 def test_odd_rows_get_vectors_and_only_new_proposals(spark, odd_tables, as_if_huge):
-    vectors = dict(models.term_embeddings(spark, odd_tables).collect())
+    vectors = dict(estimates.term_embeddings(spark, odd_tables).collect())
     assert vectors.keys() == {term for fact in ODD_FACTS for term in fact}
     assert np.isfinite(list(vectors.values())).all()
-    proposed = {row[:3] for row in models.predict_links(spark, odd_tables).collect()}
+    proposed = {row[:3] for row in estimates.predict_links(spark, odd_tables).collect()}
     assert not proposed & ODD_FACTS

@@ -158,14 +158,14 @@ def test_tie_keys_order_like_rounded_scores(table):
     draw = random.Random(0)
     scores = [0.0, 0.1, 0.3 - 0.2, 0.99999999996, 1.0, 1.00000001, -1.0, 1e-300]
     scores += [draw.uniform(-1, 1) * 10 ** draw.randint(-20, 20) for _ in range(200)]
-    keyed = table([(s,) for s in scores], "score double").selectExpr("score", tie_key("score"))
+    keyed = table([(s,) for s in scores], "score double").select("score", tie_key("score"))
     pairs = sorted((float(f"{score:.8e}"), key) for score, key in keyed.collect())
     assert all((a == b) == (x == y) and x <= y for (a, x), (b, y) in zip(pairs, pairs[1:]))
 
 
 def test_tied_scores_are_never_above_their_mean(spark):
     assert above_mean(spark.range(3_000_000).selectExpr("0.1D AS score"))[0].count() == 0
-    assert spark.range(1).where(exceeds("-0.1D + 1e-17", "-0.1D")).count() == 0
+    assert spark.range(1).where(exceeds(F.lit(-0.1 + 1e-17), F.lit(-0.1))).count() == 0
 
 
 @pytest.mark.parametrize("save", [materialize, stage])
@@ -200,9 +200,9 @@ def test_a_run_needs_nothing_that_executors_held(spark, table, as_if_huge, monke
 
 def test_a_step_shuffles_only_partial_sums(table, as_if_huge, capsys):
     transition = build_graph(table(random_triples(seed=0))).transition()
-    with propagating(transition, "1D AS score") as flow:
-        flow.advance(flow.receive({"first": Message("score")}))
-        flow.receive({"second": Message("first")}).explain()
+    with propagating(transition, F.lit(1.0).alias("score")) as flow:
+        flow.advance(flow.receive({"first": Message(F.col("score"))}))
+        flow.receive({"second": Message(F.col("first"))}).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == plan.count("BroadcastExchange") == 1
     assert "InMemoryTableScan" in plan and "Sort [" not in plan
@@ -213,11 +213,13 @@ def test_a_state_is_read_from_the_shared_folder_only_once(spark, table, as_if_hu
         return set(spark.sparkContext._jsc.getPersistentRDDs())
 
     graph, before = build_graph(table(random_triples(seed=0))), caches()
-    with propagating(graph.transition(), "1D AS score") as flow:
-        flow.advance(flow.receive({"first": Message("score")}))
+    with propagating(graph.transition(), F.lit(1.0).alias("score")) as flow:
+        flow.advance(flow.receive({"first": Message(F.col("score"))}))
         flow.state.count()
         flow.checkpoint.release()
-        sums = flow.advance(flow.receive({"second": Message("first")}), total="sum(second)")
+        sums = flow.advance(
+            flow.receive({"second": Message(F.col("first"))}), total=F.sum("second")
+        )
     assert sums["total"] == pytest.approx(graph.n_terms)
     assert caches() <= before
 
@@ -225,10 +227,10 @@ def test_a_state_is_read_from_the_shared_folder_only_once(spark, table, as_if_hu
 @pytest.mark.parametrize("limit", [0, 1500])
 def test_hubs_of_a_wide_state_fit_the_broadcast_limit(spark, table, limit):
     transition = build_graph(table(random_triples(seed=0))).transition()
-    messages = {f"sum{k}": Message(f"v{k}") for k in range(16)}
+    messages = {f"sum{k}": Message(F.col(f"v{k}")) for k in range(16)}
     with (
         overriding(spark, {BROADCAST_LIMIT.key: str(limit), MIN_HUB_DEGREE.key: "1"}),
-        propagating(transition, *(f"1D AS v{k}" for k in range(16))) as flow,
+        propagating(transition, *(F.lit(1.0).alias(f"v{k}") for k in range(16))) as flow,
     ):
         assert (flow._hub_degree is not None) == bool(limit)
         if limit:
@@ -284,7 +286,8 @@ def test_steps_do_not_pile_up_shuffle_files(spark, table):
 
 def test_a_loop_inherits_settings_and_leaves_the_callers_alone(spark, table, as_if_huge):
     settings = spark.conf.getAll
-    with propagating(build_graph(table(random_triples(seed=0))).transition(), "1D AS x") as flow:
+    transition = build_graph(table(random_triples(seed=0))).transition()
+    with propagating(transition, F.lit(1.0).alias("x")) as flow:
         assert spark.conf.getAll == settings
         assert BROADCAST_LIMIT.get(flow.state.sparkSession) == 1024
     assert flow.result().rows.sparkSession is spark

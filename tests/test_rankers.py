@@ -14,7 +14,7 @@ from kgrank.operators.ranking import RankSettings
 from kgrank.operators.walk import rank_by_walk
 from kgrank.queries import estimates, rankings
 from kgrank.session import MAX_HUBS, MIN_HUB_DEGREE
-from kgrank.sources.tables import MATRIX_SCHEMA, read_table
+from kgrank.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
 from tests.samples import FRIENDS, ODD_TABLES, TWO_FACTS, random_triples
@@ -167,7 +167,8 @@ def test_earlier_scores_save_steps_but_cannot_mislead(table):
 
 
 def test_limit_and_preview_of_the_sample_graph(spark, small_tables):
-    exact = DenseGraph(read_table(spark, small_tables, "triples").collect()).limit()
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{small_tables}/triples.parquet")
+    exact = DenseGraph(triples.collect()).limit()
     assert_rows(rankings.rank_terms_converged(spark, small_tables), exact.items(), rel=1e-5)
 
     preview = dict(estimates.approx_top_terms(spark, small_tables).collect())

@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from kgrank.analysis import classes, search, statistics
-from kgrank.jobs.index import index_keywords
+from kgrank.analysis.search import index_keywords
 from kgrank.learning.links import important_subjects
 from kgrank.operators.ranking import RankSettings
 from kgrank.operators.walk import power_iteration
 from kgrank.plans.checkpoints import measure
-from kgrank.plans.concurrency import run_together
-from kgrank.queries import insights, models, rankings, stored_scores
+from kgrank.queries import estimates, insights, rankings, stored_scores
+from kgrank.session import run_together
 from kgrank.sources.tables import MATRIX_SCHEMA
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
@@ -145,7 +145,7 @@ def test_links_are_predicted_for_the_important_subjects_only(spark, table, tmp_p
     subjects, proposals = run_together(
         spark,
         lambda: important_subjects(table(rows)).collect(),
-        lambda: models.predict_links(spark, tables).collect(),
+        lambda: estimates.predict_links(spark, tables).collect(),
     )
     assert_rows(subjects, [("<cat0>",)])
     assert_rows(proposals, [("<cat0>", "<eats>", "<fish>", 4 / (6 + 5), "class", 1)])

@@ -7,13 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kgrank.operators.ranking import RankSettings
-from kgrank.queries import shared_sql as sql
 from kgrank.queries import streams
+from kgrank.queries import shared_sql as sql
 from kgrank.sources.tables import SCHEMAS
 from kgrank.streaming.changes import HourlyActivity, LiveRanking, LiveTriples
 from kgrank.streaming.dumps import TermDegrees, TripleCounts
-from kgrank.streaming.feeds import stream_changes, stream_dump
-from kgrank.streaming.upserts import UpsertTable
+from kgrank.streaming.feeds import UpsertTable, stream_changes, stream_dump
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.model import DenseGraph
 from tests.samples import FRIENDS, at
