@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.llm import bpe
+from kgrank.llm.bpe import ENCODING_RANKS, MULTILINGUAL_RANKS, read_tokens
 from kgrank.llm.decontamination import find_contamination
-from kgrank.llm.documents import keep_documents
+from kgrank.llm.documents import SCHEMAS, keep_documents
 from kgrank.llm.exact_dedup import find_copies
 from kgrank.llm.jaccard_join import similarity_components
 from kgrank.llm.language_id import identify_languages, train_language_model
-from kgrank.llm.tables import read_table
-from kgrank.llm.vocabulary import ENCODING_RANKS, MULTILINGUAL_RANKS, read_tokens
 from kgrank.plans.checkpoints import stage_result
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -53,7 +52,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = spark.read.schema(SCHEMAS["benchmark"]).parquet(f"{sf_dir}/benchmark.parquet")
+    found = find_contamination(docs, benchmark)
     return keep_documents(docs, found, ~F.col("contaminated"))
 
 
@@ -78,7 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared folder as Parquet and read again. The one before it, and
     whatever else its stage stored, is removed then.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    stored = spark.read.schema(SCHEMAS["documents"]).parquet(f"{sf_dir}/documents.parquet")
+    docs, previous = stored, None
     for name, apply in STAGES:
         written = stage_result(apply, spark, docs, sf_dir)
         log.info("Stage %s wrote %d rows", name, written.count)

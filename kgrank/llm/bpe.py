@@ -8,18 +8,24 @@ leftmost pair of lowest rank, the matrix loses a column, and finished rows leave
 from __future__ import annotations
 
 import heapq
+import os
+from base64 import b64decode
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kgrank.llm.batches import Columns, lists, map_texts, offsets_of, raw_bytes
 from kgrank.llm.documents import texts
-from kgrank.llm.hashing import KeyTable
+from kgrank.llm.text_arrays import Columns, KeyTable, lists, map_texts, offsets_of, raw_bytes
+
+ENCODING_RANKS = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +35,21 @@ _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 _NONE = np.iinfo(np.int32).max
 
 
+def read_tokens(file_name: str, folder: str | None = None) -> list[bytes]:
+    """Return the tokens of a rank file in order of rank, which is also their id.
+
+    ``folder`` defaults to the environment variable ``TOKENIZER_DIR``. The file is read where the
+    job starts; executors do not need it.
+    """
+    lines = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_bytes().splitlines()
+    by_rank = {int(rank): b64decode(token) for token, rank in map(bytes.split, filter(None, lines))}
+    if sorted(by_rank) != list(range(len(by_rank))):
+        raise ValueError(f"The ranks in {file_name} do not run from 0 without gaps")
+    if len({token for token in by_rank.values() if len(token) == 1}) < 256:
+        raise ValueError(f"{file_name} lacks a token for some byte")
+    return [by_rank[rank] for rank in range(len(by_rank))]
+
+
 class BytePairCodec:
     """Encodes and decodes arrays of texts. A token's position in ``tokens`` is its rank and id."""
 
@@ -158,5 +179,5 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
         for batch in batches:
             yield batch.select(["doc_id"]).append_column("decoded", codec.decode(batch["ids"]))
 
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
+    rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids")
     return rows.mapInArrow(run, "doc_id long, decoded binary")

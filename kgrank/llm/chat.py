@@ -102,13 +102,20 @@ def expand_examples(
         _rendered(turns, template)
         .groupBy("conv_id")
         .agg(
-            F.expr("array_join(sort_array(collect_list((n_turns, piece))).piece, '') AS whole"),
+            F.array_join(
+                F.sort_array(F.collect_list(F.struct("n_turns", "piece")))["piece"], ""
+            ).alias("whole"),
             F.sort_array(F.collect_list(F.when(is_target, target))).alias("targets"),
         )
     )
     dealt = _spread(conversations, chars_per_task)
-    return dealt.select("conv_id", "whole", F.inline("targets")).selectExpr(
-        "conv_id", "n_turns", "is_whole", "left(whole, int(stop)) AS text", "loss_start", "loss_end"
+    return dealt.select("conv_id", "whole", F.inline("targets")).select(
+        "conv_id",
+        "n_turns",
+        "is_whole",
+        F.left("whole", F.col("stop").cast("int")).alias("text"),
+        "loss_start",
+        "loss_end",
     )
 
 
@@ -120,27 +127,33 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
         ``loss_chars`` and ``loss_sha256``, over all unescaped text under the loss, in order;
         ``formatted_chars`` of all examples together; and ``n_examples``.
     """
-    masked = F.expr("substr(text, int(loss_start) + 1, int(loss_end - loss_start))")
+    masked = F.substr(
+        "text",
+        F.col("loss_start").cast("int") + 1,
+        (F.col("loss_end") - F.col("loss_start")).cast("int"),
+    )
     parsed = examples.select(
         "conv_id",
         F.struct("n_turns", template.unescape(masked).alias("text")).alias("reply"),
         F.length("text").alias("n_chars"),
         F.when(F.col("is_whole"), template.parse(F.col("text"))).alias("turns"),
     )
-    lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    lines = F.array_join(
+        F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""
+    )
     totals = parsed.groupBy("conv_id").agg(
-        F.expr("bigint(max(array_size(turns))) AS n_turns"),
-        F.expr(f"max(sha2({lines}, 256)) AS turns_sha256"),
-        F.expr("array_join(sort_array(collect_list(reply)).text, '') AS loss"),
-        F.expr("sum(n_chars) AS formatted_chars"),
-        F.expr("count(*) AS n_examples"),
+        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+        F.max(F.sha2(lines, 256)).alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("loss"),
+        F.sum("n_chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
     )
-    return totals.selectExpr(
+    return totals.select(
         "conv_id",
         "n_turns",
         "turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
         "n_examples",
     )
@@ -148,7 +161,10 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Format each turn as a ``piece``, and find its number and where it stops in the whole."""
-    role, text = F.expr("nvl(string(role), '')"), F.expr("nvl(string(text), '')")
+    role, text = (
+        F.coalesce(F.col("role").cast("string"), F.lit("")),
+        F.coalesce(F.col("text").cast("string"), F.lit("")),
+    )
     filled = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = filled.withColumns(
@@ -172,11 +188,16 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
 def _spread(conversations: DataFrame, chars_per_task: int) -> DataFrame:
     """Deal the targets of long conversations out to several tasks; the others stay in place."""
-    sized = conversations.selectExpr("*", f"int(1 + {chars_per_task} div length(whole)) AS share")
-    long = sized.where("size(targets) > share").selectExpr(
-        "*", "explode(sequence(1, size(targets), share)) AS first"
+    sized = conversations.select(
+        "*",
+        (1 + F.call_function("div", F.lit(chars_per_task), F.length("whole")))
+        .cast("int")
+        .alias("share"),
+    )
+    long = sized.where(F.size("targets") > F.col("share")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.size("targets"), "share")).alias("first")
     )
     dealt = long.withColumn("targets", F.slice("targets", "first", "share"))
     # Without an explicit count, Spark would merge the tasks again because their input is small.
     dealt = dealt.repartition(shuffle_partitions(dealt.sparkSession), "conv_id", "first")
-    return sized.where("size(targets) <= share").unionByName(dealt.drop("first"))
+    return sized.where(F.size("targets") <= F.col("share")).unionByName(dealt.drop("first"))

@@ -8,18 +8,28 @@ consistently: what was one value in the item must be one value in the document.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.llm.batches import Columns, lists, map_texts, offsets_of
 from kgrank.llm.documents import keyed_texts, text_of
-from kgrank.llm.hashing import hash_windows
-from kgrank.llm.templates import NAME, PLACEHOLDERS, Canonical, canonicalize
+from kgrank.llm.text_arrays import (
+    SPACE,
+    Columns,
+    Words,
+    hash_values,
+    hash_windows,
+    lists,
+    map_texts,
+    offsets_of,
+    split_at_spaces,
+    translated,
+)
 from kgrank.plans.checkpoints import Measured, stage
 from kgrank.plans.joins import balanced_join
 
@@ -29,6 +39,35 @@ _FILTER_SHIFT = 64 - 21
 # A template with fewer words beside its slots would fit all kinds of unrelated text.
 _MIN_FIXED_WORDS = 4
 
+NUMBER, UNIT, NAME = PLACEHOLDERS = ("<number>", "<unit>", "<name>")
+
+# English number words.
+_NUMBERS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen
+""".split()
+# Units of length, mass, volume, time, speed, money and proportion. Plurals in -s count too.
+_UNITS = """
+    mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre
+    inch inches ft foot feet yard mile
+    mg g kg milligram gram kilogram ton tonne oz ounce lb pound
+    ml l milliliter liter millilitre litre cup pint quart gallon
+    sec second min minute h hr hour day week month year
+    mph kph
+    cent dollar euro yen rupee usd eur gbp
+    percent degree
+""".split()
+# Words that often open a sentence, and are no names although they then have a capital.
+_OPENERS = """
+    a an the this that these those each every all some there it i you he she we they his her their
+    and but or so if then after before in on at by for from of to with as
+    how what when where which who why is are was were do does did can will find calculate
+""".split()
+
+_KEPT_ASCII = f"{ascii_letters}{digits}.,".encode()
+_WITHOUT_SYMBOLS = bytes(b if b >= 0x80 or b in _KEPT_ASCII else SPACE for b in range(256))
+
 
 class Overlap(NamedTuple):
     """How much of an item makes a document contaminated.
@@ -73,23 +112,23 @@ def find_contamination(
 
     scanned = stage(map_texts(keyed_texts(docs), probe, _WINDOWS)).rows
     probes = scanned.select("row_key", F.inline("windows"))
-    hits = balanced_join(probes, items, ["hash"]).where("form = item_form")
+    hits = balanced_join(probes, items, ["hash"]).where(F.col("form") == F.col("item_form"))
     found = _matched_items(hits, overlap).groupBy("row_key")
     best = found.agg(
-        F.expr("count(*) AS n_items"),
-        F.expr(
-            "min_by((item_id, matched_words, coverage, reparameterised),"
-            " (-coverage, reparameterised, item_id, item_key)) AS best"
-        ),
+        F.count("*").alias("n_items"),
+        F.min_by(
+            F.struct("item_id", "matched_words", "coverage", "reparameterised"),
+            F.struct(-F.col("coverage"), "reparameterised", "item_id", "item_key"),
+        ).alias("best"),
     )
-    return scanned.join(best, "row_key", "left").selectExpr(
+    return scanned.join(best, "row_key", "left").select(
         "doc_id",
-        "best IS NOT NULL AS contaminated",
-        "nvl(n_items, 0) AS n_items",
+        F.col("best").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "best.item_id",
-        "nvl(best.matched_words, 0L) AS matched_words",
-        "nvl(best.coverage, 0D) AS coverage",
-        "nvl(best.reparameterised, false) AS reparameterised",
+        F.coalesce("best.matched_words", F.lit(0).cast("long")).alias("matched_words"),
+        F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
+        F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
         "text_hash",
     )
 
@@ -101,28 +140,34 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> Measured:
         return _windows(canonicalize(strings), widths, lambda hashes: np.ones(len(hashes), bool))
 
     items = benchmark.select("item_id", text_of(benchmark))
-    keyed = items.selectExpr("*", "xxhash64(item_id, text) AS item_key")
+    keyed = items.select("*", F.xxhash64("item_id", "text").alias("item_key"))
     windows = map_texts(keyed, cut, _WINDOWS, slice_bytes=2**18).select("*", F.inline("windows"))
-    width = "size(split(item_form, ' '))"
-    named = windows.selectExpr(
+    width = F.size(F.split("item_form", " "))
+    named = windows.select(
         "hash",
         "item_key",
         "item_id",
-        "n_words AS item_length",
-        "at AS item_at",
-        "form AS item_form",
-        "words AS item_words",
+        F.col("n_words").alias("item_length"),
+        F.col("at").alias("item_at"),
+        F.col("form").alias("item_form"),
+        F.col("words").alias("item_words"),
     )
-    widest = named.where(f"{width} = least(item_length, {overlap.window_words})")
+    widest = named.where(width == F.least("item_length", F.lit(overlap.window_words)))
     specific = widest.where(F.col("item_length") >= overlap.min_item_words)
-    return stage(specific.distinct(), widths=f"collect_set({width})")
+    return stage(specific.distinct(), widths=F.collect_set(width))
 
 
 def _hash_filter(windows: DataFrame) -> np.ndarray:
     """Build a Bloom filter of 16 MiB. A huge benchmark fills it, which costs time but no match."""
-    mask = "shiftleft(1L, int(hash >> 8 & 63)) | shiftleft(1L, int(hash >> 16 & 63))"
+    mask = F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftright("hash", 8).bitwiseAND(63).cast("int")
+    ).bitwiseOR(
+        F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.shiftright("hash", 16).bitwiseAND(63).cast("int")
+        )
+    )
     word = F.shiftrightunsigned("hash", _FILTER_SHIFT).alias("word")
-    filled = windows.groupBy(word).agg(F.expr(f"bit_or({mask}) AS bits")).toArrow()
+    filled = windows.groupBy(word).agg(F.bit_or(mask).alias("bits")).toArrow()
     bits = np.zeros(2 ** (64 - _FILTER_SHIFT), np.int64)
     bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return bits.view(np.uint64)
@@ -170,43 +215,107 @@ def _windows(
 
 def _matched_items(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Line matching windows up, drop inconsistent line-ups, and keep the items covered enough."""
-    aligned = hits.selectExpr(
+    aligned = hits.select(
         "*",
-        "split(form, ' ') AS kind",
-        "split(item_words, ' ') AS old",
-        "split(words, ' ') AS new",
-    ).selectExpr(
+        F.split("form", " ").alias("kind"),
+        F.split("item_words", " ").alias("old"),
+        F.split("words", " ").alias("new"),
+    ).select(
         "*",
-        "sequence(item_at, item_at + size(kind) - 1) AS places",
-        "filter(arrays_zip(kind, old, new), word -> word.kind != word.old) AS slots",
+        F.sequence("item_at", F.col("item_at") + F.size("kind") - 1).alias("places"),
+        F.filter(
+            F.arrays_zip("kind", "old", "new"), lambda word: word["kind"] != word["old"]
+        ).alias("slots"),
     )
     item = ("row_key", "item_key", "item_id", "item_length")
-    offset, is_verbatim = F.expr("at - item_at"), F.expr("form = words AS is_verbatim")
+    offset = F.col("at") - F.col("item_at")
+    is_verbatim = (F.col("form") == F.col("words")).alias("is_verbatim")
     line_ups = (
         aligned.repartition("row_key")
         .groupBy(*item, offset, is_verbatim)
         .agg(
-            F.expr("array_distinct(flatten(collect_list(places))) AS places"),
-            F.expr("array_distinct(flatten(collect_list(slots))) AS slots"),
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+            F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
         )
     )
     # One value must not get two replacements, and two names must not get the same.
-    names = f"filter(slots, slot -> slot.kind = '{NAME}').new"
-    conflicts = F.expr(
-        f"size(slots) - size(array_distinct(slots.old))"
-        f" + size({names}) - size(array_distinct({names}))"
+    names = F.filter("slots", lambda slot: slot["kind"] == NAME)["new"]
+    conflicts = (
+        F.size("slots")
+        - F.size(F.array_distinct("slots.old"))
+        + F.size(names)
+        - F.size(F.array_distinct(names))
     )
     n_slots = F.size("slots")
     consistent = line_ups.where(n_slots - conflicts >= overlap.min_consistency * n_slots)
 
-    def covered(condition: str) -> str:
-        return f"bigint(size(array_distinct(flatten(collect_set(if({condition}, places, NULL))))))"
+    def covered(places: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places)))).cast("long")
 
+    n_matched = covered(F.col("places"))
+    n_verbatim = covered(F.when(F.col("is_verbatim"), F.col("places")))
     matched = consistent.groupBy(*item).agg(
-        F.expr(f"{covered('true')} AS matched_words"),
-        F.expr(f"{covered('true')} > {covered('is_verbatim')} AS reparameterised"),
+        n_matched.alias("matched_words"), (n_matched > n_verbatim).alias("reparameterised")
     )
-    return matched.selectExpr("*", "matched_words / item_length AS coverage").where(
+    return matched.select(
+        "*", (F.col("matched_words") / F.col("item_length")).alias("coverage")
+    ).where(
         (F.col("matched_words") >= overlap.enough_words)
         | (F.col("coverage") >= overlap.enough_share)
     )
+
+
+class Canonical(NamedTuple):
+    """Some texts as positions in one list of spellings, which starts with the placeholders.
+
+    Attributes:
+        words: Every word in lower case.
+        template: The same, but with a placeholder for each number, unit and name.
+        bounds: The offsets of the texts in both.
+    """
+
+    spellings: pa.Array
+    hashes: np.ndarray
+    words: np.ndarray
+    template: np.ndarray
+    bounds: np.ndarray
+
+
+def canonicalize(texts: pa.Array) -> Canonical:
+    """Split texts into words, without their punctuation, and find the slots among those.
+
+    A number starts with a digit or is a number word. A unit is a known one right after a number.
+    A name is any other word that starts with a capital, unless it is a common sentence opener.
+    """
+    split = _split(texts)
+    distinct, codes = split.distinct()
+    written = pc.ascii_ltrim(distinct.cast(pa.string()), " ")
+    lowered, initials = pc.utf8_lower(written), pc.utf8_slice_codeunits(written, 0, 1)
+
+    def among(listed: list[str]) -> np.ndarray:
+        return np.asarray(pc.is_in(lowered, pa.array(listed)))
+
+    is_number = (np.asarray(pc.utf8_is_digit(initials)) | among(_NUMBERS))[codes]
+    is_name = (np.asarray(pc.utf8_is_upper(initials)) & ~among(_OPENERS))[codes]
+    after_number = np.append(False, is_number)
+    after_number[split.bounds] = False
+    is_unit = among([*_UNITS, *(f"{unit}s" for unit in _UNITS)])[codes] & after_number[:-1]
+
+    words = codes + len(PLACEHOLDERS)
+    template = np.select([is_number, is_unit, is_name], range(len(PLACEHOLDERS)), words)
+    spellings = pa.concat_arrays([pa.array(PLACEHOLDERS), lowered])
+    return Canonical(spellings, hash_values(spellings), words, template, split.bounds)
+
+
+def _split(texts: pa.Array) -> Words:
+    data, offsets = translated(texts, _WITHOUT_SYMBOLS)
+
+    def is_digit(positions: np.ndarray) -> np.ndarray:
+        return data.take(positions, mode="clip") - np.uint8(ord("0")) < 10
+
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    data[marks[~(is_digit(marks - 1) & is_digit(marks + 1))]] = SPACE
+    # In UTF-8 these bytes lead U+0080 to U+00BF and U+2000 to U+2FFF: spaces, quotes and symbols.
+    for lead, length in ((0xC2, 2), (0xE2, 3)):
+        data[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = SPACE
+    return split_at_spaces(data, offsets)

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from kgrank.plans.checkpoints import stage
 from kgrank.plans.joins import join_side
 
+# The Parquet tables of a corpus folder.
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
+}
+
 
 def text_of(docs: DataFrame) -> Column:
     """Return the ``text`` column as well-formed UTF-8 that is never null."""
@@ -35,7 +43,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def is_held_out(folds: int) -> Column:
     """Tell whether a ``doc_id`` lies in the one fold that is kept for testing. Null does not."""
-    return F.expr(f"crc32(string(doc_id)) % {folds} <=> 0")
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
 def same_document(left: DataFrame, right: DataFrame) -> Column:
@@ -52,7 +60,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, kept: Column) -> DataFr
     tally = verdicts.groupBy("doc_id", "text_hash").agg(
         F.bool_and(kept).alias("all_stay"), F.bool_or(kept).alias("one_stays")
     )
-    exceptions = stage(tally.where("NOT all_stay"), repeated="count_if(one_stays)")
+    exceptions = stage(tally.where(~F.col("all_stay")), repeated=F.count_if("one_stays"))
 
     def against(listed: DataFrame, how: str) -> DataFrame:
         same_id = docs["doc_id"].eqNullSafe(listed["doc_id"])
@@ -62,7 +70,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, kept: Column) -> DataFr
     untouched = against(exceptions.rows, "anti")
     if not exceptions.metrics["repeated"]:
         return untouched
-    repeated = against(exceptions.rows.where("one_stays"), "semi")
+    repeated = against(exceptions.rows.where(F.col("one_stays")), "semi")
     return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from kgrank.llm.batches import SLICE_BYTES
 from kgrank.llm.documents import keyed_texts
+from kgrank.llm.text_arrays import SLICE_BYTES
 from kgrank.plans.checkpoints import Checkpoint, stage
 from kgrank.session import shuffle_partitions
 
@@ -70,14 +70,17 @@ def find_copies(
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge(batches, table_bytes, ignored, holds_all_copies=False)
 
-    records = keyed_texts(docs).selectExpr(
-        *_OF_RECORD, "length(text) AS n_chars", "1L AS group_size", "binary(text) AS content"
+    records = keyed_texts(docs).select(
+        *_OF_RECORD,
+        F.length("text").alias("n_chars"),
+        F.lit(1).cast("long").alias("group_size"),
+        F.col("text").cast("binary").alias("content"),
     )
     spills = [_spill(records.mapInArrow(merge_partition, from_arrow_schema(_SPILL)))]
     while spills[-1].metrics["open_bytes"]:
         spills.append(_partition(spills[-1], table_bytes, seed=len(spills)))
 
-    judged = _resolve(spills).withColumn("kept", F.expr("row_key = leader_key"))
+    judged = _resolve(spills).withColumn("kept", F.col("row_key") == F.col("leader_key"))
     columns = ("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash")
     result = stage(judged.select(*columns))
     for spill in spills:
@@ -86,7 +89,7 @@ def find_copies(
 
 
 def _spill(rows: DataFrame) -> Checkpoint:
-    return stage(rows, open_bytes=f"sum(bigint(length(content)) + {_RECORD_BYTES})")
+    return stage(rows, open_bytes=F.sum(F.length("content").cast("long") + _RECORD_BYTES))
 
 
 def _partition(spill: Checkpoint, table_bytes: int, seed: int) -> Checkpoint:
@@ -100,7 +103,11 @@ def _partition(spill: Checkpoint, table_bytes: int, seed: int) -> Checkpoint:
         _BUCKETS_PER_TASK * shuffle_partitions(spill.rows.sparkSession),
     )
     bucket = F.pmod(F.xxhash64(F.lit(seed), "content"), F.lit(n_buckets))
-    buckets = spill.rows.where("content IS NOT NULL").withColumn("bucket", bucket).groupBy("bucket")
+    buckets = (
+        spill.rows.where(F.col("content").isNotNull())
+        .withColumn("bucket", bucket)
+        .groupBy("bucket")
+    )
     return _spill(buckets.applyInArrow(merge_bucket, from_arrow_schema(_SPILL)))
 
 
@@ -109,9 +116,11 @@ def _resolve(spills: list[Checkpoint]) -> DataFrame:
     rows = spills[0].rows.select(*_OF_RECORD, *_OF_GROUP)
     if len(spills) == 1:
         return rows
-    leaders = _resolve(spills[1:]).selectExpr("row_key AS link", *_OF_GROUP)
-    waiting = rows.where("text_sha256 IS NULL").selectExpr("leader_key AS link", *_OF_RECORD)
-    settled = rows.where("text_sha256 IS NOT NULL")
+    leaders = _resolve(spills[1:]).select(F.col("row_key").alias("link"), *_OF_GROUP)
+    waiting = rows.where(F.col("text_sha256").isNull()).select(
+        F.col("leader_key").alias("link"), *_OF_RECORD
+    )
+    settled = rows.where(F.col("text_sha256").isNotNull())
     return settled.unionByName(waiting.join(leaders, "link").drop("link"))
 
 

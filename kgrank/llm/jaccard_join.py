@@ -8,29 +8,47 @@
    and reports just enough links to connect what belongs together.
 5. A neighbourhood that took several tiles gets a second round, which holds only the texts outside
    its largest component against the rest. A huge group of near copies thus costs linear work.
+
+A sketch has 2^64 bits, and each shingle flips the one that its hash names. It is stored as the
+sorted positions of its set bits. Shingles that two sets share cancel in the XOR of their sketches,
+so the Hamming distance is at most the size of the symmetric difference. Two things follow:
+
+- Cut into blocks, two sketches differ in no more blocks than that. This is the pigeonhole filter.
+- Folded by XOR into a few bits per shingle, they are no further apart. This is the Hamming filter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kgrank.llm.batches import Columns, map_texts
-from kgrank.llm.counting import most_frequent
 from kgrank.llm.documents import keyed_texts, same_document, texts
-from kgrank.llm.parity_sketch import BlockRanking, Similarity, cut_blocks, link_texts, sketch_texts
-from kgrank.llm.words import split_words
+from kgrank.llm.text_arrays import (
+    SPREAD,
+    Columns,
+    KeyTable,
+    Words,
+    hash_windows,
+    map_texts,
+    most_frequent,
+    offsets_of,
+    split_words,
+)
 from kgrank.operators.components import connected_components
 from kgrank.plans.checkpoints import Checkpoint, Measured, stage
 from kgrank.plans.joins import join_side, lookup
 from kgrank.session import shuffle_partitions
 
-NEAR_DUPLICATE = Similarity(shingle_words=5, percent=80)
+_FOLDED_BITS_PER_SHINGLE = 8
+# Extra blocks make it unlikely that the few shingles of a small set all share one.
+_SPARE_BLOCKS = 16
 
 # What a text is taken to weigh in a tile besides its bytes; this bounds the number of texts.
 _TEXT_BYTES = 1024
@@ -39,6 +57,127 @@ _SAMPLING_STRIDE = 32
 _MAX_COMMON_BLOCKS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two texts link if ``percent`` or more of the distinct word shingles in either are in both."""
+
+    shingle_words: int = 5
+    percent: int = 80
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.percent <= 100:
+            raise ValueError("Shingles need a word, and the percentage must lie between 1 and 100")
+
+    def max_difference(self, size: int, other_size: int | np.ndarray) -> int | np.ndarray:
+        """Return the largest symmetric difference at which sets of two sizes still link."""
+        return (size + other_size) * (100 - self.percent) // (100 + self.percent)
+
+    def bands(self, size: int) -> Iterator[tuple[int, int]]:
+        """Give the size bands in which a set can meet a partner, and their greatest difference.
+
+        Band ``b`` holds the sizes up to ``2**b``. A pair meets in the band of its larger set.
+        """
+        if size:
+            largest = size * 100 // self.percent
+            for band in range((size - 1).bit_length(), (largest - 1).bit_length() + 1):
+                yield band, self.max_difference(size, min(largest, 2**band))
+
+
+NEAR_DUPLICATE = Similarity(shingle_words=5, percent=80)
+
+
+class BlockRanking:
+    """One order of all blocks: rare before common, then full before sparse, and empty ones last.
+
+    If two sketches differ in at most ``d`` blocks, the first block on which they agree is among
+    the first ``d + 1`` of both. That holds for any order, so this one affects only the cost.
+    """
+
+    def __init__(self, common: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> None:
+        self._common = KeyTable(common)
+        self._counts = np.append(counts, 0)
+        self._labels = labels
+
+    def choose(self, sketch: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+        """Pick a sketch's first blocks: the signatures of rare ones, and the labels of the rest."""
+        rare, labels = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for band, difference in similarity.bands(len(sketch)):
+            signatures, weights = cut_blocks(sketch, band, similarity)
+            found = self._common.find(signatures)
+            first = np.lexsort((-weights, self._counts[found], weights == 0))[: difference + 1]
+            found = found[first]
+            rare.append(signatures[first[found < 0]])
+            labels.append(self._labels[found[found >= 0]])
+        return np.concatenate(rare), np.unique(np.concatenate(labels))
+
+
+def sketch_texts(words: Words, similarity: Similarity) -> list[np.ndarray]:
+    """Sketch each text. One that is shorter than a shingle has all its words as the only one."""
+    hashes, width = words.hashes(), similarity.shingle_words
+    windows = hash_windows(hashes, width)
+    sketches = []
+    for first, end in pairwise(words.bounds.tolist()):
+        if end - first < width:
+            sketches.append(hash_windows(hashes[first:end], max(1, end - first)))
+        else:
+            bits = np.sort(windows[first : end - width + 1])
+            sketches.append(bits[np.append(True, bits[1:] != bits[:-1])])
+    return sketches
+
+
+def cut_blocks(
+    sketch: np.ndarray, band: int, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return a signature of each block's band, place and bits, and the number of its set bits."""
+    n_blocks = 2 * similarity.max_difference(2**band, 2**band) + _SPARE_BLOCKS
+    blocks = ((sketch >> 32) * np.uint64(n_blocks)) >> 32
+    weights = np.bincount(blocks.view(np.int64), minlength=n_blocks)
+    parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(sketch))[offsets_of(weights)]
+    places = np.arange(band << 40, (band << 40) + n_blocks, dtype=np.uint64)
+    return ((parity[1:] ^ parity[:-1]) + places * SPREAD).view(np.int64), weights
+
+
+def fold(sketches: Sequence[np.ndarray]) -> np.ndarray:
+    """Fold sketches into the rows of one matrix of 64-bit words."""
+    sizes = [len(sketch) for sketch in sketches]
+    width = max(sizes) * _FOLDED_BITS_PER_SHINGLE // 64 + 1
+    bits = ((np.concatenate(sketches) >> 32) * np.uint64(64 * width)) >> 32
+    cells = np.repeat(np.arange(len(sizes)) * width, sizes) + (bits >> 6).view(np.int64)
+    folded = np.zeros(len(sizes) * width, np.uint64)
+    np.bitwise_xor.at(folded, cells, np.uint64(1) << (bits & 63))
+    return folded.reshape(len(sizes), width)
+
+
+def link_texts(words: Words, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Give all texts that links or equal labels connect the smallest label among them.
+
+    Only pairs that are not yet connected are looked at, and only those that pass the Hamming
+    filter are verified, on the text of their shingles.
+    """
+    sketches = sketch_texts(words, similarity)
+    sizes, folded, labels = np.array(list(map(len, sketches))), fold(sketches), labels.copy()
+    for text in range(len(labels) - 1):
+        others = text + 1 + np.flatnonzero(labels[text + 1 :] != labels[text])
+        distances = np.bitwise_count(folded[others] ^ folded[text]).sum(axis=1, dtype=np.int64)
+        close = others[distances <= similarity.max_difference(sizes[text], sizes[others])]
+        own = _shingles(words, text, similarity) if len(close) else set()
+        for other in close:
+            if labels[other] != labels[text]:
+                theirs = _shingles(words, other, similarity)
+                shared = len(own & theirs)
+                if 100 * shared >= similarity.percent * (len(own) + len(theirs) - shared):
+                    smaller, larger = sorted((labels[text], labels[other]))
+                    labels[labels == larger] = smaller
+    return labels
+
+
+def _shingles(words: Words, text: int, similarity: Similarity) -> set[bytes]:
+    starts = words.starts[words.bounds[text] : words.bounds[text + 1] + 1]
+    content, cuts = words.data[starts[0] : starts[-1]].tobytes(), (starts - starts[0]).tolist()
+    width = min(similarity.shingle_words, len(cuts) - 1)
+    return {content[start:end] for start, end in zip(cuts, cuts[width:])}
+
+
 def similarity_components(
     docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE, tile_bytes: int = 8 * 2**20
 ) -> DataFrame:
@@ -64,7 +203,7 @@ def similarity_components(
     links = _link_tiles(_first_tiles(sized.rows), contents.rows, similarity)
     roots = connected_components(links.union(copies.rows))
     if sized.metrics["split"]:
-        split = _with_root(sized.rows.where("parts > 1"), roots)
+        split = _with_root(sized.rows.where(F.col("parts") > 1), roots)
         links = stage(_link_tiles(_second_tiles(split, tile_bytes), contents.rows, similarity))
         if links.count:
             roots = connected_components(links.rows.union(roots.rows))
@@ -87,13 +226,13 @@ def _rank_blocks(docs: DataFrame, similarity: Similarity) -> BlockRanking:
         sketches = sketch_texts(split_words(strings), similarity)
         return [[np.concatenate(list(blocks_of(sketch))) for sketch in sketches]]
 
-    sample = texts(docs).drop("doc_id").where(f"text_hash % {_SAMPLING_STRIDE} = 0")
+    sample = texts(docs).drop("doc_id").where(F.col("text_hash") % _SAMPLING_STRIDE == 0)
     blocks = map_texts(sample, all_blocks, "blocks array<long>")
-    holders = blocks.selectExpr("text_hash", "explode(blocks) AS block").groupBy("block")
+    holders = blocks.select("text_hash", F.explode("blocks").alias("block")).groupBy("block")
     counts = holders.agg(
-        F.expr("count(*) AS n"), F.expr("min(text_hash) AS label"), F.expr("max(text_hash) AS last")
+        F.count("*").alias("n"), F.min("text_hash").alias("label"), F.max("text_hash").alias("last")
     )
-    shared = stage(counts.where("label != last").drop("last"))
+    shared = stage(counts.where(F.col("label") != F.col("last")).drop("last"))
     head = most_frequent(shared.rows, _MAX_COMMON_BLOCKS)
     shared.release()
     return BlockRanking(*(head[name].to_numpy() for name in ("block", "n", "label")))
@@ -121,22 +260,22 @@ def _profile(docs: DataFrame, similarity: Similarity) -> Checkpoint:
 
 def _copies(rows: DataFrame) -> Checkpoint:
     """Return ``(node, original)`` for each text that has the same words as an earlier one."""
-    filled = rows.where("n_shingles > 0").select("node", "digest")
-    groups = filled.groupBy("digest").agg(F.expr("min(node) AS original"), F.expr("count(*) AS n"))
-    originals = stage(groups.where("n > 1").drop("n"))
+    filled = rows.where(F.col("n_shingles") > 0).select("node", "digest")
+    groups = filled.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("n"))
+    originals = stage(groups.where(F.col("n") > 1).drop("n"))
     paired = lookup(filled, originals, ["digest"], keys_from=filled)
-    return stage(paired.where("node != original").select("node", "original"))
+    return stage(paired.where(F.col("node") != F.col("original")).select("node", "original"))
 
 
 def _neighbourhoods(profiles: DataFrame) -> Checkpoint:
     """Return the distinct ``(hood, node)``. Common blocks, the hot keys, are labelled already."""
-    holders = profiles.selectExpr("node", "explode(rare) AS block").selectExpr(
-        "min(node) OVER (PARTITION BY block) AS hood",
+    holders = profiles.select("node", F.explode("rare").alias("block")).select(
+        F.min("node").over(Window.partitionBy("block")).alias("hood"),
         "node",
-        "count(*) OVER (PARTITION BY block) AS n",
+        F.count("*").over(Window.partitionBy("block")).alias("n"),
     )
-    by_common = profiles.selectExpr("explode(common) AS hood", "node")
-    return stage(holders.where("n > 1").drop("n").union(by_common).distinct())
+    by_common = profiles.select(F.explode("common").alias("hood"), "node")
+    return stage(holders.where(F.col("n") > 1).drop("n").union(by_common).distinct())
 
 
 def _fetch(docs: DataFrame, candidates: Measured) -> Checkpoint:
@@ -150,35 +289,51 @@ def _with_parts(members: DataFrame, candidates: Measured, tile_bytes: int) -> Ch
     """Add the number of ``parts`` of each member's neighbourhood, and its most typical text."""
     weighed = members.join(join_side(candidates.project("node", "weight", "n_rare")), "node")
     hoods = weighed.groupBy("hood").agg(
-        F.expr(f"least(count(*), ceil(sum(weight) / {tile_bytes})) AS parts"),
-        F.expr("min((n_rare, node)).node AS centre"),
-        F.expr("count(*) AS n"),
+        F.least(F.count("*"), F.ceil(F.sum("weight") / tile_bytes)).alias("parts"),
+        F.min(F.struct("n_rare", "node"))["node"].alias("centre"),
+        F.count("*").alias("n"),
+    )
+    joined = lookup(
+        weighed, stage(hoods.where(F.col("n") > 1).drop("n")), ["hood"], keys_from=members
     )
-    joined = lookup(weighed, stage(hoods.where("n > 1").drop("n")), ["hood"], keys_from=members)
-    return stage(joined, split="count_if(parts > 1)")
+    return stage(joined, split=F.count_if(F.col("parts") > 1))
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
     """Make a tile of each part. The centre joins all of them, so that their components meet."""
-    own = "array(pmod(xxhash64(node), parts))"
-    tile = f"explode(if(node = centre, sequence(0L, parts - 1), {own})) AS tile"
-    return members.selectExpr("hood", tile, "node", "node AS label")
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("parts")))
+    tile = F.explode(
+        F.when(
+            F.col("node") == F.col("centre"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+        ).otherwise(own)
+    ).alias("tile")
+    return members.select("hood", tile, "node", F.col("node").alias("label"))
 
 
 def _second_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Pair each part of the texts outside a neighbourhood's main component with every part."""
     components = members.groupBy("hood", "root").agg(F.sum("weight").alias("weight"))
     hoods = components.groupBy("hood").agg(
-        F.expr("max((weight, root)).root AS main"),
-        F.expr(f"ceil(max(weight) / {tile_bytes}) AS inside"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {tile_bytes}) AS outside"),
+        F.max(F.struct("weight", "root"))["root"].alias("main"),
+        F.ceil(F.max("weight") / tile_bytes).alias("inside"),
+        F.ceil((F.sum("weight") - F.max("weight")) / tile_bytes).alias("outside"),
+    )
+    undecided = lookup(
+        members, stage(hoods.where(F.col("outside") > 0)), ["hood"], keys_from=members
+    )
+    part = F.when(
+        F.col("root") == F.col("main"),
+        F.col("outside") + F.pmod(F.xxhash64("node"), F.col("inside")),
+    ).otherwise(F.pmod(F.xxhash64("node"), F.col("outside")))
+    partners = F.sequence(
+        F.lit(0).cast("long"),
+        F.col("outside") - 1 + F.when(F.col("root") == F.col("main"), 0).otherwise(F.col("inside")),
+    )
+    paired = undecided.select("*", part.alias("part"), F.explode(partners).alias("partner"))
+    tile = (F.greatest("part", "partner") * F.col("outside") + F.least("part", "partner")).alias(
+        "tile"
     )
-    undecided = lookup(members, stage(hoods.where("outside > 0")), ["hood"], keys_from=members)
-    part = "if(root = main, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
-    partners = "sequence(0L, outside - 1 + if(root = main, 0, inside))"
-    paired = undecided.selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
-    tile = "greatest(part, partner) * outside + least(part, partner) AS tile"
-    return paired.selectExpr("hood", tile, "node", "root AS label")
+    return paired.select("hood", tile, "node", F.col("root").alias("label"))
 
 
 def _link_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,22 +352,23 @@ def _link_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -
 
 
 def _with_root(rows: DataFrame, roots: Measured) -> DataFrame:
-    joined = rows.join(join_side(roots.project("id AS node", "root")), "node", "left")
+    joined = rows.join(join_side(roots.project(F.col("id").alias("node"), "root")), "node", "left")
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
 def _name_components(placed: DataFrame) -> DataFrame:
     components = placed.groupBy("root").agg(
-        F.expr("min((doc_id IS NULL, doc_id, text_hash, node)) AS head"), F.expr("count(*) AS n")
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "node")).alias("head"),
+        F.count("*").alias("n"),
     )
-    groups = components.where("n > 1").selectExpr(
-        "root", "n", "head.doc_id AS first_id", "head.node AS first_node"
+    groups = components.where(F.col("n") > 1).select(
+        "root", "n", F.col("head.doc_id").alias("first_id"), F.col("head.node").alias("first_node")
     )
-    return lookup(placed, stage(groups), ["root"], "left", keys_from=placed).selectExpr(
+    return lookup(placed, stage(groups), ["root"], "left", keys_from=placed).select(
         "doc_id",
         "n_shingles",
-        "nvl(first_id, doc_id) AS component_id",
-        "nvl(n, 1) AS component_size",
-        "node = nvl(first_node, node) AS kept",
+        F.coalesce("first_id", "doc_id").alias("component_id"),
+        F.coalesce("n", F.lit(1)).alias("component_size"),
+        (F.col("node") == F.coalesce("first_node", "node")).alias("kept"),
         "text_hash",
     )

@@ -9,18 +9,26 @@ Texts are read in lower case, as words that each start with a space.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kgrank.llm.batches import Columns, map_texts, run_sums, slices
 from kgrank.llm.documents import text_of, texts
-from kgrank.llm.lattice import PieceTrie
-from kgrank.llm.words import Words, split_words
+from kgrank.llm.text_arrays import (
+    Columns,
+    KeyTable,
+    Words,
+    map_texts,
+    raw_bytes,
+    run_sums,
+    slices,
+    split_words,
+)
 from kgrank.plans.checkpoints import Checkpoint, stage
 from kgrank.plans.joins import join_side
 
@@ -122,12 +130,16 @@ def _draw_sample(docs: DataFrame, docs_per_language: int) -> Checkpoint:
     drawn = usable.withColumns({"lot": lot, "level": F.floor(_SAMPLE_LEVELS * F.log1p(lot))})
 
     levels = drawn.drop("text").distinct().groupBy("lang", "level").count()
-    running = levels.selectExpr("*", "sum(count) OVER (PARTITION BY lang ORDER BY level) AS taken")
-    fitting = running.where(f"taken <= {docs_per_language} OR taken = count")
+    running = levels.select(
+        "*", F.sum("count").over(Window.partitionBy("lang").orderBy("level")).alias("taken")
+    )
+    fitting = running.where(
+        (F.col("taken") <= docs_per_language) | (F.col("taken") == F.col("count"))
+    )
     cutoffs = stage(fitting.groupBy("lang").agg(F.max("level").alias("cutoff")))
-    chosen = drawn.join(join_side(cutoffs), "lang").where("level <= cutoff")
+    chosen = drawn.join(join_side(cutoffs), "lang").where(F.col("level") <= F.col("cutoff"))
     sample = chosen.select("lang", "text").distinct().repartition(_SAMPLE_PARTS)
-    return stage(sample, languages="collect_set(lang)")
+    return stage(sample, languages=F.collect_set("lang"))
 
 
 def _expected_counts(sample: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -155,3 +167,97 @@ def _count_pieces(strings: pa.Array, trie: PieceTrie, log_probabilities: np.ndar
     for run in _runs(distinct):
         counts += trie.lattice(distinct[run]).expected_counts(log_probabilities, weights[run])
     return counts
+
+
+class PieceTrie:
+    """A byte trie of pieces, walked from all positions at once. Every single byte is a piece."""
+
+    def __init__(self, pieces: Sequence[bytes]) -> None:
+        nodes, edges = {b"": 0}, []
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    nodes[piece[:end]] = len(nodes)
+                    edges.append(nodes[piece[: end - 1]] << 8 | piece[end - 1])
+        self.n_pieces = len(pieces)
+        self._edges = KeyTable(np.array(edges, np.int64))
+        self._piece_at = np.full(len(nodes), -1, np.int32)
+        self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
+
+    def lattice(self, words: pa.Array) -> Lattice:
+        """Find every occurrence of a piece within one of the words, which must not be empty."""
+        data, offsets = raw_bytes(words)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[offsets] = True
+        starts, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        found = [(starts[:0], starts[:0], self._piece_at[:0])]
+        while len(starts):
+            nodes = self._edges.find(nodes << 8 | data[starts + length]).astype(np.int64) + 1
+            length += 1
+            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
+            pieces = self._piece_at[nodes]
+            complete = np.flatnonzero(pieces >= 0)
+            found.append((starts[complete], starts[complete] + length, pieces[complete]))
+            inside = np.flatnonzero(~is_edge[starts + length])
+            starts, nodes = starts[inside], nodes[inside]
+        return Lattice(*map(np.concatenate, zip(*found)), offsets)
+
+
+class Lattice(NamedTuple):
+    """Arcs that each spell a piece, between byte positions of the words at ``offsets``."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    offsets: np.ndarray
+
+    def log_likelihoods(self, models: np.ndarray) -> list[np.ndarray]:
+        """Sum over each word's segmentations, for each row of log probabilities of the pieces."""
+        sweep = _Sweep(self.starts, self.ends, self.pieces, self.offsets[-1])
+        segments = np.searchsorted(sweep.cuts, self.offsets)
+        return [run_sums(sweep.run(model)[sweep.cuts[1:]], segments) for model in models]
+
+    def expected_counts(self, model: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Count the pieces in all segmentations of the weighted words, by forward and backward."""
+        size = self.offsets[-1]
+        sweep = _Sweep(self.starts, self.ends, self.pieces, size)
+        before = sweep.run(model)
+        after = _Sweep(size - self.ends, size - self.starts, self.pieces, size).run(model)[::-1]
+        totals = np.repeat(before[sweep.cuts[1:]], np.diff(sweep.cuts))
+        before[sweep.cuts] = after[sweep.cuts] = 0.0
+        through = before[self.starts] + model[self.pieces] + after[self.ends]
+        weight = np.repeat(weights, np.diff(self.offsets))[self.starts]
+        return np.bincount(self.pieces, weight * np.exp(through - totals[self.starts]), len(model))
+
+
+class _Sweep:
+    """The forward algorithm, advancing through all segments together.
+
+    Every path passes through a *cut*, a position that no arc spans. The segments between cuts are
+    therefore independent, and even a text without spaces needs few steps.
+    """
+
+    def __init__(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, size: int) -> None:
+        opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts + 1, ends))
+        is_cut = np.cumsum(opened - closed) == 0
+        self.cuts = np.flatnonzero(is_cut)
+        depths = ends - np.repeat(self.cuts[:-1], np.diff(self.cuts))[starts]
+
+        order = np.argsort(depths * (size + 1) + ends, kind="stable")
+        starts, ends = starts[order], ends[order]
+        self._size, self._pieces = size, pieces[order]
+        # Position 0 stands for the start of every segment.
+        self._sources = np.where(is_cut[starts], 0, starts)
+        firsts = np.flatnonzero(np.diff(ends, prepend=-1))
+        self._targets, self._firsts = ends[firsts], np.append(firsts, len(ends))
+        self._steps = [*np.flatnonzero(np.diff(depths[order[firsts]], prepend=0)), len(firsts)]
+
+    def run(self, model: np.ndarray) -> np.ndarray:
+        """Return the log probability of reaching each position from the cut before it."""
+        reached = np.zeros(self._size + 1)
+        for first, end in pairwise(self._steps):
+            arcs = slice(self._firsts[first], self._firsts[end])
+            paths = reached[self._sources[arcs]] + model[self._pieces[arcs]]
+            groups = self._firsts[first:end] - arcs.start
+            reached[self._targets[first:end]] = np.logaddexp.reduceat(paths, groups)
+        return reached

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kgrank.llm.documents import keyed_texts
-from kgrank.llm.words import lower_ascii
+from kgrank.llm.text_arrays import lower_ascii
 from kgrank.plans.checkpoints import measure, stage
 from kgrank.plans.joins import join_side
 
@@ -107,22 +107,26 @@ def find_license_spans(
     overlapping ones included. A null or empty text has no words and no spans.
     """
     votes = stage(_votes(docs, templates, matching)).rows.repartition(*_DOCUMENT)
-    diagonals = votes.groupBy(*_DOCUMENT, *_TEMPLATE, F.expr("at - place AS diagonal")).agg(
-        F.expr("min(at) AS first_word"),
-        F.expr("max(at + width - 1) AS last_word"),
-        F.expr("flatten(collect_list(sequence(place, place + width - 1))) AS places"),
+    diagonals = votes.groupBy(
+        *_DOCUMENT, *_TEMPLATE, (F.col("at") - F.col("place")).alias("diagonal")
+    ).agg(
+        F.min("at").alias("first_word"),
+        F.max(F.col("at") + F.col("width") - 1).alias("last_word"),
+        F.flatten(
+            F.collect_list(F.sequence("place", F.col("place") + F.col("width") - 1))
+        ).alias("places"),
     )
     order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     is_near = F.col("diagonal") - F.lag("diagonal").over(order) <= matching.max_drift
     opens_band = F.when(is_near & ~F.col("is_exact"), 0).otherwise(1)
     banded = diagonals.withColumn("band", F.sum(opens_band).over(order))
     bands = banded.groupBy(*_DOCUMENT, *_TEMPLATE, "band").agg(
-        F.expr("bigint(min(first_word)) AS first_word"),
-        F.expr("bigint(max(last_word)) AS last_word"),
-        F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched"),
+        F.min("first_word").cast("long").alias("first_word"),
+        F.max("last_word").cast("long").alias("last_word"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched"),
     )
 
-    longer = F.expr("greatest(length, last_word - first_word + 1)")
+    longer = F.greatest("length", F.col("last_word") - F.col("first_word") + 1)
     scored = bands.withColumn("score", F.col("matched") / longer)
     is_verified = F.col("score") >= F.when(F.col("is_exact"), 1.0).otherwise(matching.min_score)
     span = F.struct("first_word", "last_word", "label", "is_base", "score")
@@ -138,15 +142,15 @@ def summarize_licenses(found: DataFrame) -> DataFrame:
         largest start as ``first_word`` and ``last_word``; ``base_labels`` and all ``labels``,
         sorted and joined by commas; and the best span's ``score``, or 0.
     """
-    return found.selectExpr("*", "filter(spans, span -> span.is_base) AS base").selectExpr(
+    return found.select("*", F.filter("spans", lambda span: span["is_base"]).alias("base")).select(
         "doc_id",
         "n_words",
-        "bigint(size(base)) AS n_base",
-        "array_min(base.first_word) AS first_word",
-        "array_max(base.first_word) AS last_word",
-        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
-        "array_join(sort_array(array_distinct(spans.label)), ',') AS labels",
-        "nvl(array_max(spans.score), 0D) AS score",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("spans.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
     )
 
 
@@ -155,14 +159,16 @@ def _votes(docs: DataFrame, templates: Sequence[Template], matching: Matching) -
     known, widths = _template_grams(docs.sparkSession, templates, matching)
     words = F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(_WORD), 0).alias("words")
     split = keyed_texts(docs).select("row_key", "doc_id", words)
-    positions = split.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS at")
+    positions = split.select(
+        "*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))).alias("at")
+    )
     run = [f"word_{step}" for step in range(max(widths))]
-    runs = positions.selectExpr(
+    runs = positions.select(
         "row_key",
         "doc_id",
-        "bigint(size(words)) AS n_words",
+        F.size("words").cast("long").alias("n_words"),
         "at",
-        *(f"get(words, at + {step}) AS {name}" for step, name in enumerate(run)),
+        *(F.get("words", F.col("at") + step).alias(name) for step, name in enumerate(run)),
     )
     hashes = F.array(*(_hash_run(run[:width]) for width in widths))
     grams = runs.select("*", F.explode(hashes).alias("hash"))

@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.llm import bpe
+from kgrank.llm.bpe import ENCODING_RANKS, MULTILINGUAL_RANKS, read_tokens
 from kgrank.llm.decontamination import find_contamination
-from kgrank.llm.documents import is_held_out, same_document
+from kgrank.llm.documents import SCHEMAS, is_held_out, same_document
 from kgrank.llm.exact_dedup import find_copies
 from kgrank.llm.jaccard_join import similarity_components
 from kgrank.llm.language_id import identify_languages, train_language_model
+from kgrank.llm.language_models import count_words, score_ppm, score_words, train_ppm
 from kgrank.llm.licenses import find_license_spans, summarize_licenses
-from kgrank.llm.ppm import score_ppm, train_ppm
 from kgrank.llm.sharding import write_shards
-from kgrank.llm.tables import read_table
-from kgrank.llm.unigram import count_words, score_words
 from kgrank.llm.url_filter import filter_urls
-from kgrank.llm.vocabulary import ENCODING_RANKS, MULTILINGUAL_RANKS, read_tokens
 from kgrank.plans.checkpoints import scratch_folder
 
 N_SHARDS = 8
@@ -52,7 +50,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(doc_id, keep_id, group_size, kept, text_sha256)``.
     """
-    return find_copies(read_table(spark, data_dir, "documents")).drop("text_hash")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return find_copies(docs).drop("text_hash")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +61,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     spaces between them.
     """
     codec = bpe.BytePairCodec(read_tokens(ENCODING_RANKS))
-    return bpe.encode(read_table(spark, data_dir, "documents"), codec, round_trip=True).selectExpr(
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return bpe.encode(docs, codec, round_trip=True).select(
         "doc_id",
         "n_tokens",
-        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -76,7 +76,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(page_id, host, path, rule, verdict, blocked_alias)``.
     """
     rules = pa.table(list(map(list, zip(*URL_RULES))), names=["host", "path", "verdict"])
-    return filter_urls(read_table(spark, data_dir, "pages"), spark.createDataFrame(rules))
+    pages = spark.read.schema(SCHEMAS["pages"]).parquet(f"{data_dir}/pages.parquet")
+    return filter_urls(pages, spark.createDataFrame(rules))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score,
     bits_per_byte)``. ``base_score`` is the word model's log10 probability, and ``score`` PPM's.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
     training = docs.where(~is_held_out(10))
     counts = count_words(training)
     by_words = score_words(docs, counts).withColumn("held_out", is_held_out(10))
@@ -109,15 +110,15 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     bytes plus a separator. ``law`` is ``rows``, since row counts are what is balanced; adding a
     shard would deal all rows anew, so ``grown_shard`` is null.
     """
-    docs = read_table(spark, data_dir, "documents")
-    return write_shards(docs, scratch_folder(spark, "shards"), N_SHARDS).selectExpr(
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return write_shards(docs, scratch_folder(spark, "shards"), N_SHARDS).select(
         "doc_id",
-        "octet_length(nvl(text, '')) + 1L AS size",
-        "crc32(nvl(text, '')) AS text_crc32",
-        "'rows' AS law",
+        (F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(1).cast("long")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
         "shard",
         "slot",
-        "int(NULL) AS grown_shard",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
@@ -126,7 +127,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(doc_id, n_shingles, component_id, component_size, kept)``.
     """
-    return similarity_components(read_table(spark, data_dir, "documents")).drop("text_hash")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return similarity_components(docs).drop("text_hash")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score)``.
     """
-    return summarize_licenses(find_license_spans(read_table(spark, data_dir, "documents")))
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return summarize_licenses(find_license_spans(docs))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +145,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(doc_id, contaminated, n_items, item_id, matched_words, coverage, reparameterised)``.
     """
-    docs = read_table(spark, data_dir, "documents")
-    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text_hash")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.schema(SCHEMAS["benchmark"]).parquet(f"{data_dir}/benchmark.parquet")
+    return find_contamination(docs, benchmark).drop("text_hash")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(doc_id, held_out, lang_pred, score)``.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
     model = train_language_model(docs.where(~is_held_out(5)), read_tokens(MULTILINGUAL_RANKS))
     predicted = identify_languages(docs, model)
     return predicted.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score")

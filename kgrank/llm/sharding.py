@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.llm.batches import offsets_of
+from kgrank.llm.text_arrays import offsets_of
 from kgrank.plans.checkpoints import stage
 from kgrank.plans.joins import join_side
 
@@ -94,11 +94,11 @@ def _draw_lots(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame
     lengths = (F.nvl(F.octet_length(record[name]), F.lit(0)).cast("long") for name in varying)
     size = sum(lengths, F.lit(_RECORD_BYTES)).alias("size")
     records = packed.withColumn("lot", F.xxhash64(F.lit(seed), record["doc_id"], record["text"]))
-    census = stage(records.select("lot", size), total="nvl(sum(size), 0)")
+    census = stage(records.select("lot", size), total=F.coalesce(F.sum("size"), F.lit(0)))
     lots = census.rows.select("lot")
 
-    is_crowd = F.expr(f"count(*) > 1 AND sum(size) > {bucket_bytes // 4} AS is_crowd")
-    crowds = stage(census.rows.groupBy("lot").agg(is_crowd).where("is_crowd").select("lot"))
+    is_crowd = ((F.count("*") > 1) & (F.sum("size") > (bucket_bytes // 4))).alias("is_crowd")
+    crowds = stage(census.rows.groupBy("lot").agg(is_crowd).where(F.col("is_crowd")).select("lot"))
     if crowds.count:
         crowded = records.join(join_side(crowds), "lot", "semi")
         redrawn = crowded.withColumn("lot", F.xxhash64("lot", F.monotonically_increasing_id()))

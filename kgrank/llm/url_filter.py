@@ -8,7 +8,7 @@ from urllib.parse import urljoin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.llm.words import lower_ascii
+from kgrank.llm.text_arrays import lower_ascii
 from kgrank.operators.components import term_components
 from kgrank.plans.checkpoints import Measured, stage
 from kgrank.plans.joins import balanced_join, lookup
@@ -46,20 +46,26 @@ def filter_urls(
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
     ends = links.select(_address(F.col("source")).alias("s"), _address(F.col("target")).alias("o"))
-    edges = stage(ends.where("s != o AND s != '' AND o != ''")).rows
-    aliases = term_components(edges.selectExpr("explode(array(s, o)) AS term"), edges)
+    edges = stage(
+        ends.where((F.col("s") != F.col("o")) & (F.col("s") != "") & (F.col("o") != ""))
+    ).rows
+    aliases = term_components(edges.select(F.explode(F.array("s", "o")).alias("term")), edges)
 
     checked = _checked(rules)
-    blocked = _inherited_blocks(aliases.selectExpr("term AS address", "component"), checked)
+    blocked = _inherited_blocks(
+        aliases.select(F.col("term").alias("address"), "component"), checked
+    )
     located = pages.select("page_id", _address(pages["url"].cast("string")).alias("address"))
     judged = lookup(_with_rule(located, checked), blocked, ["address"], "left", keys_from=located)
-    return judged.selectExpr(
+    return judged.select(
         "page_id",
         "host",
         "path",
         "rule",
-        "coalesce(verdict, nvl2(blocked_alias, 'block', 'allow')) AS verdict",
-        "if(rule IS NULL, blocked_alias, NULL) AS blocked_alias",
+        F.coalesce(
+            "verdict", F.nvl2("blocked_alias", F.lit("block"), F.lit("allow"))
+        ).alias("verdict"),
+        F.when(F.col("rule").isNull(), F.col("blocked_alias")).alias("blocked_alias"),
     )
 
 
@@ -77,7 +83,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     references = pages.select(
         pages["url"].cast("string").alias("source"),
         F.explode(F.transform(tags, target_of)).alias("reference"),
-    ).where("source IS NOT NULL AND reference != ''")
+    ).where(F.col("source").isNotNull() & (F.col("reference") != ""))
     resolve = F.udf(_resolve, "string", useArrow=True)
     return references.select("source", resolve("source", "reference").alias("target"))
 
@@ -103,12 +109,17 @@ def _address(url: Column) -> Column:
 
 def _checked(rules: DataFrame) -> Measured:
     listed = rules.select(
-        lower_ascii(F.col("host")).alias("domain"), F.expr("nvl(path, '') AS prefix"), "verdict"
+        lower_ascii(F.col("host")).alias("domain"),
+        F.coalesce("path", F.lit("")).alias("prefix"),
+        "verdict",
     )
     staged = stage(
         listed,
-        depth=r"nvl(max(size(split(domain, '\\.'))), 1)",
-        faulty="count_if(nvl(domain, '') = '' OR nvl(verdict, '') NOT IN ('allow', 'block'))",
+        depth=F.coalesce(F.max(F.size(F.split("domain", "\\."))), F.lit(1)),
+        faulty=F.count_if(
+            (F.coalesce("domain", F.lit("")) == "")
+            | ~F.coalesce("verdict", F.lit("")).isin("allow", "block")
+        ),
     )
     if staged.metrics["faulty"]:
         raise ValueError(f"{staged.metrics['faulty']} rules lack a host or a valid verdict")
@@ -118,17 +129,25 @@ def _checked(rules: DataFrame) -> Measured:
 def _with_rule(rows: DataFrame, rules: Measured) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``address``, and its best ``rule`` and ``verdict``."""
     parts = (
-        "monotonically_increasing_id() AS row_key",
-        "regexp_extract(address, '^[^/?]*', 0) AS host",
-        "regexp_extract(address, '^[^/?]*+([^?]*)', 1) AS path",
+        F.monotonically_increasing_id().alias("row_key"),
+        F.regexp_extract("address", "^[^/?]*", 0).alias("host"),
+        F.regexp_extract("address", "^[^/?]*+([^?]*)", 1).alias("path"),
+    )
+    keyed = stage(rows.select("*", *parts)).rows
+    depths = F.sequence(F.lit(1), F.lit(rules.metrics["depth"]))
+    domains = F.array_distinct(
+        F.transform(
+            depths, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
+        )
     )
-    keyed = stage(rows.selectExpr("*", *parts)).rows
-    depths = f"sequence(1, {rules.metrics['depth']})"
-    domains = f"array_distinct(transform({depths}, n -> substring_index(host, '.', -n)))"
-    candidates = keyed.selectExpr("row_key", "path", f"explode({domains}) AS domain")
-    fitting = balanced_join(candidates, rules, ["domain"]).where("startswith(path, prefix)")
-    named = fitting.selectExpr("row_key", "domain || prefix AS rule", "verdict")
-    best = F.expr("max_by((rule, verdict), (length(rule), verdict = 'allow', rule)) AS best")
+    candidates = keyed.select("row_key", "path", F.explode(domains).alias("domain"))
+    fitting = balanced_join(candidates, rules, ["domain"]).where(
+        F.col("path").startswith(F.col("prefix"))
+    )
+    named = fitting.select("row_key", F.concat("domain", "prefix").alias("rule"), "verdict")
+    best = F.max_by(
+        F.struct("rule", "verdict"), F.struct(F.length("rule"), F.col("verdict") == "allow", "rule")
+    ).alias("best")
     winners = named.groupBy("row_key").agg(best).select("row_key", "best.*")
     return keyed.join(winners, "row_key", "left").drop("row_key")
 
@@ -137,9 +156,11 @@ def _inherited_blocks(aliases: DataFrame, rules: Measured) -> Measured:
     """Return ``(address, blocked_alias)`` for all components with a block and without an allow."""
     members = stage(_with_rule(aliases, rules).select("address", "component", "verdict")).rows
     components = members.groupBy("component").agg(
-        F.expr("min(if(verdict = 'block', address, NULL)) AS blocked_alias"),
-        F.expr("count_if(verdict = 'allow') AS n_allowed"),
+        F.min(F.when(F.col("verdict") == "block", F.col("address"))).alias("blocked_alias"),
+        F.count_if(F.col("verdict") == "allow").alias("n_allowed"),
+    )
+    blocked = stage(
+        components.where(F.col("blocked_alias").isNotNull() & (F.col("n_allowed") == 0))
     )
-    blocked = stage(components.where("blocked_alias IS NOT NULL AND n_allowed = 0"))
     inherited = lookup(members, blocked, ["component"], keys_from=members)
     return stage(inherited.select("address", "blocked_alias"))

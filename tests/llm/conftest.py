@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.llm.vocabulary import ENCODING_RANKS, MULTILINGUAL_RANKS, read_tokens
+from kgrank.llm.bpe import ENCODING_RANKS, MULTILINGUAL_RANKS, read_tokens
 from tests.llm.corpus import CLASHING_NAMES
 
 

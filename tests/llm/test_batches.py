@@ -5,10 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kgrank.llm.batches import run_sums, slices
-from kgrank.llm.counting import most_frequent
-from kgrank.llm.hashing import KeyTable
-from kgrank.llm.words import split_words
+from kgrank.llm.text_arrays import KeyTable, most_frequent, run_sums, slices, split_words
 from tests.llm.corpus import words_of
 
 

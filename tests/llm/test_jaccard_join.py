@@ -8,10 +8,16 @@ import pyarrow as pa
 import pytest
 
 from kgrank.llm import jaccard_join
-from kgrank.llm.jaccard_join import similarity_components
-from kgrank.llm.parity_sketch import BlockRanking, Similarity, cut_blocks, fold, sketch_texts
+from kgrank.llm.jaccard_join import (
+    BlockRanking,
+    Similarity,
+    cut_blocks,
+    fold,
+    similarity_components,
+    sketch_texts,
+)
 from kgrank.llm.queries import near_duplicates
-from kgrank.llm.words import split_words
+from kgrank.llm.text_arrays import split_words
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,

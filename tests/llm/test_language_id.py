@@ -10,8 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from kgrank.llm.language_id import identify_languages, log_likelihoods, train_language_model
-from kgrank.llm.lattice import PieceTrie
+from kgrank.llm.language_id import (
+    PieceTrie,
+    identify_languages,
+    log_likelihoods,
+    train_language_model,
+)
 from kgrank.llm.queries import predicted_languages
 from tests.llm.corpus import ODD_ROWS, stored_rows
 
