@@ -175,7 +175,7 @@ def test_measurements_ignore_failed_attempts(spark, save):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("This executor is lost")
 
-    saved = save(spark.range(100).mapInArrow(fail_once, "id bigint"), total="sum(id)")
+    saved = save(spark.range(100).mapInArrow(fail_once, "id bigint"), total=F.sum("id"))
     assert (saved.count, saved.metrics["total"], saved.rows.count()) == (100, 4950, 100)
 
 
