@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.llm.documents import texts
+from kgrank.llm.documents import SCHEMAS, texts
 from kgrank.llm.text_arrays import Columns, KeyTable, lists, map_texts, offsets_of, raw_bytes
 
 ENCODING_RANKS = "byte_bpe_50k.tiktoken"
@@ -35,6 +35,22 @@ _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 _NONE = np.iinfo(np.int32).max
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, to check a tokenizer against another.
+
+    Returns ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``; ids are digested as decimals with
+    spaces between them.
+    """
+    codec = BytePairCodec(read_tokens(ENCODING_RANKS))
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return encode(docs, codec, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def read_tokens(file_name: str, folder: str | None = None) -> list[bytes]:
     """Return the tokens of a rank file in order of rank, which is also their id.
 

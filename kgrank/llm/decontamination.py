@@ -14,10 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.llm.documents import keyed_texts, text_of
+from kgrank.llm.documents import SCHEMAS, keyed_texts, text_of
 from kgrank.llm.text_arrays import (
     SPACE,
     Columns,
@@ -69,6 +69,16 @@ _KEPT_ASCII = f"{ascii_letters}{digits}.,".encode()
 _WITHOUT_SYMBOLS = bytes(b if b >= 0x80 or b in _KEPT_ASCII else SPACE for b in range(256))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, as it is or with other values.
+
+    Returns ``(doc_id, contaminated, n_items, item_id, matched_words, coverage, reparameterised)``.
+    """
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.schema(SCHEMAS["benchmark"]).parquet(f"{data_dir}/benchmark.parquet")
+    return find_contamination(docs, benchmark).drop("text_hash")
+
+
 class Overlap(NamedTuple):
     """How much of an item makes a document contaminated.
 

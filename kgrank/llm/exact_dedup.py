@@ -16,12 +16,12 @@ from hashlib import sha256
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from kgrank.llm.documents import keyed_texts
+from kgrank.llm.documents import SCHEMAS, keyed_texts
 from kgrank.llm.text_arrays import SLICE_BYTES
 from kgrank.plans.checkpoints import Checkpoint, stage
 from kgrank.session import shuffle_partitions
@@ -50,6 +50,29 @@ _SPILL = pa.schema(
 _OF_RECORD = ("row_key", "doc_id", "text_hash")
 _OF_GROUP = ("leader_key", "keep_id", "group_size", "text_sha256")
 
+COPY_GROUPS_SQL = r"""
+WITH compared AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY content ORDER BY n_chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       doc_id = keep_id AS kept,
+       sha256(content) AS text_sha256
+FROM compared
+"""
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are equal but for white space, and pick the one that stays.
+
+    Returns ``(doc_id, keep_id, group_size, kept, text_sha256)``.
+    """
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return find_copies(docs).drop("text_hash")
+
 
 def find_copies(
     docs: DataFrame, ignored: bytes = WHITE_SPACE, table_bytes: int = 64 * 2**20

@@ -26,10 +26,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kgrank.llm.documents import keyed_texts, same_document, texts
+from kgrank.llm.documents import SCHEMAS, keyed_texts, same_document, texts
 from kgrank.llm.text_arrays import (
     SPREAD,
     Columns,
@@ -57,6 +57,15 @@ _SAMPLING_STRIDE = 32
 _MAX_COMMON_BLOCKS = 1_000_000
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 80% similar five-word shingle sets connect.
+
+    Returns ``(doc_id, n_shingles, component_id, component_size, kept)``.
+    """
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return similarity_components(docs).drop("text_hash")
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if ``percent`` or more of the distinct word shingles in either are in both."""

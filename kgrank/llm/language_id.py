@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kgrank.llm.documents import text_of, texts
+from kgrank.llm.bpe import MULTILINGUAL_RANKS, read_tokens
+from kgrank.llm.documents import SCHEMAS, is_held_out, text_of, texts
 from kgrank.llm.text_arrays import (
     Columns,
     KeyTable,
@@ -41,6 +42,17 @@ _SAMPLE_PARTS = 16
 _SAMPLE_LEVELS = 32
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a model that has never seen a fifth of them.
+
+    Returns ``(doc_id, held_out, lang_pred, score)``.
+    """
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    model = train_language_model(docs.where(~is_held_out(5)), read_tokens(MULTILINGUAL_RANKS))
+    predicted = identify_languages(docs, model)
+    return predicted.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score")
+
+
 class LanguageModel(NamedTuple):
     """Sorted ``languages``, and a row of log probabilities of the trie's pieces for each."""
 

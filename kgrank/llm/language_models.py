@@ -18,10 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kgrank.llm.documents import keyed_texts, texts
+from kgrank.llm.documents import SCHEMAS, is_held_out, keyed_texts, same_document, texts
 from kgrank.llm.text_arrays import (
     Columns,
     KeyTable,
@@ -45,6 +45,29 @@ _SCORED_SLICE_BYTES = 2**19
 _LONGEST_CACHED_WORD = 64
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by PPM and by word frequencies, learned from nine tenths of them.
+
+    Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score,
+    bits_per_byte)``. ``base_score`` is the word model's log10 probability, and ``score`` PPM's.
+    """
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    training = docs.where(~is_held_out(10))
+    counts = count_words(training)
+    by_words = score_words(docs, counts).withColumn("held_out", is_held_out(10))
+    by_bytes = score_ppm(docs, train_ppm(training)).dropDuplicates(["doc_id", "text_hash"])
+    return by_words.join(by_bytes, same_document(by_words, by_bytes)).select(
+        by_words["doc_id"],
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
+        by_words["score"].alias("base_score"),
+        by_bytes["score"],
+        "bits_per_byte",
+    )
+
+
 @dataclass(frozen=True)
 class PpmModel:
     """A trained model, held in two distributed tables.

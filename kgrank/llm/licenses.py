@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kgrank.llm.documents import keyed_texts
+from kgrank.llm.documents import SCHEMAS, keyed_texts
 from kgrank.llm.text_arrays import lower_ascii
 from kgrank.plans.checkpoints import measure, stage
 from kgrank.plans.joins import join_side
@@ -25,6 +25,15 @@ _DOCUMENT = ("row_key", "doc_id", "n_words")
 _TEMPLATE = ("template", "label", "is_base", "length", "is_exact")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or quotes.
+
+    Returns ``(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score)``.
+    """
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return summarize_licenses(find_license_spans(docs))
+
+
 class Template(NamedTuple):
     """A wording that reveals a license. Base phrases are also counted and located on their own."""
 

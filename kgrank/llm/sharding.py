@@ -12,17 +12,39 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kgrank.llm.documents import SCHEMAS
 from kgrank.llm.text_arrays import offsets_of
-from kgrank.plans.checkpoints import stage
+from kgrank.plans.checkpoints import scratch_folder, stage
 from kgrank.plans.joins import join_side
 
 _PLACES = ("shard", "slot")
 # What a record is taken to weigh besides its strings and binaries.
 _RECORD_BYTES = 128
 
+N_SHARDS = 8
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as eight shuffled shards of equal length, and list what the files hold.
+
+    Returns ``(doc_id, size, text_crc32, law, shard, slot, grown_shard)``. ``size`` is the text's
+    bytes plus a separator. ``law`` is ``rows``, since row counts are what is balanced; adding a
+    shard would deal all rows anew, so ``grown_shard`` is null.
+    """
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
+    return write_shards(docs, scratch_folder(spark, "shards"), N_SHARDS).select(
+        "doc_id",
+        (F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(1).cast("long")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
 
 def write_shards(
     docs: DataFrame, path: str, n_shards: int, seed: int = 0, bucket_bytes: int = 32 * 2**20

@@ -5,9 +5,11 @@ from __future__ import annotations
 from html import unescape
 from urllib.parse import urljoin
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kgrank.llm.documents import SCHEMAS
 from kgrank.llm.text_arrays import lower_ascii
 from kgrank.operators.components import term_components
 from kgrank.plans.checkpoints import Measured, stage
@@ -18,6 +20,25 @@ _URL = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 _TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
 _REFRESH_TARGET = r"""(?is)^[\s\d.]*+[;,]\s*+(?:url\s*+=\s*+)?['"]?([^'"]*+)"""
 
+# The host, path and verdict of each rule that ``url_verdicts`` applies.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by the verdicts on its aliases.
+
+    Returns ``(page_id, host, path, rule, verdict, blocked_alias)``.
+    """
+    rules = pa.table(list(map(list, zip(*URL_RULES))), names=["host", "path", "verdict"])
+    pages = spark.read.schema(SCHEMAS["pages"]).parquet(f"{data_dir}/pages.parquet")
+    return filter_urls(pages, spark.createDataFrame(rules))
+
 
 def filter_urls(
     pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None

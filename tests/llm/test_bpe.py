@@ -10,8 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kgrank.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, read_tokens
-from kgrank.llm.queries import token_digests
+from kgrank.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, read_tokens, token_digests
 from tests.llm.corpus import ODD_ROWS, stored_rows
 
 

@@ -7,8 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from kgrank.llm.decontamination import canonicalize, find_contamination
-from kgrank.llm.queries import benchmark_leaks
+from kgrank.llm.decontamination import benchmark_leaks, canonicalize, find_contamination
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, stored_rows
 
 ITEMS = "item_id bigint, text string"

@@ -9,8 +9,7 @@ import duckdb
 import pytest
 
 from kgrank.llm import exact_dedup
-from kgrank.llm.exact_dedup import find_copies
-from kgrank.llm.queries import COPY_GROUPS_SQL, exact_copies
+from kgrank.llm.exact_dedup import COPY_GROUPS_SQL, exact_copies, find_copies
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose
 
 

@@ -13,10 +13,10 @@ from kgrank.llm.jaccard_join import (
     Similarity,
     cut_blocks,
     fold,
+    near_duplicates,
     similarity_components,
     sketch_texts,
 )
-from kgrank.llm.queries import near_duplicates
 from kgrank.llm.text_arrays import split_words
 from tests.llm.corpus import (
     LONG_TEXT,

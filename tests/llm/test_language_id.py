@@ -14,9 +14,9 @@ from kgrank.llm.language_id import (
     PieceTrie,
     identify_languages,
     log_likelihoods,
+    predicted_languages,
     train_language_model,
 )
-from kgrank.llm.queries import predicted_languages
 from tests.llm.corpus import ODD_ROWS, stored_rows
 
 LABELLED = "doc_id bigint, text string, lang string"

@@ -7,8 +7,14 @@ from zlib import crc32
 
 import pytest
 
-from kgrank.llm.language_models import count_words, score_grams, score_ppm, score_words, train_ppm
-from kgrank.llm.queries import language_model_scores
+from kgrank.llm.language_models import (
+    count_words,
+    language_model_scores,
+    score_grams,
+    score_ppm,
+    score_words,
+    train_ppm,
+)
 from tests.llm.corpus import ODD_ROWS, stored_rows, words_of
 
 TRAINING = ["abracadabra", "One two three, one two", "a cab and a car", None, "w1x1 w22x2 w3x3"]

@@ -7,8 +7,13 @@ from collections import Counter
 import pytest
 
 from kgrank.llm import licenses
-from kgrank.llm.licenses import Matching, Template, find_license_spans, summarize_licenses
-from kgrank.llm.queries import license_labels
+from kgrank.llm.licenses import (
+    Matching,
+    Template,
+    find_license_spans,
+    license_labels,
+    summarize_licenses,
+)
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, stored_rows
 
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}

@@ -9,8 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from kgrank.llm.queries import shard_manifest
-from kgrank.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from kgrank.llm.sharding import fisher_yates, shard_manifest, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, stored_rows
 
 

@@ -5,8 +5,7 @@ from collections import Counter
 
 import pytest
 
-from kgrank.llm.queries import URL_RULES, url_verdicts
-from kgrank.llm.url_filter import declared_aliases, filter_urls
+from kgrank.llm.url_filter import URL_RULES, declared_aliases, filter_urls, url_verdicts
 from tests.llm.corpus import stored_rows
 
 PAGES = "page_id bigint, url string, html string"
