@@ -161,11 +161,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Format each turn as a ``piece``, and find its number and where it stops in the whole."""
-    role, text = (
-        F.coalesce(F.col("role").cast("string"), F.lit("")),
-        F.coalesce(F.col("text").cast("string"), F.lit("")),
+    filled = turns.select(
+        "conv_id",
+        "turn",
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    filled = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = filled.withColumns(
         {
@@ -188,12 +189,8 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
 def _spread(conversations: DataFrame, chars_per_task: int) -> DataFrame:
     """Deal the targets of long conversations out to several tasks; the others stay in place."""
-    sized = conversations.select(
-        "*",
-        (1 + F.call_function("div", F.lit(chars_per_task), F.length("whole")))
-        .cast("int")
-        .alias("share"),
-    )
+    share = 1 + F.floor(F.lit(chars_per_task) / F.length("whole"))
+    sized = conversations.withColumn("share", share.cast("int"))
     long = sized.where(F.size("targets") > F.col("share")).select(
         "*", F.explode(F.sequence(F.lit(1), F.size("targets"), "share")).alias("first")
     )

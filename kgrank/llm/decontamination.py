@@ -169,15 +169,10 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> Measured:
 
 def _hash_filter(windows: DataFrame) -> np.ndarray:
     """Build a Bloom filter of 16 MiB. A huge benchmark fills it, which costs time but no match."""
-    mask = F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.shiftright("hash", 8).bitwiseAND(63).cast("int")
-    ).bitwiseOR(
-        F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftright("hash", 16).bitwiseAND(63).cast("int")
-        )
-    )
+    places = [F.shiftright("hash", shift).bitwiseAND(63).cast("int") for shift in (8, 16)]
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
     word = F.shiftrightunsigned("hash", _FILTER_SHIFT).alias("word")
-    filled = windows.groupBy(word).agg(F.bit_or(mask).alias("bits")).toArrow()
+    filled = windows.groupBy(word).agg(F.bit_or(first.bitwiseOR(second)).alias("bits")).toArrow()
     bits = np.zeros(2 ** (64 - _FILTER_SHIFT), np.int64)
     bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return bits.view(np.uint64)

@@ -311,12 +311,9 @@ def _with_parts(members: DataFrame, candidates: Measured, tile_bytes: int) -> Ch
 def _first_tiles(members: DataFrame) -> DataFrame:
     """Make a tile of each part. The centre joins all of them, so that their components meet."""
     own = F.array(F.pmod(F.xxhash64("node"), F.col("parts")))
-    tile = F.explode(
-        F.when(
-            F.col("node") == F.col("centre"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-        ).otherwise(own)
-    ).alias("tile")
-    return members.select("hood", tile, "node", F.col("node").alias("label"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    tile = F.explode(F.when(F.col("node") == F.col("centre"), every).otherwise(own))
+    return members.select("hood", tile.alias("tile"), "node", F.col("node").alias("label"))
 
 
 def _second_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
@@ -327,22 +324,18 @@ def _second_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
         F.ceil(F.max("weight") / tile_bytes).alias("inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_bytes).alias("outside"),
     )
-    undecided = lookup(
-        members, stage(hoods.where(F.col("outside") > 0)), ["hood"], keys_from=members
-    )
-    part = F.when(
-        F.col("root") == F.col("main"),
-        F.col("outside") + F.pmod(F.xxhash64("node"), F.col("inside")),
-    ).otherwise(F.pmod(F.xxhash64("node"), F.col("outside")))
-    partners = F.sequence(
-        F.lit(0).cast("long"),
-        F.col("outside") - 1 + F.when(F.col("root") == F.col("main"), 0).otherwise(F.col("inside")),
-    )
+    mixed = stage(hoods.where(F.col("outside") > 0))
+    undecided = lookup(members, mixed, ["hood"], keys_from=members)
+
+    # The parts outside the main component come first. Those inside need not meet each other.
+    inside, outside = F.col("inside"), F.col("outside")
+    in_main, lot = F.col("root") == F.col("main"), F.xxhash64("node")
+    part = F.when(in_main, outside + F.pmod(lot, inside)).otherwise(F.pmod(lot, outside))
+    n_partners = F.when(in_main, outside).otherwise(outside + inside)
+    partners = F.sequence(F.lit(0).cast("long"), n_partners - 1)
     paired = undecided.select("*", part.alias("part"), F.explode(partners).alias("partner"))
-    tile = (F.greatest("part", "partner") * F.col("outside") + F.least("part", "partner")).alias(
-        "tile"
-    )
-    return paired.select("hood", tile, "node", F.col("root").alias("label"))
+    tile = F.greatest("part", "partner") * outside + F.least("part", "partner")
+    return paired.select("hood", tile.alias("tile"), "node", F.col("root").alias("label"))
 
 
 def _link_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:

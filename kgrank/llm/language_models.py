@@ -94,10 +94,9 @@ def train_ppm(docs: DataFrame, order: int = 4) -> PpmModel:
         return np.unique(_grams(strings, order)[0], return_counts=True)
 
     counts = count_keys(texts(docs), tally, "gram long")
-    score = F.log10(
-        F.col("n") / F.sum(F.col("n") + 1).over(Window.partitionBy(F.shiftright("gram", 8)))
-    ).alias("score")
-    grams = stage(counts.select("*", score))
+    # Each distinct byte adds one to its context's total, which is the weight of the escape.
+    with_escape = F.sum(F.col("n") + 1).over(Window.partitionBy(F.shiftright("gram", 8)))
+    grams = stage(counts.withColumn("score", F.log10(F.col("n") / with_escape)))
 
     edges = _in_each_context(grams.rows, order).groupBy("depth", "context", "symbol")
     parent = F.when(F.col("depth") == 0, 0).otherwise(
@@ -263,15 +262,14 @@ def score_words(
         F.count("n").alias("rest_known"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + smoothing)).alias("rest_logs"),
     )
+    log_counts = F.col("logs") + F.coalesce("rest_logs", F.lit(0))
     log_total = math.log10(counts.n_tokens + smoothing * (counts.table.count + 1))
     return partial.join(sums, "row_key", "left").select(
         "doc_id",
         "text_hash",
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rest") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
-        (
-            (F.col("logs") + F.coalesce("rest_logs", F.lit(0))) - F.col("n_tokens") * log_total
-        ).alias("score"),
+        (log_counts - F.col("n_tokens") * log_total).alias("score"),
     )
 
 
