@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kgrank.llm.documents import SCHEMAS
 from kgrank.llm.text_arrays import offsets_of
@@ -21,8 +22,9 @@ from kgrank.plans.checkpoints import scratch_folder, stage
 from kgrank.plans.joins import join_side
 
 _PLACES = ("shard", "slot")
-# What a record is taken to weigh besides its strings and binaries.
+# What a record is taken to weigh besides its columns of varying width.
 _RECORD_BYTES = 128
+_ELEMENT_BYTES = 8
 
 N_SHARDS = 8
 
@@ -65,8 +67,9 @@ def shuffle_into_shards(
 
     The shards differ by at most one row. The order depends on the rows, ``seed`` and
     ``bucket_bytes``, the mean size of a bucket, but not on the cluster or the input's partitions.
-    Nulls and repeated rows are placed like any others. All columns are kept, except any that are
-    already named ``shard`` or ``slot``. ``docs`` is read twice, and must give the same rows again.
+    Nulls and repeated rows are placed like any others. The rows may have any columns, such as token
+    ids instead of a text. All are kept, except any that are already named ``shard`` or ``slot``.
+    ``docs`` is read twice, and must give the same rows again.
     """
     if n_shards < 1 or seed < 0:
         raise ValueError("There must be at least one shard, and the seed must not be negative")
@@ -110,12 +113,22 @@ def _draw_lots(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame
     Repeated rows draw the same lot. Where they would crowd a bucket, each draws again by its
     position in the input, and is stored so that its lot stays fixed.
     """
-    packed = docs.select(F.struct("*").alias("record"))
-    record = F.col("record")
-    varying = [name for name, kind in docs.dtypes if kind in ("string", "binary")]
-    lengths = (F.nvl(F.octet_length(record[name]), F.lit(0)).cast("long") for name in varying)
-    size = sum(lengths, F.lit(_RECORD_BYTES)).alias("size")
-    records = packed.withColumn("lot", F.xxhash64(F.lit(seed), record["doc_id"], record["text"]))
+    hashed, lengths = [F.lit(seed)], []
+    for column in docs.schema:
+        value, kind = F.col("record")[column.name], column.dataType
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            lengths.append(F.array_size(value).cast("long") * _ELEMENT_BYTES)
+        elif isinstance(kind, (T.StringType, T.BinaryType)):
+            lengths.append(F.octet_length(value).cast("long"))
+        elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            # Spark hashes no maps, so a nested value is hashed and weighed as it is printed.
+            value = value.cast("string")
+            lengths.append(F.octet_length(value).cast("long"))
+        # The hash passes over nulls, and would not tell in which column one stands.
+        hashed += [value, value.isNull()]
+
+    size = sum((F.nvl(length, F.lit(0)) for length in lengths), F.lit(_RECORD_BYTES)).alias("size")
+    records = docs.select(F.struct("*").alias("record")).withColumn("lot", F.xxhash64(*hashed))
     census = stage(records.select("lot", size), total=F.coalesce(F.sum("size"), F.lit(0)))
     lots = census.rows.select("lot")
 

@@ -59,7 +59,8 @@ def test_copies_and_consistent_variants_are_caught(documents, table, either_size
 def test_an_item_is_not_pieced_together_from_neighbouring_documents(documents, table):
     words = ORIGINAL.split()
     docs = documents(enumerate(" ".join(words[n : n + 7]) for n in range(0, 28, 7))).coalesce(1)
-    assert find_contamination(docs, table([(1, ORIGINAL)], ITEMS)).where("contaminated").isEmpty()
+    found = find_contamination(docs, table([(1, ORIGINAL)], ITEMS)).collect()
+    assert [row.contaminated for row in found] == [False] * 4
 
 
 def test_odd_rows_on_both_sides(documents):

@@ -21,7 +21,7 @@ def assert_even_and_gapless(rows, n_shards):
 
 
 def numbered(spark, count, partitions=4):
-    return spark.range(0, count, 1, partitions).selectExpr("id AS doc_id", "'same' AS text")
+    return spark.range(0, count, 1, partitions).toDF("doc_id").withColumn("text", F.lit("same"))
 
 
 def order_of(docs, **options):
@@ -64,13 +64,37 @@ def test_every_permutation_is_equally_likely():
 
 
 def test_a_row_that_fills_a_third_of_the_table_is_spread_over_buckets(spark):
-    docs = numbered(spark, 6000).withColumn("doc_id", F.expr("if(doc_id % 3 = 0, NULL, doc_id)"))
+    doc_id = F.col("doc_id")
+    docs = numbered(spark, 6000).withColumn("doc_id", F.when(doc_id % 3 != 0, doc_id))
     placed = shuffle_into_shards(docs, 4, bucket_bytes=40_000)
     rows = placed.withColumn("task", F.spark_partition_id()).collect()
     assert_even_and_gapless(rows, 4)
     assert len(rows) == 6000 and max(Counter(row.task for row in rows).values()) < 600
 
 
+def test_token_ids_count_towards_the_size_of_a_bucket(spark):
+    encoded = spark.range(400).withColumn("ids", F.sequence(F.col("id"), F.col("id") + 999))
+    placed = shuffle_into_shards(encoded, 2, bucket_bytes=200_000)
+    rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert_even_and_gapless(rows, 2)
+    assert all(row.ids == list(range(row.id, row.id + 1000)) for row in rows)
+    assert len(rows) == 400 and max(Counter(row.task for row in rows).values()) < 50
+
+
+def test_rows_that_differ_only_in_a_nested_column_keep_their_order(spark):
+    def order(partitions):
+        docs = spark.range(0, 200, 1, partitions).select(
+            F.lit(1).alias("doc_id"),
+            F.lit("same").alias("text"),
+            F.create_map(F.lit("crawl"), F.col("id") * partitions % 200).alias("origin"),
+        )
+        placed = sorted(shuffle_into_shards(docs, 2).collect(), key=lambda row: row[-2:])
+        return [row.origin["crawl"] for row in placed]
+
+    first = order(partitions=3)
+    assert sorted(first) == list(range(200)) and first == order(partitions=7)
+
+
 def test_query_lists_every_document_once(spark, medium_tables):
     rows = shard_manifest(spark, medium_tables).collect()
     assert_even_and_gapless(rows, 8)
