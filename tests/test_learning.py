@@ -36,7 +36,7 @@ def test_grades_beat_the_mean_without_seeing_test_ratings(spark, triples, medium
     ratings, folder = fact_ratings, f"{tmp_path}/model"
     predicted = grades.learn_grades(triples, ratings, folder).collect()
     by_fact = {row[:3]: row.predicted_grade for row in predicted}
-    graded = ratings.where("grade IS NOT NULL").collect()
+    graded = ratings.where(F.col("grade").isNotNull()).collect()
     mean = np.mean([r.grade for r in graded if not r.held_out])
     errors = [(r.grade - by_fact[r.s, r.p, r.o], r.grade - mean) for r in graded if r.held_out]
     rmse, baseline = np.sqrt(np.mean(np.square(errors), axis=0))
@@ -44,7 +44,8 @@ def test_grades_beat_the_mean_without_seeing_test_ratings(spark, triples, medium
     assert float(read_report(folder)["Test RMSE"]) == pytest.approx(rmse)
     assert float(read_report(folder)["Baseline RMSE"]) == pytest.approx(baseline)
 
-    flipped = ratings.withColumn("grade", F.expr("if(held_out, 3 - grade, grade)"))
+    opposite = F.when(F.col("held_out"), 3 - F.col("grade")).otherwise(F.col("grade"))
+    flipped = ratings.withColumn("grade", opposite)
     assert_rows(grades.learn_grades(triples, flipped, f"{tmp_path}/other"), predicted, rel=1e-6)
     reloaded = grades.GradeModel.load(spark, folder).predict(grades.fact_features(triples, ratings))
     assert_rows(reloaded.select(*POSITIONS, "predicted_grade"), predicted)
@@ -72,7 +73,8 @@ def test_types_beat_the_commonest_class_without_seeing_test_classes(triples, tmp
     assert accuracy >= 3 * np.mean([commonest in classes[row.s] for row in tests])
     assert float(read_report(f"{tmp_path}/model")["Test accuracy"]) == pytest.approx(accuracy)
 
-    hidden = F.expr(f"if(p = '{TYPE}' AND crc32(binary(s)) % 5 = 0, '<hidden>', o)")
+    is_hidden = (F.col("p") == TYPE) & (F.crc32(F.col("s").cast("binary")) % 5 == 0)
+    hidden = F.when(is_hidden, "<hidden>").otherwise(F.col("o"))
     blind = triples.withColumn("o", hidden)
     assert_rows(types.predict_missing_types(blind, f"{tmp_path}/other", VOCABULARY), predicted)
 
@@ -118,9 +120,9 @@ def test_nearest_vectors_share_classes_that_they_were_not_shown(triples):
 
 
 def test_proposals_recover_hidden_facts_better_than_popularity(triples):
-    facts = triples.where("NOT startswith(o, '\"')").select(*POSITIONS).distinct()
-    is_hidden = "pmod(xxhash64(s, p, o), 10) = 0"
-    hidden, known = facts.where(is_hidden), facts.where(f"NOT {is_hidden}")
+    facts = triples.where(~F.col("o").startswith('"')).select(*POSITIONS).distinct()
+    is_hidden = F.xxhash64(*POSITIONS) % 10 == 0
+    hidden, known = facts.where(is_hidden), facts.where(~is_hidden)
     proposed = links.propose_links(known, hidden, vocabulary=VOCABULARY).collect()
     hidden, known = set(map(tuple, hidden.collect())), set(map(tuple, known.collect()))
     assert not known & {row[:3] for row in proposed}

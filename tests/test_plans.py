@@ -50,8 +50,9 @@ MANY_TASKS = {
 @pytest.fixture
 def skewed(spark):
     """A third of these rows have the key 0, and some have none."""
-    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 100 != 1 THEN id % 1000 END AS key"
-    return spark.range(6000).selectExpr("id", key)
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 100 != 1, number % 1000)
+    return spark.range(6000).withColumn("key", key)
 
 
 def largest_share(rows):
@@ -68,20 +69,21 @@ def shuffle_files(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, either_size, how):
-    values = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
+    values = spark.range(0, 1000, 2).toDF("key").withColumn("value", -F.col("key"))
     expected = skewed.join(values, "key", how).collect()
     assert_rows(lookup(skewed, measure(values), ["key"], how), expected)
 
 
 def test_lookup_spreads_a_hot_key_whose_rows_are_all_equal(spark, skewed, as_if_huge):
-    values = measure(spark.range(1000).selectExpr("id AS key", "-id AS value"))
+    values = measure(spark.range(1000).toDF("key").withColumn("value", -F.col("key")))
     with overriding(spark, MANY_TASKS):
         assert largest_share(lookup(skewed.drop("id"), values, ["key"])) < 0.15
 
 
 def test_copies_of_one_triple_never_flood_a_task(spark, as_if_huge):
-    s = "if(id % 3 = 0, 'hot', string(id)) AS s"
-    in_one_file = stage(spark.range(6000, numPartitions=1).selectExpr(s, "'p' AS p", "'o' AS o"))
+    s = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    rows = spark.range(6000, numPartitions=1).select(s, F.lit("p"), F.lit("o"))
+    in_one_file = stage(rows.toDF("s", "p", "o"))
     triples = in_one_file.rows
     terms, distinct = measure(degrees(triples)), measure(triples.distinct())
     with overriding(spark, MANY_TASKS):
@@ -91,7 +93,8 @@ def test_copies_of_one_triple_never_flood_a_task(spark, as_if_huge):
 
 
 def test_balanced_join_spreads_a_key_that_both_sides_repeat(spark, skewed, as_if_huge):
-    partners = spark.range(60).selectExpr("if(id < 20, 0, id) AS key", "id AS partner")
+    key = F.when(F.col("id") < 20, 0).otherwise(F.col("id"))
+    partners = spark.range(60).select(key.alias("key"), F.col("id").alias("partner"))
     with overriding(spark, MANY_TASKS):
         joined = balanced_join(skewed, measure(partners), ["key"])
         assert largest_share(joined) < 0.15
@@ -100,23 +103,24 @@ def test_balanced_join_spreads_a_key_that_both_sides_repeat(spark, skewed, as_if
 
 def test_a_column_times_a_row_is_spread_though_both_are_tiny(spark, either_size):
     def stored(i, j):
-        cells = spark.range(2000, numPartitions=1).selectExpr(f"{i} AS i", f"{j} AS j", "1D AS val")
+        cells = spark.range(2000, numPartitions=1).select(i, j, F.lit(1.0)).toDF("i", "j", "val")
         return merge_cells(stage(cells).rows)
 
     with overriding(spark, {"spark.sql.shuffle.partitions": "24"}):
-        column, row = stored("id", "0L").toDF("i", "k", "a"), stored("0L", "id").toDF("k", "j", "b")
+        zero = F.lit(0).cast("long")
+        column, row = stored("id", zero).toDF("i", "k", "a"), stored(zero, "id").toDF("k", "j", "b")
         pairs = balanced_join(column, materialize(row), ["k"])
         assert pairs.count() == 2000**2 and largest_share(pairs) < 0.15
 
 
 def test_only_measured_small_tables_are_broadcast(spark):
     with overriding(spark, {BROADCAST_LIMIT.key: "1000"}):
-        long_text = measure(spark.range(2).selectExpr("id", "repeat('x', 600) AS text"))
+        long_text = measure(spark.range(2).withColumn("text", F.lit("x" * 600)))
         assert not fits_broadcast(long_text)
         assert fits_broadcast(long_text.project("id"))
-        assert fits_broadcast(measure(spark.range(1).selectExpr("array(id)")))
-        assert not fits_broadcast(measure(spark.range(1).selectExpr("array_repeat(id, 200)")))
-        assert not fits_broadcast(measure(spark.range(1).selectExpr("array(array(id))")))
+        assert fits_broadcast(measure(spark.range(1).select(F.array("id"))))
+        assert not fits_broadcast(measure(spark.range(1).select(F.array_repeat("id", 200))))
+        assert not fits_broadcast(measure(spark.range(1).select(F.array(F.array("id")))))
 
 
 def test_row_numbers_have_no_gaps(skewed):
@@ -128,7 +132,7 @@ def test_row_numbers_have_no_gaps(skewed):
 
 
 def test_running_totals_cross_slices(skewed):
-    rows = skewed.where("key IS NOT NULL")
+    rows = skewed.where(F.col("key").isNotNull())
     totals, expected = defaultdict(int), []
     for value, key in sorted(rows.collect()):
         totals[key] += value
@@ -164,7 +168,7 @@ def test_tie_keys_order_like_rounded_scores(table):
 
 
 def test_tied_scores_are_never_above_their_mean(spark):
-    assert above_mean(spark.range(3_000_000).selectExpr("0.1D AS score"))[0].count() == 0
+    assert above_mean(spark.range(3_000_000).select(F.lit(0.1).alias("score")))[0].count() == 0
     assert spark.range(1).where(exceeds(F.lit(-0.1 + 1e-17), F.lit(-0.1))).count() == 0
 
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kgrank.operators.fixed_point import rank_to_limit
 from kgrank.operators.graph import build_graph
@@ -82,12 +83,13 @@ def test_terms_that_share_a_hash_stay_apart(table, either_size, keep_text):
 
 def test_long_neighbour_lists_are_cut_without_loss(spark):
     n = 40_000
-    star = spark.range(n).selectExpr("'<s>' AS s", "'<p>' AS p", "string(id) AS o")
+    leaf = F.col("id").cast("string")
+    star = spark.range(n).select(F.lit("<s>"), F.lit("<p>"), leaf).toDF("s", "p", "o")
     with overriding(spark, {MAX_HUBS.key: "0"}):
         scores = rank_by_walk(build_graph(star), RankSettings(max_steps=1)).terms()
     start = n / ((n + 2) * (2 * n + 2))
     expected = 0.15 / (n + 2) + 0.85 * start * (n + 2) / 3
-    assert_rows(scores.where("term = '<s>'"), [("<s>", expected)])
+    assert_rows(scores.where(F.col("term") == "<s>"), [("<s>", expected)])
 
 
 @pytest.mark.parametrize("max_steps", [1, 2, 3, 4])
@@ -111,7 +113,7 @@ def test_prepared_graph_ranks_like_its_table(table, either_size):
 def test_imported_matrices_rank_like_their_table(table, as_if_huge):
     rows = random_triples(seed=5)
     stored = prepare(table(rows))
-    terms = stored.terms.selectExpr("term_id AS id", "term AS label")
+    terms = stored.terms.select(F.col("term_id").alias("id"), F.col("term").alias("label"))
     ranking = rank_by_pagerank(import_graph(stored.w, stored.f, terms, terms), THREE_STEPS)
     expected = DenseGraph(rows).pagerank(max_steps=3)
     assert_rows(ranking.terms().select("label", "score"), expected.terms.items())
@@ -135,7 +137,7 @@ def test_a_very_wide_triple_is_ranked_without_linking_its_terms_pairwise(table,
 
     settings = RankSettings(tolerance=0, max_steps=5)
     ranking, (nodes, trace) = rank_by_pagerank(graph, settings), rank_nodes(graph, settings)
-    for terms in (ranking.state.rows, nodes.where("kind = 'term'")):
+    for terms in (ranking.state.rows, nodes.where(F.col("kind") == "term")):
         assert_rows(terms.select("id", "score"), enumerate(scores[t:].tolist()))
     for last in (ranking.trace[-1], trace[-1]):
         assert last.delta == pytest.approx(np.linalg.norm(scores - before))

@@ -129,7 +129,7 @@ def test_repeats_are_told_by_their_stored_id_alone(spark, table, folder):
     batches = [[recent, recent], [old, recent], [old, (3, "delete", *FRIENDS[0], at(0), at(1e5))]]
     for batch_id in (0, 1, 1, 2):
         job.apply(table(batches[batch_id], SCHEMAS["triple_changes"]), batch_id)
-    assert_rows(job.table.read().selectExpr("sum(n_adds)", "sum(n_deletes)"), [(2, 1)])
+    assert_rows(job.table.read().agg(F.sum("n_adds"), F.sum("n_deletes")), [(2, 1)])
     assert_rows(spark.read.parquet(f"{folder}/change_ids/*"), [(1,), (2,), (3,)])
 
 
