@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from kgrank.llm import exact_dedup
 from kgrank.llm.exact_dedup import COPY_GROUPS_SQL, exact_copies, find_copies
@@ -36,7 +37,7 @@ def passes(monkeypatch):
     sizes, partition = [], exact_dedup._partition
 
     def counted(spill, *arguments, **options):
-        sizes.append(spill.rows.where("content IS NOT NULL").count())
+        sizes.append(spill.rows.where(F.col("content").isNotNull()).count())
         return partition(spill, *arguments, **options)
 
     monkeypatch.setattr(exact_dedup, "_partition", counted)
@@ -52,7 +53,7 @@ def test_the_longest_original_stays_and_then_the_smallest_id(documents):
     rows = [(1, "ab"), (3, "a b"), (2, "ab\n"), (4, "AB"), (5, "a\u00a0b")]
     kept = {row.doc_id: row.keep_id for row in find_copies(documents(rows)).collect()}
     assert kept == {1: 2, 2: 2, 3: 2, 4: 4, 5: 5}
-    assert find_copies(documents(rows), ignored=b"").where("kept").count() == 5
+    assert find_copies(documents(rows), ignored=b"").where(F.col("kept")).count() == 5
 
 
 def test_buckets_that_overflow_are_partitioned_again(documents, passes):
@@ -64,8 +65,9 @@ def test_buckets_that_overflow_are_partitioned_again(documents, passes):
 
 
 def test_a_hot_text_is_merged_before_the_shuffle(spark, passes):
-    docs = spark.range(30_000, numPartitions=4).selectExpr("id AS doc_id", "'same' AS text")
-    assert find_copies(docs).where("keep_id = 0 AND group_size = 30000").count() == 30_000
+    docs = spark.range(30_000, numPartitions=4).toDF("doc_id").withColumn("text", F.lit("same"))
+    in_one_group = (F.col("keep_id") == 0) & (F.col("group_size") == 30_000)
+    assert find_copies(docs).where(in_one_group).count() == 30_000
     assert passes == [4]
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kgrank.llm import jaccard_join
 from kgrank.llm.jaccard_join import (
@@ -96,7 +97,8 @@ def test_a_large_group_of_near_copies_costs_linear_work_in_bounded_tiles(documen
     words = " ".join(prose(random.Random(0), 150))
     docs = documents([(number, f"{words} page {number}") for number in range(3000)])
     found = similarity_components(docs, tile_bytes=200_000)
-    assert found.where("component_id = 0 AND component_size = 3000").count() == 3000
+    in_one_group = (F.col("component_id") == 0) & (F.col("component_size") == 3000)
+    assert found.where(in_one_group).count() == 3000
     assert max(sizes) < 200 and sum(sizes) < 4 * 3000
 
 
