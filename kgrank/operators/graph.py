@@ -42,7 +42,7 @@ class Graph(Protocol):
     def label_terms(self, values: Measured) -> DataFrame:
         """Replace the ``id`` of term values by the term's text."""
 
-    def label_triples(self, values: DataFrame) -> DataFrame:
+    def label_triples(self, values: DataFrame | Measured) -> DataFrame:
         """Give the rows from ``spread`` their triple's text."""
 
 
@@ -96,9 +96,10 @@ class TripleGraph:
         labels = self.terms.rows.select("id", *self.ids.by, "term")
         return labels.join(join_side(values), "id").drop("id")
 
-    def label_triples(self, values: DataFrame) -> DataFrame:
+    def label_triples(self, values: DataFrame | Measured) -> DataFrame:
         """Leave the triples their text if it was kept, and otherwise their three ids."""
-        return values.drop(*POSITION_IDS) if "s" in values.columns else values
+        rows = values.rows if isinstance(values, Measured) else values
+        return rows.drop(*POSITION_IDS) if "s" in rows.columns else rows
 
 
 def build_graph(

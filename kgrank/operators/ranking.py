@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.operators.graph import Graph
-from kgrank.operators.scores import TOP_K, above_mean, front_runners, top
-from kgrank.plans.checkpoints import Measured, materialize, measure
+from kgrank.operators.scores import TOP_K, front_runners, measured_above_mean, top
+from kgrank.plans.checkpoints import Measured
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -111,7 +111,7 @@ class Ranking(Generic[AnyGraph]):
 
     def best_terms(self, k: int = TOP_K) -> DataFrame:
         """Return the ``k`` best terms in order; of tied ones, the smaller comes first."""
-        return top(materialize(self.leading_terms(k)).rows, ["term"], k)
+        return top(self.leading_terms(k), ["term"], k)
 
     def triples(self) -> DataFrame:
         """Return every distinct triple with the ``score`` that its terms pass on to it."""
@@ -123,12 +123,12 @@ class Ranking(Generic[AnyGraph]):
 
     def salient_terms(self) -> tuple[DataFrame, float]:
         """Return the terms that score above the mean, and that mean. Only they are labelled."""
-        kept, mean = above_mean(self.state.rows.select("id", "score"))
-        return self.graph.label_terms(measure(kept)), mean
+        kept, mean = measured_above_mean(self.state.rows.select("id", "score"))
+        return self.graph.label_terms(kept), mean
 
     def salient_triples(self) -> tuple[DataFrame, float]:
         """Return the triples that score above the mean, and that mean. Only they are labelled."""
-        kept, mean = above_mean(self.encoded_triples())
+        kept, mean = measured_above_mean(self.encoded_triples())
         return self.graph.label_triples(kept), mean
 
 

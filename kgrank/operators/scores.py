@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import exceeds, is_finite, tie_key
 from kgrank.plans.checkpoints import Measured, materialize, measure
-from kgrank.plans.joins import lookup
-from kgrank.plans.ordering import top_per_group
+from kgrank.plans.joins import fits_broadcast, lookup
+from kgrank.plans.ordering import merge_shortlists, top_per_group
 
 TOP_K = 10_000
 
-
-_MAX_SHORTLISTS = 1024
+_FIELD_GROWTH = 8
 
 
 def usable_scores(term_scores: DataFrame) -> DataFrame:
@@ -58,6 +57,17 @@ def above_mean(scores: DataFrame) -> tuple[DataFrame, float]:
     return rows.where(exceeds(F.col("score"), F.lit(mean))), mean
 
 
+def measured_above_mean(scores: DataFrame) -> tuple[Measured, float]:
+    """Do as ``above_mean``, and size the kept rows for a join to their labels.
+
+    They are counted only if all rows together are too large to broadcast.
+    """
+    saved = materialize(scores, mean=_mean_score())
+    mean = saved.metrics["mean"] or 0.0
+    kept = saved.rows.where(exceeds(F.col("score"), F.lit(mean)))
+    return saved.with_rows(kept) if fits_broadcast(saved) else measure(kept), mean
+
+
 def above_group_mean(scores: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Keep the rows that score strictly above their group's ``mean_score``, which is added."""
     rows = materialize(scores).rows
@@ -70,19 +80,44 @@ def best_first(*tie_breakers: str) -> list[Column | str]:
     return [tie_key("score").desc(), *tie_breakers]
 
 
+def top_list(scores: DataFrame, tie_breakers: Sequence[str], k: int = TOP_K) -> Measured:
+    """Store the ``k`` best rows in order. The metric ``cut`` is the tie key of the last."""
+    keyed = scores.select("*", tie_key("score").alias("_key"))
+    best = merge_shortlists(keyed, [], [F.desc("_key"), *tie_breakers], k, cut=F.min("_key"))
+    return best.project(*scores.columns)
+
+
 def top(scores: DataFrame, tie_breakers: Sequence[str], k: int = TOP_K) -> DataFrame:
-    """Return the ``k`` best rows in order, merged from a bounded number of shortlists."""
-    keyed = scores.select("*", tie_key("score").alias("_key")).coalesce(_MAX_SHORTLISTS)
-    return keyed.orderBy(F.desc("_key"), *tie_breakers).limit(k).drop("_key")
+    """Return the ``k`` best rows in order."""
+    return top_list(scores, tie_breakers, k).rows
 
 
 def front_runners(scores: Measured, k: int) -> Measured:
     """Keep the ``k`` best rows and all that tie with them, which takes no labels to decide."""
     if scores.count <= k:
         return scores
-    key = tie_key("score")
-    cut = top(scores.rows.select("score"), [], k).agg(F.min(key)).first()[0]
-    return materialize(scores.rows.where(key >= cut))
+    cut = top_list(scores.rows.select("score"), [], k).metrics["cut"]
+    return materialize(scores.rows.where(tie_key("score") >= cut))
+
+
+def top_labelled(
+    scores: Measured,
+    label: Callable[[Measured], DataFrame],
+    tie_breakers: Sequence[str],
+    k: int = TOP_K,
+) -> DataFrame:
+    """Return the ``k`` best rows that ``label`` keeps, in order, labelling as few as possible.
+
+    Labels are long and break ties, and some ids may have none. Only the front runners are
+    labelled, and their field is widened for as long as too few of them turn out to have a label.
+    """
+    field = 2 * k
+    while True:
+        candidates = front_runners(scores, field)
+        best = top_list(label(candidates), tie_breakers, k)
+        if best.count == k or candidates.count == scores.count:
+            return best.rows
+        field = _FIELD_GROWTH * candidates.count
 
 
 def top_per_run(scores: DataFrame, k: int = TOP_K, by_label: bool = False) -> DataFrame:

@@ -10,37 +10,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgrank.plans.checkpoints import Measured, materialize, stage
-from kgrank.plans.joins import POSITION_BITS, row_hash
-from kgrank.session import shuffle_partitions
+from kgrank.plans.joins import POSITION_BITS, lookup
+from kgrank.session import LISTS_PER_MERGE, adopt, shuffle_partitions, sibling_session
 
 Ordering = Sequence[Column | str]
 
-_LISTS_PER_MERGE = 64
+# Spark cuts each partition down to a window's first rows before the shuffle, but by default only
+# for lists of up to this length.
+_LONGEST_PRECUT_LIST = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def number_rows(
-    rows: DataFrame, name: str, start: int = 0, order_by: Ordering | None = None
+    rows: DataFrame,
+    name: str,
+    start: int = 0,
+    order_by: Ordering | None = None,
+    unless: Column | None = None,
 ) -> Measured:
     """Add consecutive numbers from ``start``, in the given order or else in any order.
 
     Rows are numbered within their partitions and stored, which fixes the numbers for good.
     Each partition is then shifted by the sizes of those before it.
+
+    Rows for which ``unless`` holds are stored by the same write, but get a null. The condition
+    must never be null itself. The metric ``numbered`` counts the other rows.
     """
-    columns = rows.columns
+    columns, skipped = rows.columns, F.lit(False) if unless is None else unless
     if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = stage(rows.select("*", F.monotonically_increasing_id().alias("_slot")))
+        rows = rows.repartitionByRange(*order_by)
+    if local_order := [*([] if unless is None else [unless]), *(order_by or [])]:
+        rows = rows.sortWithinPartitions(*local_order)
+    slotted = rows.select("*", F.monotonically_increasing_id().alias("_slot"))
+    placed = stage(slotted, numbered=F.count_if(~skipped))
     located = placed.rows.select("*", F.shiftright("_slot", POSITION_BITS).alias("_part"))
 
-    sizes = sorted(located.groupBy("_part").count().collect())
+    sizes = sorted(located.groupBy("_part").agg(F.count_if(~skipped)).collect())
     firsts = list(accumulate((size for _, size in sizes), initial=start))[:-1]
     one_row_per_partition = pa.table(
         [[part for part, _ in sizes], firsts],
         schema=pa.schema({"_part": pa.int64(), "_first": pa.int64()}),
     )
     offsets = F.broadcast(rows.sparkSession.createDataFrame(one_row_per_partition))
-    number = (F.col("_first") + F.col("_slot").bitwiseAND(2**POSITION_BITS - 1)).alias(name)
-    return placed.with_rows(located.join(offsets, "_part").select(*columns, number))
+    number = F.when(~skipped, F.col("_first") + F.col("_slot").bitwiseAND(2**POSITION_BITS - 1))
+    return placed.with_rows(located.join(offsets, "_part").select(*columns, number.alias(name)))
+
+
+def number_within(rows: DataFrame, group: str, order_by: Ordering) -> tuple[DataFrame, int]:
+    """Add each row's ``position`` in its ordered group, from 0, and the group's ``size``.
+
+    Also returns the largest size. The key must not be null. All rows are numbered through, in
+    ranges that pay no heed to the groups, and each group's first number is then subtracted.
+    """
+    # Equal rows cannot be told apart, so their partition may decide which range they go to.
+    salted = rows.select("*", F.spark_partition_id().alias("_origin"))
+    numbered = number_rows(salted, "_number", order_by=[group, *order_by, "_origin"]).rows
+    extents = numbered.groupBy(group).agg(
+        F.min("_number").alias("_start"), F.count("*").alias("size")
+    )
+    groups = materialize(extents, largest=F.coalesce(F.max("size"), F.lit(0)))
+    placed = lookup(numbered, groups, [group], degrees=groups.rows.select(group, "size"))
+    position = (F.col("_number") - F.col("_start")).alias("position")
+    return placed.select(*rows.columns, position, "size"), groups.metrics["largest"]
 
 
 def running_totals(
@@ -83,20 +113,42 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group and add their ``place``, from 1.
 
-    For a small ``k`` Spark cuts every group down before the shuffle by itself. For a larger one,
-    the rows, which must be distinct, are scattered into shortlists, and those are merged a bounded
-    number at a time.
+    Short lists are merged at once, within the caller's plan. Long ones take ``merge_shortlists``.
     """
+    if k <= int(rows.sparkSession.conf.get(_LONGEST_PRECUT_LIST)):
+        return _first_rows(rows, group_by, order_by, k)
+    return merge_shortlists(rows, group_by, order_by, k).rows
 
-    def best(candidates: DataFrame, *keys: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-        return candidates.withColumn("place", place).where(F.col("place") <= k)
-
-    spark = rows.sparkSession
-    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        scatter = row_hash(rows)
-        lists = shuffle_partitions(spark)
-        while lists > 1:
-            rows = best(rows, *group_by, F.pmod(scatter, F.lit(lists))).drop("place")
-            lists //= _LISTS_PER_MERGE
-    return best(rows, *group_by)
+
+def merge_shortlists(
+    rows: DataFrame, group_by: Sequence[str], order_by: Ordering, k: int, **metrics: Column
+) -> Measured:
+    """Find the first ``k`` rows of each group, or of all rows, by a tree of merges.
+
+    Every partition of ``rows`` is cut to a shortlist by the task that computes it, so the scans
+    and joins below keep their full width, and only shortlists are shuffled. Each level of the tree
+    merges a bounded number of neighbouring lists into one. With the default of 64, a million
+    partitions take four levels, and no merge ever sorts more than ``64 k`` rows of a group.
+
+    Returns the rows with their ``place``, from 1, and measured by ``metrics``. Without
+    ``group_by`` they are stored in order.
+    """
+    if k < 1:
+        raise ValueError("A top list needs room for at least one row")
+    home = rows.sparkSession
+    fan_in = max(2, LISTS_PER_MERGE.get(home))
+    spark = sibling_session(home, {_LONGEST_PRECUT_LIST: str(2**31 - 1)})
+    lists, level = adopt(spark, rows).withColumn("_list", F.spark_partition_id()), None
+    while level is None or level.metrics["last_list"]:
+        merging = lists.withColumn("_list", F.floor(F.col("_list") / fan_in))
+        merged = _first_rows(merging, [*group_by, "_list"], order_by, k)
+        below, level = level, materialize(merged, last_list=F.max("_list"), **metrics)
+        if below:
+            below.release()
+        lists = level.rows.drop("place")
+    return level.with_rows(adopt(home, level.rows.drop("_list")))
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order_by: Ordering, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.kryo.classesToRegister": "org.apache.spark.sql.catalyst.expressions.UnsafeRow",
     # Recording where each column expression was written takes a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every plan is printed for listeners, also when the web page is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -52,6 +54,8 @@ MIN_HUB_DEGREE = Setting("spark.kgrank.minHubDegree", 256)
 MAX_HUBS = Setting("spark.kgrank.maxHubs", 500_000)
 # A ranking uses as many tasks as it takes to give none of them more links than this.
 MAX_LINKS_PER_TASK = Setting("spark.kgrank.maxLinksPerTask", 8_000_000)
+# Each level of a top list's tree merges this many shortlists into one.
+LISTS_PER_MERGE = Setting("spark.kgrank.listsPerMerge", 64)
 
 # Building a broadcast takes several times its measured size, and a plan may hold a few at once.
 _HEAP_PER_BROADCAST = 48
