@@ -117,16 +117,25 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
 
     A published folder is therefore complete, and its existence marks the work as finished.
     """
+    draft = draft_beside(spark, folder)
+    yield draft
+    publish(spark, draft, folder)
+
+
+def draft_beside(spark: SparkSession, folder: str) -> str:
+    """Name an unused, hidden folder from which a rename can reach ``folder``, which is absent."""
     require_absent(spark, folder)
     file_system, target = hadoop_path(spark, folder)
     parent = file_system.makeQualified(target).getParent().toString()
-    draft_name = f"_draft-{uuid.uuid4().hex}"
-    yield f"{parent}/{draft_name}"
+    return f"{parent}/_draft-{uuid.uuid4().hex}"
+
 
+def publish(spark: SparkSession, draft: str, folder: str) -> None:
+    """Rename a finished draft, unless its place has been taken."""
     require_absent(spark, folder)
-    _, draft = hadoop_path(spark, f"{parent}/{draft_name}")
+    (file_system, source), (_, target) = hadoop_path(spark, draft), hadoop_path(spark, folder)
     # Hadoop moves the draft into the target if another writer has just created it.
-    if not file_system.rename(draft, target) or exists(spark, f"{folder}/{draft_name}"):
+    if not file_system.rename(source, target) or exists(spark, f"{folder}/{source.getName()}"):
         raise OSError(f"Could not publish {folder}")
     _LOG.info("Published %s", folder)
 
