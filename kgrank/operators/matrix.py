@@ -107,6 +107,7 @@ def multiply(
         merge_cells(left).toDF("i", "k", "a"),
         materialize(merge_cells(right).toDF("k", "j", "b")),
         ["k"],
+        keys_from=stored_cells(left).select(F.col("j").alias("k")),
     )
     return pairs.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("val"))
 
@@ -120,6 +121,7 @@ def divide(left: DataFrame, right: DataFrame) -> DataFrame:
         _count_equal_rows(left).toDF("i", "k", "a", "n_a", "salt_a"),
         materialize(_count_equal_rows(right).toDF("k", "j", "b", "n_b", "salt_b")),
         ["k"],
+        keys_from=stored_cells(left).select(F.col("j").alias("k")),
     )
     return pairs.groupBy("i", "j").agg(
         F.sum(ieee_divide(F.col("a"), F.col("b")) * F.col("n_a") * F.col("n_b")).alias("val")

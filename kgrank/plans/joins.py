@@ -106,24 +106,28 @@ def lookup_each(
     return joined
 
 
-def balanced_join(left: DataFrame, right: Measured, on: Sequence[str]) -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: Measured, on: Sequence[str], *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Inner-join two tables that may both repeat keys.
 
     A key's load is the rows it reads plus the rows it produces. A hot key is cut into a grid of
-    left pieces by right pieces, so each matching pair still meets exactly once. ``left`` is read
-    twice, unless ``right`` is small enough to broadcast.
+    left pieces by right pieces, so each matching pair still meets exactly once. If ``right`` can
+    be broadcast, only the left rows of keys with many partners are shuffled. ``left`` may be read
+    twice.
 
     Spark merges tasks by the bytes that they read, however many pairs those make. The shuffles
     here therefore name their number of partitions, which it leaves alone.
+
+    Args:
+        keys_from: A table that is cheaper to count than ``left``, with keys spread like its.
     """
     tasks = shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):
-        fan_out = right.rows.groupBy(*on).count().agg(F.max("count")).first()[0] or 0
-        if fan_out > _HARMLESS_FAN_OUT:
-            left = left.repartition(tasks, _salt(left))
-        return left.join(F.broadcast(right.rows), list(on))
+        return _scatter_fanning_keys(left, right.rows, on).join(F.broadcast(right.rows), list(on))
     key = F.xxhash64(*on).alias("_key")
-    from_left = left.select(key, F.lit(1.0).alias("l"), F.lit(0.0).alias("r"))
+    counted = left if keys_from is None else keys_from
+    from_left = counted.select(key, F.lit(1.0).alias("l"), F.lit(0.0).alias("r"))
     from_right = right.rows.select(key, F.lit(0.0).alias("l"), F.lit(1.0).alias("r"))
     tally = from_left.union(from_right)
     counts = tally.groupBy("_key").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
@@ -162,6 +166,14 @@ def row_hash(rows: DataFrame) -> Column:
     return F.hash(F.lit(0), *exact).cast("long")
 
 
+def _scatter_fanning_keys(left: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Deal out the rows that have many partners in a broadcast table; the others stay in place."""
+    counts = small.groupBy(*on).agg(F.count("*").alias("_partners"))
+    fanning = F.broadcast(counts.where(F.col("_partners") > _HARMLESS_FAN_OUT).select(*on))
+    busy, calm = (left.join(fanning, list(on), how) for how in ("semi", "anti"))
+    return calm.union(busy.repartition(shuffle_partitions(left.sparkSession), _salt(busy)))
+
+
 def _look_up_in_pieces(
     rows: DataFrame, table: Measured, on: Sequence[str], how: str, hot: Measured | None
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from kgrank.plans.checkpoints import (
     temporary_checkpoints,
 )
 from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
-from kgrank.plans.ordering import number_rows, running_totals, top_per_group
+from kgrank.plans.ordering import number_rows, number_within, running_totals, top_per_group
 from kgrank.queries import files
 from kgrank.session import BROADCAST_LIMIT, MIN_HUB_DEGREE
 from tests.comparing import assert_rows
@@ -113,6 +113,17 @@ def test_a_column_times_a_row_is_spread_though_both_are_tiny(spark, either_size)
         assert pairs.count() == 2000**2 and largest_share(pairs) < 0.15
 
 
+def test_only_the_rows_of_keys_that_fan_out_leave_their_task(spark):
+    left = spark.range(4000, numPartitions=4).select("id", (F.col("id") % 100).alias("key"))
+    right = spark.range(150).select(F.least("id", F.lit(99)).alias("key"), F.col("id").alias("b"))
+    with overriding(spark, MANY_TASKS):
+        joined = balanced_join(left, measure(right), ["key"])
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_rows((row[:3] for row in rows), left.join(right, "key").collect())
+    assert all(row.task == row.id // 1000 for row in rows if row.key < 99)
+    assert len({row.task for row in rows if row.key == 99}) > 12
+
+
 def test_only_measured_small_tables_are_broadcast(spark):
     with overriding(spark, {BROADCAST_LIMIT.key: "1000"}):
         long_text = measure(spark.range(2).withColumn("text", F.lit("x" * 600)))
@@ -131,6 +142,25 @@ def test_row_numbers_have_no_gaps(skewed):
     assert_rows(in_any_order.select("n"), [(n,) for n in range(6000)])
 
 
+def test_skipped_rows_leave_no_gaps_in_the_numbers(skewed):
+    numbered = number_rows(skewed, "n", unless=F.col("key").isNull())
+    rows = numbered.rows.collect()
+    assert len(rows) == 6000 and all((row.key is None) == (row.n is None) for row in rows)
+    assert sorted(row.n for row in rows if row.n is not None) == list(range(5960))
+    assert numbered.metrics["numbered"] == 5960
+
+
+def test_positions_within_groups_spread_a_hot_one(skewed, either_size):
+    rows, groups = skewed.where(F.col("key").isNotNull()), defaultdict(list)
+    for value, key in sorted(rows.collect(), reverse=True):
+        groups[key].append(value)
+    expected = [(v, key, n, len(own)) for key, own in groups.items() for n, v in enumerate(own)]
+    with overriding(rows.sparkSession, MANY_TASKS):
+        placed, largest = number_within(rows, "key", [F.desc("id")])
+        assert_rows(placed, expected)
+        assert largest == 2000 and largest_share(placed) < 0.2
+
+
 def test_running_totals_cross_slices(skewed):
     rows = skewed.where(F.col("key").isNotNull())
     totals, expected = defaultdict(int), []
