@@ -42,6 +42,9 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The hubs' broadcast is small, but waits for the whole state to be cached.
     "spark.sql.broadcastTimeout": "-1",
+    # Every step is planned anew, and these analyses find nothing in it.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
 }
 
 
@@ -181,14 +184,14 @@ class Propagation:
 
 
 @contextmanager
-def propagating(transition: Transition, *columns: Column | str) -> Iterator[Propagation]:
+def propagating(
+    transition: Transition, *columns: Column | str, **metrics: Column
+) -> Iterator[Propagation]:
     """Lay the links out for iteration, starting from the given columns over the nodes.
 
-    The last checkpoint outlives the block.
+    ``metrics`` measure that first state. The last checkpoint outlives the block.
     """
-    home = transition.nodes.sparkSession
-    tasks = _task_count(home, transition.n_links)
-    spark = sibling_session(home, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+    spark = loop_session(transition.nodes.sparkSession, transition.n_links)
     nodes = adopt(spark, transition.nodes.select(*_carried(transition), *columns))
     links = adopt(spark, transition.links)
 
@@ -197,6 +200,7 @@ def propagating(transition: Transition, *columns: Column | str) -> Iterator[Prop
         nodes.repartition("id").sortWithinPartitions("id"),
         n_hubs=F.count_if(is_hub),
         hub_rows=F.sum(F.when(is_hub, F.col("degree")).otherwise(0)),
+        **metrics,
     )
     hub_degree = _hub_degree(start)
     if hub_degree is not None:
@@ -212,6 +216,12 @@ def propagating(transition: Transition, *columns: Column | str) -> Iterator[Prop
         lists.release()
 
 
+def loop_session(home: SparkSession, n_links: int) -> SparkSession:
+    """Return a session in which checkpoints keep their partitioning, sized for so many links."""
+    tasks = _task_count(home, n_links)
+    return sibling_session(home, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+
+
 def _carried(transition: Transition) -> list[str]:
     return ["id", "degree", *(f"out_{name}" for name in transition.weights)]
 
