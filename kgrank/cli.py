@@ -9,10 +9,12 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from kgrank.analysis import search
-from kgrank.jobs import prepare, rank, update
+from kgrank.jobs import connect, prepare, rank, update
 from kgrank.jobs.resume import ResumableWalk
+from kgrank.operators.chains import spell_out
 from kgrank.operators.fixed_point import PRECISE
 from kgrank.operators.ranking import DEFAULT_SETTINGS, NotConvergedError, RankSettings
 from kgrank.operators.scores import TOP_K
@@ -114,6 +116,20 @@ def _index(spark: SparkSession, options: Namespace) -> None:
     search.index_keywords(spark.read.parquet(options.table), options.output, _settings(options))
 
 
+def _connect(spark: SparkSession, options: Namespace) -> None:
+    """Write the likeliest chain of facts from each topic's terms to every term."""
+    triples, topics = spark.read.parquet(options.table), spark.read.parquet(options.topics)
+    connect.connect_topics(triples, topics, options.output, options.strict)
+
+
+def _explain_chain(spark: SparkSession, options: Namespace) -> None:
+    """Print the facts by which each topic reaches a term."""
+    wanted = spark.range(1).select(F.lit(options.term).alias("term"))
+    facts = spell_out(connect.read_chains(spark, options.chains), wanted).orderBy("topic", "hop")
+    for fact in facts.toLocalIterator():
+        print(f"{fact.topic}\t{fact.hop}\t{fact.chance:.3g}\t{fact.s} {fact.p} {fact.o}")
+
+
 def _follow_dump(spark: SparkSession, options: Namespace) -> None:
     """Keep counted triples, or term ids and degrees, current as N-Triples files arrive."""
     job = {"triples": TripleCounts, "degrees": TermDegrees}[options.keep](spark, options.folder)
@@ -172,6 +188,11 @@ def _add_graph_commands(add: Callable[..., ArgumentParser]) -> None:
 
     add("extend-dictionary", _extend_dictionary, table=_TABLE, folder="folder of the dictionary")
 
+    topics = "Parquet table with the columns topic, term and weight"
+    command = add("connect", _connect, table=_TABLE, topics=topics, output="new folder")
+    command.add_argument("--strict", action="store_true", help=_STRICT)
+    add("explain-chain", _explain_chain, chains="folder that connect wrote", term="term to reach")
+
 
 def _add_ranking_commands(add: Callable[..., ArgumentParser]) -> None:
     walk = add("walk", _walk, base=_BASE)
