@@ -17,6 +17,7 @@ from kgrank.plans.joins import join_side
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
@@ -41,9 +42,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).select(F.monotonically_increasing_id().alias("row_key"), "*")
 
 
-def is_held_out(folds: int) -> Column:
+def is_held_out(folds: int, fold: int = 0) -> Column:
     """Tell whether a ``doc_id`` lies in the one fold that is kept for testing. Null does not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def same_document(left: DataFrame, right: DataFrame) -> Column:
