@@ -3,25 +3,30 @@
 Texts are split by a pattern, and the distinct pieces of a slice are sorted into buckets by length.
 A bucket is a padded matrix of token ids with a row per piece. In each round every row merges its
 leftmost pair of lowest rank, the matrix loses a column, and finished rows leave it.
+
+A row's work grows with the square of its length, so a long piece is merged as overlapping windows,
+which are spliced at a token that two of them share. That is exact, because tokens are the encoding
+of their text if and only if every two neighbours are the encoding of theirs: the first merge
+across a boundary would happen just the same between those two alone.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 from base64 import b64decode
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.llm.documents import SCHEMAS, texts
+from kgrank.llm.splitting import compile_splitter
 from kgrank.llm.text_arrays import Columns, KeyTable, lists, map_texts, offsets_of, raw_bytes
 
 ENCODING_RANKS = "byte_bpe_50k.tiktoken"
@@ -30,7 +35,10 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
+_WINDOW_BYTES = 256
+_OVERLAP_BYTES = 64
+_WINDOWS_PER_MATRIX = 512
+_BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, _WINDOW_BYTES)
 # Stands for padding among ids, and for "cannot merge" among ranks.
 _NONE = np.iinfo(np.int32).max
 
@@ -77,17 +85,16 @@ class BytePairCodec:
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
         }
-        self._pattern = regex.compile(pattern)
-        self._ids = ids
+        self._splitter = compile_splitter(pattern)
         self._tokens = pa.array(tokens, pa.binary())
+        self._lengths = np.array(list(map(len, tokens)), np.int32)
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = KeyTable(np.array(list(merges), np.int64))
         self._pair_ranks = np.array([*merges.values(), _NONE], np.int32)
 
     def encode(self, strings: pa.Array) -> pa.Array:
         """Return a list of token ids for each string. There are no special tokens."""
-        matches = [self._pattern.findall(string) for string in strings.to_pylist()]
-        pieces = pa.array(matches, pa.list_(pa.string()))
+        pieces = self._splitter.split(strings)
         distinct = pieces.values.cast(pa.binary()).dictionary_encode()
         by_piece = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(by_piece.offsets.take(pieces.offsets), by_piece.values)
@@ -117,8 +124,8 @@ class BytePairCodec:
             columns = np.arange(width + 1)
             cells = np.where(columns < lengths[rows, None], starts[rows, None] + columns, -1)
             ids[cells] = self._merge_rows(ids[cells])
-        for row in np.flatnonzero(~is_token & (lengths > _BUCKET_WIDTHS[-1])):
-            ids[offsets[row] : offsets[row + 1]] = self._merge_long(pieces[row].as_py())
+        long = np.flatnonzero(~is_token & (lengths > _WINDOW_BYTES))
+        self._merge_long(ids, starts[long], offsets[long + 1])
 
         filled = np.flatnonzero(ids != _NONE)
         return lists(ids[filled], np.searchsorted(filled, offsets))
@@ -147,34 +154,62 @@ class BytePairCodec:
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_ranks[self._pairs.find(left.astype(np.int64) << 32 | right.ravel())]
 
-    def _merge_long(self, piece: bytes) -> list[int]:
-        """Apply the same rule with a heap, since a row's work grows with its length squared."""
-        size = len(piece)
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(start: int) -> None:
-            if start >= 0 and ends[start] < size:
-                end = ends[ends[start]]
-                if (rank := self._ids.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, end))
-
-        for start in range(size):
-            offer(start)
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if 0 < middle < size and ends[middle] == end:
-                ends[start], ends[middle], previous[end] = end, 0, start
-                offer(previous[start])
-                offer(start)
-        return [self._ids[piece[start:end]] if end else _NONE for start, end in enumerate(ends)]
+    def _merge_long(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Merge long pieces in place, leaving each token at its first byte."""
+        unmerged = ids.copy()
+        for start, end in zip(starts, ends):
+            ids[start:end] = _NONE
+
+        # The windows of a repetitive piece seldom fall on its tokens, but they repeat too.
+        @lru_cache(maxsize=_WINDOWS_PER_MATRIX)
+        def merge_alone(byte_ids: bytes) -> np.ndarray:
+            row = np.append(np.frombuffer(byte_ids, np.int32), np.int32(_NONE))
+            return self._at_first_bytes(self._merge_rows(row[None])[0])
+
+        for (start, first, end), tokens in self._merge_windows(unmerged, starts, ends):
+            reach = 0
+            while first > start:
+                known = ids[first:end]
+                if len(shared := np.flatnonzero((tokens == known) & (tokens != _NONE))):
+                    first, tokens = first + shared[0], tokens[shared[0] :]
+                    break
+                # Begin again at a known token, further and further back.
+                first, reach = max(start, first - reach), 2 * reach + _OVERLAP_BYTES
+                while ids[first] == _NONE:
+                    first -= 1
+                tokens = merge_alone(unmerged[first:end].tobytes())
+            ids[first:end] = tokens
+
+    def _merge_windows(
+        self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
+        """Yield the start of each window's piece, the window's own bounds, and its tokens."""
+        windows = [
+            (start, first, min(first + _WINDOW_BYTES, end))
+            for start, end in zip(starts.tolist(), ends.tolist())
+            for first in range(start, end - _OVERLAP_BYTES, _WINDOW_BYTES - _OVERLAP_BYTES)
+        ]
+        for done in range(0, len(windows), _WINDOWS_PER_MATRIX):
+            batch = windows[done : done + _WINDOWS_PER_MATRIX]
+            _, firsts, stops = np.array(batch).T
+            cells = firsts[:, None] + np.arange(_WINDOW_BYTES + 1)
+            merged = self._merge_rows(ids[np.where(cells < stops[:, None], cells, -1)])
+            yield from zip(batch, map(self._at_first_bytes, merged))
+
+    def _at_first_bytes(self, row: np.ndarray) -> np.ndarray:
+        tokens = row[row != _NONE]
+        offsets = offsets_of(self._lengths[tokens])
+        placed = np.full(offsets[-1], _NONE, np.int32)
+        placed[offsets[:-1]] = tokens
+        return placed
 
 
 def encode(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """Return ``(doc_id, n_tokens, ids)`` for every row, without a shuffle.
 
-    A null or empty text has no ids. ``round_trip`` adds ``decoded``, the bytes of the ids.
+    A null or empty text has no ids, and a very long one is encoded whole. Of equal ranks the
+    leftmost pair merges first. Rows with a null or repeated id are encoded like any others, and an
+    empty table gives no rows. ``round_trip`` adds ``decoded``, the bytes of the ids.
     """
 
     def compute(strings: pa.Array) -> Columns:

@@ -3,13 +3,16 @@
 import random
 from collections import Counter
 from hashlib import sha256
+from string import ascii_letters
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kgrank.llm import bpe
 from kgrank.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, read_tokens, token_digests
 from tests.llm.corpus import ODD_ROWS, stored_rows
 
@@ -45,6 +48,22 @@ def test_pieces_of_every_length(codec, expected_ids):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_as_by_the_library(codec, expected_ids):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    # Only after a letter, a number or white space does the apostrophe stay with its letter.
+    texts = ["'s".join(characters[at : at + 4096]) + "'s" for at in range(0, len(characters), 4096)]
+    for at in range(0, len(texts), 16):
+        found = codec.encode(pa.array(texts[at : at + 16])).to_numpy(zero_copy_only=False)
+        assert all(map(np.array_equal, found, map(expected_ids, texts[at : at + 16])))
+
+
+def test_long_pieces_whose_windows_miss_their_tokens(codec, expected_ids):
+    rng = random.Random(0)
+    texts = [f"x {unit * n}" for unit in ("a", "ha", "-", "0", "ÃÂ", "世界") for n in (255, 449, 3001)]
+    texts += ["".join(rng.choice("-=*_.") * rng.randrange(200) for _ in range(40)) for _ in range(3)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_ranks_need_not_follow_the_order_of_merges(seed):
     rng = random.Random(seed)
@@ -55,6 +74,17 @@ def test_ranks_need_not_follow_the_order_of_merges(seed):
     assert found == list(map(library_encoder(tokens), texts))
 
 
+def test_a_merge_at_the_end_of_a_piece_may_shift_all_before_it(monkeypatch):
+    monkeypatch.setattr(bpe, "_WINDOW_BYTES", 8)
+    monkeypatch.setattr(bpe, "_OVERLAP_BYTES", 2)
+    monkeypatch.setattr(bpe, "_BUCKET_WIDTHS", (8,))
+    from_the_right = [ascii_letters[at : at + 2].encode() for at in range(50, -1, -1)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *from_the_right]
+    texts = [ascii_letters[:end] for end in range(1, 53)]
+    found = BytePairCodec(tokens).encode(pa.array(texts)).to_pylist()
+    assert found == list(map(library_encoder(tokens), texts))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables_survive_a_round_trip(documents, codec, rows):
     decoded = decode(encode(documents(rows), codec), codec).collect()
