@@ -3,11 +3,16 @@
 Documents and items are cut into windows of words, once as written and once as templates, and the
 windows are joined by hash. Template windows that line up count only if they fill the item's slots
 consistently: what was one value in the item must be one value in the document.
+
+A *bare* window has nothing but slots, and would fit every row of a table of numbers. Such windows
+are therefore looked up only at the places where a line-up of other windows expects them.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
+from itertools import product
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -27,17 +32,19 @@ from kgrank.llm.text_arrays import (
     lists,
     map_texts,
     offsets_of,
+    raw_bytes,
     split_at_spaces,
     translated,
 )
 from kgrank.plans.checkpoints import Measured, stage
 from kgrank.plans.joins import balanced_join
 
-_WINDOWS = "n_words long, windows array<struct<at: long, hash: long, form: string, words: string>>"
+_WINDOWS = (
+    "n_words long, "
+    "windows array<struct<at: long, hash: long, form: string, words: string, bare: boolean>>"
+)
 # Documents send only those windows to the join whose two bits are set in a filter of 2^21 words.
 _FILTER_SHIFT = 64 - 21
-# A template with fewer words beside its slots would fit all kinds of unrelated text.
-_MIN_FIXED_WORDS = 4
 
 NUMBER, UNIT, NAME = PLACEHOLDERS = ("<number>", "<unit>", "<name>")
 
@@ -67,12 +74,21 @@ _OPENERS = """
 
 _KEPT_ASCII = f"{ascii_letters}{digits}.,".encode()
 _WITHOUT_SYMBOLS = bytes(b if b >= 0x80 or b in _KEPT_ASCII else SPACE for b in range(256))
+# The scripts that put no spaces between words, and the punctuation that goes with East Asian ones.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+_WIDE_SYMBOLS = (
+    r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{30FB}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+
+_LOG = logging.getLogger(__name__)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, as it is or with other values.
 
-    Returns ``(doc_id, contaminated, n_items, item_id, matched_words, coverage, reparameterised)``.
+    Returns ``(doc_id, contaminated, n_items, item_id, matched_words, coverage, reparameterised,
+    fixed_words)``.
     """
     docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.schema(SCHEMAS["benchmark"]).parquet(f"{data_dir}/benchmark.parquet")
@@ -84,14 +100,15 @@ class Overlap(NamedTuple):
 
     Attributes:
         window_words: The words in a window. A shorter item is one window.
-        min_item_words: Items with fewer words are too unspecific, and are passed over.
+        min_fixed_words: A rewrite is recognised by so many words besides its slots, counted over
+            all its windows. A copy that changes nothing needs no such minimum.
         enough_words: So many matched words of an item are enough ...
         enough_share: ... and so is this share of its words.
         min_consistency: The least share of slot bindings that contradict no other.
     """
 
     window_words: int = 8
-    min_item_words: int = 4
+    min_fixed_words: int = 4
     enough_words: int = 13
     enough_share: float = 0.6
     min_consistency: float = 0.9
@@ -102,16 +119,23 @@ def find_contamination(
 ) -> DataFrame:
     """Hold every document against all items of ``benchmark (item_id, text)``.
 
-    Case, punctuation and spacing do not hide a copy. Null and empty texts match nothing, on either
-    side. Repeated items count once, and items with a null id are searched like any others.
+    Case, punctuation and spacing do not hide a copy. In scripts without spaces, each character is a
+    word. Every item with a word is searched, however short, in texts of any length. Texts without
+    words, such as null ones, match nothing on either side, and such items are logged. Repeated
+    items count once, and items with a null id are searched like any others. Without documents
+    there are no rows, and without items all are clean.
 
     Returns:
         A row per input row: ``doc_id``, ``contaminated``, ``n_items`` found in it; for the best
-        covered one its ``item_id`` (else null), ``matched_words``, ``coverage`` and whether it was
-        ``reparameterised``; and ``text_hash``.
+        covered one its ``item_id`` (else null), ``matched_words``, ``coverage``, whether it was
+        ``reparameterised``, and ``fixed_words``; and ``text_hash``. ``fixed_words`` counts the
+        matched words that are no slots, and so tells how specific the match is: a one-word item
+        is found in many innocent texts. Of equally covered items the most specific is named, and
+        then the smallest id, null first.
     """
     items = _item_windows(benchmark, overlap)
-    widths, bits = sorted(items.metrics["widths"]), _hash_filter(items.rows)
+    widths = sorted(items.metrics["widths"])
+    bits = _hash_filter(items.rows.where(F.col("hash").isNotNull()))
 
     def may_match(hashes: np.ndarray) -> np.ndarray:
         mask = np.uint64(1) << (hashes >> 8 & 63) | np.uint64(1) << (hashes >> 16 & 63)
@@ -122,13 +146,12 @@ def find_contamination(
 
     scanned = stage(map_texts(keyed_texts(docs), probe, _WINDOWS)).rows
     probes = scanned.select("row_key", F.inline("windows"))
-    hits = balanced_join(probes, items, ["hash"]).where(F.col("form") == F.col("item_form"))
-    found = _matched_items(hits, overlap).groupBy("row_key")
+    found = _matched_items(_hits(probes, items), overlap).groupBy("row_key")
     best = found.agg(
         F.count("*").alias("n_items"),
         F.min_by(
-            F.struct("item_id", "matched_words", "coverage", "reparameterised"),
-            F.struct(-F.col("coverage"), "reparameterised", "item_id", "item_key"),
+            F.struct("item_id", "matched_words", "coverage", "reparameterised", "fixed_words"),
+            F.struct(-F.col("coverage"), -F.col("fixed_words"), "item_id", "item_key"),
         ).alias("best"),
     )
     return scanned.join(best, "row_key", "left").select(
@@ -139,32 +162,55 @@ def find_contamination(
         F.coalesce("best.matched_words", F.lit(0).cast("long")).alias("matched_words"),
         F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
         F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
+        F.coalesce("best.fixed_words", F.lit(0).cast("long")).alias("fixed_words"),
         "text_hash",
     )
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> Measured:
-    widths = range(min(overlap.min_item_words, overlap.window_words), overlap.window_words + 1)
+    """Store the windows of all items. An item that is shorter than a window is one."""
 
     def cut(strings: pa.Array) -> Columns:
-        return _windows(canonicalize(strings), widths, lambda hashes: np.ones(len(hashes), bool))
+        items = canonicalize(strings)
+        widths = {min(length, overlap.window_words) for length in np.diff(items.bounds).tolist()}
+        return _windows(items, sorted(widths - {0}), lambda hashes: np.ones(len(hashes), bool))
 
     items = benchmark.select("item_id", text_of(benchmark))
     keyed = items.select("*", F.xxhash64("item_id", "text").alias("item_key"))
-    windows = map_texts(keyed, cut, _WINDOWS, slice_bytes=2**18).select("*", F.inline("windows"))
-    width = F.size(F.split("item_form", " "))
-    named = windows.select(
+    windows = map_texts(keyed, cut, _WINDOWS, slice_bytes=2**18)
+    named = windows.select("*", F.inline_outer("windows")).select(
         "hash",
         "item_key",
         "item_id",
         F.col("n_words").alias("item_length"),
-        F.col("at").alias("item_at"),
-        F.col("form").alias("item_form"),
-        F.col("words").alias("item_words"),
+        *(F.col(name).alias(f"item_{name}") for name in ("at", "form", "words", "bare")),
+    )
+    width = F.coalesce(F.array_size(F.split("item_form", " ")), F.lit(0))
+    widest = stage(
+        named.where(width == F.least("item_length", F.lit(overlap.window_words))).distinct(),
+        widths=F.collect_set(F.nullif(width, F.lit(0))),
+        n_bare=F.count_if("item_bare"),
+        n_wordless=F.count_if(width == 0),
     )
-    widest = named.where(width == F.least("item_length", F.lit(overlap.window_words)))
-    specific = widest.where(F.col("item_length") >= overlap.min_item_words)
-    return stage(specific.distinct(), widths=F.collect_set(width))
+    if n_wordless := widest.metrics["n_wordless"]:
+        _LOG.warning("%d benchmark items have no words, and cannot be searched for", n_wordless)
+    return widest
+
+
+def _hits(probes: DataFrame, items: Measured) -> DataFrame:
+    """Pair the windows of documents with the equal windows of items."""
+    is_bare, is_equal = F.col("item_bare"), F.col("form") == F.col("item_form")
+    worded, bare = (items.with_rows(items.rows.where(kept)) for kept in (~is_bare, is_bare))
+    hits = balanced_join(probes.where(~F.col("bare")), worded, ["hash"]).where(is_equal)
+    if not items.metrics["n_bare"]:
+        return hits
+
+    offset = (F.col("at") - F.col("item_at")).alias("offset")
+    line_ups = hits.where(F.col("form") != F.col("words")).select("row_key", "item_key", offset)
+    expected = balanced_join(stage(line_ups.distinct()).rows, bare, ["item_key"])
+    placed = expected.withColumn("at", F.col("offset") + F.col("item_at")).drop("offset")
+    met = placed.join(probes.where(F.col("bare")), ["row_key", "at", "hash"]).where(is_equal)
+    return hits.unionByName(met)
 
 
 def _hash_filter(windows: DataFrame) -> np.ndarray:
@@ -183,7 +229,8 @@ def _windows(
 ) -> Columns:
     """Return each text's number of words, and those of its windows whose hash is wanted.
 
-    A window's ``form`` is either its ``words``, or its template if that has slots and is specific.
+    A window's ``form`` is either its ``words``, or its template if that has slots. A text whose
+    wanted templates are all bare can have no line-up, and gives none of them.
     """
 
     def spelled(view: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
@@ -194,25 +241,31 @@ def _windows(
     if not widths:
         return lengths, [[]] * len(lengths)
     slots_before = offsets_of(texts.template < len(PLACEHOLDERS))
+    chosen, has_anchor = [], np.zeros(len(lengths), bool)
+    for view, width in product((texts.words, texts.template), widths):
+        hashes = hash_windows(texts.hashes[view], width)
+        starts = np.flatnonzero(is_wanted(hashes))
+        owner = np.searchsorted(texts.bounds, starts, side="right") - 1
+        is_valid, is_bare = starts + width <= texts.bounds[owner + 1], np.zeros(len(starts), bool)
+        if view is texts.template:
+            n_slots = slots_before[starts + width] - slots_before[starts]
+            is_valid, is_bare = is_valid & (n_slots > 0), n_slots == width
+            has_anchor[owner[is_valid & ~is_bare]] = True
+        starts = starts[is_valid]
+        chosen.append((view, width, starts, hashes[starts], owner[is_valid], is_bare[is_valid]))
+
     found, owners = [], []
-    for view in (texts.words, texts.template):
-        for width in widths:
-            hashes = hash_windows(texts.hashes[view], width)
-            starts = np.flatnonzero(is_wanted(hashes))
-            owner = np.searchsorted(texts.bounds, starts, side="right") - 1
-            is_valid = starts + width <= texts.bounds[owner + 1]
-            if view is texts.template:
-                n_slots = slots_before[starts + width] - slots_before[starts]
-                is_valid &= (n_slots > 0) & (width - n_slots >= _MIN_FIXED_WORDS)
-            starts, owner = starts[is_valid], owner[is_valid]
-            fields = {
-                "at": starts - texts.bounds[owner],
-                "hash": hashes[starts].view(np.int64),
-                "form": spelled(view, starts, width),
-                "words": spelled(texts.words, starts, width),
-            }
-            found.append(pa.record_batch(fields).to_struct_array())
-            owners.append(owner)
+    for view, width, starts, hashes, owner, is_bare in chosen:
+        kept = has_anchor[owner] | ~is_bare
+        fields = {
+            "at": (starts - texts.bounds[owner])[kept],
+            "hash": hashes[kept].view(np.int64),
+            "form": spelled(view, starts[kept], width),
+            "words": spelled(texts.words, starts[kept], width),
+            "bare": is_bare[kept],
+        }
+        found.append(pa.record_batch(fields).to_struct_array())
+        owners.append(owner[kept])
     owner = np.concatenate(owners)
     by_text = pa.concat_arrays(found).take(np.argsort(owner, kind="stable"))
     return lengths, lists(by_text, offsets_of(np.bincount(owner, minlength=len(lengths))))
@@ -225,23 +278,24 @@ def _matched_items(hits: DataFrame, overlap: Overlap) -> DataFrame:
         F.split("form", " ").alias("kind"),
         F.split("item_words", " ").alias("old"),
         F.split("words", " ").alias("new"),
-    ).select(
-        "*",
-        F.sequence("item_at", F.col("item_at") + F.size("kind") - 1).alias("places"),
-        F.filter(
-            F.arrays_zip("kind", "old", "new"), lambda word: word["kind"] != word["old"]
-        ).alias("slots"),
     )
+    places = F.sequence("item_at", F.col("item_at") + F.size("kind") - 1).alias("place")
+    aligned = aligned.withColumn("pairs", F.arrays_zip(places, "kind", "old", "new"))
     item = ("row_key", "item_key", "item_id", "item_length")
     offset = F.col("at") - F.col("item_at")
     is_verbatim = (F.col("form") == F.col("words")).alias("is_verbatim")
     line_ups = (
         aligned.repartition("row_key")
         .groupBy(*item, offset, is_verbatim)
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
-            F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
-        )
+        .agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+    )
+    filled = F.filter("pairs", lambda pair: pair["kind"] != pair["old"])
+    line_ups = line_ups.select(
+        *item,
+        "is_verbatim",
+        F.col("pairs.place").alias("places"),
+        F.filter("pairs", lambda pair: pair["kind"] == pair["old"])["place"].alias("fixed"),
+        F.array_distinct(F.transform(filled, lambda pair: pair.dropFields("place"))).alias("slots"),
     )
     # One value must not get two replacements, and two names must not get the same.
     names = F.filter("slots", lambda slot: slot["kind"] == NAME)["new"]
@@ -252,7 +306,9 @@ def _matched_items(hits: DataFrame, overlap: Overlap) -> DataFrame:
         - F.size(F.array_distinct(names))
     )
     n_slots = F.size("slots")
-    consistent = line_ups.where(n_slots - conflicts >= overlap.min_consistency * n_slots)
+    is_consistent = n_slots - conflicts >= overlap.min_consistency * n_slots
+    is_recognisable = F.col("is_verbatim") | (F.size("fixed") >= overlap.min_fixed_words)
+    consistent = line_ups.where(is_consistent & is_recognisable)
 
     def covered(places: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(places)))).cast("long")
@@ -260,7 +316,9 @@ def _matched_items(hits: DataFrame, overlap: Overlap) -> DataFrame:
     n_matched = covered(F.col("places"))
     n_verbatim = covered(F.when(F.col("is_verbatim"), F.col("places")))
     matched = consistent.groupBy(*item).agg(
-        n_matched.alias("matched_words"), (n_matched > n_verbatim).alias("reparameterised")
+        n_matched.alias("matched_words"),
+        (n_matched > n_verbatim).alias("reparameterised"),
+        covered(F.col("fixed")).alias("fixed_words"),
     )
     return matched.select(
         "*", (F.col("matched_words") / F.col("item_length")).alias("coverage")
@@ -313,6 +371,10 @@ def canonicalize(texts: pa.Array) -> Canonical:
 
 
 def _split(texts: pa.Array) -> Words:
+    # All these characters take three or four bytes, the first of which is at least this.
+    if raw_bytes(texts)[0].max(initial=0) >= 0xE0:
+        texts = pc.replace_substring_regex(texts, _WIDE_SYMBOLS, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
     data, offsets = translated(texts, _WITHOUT_SYMBOLS)
 
     def is_digit(positions: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -43,7 +44,7 @@ def test_copies_and_consistent_variants_are_caught(documents, table, either_size
         " ".join(reversed(ORIGINAL.split())): clean,
         SHORT: (2, False),
         "Name the capital of Peru": clean,
-        "Yes": clean,
+        "Yes": (3, False),
         " ".join(map(str, range(50, 90))): clean,
     }
     rng = random.Random(0)
@@ -56,6 +57,84 @@ def test_copies_and_consistent_variants_are_caught(documents, table, either_size
     assert (rows[0].matched_words, rows[0].coverage) == (len(ORIGINAL.split()), 1.0)
 
 
+def test_short_unspaced_and_slot_heavy_items_are_searched(documents, table):
+    weights = "{0} has {3} {4}, {1} has 5 {4} and {2} has 7 {4}. {0} gives {1} 2 {4}. Who has most?"
+    median = "Sort {} and give the median"
+    items = [
+        "Define photosynthetic phosphorylation.",
+        "小明有3个苹果，吃了1个，还剩几个？",
+        weights.format("Tom", "Ann", "Bob", 3, "kg"),
+        median.format(" ".join(map(str, range(40)))),
+        "Why?",
+        "why",
+        "?!",
+    ]
+    expected = {
+        "Task: define photosynthetic phosphorylation now": (0, 3, False, 3),
+        "第一题：小明有3个苹果,吃了1个,还剩几个?请回答": (1, 15, False, 15),
+        "小明有12个苹果。吃了5个。还剩几个": (1, 15, True, 13),
+        weights.format("Ida", "Max", "Eva", 11, "lb"): (2, 21, True, 8),
+        median.format(" ".join(map(str, range(100, 140)))): (3, 45, True, 4),
+        "Why? Define photosynthetic phosphorylation": (0, 3, False, 3),
+        "but why not": (4, 1, False, 1),
+        "小明有很多朋友?!": (None, 0, False, 0),
+        " ".join(map(str, range(100, 3000))): (None, 0, False, 0),
+    }
+    found = find_contamination(documents(enumerate(expected)), table(enumerate(items), ITEMS))
+    columns = ("item_id", "matched_words", "reparameterised", "fixed_words")
+    assert dict(zip(expected, found.orderBy("doc_id").select(*columns).collect())) == expected
+
+
+def matched_places(text, item):
+    """Slide an item along a text, word by word. Both are lists of ``(template, word)``."""
+    width, places = min(8, len(item)), set()
+    for offset, view in product(range(-len(item), len(text)), (0, 1)):
+        lined_up = set()
+        for at in range(max(0, -offset), min(len(item), len(text) - offset) - width + 1):
+            window = range(at, at + width)
+            has_slot = any(item[n][0] != item[n][1] for n in window)
+            if (view or has_slot) and all(item[n][view] == text[n + offset][view] for n in window):
+                lined_up.update(window)
+        slots = {(*item[n], text[n + offset][1]) for n in lined_up if item[n][0] != item[n][1]}
+        names = [new for kind, _, new in slots if kind == "<name>"]
+        sound = len({old for _, old, _ in slots}) - (len(names) - len(set(names)))
+        n_fixed = sum(item[n][0] == item[n][1] for n in lined_up)
+        if view or (n_fixed >= 4 and sound >= 0.9 * len(slots)):
+            places |= lined_up
+    return places
+
+
+def test_random_rewrites_against_a_matcher_without_hashes(documents, table, as_if_huge):
+    rng = random.Random(0)
+    values = {"<name>": [f"Name{c}" for c in "abcdefgh"], "<number>": list(map(str, range(8)))}
+
+    def draw(length, share_of_slots):
+        kinds = (rng.choice(list(values)) for _ in range(length))
+        slots = ((kind, rng.choice(values[kind])) for kind in kinds)
+        return [s if rng.random() < share_of_slots else (f"w{rng.randrange(9)}",) * 2 for s in slots]
+
+    def rewrite(item):
+        renamed = {a: b for pool in values.values() for a, b in zip(pool, rng.sample(pool, 8))}
+        words = item if rng.random() < 0.2 else [(kind, renamed.get(w, w)) for kind, w in item]
+        at = rng.randrange(2 * len(words))
+        spoiled = words[:at] + draw(rng.randrange(3), 0.8) + words[at + 1 :]
+        return draw(5, 0.5) + spoiled + draw(5, 0.5)
+
+    def spelled(texts):
+        return enumerate(" ".join(word for _, word in text) for text in texts)
+
+    items = [draw(length, share) for length in (3, 7, 9, 16, 30) for share in (0.2, 0.6, 0.85)]
+    texts, expected = [rewrite(item) for item in items for _ in range(8)], []
+    for text in texts:
+        sizes = [(len(matched_places(text, item)), len(item)) for item in items]
+        shares = [n / length for n, length in sizes if n >= 13 or n / length >= 0.6]
+        expected.append((len(shares), max(shares, default=0.0)))
+    found = find_contamination(documents(spelled(texts)), table(spelled(items), ITEMS))
+    rows = found.orderBy("doc_id").collect()
+    assert [(row.n_items, row.coverage) for row in rows] == expected
+    assert sum(row.reparameterised for row in rows) > 20 < expected.count((0, 0.0))
+
+
 def test_an_item_is_not_pieced_together_from_neighbouring_documents(documents, table):
     words = ORIGINAL.split()
     docs = documents(enumerate(" ".join(words[n : n + 7]) for n in range(0, 28, 7))).coalesce(1)
