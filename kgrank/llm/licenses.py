@@ -3,10 +3,15 @@
 Every run of a few words in a document is hashed and joined to the same runs of the templates. A
 match votes for its *diagonal*, the document position minus the template position. A verbatim copy
 puts all its votes on one diagonal; inserted or missing words move some to neighbouring ones.
+
+Neighbouring diagonals are merged into bands as wide as the edits that a template allows. A band is
+verified by its best chain of votes that advance in both the document and the template, so stray
+votes can neither make a match nor spoil one. Where spans overlap, the best attested one wins.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,13 +21,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kgrank.llm.documents import SCHEMAS, keyed_texts
+from kgrank.llm.license_templates import (
+    BASE,
+    BASE_PHRASES,
+    CLOSING,
+    NAME,
+    NOTICES,
+    OPENING,
+    Template,
+)
 from kgrank.llm.text_arrays import lower_ascii
 from kgrank.plans.checkpoints import measure, stage
 from kgrank.plans.joins import join_side
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _DOCUMENT = ("row_key", "doc_id", "n_words")
-_TEMPLATE = ("template", "label", "is_base", "length", "is_exact")
+_TEMPLATE = ("template", "label", "kind", "length", "max_edits")
+_LONG_TEMPLATE_WORDS = 400
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,73 +49,20 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_licenses(find_license_spans(docs))
 
 
-class Template(NamedTuple):
-    """A wording that reveals a license. Base phrases are also counted and located on their own."""
-
-    label: str
-    text: str
-    is_base: bool = False
-
-
-# Phrases that mark the three broad kinds of terms.
-BASE_PHRASES = (
-    Template("cc-by", "CC BY", is_base=True),
-    Template("gpl", "General Public License", is_base=True),
-    Template("reserved", "All rights reserved", is_base=True),
-)
-
-# The names of common public licenses, and a distinctive sentence from their standard notices.
-NOTICES = (
-    Template("agpl", "Affero General Public License"),
-    Template("apache-2.0", "Apache License, Version 2.0"),
-    Template(
-        "apache-2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy "
-        "of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc0", "CC0 1.0"),
-    Template(
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted",
-    ),
-    Template("lgpl", "Lesser General Public License"),
-    Template("mit", "the MIT License"),
-    Template(
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ),
-    Template("mpl", "Mozilla Public License"),
-    Template("unlicense", "This is free and unencumbered software released into the public domain"),
-)
-
-
 class Matching(NamedTuple):
     """How closely a span must follow a template.
 
     Attributes:
         gram_words: The words in a run that votes. A shorter template votes as a whole.
+        long_gram_words: The same for very long templates, which repeat their own short phrases.
         exact_words: Templates no longer than this, and base phrases, must match word for word.
-        max_drift: The greatest distance between diagonals that are merged.
-        min_score: The least share of matched words, in the template or the span if that is longer.
+        min_score: Of a longer template, all but this share of the words may be replaced or
+            missing, or as many inserted.
     """
 
     gram_words: int = 3
+    long_gram_words: int = 8
     exact_words: int = 8
-    max_drift: int = 4
     min_score: float = 0.75
 
 
@@ -112,35 +74,24 @@ def find_license_spans(
     """Return ``(doc_id, n_words, spans)`` for every row.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered, and are
-    numbered from 0. ``spans`` lists ``(first_word, last_word, label, is_base, score)`` in order,
-    overlapping ones included. A null or empty text has no words and no spans.
+    numbered from 0. ``spans`` lists ``(first_word, last_word, label, is_base, score, edits)`` in
+    order. ``score`` is the share of matched words in the template, or in the span if that is longer.
+
+    Base phrases are all listed. Of other spans that overlap, the one with the most words less twice
+    its edits stays, and of tied ones the first by place and label. A license that is only named
+    inside another's text is left out. Texts are scanned whole; a null or empty one has no words and
+    no spans. Rows with a null or repeated id are scanned one by one, and no rows give no rows.
     """
-    votes = stage(_votes(docs, templates, matching)).rows.repartition(*_DOCUMENT)
-    diagonals = votes.groupBy(
-        *_DOCUMENT, *_TEMPLATE, (F.col("at") - F.col("place")).alias("diagonal")
-    ).agg(
-        F.min("at").alias("first_word"),
-        F.max(F.col("at") + F.col("width") - 1).alias("last_word"),
-        F.flatten(
-            F.collect_list(F.sequence("place", F.col("place") + F.col("width") - 1))
-        ).alias("places"),
-    )
-    order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
-    is_near = F.col("diagonal") - F.lag("diagonal").over(order) <= matching.max_drift
-    opens_band = F.when(is_near & ~F.col("is_exact"), 0).otherwise(1)
-    banded = diagonals.withColumn("band", F.sum(opens_band).over(order))
-    bands = banded.groupBy(*_DOCUMENT, *_TEMPLATE, "band").agg(
-        F.min("first_word").cast("long").alias("first_word"),
-        F.max("last_word").cast("long").alias("last_word"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched"),
-    )
+    votes = stage(_votes(docs, templates, matching)).rows
+    cast = votes.where(F.col("template").isNotNull()).repartition("row_key")
+    winners = _without_mentions(_without_rivals(_verified_spans(_stretches(cast))))
 
-    longer = F.greatest("length", F.col("last_word") - F.col("first_word") + 1)
-    scored = bands.withColumn("score", F.col("matched") / longer)
-    is_verified = F.col("score") >= F.when(F.col("is_exact"), 1.0).otherwise(matching.min_score)
-    span = F.struct("first_word", "last_word", "label", "is_base", "score")
-    spans = F.sort_array(F.collect_list(F.when(is_verified, span))).alias("spans")
-    return scored.groupBy(*_DOCUMENT).agg(spans).drop("row_key")
+    is_base = (F.col("kind") == BASE).alias("is_base")
+    span = F.struct("first_word", "last_word", "label", is_base, "score", "edits")
+    found = winners.groupBy("row_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    scanned = votes.where(F.col("at") == 0).select(*_DOCUMENT).dropDuplicates(["row_key"])
+    spans = F.coalesce("spans", F.array()).alias("spans")
+    return scanned.join(found, "row_key", "left").select("doc_id", "n_words", spans)
 
 
 def summarize_licenses(found: DataFrame) -> DataFrame:
@@ -163,6 +114,100 @@ def summarize_licenses(found: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(votes: DataFrame) -> DataFrame:
+    """Add up the consecutive votes of each diagonal, into the words from ``first`` up to ``stop``."""
+    placed = votes.withColumn("diagonal", F.col("at") - F.col("place"))
+    along = Window.partitionBy("row_key", "template", "diagonal").orderBy("at")
+    numbered = placed.withColumn("stretch", F.col("at") - F.row_number().over(along))
+    return numbered.groupBy("row_key", *_TEMPLATE, "diagonal", "stretch").agg(
+        F.min("at").cast("long").alias("first"), F.max(F.col("at") + F.col("width")).alias("stop")
+    )
+
+
+def _verified_spans(stretches: DataFrame) -> DataFrame:
+    """Merge neighbouring diagonals, and keep each band's best chain if it needs few enough edits.
+
+    Bands overlap by half, so every chain that drifts by at most ``max_edits`` lies within one. What
+    a band can hold is bounded by its template, however often the document repeats itself.
+    """
+    own = F.floor(F.col("diagonal") / (F.col("max_edits") + 1))
+    band = F.explode(F.sequence(own - (F.col("max_edits") > 0).cast("long"), own)).alias("band")
+    bands = stretches.select("*", band).groupBy("row_key", *_TEMPLATE, "band")
+    merged = bands.agg(
+        F.sort_array(F.collect_list(F.struct("stop", "first", "diagonal"))).alias("stretches"),
+        F.sum(F.col("stop") - F.col("first")).alias("n_voted"),
+    )
+    needed = F.col("length") - F.col("max_edits")
+    best = F.array_max(_chains(F.col("stretches")))
+    chained = merged.where(F.col("n_voted") >= needed).select("*", F.inline(F.array(best)))
+    longer = F.greatest("length", F.col("stop") - F.col("first"))
+    return chained.where(F.col("gain") >= needed).select(
+        "row_key",
+        "label",
+        "kind",
+        "length",
+        F.col("first").alias("first_word"),
+        (F.col("stop") - 1).alias("last_word"),
+        (F.col("matched") / longer).alias("score"),
+        (F.col("length") - F.col("gain")).alias("edits"),
+    )
+
+
+def _chains(stretches: Column) -> Column:
+    """Find the best chain that ends with each stretch. It gains its matched less its inserted words."""
+    chains = "array<struct<gain: long, first: long, matched: long, stop: long, diagonal: long>>"
+
+    def with_stretch(earlier: Column, stretch: Column) -> Column:
+        stop, diagonal = stretch["stop"], stretch["diagonal"]
+        size = stop - stretch["first"]
+
+        def ending_here(gain: Column, first: Column, matched: Column) -> Column:
+            known = dict(gain=gain, first=first, matched=matched, stop=stop, diagonal=diagonal)
+            return F.struct(*(value.alias(name) for name, value in known.items()))
+
+        def extended(chain: Column) -> Column:
+            inserted = F.greatest(diagonal - chain["diagonal"], F.lit(0))
+            # Words that the chain has passed, in the document or the template, do not count again.
+            added = F.least(size, stop - chain["stop"] - inserted)
+            gain, matched = chain["gain"] + added - inserted, chain["matched"] + added
+            return F.when(added > 0, ending_here(gain, chain["first"], matched))
+
+        alone = ending_here(size, stretch["first"], size)
+        return F.array_append(earlier, F.greatest(alone, F.array_max(F.transform(earlier, extended))))
+
+    return F.aggregate(stretches, F.array().cast(chains), with_stretch)
+
+
+def _without_rivals(spans: DataFrame) -> DataFrame:
+    """Keep all base phrases, and the best of each group of other spans that overlap."""
+    is_base = F.col("kind") == BASE
+    order = Window.partitionBy("row_key", is_base).orderBy("first_word")
+    covered = F.max("last_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.when(F.col("first_word") <= covered, 0).otherwise(1))
+    grouped = marked.withColumn("group", F.sum("opens").over(order))
+    merit = Window.partitionBy("row_key", is_base, "group").orderBy(
+        2 * F.col("edits") - F.col("length"), "first_word", "label", "last_word"
+    )
+    return grouped.withColumn("rank", F.row_number().over(merit)).where(is_base | (F.col("rank") == 1))
+
+
+def _without_mentions(spans: DataFrame) -> DataFrame:
+    """Drop the names between a license's opening and its closing, which alone proves nothing."""
+    kind = F.col("kind")
+    bracket = F.when(kind.isin(OPENING, CLOSING), F.struct("kind", "label"))
+    nearest = {
+        side: F.last(bracket, ignorenulls=True).over(Window.partitionBy("row_key").orderBy(order))
+        for side, order in (("before", F.asc("first_word")), ("after", F.desc("first_word")))
+    }
+    is_enclosed = (
+        (F.col("before.kind") == OPENING)
+        & (F.col("after.kind") == CLOSING)
+        & (F.col("before.label") == F.col("after.label"))
+    )
+    is_mention = (kind == NAME) & F.coalesce(is_enclosed, F.lit(False))
+    return spans.withColumns(nearest).where(~is_mention & (kind != CLOSING))
+
+
 def _votes(docs: DataFrame, templates: Sequence[Template], matching: Matching) -> DataFrame:
     """List the runs that match a template word for word, and an empty vote for each document."""
     known, widths = _template_grams(docs.sparkSession, templates, matching)
@@ -196,13 +241,15 @@ def _template_grams(
     if not templates:
         raise ValueError("A scan needs at least one template")
     runs = []
-    for number, (label, text, is_base) in enumerate(templates):
+    for number, (label, text, kind) in enumerate(templates):
         words = re.findall(_WORD, text.encode().lower().decode())
         if not words:
             raise ValueError(f"A template for {label} has no words")
-        width = min(matching.gram_words, len(words))
-        is_exact = is_base or len(words) <= matching.exact_words
-        facts = dict(zip(_TEMPLATE, (number, label, is_base, len(words), is_exact)), width=width)
+        is_long = len(words) > _LONG_TEMPLATE_WORDS
+        width = min(matching.long_gram_words if is_long else matching.gram_words, len(words))
+        is_exact = kind == BASE or len(words) <= matching.exact_words
+        max_edits = 0 if is_exact else len(words) - math.ceil(matching.min_score * len(words))
+        facts = dict(zip(_TEMPLATE, (number, label, kind, len(words), max_edits)), width=width)
         for place in range(len(words) - width + 1):
             runs.append({**facts, "place": place, "gram": " ".join(words[place : place + width])})
 

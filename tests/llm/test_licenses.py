@@ -3,19 +3,17 @@
 import random
 import re
 from collections import Counter
+from itertools import product
+from pathlib import Path
 
 import pytest
 
 from kgrank.llm import licenses
-from kgrank.llm.licenses import (
-    Matching,
-    Template,
-    find_license_spans,
-    license_labels,
-    summarize_licenses,
-)
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, stored_rows
+from kgrank.llm.license_templates import BASE_PHRASES, NOTICES, Template, read_templates
+from kgrank.llm.licenses import Matching, find_license_spans, license_labels, summarize_licenses
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, edited, stored_rows
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
 
@@ -80,9 +78,89 @@ def test_notices_add_labels_to_the_base_ones(documents):
     assert [row[5:] for row in found.orderBy("doc_id").collect()] == list(expected.values())
 
 
+def labels_of(docs, *templates):
+    found = summarize_licenses(find_license_spans(docs, *templates))
+    return [row.labels for row in found.orderBy("doc_id").collect()]
+
+
+def test_the_most_specific_license_wins_and_stray_votes_do_no_harm(documents):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met"
+    )
+    expected = {
+        bsd + " conditions are met" * 3: "bsd",
+        " conditions are met" * 5000 + f" {bsd}": "bsd",
+        " ".join(reversed(re.findall(r"(?:\w+\W*){3}", bsd))): "",
+        "Creative Commons Attribution-NoDerivatives 4.0 International": "cc-by-nd",
+        "CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "CC BY-SA or CC BY-NC-ND": "cc-by,cc-by-nc-nd,cc-by-sa",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "GNU General Public License, Version 3, 29 June 2007. Art: CC BY-NC": "cc-by,cc-by-nc,gpl",
+    }
+    assert labels_of(documents(enumerate(expected))) == list(expected.values())
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no license texts")
+def test_a_whole_license_is_not_taken_for_those_that_it_mentions(documents, tmp_path):
+    expected = {
+        "Apache-2.0": "apache-2.0",
+        "Artistic": "artistic",
+        "BSD": "bsd,reserved",
+        "CC0-1.0": "cc0",
+        "GPL-2": "gpl",
+        "GPL-3": "gpl",
+        "LGPL-3": "gpl,lgpl",
+        "MPL-2.0": "gpl,mpl",
+    }
+    texts = {name: (SYSTEM_LICENSES / name).read_text() for name in expected}
+    assert labels_of(documents(enumerate(texts.values()))) == list(expected.values())
+
+    for name in ("GPL-3", "MPL-2.0"):
+        (tmp_path / f"{name}.txt").write_text(texts[name])
+    # Deliberately corrupted for the test.
+    worn = " ".join(edited(random.Random(0), texts["GPL-3"].split(), 100))
+    templates = [*BASE_PHRASES, *NOTICES, *read_templates(str(tmp_path))]
+    found = labels_of(documents(enumerate([worn, texts["MPL-2.0"]])), templates)
+    assert found == ["gpl,gpl-3", "gpl,mpl-2.0"]
+
+
+def fewest_edits(notice, words):
+    """Align a notice with any part of a text, where words match only within equal runs of three."""
+    matching = {
+        (i + step, j + step)
+        for i, j in product(range(len(notice) - 2), range(len(words) - 2))
+        if notice[i : i + 3] == words[j : j + 3]
+        for step in range(3)
+    }
+    costs = [0] * (len(words) + 1)
+    for i in range(len(notice)):
+        above, costs = costs, [i + 1]
+        for j in range(len(words)):
+            costs.append(min(above[j] + ((i, j) not in matching), above[j + 1] + 1, costs[j] + 1))
+    return min(costs)
+
+
+def test_spans_need_as_few_edits_as_a_full_alignment(documents):
+    # A made-up notice that repeats its words, and deliberately corrupted copies of it.
+    rng = random.Random(3)
+    notice = rng.choices("abcde", k=40)
+    texts = [
+        rng.choices("abcde", k=n % 13) + edited(rng, notice, n % 17) + notice[-(n % 9) :]
+        for n in range(150)
+    ]
+    docs = documents(enumerate(map(" ".join, texts)))
+    found = find_license_spans(docs, [Template("made-up", " ".join(notice))]).orderBy("doc_id")
+    distances = [fewest_edits(notice, text) for text in texts]
+    best = [min((span.edits for span in row.spans), default=None) for row in found.collect()]
+    assert best == [distance if distance <= 10 else None for distance in distances]
+    assert {0, 10, None} <= set(best)
+
+
 def test_voting_needs_neither_python_nor_a_shuffle(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
-    votes = licenses._votes(docs, licenses.NOTICES, Matching())
+    votes = licenses._votes(docs, NOTICES, Matching())
     plan = votes._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", plan)
 
