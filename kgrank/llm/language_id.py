@@ -4,6 +4,10 @@ Each language has its own probability for every piece. A text's likelihood sums
 cutting it into pieces, so no language is held to the cuts that suit another. The probabilities are
 learned by expectation maximisation over the same sums, as in Kudo, Subword regularization, 2018.
 Texts are read in lower case, as words that each start with a space.
+
+A background model competes with the learned languages. It stands for any text at all, and weighs
+the pieces by Zipf's law of their rank. Noise and unlearned languages fit it better than they fit
+any language, and so get a low score.
 """
 
 from __future__ import annotations
@@ -37,6 +41,12 @@ UNDETERMINED = "und"
 
 _LATTICE_BYTES = 2**17
 _SCORED_SLICE_BYTES = 4 * 2**20
+# The first ranks belong to the single bytes, whose order says nothing about their frequency.
+_ZIPF_OFFSET = 256
+# The forward algorithm takes a step per byte between cuts. Longer segments are summed in blocks ...
+_BLOCK_BYTES = 512
+# ... unless their pieces are longer than this, with whose square the work on a block grows.
+_MAX_BLOCKED_PIECE = 16
 _SAMPLE_PARTS = 16
 # Each level of the histogram by which a sample is cut adds about a thirty-second to it.
 _SAMPLE_LEVELS = 32
@@ -60,6 +70,12 @@ class LanguageModel(NamedTuple):
     trie: PieceTrie
     log_probabilities: np.ndarray
 
+    def with_background(self) -> LanguageModel:
+        """Add the background as a last language."""
+        weights = 1 / (np.arange(self.trie.n_pieces) + _ZIPF_OFFSET)
+        rows = np.vstack([self.log_probabilities, np.log(weights / weights.sum())])
+        return LanguageModel([*self.languages, UNDETERMINED], self.trie, rows)
+
 
 def train_language_model(
     docs: DataFrame,
@@ -71,7 +87,7 @@ def train_language_model(
     """Learn the languages in the column ``lang``. Rows without a label or a letter teach nothing.
 
     Args:
-        pieces: The vocabulary, which must hold every single byte.
+        pieces: The vocabulary, commonest pieces first. It must hold every single byte.
         docs_per_language: The most documents to learn a language from, drawn by a hash of the text.
         smoothing: The share of each language's probability that is spread evenly over all pieces.
     """
@@ -91,20 +107,22 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return ``(doc_id, text_hash, lang_pred, score)`` for every row, from its whole text alone.
 
-    ``score`` is the posterior probability of the likeliest language under equal priors; of tied
-    languages the first wins. A text that is null or has no letter gets ``und`` and 0, and so does
-    every text if the model knows no language.
+    ``score`` is the posterior probability of the likeliest language, among all languages and the
+    background, under equal priors. Of tied languages the first wins. A text that is null or has no
+    letter gets ``und`` and 0, and so does every text if the model knows no language. Texts may have
+    any length, ids may be null or repeated, and an empty table gives no rows.
     """
-    names = pa.array([*model.languages, UNDETERMINED])
+    rivals = model.with_background()
+    names = pa.array(rivals.languages)
 
     def predict(strings: pa.Array) -> Columns:
-        if not model.languages:
+        if len(names) == 1:
             return [UNDETERMINED] * len(strings), np.zeros(len(strings))
-        totals = log_likelihoods(strings, model)
-        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        totals = log_likelihoods(strings, rivals)
+        odds = np.exp(totals - totals.max(axis=0))
         has_letter = np.asarray(pc.match_substring_regex(strings, r"\p{L}"))
-        best = np.where(has_letter, totals.argmax(axis=0), len(model.languages))
-        return names.take(best), posterior * has_letter
+        best = np.where(has_letter, totals[:-1].argmax(axis=0), len(names) - 1)
+        return names.take(best), odds[:-1].max(axis=0) / odds.sum(axis=0) * has_letter
 
     return map_texts(texts(docs), predict, "lang_pred string, score double", _SCORED_SLICE_BYTES)
 
@@ -225,10 +243,27 @@ class Lattice(NamedTuple):
 
     def log_likelihoods(self, models: np.ndarray) -> list[np.ndarray]:
         """Sum over each word's segmentations, for each row of log probabilities of the pieces."""
-        sweep = _Sweep(self.starts, self.ends, self.pieces, self.offsets[-1])
+        bridged, models = self._bridge_long_segments(models)
+        sweep = _Sweep(bridged.starts, bridged.ends, bridged.pieces, self.offsets[-1])
         segments = np.searchsorted(sweep.cuts, self.offsets)
         return [run_sums(sweep.run(model)[sweep.cuts[1:]], segments) for model in models]
 
+    def _bridge_long_segments(self, models: np.ndarray) -> tuple[Lattice, np.ndarray]:
+        """Replace each long segment, such as a run of one letter, by an arc of its probability."""
+        if np.diff(self.offsets).max(initial=0) <= 8 * _BLOCK_BYTES:
+            return self, models
+        starts, ends, pieces, offsets = self
+        cuts, totals = np.flatnonzero(_is_cut(starts, ends, offsets[-1])), []
+        for segment in np.flatnonzero(np.diff(cuts) > 8 * _BLOCK_BYTES):
+            first, end = cuts[segment : segment + 2]
+            inside = (starts >= first) & (ends <= end)
+            arcs = ends[inside] - first, (ends - starts)[inside]
+            if arcs[1].max() <= _MAX_BLOCKED_PIECE:
+                totals.append([_sum_in_blocks(*arcs, row[pieces[inside]]) for row in models])
+                starts, ends = np.append(starts[~inside], first), np.append(ends[~inside], end)
+                pieces = np.append(pieces[~inside], models.shape[1] + len(totals) - 1)
+        return Lattice(starts, ends, pieces, offsets), np.column_stack([models, *totals])
+
     def expected_counts(self, model: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Count the pieces in all segmentations of the weighted words, by forward and backward."""
         size = self.offsets[-1]
@@ -242,6 +277,33 @@ class Lattice(NamedTuple):
         return np.bincount(self.pieces, weight * np.exp(through - totals[self.starts]), len(model))
 
 
+def _is_cut(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts + 1, ends))
+    return np.cumsum(opened - closed) == 0
+
+
+def _sum_in_blocks(ends: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> float:
+    """Sum over all paths through one segment, by the forward algorithm in all its blocks at once.
+
+    A block depends on those before it only through the last few positions. It is run from each of
+    these, which gives a small matrix, and the matrices are then applied in turn.
+    """
+    reach, padding = lengths.max(), -ends.max() % _BLOCK_BYTES
+    arcs = np.full((padding + ends.max(), reach), -np.inf)
+    arcs[:padding, 0] = 0.0
+    arcs[padding + ends - 1, lengths - 1] = weights
+
+    identity = np.where(np.eye(reach), 0.0, -np.inf)
+    matrices = np.tile(identity, (len(arcs) // _BLOCK_BYTES, 1, 1))
+    for step in range(_BLOCK_BYTES):
+        reached = np.logaddexp.reduce(matrices + arcs[step::_BLOCK_BYTES, None], axis=2)
+        matrices[:, :, 1:], matrices[:, :, 0] = matrices[:, :, :-1], reached
+    latest = identity[0]
+    for matrix in matrices:
+        latest = np.logaddexp.reduce(latest[:, None] + matrix)
+    return latest[0]
+
+
 class _Sweep:
     """The forward algorithm, advancing through all segments together.
 
@@ -250,8 +312,7 @@ class _Sweep:
     """
 
     def __init__(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, size: int) -> None:
-        opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts + 1, ends))
-        is_cut = np.cumsum(opened - closed) == 0
+        is_cut = _is_cut(starts, ends, size)
         self.cuts = np.flatnonzero(is_cut)
         depths = ends - np.repeat(self.cuts[:-1], np.diff(self.cuts))[starts]
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from kgrank.llm import language_id
 from kgrank.llm.language_id import (
     PieceTrie,
     identify_languages,
@@ -66,6 +67,37 @@ def test_a_very_long_word_does_not_underflow():
     assert found == pytest.approx([ways - 5 * 20_000])
 
 
+def test_long_segments_sum_to_the_same_in_blocks(monkeypatch):
+    words = [b"ab" * 40 + b"cc" + b"a" * 77, b"c", b"a" * 64, b"aab" * 30 + b"cabc"]
+    models = np.log(np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), size=2))
+    lattice = PieceTrie(PIECES).lattice(pa.array(words))
+    step_by_step = np.array(lattice.log_likelihoods(models))
+    monkeypatch.setattr(language_id, "_BLOCK_BYTES", 3)
+    assert len(lattice._bridge_long_segments(models)[0].pieces) < 20
+    assert np.array(lattice.log_likelihoods(models)) == pytest.approx(step_by_step)
+
+
+def test_scores_equal_a_plain_forward_pass_and_the_first_tied_language_wins(documents, pieces):
+    twin = (9, TRAINING[0][1], "en-twin")
+    model = train_language_model(documents([twin, *TRAINING], LABELLED), pieces, iterations=1)
+    ranks, rows = dict(zip(pieces, range(len(pieces)))), model.with_background().log_probabilities
+
+    def chances(word):
+        reached = [np.ones(len(rows))]
+        for end in range(1, len(word) + 1):
+            known = (start for start in range(end) if word[start:end] in ranks)
+            reached.append(sum(reached[at] * np.exp(rows[:, ranks[word[at:end]]]) for at in known))
+        return reached[-1]
+
+    texts = ["The children", "und  die", "ist fine", "zq", "孩子"]
+    found = identify_languages(documents(enumerate(texts)), model).orderBy("doc_id").collect()
+    for text, row in zip(texts, found):
+        odds = np.prod([chances(f" {word}".encode()) for word in text.lower().split()], axis=0)
+        assert row.lang_pred == model.languages[odds[:-1].argmax()]
+        assert row.score == pytest.approx(odds[:-1].max() / odds.sum())
+    assert (found[0].lang_pred, round(found[0].score, 2)) == ("en", 0.5)
+
+
 def test_each_iteration_fits_the_training_text_better(documents, pieces):
     docs, text = documents(TRAINING[:1], LABELLED), pa.array([TRAINING[0][1]])
     models = (train_language_model(docs, pieces, iterations=n) for n in range(3))

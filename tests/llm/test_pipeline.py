@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole. The planted texts are made up."""
 
 import random
+from base64 import b64encode
 from collections import Counter
 from hashlib import sha256
 
@@ -35,6 +36,26 @@ def test_stages_on_an_empty_table(spark, documents, small_tables, name, stage):
     assert stage(spark, documents([], LABELLED), small_tables).isEmpty()
 
 
+def test_encoding_keeps_every_odd_row(spark, documents, small_tables):
+    encoded = corpus_pipeline.tokenize(spark, documents(ODD_ROWS), small_tables).collect()
+    expected = [(n, bool(text), sha256((text or "").encode()).hexdigest()) for n, text in ODD_ROWS]
+    assert Counter((r.doc_id, bool(r.ids), r.decoded_sha256) for r in encoded) == Counter(expected)
+
+
+def test_noise_and_unlearned_languages_go_and_prose_stays(spark, documents, medium_tables):
+    rng, stored = random.Random(0), stored_rows(medium_tables, "documents", "doc_id", "text", "lang")
+    strangers = [
+        b64encode(rng.randbytes(600)).decode(),
+        " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(50)),
+        "Tänään on kaunis päivä ja lapset leikkivät ulkona puistossa",
+        "Сегодня хорошая погода и дети играют на улице",
+    ]
+    rows = [*stored, *((-1 - n, text, None) for n, text in enumerate(strangers))]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(rows, LABELLED), medium_tables)
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert min(ids) >= 0 and len(ids) >= 0.995 * len(stored)
+
+
 def test_without_any_label_all_texts_with_a_letter_stay(spark, documents, small_tables):
     docs = documents([(1, "words", None), (2, "123", None), (3, None, None)], LABELLED)
     kept = corpus_pipeline.keep_known_languages(spark, docs, small_tables)
