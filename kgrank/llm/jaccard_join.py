@@ -4,8 +4,9 @@
 2. Sketches are joined on their first blocks, per size band. Any two texts that link share one.
 3. The texts that share a block are filed under the first of them. That *neighbourhood* holds each
    text once, however many blocks they share, and no pairs are ever listed.
-4. A task takes a *tile*, a bounded part of a neighbourhood, filters by Hamming distance, verifies,
-   and reports just enough links to connect what belongs together.
+4. A *tile* is a bounded part of a neighbourhood. Its folded sketches are compared by Hamming
+   distance, and only the texts that have a close partner there are sent to be verified. That
+   reports just enough links to connect what belongs together.
 5. A neighbourhood that took several tiles gets a second round, which holds only the texts outside
    its largest component against the rest. A huge group of near copies thus costs linear work.
 
@@ -26,7 +27,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kgrank.llm.documents import SCHEMAS, keyed_texts, same_document, texts
@@ -52,6 +53,7 @@ _SPARE_BLOCKS = 16
 
 # What a text is taken to weigh in a tile besides its bytes; this bounds the number of texts.
 _TEXT_BYTES = 1024
+_MIN_FAIR_TILE_BYTES = 2**18
 # Which blocks are common is estimated from one text in so many. It steers cost, never results.
 _SAMPLING_STRIDE = 32
 _MAX_COMMON_BLOCKS = 1_000_000
@@ -157,6 +159,40 @@ def fold(sketches: Sequence[np.ndarray]) -> np.ndarray:
     return folded.reshape(len(sizes), width)
 
 
+def fold_alone(sketch: np.ndarray) -> np.ndarray:
+    """Fold one sketch into a power of two of 64-bit words, which can be folded in half again."""
+    width = 1 << (len(sketch) * _FOLDED_BITS_PER_SHINGLE // 64).bit_length()
+    bits = sketch >> 32
+    folded = np.zeros(width, np.uint64)
+    np.bitwise_xor.at(folded, (bits >> 6).view(np.int64) % width, np.uint64(1) << (bits & 63))
+    return folded
+
+
+def have_close_partner(
+    folded: Sequence[np.ndarray], sizes: np.ndarray, labels: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Tell which results of ``fold_alone`` pass the Hamming filter with one of another label.
+
+    Two sketches are compared at the width of the narrower one.
+    """
+    widths, is_close = np.array(list(map(len, folded))), np.zeros(len(folded), bool)
+    for width in np.unique(widths):
+        members = np.flatnonzero(widths >= width)
+        rows = np.array([np.bitwise_xor.reduce(folded[m].reshape(-1, width)) for m in members])
+        own_sizes, own_labels, close = sizes[members], labels[members], is_close[members]
+        pending = np.ones(len(members), bool)
+        for text in np.flatnonzero(widths[members] == width):
+            pending[text] = False
+            undecided = pending & ~close if close[text] else pending
+            others = np.flatnonzero(undecided & (own_labels != own_labels[text]))
+            distances = np.bitwise_count(rows[others] ^ rows[text]).sum(axis=1, dtype=np.int64)
+            near = others[distances <= similarity.max_difference(own_sizes[text], own_sizes[others])]
+            if len(near):
+                close[text] = close[near] = True
+        is_close[members] = close
+    return is_close
+
+
 def link_texts(words: Words, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Give all texts that links or equal labels connect the smallest label among them.
 
@@ -194,7 +230,8 @@ def similarity_components(
 
     Words are split at ASCII white space, with A to Z lowered. A text shorter than a shingle has
     its words as the only one. A null or blank text has none and links with nothing, not even with
-    a repeat of its row. ``tile_bytes`` bounds the text that a task holds, to about twice as much.
+    a repeat of its row. Texts of any length are compared whole, and an empty table gives no rows.
+    ``tile_bytes`` bounds the text that a task holds, to about twice as much.
 
     Returns:
         A row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the component's smallest
@@ -205,9 +242,13 @@ def similarity_components(
     rows = profiles.rows.drop("rare", "common")
     copies = _copies(rows)
     members = _neighbourhoods(profiles.rows.join(join_side(copies), "node", "anti"))
-    candidates = stage(rows.join(members.rows.select("node").distinct(), "node").drop("digest"))
-    contents = _fetch(docs, candidates)
+    listed = rows.join(members.rows.select("node").distinct(), "node").drop("digest")
+    candidates = stage(listed, weight=F.coalesce(F.sum("weight"), F.lit(0)))
+    contents = _fetch(docs, candidates, similarity)
 
+    # No tile should hold more than a task's fair share either.
+    fair_share = candidates.metrics["weight"] // shuffle_partitions(docs.sparkSession)
+    tile_bytes = min(tile_bytes, max(fair_share, _MIN_FAIR_TILE_BYTES))
     sized = _with_parts(members.rows, candidates, tile_bytes)
     links = _link_tiles(_first_tiles(sized.rows), contents.rows, similarity)
     roots = connected_components(links.union(copies.rows))
@@ -287,11 +328,17 @@ def _neighbourhoods(profiles: DataFrame) -> Checkpoint:
     return stage(holders.where(F.col("n") > 1).drop("n").union(by_common).distinct())
 
 
-def _fetch(docs: DataFrame, candidates: Measured) -> Checkpoint:
-    """Store ``(node, text)`` for the candidates."""
+def _fetch(docs: DataFrame, candidates: Measured, similarity: Similarity) -> Checkpoint:
+    """Store ``(node, content, n_shingles, folded)``: each candidate's text and folded sketch."""
+
+    def with_sketch(strings: pa.Array) -> Columns:
+        sketches = sketch_texts(split_words(strings), similarity)
+        return strings, list(map(len, sketches)), [fold_alone(s).tobytes() for s in sketches]
+
     source, wanted = texts(docs), join_side(candidates.project("node", "doc_id", "text_hash"))
-    found = source.join(wanted, same_document(source, wanted))
-    return stage(found.select("node", "text").dropDuplicates(["node"]))
+    found = source.join(wanted, same_document(source, wanted)).select("node", "text")
+    added = "content string, n_shingles long, folded binary"
+    return stage(map_texts(found.dropDuplicates(["node"]), with_sketch, added))
 
 
 def _with_parts(members: DataFrame, candidates: Measured, tile_bytes: int) -> Checkpoint:
@@ -340,17 +387,36 @@ def _second_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
 
 def _link_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Return edges ``(a, b)`` that connect the labels whose texts link within some tile."""
+    return _verify_tiles(_screen_tiles(tiles, contents, similarity), contents, similarity)
 
-    def link_tile(tile: pa.Table) -> pa.Table:
+
+def _screen_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the members of each tile that might link there, judging by their sketches alone."""
+    columns = tiles.columns
+
+    def screen(tile: pa.Table) -> pa.Table:
+        folded = [np.frombuffer(sketch, np.uint64) for sketch in tile["folded"].to_pylist()]
+        sizes, labels = tile["n_shingles"].to_numpy(), tile["label"].to_numpy()
+        return tile.select(columns).filter(have_close_partner(folded, sizes, labels, similarity))
+
+    sketched = _by_tile(tiles.join(contents.drop("content"), "node"))
+    return sketched.applyInArrow(screen, "hood long, tile long, node long, label long")
+
+
+def _verify_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    def verify(tile: pa.Table) -> pa.Table:
         before = tile["label"].to_numpy()
-        after = link_texts(split_words(tile["text"].combine_chunks()), before, similarity)
+        after = link_texts(split_words(tile["content"].combine_chunks()), before, similarity)
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
+    with_text = _by_tile(tiles.join(contents.select("node", "content"), "node"))
+    return with_text.applyInArrow(verify, "a long, b long")
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
     # An explicit count keeps Spark from merging tasks, whose work is large for their input.
-    dealt = tiles.join(contents, "node").repartition(
-        shuffle_partitions(tiles.sparkSession), "hood", "tile"
-    )
-    return dealt.groupBy("hood", "tile").applyInArrow(link_tile, "a long, b long")
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "hood", "tile")
+    return dealt.groupBy("hood", "tile")
 
 
 def _with_root(rows: DataFrame, roots: Measured) -> DataFrame:

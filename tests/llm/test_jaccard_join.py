@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from kgrank.llm.jaccard_join import (
     Similarity,
     cut_blocks,
     fold,
+    fold_alone,
+    have_close_partner,
     near_duplicates,
     similarity_components,
     sketch_texts,
@@ -102,6 +105,41 @@ def test_a_large_group_of_near_copies_costs_linear_work_in_bounded_tiles(documen
     assert max(sizes) < 200 and sum(sizes) < 4 * 3000
 
 
+def test_texts_that_only_share_a_template_are_told_apart_without_their_text(documents, monkeypatch):
+    sent, verify_tiles = [], jaccard_join._verify_tiles
+
+    def counted(tiles, *arguments):
+        sent.append(tiles.count())
+        return verify_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verify_tiles", counted)
+    rng = random.Random(0)
+    template = prose(rng, 100)
+    texts = [" ".join(template + prose(rng, 20)) for _ in range(2000)]
+    texts += [f"{text} more" for text in texts[:5]]
+    found = similarity_components(documents(enumerate(texts)), tile_bytes=200_000)
+    dropped = found.where(~F.col("kept")).select("doc_id", "component_id")
+    assert dict(dropped.collect()) == {2000 + n: n for n in range(5)}
+    assert len(sent) == 2 and sum(sent) < 100
+
+
+def test_sketches_of_different_widths_are_screened_like_all_pairs():
+    texts, similarity = [text for _, text in families(seed=2)], Similarity()
+    sketches = sketch_texts(split_words(pa.array(texts)), similarity)
+    sets, folded = list(map(shingles_of, texts)), list(map(fold_alone, sketches))
+    sizes, labels = np.array(list(map(len, sets))), np.arange(len(texts)) % 7
+
+    expected = np.zeros(len(texts), bool)
+    for a, b in combinations(range(len(texts)), 2):
+        bits = (np.append(sketches[a], sketches[b]) >> 32).astype(int)
+        distance = (np.bincount(bits % (64 * min(len(folded[a]), len(folded[b])))) % 2).sum()
+        assert distance <= len(sets[a] ^ sets[b])
+        if labels[a] != labels[b] and distance <= similarity.max_difference(sizes[a], sizes[b]):
+            expected[[a, b]] = True
+    assert have_close_partner(folded, sizes, labels, similarity).tolist() == expected.tolist()
+    assert not expected.all()
+
+
 def test_both_filters_let_every_linked_pair_through():
     rng, similarity, n_linked = random.Random(0), Similarity(), 0
     for _ in range(1500):
