@@ -20,6 +20,14 @@ _URL = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 _TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
 _REFRESH_TARGET = r"""(?is)^[\s\d.]*+[;,]\s*+(?:url\s*+=\s*+)?['"]?([^'"]*+)"""
 
+_HOST = r"[A-Za-z0-9._:@-]++(?=[/?#]|\z)"
+_PATH_PART = r"(?!/\.)[A-Za-z0-9/._~%+,:=@!$()*-]"
+# A reference from the root that needs no cleaning up: it has no dot segment, no empty query or
+# fragment, and no entity but the escaped ampersand.
+_PLAIN_REFERENCE = (
+    rf"\A(?:(?:https?:)?//{_HOST}|(?=/(?!/)))(?:{_PATH_PART}|&amp;|[?#](?={_PATH_PART}))*+\z"
+)
+
 # The host, path and verdict of each rule that ``url_verdicts`` applies.
 URL_RULES = (
     ("com", "/", "allow"),
@@ -52,7 +60,8 @@ def filter_urls(
     A page that a rule fits gets that rule's verdict. Any other is blocked if a rule blocks one of
     its aliases and none allows one. Aliases are the URLs connected to it by any chain of redirects
     and canonical links, also through URLs that were not crawled; scheme and fragment are ignored.
-    Every row is judged, whatever its id. Null HTML has no links, and other columns are ignored.
+    Every row is judged, whatever its id. HTML is read whole, and null HTML has no links. Other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         rules: ``(host, path, verdict)``. A null path is empty; a rule without a host, or whose
@@ -105,8 +114,23 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
         pages["url"].cast("string").alias("source"),
         F.explode(F.transform(tags, target_of)).alias("reference"),
     ).where(F.col("source").isNotNull() & (F.col("reference") != ""))
+    stored, target = stage(references).rows, _plain_target(F.col("source"), F.col("reference"))
+    plain = stored.select("source", target.alias("target")).dropna()
+    # Spark calls a Python function for every row that reaches it, even inside a condition.
     resolve = F.udf(_resolve, "string", useArrow=True)
-    return references.select("source", resolve("source", "reference").alias("target"))
+    return plain.union(stored.where(target.isNull()).select("source", resolve("source", "reference")))
+
+
+def _plain_target(base: Column, reference: Column) -> Column:
+    """Resolve the usual references, which start with a scheme or a slash. Others give null."""
+    origin = F.regexp_substr(base, F.lit(rf"\Ahttps?://{_HOST}"))
+    start = (
+        F.when(reference.startswith("//"), F.substring_index(origin, "/", 1))
+        .when(reference.startswith("/"), origin)
+        .otherwise("")
+    )
+    resolved = F.concat(start, F.replace(reference, F.lit("&amp;"), F.lit("&")))
+    return F.when(origin.isNotNull() & reference.rlike(_PLAIN_REFERENCE), resolved)
 
 
 def _attribute(tag: Column, name: str) -> Column:

@@ -1,12 +1,18 @@
 """URL rules, and blocks that follow aliases. All hosts and pages are made up."""
 
+import random
 import re
 from collections import Counter
+from html import unescape
+from urllib.parse import urljoin
 
 import pytest
+from pyspark.sql import functions as F
 
+from kgrank.llm import url_filter
 from kgrank.llm.url_filter import URL_RULES, declared_aliases, filter_urls, url_verdicts
 from tests.llm.corpus import stored_rows
+from tests.model import groups_of
 
 PAGES = "page_id bigint, url string, html string"
 RULES = "host string, path string, verdict string"
@@ -80,6 +86,45 @@ def test_links_are_read_from_real_tags_only(documents):
     assert targets == {"http://a.test/one?a=1&b=2", "http://a.test/dir/two", None}
 
 
+def test_references_resolve_as_in_the_standard_library(documents, table):
+    rng = random.Random(0)
+    starts = ["", "/", "//b.test", "https://B.test:8", "http://b.test", "HTTP://b.test", "//"]
+    parts = ["/", "/x", "/x.html", "/.", "/..", "?", "?a=1", "&amp;", "&lt;", "#", "#f", ";", " ", "é"]
+    bases = ["http://a.test/d/e?q", "https://a.test", "https://a.test?q", "ftp://a.test/d", "page"]
+    drawn = (rng.choice(starts) + "".join(rng.choices(parts, k=n % 5)) for n in range(4000))
+    links = [(rng.choice(bases), reference) for reference in drawn if reference]
+    pages = documents([(0, base, canonical(reference)) for base, reference in links], PAGES)
+    expected = Counter((base, urljoin(base, unescape(ref).strip())) for base, ref in links)
+    assert Counter(map(tuple, declared_aliases(pages).collect())) == expected
+
+    usual = table([("https://b.test/x?a=1&amp;b=2",), ("//b.test",), ("/x.html#f",)], "link string")
+    natively = usual.select(url_filter._plain_target(F.lit(bases[0]), F.col("link")))
+    assert all(target for (target,) in natively.collect())
+
+
+def test_random_aliases_with_a_hub_and_a_long_chain(documents, table, as_if_huge):
+    rng = random.Random(0)
+    hosts = rng.choices(["free.test", "bad.test", "good.test"], [20, 3, 1], k=300)
+    hosts += ["free.test"] * 399 + ["bad.test"]
+    addresses = [f"{host}/{n}" for n, host in enumerate(hosts)]
+    targets = {n: rng.randrange(300) for n in rng.sample(range(300), 170)}
+    targets |= dict.fromkeys(range(300, 550), 550) | {n: n + 1 for n in range(550, 699)}
+    pages = [
+        (n, f"http://{address}", canonical(f"//{addresses[targets[n]]}") if n in targets else None)
+        for n, address in enumerate(addresses)
+    ]
+    rules = table([("bad.test", "/", "block"), ("good.test", "/", "allow")], RULES)
+    judged = filter_urls(documents(pages, PAGES), rules).collect()
+
+    expected = {}
+    for n, group in groups_of(range(700), targets.items()).items():
+        blocked = [addresses[alias] for alias in group if hosts[alias] == "bad.test"]
+        inherits = hosts[n] == "free.test" and all(hosts[alias] != "good.test" for alias in group)
+        origin = min(blocked, default=None) if inherits else None
+        expected[n] = "block" if origin or hosts[n] == "bad.test" else "allow", origin
+    assert {row.page_id: (row.verdict, row.blocked_alias) for row in judged} == expected
+
+
 def test_faulty_rules_are_refused(documents, table):
     with pytest.raises(ValueError, match="2 rules"):
         filter_urls(documents([], PAGES), table([(None, "/", "block"), ("a", "/", "deny")], RULES))
