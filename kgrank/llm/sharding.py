@@ -8,6 +8,9 @@ uniformly random order of the corpus, which is cut into shards of equal length.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ _PLACES = ("shard", "slot")
 # What a record is taken to weigh besides its columns of varying width.
 _RECORD_BYTES = 128
 _ELEMENT_BYTES = 8
+# Beyond so many buckets, a task shuffles several in turn. The driver holds one number per task.
+_MAX_TASKS = 50_000
 
 N_SHARDS = 8
 
@@ -69,34 +74,38 @@ def shuffle_into_shards(
     ``bucket_bytes``, the mean size of a bucket, but not on the cluster or the input's partitions.
     Nulls and repeated rows are placed like any others. The rows may have any columns, such as token
     ids instead of a text. All are kept, except any that are already named ``shard`` or ``slot``.
-    ``docs`` is read twice, and must give the same rows again.
+    A very long row only makes its bucket larger, and an empty table gives no rows. ``docs`` is read
+    twice, and must give the same rows again.
     """
     if n_shards < 1 or seed < 0:
         raise ValueError("There must be at least one shard, and the seed must not be negative")
     records, census, total_bytes = _draw_lots(docs.drop(*_PLACES), seed, bucket_bytes)
     n_buckets = max(n_shards, math.ceil(total_bytes / bucket_bytes))
-    bucket = F.pmod("lot", F.lit(n_buckets)).cast("int").alias("bucket")
-
-    # One number per bucket, that is per task of the second pass.
-    counted = census.groupBy(bucket).count().toArrow()
-    sizes = np.zeros(n_buckets, np.int64)
-    sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-    bucket_starts = offsets_of(sizes)
+    bucket = F.pmod("lot", F.lit(n_buckets))
+    buckets_per_task = math.ceil(n_buckets / _MAX_TASKS)
+    task = F.floor(bucket / buckets_per_task).cast("int")
+
+    counted = census.groupBy(task.alias("task")).count().toArrow()
+    sizes = np.zeros(math.ceil(n_buckets / buckets_per_task), np.int64)
+    sizes[counted["task"].to_numpy()] = counted["count"].to_numpy()
+    task_starts = offsets_of(sizes)
     shard_starts = np.array([int(sizes.sum()) * shard // n_shards for shard in range(n_shards)])
 
-    def shuffle_bucket(rows: pa.Table) -> pa.Table:
-        number = rows["bucket"][0].as_py()
-        # Rows arrive in any order. Sorting them first lets a retried task write the same.
-        order = pc.sort_indices(rows["lot"]).to_pylist()
-        fisher_yates(order, np.random.default_rng([seed, number]))
-        positions = bucket_starts[number] + np.arange(len(rows))
-        shards = np.searchsorted(shard_starts, positions, side="right").astype(np.int32) - 1
-        slots = positions - shard_starts[shards]
-        return pa.table({"record": rows["record"].take(order), "shard": shards, "slot": slots})
+    def shuffle_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for number, rows in _whole_buckets(batches):
+            # Rows arrive in any order. Sorting them first lets a retried task write the same.
+            order = pc.sort_indices(rows["lot"]).to_pylist()
+            fisher_yates(order, np.random.default_rng([seed, number]))
+            positions = task_starts[number // buckets_per_task] + done + np.arange(len(rows))
+            shards = np.searchsorted(shard_starts, positions, side="right").astype(np.int32) - 1
+            places = {"shard": shards, "slot": positions - shard_starts[shards]}
+            yield from pa.table({"record": rows["record"].take(order), **places}).to_batches()
+            done += len(rows)
 
     schema = records.select("record").schema.add("shard", "integer").add("slot", "long")
-    scattered = records.select("record", "lot", bucket).repartitionById(n_buckets, "bucket")
-    shuffled = scattered.groupBy("bucket").applyInArrow(shuffle_bucket, schema)
+    scattered = records.withColumn("bucket", bucket).repartitionById(len(sizes), task)
+    shuffled = scattered.sortWithinPartitions("bucket").mapInArrow(shuffle_buckets, schema)
     return shuffled.select("record.*", *_PLACES)
 
 
@@ -107,6 +116,18 @@ def fisher_yates(items: list, random: np.random.Generator) -> None:
         items[last], items[other] = items[other], items[last]
 
 
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Gather rows that are sorted by ``bucket`` into one bucket at a time."""
+
+    def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            runs = np.unique(batch["bucket"].to_numpy(), return_index=True, return_counts=True)
+            yield from ((int(number), batch.slice(at, size)) for number, at, size in zip(*runs))
+
+    for number, own in groupby(parts(), key=itemgetter(0)):
+        yield number, pa.Table.from_batches(part for _, part in own)
+
+
 def _draw_lots(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame, int]:
     """Return each ``record`` with its random ``lot``, the lots alone, and the size of all records.
 

@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from kgrank.llm import sharding
 from kgrank.llm.sharding import fisher_yates, shard_manifest, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, stored_rows
+from tests.settings import overriding
 
 
 def assert_even_and_gapless(rows, n_shards):
@@ -55,6 +57,22 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_the_partitions(spar
     assert 0.47 < np.mean(np.diff(order) > 0) < 0.53
 
 
+@pytest.mark.parametrize("max_tasks", [3, 100])
+def test_the_order_is_that_of_a_plain_two_pass_shuffle(spark, monkeypatch, max_tasks):
+    monkeypatch.setattr(sharding, "_MAX_TASKS", max_tasks)
+    docs, seed, n_buckets = numbered(spark, 3000), 5, 20
+    lots = docs.select(F.xxhash64(F.lit(seed), "doc_id", F.lit(False), "text", F.lit(False)), "doc_id")
+    buckets = [[] for _ in range(n_buckets)]
+    for lot, doc_id in sorted(lots.collect()):
+        buckets[lot % n_buckets].append(doc_id)
+    for number, ids in enumerate(buckets):
+        draws = np.random.default_rng([seed, number]).integers(0, np.arange(len(ids), 1, -1))
+        for last, other in zip(range(len(ids) - 1, 0, -1), draws):
+            ids[last], ids[other] = ids[other], ids[last]
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        assert order_of(docs, seed=seed) == [doc_id for ids in buckets for doc_id in ids]
+
+
 def test_every_permutation_is_equally_likely():
     random, seen = np.random.default_rng(0), Counter()
     for _ in range(12_000):
