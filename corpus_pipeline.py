@@ -30,6 +30,7 @@ log = logging.getLogger("kgrank.llm.pipeline")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit no language clearly.
 
+    That includes noise and unlearned languages, which fit a background model of any text better.
     The languages are learned from the documents' own ``lang``, which may be null. If none has a
     label, there is nothing to judge by, and all texts with a letter stay.
     """
@@ -51,14 +52,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``, however short that is.
+
+    Null and empty texts hold none, and stay.
+    """
     benchmark = spark.read.schema(SCHEMAS["benchmark"]).parquet(f"{sf_dir}/benchmark.parquet")
     found = find_contamination(docs, benchmark)
     return keep_documents(docs, found, ~F.col("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``(doc_id, n_tokens, ids, decoded_sha256)``; the digest is that of the decoded ids."""
+    """Return ``(doc_id, n_tokens, ids, decoded_sha256)``; the digest is that of the decoded ids.
+
+    Every row is encoded whole. A null or empty text has no ids.
+    """
     encoded = bpe.encode(docs, bpe.BytePairCodec(read_tokens(ENCODING_RANKS)), round_trip=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
