@@ -47,11 +47,12 @@ def write_valid_lines(
         return
 
     require_absent(spark, quarantine)
-    draft, packed = draft_beside(spark, path), _with_strings_as_bytes(rows.schema)
+    draft, packed = draft_beside(spark, path), _with_strings_as_bytes(rows.schema.toNullable())
     # The one-element explode keeps the optimizer from copying the test into both of its uses.
-    judged = rows.select("*", F.explode(F.array(is_valid)).alias("_valid"))
-    record = F.struct(*(rows[index] for index in range(len(packed)))).cast(packed)
-    value = F.when(F.col("_valid"), line).otherwise(F.to_json(record, _EXACT_JSON))
+    verdict = F.explode(F.array(is_valid)).alias("_valid")
+    judged = rows.select("*", F.struct("*").alias("_row"), verdict)
+    record = F.to_json(F.col("_row").cast(packed), _EXACT_JSON)
+    value = F.when(F.col("_valid"), line).otherwise(record)
     sifted = judged.select(value.alias("value"), F.col("_valid").alias("valid"))
     sifted = adopt(sibling_session(spark, _WRITING_SIDE_BY_SIDE), sifted)
     writer = (sifted.coalesce(1) if single_file else sifted).write.partitionBy("valid")
@@ -59,9 +60,8 @@ def write_valid_lines(
 
     accepted, rejected = f"{draft}/valid=true", f"{draft}/valid=false"
     records = spark.read.text([rejected] if exists(spark, rejected) else [], lineSep="\n")
-    unpacked = records.select(F.inline(F.array(F.from_json("value", packed, _EXACT_JSON))))
-    restored = (unpacked[n].cast(c.dataType).alias(c.name) for n, c in enumerate(rows.schema))
-    set_aside(unpacked.select(*restored), quarantine)
+    unpacked = F.from_json("value", packed, _EXACT_JSON).cast(rows.schema.toNullable())
+    set_aside(records.select(F.inline(F.array(unpacked))), quarantine)
 
     file_system, own_draft = hadoop_path(spark, draft)
     file_system.create(hadoop_path(spark, f"{accepted}/_SUCCESS")[1], False).close()

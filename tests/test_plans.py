@@ -158,7 +158,7 @@ def test_positions_within_groups_spread_a_hot_one(skewed, either_size):
     with overriding(rows.sparkSession, MANY_TASKS):
         placed, largest = number_within(rows, "key", [F.desc("id")])
         assert_rows(placed, expected)
-        assert largest == 2000 and largest_share(placed) < 0.2
+        assert largest == len(groups[0]) and largest_share(placed) < 0.2
 
 
 def test_running_totals_cross_slices(skewed):
