@@ -172,14 +172,14 @@ def _leaf_blocks(leaves: DataFrame, largest: int) -> DataFrame:
     """Hash up through the sources' trees and the tree of subroots, and hand the paths back down."""
     tiers = _grow_tiers(leaves, largest)
     tops = (tier.where(F.col("n_blocks") == 1).select("tree", "digest") for tier in tiers)
-    subroots = number_rows(reduce(DataFrame.union, tops), "position", order_by=["tree"])
-
-    one_tree = subroots.rows.withColumns({"tree": F.lit(""), "size": F.lit(subroots.count)})
-    at_root = one_tree.where(F.col("position") == 0).select("tree", _no_path().alias("upper"))
-    over_subroots = _descend(_grow_tiers(one_tree, subroots.count), at_root)
-
-    entering = subroots.rows.toDF("source", "subroot", "position").withColumn("tree", F.lit(""))
-    at_subroots = _enter(entering, over_subroots).select("source", "upper", "subroot")
+    # The key of the subroots' one tree is stored, since Spark takes no constant for a join key.
+    keyed = reduce(DataFrame.union, tops).toDF("source", "subroot").withColumn("tree", F.lit(""))
+    subroots = number_rows(keyed, "position", order_by=["source"])
+
+    nodes = subroots.rows.withColumns({"digest": F.col("subroot"), "size": F.lit(subroots.count)})
+    upper_tiers = _grow_tiers(nodes, subroots.count)
+    over_subroots = _descend(upper_tiers, upper_tiers[-1].select("tree", _no_path().alias("upper")))
+    at_subroots = _enter(subroots.rows, over_subroots).drop("tree")
     return _descend(tiers, at_subroots.withColumnRenamed("source", "tree"))
 
 
