@@ -5,9 +5,8 @@ cutting it into pieces, so no language is held to the cuts that suit another. Th
 learned by expectation maximisation over the same sums, as in Kudo, Subword regularization, 2018.
 Texts are read in lower case, as words that each start with a space.
 
-A background model competes with the learned languages. It stands for any text at all, and weighs
-the pieces by Zipf's law of their rank. Noise and unlearned languages fit it better than they fit
-any language, and so get a low score.
+The likeliest language is also held against a background model, which stands for any text at all
+and weighs the pieces by Zipf's law of their rank. Noise and unlearned languages fit that better.
 """
 
 from __future__ import annotations
@@ -38,11 +37,15 @@ from kgrank.plans.checkpoints import Checkpoint, stage
 from kgrank.plans.joins import join_side
 
 UNDETERMINED = "und"
+# The driver and every task hold a number per language and piece.
+MAX_LANGUAGES = 500
 
 _LATTICE_BYTES = 2**17
 _SCORED_SLICE_BYTES = 4 * 2**20
 # The first ranks belong to the single bytes, whose order says nothing about their frequency.
 _ZIPF_OFFSET = 256
+# Learned from fewer texts, a language loses to the background even on its own prose.
+_MIN_TEXTS_FOR_FIT = 20
 # The forward algorithm takes a step per byte between cuts. Longer segments are summed in blocks ...
 _BLOCK_BYTES = 512
 # ... unless their pieces are longer than this, with whose square the work on a block grows.
@@ -55,18 +58,19 @@ _SAMPLE_LEVELS = 32
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a model that has never seen a fifth of them.
 
-    Returns ``(doc_id, held_out, lang_pred, score)``.
+    Returns ``(doc_id, held_out, lang_pred, score, fit)``.
     """
     docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{data_dir}/documents.parquet")
     model = train_language_model(docs.where(~is_held_out(5)), read_tokens(MULTILINGUAL_RANKS))
     predicted = identify_languages(docs, model)
-    return predicted.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score")
+    return predicted.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score", "fit")
 
 
 class LanguageModel(NamedTuple):
-    """Sorted ``languages``, and a row of log probabilities of the trie's pieces for each."""
+    """Sorted ``languages``, their numbers of training texts, and their pieces' log probabilities."""
 
     languages: list[str]
+    n_texts: list[int]
     trie: PieceTrie
     log_probabilities: np.ndarray
 
@@ -74,7 +78,7 @@ class LanguageModel(NamedTuple):
         """Add the background as a last language."""
         weights = 1 / (np.arange(self.trie.n_pieces) + _ZIPF_OFFSET)
         rows = np.vstack([self.log_probabilities, np.log(weights / weights.sum())])
-        return LanguageModel([*self.languages, UNDETERMINED], self.trie, rows)
+        return LanguageModel([*self.languages, UNDETERMINED], [*self.n_texts, 0], self.trie, rows)
 
 
 def train_language_model(
@@ -92,39 +96,46 @@ def train_language_model(
         smoothing: The share of each language's probability that is spread evenly over all pieces.
     """
     sample = _draw_sample(docs, docs_per_language)
-    languages, trie = sorted(sample.metrics["languages"]), PieceTrie(pieces)
+    sizes = dict(sorted(sample.rows.groupBy("lang").count().collect()))
+    languages, trie = list(sizes), PieceTrie(pieces)
     uniform = np.full((len(languages), len(pieces)), 1 / len(pieces))
-    model = LanguageModel(languages, trie, np.log(uniform))
+    model = LanguageModel(languages, list(sizes.values()), trie, np.log(uniform))
     for _ in range(iterations if languages else 0):
         counts = _expected_counts(sample.rows, model)
         shares = counts / counts.sum(axis=1, keepdims=True)
         smoothed = (1 - smoothing) * shares + smoothing * uniform
-        model = LanguageModel(languages, trie, np.log(smoothed))
+        model = model._replace(log_probabilities=np.log(smoothed))
     sample.release()
     return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return ``(doc_id, text_hash, lang_pred, score)`` for every row, from its whole text alone.
+    """Return ``(doc_id, text_hash, lang_pred, score, fit)`` for every row, from its text alone.
 
-    ``score`` is the posterior probability of the likeliest language, among all languages and the
-    background, under equal priors. Of tied languages the first wins. A text that is null or has no
-    letter gets ``und`` and 0, and so does every text if the model knows no language. Texts may have
-    any length, ids may be null or repeated, and an empty table gives no rows.
+    ``score`` is the posterior probability of the likeliest language under equal priors; of tied
+    languages the first wins. ``fit`` is the logarithm of how much likelier the text is in that
+    language than in the background, per byte. It is negative for noise and unlearned languages,
+    and null if the language was learned from too few texts to tell.
+
+    A text that is null or has no letter gets ``und``, 0 and null, and so does every text if the
+    model knows no language. Texts are read whole, ids may be null or repeated, and an empty table
+    gives no rows.
     """
     rivals = model.with_background()
-    names = pa.array(rivals.languages)
+    names, is_unsure = pa.array(rivals.languages), np.array(rivals.n_texts) < _MIN_TEXTS_FOR_FIT
 
     def predict(strings: pa.Array) -> Columns:
         if len(names) == 1:
-            return [UNDETERMINED] * len(strings), np.zeros(len(strings))
-        totals = log_likelihoods(strings, rivals)
-        odds = np.exp(totals - totals.max(axis=0))
+            return [UNDETERMINED] * len(strings), np.zeros(len(strings)), [None] * len(strings)
+        totals, background = np.vsplit(log_likelihoods(strings, rivals), [-1])
+        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         has_letter = np.asarray(pc.match_substring_regex(strings, r"\p{L}"))
-        best = np.where(has_letter, totals[:-1].argmax(axis=0), len(names) - 1)
-        return names.take(best), odds[:-1].max(axis=0) / odds.sum(axis=0) * has_letter
+        best = np.where(has_letter, totals.argmax(axis=0), len(names) - 1)
+        fit = (totals - background).max(axis=0) / np.maximum(pc.binary_length(strings), 1)
+        return names.take(best), posterior * has_letter, pa.array(fit, mask=is_unsure[best])
 
-    return map_texts(texts(docs), predict, "lang_pred string, score double", _SCORED_SLICE_BYTES)
+    added = "lang_pred string, score double, fit double"
+    return map_texts(texts(docs), predict, added, _SCORED_SLICE_BYTES)
 
 
 def log_likelihoods(strings: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -167,9 +178,11 @@ def _draw_sample(docs: DataFrame, docs_per_language: int) -> Checkpoint:
         (F.col("taken") <= docs_per_language) | (F.col("taken") == F.col("count"))
     )
     cutoffs = stage(fitting.groupBy("lang").agg(F.max("level").alias("cutoff")))
+    if cutoffs.count > MAX_LANGUAGES:
+        raise ValueError(f"The column lang holds {cutoffs.count} values, too many to be languages")
     chosen = drawn.join(join_side(cutoffs), "lang").where(F.col("level") <= F.col("cutoff"))
     sample = chosen.select("lang", "text").distinct().repartition(_SAMPLE_PARTS)
-    return stage(sample, languages=F.collect_set("lang"))
+    return stage(sample)
 
 
 def _expected_counts(sample: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -90,11 +90,14 @@ def test_scores_equal_a_plain_forward_pass_and_the_first_tied_language_wins(docu
         return reached[-1]
 
     texts = ["The children", "und  die", "ist fine", "zq", "孩子"]
+    assert identify_languages(documents([(0, texts[0])]), model).first().fit is None
+    model = model._replace(n_texts=[1000] * len(model.languages))
     found = identify_languages(documents(enumerate(texts)), model).orderBy("doc_id").collect()
     for text, row in zip(texts, found):
         odds = np.prod([chances(f" {word}".encode()) for word in text.lower().split()], axis=0)
         assert row.lang_pred == model.languages[odds[:-1].argmax()]
-        assert row.score == pytest.approx(odds[:-1].max() / odds.sum())
+        assert row.score == pytest.approx(odds[:-1].max() / odds[:-1].sum())
+        assert row.fit == pytest.approx(np.log(odds[:-1].max() / odds[-1]) / len(text.encode()))
     assert (found[0].lang_pred, round(found[0].score, 2)) == ("en", 0.5)
 
 
