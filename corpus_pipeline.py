@@ -38,7 +38,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     predicted = identify_languages(docs, model)
-    return keep_documents(docs, predicted, F.col("score") >= MIN_LANGUAGE_SCORE)
+    beats_background = F.coalesce(F.col("fit") >= 0, F.lit(True))
+    is_clear = F.col("score") >= MIN_LANGUAGE_SCORE
+    return keep_documents(docs, predicted, is_clear & beats_background)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
