@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from string import punctuation, whitespace
 from typing import NamedTuple
 
@@ -29,7 +28,6 @@ from kgrank.llm.text_arrays import (
     binaries,
     hash_values,
     hash_windows,
-    lists,
     map_texts,
     offsets_of,
     raw_bytes,
@@ -38,12 +36,17 @@ from kgrank.llm.text_arrays import (
 from kgrank.plans.checkpoints import Checkpoint, materialize
 from kgrank.plans.joins import lookup
 from kgrank.plans.ordering import merge_shortlists
+from kgrank.session import adopt, sibling_session
 from kgrank.sources.files import publishing, read_manifest, write_manifest
 
 # The model is held by the driver and by every task, and this bounds it at 128 MiB.
 _MAX_HASH_BITS = 24
 _SLICE_BYTES = 2**20
 _MIN_EXAMPLES_PER_SHARD = 128
+_FEATURES_PER_BLOCK = 2**15
+_CODEC = "zstd"
+# Every pass starts from a checkpoint, so earlier shuffle files would only fill the executors' disks.
+_WITHOUT_LEFTOVERS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BLANK, _PUNCTUATION, _LETTER = range(3)
 _KIND_OF_BYTE = np.full(256, _LETTER, np.uint8)
@@ -226,11 +229,12 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
 def _shard_examples(
     docs: DataFrame, labels: DataFrame, hasher: NgramHasher, max_shards: int, max_examples: int
 ) -> Checkpoint:
-    """Store ``(label, features, values)`` with a partition per shard, each in a random order."""
+    """Store ``(label, size, packed)`` with a partition per shard, each in a random order."""
 
     def vectorize(strings: pa.Array) -> Columns:
         rows = hasher.vectors(strings)
-        return lists(rows.features, rows.bounds), lists(rows.values.astype(np.float32), rows.bounds)
+        features, values = (np.split(whole, rows.bounds[1:-1]) for whole in rows[:2])
+        return np.diff(rows.bounds), list(map(_pack, features, values))
 
     given = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double"))
     usable = given.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -241,34 +245,51 @@ def _shard_examples(
     source = texts(docs)
     labelled = lookup(source, drawn.project("doc_id", "label"), ["doc_id"], keys_from=source)
     lots = labelled.select(F.xxhash64("doc_id", "text_hash").alias("lot"), "label", "text")
-    vectors = map_texts(lots, vectorize, "features array<int>, values array<float>", _SLICE_BYTES)
+    vectors = map_texts(lots, vectorize, "size long, packed binary", _SLICE_BYTES).distinct()
+    spark = sibling_session(docs.sparkSession, _WITHOUT_LEFTOVERS)
     shard = F.pmod("lot", F.lit(n_shards)).cast("int")
-    dealt = vectors.distinct().repartitionById(n_shards, shard)
+    dealt = adopt(spark, vectors).repartitionById(n_shards, shard)
     return materialize(dealt.sortWithinPartitions("lot").drop("lot"))
 
 
+def _pack(features: np.ndarray, values: np.ndarray) -> bytes:
+    """Compress a row. The gaps between its features are small, and most of its values are equal."""
+    gaps = np.diff(features, prepend=0).astype(np.int32)
+    return pa.compress(gaps.tobytes() + values.astype(np.float32).tobytes(), _CODEC, asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    gaps, values = np.frombuffer(pa.decompress(packed, 8 * size, _CODEC), np.int32).reshape(2, size)
+    return np.cumsum(gaps), values.view(np.float32)
+
+
 def _take_pass(examples: DataFrame, start: np.ndarray, optimizer: Ftrl) -> np.ndarray:
-    """Let every shard learn from its examples in turn, and mix the states that they end in."""
+    """Let every shard learn from its examples in turn, and mix their states block by block."""
     intercept = start.shape[1] - 1
 
     def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = start.copy()
-        for batch in batches:
-            features, values = (batch[name].flatten().to_numpy() for name in ("features", "values"))
-            bounds = offsets_of(batch["features"].value_lengths().to_numpy())
-            for label, (first, end) in zip(batch["label"].to_pylist(), pairwise(bounds)):
-                own = np.append(features[first:end], intercept)
-                optimizer.learn(state, own, np.append(values[first:end], 1.0), label)
-        seen = np.flatnonzero(state[1] > start[1])
-        z, n = state[:, seen]
-        yield pa.record_batch({"feature": seen, "z": z, "n": n, "seen": n - start[1][seen]})
-
-    learned = examples.mapInArrow(learn_shard, "feature long, z double, n double, seen double")
-    means = [(F.sum(F.col("seen") * F.col(name)) / F.sum("seen")).alias(name) for name in "zn"]
-    mixed = learned.groupBy("feature").agg(*means).toArrow()
-    state = start.copy()
-    state[:, mixed["feature"].to_numpy()] = mixed["z"].to_numpy(), mixed["n"].to_numpy()
-    return state
+        for example in (row for batch in batches for row in batch.to_pylist()):
+            features, values = _unpack(example["packed"], example["size"])
+            with_intercept = np.append(features, intercept), np.append(values, 1.0)
+            optimizer.learn(state, *with_intercept, example["label"])
+        seen = state[1] - start[1]
+        sums = np.vstack([seen * state, seen])
+        for first in range(0, len(seen), _FEATURES_PER_BLOCK):
+            if (block := sums[:, first : first + _FEATURES_PER_BLOCK]).any():
+                yield pa.record_batch({"first": [first], "sums": [block.tobytes()]})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        total = sum(map(np.frombuffer, sorted(blocks["sums"].to_pylist())))
+        return pa.table({"first": blocks["first"][:1], "sums": [total.tobytes()]})
+
+    schema, mixed = "first long, sums binary", start.copy()
+    totals = examples.mapInArrow(learn_shard, schema).groupBy("first").applyInArrow(add_up, schema)
+    for first, total in totals.collect():
+        sums = np.frombuffer(total).reshape(3, -1)
+        touched = np.flatnonzero(sums[2])
+        mixed[:, first + touched] = sums[:2, touched] / sums[2, touched]
+    return mixed
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
