@@ -74,7 +74,7 @@ def expand_examples(
     An example holds that reply and all turns before it, and only the reply is under the loss.
     Null roles and texts count as empty, and rows without a ``conv_id`` form one conversation.
     Turns are ordered by ``turn`` with nulls last, then by role and text; a repeated row is a turn
-    of its own. Other columns are ignored.
+    of its own. Other columns are ignored, and an empty table gives no rows.
 
     The last example is the whole conversation, which must therefore fit into one string. The
     examples of a long one are far larger, and are spread over tasks.

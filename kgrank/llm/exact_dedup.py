@@ -81,7 +81,7 @@ def find_copies(
 
     Of each group, the row with the most code points in its original text stays; then the smallest
     id decides, with null last, and of repeated rows exactly one stays. Null, empty and blank texts
-    form one group. A text larger than ``table_bytes`` gets a table to itself.
+    form one group. A text larger than ``table_bytes`` gets a table to itself. No rows give no rows.
 
     Returns:
         A row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` of

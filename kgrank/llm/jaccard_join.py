@@ -186,8 +186,8 @@ def have_close_partner(
             undecided = pending & ~close if close[text] else pending
             others = np.flatnonzero(undecided & (own_labels != own_labels[text]))
             distances = np.bitwise_count(rows[others] ^ rows[text]).sum(axis=1, dtype=np.int64)
-            near = others[distances <= similarity.max_difference(own_sizes[text], own_sizes[others])]
-            if len(near):
+            allowed = similarity.max_difference(own_sizes[text], own_sizes[others])
+            if len(near := others[distances <= allowed]):
                 close[text] = close[near] = True
         is_close[members] = close
     return is_close

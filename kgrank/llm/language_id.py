@@ -67,7 +67,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class LanguageModel(NamedTuple):
-    """Sorted ``languages``, their numbers of training texts, and their pieces' log probabilities."""
+    """Sorted ``languages``, each with its number of training texts and a row for the pieces."""
 
     languages: list[str]
     n_texts: list[int]

@@ -126,7 +126,8 @@ def score_ppm(docs: DataFrame, model: PpmModel, cached_grams: int = 1_000_000) -
 
     ``score`` is the log10 probability of the text; a null or empty one has only its end mark. An
     untrained model spends eight bits on each byte. Tasks hold the ``cached_grams`` most frequent
-    grams, and all others are joined to the trie; the result is the same.
+    grams, and all others are joined to the trie; the result is the same. Texts of any length are
+    scored whole, ids may be null or repeated, and an empty table gives no rows.
     """
     head, order = most_frequent(model.grams.rows, cached_grams), model.order
     head_grams = KeyTable(head["gram"].to_numpy())

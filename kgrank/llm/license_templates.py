@@ -136,7 +136,7 @@ _LONG_TEXTS = (
     ),
     (
         "artistic",
-        "The intent of this document is to state the conditions under which a Package may be copied",
+        "The intent of this document is to state the conditions under which a Package",
         "WARRANTIES OF MERCHANTIBILITY AND FITNESS FOR A PARTICULAR PURPOSE. The End",
     ),
     (

@@ -75,7 +75,7 @@ def find_license_spans(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered, and are
     numbered from 0. ``spans`` lists ``(first_word, last_word, label, is_base, score, edits)`` in
-    order. ``score`` is the share of matched words in the template, or in the span if that is longer.
+    order. ``score`` is the share of matched words in the longer of template and span.
 
     Base phrases are all listed. Of other spans that overlap, the one with the most words less twice
     its edits stays, and of tied ones the first by place and label. A license that is only named
@@ -115,7 +115,7 @@ def summarize_licenses(found: DataFrame) -> DataFrame:
 
 
 def _stretches(votes: DataFrame) -> DataFrame:
-    """Add up the consecutive votes of each diagonal, into the words from ``first`` up to ``stop``."""
+    """Join the consecutive votes of a diagonal into the words from ``first`` up to ``stop``."""
     placed = votes.withColumn("diagonal", F.col("at") - F.col("place"))
     along = Window.partitionBy("row_key", "template", "diagonal").orderBy("at")
     numbered = placed.withColumn("stretch", F.col("at") - F.row_number().over(along))
@@ -154,7 +154,7 @@ def _verified_spans(stretches: DataFrame) -> DataFrame:
 
 
 def _chains(stretches: Column) -> Column:
-    """Find the best chain that ends with each stretch. It gains its matched less its inserted words."""
+    """Find the best chain that ends with each stretch. It gains matched less inserted words."""
     chains = "array<struct<gain: long, first: long, matched: long, stop: long, diagonal: long>>"
 
     def with_stretch(earlier: Column, stretch: Column) -> Column:
@@ -173,7 +173,8 @@ def _chains(stretches: Column) -> Column:
             return F.when(added > 0, ending_here(gain, chain["first"], matched))
 
         alone = ending_here(size, stretch["first"], size)
-        return F.array_append(earlier, F.greatest(alone, F.array_max(F.transform(earlier, extended))))
+        continued = F.array_max(F.transform(earlier, extended))
+        return F.array_append(earlier, F.greatest(alone, continued))
 
     return F.aggregate(stretches, F.array().cast(chains), with_stretch)
 
@@ -188,7 +189,8 @@ def _without_rivals(spans: DataFrame) -> DataFrame:
     merit = Window.partitionBy("row_key", is_base, "group").orderBy(
         2 * F.col("edits") - F.col("length"), "first_word", "label", "last_word"
     )
-    return grouped.withColumn("rank", F.row_number().over(merit)).where(is_base | (F.col("rank") == 1))
+    ranked = grouped.withColumn("rank", F.row_number().over(merit))
+    return ranked.where(is_base | (F.col("rank") == 1))
 
 
 def _without_mentions(spans: DataFrame) -> DataFrame:

@@ -91,9 +91,8 @@ def fork_versions(manifest: Manifest, edits: DataFrame) -> DataFrame:
         it is now; whether that is still the root, as ``verified``; and ``copies``, the version's
         own nodes ``(digest, children)`` from the bottom up. An unchanged leaf copies nothing.
     """
-    before, after = (
-        _leaf_digest([edits[side][name] for name in manifest.fields]) for side in ("before", "after")
-    )
+    before = _leaf_digest([edits["before"][name] for name in manifest.fields])
+    after = _leaf_digest([edits["after"][name] for name in manifest.fields])
     changes = edits.select(before.alias("leaf"), after.alias("edited")).distinct()
     leaves = lookup(manifest.leaves, stage(changes), ["leaf"], "left", keys_from=manifest.leaves)
 
@@ -106,9 +105,7 @@ def fork_versions(manifest: Manifest, edits: DataFrame) -> DataFrame:
     inner = _path_in_block(F.col("levels"), F.col("position"))
     started = placed.withColumns({"inner": inner, "digests": F.array(F.coalesce("edited", "leaf"))})
     to_block_top = started.withColumn("digests", _copy_path(F.col("digests"), F.col("inner")))
-    to_root = to_block_top.withColumns(
-        {"digests": _copy_path(F.col("digests"), F.col("upper")), "path": F.concat("inner", "upper")}
-    )
+    to_root = to_block_top.withColumn("digests", _copy_path(F.col("digests"), F.col("upper")))
 
     def copy_of(step: Column, level: Column) -> Column:
         children = _with_child(step, F.get("digests", level))
@@ -116,7 +113,7 @@ def fork_versions(manifest: Manifest, edits: DataFrame) -> DataFrame:
 
     root, folded_root = F.lit(manifest.root).cast("string"), F.element_at("digests", -1)
     touched = F.when(F.col("edited") != F.col("leaf"), F.col("path")).otherwise(_no_path())
-    return to_root.select(
+    return to_root.withColumn("path", F.concat("inner", "upper")).select(
         "doc_id",
         "leaf",
         "subroot",
@@ -141,7 +138,7 @@ def audit_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def shared_nodes(manifest: Manifest) -> DataFrame:
-    """Return the inner nodes ``(digest, children)`` of the first version, which all others share."""
+    """Return the inner nodes ``(digest, children)`` of the first version, shared by all."""
     held = F.explode(F.concat(F.flatten("levels"), "upper.children")).alias("children")
     distinct = manifest.blocks.select(held).distinct()
     return distinct.select(F.sha2("children", 256).alias("digest"), "children")
@@ -184,7 +181,7 @@ def _leaf_blocks(leaves: DataFrame, largest: int) -> DataFrame:
 
 
 def _grow_tiers(nodes: DataFrame, largest: int) -> list[DataFrame]:
-    """Gather ``(tree, position, size, digest)`` into blocks, and their tops again, until one is left.
+    """Gather ``(tree, position, size, digest)`` into blocks, and their tops again and again.
 
     Returns the tiers from the bottom up, as ``(tree, block, n_blocks, levels, digest)``.
     """
@@ -235,7 +232,7 @@ def _descend(tiers: Sequence[DataFrame], at_tops: DataFrame) -> DataFrame:
 
 
 def _enter(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Replace the ``position`` of nodes by their ``upper`` path, which starts in the given blocks."""
+    """Replace the ``position`` of nodes by their ``upper`` path, which starts in ``blocks``."""
     holders = blocks.withColumnsRenamed({"block": "holder", "levels": "holder_levels"})
     located = nodes.withColumn("holder", F.shiftright("position", _BLOCK_BITS))
     upper = F.concat(_path_in_block(F.col("holder_levels"), F.col("position")), "upper")

@@ -45,7 +45,7 @@ _SLICE_BYTES = 2**20
 _MIN_EXAMPLES_PER_SHARD = 128
 _FEATURES_PER_BLOCK = 2**15
 _CODEC = "zstd"
-# Every pass starts from a checkpoint, so earlier shuffle files would only fill the executors' disks.
+# Every pass starts from a checkpoint, so earlier shuffle files would only fill the disks.
 _WITHOUT_LEFTOVERS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BLANK, _PUNCTUATION, _LETTER = range(3)
@@ -238,8 +238,9 @@ def _shard_examples(
 
     given = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double"))
     usable = given.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    means = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    drawn = merge_shortlists(means, [], [F.xxhash64("doc_id"), "doc_id"], max_examples)
+    drawn = materialize(usable.groupBy("doc_id").agg(F.avg("label").alias("label")))
+    if drawn.count > max_examples:
+        drawn = merge_shortlists(drawn.rows, [], [F.xxhash64("doc_id"), "doc_id"], max_examples)
     n_shards = max(1, min(max_shards, drawn.count // _MIN_EXAMPLES_PER_SHARD))
 
     source = texts(docs)

@@ -1,4 +1,4 @@
-"""Cutting texts by a tokenizer's pattern, with Unicode classes that mean what they mean to tiktoken.
+"""Cutting texts by a tokenizer's pattern, with the Unicode classes that tiktoken has.
 
 Every release of Unicode adds letters and digits, and each regular-expression library follows a
 release of its own. Token ids must not depend on which one is installed, so the classes in a pattern

@@ -118,7 +118,8 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     plain = stored.select("source", target.alias("target")).dropna()
     # Spark calls a Python function for every row that reaches it, even inside a condition.
     resolve = F.udf(_resolve, "string", useArrow=True)
-    return plain.union(stored.where(target.isNull()).select("source", resolve("source", "reference")))
+    unusual = stored.where(target.isNull()).select("source", resolve("source", "reference"))
+    return plain.union(unusual)
 
 
 def _plain_target(base: Column, reference: Column) -> Column:

@@ -59,8 +59,9 @@ def test_every_code_point_is_split_as_by_the_library(codec, expected_ids):
 
 def test_long_pieces_whose_windows_miss_their_tokens(codec, expected_ids):
     rng = random.Random(0)
-    texts = [f"x {unit * n}" for unit in ("a", "ha", "-", "0", "ÃÂ", "世界") for n in (255, 449, 3001)]
-    texts += ["".join(rng.choice("-=*_.") * rng.randrange(200) for _ in range(40)) for _ in range(3)]
+    units = ("a", "ha", "-", "0", "ÃÂ", "世界")
+    texts = [f"x {unit * n}" for unit in units for n in (255, 449, 3001)]
+    texts += ["".join(rng.choice("-=*_.") * rng.randrange(200) for _ in range(120))]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 

@@ -108,10 +108,10 @@ def test_random_rewrites_against_a_matcher_without_hashes(documents, table, as_i
     rng = random.Random(0)
     values = {"<name>": [f"Name{c}" for c in "abcdefgh"], "<number>": list(map(str, range(8)))}
 
-    def draw(length, share_of_slots):
+    def draw(length, slot_share):
         kinds = (rng.choice(list(values)) for _ in range(length))
         slots = ((kind, rng.choice(values[kind])) for kind in kinds)
-        return [s if rng.random() < share_of_slots else (f"w{rng.randrange(9)}",) * 2 for s in slots]
+        return [s if rng.random() < slot_share else (f"w{rng.randrange(9)}",) * 2 for s in slots]
 
     def rewrite(item):
         renamed = {a: b for pool in values.values() for a, b in zip(pool, rng.sample(pool, 8))}

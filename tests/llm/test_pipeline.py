@@ -43,7 +43,8 @@ def test_encoding_keeps_every_odd_row(spark, documents, small_tables):
 
 
 def test_noise_and_unlearned_languages_go_and_prose_stays(spark, documents, medium_tables):
-    rng, stored = random.Random(0), stored_rows(medium_tables, "documents", "doc_id", "text", "lang")
+    rng = random.Random(0)
+    stored = stored_rows(medium_tables, "documents", "doc_id", "text", "lang")
     strangers = [
         b64encode(rng.randbytes(600)).decode(),
         " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(50)),

@@ -1,4 +1,4 @@
-"""The conversation trie against a list of all prefixes. All chat turns are made up for the tests."""
+"""The conversation trie against a list of all prefixes. The turns are made up for the tests."""
 
 import random
 
@@ -17,7 +17,8 @@ TURNS = SCHEMAS["conversations"]
 
 def test_a_hand_worked_trie(documents):
     hello, hi, bye = ("user", "héllo"), ("assistant", "hi"), ("assistant", "bye")
-    rows = [(10, 0, *hello), (10, 1, *hi), (9, 0, *hello), (9, 5, *hi), (3, 0, *hello), (3, 1, *bye)]
+    rows = [(10, 0, *hello), (10, 1, *hi), (9, 0, *hello), (9, 5, *hi)]
+    rows += [(3, 0, *hello), (3, 1, *bye)]
     trie = build_trie(documents(rows, TURNS), documents([(7,), (9,), (None,)], "conv_id bigint"))
     expected = [
         (3, 0, None, 4, 1, 2, 12, digest("7")),

@@ -1,4 +1,4 @@
-"""The quality classifier against a plain version of its features and updates, and held-out labels."""
+"""The quality classifier against plain features and updates, and on held-out labels."""
 
 import math
 import random
@@ -139,5 +139,5 @@ def test_held_out_labels_are_predicted(spark, medium_tables):
     assert all(row.held_out == (crc32(b"%d" % n) % 3 == 1) for n, row in scored.items())
     labels = stored_rows(medium_tables, "labels", "doc_id", "quality")
     for wanted in (0, 1):
-        found = [scored[n].predicted for n, label in labels if label == wanted and scored[n].held_out]
+        found = [scored[n].predicted for n, y in labels if y == wanted and scored[n].held_out]
         assert found.count(wanted) >= (0.8, 0.97)[wanted] * len(found) > 0

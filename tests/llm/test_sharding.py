@@ -61,7 +61,8 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_the_partitions(spar
 def test_the_order_is_that_of_a_plain_two_pass_shuffle(spark, monkeypatch, max_tasks):
     monkeypatch.setattr(sharding, "_MAX_TASKS", max_tasks)
     docs, seed, n_buckets = numbered(spark, 3000), 5, 20
-    lots = docs.select(F.xxhash64(F.lit(seed), "doc_id", F.lit(False), "text", F.lit(False)), "doc_id")
+    is_null = F.lit(False)
+    lots = docs.select(F.xxhash64(F.lit(seed), "doc_id", is_null, "text", is_null), "doc_id")
     buckets = [[] for _ in range(n_buckets)]
     for lot, doc_id in sorted(lots.collect()):
         buckets[lot % n_buckets].append(doc_id)

@@ -89,7 +89,7 @@ def test_links_are_read_from_real_tags_only(documents):
 def test_references_resolve_as_in_the_standard_library(documents, table):
     rng = random.Random(0)
     starts = ["", "/", "//b.test", "https://B.test:8", "http://b.test", "HTTP://b.test", "//"]
-    parts = ["/", "/x", "/x.html", "/.", "/..", "?", "?a=1", "&amp;", "&lt;", "#", "#f", ";", " ", "é"]
+    parts = [*"/ /x /x.html /. /.. ? ?a=1 &amp; &lt; # #f ;".split(), " ", "é"]
     bases = ["http://a.test/d/e?q", "https://a.test", "https://a.test?q", "ftp://a.test/d", "page"]
     drawn = (rng.choice(starts) + "".join(rng.choices(parts, k=n % 5)) for n in range(4000))
     links = [(rng.choice(bases), reference) for reference in drawn if reference]
