@@ -121,7 +121,7 @@ def test_odd_rows_and_new_sentences(documents, pieces):
 
 def test_empty_tables(documents, pieces):
     model = train_language_model(documents([], LABELLED), pieces)
-    assert identify_languages(documents([(1, "text")]), model).first()[2:] == ("und", 0.0)
+    assert identify_languages(documents([(1, "text")]), model).first()[2:] == ("und", 0.0, None)
     assert identify_languages(documents([]), model).isEmpty()
 
 
