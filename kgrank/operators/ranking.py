@@ -123,7 +123,7 @@ class Ranking(Generic[AnyGraph]):
 
     def salient_terms(self) -> tuple[DataFrame, float]:
         """Return the terms that score above the mean, and that mean. Only they are labelled."""
-        kept, mean = measured_above_mean(self.state.rows.select("id", "score"))
+        kept, mean = measured_above_mean(self.state.rows.select("id", "score"), is_stored=True)
         return self.graph.label_terms(kept), mean
 
     def salient_triples(self) -> tuple[DataFrame, float]:

@@ -57,12 +57,13 @@ def above_mean(scores: DataFrame) -> tuple[DataFrame, float]:
     return rows.where(exceeds(F.col("score"), F.lit(mean))), mean
 
 
-def measured_above_mean(scores: DataFrame) -> tuple[Measured, float]:
+def measured_above_mean(scores: DataFrame, is_stored: bool = False) -> tuple[Measured, float]:
     """Do as ``above_mean``, and size the kept rows for a join to their labels.
 
-    They are counted only if all rows together are too large to broadcast.
+    They are counted only if all rows together are too large to broadcast. Scores that are stored
+    already are read where they lie.
     """
-    saved = materialize(scores, mean=_mean_score())
+    saved = (measure if is_stored else materialize)(scores, mean=_mean_score())
     mean = saved.metrics["mean"] or 0.0
     kept = saved.rows.where(exceeds(F.col("score"), F.lit(mean)))
     return saved.with_rows(kept) if fits_broadcast(saved) else measure(kept), mean
