@@ -15,7 +15,7 @@ from kgrank.llm.language_models import (
     score_words,
     train_ppm,
 )
-from tests.llm.corpus import ODD_ROWS, stored_rows, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, stored_rows, words_of
 
 TRAINING = ["abracadabra", "One two three, one two", "a cab and a car", None, "w1x1 w22x2 w3x3"]
 
@@ -122,3 +122,15 @@ def test_query_learns_from_all_but_the_held_out_tenth(spark, small_tables):
     for row in rows:
         expected = (*by_words(texts[row.doc_id]), by_bytes(texts[row.doc_id]))
         assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(expected)
+
+
+def test_query_learns_from_long_and_repeated_rows_and_keeps_odd_ids(spark, documents, tmp_path):
+    # Rows without an id are never held out, so the long text is learned at least twice.
+    rows = [*ODD_ROWS, (None, LONG_TEXT), (None, LONG_TEXT)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    training = [text for doc_id, text in rows if doc_id is None or crc32(str(doc_id).encode()) % 10]
+    by_words, by_bytes = word_scorer(training), ppm_scorer(training, 4)
+    scored = language_model_scores(spark, str(tmp_path)).collect()
+    found = [(row.doc_id, (row.n_tokens, row.n_known, row.base_score, row.score)) for row in scored]
+    assert_same_scores(found, rows, lambda text: (*by_words(text), by_bytes(text)))
+    assert {row.train_tokens for row in scored} == {sum(len(words_of(t)) + 1 for t in training)}
