@@ -9,7 +9,7 @@ No task therefore sees all links of a hub, and a step's only shuffle is that of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
@@ -104,6 +104,48 @@ class Message(NamedTuple):
         return F.try_divide(self.value, f"out_{self.weight}")
 
 
+class _Route:
+    """The way of named messages along the links, from the nodes' shares to the amounts that arrive.
+
+    Every column expression costs several calls to the JVM. These name their columns and belong to
+    no state, so a loop builds them once and each step only lays them over its own shares.
+    """
+
+    def __init__(
+        self, transition: Transition, weights: Mapping[str, str], hub_degree: int | None
+    ) -> None:
+        k, target = F.col("k"), F.col("other")
+        amounts = {name: F.col(name) * F.col(weight)[k] for name, weight in weights.items()}
+        self._per_link = F.col("*"), F.posexplode("others").alias("k", "other")
+        self._is_hub = None if hub_degree is None else F.col("degree") > hub_degree
+        if self._is_hub is not None:
+            directions = F.when(F.col("is_hub"), F.lit([True, False])).otherwise(F.lit([True]))
+            self._per_direction = F.col("*"), F.explode(directions).alias("is_sent")
+            self._hub_key = F.col("id").alias("other")
+            self._hub_values = [F.lit(True).alias("is_hub")]
+            target = F.when(F.col("is_sent"), target).otherwise(F.col("id"))
+            for name, weight in weights.items():
+                self._hub_values.append(F.max(name).alias(f"hub_{name}"))
+                fetched = F.col(f"hub_{name}") * F.col(transition.back(weight))[k]
+                amounts[name] = F.when(F.col("is_sent"), amounts[name]).otherwise(fetched)
+        self._arrivals = [target.alias("id"), *(amounts[name].alias(name) for name in weights)]
+        self.sums = [F.sum(name).alias(name) for name in weights]
+
+    def send(self, lists: DataFrame, shares: DataFrame) -> DataFrame:
+        """Turn ``shares (id, degree, ...)`` into a row per link: the ``id`` reached and amounts."""
+        links = lists.join(shares.hint("merge"), "id").select(*self._per_link)
+        if self._is_hub is not None:
+            links = links.join(self.hub_shares(shares), "other", "left")
+            links = links.select(*self._per_direction)
+        return links.select(*self._arrivals)
+
+    def hub_shares(self, shares: DataFrame) -> DataFrame:
+        """Return the broadcast from which ordinary nodes fetch what hubs owe them."""
+        # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
+        # size estimate that a checkpoint inherits would be squared in every step.
+        return F.broadcast(shares.where(self._is_hub).groupBy(self._hub_key).agg(*self._hub_values))
+
+
 class Propagation:
     """The current ``state`` of all nodes, and the means to move it on by one step.
 
@@ -118,6 +160,7 @@ class Propagation:
         self._transition = transition
         self._lists = lists
         self._hub_degree = hub_degree
+        self._routes: dict[tuple[tuple[str, str], ...], _Route] = {}
         self.carried = _carried(transition)
         self.checkpoint = start
         self.state = start.rows
@@ -125,30 +168,27 @@ class Propagation:
 
     def receive(self, messages: Mapping[str, Message]) -> DataFrame:
         """Return the state with one more column per message: the total that reaches the node."""
-        shares = self.state.select("id", *(m.share.alias(name) for name, m in messages.items()))
-        joined = self._lists.join(shares.hint("merge"), "id")
-        links = joined.select("*", F.posexplode("others").alias("k", "other"))
-        k, target = F.col("k"), F.col("other")
-        amounts = {name: F.col(name) * F.col(m.weight)[k] for name, m in messages.items()}
-        if self._hub_degree is not None:
-            directions = F.when(F.col("is_hub"), F.lit([True, False])).otherwise(F.lit([True]))
-            links = links.join(self._hub_shares(messages), "other", "left")
-            links = links.select("*", F.explode(directions).alias("is_sent"))
-            target = F.when(F.col("is_sent"), target).otherwise(F.col("id"))
-            for name, message in messages.items():
-                fetched = F.col(f"hub_{name}") * F.col(self._transition.back(message.weight))[k]
-                amounts[name] = F.when(F.col("is_sent"), amounts[name]).otherwise(fetched)
-
-        sent = links.select(target.alias("id"), *(amounts[name].alias(name) for name in messages))
-        if self._transition.relays:
-            sent = sent.union(self._relayed(bounded(shares, self.checkpoint.count)))
-        received = sent.groupBy("id").agg(*(F.sum(name).alias(name) for name in messages))
-        totals = [
-            (self._transition.stay * message.value + F.coalesce(name, F.lit(0.0))).alias(name)
+        return self.receiver(messages)()
+
+    def receiver(self, messages: Mapping[str, Message]) -> Callable[[], DataFrame]:
+        """Prepare ``receive`` for messages that stay the same; each call reads the newest state."""
+        route = self._route(messages)
+        outgoing = [F.col("id"), F.col("degree"), *(m.share.alias(n) for n, m in messages.items())]
+        totals = {
+            name: self._transition.stay * message.value + F.coalesce(name, F.lit(0.0))
             for name, message in messages.items()
-        ]
-        reached = self.state.join(received.hint("shuffle_hash"), "id", "left")
-        return reached.select(*self.state.columns, *totals)
+        }
+
+        def receive() -> DataFrame:
+            shares = self.state.select(*outgoing)
+            sent = route.send(self._lists, shares)
+            if self._transition.relays:
+                relayed = self._relayed(bounded(shares.drop("degree"), self.checkpoint.count))
+                sent = sent.union(relayed)
+            received = sent.groupBy("id").agg(*route.sums)
+            return self.state.join(received.hint("shuffle_hash"), "id", "left").withColumns(totals)
+
+        return receive
 
     def advance(
         self, state: DataFrame, drop: Sequence[str] = (), **metrics: Column
@@ -173,14 +213,11 @@ class Propagation:
         leaving = lookup(cells, bounded(sums, n_relays), ["relay"], keys_from=cells)
         return leaving.select("id", *(F.col("outward") * F.col(name) for name in names))
 
-    def _hub_shares(self, messages: Mapping[str, Message]) -> DataFrame:
-        # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
-        # size estimate that a checkpoint inherits would be squared in every step.
-        hubs = self.state.where(F.col("degree") > self._hub_degree).groupBy(
-            F.col("id").alias("other")
-        )
-        shares = [F.max(m.share).alias(f"hub_{name}") for name, m in messages.items()]
-        return F.broadcast(hubs.agg(F.lit(True).alias("is_hub"), *shares))
+    def _route(self, messages: Mapping[str, Message]) -> _Route:
+        weights = tuple((name, message.weight) for name, message in messages.items())
+        if weights not in self._routes:
+            self._routes[weights] = _Route(self._transition, dict(weights), self._hub_degree)
+        return self._routes[weights]
 
 
 @contextmanager

@@ -65,10 +65,10 @@ def run_walks(
     columns = [walk.start.alias(name) for name, walk in walks.items()]
     columns += [walk.restart.alias(f"{name}_restart") for name, walk in walks.items()]
     traces: Traces = {name: [] for name in walks}
-    running = dict(walks)
     with propagating(transition, *columns) as flow:
+        take_step = _stepper(flow, walks)
         for number in count(first_step):
-            steps = _take_step(flow, running, number)
+            steps = take_step(number)
             for name, step in steps.items():
                 traces[name].append(step)
             if after_step and steps:
@@ -76,14 +76,16 @@ def run_walks(
             running = {n: walks[n] for n, s in steps.items() if not walks[n].settings.ends_with(s)}
             if not running:
                 return flow.result(), traces
+            if len(running) < len(steps):
+                take_step = _stepper(flow, running)
 
 
-def _take_step(flow: Propagation, walks: Mapping[str, Walk], number: int) -> dict[str, Step]:
-    began = time.perf_counter()
-    received = flow.receive(
+def _stepper(flow: Propagation, walks: Mapping[str, Walk]) -> Callable[[int], dict[str, Step]]:
+    """Build the expressions of a step once, and return the means to take the step of a number."""
+    receive = flow.receiver(
         {f"{name}_in": Message(F.col(name), w.weight) for name, w in walks.items()}
     )
-    columns = {name: name for name in flow.state.columns}
+    columns = {name: F.col(name) for name in flow.state.columns}
     metrics = {}
     for name, walk in walks.items():
         score = F.col(f"{name}_restart") + walk.settings.damping * F.col(f"{name}_in")
@@ -91,17 +93,22 @@ def _take_step(flow: Propagation, walks: Mapping[str, Walk], number: int) -> dic
         metrics[f"{name}_squares"] = F.sum(F.pow(F.col(name) - F.col(f"{name}_before"), 2))
         metrics[f"{name}_total"] = F.sum(name)
     before = [F.col(name).alias(f"{name}_before") for name in walks]
-    stepped = received.select(*columns.values(), *before)
-    sums = flow.advance(stepped, drop=[f"{name}_before" for name in walks], **metrics)
-    if not flow.checkpoint.count:
-        return {}
-    seconds = time.perf_counter() - began
-    return {
-        name: walk.settings.record(
-            number, math.sqrt(sums[f"{name}_squares"]), sums[f"{name}_total"], seconds
-        )
-        for name, walk in walks.items()
-    }
+
+    def take_step(number: int) -> dict[str, Step]:
+        began = time.perf_counter()
+        stepped = receive().select(*columns.values(), *before)
+        sums = flow.advance(stepped, drop=[f"{name}_before" for name in walks], **metrics)
+        if not flow.checkpoint.count:
+            return {}
+        seconds = time.perf_counter() - began
+        return {
+            name: walk.settings.record(
+                number, math.sqrt(sums[f"{name}_squares"]), sums[f"{name}_total"], seconds
+            )
+            for name, walk in walks.items()
+        }
+
+    return take_step
 
 
 def matrix_transition(cells: DataFrame, normalize: bool) -> tuple[Transition, int]:

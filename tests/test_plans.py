@@ -242,6 +242,20 @@ def test_a_step_shuffles_only_partial_sums(table, as_if_huge, capsys):
     assert "InMemoryTableScan" in plan and "Sort [" not in plan
 
 
+def test_a_receiver_follows_the_state_and_keeps_its_partitioning(table, as_if_huge, capsys):
+    rows = random_triples(seed=0)
+    graph, dense = build_graph(table(rows)), DenseGraph(rows)
+    with propagating(graph.transition(), F.lit(1.0).alias("score")) as flow:
+        receive = flow.receiver({"arrived": Message(F.col("score"))})
+        for _ in range(2):
+            flow.advance(receive().select(*flow.carried, F.col("arrived").alias("score")))
+        receive().explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    after_two_moves = (dense.f @ dense.w @ dense.f @ dense.w).sum(axis=0)
+    scores = graph.label_terms(flow.result().project("id", "score"))
+    assert_rows(scores, zip(dense.terms, after_two_moves.tolist()))
+
+
 def test_a_state_is_read_from_the_shared_folder_only_once(spark, table, as_if_huge):
     def caches():
         return set(spark.sparkContext._jsc.getPersistentRDDs())
@@ -268,7 +282,8 @@ def test_hubs_of_a_wide_state_fit_the_broadcast_limit(spark, table, limit):
     ):
         assert (flow._hub_degree is not None) == bool(limit)
         if limit:
-            assert 0 < measure(flow._hub_shares(messages)).size_bytes <= limit
+            shares = flow.state.withColumns({name: m.share for name, m in messages.items()})
+            assert 0 < measure(flow._route(messages).hub_shares(shares)).size_bytes <= limit
 
 
 @pytest.mark.parametrize(
