@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kgrank.session import hadoop_path, shared_folder
+from kgrank.session import hadoop_path, java_class, shared_folder
 
 _FIELD_BYTES = 8
 
@@ -117,7 +117,8 @@ def cache(checkpoint: Checkpoint) -> Callable[[], None]:
     ``DataFrame.persist`` would not do: Spark looks such a cache up by its plan, and fails to know
     a partitioned checkpoint again once a self-join has renumbered its columns.
     """
-    levels = checkpoint.rows.sparkSession._jvm.org.apache.spark.storage.StorageLevel
+    context = checkpoint.rows.sparkSession.sparkContext
+    levels = java_class(context, "org.apache.spark.storage.StorageLevel")
     partitions = _partitions_of(checkpoint.rows).persist(levels.MEMORY_AND_DISK())
     return lambda: partitions.unpersist(False)
 
@@ -157,14 +158,15 @@ def _release_of(spark: SparkSession, own_folder: str) -> Callable[[], None]:
 
 
 def _aggregates(rows: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
-    length = sum(_lengths(rows), F.lit(0.0))
-    named = {"_count": F.count("*"), "_bytes": F.coalesce(F.sum(length), F.lit(0.0)), **metrics}
+    named = {"_count": F.count("*"), **metrics}
+    if lengths := _lengths(rows):
+        named["_bytes"] = F.sum(sum(lengths, F.lit(0.0)))
     return [aggregate.alias(name) for name, aggregate in named.items()]
 
 
 def _measurements(rows: DataFrame, values: Mapping[str, Any]) -> tuple[int, float, dict[str, Any]]:
     metrics = dict(values)
-    count, variable_bytes = metrics.pop("_count"), metrics.pop("_bytes")
+    count, variable_bytes = metrics.pop("_count"), metrics.pop("_bytes", None) or 0.0
     return count, _fixed_bytes(rows, count) + variable_bytes, metrics
 
 

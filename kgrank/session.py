@@ -94,10 +94,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return the Hadoop ``FileSystem`` that holds a path, and its Hadoop ``Path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+@lru_cache(maxsize=8)
+def java_class(context: SparkContext, name: str) -> Any:
+    """Find a class of the JVM once. By dots, each part of its name would search the class path."""
+    return getattr(context._jvm, name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
