@@ -2,25 +2,31 @@
 
 The model is naive Bayes, kept as tables so that neither its features nor its classes have to fit
 in memory. Classes are numbered from the largest down and scored side by side in blocks; a subject
-meets only the blocks in which one of its features has been seen.
+meets only the blocks in which one of its features has been seen. A model that fits a broadcast
+goes to the subjects, so that no score is shuffled, however many classes there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.terms import STANDARD_VOCABULARY, Vocabulary, is_complete, is_literal
 from kgrank.operators.triples import pairs_of
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.joins import balanced_join, lookup
+from kgrank.plans.joins import balanced_join, fits_broadcast, lookup
 from kgrank.plans.ordering import number_rows
-from kgrank.session import run_together
+from kgrank.session import broadcast_limit, run_together
 from kgrank.sources.files import publishing, write_report
 
 CLASSES_PER_BLOCK = 40
+# A task scores as many subjects at a time as give it about this many scores.
+_SCORES_AT_ONCE = 2**16
 
 # A fifth of the classified subjects is held out, the same ones in every run.
 
@@ -33,16 +39,84 @@ class TypeModel:
         classes: ``(class_id, class_term)``, where class 0 is the commonest.
         blocks: ``(block, prior, unseen)``.
         evidence: ``(feature, block, gain)``, where a feature was seen with a class of the block.
+        n_features: The number of distinct features in ``evidence``.
     """
 
     classes: Measured
     blocks: Measured
     evidence: Measured
     width: int
+    n_features: int
 
     def predict(self, subjects: Measured, features: DataFrame) -> DataFrame:
         """Add ``predicted_class`` to distinct subjects ``s``; without evidence, the commonest."""
         wanted = lookup(features, subjects.project("s"), ["s"], "semi", keys_from=features)
+        best = self._best_in_place(wanted) if self._fits_tasks() else self._best_by_join(wanted)
+        chosen = subjects.rows.join(best, "s", "left").fillna({"class_id": 0})
+        named = lookup(chosen, self.classes, ["class_id"], "left")
+        return named.select(*subjects.rows.columns, F.col("class_term").alias("predicted_class"))
+
+    def _fits_tasks(self) -> bool:
+        """Tell whether the gains may be broadcast, also with their empty blocks filled in."""
+        matrix_bytes = 8 * self.n_features * self._n_blocks * self.width
+        limit = broadcast_limit(self.evidence.rows.sparkSession)
+        return fits_broadcast(self.evidence) and 0 < matrix_bytes <= limit
+
+    @property
+    def _n_blocks(self) -> int:
+        return -(-self.classes.count // self.width)
+
+    def _arrays(self) -> tuple[np.ndarray, ...]:
+        """Return the sorted features, their gains per class, and each class's prior and unseen."""
+
+        def per_slot(table: pa.Table, name: str) -> np.ndarray:
+            values = table[name].combine_chunks().flatten()
+            return values.to_numpy(zero_copy_only=False).reshape(-1, self.width)
+
+        evidence, blocks = self.evidence.rows.toArrow(), self.blocks.rows.toArrow()
+        features, row = np.unique(evidence["feature"].to_numpy(), return_inverse=True)
+        gains = np.zeros((len(features), self._n_blocks, self.width))
+        gains[row, evidence["block"].to_numpy()] = per_slot(evidence, "gain")
+        # A slot without a class, or whose class has no features, can never win.
+        prior, unseen = np.full(gains.shape[1:], -np.inf), np.zeros(gains.shape[1:])
+        prior[blocks["block"].to_numpy()] = np.nan_to_num(per_slot(blocks, "prior"), nan=-np.inf)
+        unseen[blocks["block"].to_numpy()] = np.nan_to_num(per_slot(blocks, "unseen"))
+        return features, gains, prior, unseen
+
+    def _best_in_place(self, wanted: DataFrame) -> DataFrame:
+        """Return ``(s, class_id)``, scoring each subject in the task that gathers its features."""
+        model = wanted.sparkSession.sparkContext.broadcast(self._arrays())
+        at_once = max(1, _SCORES_AT_ONCE // (self._n_blocks * self.width))
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            features, gains, prior, unseen = model.value
+            for batch in batches:
+                rows = np.searchsorted(features, batch["known"].flatten().to_numpy())
+                lengths = batch["known"].value_lengths().to_numpy()
+                starts, sizes = np.cumsum(lengths) - lengths, batch["n_features"].to_numpy()
+                longest_first, best = np.argsort(-lengths), np.zeros(len(batch), np.int64)
+                for first in range(0, len(batch), at_once):
+                    some = longest_first[first : first + at_once]
+                    total = gains[rows[starts[some]]]
+                    for k in range(1, lengths[some[0]]):
+                        longer = some[lengths[some] > k]
+                        total[: len(longer)] += gains[rows[starts[longer] + k]]
+                    scores = np.rint(1e9 * (prior + sizes[some, None, None] * unseen + total))
+                    scores[~total.any(axis=2)] = -np.inf
+                    best[some] = scores.reshape(len(some), -1).argmax(axis=1)
+                yield pa.record_batch([batch["s"], pa.array(best)], names=["s", "class_id"])
+
+        # Only features that the model knows are listed, so its size bounds a subject's list.
+        known = F.broadcast(self.evidence.rows.select(F.col("feature").alias("known")).distinct())
+        listed = (
+            wanted.join(known, F.col("feature") == F.col("known"), "left")
+            .groupBy("s")
+            .agg(F.count("*").alias("n_features"), F.collect_list("known").alias("known"))
+        )
+        return listed.where(F.size("known") > 0).mapInArrow(choose, "s string, class_id long")
+
+    def _best_by_join(self, wanted: DataFrame) -> DataFrame:
+        """Return ``(s, class_id)`` for a model of any size."""
         # With a subject's features side by side, its wide rows are summed before their shuffle.
         wanted = materialize(wanted.repartitionByRange(F.xxhash64("s"), "feature")).rows
         sizes = materialize(wanted.groupBy("s").agg(F.count("*").alias("n_features")))
@@ -60,15 +134,12 @@ class TypeModel:
         ]
         top_score = F.array_max("scores")
         winner = F.col("block") * self.width + F.array_position("scores", top_score) - 1
-        best = (
+        return (
             lookup(lookup(gains, sizes, ["s"], keys_from=wanted), self.blocks, ["block"])
             .select("s", "block", F.array(*scores).alias("scores"))
             .groupBy("s")
             .agg(F.min(F.struct(-top_score, winner.alias("id")))["id"].alias("class_id"))
         )
-        chosen = subjects.rows.join(best, "s", "left").fillna({"class_id": 0})
-        named = lookup(chosen, self.classes, ["class_id"], "left")
-        return named.select(*subjects.rows.columns, F.col("class_term").alias("predicted_class"))
 
 
 def predict_missing_types(
@@ -151,4 +222,5 @@ def train(
             counts, ["feature"], F.lit(0.0), gain=F.log1p(F.col("count") / smoothing)
         ),
         width=width,
+        n_features=n_features,
     )

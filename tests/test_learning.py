@@ -15,6 +15,7 @@ from kgrank.queries import estimates
 from kgrank.sources.tables import SCHEMAS, VOCABULARY
 from tests.comparing import assert_rows, read_report
 from tests.samples import ODD_TABLES, TYPE
+from tests.settings import overriding
 
 ODD_FACTS = {row[:3] for row in ODD_TABLES["triples"] if None not in row[:3]}
 
@@ -89,6 +90,24 @@ def test_classes_may_span_several_blocks(table, either_size):
     assert_rows(model.predict(subjects, features), expected)
 
 
+def test_a_small_model_chooses_the_same_classes_without_shuffling_scores(spark, table):
+    uses = [(n, n * k % 23) for n in range(120) for k in range(1, n % 5 + 2)]
+    facts = [(f"<s{n}>", f"<p{k}>", '"x"') for n, k in uses]
+    facts += [("<s100>", "<unknown>", '"x"'), ("<stranger>", "<unknown>", '"x"')]
+    members = [(f"<s{n}>", f"<C{n % 11}>") for n in range(80)] + [("<featureless>", "<Bare>")]
+    features = types.subject_features(table(facts))
+    model = types.train(table(members, "s string, class_term string"), features, width=5)
+    subjects = measure(table(sorted({fact[:1] for fact in facts}), "s string"))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = model.predict(subjects, features).collect()
+
+    joins = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(types, "balanced_join", lambda *sides: joins.append(sides))
+        assert_rows(model.predict(subjects, features), joined)
+    assert not joins
+
+
 def test_every_odd_subject_without_a_known_class_gets_one(spark, odd_tables, as_if_huge):
     typed = {s for s, p, _ in ODD_FACTS if p == TYPE}
     wanted = {(s, s in typed) for s, _, _ in ODD_FACTS if s not in typed or is_held_out(s)}
