@@ -19,7 +19,7 @@ from kgrank.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
 from tests.samples import FRIENDS, ODD_TABLES, TWO_FACTS, random_triples
-from tests.settings import overriding
+from tests.settings import AS_IF_HUGE, overriding
 
 THREE_STEPS = RankSettings(max_steps=3)
 
@@ -194,3 +194,18 @@ def test_trace_records_every_step(spark, odd_tables):
 def test_senseless_settings_are_rejected(choice):
     with pytest.raises(ValueError):
         RankSettings(**choice)
+
+
+@pytest.mark.parametrize("steps", [2, 3])
+def test_pagerank_measures_a_large_graphs_step_without_scoring_all_triples(
+    spark, table, monkeypatch, steps
+):
+    rows = [(f"<s{n % 37}>", f"<p{n % 3}>", f"<s{n * n % 61}>") for n in range(150)]
+    rows += 4 * rows[:5] + 2 * [("<s1>", "<s1>", "<s1>")]
+    graph, settings = build_graph(table(rows)), RankSettings(tolerance=0, max_steps=steps)
+    expected = rank_by_pagerank(graph, settings).trace[-1].delta
+
+    monkeypatch.setattr(type(graph), "spread", lambda *_, **__: pytest.fail("Scored all triples"))
+    with overriding(spark, AS_IF_HUGE):
+        delta = rank_by_pagerank(graph, settings).trace[-1].delta
+    assert delta == pytest.approx(expected, rel=1e-12)
