@@ -13,9 +13,9 @@ from kgrank.functions.terms import (
     is_literal,
 )
 from kgrank.operators.term_ids import identify
-from kgrank.operators.triples import look_up_terms
+from kgrank.operators.triples import look_up_terms, with_copies
 from kgrank.plans.checkpoints import Measured, materialize, stage
-from kgrank.plans.joins import fits_broadcast, join_side, lookup, lookup_each
+from kgrank.plans.joins import Sieve, fits_broadcast, join_side, lookup, lookup_each
 
 
 def link_components(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
@@ -42,9 +42,22 @@ def alias_groups(triples: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULAR
 def merge_aliases(
     triples: DataFrame, aliases: Measured, vocabulary: Vocabulary = STANDARD_VOCABULARY
 ) -> DataFrame:
-    """Return ``(s, p, o, copies)`` without alias statements, each alias replaced by its term."""
-    facts = triples.where(F.col("p") != vocabulary.same_as)
-    joined = look_up_terms(facts, aliases.project("alias", "term"), "left")
+    """Return ``(s, p, o, copies)`` without alias statements, each alias replaced by its term.
+
+    If the aliases are too many to broadcast, only the facts that may name one are shuffled. Those
+    are stored, so that reading the result again repeats no join.
+    """
+    facts = with_copies(triples).where(F.col("p") != vocabulary.same_as)
+    names = aliases.project("alias", "term")
+    if fits_broadcast(names):
+        return _renamed(facts, names)
+    names = materialize(names.rows.where(F.col("alias") != F.col("term")))
+    naming, others = Sieve(names.project("alias")).split(facts, *([c] for c in POSITIONS))
+    return stage(_renamed(naming, names)).rows.union(others.select(*POSITIONS, "copies"))
+
+
+def _renamed(facts: DataFrame, names: Measured) -> DataFrame:
+    joined = look_up_terms(facts, names, "left")
     return joined.select(*(F.coalesce(f"{c}_term", c).alias(c) for c in POSITIONS), "copies")
 
 

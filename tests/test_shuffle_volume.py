@@ -99,3 +99,12 @@ def test_rankers_take_turns_on_a_large_graph(spark, table, tmp_path, monkeypatch
     with overriding(spark, {MAX_LINKS_PER_TASK.key: "6"}):
         assert rank.rank_both(triples, str(tmp_path), ONE_STEP).count() == 2
     assert events == ["start", "end", "start", "end"]
+
+
+def test_only_facts_that_name_an_alias_are_shuffled(facts, picked, shuffled):
+    names = facts.where(picked).select(F.col("o").alias("alias"), F.lit("one").alias("term"))
+    aliases = measure(stage(names.distinct()).rows)
+    merged, size = shuffled(lambda: merge_aliases(facts, aliases, STANDARD_VOCABULARY))
+    expected = facts.select("s", "p", F.when(picked, "one").otherwise(F.col("o")), F.lit(1))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
+    assert size < ALL_TEXT / 2
