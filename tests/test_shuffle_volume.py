@@ -108,3 +108,12 @@ def test_only_facts_that_name_an_alias_are_shuffled(facts, picked, shuffled):
     expected = facts.select("s", "p", F.when(picked, "one").otherwise(F.col("o")), F.lit(1))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
     assert size < ALL_TEXT / 2
+
+
+def test_only_changed_triples_are_shuffled_to_apply_changes(facts, picked, shuffled):
+    deletes = facts.where(picked).withColumns({"op": F.lit("delete"), "change_id": F.lit(1)})
+    left, size = shuffled(lambda: apply_changes(facts, measure(deletes)))
+    assert (left.count(), left.where(picked).count()) == (N_TRIPLES - N_PICKED, 0)
+    assert size < ALL_TEXT / 4
+    both, _ = shuffled(lambda: before_and_after(facts, measure(deletes)))
+    assert_rows(both.agg(F.sum("old"), F.sum("new")), [(N_TRIPLES, N_TRIPLES - N_PICKED)])
