@@ -117,3 +117,10 @@ def test_only_changed_triples_are_shuffled_to_apply_changes(facts, picked, shuff
     assert size < ALL_TEXT / 4
     both, _ = shuffled(lambda: before_and_after(facts, measure(deletes)))
     assert_rows(both.agg(F.sum("old"), F.sum("new")), [(N_TRIPLES, N_TRIPLES - N_PICKED)])
+
+
+def test_labelling_cells_shuffles_text_once_and_agrees_with_the_dictionary(prepared, shuffled):
+    cells, size = shuffled(prepared.labelled_cells)
+    assert cells.join(prepared.terms, ["term_id", "term"], "semi").count() == 3 * N_TRIPLES
+    _, once = shuffled(lambda: prepared.triples.repartition("triple_id"))
+    assert size < once + 3 * N_TRIPLES * 32
