@@ -119,6 +119,13 @@ def test_only_changed_triples_are_shuffled_to_apply_changes(facts, picked, shuff
     assert_rows(both.agg(F.sum("old"), F.sum("new")), [(N_TRIPLES, N_TRIPLES - N_PICKED)])
 
 
+def test_a_merge_leaves_untouched_triples_in_place(facts, picked, prepared, shuffled):
+    deletes = measure(facts.where(picked).withColumn("op", F.lit("delete")))
+    left, size = shuffled(lambda: merge_changes(prepared, deletes).triples)
+    assert (left.count(), left.where(picked).count()) == (N_TRIPLES - N_PICKED, 0)
+    assert size < ALL_TEXT / 2
+
+
 def test_labelling_cells_shuffles_text_once_and_agrees_with_the_dictionary(prepared, shuffled):
     cells, size = shuffled(prepared.labelled_cells)
     assert cells.join(prepared.terms, ["term_id", "term"], "semi").count() == 3 * N_TRIPLES
