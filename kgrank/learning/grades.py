@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import dot
-from kgrank.functions.terms import POSITION_IDS, POSITIONS, is_literal
+from kgrank.functions.terms import POSITIONS, is_literal
 from kgrank.operators.graph import build_graph
 from kgrank.operators.triples import with_copies
 from kgrank.plans.checkpoints import Measured, materialize, measure, stage
-from kgrank.plans.joins import join_side, lookup, lookup_each
+from kgrank.plans.joins import join_side, lookup
 from kgrank.sources.files import publishing, read_manifest, write_manifest, write_report
 
 LOWEST_GRADE, HIGHEST_GRADE = 0, 3
@@ -90,13 +90,8 @@ def learn_grades(triples: DataFrame, ratings: DataFrame, folder: str) -> DataFra
 def fact_features(triples: DataFrame, other_facts: DataFrame) -> DataFrame:
     """Describe the distinct facts of both tables by the ``FEATURES`` of the first one's graph."""
     stated = with_copies(triples).select(*POSITIONS, "copies")
-    graph = build_graph(
-        stated.union(other_facts.select(*POSITIONS, F.lit(0).cast("long"))), keep_text=True
-    )
-    degrees = graph.terms.project("id", "degree")
-    joined = lookup_each(
-        graph.triples, POSITION_IDS, degrees, repetitive=["p_id"], degrees=degrees.rows
-    )
+    graph = build_graph(stated.union(other_facts.select(*POSITIONS, F.lit(0).cast("long"))))
+    joined = graph.decode(graph.triples, graph.terms.project("id", "term", "degree"))
     features = joined.select(
         *POSITIONS,
         F.lit(1.0).alias("constant"),

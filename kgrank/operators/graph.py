@@ -6,9 +6,8 @@ occurrences, and a triple passes what it gets evenly to its three positions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations
 from typing import Protocol
 
@@ -19,9 +18,8 @@ from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.propagation import Transition
 from kgrank.operators.term_ids import HASH_BITS, TermIds, identify
 from kgrank.operators.triples import degrees, incidence, look_up_terms, occurrences, with_copies
-from kgrank.plans.checkpoints import Measured, materialize, stage
+from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import join_side, lookup_each
-from kgrank.session import run_together
 
 # Each of a triple's three terms is linked to the other two.
 LINKS_PER_TRIPLE = 6
@@ -57,6 +55,7 @@ class TripleGraph:
     triples: DataFrame
     n_triples: int
     variants: tuple[str, ...] = ()
+    keep_text: bool = False
 
     @property
     def terms(self) -> Measured:
@@ -92,7 +91,27 @@ class TripleGraph:
 
     def spread(self, state: Measured, **values: Column) -> DataFrame:
         """Pass values from terms to the triples that they occur in."""
-        return spread_to_triples(self.triples, state, **values)
+        if not self.keep_text:
+            return spread_to_triples(self.triples, state, **values)
+        shares = _shares(state, values)
+        named = self.terms.rows.select("id", "term").join(join_side(shares), "id")
+        joined = self.decode(self.triples, materialize(named))
+        return joined.select(*POSITIONS, *self.triples.columns, *_totals(values))
+
+    def decode(self, rows: DataFrame, terms: Measured | None = None) -> DataFrame:
+        """Add ``s``, ``p`` and ``o`` to rows with the three ids.
+
+        ``terms`` is ``(id, term)`` with further values, which arrive as in ``lookup_each``. Objects
+        are looked up first, so theirs is the only text that is shuffled with the rows, and once.
+        """
+        named = lookup_each(
+            rows,
+            POSITION_IDS[::-1],
+            terms or self.terms.project("id", "term"),
+            repetitive=["p_id"],
+            degrees=self.terms.rows.select("id", "degree"),
+        )
+        return named.withColumnsRenamed({f"{c}_id_term": c for c in POSITIONS})
 
     def label_terms(self, values: Measured) -> DataFrame:
         """Replace ``id`` by the columns that split the graph, if any, and ``term``."""
@@ -114,7 +133,7 @@ def build_graph(
 ) -> TripleGraph:
     """Build the graph of a table of ``s``, ``p``, ``o`` and, optionally, ``copies``.
 
-    Without ``keep_text`` triples are shuffled as three integers, and are scored without text.
+    Triples are held as three integers. With ``keep_text`` they get their text back when scored.
     ``by`` splits the table into separate graphs, one per value. ``variants`` names further columns
     of copies, each of which weighs the same triples differently. The table is read twice.
     """
@@ -122,16 +141,9 @@ def build_graph(
     sums = [F.sum(name).alias(name) for name in counts]
     rows = with_copies(triples).select(*by, *POSITIONS, *counts)
     terms = occurrences(rows).groupBy(*by, "term").agg(*sums).withColumnRenamed("copies", "degree")
-    identify_terms = partial(identify, terms, by, hash_bits, n_occurrences=F.sum("degree"))
-    if keep_text:
-        merge_rows = partial(stage, rows.groupBy(*by, *POSITIONS).agg(*sums))
-        ids, distinct = run_together(triples.sparkSession, identify_terms, merge_rows)
-        encoded = ids.encode(distinct.rows, POSITIONS)
-    else:
-        ids = identify_terms()
-        distinct = materialize(ids.encode(rows, POSITIONS).groupBy(*by, *POSITION_IDS).agg(*sums))
-        encoded = distinct.rows
-    return TripleGraph(ids, encoded, distinct.count, tuple(variants))
+    ids = identify(terms, by, hash_bits, n_occurrences=F.sum("degree"))
+    distinct = materialize(ids.encode(rows, POSITIONS).groupBy(*by, *POSITION_IDS).agg(*sums))
+    return TripleGraph(ids, distinct.rows, distinct.count, tuple(variants), keep_text)
 
 
 def link_terms(
@@ -158,14 +170,20 @@ def link_terms(
 
 def spread_to_triples(triples: DataFrame, state: Measured, **values: Column) -> DataFrame:
     """Give each of ``triples (s_id, p_id, o_id, copies)`` its occurrences' shares of values."""
-    shares = state.project("id", *((v / F.col("degree")).alias(n) for n, v in values.items()))
-    known = state.rows.select("id", "degree")
+    shares, known = _shares(state, values), state.rows.select("id", "degree")
     joined = lookup_each(triples, POSITION_IDS, shares, repetitive=["p_id"], degrees=known)
-    totals = [
+    return joined.select(*triples.columns, *_totals(values))
+
+
+def _shares(state: Measured, values: Mapping[str, Column]) -> Measured:
+    return state.project("id", *((v / F.col("degree")).alias(n) for n, v in values.items()))
+
+
+def _totals(names: Iterable[str]) -> list[Column]:
+    return [
         (F.col("copies") * (F.col(f"s_id_{n}") + F.col(f"p_id_{n}") + F.col(f"o_id_{n}"))).alias(n)
-        for n in values
+        for n in names
     ]
-    return joined.select(*triples.columns, *totals)
 
 
 def term_transitions(triples: DataFrame) -> DataFrame:

@@ -131,3 +131,11 @@ def test_labelling_cells_shuffles_text_once_and_agrees_with_the_dictionary(prepa
     assert cells.join(prepared.terms, ["term_id", "term"], "semi").count() == 3 * N_TRIPLES
     _, once = shuffled(lambda: prepared.triples.repartition("triple_id"))
     assert size < once + 3 * N_TRIPLES * 32
+
+
+def test_triples_are_scored_without_shuffling_all_their_text(facts, shuffled):
+    scored, size = shuffled(
+        lambda: rank_by_walk(build_graph(facts, keep_text=True), ONE_STEP).triples()
+    )
+    assert scored.join(facts, ["s", "p", "o"], "semi").distinct().count() == N_TRIPLES
+    assert size < ALL_TEXT * 0.75
