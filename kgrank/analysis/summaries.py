@@ -10,19 +10,24 @@ from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
 from kgrank.operators.ranking import Ranking
 from kgrank.operators.scores import above_mean, best_first, with_mean
-from kgrank.operators.triples import count_copies
 from kgrank.plans.checkpoints import bounded, materialize, measure
-from kgrank.plans.joins import fits_broadcast, lookup, lookup_each
+from kgrank.plans.joins import candidates, fits_broadcast, join_side, lookup, lookup_each
 from kgrank.plans.ordering import running_totals, top_per_group
 
 
 def salient_supply(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFrame:
-    """Keep the ranked table's distinct ``(s, p, o, dataset)`` that score above the mean."""
+    """Keep the ranked table's distinct ``(s, p, o, dataset)`` that score above the mean.
+
+    If those are too many to broadcast, they are picked by their ids, and then get their text back.
+    """
     salient, _ = above_mean(ranking.encoded_triples().select(*POSITION_IDS, "score"))
     wanted = measure(salient.drop("score"))
-    rows = triples if fits_broadcast(wanted) else count_copies(triples, by=["dataset"])
-    kept = lookup(ranking.graph.encode(rows), wanted, POSITION_IDS, "semi")
-    return kept.select(*POSITIONS, "dataset").distinct()
+    rows, key = ranking.graph.encode(triples), list(POSITION_IDS)
+    if fits_broadcast(wanted):
+        return rows.join(join_side(wanted), key, "semi").select(*POSITIONS, "dataset").distinct()
+    supply = candidates(rows.select(*key, "dataset"), wanted, key).distinct()
+    kept = materialize(lookup(supply, wanted, key, "semi"))
+    return ranking.graph.decode(kept.rows).select(*POSITIONS, "dataset")
 
 
 def best_facts_per_subject(scored: DataFrame, k: int = 5) -> DataFrame:

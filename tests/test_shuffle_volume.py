@@ -139,3 +139,11 @@ def test_triples_are_scored_without_shuffling_all_their_text(facts, shuffled):
     )
     assert scored.join(facts, ["s", "p", "o"], "semi").distinct().count() == N_TRIPLES
     assert size < ALL_TEXT * 0.75
+
+
+def test_salient_facts_are_picked_without_shuffling_all_text(facts, shuffled):
+    ranking = rank_by_walk(build_graph(facts), ONE_STEP)
+    kept, size = shuffled(lambda: salient_supply(ranking, facts))
+    expected = sorted(salient_supply(ranking, facts).collect())
+    assert len(expected) > N_PICKED and sorted(kept.collect()) == expected
+    assert size < ALL_TEXT / 2
