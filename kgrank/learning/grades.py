@@ -18,7 +18,7 @@ from kgrank.functions.terms import POSITIONS, is_literal
 from kgrank.operators.graph import build_graph
 from kgrank.operators.triples import with_copies
 from kgrank.plans.checkpoints import Measured, materialize, measure, stage
-from kgrank.plans.joins import join_side, lookup
+from kgrank.plans.joins import candidates, join_side, lookup
 from kgrank.sources.files import publishing, read_manifest, write_manifest, write_report
 
 LOWEST_GRADE, HIGHEST_GRADE = 0, 3
@@ -70,10 +70,10 @@ def learn_grades(triples: DataFrame, ratings: DataFrame, folder: str) -> DataFra
     that of always predicting the mean.
     """
     facts = fact_features(triples, ratings)
-    tallies = (
+    tallies = materialize(
         ratings.where(F.col("grade").isNotNull()).groupBy(*POSITIONS, "held_out", "grade").count()
     )
-    rated = facts.join(join_side(materialize(tallies)), list(POSITIONS))
+    rated = candidates(facts, tallies, POSITIONS).join(join_side(tallies), list(POSITIONS))
     rated = materialize(rated.drop("s", "o")).rows
     model = train(rated.where(~F.col("held_out")))
     errors = model.predict(rated.where(F.col("held_out"))).select(

@@ -147,3 +147,9 @@ def test_salient_facts_are_picked_without_shuffling_all_text(facts, shuffled):
     expected = sorted(salient_supply(ranking, facts).collect())
     assert len(expected) > N_PICKED and sorted(kept.collect()) == expected
     assert size < ALL_TEXT / 2
+
+
+def test_facts_are_described_without_shuffling_all_their_text(facts, shuffled):
+    features, size = shuffled(lambda: fact_features(facts, facts.limit(0)))
+    assert features.join(facts, ["s", "p", "o"], "semi").distinct().count() == N_TRIPLES
+    assert size < ALL_TEXT * 0.75
