@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.propagation import Transition
-from kgrank.operators.term_ids import HASH_BITS, TermIds, identify
+from kgrank.operators.term_ids import HASH_BITS, OwnIds, TermIds, identify
 from kgrank.operators.triples import degrees, incidence, look_up_terms, occurrences, with_copies
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import join_side, lookup_each
@@ -146,6 +146,14 @@ def build_graph(
     return TripleGraph(ids, distinct.rows, distinct.count, tuple(variants), keep_text)
 
 
+def numbered_graph(triples: DataFrame) -> TripleGraph:
+    """Build the graph of distinct ``(s, p, o, copies)`` whose terms are integers already."""
+    stored = materialize(triples.select(*POSITIONS, "copies"))
+    terms = degrees(stored.rows).withColumn("id", F.col("term"))
+    ids = OwnIds(materialize(terms, n_occurrences=F.sum("degree")), (), HASH_BITS)
+    return TripleGraph(ids, stored.rows.toDF(*POSITION_IDS, "copies"), stored.count)
+
+
 def link_terms(
     terms: DataFrame, triples: DataFrame, n_triples: int, variants: Sequence[str] = ()
 ) -> Transition:

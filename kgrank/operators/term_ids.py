@@ -48,6 +48,14 @@ class TermIds:
         return encoded
 
 
+class OwnIds(TermIds):
+    """Terms that are integers, each of which is its own ``id``."""
+
+    def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``<column>_id`` for each of the columns."""
+        return rows.withColumns({f"{name}_id": F.col(name) for name in columns})
+
+
 def identify(
     terms: DataFrame, by: Sequence[str] = (), hash_bits: int = HASH_BITS, **metrics: Column
 ) -> TermIds:

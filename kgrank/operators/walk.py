@@ -8,11 +8,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import is_finite
-from kgrank.operators.graph import Graph
+from kgrank.operators.blocks import Blocks, Move, Terms, in_blocks, suits_blocks
+from kgrank.operators.graph import Graph, TripleGraph
 from kgrank.operators.matrix import merge_cells
 from kgrank.operators.propagation import Message, Propagation, Transition, propagating
 from kgrank.operators.ranking import (
@@ -45,12 +47,47 @@ class Walk:
         return cls(F.lit(start), F.lit(restart_score(settings.damping, graph.n_terms)), settings)
 
 
+@dataclass(frozen=True)
+class _BlockRanking(Ranking[TripleGraph]):
+    """A ranking whose triples are scored in the blocks in which they lie."""
+
+    blocks: Blocks
+
+    def encoded_triples(self) -> DataFrame:
+        return self.blocks.triples(self.graph.keep_text)
+
+
 def rank_by_walk(graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) -> Ranking:
     """Score a graph by the standard walk over its terms."""
+    if suits_blocks(graph):
+        return _walk_blocks(graph, settings)
     state, traces = run_walks(graph.transition(), {"score": Walk.uniform(graph, settings)})
     return Ranking(graph, state, traces["score"])
 
 
+def _walk_blocks(graph: TripleGraph, settings: RankSettings) -> Ranking:
+    damping, start = settings.damping, start_score(graph.n_triples, graph.n_terms)
+    restart = restart_score(damping, graph.n_terms)
+
+    def begin(terms: Terms) -> Move:
+        score = np.full(len(terms.id), start)
+        return Move([score], [score])
+
+    def step(terms: Terms, state: np.ndarray, received: np.ndarray) -> Move:
+        score = restart + damping * received[0]
+        return Move([score], [score], [np.square(score - state[0]).sum(), score.sum()])
+
+    trace: list[Step] = []
+    with in_blocks(graph) as blocks:
+        blocks.start(begin)
+        while not trace or not settings.ends_with(trace[-1]):
+            began = time.perf_counter()
+            squares, total = blocks.advance(step, n_sums=2)
+            seconds = time.perf_counter() - began
+            trace.append(settings.record(len(trace) + 1, math.sqrt(squares), total, seconds))
+        return _BlockRanking(graph, blocks.terms(score=0), trace, blocks)
+
+
 def run_walks(
     transition: Transition,
     walks: Mapping[str, Walk],

@@ -54,6 +54,8 @@ MIN_HUB_DEGREE = Setting("spark.kgrank.minHubDegree", 256)
 MAX_HUBS = Setting("spark.kgrank.maxHubs", 500_000)
 # A ranking uses as many tasks as it takes to give none of them more links than this.
 MAX_LINKS_PER_TASK = Setting("spark.kgrank.maxLinksPerTask", 8_000_000)
+# A graph with more links than this is ranked in blocks, which take longer to set up.
+MIN_BLOCKED_LINKS = Setting("spark.kgrank.minBlockedLinks", 12_000_000)
 # Each level of a top list's tree merges this many shortlists into one.
 LISTS_PER_MERGE = Setting("spark.kgrank.listsPerMerge", 64)
 

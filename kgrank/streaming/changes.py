@@ -17,7 +17,7 @@ from kgrank.operators.changes import (
     valid_changes,
 )
 from kgrank.operators.dictionary import match_or_number
-from kgrank.operators.graph import build_graph
+from kgrank.operators.graph import build_graph, numbered_graph
 from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
 from kgrank.operators.scores import TOP_K, top
 from kgrank.operators.triples import count_copies, vocabulary
@@ -99,7 +99,7 @@ class LiveRanking:
         """Store the table that the feed starts from, unless one is stored already."""
         if not self._graph.is_initialized():
             with temporary_checkpoints():
-                self._graph.initialize(self._encode(count_copies(triples), version=0))
+                self._graph.initialize(self._encode_initial(triples))
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or restart, following a stream of changes."""
@@ -123,6 +123,15 @@ class LiveRanking:
         reader = self._spark.read.schema("term string, score double")
         return reader.parquet(self._lists.current_path())
 
+    def _encode_initial(self, triples: DataFrame) -> DataFrame:
+        """Start an empty dictionary with ids that are computed, so that no text is joined."""
+        if not self._terms.read().isEmpty():
+            return self._encode(count_copies(triples), version=0)
+        graph = build_graph(triples)
+        entries = graph.terms.rows.select(F.col("id").alias("term_id"), "term")
+        self._terms.upsert(0, lambda: entries)
+        return graph.triples.toDF(*POSITIONS, "copies")
+
     def _encode(self, triples: DataFrame, version: int) -> DataFrame:
         """Replace terms by their ids. New ones are stored first, so a retry finds the same."""
         rows = stage(triples).rows
@@ -135,8 +144,7 @@ class LiveRanking:
     def _publish(self, version: int) -> None:
         if exists(self._spark, self._lists.path(version)):
             return
-        present = materialize(self._graph.read().drop("change_id")).rows
-        ranking = rank_by_walk(build_graph(present), self._settings)
+        ranking = rank_by_walk(numbered_graph(self._graph.read()), self._settings)
         leading = materialize(ranking.leading_terms(self._k)).project(
             F.col("term").alias("term_id"), "score"
         )
