@@ -92,3 +92,12 @@ def test_a_live_ranking_numbers_its_first_table_without_joining_text(
     job.initialize(table(rows))
     monkeypatch.setattr(changes, "build_graph", lambda *_: pytest.fail("Numbered the terms again"))
     assert_rows(job.read(), DenseGraph(rows).walk(max_steps=1).terms.items())
+
+
+@pytest.mark.parametrize("max_steps", [1, 2, 3])
+def test_pagerank_in_blocks_agrees_with_the_model(table, in_blocks, monkeypatch, max_steps):
+    rows = random_triples(seed=3)
+    graph = build_graph(table(rows), keep_text=True)
+    monkeypatch.setattr(type(graph), "transition", lambda _: pytest.fail("Listed all links"))
+    ranking = rank_by_pagerank(graph, RankSettings(damping=0.6, max_steps=max_steps))
+    assert_ranking(ranking, DenseGraph(rows).pagerank(damping=0.6, max_steps=max_steps))
