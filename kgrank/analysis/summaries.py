@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.functions.numeric import exceeds, uniform_draw
+from kgrank.functions.numeric import exceeds, tie_key, uniform_draw
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
 from kgrank.operators.ranking import Ranking
@@ -14,6 +16,11 @@ from kgrank.plans.checkpoints import bounded, materialize, measure
 from kgrank.plans.joins import candidates, fits_broadcast, join_side, lookup, lookup_each
 from kgrank.plans.ordering import running_totals, top_per_group
 
+# So many tie keys make a band of scores. Each power of ten has 90 bands, whatever the data's size.
+_KEYS_PER_BAND = 10**7
+# Sums that are taken in different orders agree to well within this share.
+_SUM_MARGIN = 1e-6
+
 
 def salient_supply(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFrame:
     """Keep the ranked table's distinct ``(s, p, o, dataset)`` that score above the mean.
@@ -39,14 +46,19 @@ def best_facts_per_subject(scored: DataFrame, k: int = 5) -> DataFrame:
 def covering_facts(scored: DataFrame, share: float = 0.5) -> DataFrame:
     """Return the fewest triples that hold ``share`` of the total score, taken from the top.
 
-    ``covered`` is the fraction held by a triple and all that precede it.
+    ``covered`` is the fraction held by a triple and all that precede it. The totals per band of
+    scores show first how far down the result can reach, and only those triples are sorted.
     """
-    facts = scored.select(*POSITIONS, "score")
-    summed = running_totals(facts, [], best_first(*POSITIONS), held="score")
-    needed = summed.where(F.col("held") - F.col("score") < float(share) * F.col("held_total"))
-    return needed.select(
-        *POSITIONS, "score", (F.col("held") / F.col("held_total")).alias("covered")
-    )
+    facts, band = scored.select(*POSITIONS, "score"), F.floor(tie_key("score") / _KEYS_PER_BAND)
+    bands = facts.dropna(subset="score").groupBy(band).agg(F.sum("score")).collect()
+    total, above, lowest = math.fsum(held for _, held in bands), 0.0, 0
+    for number, held in sorted(bands, reverse=True):
+        if above + min(0.0, held) <= share * total + _SUM_MARGIN * abs(total):
+            lowest = number
+        above += held
+    summed = running_totals(facts.where(band >= lowest), [], best_first(*POSITIONS), held="score")
+    needed = summed.where(F.col("held") - F.col("score") < float(share) * total)
+    return needed.select(*POSITIONS, "score", (F.col("held") / total).alias("covered"))
 
 
 def schema_summary(ranking: Ranking[TripleGraph], classes: DataFrame) -> DataFrame:

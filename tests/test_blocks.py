@@ -101,3 +101,20 @@ def test_pagerank_in_blocks_agrees_with_the_model(table, in_blocks, monkeypatch,
     monkeypatch.setattr(type(graph), "transition", lambda _: pytest.fail("Listed all links"))
     ranking = rank_by_pagerank(graph, RankSettings(damping=0.6, max_steps=max_steps))
     assert_ranking(ranking, DenseGraph(rows).pagerank(damping=0.6, max_steps=max_steps))
+
+
+@pytest.mark.parametrize("share, n_needed", [(0, 0), (0.5, 30), (1, 100)])
+def test_only_facts_near_the_top_are_sorted_for_coverage(table, monkeypatch, share, n_needed):
+    sort, n_sorted = summaries.running_totals, []
+
+    def count_and_sort(rows, *arguments, **amounts):
+        n_sorted.append(rows.count())
+        return sort(rows, *arguments, **amounts)
+
+    monkeypatch.setattr(summaries, "running_totals", count_and_sort)
+    rows = [(f"<s{n}>", "<p>", "<o>", float(n)) for n in range(100, 0, -1)]
+    scored = table(rows, "s string, p string, o string, score double")
+    covering = summaries.covering_facts(scored, share)
+    held = np.cumsum([row[3] for row in rows]) / 5050
+    assert_rows(covering, [(*row, x) for row, x in zip(rows[:n_needed], held.tolist())])
+    assert n_sorted[0] <= n_needed + 1
