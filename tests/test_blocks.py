@@ -103,6 +103,15 @@ def test_pagerank_in_blocks_agrees_with_the_model(table, in_blocks, monkeypatch,
     assert_ranking(ranking, DenseGraph(rows).pagerank(damping=0.6, max_steps=max_steps))
 
 
+def test_vectors_learnt_in_blocks_are_the_same(spark, table, monkeypatch):
+    graph = build_graph(table(random_triples(seed=4)))
+    expected = dict(embed_terms(graph, dimensions=3, steps=2).collect())
+    monkeypatch.setattr(type(graph), "transition", lambda _: pytest.fail("Listed all links"))
+    with overriding(spark, IN_BLOCKS):
+        vectors = dict(embed_terms(graph, dimensions=3, steps=2).collect())
+    assert vectors == {term: pytest.approx(v, abs=1e-9) for term, v in expected.items()}
+
+
 @pytest.mark.parametrize("share, n_needed", [(0, 0), (0.5, 30), (1, 100)])
 def test_only_facts_near_the_top_are_sorted_for_coverage(table, monkeypatch, share, n_needed):
     sort, n_sorted = summaries.running_totals, []
