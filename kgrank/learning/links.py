@@ -11,11 +11,14 @@ A proposal takes the confidence of its best rule. Facts about literals are not p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.analysis.classes import narrowest_classes
 from kgrank.functions.terms import (
+    POSITION_IDS,
     POSITIONS,
     STANDARD_VOCABULARY,
     Vocabulary,
@@ -26,8 +29,8 @@ from kgrank.operators.graph import build_graph
 from kgrank.operators.scores import above_mean
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.joins import lookup
-from kgrank.plans.ordering import running_totals, top_per_group
+from kgrank.plans.joins import join_side, lookup, lookup_each
+from kgrank.plans.ordering import number_rows, running_totals, top_per_group
 from kgrank.session import run_together
 
 MIN_SUPPORT = 2
@@ -37,10 +40,11 @@ PESSIMISM = 5
 
 def important_subjects(triples: DataFrame) -> DataFrame:
     """Return the subjects ``s`` whose walk score is above the mean of all subjects."""
-    scores = rank_by_walk(build_graph(triples)).terms().withColumnRenamed("term", "s")
-    subjects = triples.where(is_complete()).select("s").distinct()
-    important, _ = above_mean(scores.join(subjects, "s"))
-    return important.select("s")
+    graph = build_graph(triples)
+    subjects = graph.triples.select(F.col("s_id").alias("id")).distinct()
+    scores = rank_by_walk(graph).state.rows.select("id", "score")
+    important, _ = above_mean(scores.join(subjects, "id"))
+    return graph.label_terms(materialize(important.select("id"))).select(F.col("term").alias("s"))
 
 
 def propose_links(
@@ -49,17 +53,48 @@ def propose_links(
     k: int = 5,
     vocabulary: Vocabulary = STANDARD_VOCABULARY,
 ) -> DataFrame:
-    """Return ``(s, p, o, confidence, rule, place)``: each subject's ``k`` likeliest new facts."""
-    spark = triples.sparkSession
-    links = triples.where(is_complete() & ~is_literal("o")).select(*POSITIONS)
-    facts = materialize(links.distinct()).rows
-    wanted = materialize(subjects.select("s").distinct())
+    """Return ``(s, p, o, confidence, rule, place)``: each subject's ``k`` likeliest new facts.
+
+    Rules are learnt on the terms' numbers in text order, which break ties just as the text would.
+    Only the proposals get their text back.
+    """
+    graph = build_graph(triples.where(is_complete() & ~is_literal("o")).select(*POSITIONS))
+    terms = number_rows(graph.terms.rows.select("id", "term"), "number", order_by=["term"])
+    degrees = graph.terms.rows.select("id", "degree")
+    numbered = lookup_each(
+        graph.triples.select(*POSITION_IDS),
+        POSITION_IDS,
+        terms.project("id", "number"),
+        repetitive=["p_id"],
+        degrees=degrees,
+    )
+    facts = materialize(numbered.select(*(F.col(f"{c}_id_number").alias(c) for c in POSITIONS)))
+    names = materialize(subjects.select(F.col("s").alias("term")).distinct())
+    wanted = materialize(terms.rows.join(join_side(names), "term").select("number").toDF("s"))
+
+    # Literals all begin alike, so their numbers are consecutive. -1 is the number of no term.
+    literal = F.when(is_literal("term"), F.col("number"))
+    typing = F.max(F.when(F.col("term") == vocabulary.type, F.col("number")))
+    marks = terms.rows.select(typing, F.min(literal), F.max(literal)).first()
+    type_number, first, last = (-1 if mark is None else mark for mark in marks)
+    by_number = replace(vocabulary, type=type_number)
+    best = materialize(_best(facts.rows, wanted, k, by_number, F.col("s").between(first, last)))
+
+    named = lookup_each(best.rows, POSITIONS, terms.project("number", "term"), repetitive=["p"])
+    text = [F.col(f"{c}_term").alias(c) for c in POSITIONS]
+    return named.select(*text, "confidence", "rule", "place")
+
+
+def _best(
+    facts: DataFrame, wanted: Measured, k: int, vocabulary: Vocabulary, has_literal_subject: Column
+) -> DataFrame:
+    spark = facts.sparkSession
     classes = materialize(narrowest_classes(facts, vocabulary))
     by_class, by_neighbour, mutual = run_together(
         spark,
         lambda: _by_class(facts, classes, wanted, k),
         lambda: _by_neighbour(facts, classes, vocabulary),
-        lambda: _by_mutuality(facts),
+        lambda: _by_mutuality(facts, has_literal_subject),
     )
     by_link = lookup(by_neighbour.unionByName(mutual), wanted, ["s"], "semi")
     candidates = (
@@ -101,11 +136,12 @@ def _by_neighbour(facts: DataFrame, classes: Measured, vocabulary: Vocabulary) -
         facts, classes.project(F.col("s").alias("o"), "class_term"), ["o"], keys_from=facts
     )
     cases = linked.select("s", F.col("p").alias("via"), F.col("class_term").alias("o")).distinct()
-    return _by_rule(cases.withColumn("p", F.lit(vocabulary.type)), ["via", "o"], facts, "neighbour")
+    typing = F.lit(vocabulary.type).cast("long")
+    return _by_rule(cases.withColumn("p", typing), ["via", "o"], facts, "neighbour")
 
 
-def _by_mutuality(facts: DataFrame) -> DataFrame:
-    cases = facts.where((F.col("s") != F.col("o")) & ~is_literal("s")).select(
+def _by_mutuality(facts: DataFrame, has_literal_subject: Column) -> DataFrame:
+    cases = facts.where((F.col("s") != F.col("o")) & ~has_literal_subject).select(
         F.col("o").alias("s"), "p", F.col("s").alias("o")
     )
     return _by_rule(cases, ["p"], facts, "mutual")

@@ -127,3 +127,21 @@ def test_only_facts_near_the_top_are_sorted_for_coverage(table, monkeypatch, sha
     held = np.cumsum([row[3] for row in rows]) / 5050
     assert_rows(covering, [(*row, x) for row, x in zip(rows[:n_needed], held.tolist())])
     assert n_sorted[0] <= n_needed + 1
+
+
+def test_rules_are_learnt_on_numbers_and_ties_follow_the_text(table, either_size, monkeypatch):
+    look_up, kinds = links.lookup, set()
+
+    def note_and_look_up(rows, *arguments, **options):
+        kinds.update(kind for name, kind in rows.dtypes if name in ("s", "p", "o"))
+        return look_up(rows, *arguments, **options)
+
+    monkeypatch.setattr(links, "lookup", note_and_look_up)
+    rows = [(s, STANDARD_VOCABULARY.type, "<C>") for s in ("<a>", "<b>", "<c>")]
+    rows += [(s, "<likes>", o) for s in ("<a>", "<b>") for o in ("<é>", "<z>", "<Z>")]
+    rows += [(s, "<knows>", o) for s, o in [("<x>", "<y>"), ("<y>", "<x>"), ("<w>", "<x>")]]
+    rows += [('"literal"', "<knows>", "<x>")]
+    proposed = links.propose_links(table(rows), table([("<c>",), ("<x>",)], "s string"), k=2)
+    expected = [("<c>", "<likes>", o, 2 / 8, "class", n) for n, o in [(1, "<Z>"), (2, "<z>")]]
+    assert_rows(proposed, [*expected, ("<x>", "<knows>", "<w>", 2 / 8, "mutual", 1)])
+    assert kinds == {"bigint"}
