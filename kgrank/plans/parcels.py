@@ -115,7 +115,9 @@ def delivered(sent: Checkpoint, name: str = "inbox") -> DataFrame:
 
 def kept(outcomes: Checkpoint, name: str) -> DataFrame:
     """Return what each block has kept, under a name."""
-    return outcomes.rows.select("seat", F.col("kept").alias(name))
+    # Grouping needs no shuffle here. It tells Spark that the key is unique, without which the
+    # size estimate that a checkpoint inherits would be squared in every round.
+    return outcomes.rows.groupBy("seat").agg(F.first("kept").alias(name))
 
 
 def in_each_block(work: Callable[..., Outcome], *tables: DataFrame, n_sums: int = 0) -> Checkpoint:

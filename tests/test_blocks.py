@@ -145,3 +145,28 @@ def test_rules_are_learnt_on_numbers_and_ties_follow_the_text(table, either_size
     expected = [("<c>", "<likes>", o, 2 / 8, "class", n) for n, o in [(1, "<Z>"), (2, "<z>")]]
     assert_rows(proposed, [*expected, ("<x>", "<knows>", "<w>", 2 / 8, "mutual", 1)])
     assert kinds == {"bigint"}
+
+
+def test_size_estimates_stay_short_over_many_passes(table, in_blocks):
+    def keep(terms, *_):
+        return blocks.Move([terms.inflow], [terms.inflow])
+
+    with blocks.in_blocks(build_graph(table(random_triples(seed=0)))) as laid_out:
+        laid_out.start(keep)
+        for _ in range(4):
+            laid_out.advance(keep)
+    plan = laid_out._state.rows._jdf.queryExecution().optimizedPlan()
+    assert len(str(plan.stats().sizeInBytes())) < 60
+
+
+def test_rankers_in_blocks_compare_as_they_do_by_links(spark, table, monkeypatch):
+    graph, settings = build_graph(table(random_triples(seed=5))), RankSettings(max_steps=1)
+
+    def compared():
+        rankings = (rank(graph, settings) for rank in (rank_by_walk, rank_by_pagerank))
+        return compare_rankings(*(ranking.terms() for ranking in rankings), k=5).collect()
+
+    expected = compared()
+    monkeypatch.setattr(TripleGraph, "transition", lambda _: pytest.fail("Listed all links"))
+    with overriding(spark, {MIN_BLOCKED_LINKS.key: "0"}):
+        assert tuple(*compared()) == pytest.approx(tuple(*expected))
