@@ -170,3 +170,20 @@ def test_rankers_in_blocks_compare_as_they_do_by_links(spark, table, monkeypatch
     monkeypatch.setattr(TripleGraph, "transition", lambda _: pytest.fail("Listed all links"))
     with overriding(spark, {MIN_BLOCKED_LINKS.key: "0"}):
         assert tuple(*compared()) == pytest.approx(tuple(*expected))
+
+
+@pytest.fixture(scope="module")
+def scored_both_ways(spark, table):
+    """The same facts, scored by the dense model, and in blocks without any join to their text."""
+    rows = [*random_triples(seed=6), ("<a>", "<p>", '"Two wörds"'), ("<b>", "<p>", '"two"')]
+    scores = DenseGraph(rows).walk(max_steps=1).triples
+    expected = [(*triple, float(score)) for triple, score in scores.items()]
+    with overriding(spark, IN_BLOCKS), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TripleGraph, "spread", lambda *_, **__: pytest.fail("Shuffled all triples"))
+        ranking = rank_by_walk(build_graph(table(rows), keep_text=True), RankSettings(max_steps=1))
+        return table(expected, "s string, p string, o string, score double"), ranking.triples()
+
+
+def test_terms_are_explained_from_facts_that_stay_in_their_blocks(scored_both_ways):
+    expected, explained = map(summaries.explain_terms, scored_both_ways)
+    assert_rows(explained, expected.collect())
