@@ -187,3 +187,8 @@ def scored_both_ways(spark, table):
 def test_terms_are_explained_from_facts_that_stay_in_their_blocks(scored_both_ways):
     expected, explained = map(summaries.explain_terms, scored_both_ways)
     assert_rows(explained, expected.collect())
+
+
+def test_subjects_are_summarised_from_facts_that_stay_in_their_blocks(scored_both_ways):
+    expected, best = map(summaries.best_facts_per_subject, scored_both_ways)
+    assert_rows(best, expected.collect())
