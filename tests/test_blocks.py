@@ -192,3 +192,9 @@ def test_terms_are_explained_from_facts_that_stay_in_their_blocks(scored_both_wa
 def test_subjects_are_summarised_from_facts_that_stay_in_their_blocks(scored_both_ways):
     expected, best = map(summaries.best_facts_per_subject, scored_both_ways)
     assert_rows(best, expected.collect())
+
+
+def test_a_sample_is_drawn_from_facts_that_stay_in_their_blocks(scored_both_ways):
+    expected, sample = (summaries.sample_by_score(facts, 0.002) for facts in scored_both_ways)
+    assert not sample.isEmpty()
+    assert_rows(sample, expected.collect())
