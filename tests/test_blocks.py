@@ -198,3 +198,8 @@ def test_a_sample_is_drawn_from_facts_that_stay_in_their_blocks(scored_both_ways
     expected, sample = (summaries.sample_by_score(facts, 0.002) for facts in scored_both_ways)
     assert not sample.isEmpty()
     assert_rows(sample, expected.collect())
+
+
+def test_words_are_indexed_from_facts_that_stay_in_their_blocks(scored_both_ways):
+    expected, postings = map(keyword_postings, scored_both_ways)
+    assert_rows(postings, expected.collect())
