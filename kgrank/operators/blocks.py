@@ -13,7 +13,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +23,23 @@ from pyspark.sql import functions as F
 
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import LINKS_PER_TRIPLE, Graph, TripleGraph
+from kgrank.operators.layout import PIECES_PER_BLOCK, outcome_of_cells
 from kgrank.operators.propagation import loop_session
 from kgrank.plans.checkpoints import Checkpoint, Measured, cache, materialize
 from kgrank.plans.parcels import (
+    BATCH_ROWS,
+    Inbox,
     Outcome,
+    batches_of,
     delivered,
     in_each_block,
     kept,
+    kept_rows,
     pack,
     pack_rows,
     pack_values,
     places_by_block,
+    text_at,
     unpack,
     unpack_values,
 )
@@ -42,15 +48,12 @@ from kgrank.session import MIN_BLOCKED_LINKS, adopt, shuffle_partitions
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A subject with more than one in this many of a block's occurrences is spread over all blocks.
-_PIECES_PER_BLOCK = 16
-# Blocks are sized as if this much text were one more link.
-_TEXT_BYTES_PER_LINK = 4
 # A state of more vectors than this takes smaller blocks.
 _VECTORS_PER_LINK = 4
-_BATCH_ROWS = 8192
 
-Inbox = Mapping[int, bytes]
+# A block's triples: ``s``, ``p`` and ``o`` are places in ``id``, and come with ``copies`` and
+# ``score``. With text, each term also has ``term``, ``rank`` and ``is_spread``, as in ``Layout``.
+Scored = Mapping[str, Any]
 
 
 class Terms(NamedTuple):
@@ -76,6 +79,8 @@ def suits_blocks(graph: Graph) -> bool:
     """Tell whether a graph is one plain table of triples, large enough to repay packing it."""
     if not isinstance(graph, TripleGraph) or graph.variants or graph.ids.by:
         return False
+    if graph.layout:
+        return True
     return LINKS_PER_TRIPLE * graph.n_triples > MIN_BLOCKED_LINKS.get(graph.triples.sparkSession)
 
 
@@ -83,12 +88,17 @@ class Blocks:
     """A graph in blocks, with a state of its terms that passes move on."""
 
     def __init__(self, graph: TripleGraph, n_vectors: int = 1) -> None:
-        links = LINKS_PER_TRIPLE * graph.n_triples * math.ceil(n_vectors / _VECTORS_PER_LINK)
-        text_links = math.ceil(graph.terms.size_bytes / _TEXT_BYTES_PER_LINK)
         self._graph, self._home = graph, graph.triples.sparkSession
-        self._spark = loop_session(self._home, max(links, text_links))
-        self._n = shuffle_partitions(self._spark)
-        self.cells = in_each_block(partial(_index, n_blocks=self._n), pack_rows(self._dealt()))
+        self.layout = graph.layout if n_vectors <= _VECTORS_PER_LINK else None
+        if self.layout:
+            self.cells = self.layout.cells
+            self._n = shuffle_partitions(self.cells.rows.sparkSession)
+        else:
+            links = LINKS_PER_TRIPLE * graph.n_triples * math.ceil(n_vectors / _VECTORS_PER_LINK)
+            spark = loop_session(self._home, links)
+            self._n = shuffle_partitions(spark)
+            dealt = pack_rows(adopt(spark, self._dealt()))
+            self.cells = in_each_block(partial(_index, n_blocks=self._n), dealt)
         chosen = in_each_block(partial(_choose_homes, n_blocks=self._n), delivered(self.cells))
         tell = partial(_tell_homes, n_blocks=self._n)
         told = in_each_block(tell, kept(self.cells, "cells"), delivered(chosen))
@@ -115,7 +125,7 @@ class Blocks:
 
         def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parcel in (parcel for batch in batches for parcel in batch["kept"].to_pylist()):
-                yield from pa.table(unpack(parcel)).to_batches(_BATCH_ROWS)
+                yield from pa.table(unpack(parcel)).to_batches(BATCH_ROWS)
 
         def work(block: int, routes: bytes, packed: list[bytes] | None) -> Outcome:
             known = _Routes(routes)
@@ -174,42 +184,40 @@ class Blocks:
                 terms, state = _Routes(row["routes"]).terms, _vectors(row["state"], "state")
                 values = {name: state[place] for name, place in vectors.items()}
                 table = pa.table({"id": terms.id, "degree": terms.degree, **values})
-                yield from table.to_batches(_BATCH_ROWS)
+                yield from table.to_batches(BATCH_ROWS)
 
         routes, state = self._with_state()
         schema = ", ".join(["id bigint, degree bigint", *(f"{name} double" for name in vectors)])
         rows = routes.join(state.hint("merge"), "seat").mapInArrow(rows_of, schema)
         return materialize(adopt(self._home, rows))
 
-    def triples(self, with_text: bool) -> DataFrame:
+    def triples(self) -> DataFrame:
         """Return the graph's triples with the ``score`` that the last state's terms pass to them.
 
-        No triple is shuffled for that. A term's text is sent once to each block that uses it.
+        Nothing but the terms' shares is shuffled for that. Triples of a layout have their text.
         """
-        tables = [*self._with_shares(self._state)]
-        if with_text:
-            terms = adopt(self._spark, self._graph.terms.rows.select("id", "term"))
-            listed = pack_rows(terms.select(self._block_of(F.col("id")), "*"))
-            texts = in_each_block(_look_up_text, listed, delivered(self.cells))
-            tables.append(delivered(texts, "texts"))
-        scored = in_each_block(partial(_score, n_blocks=self._n), *tables)
-        if with_text:
-            texts.release()
-        columns = [f"{name} string" for name in POSITIONS if with_text]
+        columns = [f"{name} string" for name in POSITIONS if self.layout]
         columns += [*(f"{name} bigint" for name in (*POSITION_IDS, "copies")), "score double"]
-        rows = adopt(self._home, scored.rows.select("kept"))
-        return rows.mapInArrow(_triple_rows, ", ".join(columns))
+        return self.derive(_triple_rows, ", ".join(columns))
+
+    def derive(
+        self, rows_of: Callable[[Scored], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Make rows from each block's scored triples, where they lie."""
+
+        def work(block: int, **parts: Any) -> Outcome:
+            return Outcome(pack(**_scored(**parts)), {})
+
+        return kept_rows(self._home, in_each_block(work, *self._with_text()), rows_of, schema)
 
     def _dealt(self) -> DataFrame:
-        most = self._graph.n_occurrences / (_PIECES_PER_BLOCK * self._n)
+        most = self._graph.n_occurrences / (PIECES_PER_BLOCK * self._n)
         hot = self._graph.terms.rows.where(F.col("degree") > most)
         hot = F.broadcast(hot.select(F.col("id").alias("s_id"), F.lit(True).alias("is_hot")))
         key = F.when(F.col("is_hot"), F.xxhash64(*POSITION_IDS)).otherwise(F.col("s_id"))
         marked = self._graph.triples.join(hot, "s_id", "left")
-        return adopt(self._spark, marked.select(self._block_of(key), *POSITION_IDS, "copies"))
-
-    def _block_of(self, key: Column) -> Column:
-        return F.pmod(key, self._n).cast("int").alias("block")
+        block = F.pmod(key, self._n).cast("int").alias("block")
+        return marked.select(block, *POSITION_IDS, "copies")
 
     def _with_state(self) -> tuple[DataFrame, DataFrame]:
         return kept(self.routes, "routes"), kept(self._state, "state")
@@ -218,6 +226,10 @@ class Blocks:
         fixed = kept(self.cells, "cells"), kept(self.routes, "routes")
         return *fixed, kept(state, "state"), delivered(state)
 
+    def _with_text(self) -> tuple[DataFrame, ...]:
+        texts = [kept(self.layout.texts, "texts")] if self.layout else []
+        return *self._with_shares(self._state), *texts
+
     def _replace(self, state: Checkpoint) -> list[float]:
         superseded, self._state = self._state, state
         if superseded:
@@ -283,10 +295,7 @@ def _index(block: int, packed: list[bytes], n_blocks: int) -> Outcome:
     parts = [unpack(parcel) for parcel in packed]
     s, p, o, copies = (np.concatenate([x[c] for x in parts]) for c in (*POSITION_IDS, "copies"))
     ids, places = np.unique(np.concatenate([s, p, o]), return_inverse=True)
-    s, p, o = places.astype(np.int32).reshape(3, -1)
-    order = np.argsort(s.astype(np.int64) * len(ids) + o)
-    outbox = {to: pack(id=ids[at]) for to, at in places_by_block(ids % n_blocks).items()}
-    return Outcome(pack(id=ids, s=s[order], p=p[order], o=o[order], copies=copies[order]), outbox)
+    return outcome_of_cells(ids, places.reshape(3, -1), copies, n_blocks)
 
 
 def _choose_homes(block: int, inbox: Inbox, n_blocks: int) -> Outcome:
@@ -353,45 +362,22 @@ def _pass_on(block: int, cells: bytes, routes: bytes, state: bytes, inbox: Inbox
     return Outcome(pack_values(sums[:, known.own]), outbox)
 
 
-def _look_up_text(block: int, packed: list[bytes], inbox: Inbox) -> Outcome:
-    parts = [unpack(parcel) for parcel in packed]
-    ids = np.concatenate([part["id"] for part in parts])
-    text = pa.concat_arrays([part["term"].cast(pa.large_string()) for part in parts])
-    order = np.argsort(ids)
-    ids, text = ids[order], text.take(order)
-    places = {user: np.searchsorted(ids, unpack(asked)["id"]) for user, asked in inbox.items()}
-    return Outcome(b"", {user: pack(term=text.take(at)) for user, at in places.items()})
-
-
-def _score(
-    block: int,
-    cells: bytes,
-    routes: bytes,
-    state: bytes,
-    inbox: Inbox,
-    n_blocks: int,
-    texts: Inbox | None = None,
-) -> Outcome:
+def _scored(
+    cells: bytes, routes: bytes, state: bytes, inbox: Inbox, texts: bytes | None = None
+) -> Scored:
     triples = unpack(cells)
     (triples["score"],) = _triple_values(triples, _Routes(routes), state, inbox)
     if texts:
-        asked = places_by_block(triples["id"] % n_blocks)
-        text = pa.concat_arrays([unpack(texts[sender])["term"] for sender in asked])
-        triples["term"] = text.take(np.argsort(np.concatenate(list(asked.values()))))
-    return Outcome(pack(**triples), {})
-
-
-def _triple_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcel in (parcel for batch in batches for parcel in batch["kept"].to_pylist()):
-        triples = unpack(parcel)
-        for first in range(0, len(triples["score"]), _BATCH_ROWS):
-            rows = slice(first, first + _BATCH_ROWS)
-            places = {name: triples[name][rows] for name in POSITIONS}
-            text = {
-                name: triples["term"].take(at).cast(pa.string())
-                for name, at in places.items()
-                if "term" in triples
-            }
-            ids = {f"{name}_id": triples["id"][at] for name, at in places.items()}
-            values = {name: triples[name][rows] for name in ("copies", "score")}
-            yield pa.record_batch(text | ids | values)
+        listed = unpack(texts)
+        triples["term"] = listed["term"].take(triples["rank"])
+        triples["is_spread"] = listed["is_spread"][triples["rank"]]
+    return triples
+
+
+def _triple_rows(triples: Scored) -> Iterator[pa.RecordBatch]:
+    for rows in batches_of(len(triples["score"])):
+        places = {name: triples[name][rows] for name in POSITIONS}
+        text = {n: text_at(triples["term"], at) for n, at in places.items() if "term" in triples}
+        ids = {f"{name}_id": triples["id"][at] for name, at in places.items()}
+        values = {name: triples[name][rows] for name in ("copies", "score")}
+        yield pa.record_batch(text | ids | values)

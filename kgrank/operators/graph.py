@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
+from kgrank.operators.layout import Layout, lay_out
 from kgrank.operators.propagation import Transition
-from kgrank.operators.term_ids import HASH_BITS, OwnIds, TermIds, identify
+from kgrank.operators.term_ids import HASH_BITS, ListedIds, OwnIds, TermIds, identify
 from kgrank.operators.triples import degrees, incidence, look_up_terms, occurrences, with_copies
 from kgrank.plans.checkpoints import Measured, materialize
 from kgrank.plans.joins import join_side, lookup_each
+from kgrank.session import MIN_BLOCKED_LINKS
 
 # Each of a triple's three terms is linked to the other two.
 LINKS_PER_TRIPLE = 6
@@ -49,13 +51,17 @@ class Graph(Protocol):
 
 @dataclass(frozen=True)
 class TripleGraph:
-    """A graph held as its distinct ``triples (s_id, p_id, o_id, copies)`` and their terms' ids."""
+    """A graph held as its distinct ``triples (s_id, p_id, o_id, copies)`` and their terms' ids.
+
+    A ``layout`` holds the same triples in blocks, together with their text.
+    """
 
     ids: TermIds
     triples: DataFrame
     n_triples: int
     variants: tuple[str, ...] = ()
     keep_text: bool = False
+    layout: Layout | None = None
 
     @property
     def terms(self) -> Measured:
@@ -136,10 +142,17 @@ def build_graph(
     Triples are held as three integers. With ``keep_text`` they get their text back when scored.
     ``by`` splits the table into separate graphs, one per value. ``variants`` names further columns
     of copies, each of which weighs the same triples differently. The table is read twice.
+
+    A plain table that keeps its text is counted first. If it is large, it goes straight to blocks.
     """
     counts = ["copies", *variants]
     sums = [F.sum(name).alias(name) for name in counts]
     rows = with_copies(triples).select(*by, *POSITIONS, *counts)
+    is_plain = keep_text and not by and not variants
+    if is_plain and LINKS_PER_TRIPLE * triples.count() > MIN_BLOCKED_LINKS.get(rows.sparkSession):
+        if layout := lay_out(rows, LINKS_PER_TRIPLE):
+            ids = ListedIds(layout.terms, (), hash_bits)
+            return TripleGraph(ids, layout.triples, layout.n_triples, (), keep_text, layout)
     terms = occurrences(rows).groupBy(*by, "term").agg(*sums).withColumnRenamed("copies", "degree")
     ids = identify(terms, by, hash_bits, n_occurrences=F.sum("degree"))
     distinct = materialize(ids.encode(rows, POSITIONS).groupBy(*by, *POSITION_IDS).agg(*sums))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgrank.plans.checkpoints import Measured, materialize
-from kgrank.plans.joins import lookup
+from kgrank.plans.joins import lookup, lookup_each
 
 HASH_BITS = 56
 
@@ -56,6 +56,14 @@ class OwnIds(TermIds):
         return rows.withColumns({f"{name}_id": F.col(name) for name in columns})
 
 
+class ListedIds(TermIds):
+    """Terms whose ``id`` does not follow from their text, and has to be looked up."""
+
+    def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``<column>_id`` for each of the columns."""
+        return lookup_each(rows, columns, self.terms.project("term", "id"))
+
+
 def identify(
     terms: DataFrame, by: Sequence[str] = (), hash_bits: int = HASH_BITS, **metrics: Column
 ) -> TermIds:

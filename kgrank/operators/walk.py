@@ -48,13 +48,15 @@ class Walk:
 
 
 @dataclass(frozen=True)
-class _BlockRanking(Ranking[TripleGraph]):
+class BlockRanking(Ranking[TripleGraph]):
     """A ranking whose triples are scored in the blocks in which they lie."""
 
     blocks: Blocks
 
     def encoded_triples(self) -> DataFrame:
-        return self.blocks.triples(self.graph.keep_text)
+        if self.graph.keep_text and not self.blocks.layout:
+            return super().encoded_triples()
+        return self.blocks.triples()
 
 
 def rank_by_walk(graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) -> Ranking:
@@ -85,7 +87,7 @@ def _walk_blocks(graph: TripleGraph, settings: RankSettings) -> Ranking:
             squares, total = blocks.advance(step, n_sums=2)
             seconds = time.perf_counter() - began
             trace.append(settings.record(len(trace) + 1, math.sqrt(squares), total, seconds))
-        return _BlockRanking(graph, blocks.terms(score=0), trace, blocks)
+        return BlockRanking(graph, blocks.terms(score=0), trace, blocks)
 
 
 def run_walks(

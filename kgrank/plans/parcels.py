@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.plans.checkpoints import Checkpoint, materialize
-from kgrank.session import shuffle_partitions
+from kgrank.session import adopt, shuffle_partitions
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCH_ROWS = 8192
+
 _CHUNK_BYTES = 32 * 2**20
+_LENGTHS = " lengths"
 # Among so many numbers per partition, some hash to each partition.
 _SEATS_TRIED = 64
 _OUTCOME = "kept binary, outbox array<struct<block int, parcel binary>>, sums array<double>"
@@ -32,6 +35,8 @@ _OUTCOME_TYPE = pa.struct(
     {"kept": pa.binary(), "outbox": pa.list_(_PARCEL), "sums": pa.list_(pa.float64())}
 )
 
+Inbox = Mapping[int, bytes]
+
 
 class Outcome(NamedTuple):
     """What a block keeps, its parcels by the block that they go to, and its part of some sums."""
@@ -42,10 +47,16 @@ class Outcome(NamedTuple):
 
 
 def pack(**arrays: np.ndarray | pa.Array) -> bytes:
-    """Compress named arrays of one dimension, which may differ in length."""
+    """Compress named arrays of one dimension and without nulls, which may differ in length."""
+    flat = {}
+    for name, array in arrays.items():
+        if isinstance(array, pa.LargeStringArray):
+            flat[name], flat[name + _LENGTHS] = _bytes_and_lengths(array)
+        else:
+            flat[name] = array
     lists = {
         name: pa.LargeListArray.from_arrays([0, len(array)], pa.array(array))
-        for name, array in arrays.items()
+        for name, array in flat.items()
     }
     batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -58,8 +69,15 @@ def unpack(parcel: bytes) -> dict[str, Any]:
     """Return what ``pack`` was given: numbers as NumPy arrays, and text as Arrow arrays."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
     batch = pa.ipc.open_stream(parcel, options=options).read_next_batch()
-    arrays = {name: batch[name].values for name in batch.schema.names}
-    return {n: a.to_numpy() if pa.types.is_primitive(a.type) else a for n, a in arrays.items()}
+    arrays = {
+        name: array.to_numpy(zero_copy_only=False) if pa.types.is_primitive(array.type) else array
+        for name, array in zip(batch.schema.names, (column.values for column in batch.columns))
+    }
+    for name in [name for name in arrays if name + _LENGTHS in arrays]:
+        offsets = np.append(0, np.cumsum(arrays.pop(name + _LENGTHS), dtype=np.int64))
+        buffers = pa.py_buffer(offsets), pa.py_buffer(arrays[name])
+        arrays[name] = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    return arrays
 
 
 def pack_values(values: np.ndarray) -> bytes:
@@ -81,14 +99,29 @@ def places_by_block(blocks: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def pack_rows(rows: DataFrame) -> DataFrame:
+def batches_of(n_rows: int) -> Iterator[np.ndarray]:
+    """Cut the places of so many rows into batches."""
+    for first in range(0, n_rows, BATCH_ROWS):
+        yield np.arange(first, min(n_rows, first + BATCH_ROWS))
+
+
+def text_at(texts: pa.Array, places: np.ndarray) -> pa.Array:
+    """Pick texts, as the type in which Spark takes them."""
+    return texts.take(places).cast(pa.string())
+
+
+def pack_table(table: pa.Table) -> bytes:
+    """Pack a table's columns."""
+    return pack(**{name: table[name].combine_chunks() for name in table.column_names})
+
+
+def pack_rows(rows: DataFrame, packer: Callable[[pa.Table], bytes] = pack_table) -> DataFrame:
     """Deliver rows to their ``block`` as ``packed``, a list of parcels of the other columns."""
 
     def parcels_of(chunk: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(chunk).combine_chunks()
         for block, places in places_by_block(table["block"].to_numpy()).items():
-            part = table.drop_columns("block").take(places)
-            parcel = pack(**{name: part[name].combine_chunks() for name in part.column_names})
+            parcel = packer(table.drop_columns("block").take(places))
             yield pa.RecordBatch.from_struct_array(pa.array([(block, parcel)], _PARCEL))
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +153,21 @@ def kept(outcomes: Checkpoint, name: str) -> DataFrame:
     return outcomes.rows.groupBy("seat").agg(F.first("kept").alias(name))
 
 
+def kept_rows(
+    home: SparkSession,
+    outcomes: Checkpoint,
+    rows_of: Callable[[dict[str, Any]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Turn the arrays that each block has kept into rows of a session, without a shuffle."""
+
+    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel for batch in batches for parcel in batch["kept"].to_pylist()):
+            yield from rows_of(unpack(parcel))
+
+    return adopt(home, outcomes.rows.select("kept")).mapInArrow(unpack_all, schema)
+
+
 def in_each_block(work: Callable[..., Outcome], *tables: DataFrame, n_sums: int = 0) -> Checkpoint:
     """Call ``work`` for each block of the first table, with all tables' columns by name.
 
@@ -145,6 +193,15 @@ def in_each_block(work: Callable[..., Outcome], *tables: DataFrame, n_sums: int
     return materialize(outcomes.select("seat", "outcome.*"), **sums)
 
 
+def _bytes_and_lengths(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Take texts apart. Their lengths compress far better than the offsets that Arrow holds."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(0, np.int32)
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], np.diff(ends).astype(np.int32)
+
+
 def _by_block(parcels: DataFrame) -> GroupedData:
     seat = _seats(parcels.sparkSession)[F.col("block")]
     return parcels.withColumn("seat", seat).repartition("seat").groupBy("seat")
