@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgrank.analysis import blockwise
 from kgrank.functions.numeric import exceeds, tie_key, uniform_draw
 from kgrank.functions.terms import POSITION_IDS, POSITIONS
 from kgrank.operators.graph import TripleGraph
@@ -134,14 +135,19 @@ def by_dataset(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFrame:
     return credits.rows.select("dataset", "n_rows", "credit", fraction, "sole_credit")
 
 
-def explain_terms(scored: DataFrame, k: int = 3) -> DataFrame:
+def explain_terms(scored: DataFrame | Ranking, k: int = 3) -> DataFrame:
     """Return ``(term, place, p, received)``: the ``k`` predicates that bring each term most.
 
-    A triple passes a third of its score to each of its positions.
+    A triple passes a third of its score to each of its positions. Given a ranking in blocks
+    instead of its triples, only the sums of terms that several blocks use are shuffled.
     """
-    thirds = scored.select(F.explode(F.array("s", "p", "o")).alias("term"), "p", "score")
-    received = thirds.groupBy("term", "p").agg((F.sum("score") / 3).alias("score"))
-    best = top_per_group(received, ["term"], best_first("p"), k)
+    if blocks := blockwise.blocks_of(scored):
+        best = blockwise.best_sources(blocks, k)
+    else:
+        term = F.explode(F.array("s", "p", "o")).alias("term")
+        thirds = blockwise.facts_of(scored).select(term, "p", "score")
+        received = thirds.groupBy("term", "p").agg((F.sum("score") / 3).alias("score"))
+        best = top_per_group(received, ["term"], best_first("p"), k)
     return best.select("term", "place", "p", F.col("score").alias("received"))
 
 

@@ -210,6 +210,47 @@ class Blocks:
 
         return kept_rows(self._home, in_each_block(work, *self._with_text()), rows_of, schema)
 
+    def gather(
+        self,
+        propose: Callable[[Scored], pa.Table],
+        settle: Callable[[pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Make rows about terms, from what each block of a layout knows about them.
+
+        ``propose`` returns a few rows for some of a block's terms, whose places are in column
+        ``at``. Only the rows of mirrored terms travel, to meet the others at their home. ``settle``
+        gets all that have met, and its ``at`` is then replaced by the text, as the first column.
+        """
+
+        def send(block: int, **parts: Any) -> Outcome:
+            triples, known = _scored(**parts), _Routes(parts["routes"])
+            homes, places = np.empty((2, len(triples["id"])), np.int32)
+            for home, at in {block: known.own, **known.mirrors}.items():
+                homes[at], places[at] = home, np.arange(len(at))
+            rows = propose(triples)
+            at, rows = rows["at"].to_numpy(), rows.drop_columns("at")
+            rows = rows.append_column("at", pa.array(places[at]))
+            bound = places_by_block(homes[at])
+            own = _arrays(rows.take(bound.pop(block, np.zeros(0, np.int32))))
+            outbox = {home: pack(**_arrays(rows.take(some))) for home, some in bound.items()}
+            return Outcome(pack(term=triples["term"].take(known.own), **own), outbox)
+
+        def receive(block: int, proposed: bytes, routes: bytes, inbox: Inbox) -> Outcome:
+            parts, mirrored = [unpack(proposed)], _Routes(routes).mirrored
+            term = parts[0].pop("term")
+            for sender, parcel in inbox.items():
+                part = unpack(parcel)
+                parts.append(part | {"at": mirrored[sender][part["at"]]})
+            rows = settle(pa.concat_tables(map(pa.table, parts)).combine_chunks())
+            return Outcome(pack(term=term, **_arrays(rows)), {})
+
+        sent = in_each_block(send, *self._with_text())
+        tables = kept(sent, "proposed"), kept(self.routes, "routes"), delivered(sent)
+        settled = in_each_block(receive, *tables)
+        sent.release()
+        return kept_rows(self._home, settled, _labelled_rows, schema)
+
     def _dealt(self) -> DataFrame:
         most = self._graph.n_occurrences / (PIECES_PER_BLOCK * self._n)
         hot = self._graph.terms.rows.where(F.col("degree") > most)
@@ -374,6 +415,20 @@ def _scored(
     return triples
 
 
+def _arrays(table: pa.Table) -> dict[str, pa.Array]:
+    return {name: table[name].combine_chunks() for name in table.column_names}
+
+
+def _labelled_rows(settled: dict[str, Any]) -> Iterator[pa.RecordBatch]:
+    term, at = settled.pop("term"), settled.pop("at")
+    for rows in batches_of(len(at)):
+        columns = {
+            name: values[rows] if isinstance(values, np.ndarray) else text_at(values, rows)
+            for name, values in settled.items()
+        }
+        yield pa.record_batch({"term": text_at(term, at[rows]), **columns})
+
+
 def _triple_rows(triples: Scored) -> Iterator[pa.RecordBatch]:
     for rows in batches_of(len(triples["score"])):
         places = {name: triples[name][rows] for name in POSITIONS}

@@ -142,7 +142,7 @@ def explain_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
     ranking = rank_by_walk(build_graph(triples, keep_text=True))
-    return summaries.explain_terms(ranking.triples())
+    return summaries.explain_terms(ranking)
 
 
 SCORE_SOURCES_SQL = f"""

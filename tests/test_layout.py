@@ -94,3 +94,16 @@ def test_a_table_without_a_complete_row_has_an_empty_ranking(spark, table):
     with overriding(spark, IN_BLOCKS):
         graph = build_graph(table([("<s>", None, "<o>")]), keep_text=True)
         assert rank_by_walk(graph).triples().isEmpty()
+
+
+def test_terms_are_explained_without_shuffling_their_text(long_subjects, shuffled):
+    rows, n_bytes = shuffled(lambda: summaries.explain_terms(long_subjects[0]).collect())
+    assert len(rows) == N_SUBJECTS + 3
+    assert n_bytes < PACKED_TEXT / 20
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_terms_are_explained_alike_in_blocks(odd, k):
+    explained, expected = (summaries.explain_terms(scored, k) for scored in odd)
+    assert explained.dtypes == expected.dtypes
+    assert_rows(explained, expected.collect())
