@@ -37,6 +37,22 @@ def best_sources(blocks: Blocks, k: int) -> DataFrame:
     return blocks.gather(_sums_by_source, partial(_best_sums, k=k), schema)
 
 
+def best_facts(blocks: Blocks, k: int) -> DataFrame:
+    """Return ``(s, p, o, score, place)``: the ``k`` highest-scoring triples of each subject."""
+    merge = partial(_best_per_term, tie_breakers=["p", "o"], k=k)
+    schema = "term string, p string, o string, score double, place int"
+    return blocks.gather(partial(_shortlist, k=k), merge, schema).withColumnRenamed("term", "s")
+
+
+def _shortlist(triples: Scored, k: int) -> pa.Table:
+    """Pick a block's best facts by the ranks of their text, and fetch only theirs."""
+    ranks = {f"{name}_rank": triples["rank"][triples[name]] for name in ("p", "o")}
+    rows = {"at": triples["s"], **{name: triples[name] for name in ("p", "o", "score")}}
+    best = _best_per_term(pa.table(rows | ranks), list(ranks), k)
+    text = {name: triples["term"].take(best[name].to_numpy()) for name in ("p", "o")}
+    return pa.table({"at": best["at"], **text, "score": best["score"]})
+
+
 def _sums_by_source(triples: Scored) -> pa.Table:
     n_terms = len(triples["id"])
     keys = [triples[name].astype(np.int64) * n_terms + triples["p"] for name in POSITIONS]

@@ -38,9 +38,17 @@ def salient_supply(ranking: Ranking[TripleGraph], triples: DataFrame) -> DataFra
     return ranking.graph.decode(kept.rows).select(*POSITIONS, "dataset")
 
 
-def best_facts_per_subject(scored: DataFrame, k: int = 5) -> DataFrame:
-    """Summarise every subject by its ``k`` highest-scoring triples, with their ``place``."""
-    best = top_per_group(scored.select(*POSITIONS, "score"), ["s"], best_first("p", "o"), k)
+def best_facts_per_subject(scored: DataFrame | Ranking, k: int = 5) -> DataFrame:
+    """Summarise every subject by its ``k`` highest-scoring triples, with their ``place``.
+
+    Given a ranking in blocks instead of its triples, only the shortlists of subjects that are
+    spread over several blocks are shuffled.
+    """
+    if blocks := blockwise.blocks_of(scored):
+        best = blockwise.best_facts(blocks, k)
+    else:
+        facts = blockwise.facts_of(scored).select(*POSITIONS, "score")
+        best = top_per_group(facts, ["s"], best_first("p", "o"), k)
     return best.select(*POSITIONS, "place", "score")
 
 

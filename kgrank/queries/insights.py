@@ -49,7 +49,7 @@ def entity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     triples = spark.read.schema(SCHEMAS["triples"]).parquet(f"{data_dir}/triples.parquet")
     ranking = rank_by_walk(build_graph(triples, keep_text=True))
-    return summaries.best_facts_per_subject(ranking.triples())
+    return summaries.best_facts_per_subject(ranking)
 
 
 BEST_FACTS_PER_SUBJECT_SQL = f"""

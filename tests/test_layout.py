@@ -107,3 +107,16 @@ def test_terms_are_explained_alike_in_blocks(odd, k):
     explained, expected = (summaries.explain_terms(scored, k) for scored in odd)
     assert explained.dtypes == expected.dtypes
     assert_rows(explained, expected.collect())
+
+
+def test_subjects_are_summarised_without_shuffling_their_facts(long_subjects, shuffled):
+    rows, n_bytes = shuffled(lambda: summaries.best_facts_per_subject(long_subjects[0]).collect())
+    assert len(rows) == 2 * N_SUBJECTS
+    assert n_bytes < PACKED_TEXT / 20
+
+
+@pytest.mark.parametrize("k", [1, 5])
+def test_subjects_are_summarised_alike_in_blocks(odd, k):
+    best, expected = (summaries.best_facts_per_subject(scored, k) for scored in odd)
+    assert best.dtypes == expected.dtypes
+    assert_rows(best, expected.collect())
