@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kgrank.functions.numeric import TIE_DIGITS
 from kgrank.functions.terms import POSITIONS
 from kgrank.operators.blocks import Blocks, Scored
 from kgrank.operators.ranking import Ranking
 from kgrank.operators.walk import BlockRanking
+from kgrank.plans.parcels import BATCH_ROWS, places_by_block, text_at
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A subject with more literals than this is cut into pieces.
+_LITERALS_PER_ROW = 1024
+
 
 def blocks_of(scored: DataFrame | Ranking) -> Blocks | None:
     """Return the blocks in which scored facts lie with their text, if they do."""
@@ -44,6 +50,53 @@ def best_facts(blocks: Blocks, k: int) -> DataFrame:
     return blocks.gather(partial(_shortlist, k=k), merge, schema).withColumnRenamed("term", "s")
 
 
+def word_sums(blocks: Blocks, words_of: Callable[[Column], Column]) -> DataFrame:
+    """Return ``(word, s, n_facts, score, is_part)`` for the words in each subject's literals.
+
+    Rows that are marked ``is_part`` cover only some of a subject's facts, and have to be added up.
+    """
+    schema = "s string, is_part boolean, literals array<string>, scores array<double>"
+    subjects = blocks.derive(_literals_by_subject, schema)
+    words = subjects.withColumn("words", F.transform("literals", words_of)).drop("literals")
+    schema = "word string, s string, n_facts bigint, score double, is_part boolean"
+    return words.mapInArrow(_sum_by_word, schema)
+
+
+def _literals_by_subject(triples: Scored) -> Iterator[pa.RecordBatch]:
+    is_literal = pc.starts_with(triples["term"], '"').to_numpy(zero_copy_only=False)
+    s, o, score = (triples[name][is_literal[triples["o"]]] for name in ("s", "o", "score"))
+    is_part = triples["is_spread"][s] | (np.bincount(s)[s] > _LITERALS_PER_ROW)
+    starts = np.flatnonzero(_places_in_runs(s) % _LITERALS_PER_ROW == 0)
+    bounds = np.append(starts, len(s))
+    for rows in places_by_block(starts // BATCH_ROWS).values():
+        firsts, edges = starts[rows], bounds[rows[0] : rows[-1] + 2]
+        facts, offsets = slice(edges[0], edges[-1]), pa.array(edges - edges[0], pa.int32())
+        yield pa.record_batch(
+            {
+                "s": text_at(triples["term"], s[firsts]),
+                "is_part": is_part[firsts],
+                "literals": pa.ListArray.from_arrays(offsets, text_at(triples["term"], o[facts])),
+                "scores": pa.ListArray.from_arrays(offsets, pa.array(score[facts])),
+            }
+        )
+
+
+def _sum_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        facts = batch["words"].flatten()
+        fact = pc.list_parent_indices(facts)
+        mentions = {
+            "row": pc.list_parent_indices(batch["words"]).take(fact),
+            "word": facts.flatten(),
+            "score": batch["scores"].flatten().take(fact),
+        }
+        groups = pa.table(mentions).group_by(["row", "word"], use_threads=False)
+        for sums in groups.aggregate([("score", "count"), ("score", "sum")]).to_batches(BATCH_ROWS):
+            s, is_part = (batch[name].take(sums["row"]) for name in ("s", "is_part"))
+            totals = {"n_facts": sums["score_count"], "score": sums["score_sum"]}
+            yield pa.record_batch({"word": sums["word"], "s": s, **totals, "is_part": is_part})
+
+
 def _shortlist(triples: Scored, k: int) -> pa.Table:
     """Pick a block's best facts by the ranks of their text, and fetch only theirs."""
     ranks = {f"{name}_rank": triples["rank"][triples[name]] for name in ("p", "o")}

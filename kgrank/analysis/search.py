@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgrank.analysis import blockwise
 from kgrank.functions.terms import is_literal
 from kgrank.operators.graph import build_graph
-from kgrank.operators.ranking import DEFAULT_SETTINGS, RankSettings
+from kgrank.operators.ranking import DEFAULT_SETTINGS, Ranking, RankSettings
 from kgrank.operators.scores import best_first
 from kgrank.operators.walk import rank_by_walk
-from kgrank.plans.checkpoints import stage, temporary_checkpoints
+from kgrank.plans.checkpoints import measure, stage, temporary_checkpoints
 from kgrank.plans.joins import balanced_join
 from kgrank.plans.ordering import running_totals
+from kgrank.session import shuffle_partitions
 from kgrank.sources.files import publishing
 
+# A task sorts about this many bytes of postings at most, so that they stay in memory.
+_RANGE_BYTES = 128 * 2**20
 
-def keyword_postings(facts: DataFrame) -> DataFrame:
+
+def keyword_postings(facts: DataFrame | Ranking) -> DataFrame:
     """Return ``(word, s, n_facts, score)`` for every word in the literals of every subject.
 
     A word is a run of letters, marks and numbers between a literal's outer quotes, in lower case.
     An escape parts words. A fact counts once for each word, however often it holds it.
+
+    Given a ranking in blocks instead of its facts, only the words of very large subjects are
+    shuffled, and the postings are stored.
     """
-    text = F.regexp_replace(F.regexp_extract("o", '(?s)^"(.*)"', 1), r"(?s)\\.", " ")
-    written = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    word = F.explode(F.array_distinct(F.transform(written, F.lower))).alias("word")
-    mentions = facts.where(is_literal("o")).select(word, "s", "score").groupBy("word", "s")
+    if blocks := blockwise.blocks_of(facts):
+        sums = stage(blockwise.word_sums(blocks, _words)).rows
+        parts = sums.where("is_part").groupBy("word", "s").agg(F.sum("n_facts"), F.sum("score"))
+        return sums.where(~F.col("is_part")).drop("is_part").union(parts)
+    word = F.explode(_words(F.col("o"))).alias("word")
+    literals = blockwise.facts_of(facts).where(is_literal("o"))
+    mentions = literals.select(word, "s", "score").groupBy("word", "s")
     return mentions.agg(F.count("*").alias("n_facts"), F.sum("score").alias("score"))
 
 
@@ -61,7 +73,18 @@ def index_keywords(
     """
     spark = triples.sparkSession
     with publishing(spark, output) as draft:
-        facts = rank_by_walk(build_graph(triples, keep_text=True), settings).triples()
-        postings, order = stage(keyword_postings(facts)).rows, ["word", *best_first("s")]
-        postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(draft)
+        ranking = rank_by_walk(build_graph(triples, keep_text=True), settings)
+        postings, order = keyword_postings(ranking), ["word", *best_first("s")]
+        # Postings that come from blocks are stored already.
+        stored = measure(postings) if blockwise.blocks_of(ranking) else stage(postings)
+        needed = math.ceil(stored.size_bytes / _RANGE_BYTES)
+        n_ranges = [needed] if needed > shuffle_partitions(spark) else []
+        ranges = stored.rows.repartitionByRange(*n_ranges, *order)
+        ranges.sortWithinPartitions(*order).write.parquet(draft)
     return spark.read.schema(postings.schema).parquet(output)
+
+
+def _words(literal: Column) -> Column:
+    text = F.regexp_replace(F.regexp_extract(literal, '(?s)^"(.*)"', 1), r"(?s)\\.", " ")
+    written = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_distinct(F.transform(written, F.lower))

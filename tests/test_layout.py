@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kgrank.analysis import summaries
+from kgrank.analysis import blockwise, search, summaries
 from kgrank.operators.graph import build_graph
 from kgrank.operators.ranking import RankSettings
 from kgrank.operators.walk import rank_by_walk
 from kgrank.plans.checkpoints import stage
-from kgrank.session import MAX_LINKS_PER_TASK
+from kgrank.session import MAX_LINKS_PER_TASK, shuffle_partitions
 from tests.comparing import assert_rows
 from tests.model import DenseGraph
 from tests.samples import random_triples
@@ -120,3 +120,28 @@ def test_subjects_are_summarised_alike_in_blocks(odd, k):
     best, expected = (summaries.best_facts_per_subject(scored, k) for scored in odd)
     assert best.dtypes == expected.dtypes
     assert_rows(best, expected.collect())
+
+
+def test_words_are_summed_without_shuffling_their_subjects(long_subjects, shuffled):
+    rows, n_bytes = shuffled(lambda: search.keyword_postings(long_subjects[0]).collect())
+    assert len(rows) == 3 * N_SUBJECTS
+    assert n_bytes < PACKED_TEXT / 20
+
+
+@pytest.mark.parametrize("literals_per_row", [2, 1024])
+def test_words_are_summed_alike_in_blocks(odd, monkeypatch, literals_per_row):
+    monkeypatch.setattr(blockwise, "_LITERALS_PER_ROW", literals_per_row)
+    postings, expected = map(search.keyword_postings, odd)
+    assert postings.dtypes == expected.dtypes
+    assert_rows(postings, expected.collect())
+
+
+def test_a_large_index_is_sorted_in_more_ranges(spark, table, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "_RANGE_BYTES", 4000)
+    with overriding(spark, IN_BLOCKS):
+        index = search.index_keywords(table(ODD_ROWS), str(tmp_path / "index"), ONE_STEP)
+    assert_rows(index, search.keyword_postings(odd[1]).collect())
+    files = sorted(index.inputFiles())
+    assert len(files) > shuffle_partitions(spark)
+    words = [row.word for file in files for row in spark.read.parquet(file).collect()]
+    assert words == sorted(words)
